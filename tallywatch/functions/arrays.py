@@ -1,0 +1,19 @@
+"""Helpers for folding over an entity's daily values, which the calendar keeps short."""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with the value computed once.
+
+    Spark does not share repeated subexpressions inside array functions.
+    """
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def empty_array(element_type: str) -> Column:
+    """An empty array of the given SQL type."""
+    return F.array().cast(f"array<{element_type}>")

@@ -1,0 +1,22 @@
+"""Named aggregates, defined once and shared by daily, monthly, all-time and streaming tables."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column
+
+
+class Measures:
+    """Aggregate expressions by name. Each is built only when it is asked for."""
+
+    def __init__(self, **definitions: Callable[[], Column]) -> None:
+        self._definitions = definitions
+
+    def pick(self, *names: str) -> list[Column]:
+        """The named measures, ready for ``agg``."""
+        return [self._definitions[name]().alias(name) for name in names]
+
+    def replacing(self, **definitions: Callable[[], Column]) -> Measures:
+        """These measures with some of them defined differently."""
+        return Measures(**{**self._definitions, **definitions})

@@ -1,0 +1,46 @@
+"""The few folder operations that the store needs, on any file system that Spark can write to."""
+
+from pyspark.sql import SparkSession
+
+
+class Folders:
+    """The file system that holds ``root``, reached with the session's own settings."""
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._files = self._path(root).getFileSystem(settings)
+
+    def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at the path."""
+        return self._files.exists(self._path(path))
+
+    def names_in(self, folder: str) -> list[str]:
+        """The sorted names of a folder's entries. A missing folder has none."""
+        if not self.exists(folder):
+            return []
+        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path(folder)))
+
+    def make(self, folder: str) -> None:
+        """Create a folder unless it exists."""
+        self._files.mkdirs(self._path(folder))
+
+    def write_text(self, path: str, text: str) -> None:
+        """Create a small file. An existing one is an error, and is left as it is."""
+        stream = self._files.create(self._path(path), False)
+        try:
+            stream.write(bytearray(text, "utf-8"))
+        finally:
+            stream.close()
+
+    def read_text(self, path: str) -> str:
+        """The content of a small file."""
+        stream = self._files.open(self._path(path))
+        try:
+            return bytes(stream.readAllBytes()).decode("utf-8")
+        finally:
+            stream.close()
+
+    def remove(self, folder: str) -> None:
+        """Delete a folder that the caller has created in this run."""
+        self._files.delete(self._path(folder), True)
