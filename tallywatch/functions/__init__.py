@@ -1 +1,5 @@
-"""Column expressions. All are built from Spark's own functions and run inside the JVM."""
+"""Column expressions, as Spark SQL text. All use Spark's own functions and run inside the JVM.
+
+An expression written as text reaches Spark in one call, where ``Column`` operators need several calls
+for every node. For a cycle or a micro-batch, that is most of the time spent on planning.
+"""

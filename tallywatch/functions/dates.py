@@ -1,10 +1,5 @@
 """UTC days, weeks and months, whatever the time zone of the session."""
 
-from datetime import UTC, datetime
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 MICROS_PER_SECOND = 1_000_000
@@ -13,51 +8,45 @@ MICROS_PER_SECOND = 1_000_000
 DAY_MASK_DAYS = 64
 
 
-def as_utc(moment: datetime) -> datetime:
-    """The same instant in UTC. A time without a zone is taken to be UTC already."""
-    return moment.replace(tzinfo=UTC) if moment.tzinfo is None else moment.astimezone(UTC)
-
-
-def instant(moment: datetime) -> Column:
-    """A timestamp literal that does not depend on the zone of this machine."""
-    return F.lit(as_utc(moment))
-
-
-def time_slot(time: Column | str, seconds: int) -> Column:
+def time_slot(time: str, seconds: int) -> str:
     """The number of the slot that holds a timestamp, when time is cut into slots of equal length."""
-    return F.floor(F.unix_seconds(time) / seconds)
+    return f"floor(unix_seconds({time}) / {seconds})"
 
 
-def utc_date(time: Column | str) -> Column:
+def utc_date(time: str) -> str:
     """The UTC date of a timestamp."""
-    return F.date_from_unix_date(time_slot(time, SECONDS_PER_DAY).cast("int"))
+    return f"date_from_unix_date(int({time_slot(time, SECONDS_PER_DAY)}))"
 
 
-def utc_midnight(day: Column | str) -> Column:
+def utc_midnight(day: str) -> str:
     """The instant at which a UTC date begins."""
-    return F.timestamp_seconds(F.unix_date(day).cast("long") * SECONDS_PER_DAY)
+    return f"timestamp_seconds(unix_date({day}) * {SECONDS_PER_DAY}L)"
+
+
+def seconds_before(time: str, seconds: int) -> str:
+    """An earlier instant. Subtracting an interval would follow the session's daylight saving time."""
+    return f"timestamp_micros(unix_micros({time}) - {seconds * MICROS_PER_SECOND}L)"
 
 
-def week_start(day: Column | str) -> Column:
+def week_start(day: str) -> str:
     """The Monday of a date's week."""
-    return F.trunc(day, "week")
+    return f"trunc({day}, 'week')"
 
 
-def month_start(day: Column | str) -> Column:
+def month_start(day: str) -> str:
     """The first day of a date's month."""
-    return F.trunc(day, "month")
+    return f"trunc({day}, 'month')"
 
 
-def day_mask(day: Column) -> Column:
+def day_mask(day: str) -> str:
     """Aggregate: the set of a group's dates, as one bit each. Null dates are skipped.
 
     It is exact for groups that span at most ``DAY_MASK_DAYS`` days, such as a month. Unlike a
     distinct count it needs no second shuffle, and streams can keep it as state.
     """
-    position = F.pmod(F.unix_date(day), F.lit(DAY_MASK_DAYS))
-    return F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), position))
+    return f"bit_or(shiftleft(1L, pmod(unix_date({day}), {DAY_MASK_DAYS})))"
 
 
-def days_in_mask(mask: Column) -> Column:
+def days_in_mask(mask: str) -> str:
     """How many dates a day mask holds."""
-    return F.coalesce(F.bit_count(mask), F.lit(0)).cast("long")
+    return f"bigint(coalesce(bit_count({mask}), 0))"

@@ -7,8 +7,7 @@ A hash of the key gives the same draw on every run and on every cluster.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from tallywatch.functions.sql import literal
 
 _DOUBLE_BITS = 53
 
@@ -20,7 +19,8 @@ class Draws:
     key: Sequence[str]
     seed: int
 
-    def uniform(self, label: str, low: float = 0.0, high: float = 1.0) -> Column:
+    def uniform(self, label: str, low: float = 0.0, high: float = 1.0) -> str:
         """A draw from ``low`` up to, but not including, ``high``."""
-        bits = F.shiftrightunsigned(F.xxhash64(F.lit(self.seed), F.lit(label), *self.key), 64 - _DOUBLE_BITS)
-        return bits * ((high - low) / 2.0**_DOUBLE_BITS) + low
+        hashed = f"xxhash64({literal(self.seed)}, {literal(label)}, {', '.join(self.key)})"
+        step = (high - low) / 2.0**_DOUBLE_BITS
+        return f"(shiftrightunsigned({hashed}, {64 - _DOUBLE_BITS}) * {literal(step)} + {literal(low)})"

@@ -1,74 +1,101 @@
-"""Money, exact rounding and statistics that do not depend on how rows are partitioned."""
+"""Money, exact rounding and statistics that do not depend on how rows are partitioned.
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+Money is added up as whole cents. Sums of decimals are just as exact, but Spark widens them beyond
+what fits a machine word, which makes aggregation much slower.
+"""
 
-MONEY = DecimalType(18, 2)
-
-# Whole numbers too large for a bigint, such as squares of counts.
-WIDE_INTEGER = DecimalType(38, 0)
+MONEY = "decimal(18, 2)"
 
 # Differences beyond this decimal place are floating-point noise.
 NOISE_PLACES = 9
 NOISE = 1e-9
 
+_LOW_BITS = 20
+
+
+def money(value: str) -> str:
+    """A number as money, with half a cent rounded away from zero."""
+    return f"CAST({value} AS {MONEY})"
+
+
+def wide(whole_number: str) -> str:
+    """A whole number with room for 38 digits, so that it can be squared."""
+    return f"CAST({whole_number} AS decimal(38, 0))"
+
+
+def cents(amount: str) -> str:
+    """An amount of money as whole cents."""
+    return f"bigint({amount} * 100)"
 
-def or_zero(value: Column | str) -> Column:
-    """The value, or zero in place of null."""
-    return F.coalesce(value, F.lit(0))
 
+def from_cents(value: str) -> str:
+    """A number of cents as money."""
+    return money(f"CAST({value} AS decimal(19, 0)) * 0.01")
 
-def money_total(amount: Column | str, where: Column | None = None) -> Column:
+
+def money_total(amount: str, where: str = "true") -> str:
     """Aggregate: the exact total of the amounts that meet a condition, or zero if there are none."""
-    amount = F.col(amount) if isinstance(amount, str) else amount
-    return or_zero(F.sum(amount if where is None else F.when(where, amount))).cast(MONEY)
+    return from_cents(f"coalesce(sum(IF({where}, {cents(amount)}, NULL)), 0)")
+
 
+def total_cents(amount: str) -> str:
+    """Aggregate: the exact total in cents, also where it is far more than any amount of money.
+
+    The balances after all transactions of a large business do not add up within 64 bits, so their
+    high and low bits are added separately.
+    """
+    high = f"sum(shiftright({cents(amount)}, {_LOW_BITS}))"
+    low = f"sum({cents(amount)} & {2**_LOW_BITS - 1})"
+    return f"({wide(high)} * {2**_LOW_BITS} + {low})"
 
-def money_mean(amount: str) -> Column:
+
+def money_mean(amount: str) -> str:
     """Aggregate: the exact mean rounded to cents, or zero if there are no amounts.
 
     ``avg`` would round to six places first, which can push a large group's mean over a half cent.
     """
-    cents = _nearest_quotient(F.sum(amount) * 100, F.count(amount))
-    return (cents.cast(DecimalType(20, 0)) / 100).cast(MONEY)
+    return from_cents(_nearest_quotient(total_cents(amount), f"count({amount})"))
 
 
-def rounded_ratio(total: Column, count: Column, places: int) -> Column:
+def rounded_ratio(total: str, count: str, places: int) -> str:
     """A ratio of whole numbers, with halves rounded away from zero. It is zero if the count is."""
-    return _nearest_quotient(total * 10**places, count) / 10**places
+    return f"({_nearest_quotient(f'({total} * {10**places}L)', count)} / {10**places})"
 
 
-def _nearest_quotient(total: Column, count: Column) -> Column:
-    half_step = F.when(total < 0, -count).otherwise(count)
-    divisor = F.when(count > 0, count * 2)
-    return or_zero(F.call_function("div", total * 2 + half_step, divisor))
+def _nearest_quotient(total: str, count: str) -> str:
+    half_step = f"IF({total} < 0, -{count}, {count})"
+    return f"IF({count} > 0, ({total} * 2 + {half_step}) DIV ({count} * 2), 0)"
 
 
-def without_noise(value: Column) -> Column:
+def without_noise(value: str) -> str:
     """The value without floating-point noise, so that 1.9999999999999998 reaches a threshold of 2."""
-    return F.round(value, NOISE_PLACES)
+    return f"(rint(({value}) * 1e{NOISE_PLACES}) / 1e{NOISE_PLACES} + 0D)"
 
 
-def rounded(value: Column, places: int) -> Column:
+def rounded(value: str, places: int) -> str:
     """The value with halves rounded away from zero, also where noise left it just short of a half."""
-    return F.round(without_noise(value), places)
+    return f"round(round({value}, {NOISE_PLACES}), {places})"
 
 
-def zero_if_noise(spread: Column) -> Column:
+def zero_if_noise(spread: str) -> str:
     """A deviation, or zero if it is too small to be real."""
-    return F.when(spread < NOISE, 0.0).otherwise(spread)
+    return f"IF({spread} < {NOISE}, 0D, {spread})"
 
 
-def deviation(value: Column) -> Column:
+def deviation(value: str) -> str:
     """Aggregate: the population standard deviation, exactly zero if all values are equal.
 
     Merging partial aggregates of a large constant leaves an error that would pass for variation.
     """
-    return F.when(F.min(value) == F.max(value), 0.0).otherwise(zero_if_noise(F.stddev_pop(value)))
+    return f"IF(min({value}) = max({value}), 0D, {zero_if_noise(f'stddev_pop({value})')})"
+
+
+def deviation_with_zeros(count: str, days: int) -> str:
+    """Aggregate: the population deviation of a daily count over so many days, absent ones being zero."""
+    total, squares = f"sum({wide(count)})", f"sum({wide(count)} * {count})"
+    return f"(sqrt({squares} * {days} - {total} * {total}) / {days})"
 
 
-def z_score(value: Column, mean: Column, spread: Column) -> Column:
+def z_score(value: str, mean: str, spread: str) -> str:
     """How many deviations a value lies from the mean. Null if the history does not vary."""
-    score = F.when(spread >= NOISE, without_noise((value - mean) / spread))
-    return F.nanvl(score, F.lit(None))
+    return f"nanvl(IF({spread} >= {NOISE}, {without_noise(f'({value} - {mean}) / {spread}')}, NULL), NULL)"

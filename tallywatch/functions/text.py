@@ -4,35 +4,32 @@ import re
 from collections.abc import Collection, Mapping
 from string import Formatter
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
-
 from tallywatch.functions.numbers import NOISE_PLACES
+from tallywatch.functions.sql import literal
 from tallywatch.vocabulary import NO_ID
 
 _NUMBER_FORMAT = re.compile(r"\.(?P<places>[0-6])(?P<kind>[f%])")
 
 
-def or_no_id(column: str) -> Column:
-    """An id column with the all-zero id in place of null."""
-    return F.coalesce(column, F.lit(NO_ID)).alias(column)
+def or_no_id(column: str) -> str:
+    """An id column under its own name, with the all-zero id in place of null."""
+    return f"coalesce({column}, {literal(NO_ID)}) AS {column}"
 
 
-def or_blank(column: str) -> Column:
-    """A text column with the empty string in place of null."""
-    return F.coalesce(column, F.lit("")).alias(column)
+def or_blank(column: str) -> str:
+    """A text column under its own name, with the empty string in place of null."""
+    return f"coalesce({column}, '') AS {column}"
 
 
-def stable_uuid(*parts: Column) -> Column:
+def stable_uuid(*parts: str) -> str:
     """A name-based (version 3) UUID: equal parts give an equal id on every run."""
-    digest = F.md5(F.concat_ws("\x1f", *(part.cast("string") for part in parts)))
-    return F.regexp_replace(digest, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "$1-$2-3$3-8$4-$5")
+    digest = f"md5(concat_ws(char(31), {', '.join(f'string({part})' for part in parts)}))"
+    return f"regexp_replace({digest}, '(.{{8}})(.{{4}}).(.{{3}}).(.{{3}})(.{{12}})', '$1-$2-3$3-8$4-$5')"
 
 
-def fixed_point(value: Column, places: int) -> Column:
+def fixed_point(value: str, places: int) -> str:
     """A number as text: halves away from zero, trailing zeros kept, no minus on zero, any locale."""
-    return value.cast(DecimalType(38, NOISE_PLACES)).cast(DecimalType(38, places)).cast("string")
+    return f"string(CAST(CAST({value} AS decimal(38, {NOISE_PLACES})) AS decimal(38, {places})))"
 
 
 def check_template(template: str, fields: Collection[str]) -> None:
@@ -44,20 +41,20 @@ def check_template(template: str, fields: Collection[str]) -> None:
             raise ValueError(f"Unknown format {number_format!r} in {template!r}; use '.1f' or '.2%'.")
 
 
-def render(template: str, fields: Mapping[str, Column]) -> Column:
-    """Fill a template such as ``"{trend}: {value:.1f} ({share:.2%})"`` from columns."""
+def render(template: str, fields: Mapping[str, str]) -> str:
+    """Fill a template such as ``"{trend}: {value:.1f} ({share:.2%})"`` from expressions."""
     pieces = []
-    for literal, field, number_format, _ in Formatter().parse(template):
-        pieces.append(F.lit(literal))
+    for text, field, number_format, _ in Formatter().parse(template):
+        pieces.append(literal(text))
         if field is not None:
             pieces.append(_formatted(fields[field], number_format))
-    return F.concat(*pieces)
+    return f"concat({', '.join(pieces)})"
 
 
-def _formatted(value: Column, number_format: str) -> Column:
+def _formatted(value: str, number_format: str) -> str:
     if not number_format:
-        return value.cast("string")
+        return f"string({value})"
     spec = _NUMBER_FORMAT.fullmatch(number_format)
     if spec["kind"] == "%":
-        return F.concat(fixed_point(value * 100, int(spec["places"])), F.lit("%"))
+        return f"concat({fixed_point(f'{value} * 100', int(spec['places']))}, '%')"
     return fixed_point(value, int(spec["places"]))

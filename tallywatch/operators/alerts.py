@@ -3,13 +3,12 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tallywatch.functions.dates import instant
 from tallywatch.functions.numbers import rounded
+from tallywatch.functions.sql import exprs, literal
 from tallywatch.functions.text import render, stable_uuid
-from tallywatch.operators.rules import DROP_WORD, SPIKE_WORD, Rule
+from tallywatch.operators.rules import MESSAGE_FIELDS, Rule
 from tallywatch.operators.scoring import breaches
 
 ALERT_NUMBERS = ("metric_value", "baseline_mean", "baseline_std", "deviation_sigma")
@@ -20,36 +19,24 @@ def build_alerts(scores: DataFrame, rules: Sequence[Rule], detected_at: datetime
     """An alert for each score at which its rule fires.
 
     The id depends only on what is anomalous and on which day. Every cycle of a day therefore gives an
-    anomaly the same id, and the log can hold it once.
+    anomaly the same id, and the log can hold it once. Messages are made from the unrounded numbers.
     """
-    identity = map(F.col, ("anomaly_type", "entity_id", "metric_name", "date"))
-    return breaches(scores).select(
-        stable_uuid(*identity).alias("alert_id"),
-        instant(detected_at).alias("detected_at"),
+    messages = (f"WHEN {literal(rule.metric)} THEN {render(rule.message, MESSAGE_FIELDS)}" for rule in rules)
+    return breaches(scores).selectExpr(
+        f"{stable_uuid('anomaly_type', 'entity_id', 'metric_name', 'date')} AS alert_id",
+        f"{literal(detected_at)} AS detected_at",
         "anomaly_type",
         "entity_type",
         "entity_id",
         "metric_name",
-        *(rounded(F.col(name), ALERT_PLACES).alias(name) for name in ALERT_NUMBERS),
+        *(f"{rounded(name, ALERT_PLACES)} AS {name}" for name in ALERT_NUMBERS),
         "severity",
-        _message(rules).alias("details"),
-        F.lit(0).alias("is_resolved"),
+        f"CASE metric_name {' '.join(messages)} END AS details",
+        "0 AS is_resolved",
     )
 
 
-def _message(rules: Sequence[Rule]) -> Column:
-    fields = {
-        "metric": F.col("metric_name"),
-        "trend": F.when(F.col("deviation_sigma") < 0, DROP_WORD).otherwise(SPIKE_WORD),
-        "value": F.col("metric_value"),
-        "mean": F.col("baseline_mean"),
-        "std": F.col("baseline_std"),
-        "sigma": F.col("deviation_sigma"),
-    }
-    return F.coalesce(*(F.when(fields["metric"] == rule.metric, render(rule.message, fields)) for rule in rules))
-
-
 def alert_summary(alerts: DataFrame) -> DataFrame:
     """The number of alerts of each anomaly type and, separately, of each severity."""
     labels = alerts.unpivot([], ["anomaly_type", "severity"], "breakdown", "label")
-    return labels.groupBy("breakdown", "label").agg(F.count("*").alias("alert_count"))
+    return labels.groupBy("breakdown", "label").agg(*exprs("count(*) AS alert_count"))

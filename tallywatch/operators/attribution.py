@@ -1,11 +1,11 @@
 """Tie UX events, which carry no session or ticket id, to sessions and tickets by client and time."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallywatch.functions.dates import MICROS_PER_SECOND, SECONDS_PER_DAY
+from tallywatch.functions.sql import exprs
 from tallywatch.functions.text import or_no_id
-from tallywatch.operators.friction import ux_related_tickets
+from tallywatch.operators.friction import IS_COMPLETED, ux_related_tickets
 from tallywatch.operators.running import totals_in_intervals
 
 HIGHEST_FRICTION_LEVEL = 5
@@ -19,26 +19,25 @@ def session_friction_attribution(sessions: DataFrame, ux_events: DataFrame) -> D
 
     A session without a usable duration has no friction. An event inside several sessions counts for each.
     """
-    opens = F.unix_micros("start_time")
-    duration = F.col("duration_sec")
     # An interval that closes just before it opens holds no events.
-    length = F.when(duration >= 0, F.least(duration, F.lit(_FOREVER_SECONDS)) * MICROS_PER_SECOND).otherwise(-1)
-    spans = sessions.groupBy(
-        "client_id", or_no_id("funnel_id"), opens.alias("opens"), (opens + length).alias("closes")
-    ).agg(F.count("*").alias("sessions"), F.count_if(F.col("is_completed") == 1).alias("completed"))
-    events = ux_events.groupBy("client_id", F.unix_micros("event_time").alias("at")).agg(
-        F.count("*").alias("friction")
+    length = f"IF(duration_sec >= 0, least(duration_sec, {_FOREVER_SECONDS}) * {MICROS_PER_SECOND}, -1)"
+    ends = ("unix_micros(start_time) AS opens", f"unix_micros(start_time) + {length} AS closes")
+    spans = sessions.groupBy(*exprs("client_id", or_no_id("funnel_id"), *ends)).agg(
+        *exprs("count(*) AS sessions", f"count_if({IS_COMPLETED}) AS completed")
+    )
+    events = ux_events.groupBy(*exprs("client_id", "unix_micros(event_time) AS moment")).agg(
+        *exprs("count(*) AS friction")
+    )
+    measures = exprs(
+        "sum(sessions) AS session_count",
+        "sum(completed) AS completed_sessions",
+        "sum(friction * sessions) AS friction_events",
+        "sum(completed) / sum(sessions) AS success_rate",
     )
-    level = F.least("friction", F.lit(HIGHEST_FRICTION_LEVEL)).cast("int")
     return (
         totals_in_intervals(spans, events, "client_id", ["friction"])
-        .groupBy("funnel_id", level.alias("friction_level"))
-        .agg(
-            F.sum("sessions").alias("session_count"),
-            F.sum("completed").alias("completed_sessions"),
-            F.sum(F.col("friction") * F.col("sessions")).alias("friction_events"),
-        )
-        .withColumn("success_rate", F.col("completed_sessions") / F.col("session_count"))
+        .groupBy(*exprs("funnel_id", f"int(least(friction, {HIGHEST_FRICTION_LEVEL})) AS friction_level"))
+        .agg(*measures)
     )
 
 
@@ -47,30 +46,21 @@ def ticket_preceding_friction(tickets: DataFrame, ux_events: DataFrame) -> DataF
 
     Among events at the same time the greatest id is the last, and then the greatest funnel.
     """
-    closes = F.unix_micros("created_at")
+    ticket = ("ticket_id", "client_id", "created_at")
+    closes = "unix_micros(created_at)"
     days_before = (
         ux_related_tickets(tickets)
-        .select("ticket_id", "client_id", "created_at")
+        .selectExpr(*ticket)
         .distinct()
-        .withColumns({"opens": closes - SECONDS_PER_DAY * MICROS_PER_SECOND, "closes": closes})
+        .selectExpr("*", f"{closes} - {SECONDS_PER_DAY * MICROS_PER_SECOND} AS opens", f"{closes} AS closes")
     )
     events = (
-        ux_events.groupBy("client_id", "event_time", "ux_event_id", or_no_id("funnel_id"))
-        .agg(F.count("*").alias("events_24h"))
-        .withColumns(
-            {"at": F.unix_micros("event_time"), "last": F.struct("event_time", "ux_event_id", "funnel_id")}
-        )
+        ux_events.groupBy(*exprs("client_id", "event_time", "ux_event_id", or_no_id("funnel_id")))
+        .agg(*exprs("count(*) AS events_24h"))
+        .selectExpr("*", "unix_micros(event_time) AS moment", "struct(event_time, ux_event_id, funnel_id) AS event")
     )
-    return (
-        totals_in_intervals(days_before, events, "client_id", ["events_24h"], latest=["last"])
-        .withColumn("last", F.when(F.col("events_24h") > 0, F.col("last")))
-        .select(
-            "ticket_id",
-            "client_id",
-            "created_at",
-            "events_24h",
-            "last.ux_event_id",
-            "last.event_time",
-            "last.funnel_id",
-        )
+    return totals_in_intervals(days_before, events, "client_id", ["events_24h"], latest=["event"]).selectExpr(
+        *ticket,
+        "events_24h",
+        *(f"IF(events_24h > 0, event.{name}, NULL) AS {name}" for name in ("ux_event_id", "event_time", "funnel_id")),
     )

@@ -3,13 +3,11 @@
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tallywatch import defaults
-from tallywatch.functions.arrays import let
-from tallywatch.functions.dates import instant
 from tallywatch.functions.numbers import deviation, without_noise, zero_if_noise
+from tallywatch.functions.sql import exprs, let, literal
 from tallywatch.periods import DateRange, baseline_window, scored_day
 
 CLIP_SIGMA = 3.0
@@ -30,10 +28,14 @@ def baseline_statistics(
     """One row per entity with enough days: ``mean_<label>`` and ``std_<label>`` for each labelled metric."""
     statistics = []
     for label, metric in metrics.items():
-        value = F.col(metric).cast("double")
-        statistics += [F.avg(value).alias(f"mean_{label}"), deviation(value).alias(f"std_{label}")]
-    per_entity = daily.where(window.has_date()).groupBy(entity)
-    return per_entity.agg(*statistics, F.count("*").alias("days_count")).where(F.col("days_count") >= min_days)
+        value = f"double({metric})"
+        statistics += [f"avg({value}) AS mean_{label}", f"{deviation(value)} AS std_{label}"]
+    return (
+        daily.where(window.has_date())
+        .groupBy(entity)
+        .agg(*exprs(*statistics, "count(*) AS days_count"))
+        .where(f"days_count >= {min_days:d}")
+    )
 
 
 def period_baselines(
@@ -46,16 +48,19 @@ def period_baselines(
 ) -> DataFrame:
     """Mean, deviation and interpolated quartiles per entity, metric and period before the scored day."""
     windows = {period_label(days): baseline_window(scored_day(run_time), days) for days in periods}
-    values = _sorted_values(daily, entity, metrics, windows, min_days)
-    return values.withColumn("norm", _describe(F.col("values"))).select(
-        entity,
-        "baseline_period",
-        "metric",
-        F.col("norm.mean").alias("mean_value"),
-        F.col("norm.spread").alias("std_deviation"),
-        _quantile(F.col("values"), 0.25).alias("p25"),
-        _quantile(F.col("values"), 0.75).alias("p75"),
-        instant(run_time).alias("calculated_at"),
+    return (
+        _sorted_values(daily, entity, metrics, windows, min_days)
+        .selectExpr("*", f"{_describe('sorted')} AS norm")
+        .selectExpr(
+            entity,
+            "baseline_period",
+            "metric",
+            "norm.mean AS mean_value",
+            "norm.spread AS std_deviation",
+            f"{_quantile('sorted', 0.25)} AS p25",
+            f"{_quantile('sorted', 0.75)} AS p75",
+            f"{literal(run_time)} AS calculated_at",
+        )
     )
 
 
@@ -73,70 +78,65 @@ def clipped_baselines(
     """
     if clip_sigma <= 1:
         raise ValueError("clip_sigma must be above 1, or every day could be dropped.")
-
-    def state(norm: Column, clips: Column, settled: Column) -> Column:
-        return F.struct(norm.alias("norm"), clips.alias("clips"), settled.alias("settled"))
-
-    def clip(before: Column, _: Column) -> Column:
-        norm = before.norm
-        inliers = F.filter(norm.kept, lambda v: without_noise(F.abs(v - norm.mean) / norm.spread) < clip_sigma)
-        after = let(
-            inliers,
-            lambda kept: F.when(F.size(kept) == F.size(norm.kept), state(norm, before.clips, F.lit(True)))
-            .otherwise(state(_describe(kept), before.clips + 1, F.lit(False))),
-        )
-        return F.when(before.settled | (norm.spread == 0), before).otherwise(after)
-
+    distance = without_noise("abs(value - state.norm.mean) / state.norm.spread")
+    clip = let(
+        "inliers",
+        f"filter(state.norm.kept, value -> {distance} < {literal(clip_sigma)})",
+        f"""IF(size(inliers) = size(state.norm.kept),
+               struct(state.norm AS norm, state.clips AS clips, true AS settled),
+               struct({_describe("inliers")} AS norm, state.clips + 1 AS clips, false AS settled))""",
+    )
     # Every clip drops a day, so one step per day is always enough.
-    start = state(_describe(F.col("values")), F.lit(0), F.lit(False))
-    values = _sorted_values(daily, entity, metrics, {period_label(window.days): window}, min_days)
-    return values.withColumn("end", F.aggregate("values", start, clip)).select(
-        entity,
-        F.col("metric").alias("metric_name"),
-        F.size("values").cast("long").alias("days_count"),
-        F.size("end.norm.kept").cast("long").alias("days_kept"),
-        F.col("end.clips").alias("rounds"),
-        F.col("end.norm.mean").alias("mean_value"),
-        F.col("end.norm.spread").alias("std_deviation"),
+    settled = f"""aggregate(
+        sorted,
+        struct({_describe("sorted")} AS norm, 0 AS clips, false AS settled),
+        (state, step) -> IF(state.settled OR state.norm.spread = 0, state, {clip}))"""
+    return (
+        _sorted_values(daily, entity, metrics, {period_label(window.days): window}, min_days)
+        .selectExpr("*", f"{settled} AS result")
+        .selectExpr(
+            entity,
+            "metric AS metric_name",
+            "bigint(size(sorted)) AS days_count",
+            "bigint(size(result.norm.kept)) AS days_kept",
+            "result.clips AS rounds",
+            "result.norm.mean AS mean_value",
+            "result.norm.spread AS std_deviation",
+        )
     )
 
 
 def _sorted_values(
     daily: DataFrame, entity: str, metrics: Sequence[str], windows: Mapping[str, DateRange], min_days: int
 ) -> DataFrame:
-    """A sorted array per entity, metric and labelled window. It has at most one value per day."""
-    all_windows = DateRange(min(w.first for w in windows.values()), max(w.last for w in windows.values()))
-    day = F.struct("date", *(F.col(metric).cast("double").alias(metric) for metric in metrics))
-    days = daily.where(all_windows.has_date()).groupBy(entity).agg(F.collect_list(day).alias("days"))
-
-    def days_of(label: str, window: DateRange) -> Column:
-        inside = F.filter("days", lambda each: each.date.between(window.first, window.last))
-        return F.struct(F.lit(label).alias("baseline_period"), inside.alias("days"))
-
-    def values_of(metric: str) -> Column:
-        return F.struct(F.lit(metric).alias("metric"), F.sort_array(F.col("days")[metric]).alias("values"))
-
+    """An array ``sorted`` per entity, metric and labelled window. It has at most one value per day."""
+    day = f"struct(date, {', '.join(f'double({metric}) AS {metric}' for metric in metrics)})"
+    per_window = (
+        f"struct({literal(label)} AS baseline_period, filter(all_days, day -> {window.has_date('day.date')}) AS days)"
+        for label, window in windows.items()
+    )
+    per_metric = (f"struct({literal(metric)} AS metric, sort_array(days.{metric}) AS sorted)" for metric in metrics)
     return (
-        days.select(entity, F.inline(F.array(*(days_of(*labelled) for labelled in windows.items()))))
-        .where(F.size("days") >= min_days)
-        .select(entity, "baseline_period", F.inline(F.array(*map(values_of, metrics))))
+        daily.where(" OR ".join(window.has_date() for window in windows.values()))
+        .groupBy(entity)
+        .agg(*exprs(f"collect_list({day}) AS all_days"))
+        .selectExpr(entity, f"inline(array({', '.join(per_window)}))")
+        .where(f"size(days) >= {min_days:d}")
+        .selectExpr(entity, "baseline_period", f"inline(array({', '.join(per_metric)}))")
     )
 
 
-def _describe(values: Column) -> Column:
-    """Sorted values with their mean and population deviation."""
-    count = F.size(values)
-
-    def with_spread(mean: Column) -> Column:
-        squares = F.aggregate(values, F.lit(0.0), lambda total, v: total + (v - mean) * (v - mean))
-        spread = F.when(values[0] == values[count - 1], 0.0).otherwise(F.sqrt(squares / count))
-        return F.struct(values.alias("kept"), mean.alias("mean"), let(spread, zero_if_noise).alias("spread"))
-
-    return let(F.aggregate(values, F.lit(0.0), lambda total, v: total + v) / count, with_spread)
+def _describe(values: str) -> str:
+    """Sorted values as ``kept``, with their ``mean`` and population deviation ``spread``."""
+    mean = f"aggregate({values}, 0D, (total, x) -> total + x) / size({values})"
+    squares = f"aggregate({values}, 0D, (total, x) -> total + (x - centre) * (x - centre))"
+    spread = f"IF({values}[0] = element_at({values}, -1), 0D, sqrt({squares} / size({values})))"
+    described = f"struct({values} AS kept, centre AS mean, {zero_if_noise('raw_spread')} AS spread)"
+    return let("centre", mean, let("raw_spread", spread, described))
 
 
-def _quantile(values: Column, share: float) -> Column:
+def _quantile(values: str, share: float) -> str:
     """A quantile of sorted values, interpolated between the two nearest."""
-    position = (F.size(values) - 1) * share
-    below, above = values[F.floor(position).cast("int")], values[F.ceil(position).cast("int")]
-    return below + (above - below) * (position - F.floor(position))
+    position = f"((size({values}) - 1) * {literal(share)})"
+    below, above = f"{values}[int(floor({position}))]", f"{values}[int(ceil({position}))]"
+    return f"{below} + ({above} - {below}) * ({position} - floor({position}))"

@@ -4,11 +4,10 @@ A run is described by its first and last time and its counts. That is enough to
 runs later, so its events need not be kept.
 """
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tallywatch.functions.dates import MICROS_PER_SECOND, time_slot
-from tallywatch.operators.usage import is_event
+from tallywatch.functions.sql import exprs, literal
 from tallywatch.vocabulary import RAGE_CLICK, UI_ERROR
 
 # A longer pause ends a run, and a run with at least so many events is a burst.
@@ -23,34 +22,32 @@ def run_pieces(ux_events: DataFrame) -> DataFrame:
 
     However busy a client is, there is only one piece per slot left to put in order.
     """
-    slots = ux_events.groupBy("client_id", time_slot("event_time", LONGEST_PAUSE_SECONDS).alias("slot"))
-    return slots.agg(
-        F.min("event_time").alias("burst_start"),
-        F.max("event_time").alias("burst_end"),
-        F.count("*").alias("event_count"),
-        F.count_if(is_event(RAGE_CLICK)).alias("rage_click_count"),
-        F.count_if(is_event(UI_ERROR)).alias("ui_error_count"),
-    ).drop("slot")
+    measures = exprs(
+        "min(event_time) AS burst_start",
+        "max(event_time) AS burst_end",
+        "count(*) AS event_count",
+        f"count_if(event_type = {literal(RAGE_CLICK)}) AS rage_click_count",
+        f"count_if(event_type = {literal(UI_ERROR)}) AS ui_error_count",
+    )
+    slots = ux_events.groupBy(*exprs("client_id", f"{time_slot('event_time', LONGEST_PAUSE_SECONDS)} AS slot"))
+    return slots.agg(*measures).drop("slot")
 
 
 def merge_runs(pieces: DataFrame) -> DataFrame:
     """Join each client's pieces or runs that overlap, or that no longer pause separates."""
-    in_order = Window.partitionBy("client_id").orderBy("burst_start")
-    reached = F.max("burst_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    pause = F.unix_micros("burst_start") - F.unix_micros(reached)
+    in_order = "PARTITION BY client_id ORDER BY burst_start"
+    reached = f"max(burst_end) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    pause = f"unix_micros(burst_start) - unix_micros({reached})"
+    counts = (f"sum({name}) AS {name}" for name in _COUNTS)
     return (
-        pieces.withColumn("begins", F.when(pause <= LONGEST_PAUSE_SECONDS * MICROS_PER_SECOND, 0).otherwise(1))
-        .withColumn("run", F.sum("begins").over(in_order))
+        pieces.selectExpr("*", f"IF({pause} <= {LONGEST_PAUSE_SECONDS * MICROS_PER_SECOND}, 0, 1) AS begins")
+        .selectExpr("*", f"sum(begins) OVER ({in_order}) AS run")
         .groupBy("client_id", "run")
-        .agg(
-            F.min("burst_start").alias("burst_start"),
-            F.max("burst_end").alias("burst_end"),
-            *(F.sum(name).alias(name) for name in _COUNTS),
-        )
+        .agg(*exprs("min(burst_start) AS burst_start", "max(burst_end) AS burst_end", *counts))
         .drop("run")
     )
 
 
 def bursts(runs: DataFrame) -> DataFrame:
     """The runs that are long enough to show a struggling client."""
-    return runs.where(F.col("event_count") >= MIN_BURST_EVENTS)
+    return runs.where(f"event_count >= {MIN_BURST_EVENTS}")

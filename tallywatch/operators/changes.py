@@ -4,12 +4,11 @@ Both operators fold over one array per entity. Its length is the number of days
 the volume behind them.
 """
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tallywatch import defaults
-from tallywatch.functions.arrays import empty_array, let
-from tallywatch.functions.numbers import NOISE, WIDE_INTEGER, without_noise
+from tallywatch.functions.numbers import NOISE, deviation_with_zeros, wide, without_noise
+from tallywatch.functions.sql import exprs, let, literal
 from tallywatch.periods import DateRange
 
 # In deviations: the daily shortfall that is forgiven, and the accumulated one that raises an alarm.
@@ -33,45 +32,35 @@ def cumulative_drift(
 
     The first ``baseline_days`` of the range set the norm, and the rest is followed. Absent days are zeros.
     """
-    offset = F.datediff("date", F.lit(during.first))
-    in_baseline = offset < baseline_days
-    value = F.when(in_baseline, F.col(count)).cast(WIDE_INTEGER)
-    total = F.sum(value)
-    followed = (
-        daily.where(during.has_date() & (F.col(count) > 0))
+    baseline, followed = during.split(baseline_days)
+    past = f"IF({baseline.has_date()}, {count}, NULL)"
+    history = exprs(
+        f"count({past}) AS active_days",
+        f"sum({past}) / {baseline.days} AS baseline_mean",
+        f"{deviation_with_zeros(past, baseline.days)} AS baseline_std",
+        f"map_from_entries(collect_list(IF({followed.has_date()}, struct(date, {count}), NULL))) AS counts",
+    )
+    shortfall = "(baseline_mean - coalesce(try_element_at(counts, today), 0)) / baseline_std"
+    follow = let(
+        "drift",
+        f"greatest(state.drift + {shortfall} - {literal(DRIFT_ALLOWANCE)}, 0D)",
+        f"""IF({without_noise("drift")} >= {literal(DRIFT_LIMIT)},
+               struct(0D AS drift, array_append(state.alarms, struct(today AS date, drift AS drift)) AS alarms),
+               struct(drift AS drift, state.alarms AS alarms))""",
+    )
+    alarms = f"""aggregate(
+        {followed.dates()},
+        struct(0D AS drift, CAST(array() AS array<struct<date: date, drift: double>>) AS alarms),
+        (state, today) -> {follow}).alarms"""
+    return (
+        daily.where(f"{during.has_date()} AND {count} > 0")
         .groupBy(entity)
-        .agg(
-            F.count_if(in_baseline).alias("active_days"),
-            (total.cast("double") / baseline_days).alias("baseline_mean"),
-            (F.sqrt(F.sum(value * value) * baseline_days - total * total) / baseline_days).alias("baseline_std"),
-            F.map_from_entries(F.collect_list(F.when(~in_baseline, F.struct(offset, count)))).alias("counts"),
+        .agg(*history)
+        .where(f"active_days >= {min_days:d} AND baseline_std >= {NOISE}")
+        .selectExpr("*", f"posexplode({alarms}) AS (earlier_alarms, alarm)")
+        .selectExpr(
+            entity, "alarm.date", "earlier_alarms + 1 AS alarm_number", "alarm.drift", "baseline_mean", "baseline_std"
         )
-        .where((F.col("active_days") >= min_days) & (F.col("baseline_std") >= NOISE))
-    )
-
-    def state(drift: Column, alarms: Column) -> Column:
-        return F.struct(drift.alias("drift"), alarms.alias("alarms"))
-
-    def follow(before: Column, day: Column) -> Column:
-        today = F.coalesce(F.try_element_at("counts", day), F.lit(0))
-        shortfall = (F.col("baseline_mean") - today) / F.col("baseline_std")
-
-        def judge(drift: Column) -> Column:
-            alarm = F.struct(day.alias("day"), drift.alias("drift"))
-            raised = state(F.lit(0.0), F.concat(before.alarms, F.array(alarm)))
-            return F.when(without_noise(drift) >= DRIFT_LIMIT, raised).otherwise(state(drift, before.alarms))
-
-        return let(F.greatest(before.drift + shortfall - DRIFT_ALLOWANCE, F.lit(0.0)), judge)
-
-    days = F.filter(F.sequence(F.lit(0), F.lit(during.days - 1)), lambda day: day >= baseline_days)
-    end = F.aggregate(days, state(F.lit(0.0), empty_array("struct<day: int, drift: double>")), follow)
-    return followed.select("*", F.posexplode(end.alarms).alias("earlier_alarms", "alarm")).select(
-        entity,
-        F.date_add(F.lit(during.first), F.col("alarm.day")).alias("date"),
-        (F.col("earlier_alarms") + 1).alias("alarm_number"),
-        "alarm.drift",
-        "baseline_mean",
-        "baseline_std",
     )
 
 
@@ -81,96 +70,73 @@ def level_shifts(
     """The dates on which a count moved to a new level, by binary segmentation.
 
     A series runs from the entity's first to its last active day, with zeros between. It is cut where
-    the means of the two sides differ most, and each side is then treated likewise. All comparisons
-    are between whole numbers, so ties are exact and go to the earliest date.
-    """
-
-    def state(segments: Column, shifts: Column) -> Column:
-        splittable = F.filter(segments, lambda segment: segment.end - segment.start >= 2 * min_level_days)
-        return F.struct(splittable.alias("segments"), shifts.alias("shifts"))
+    that explains the most variation, and each side is then treated likewise. All comparisons are
+    between whole numbers, so ties are exact and go to the earliest date.
 
-    def split_all(before: Column, depth: Column) -> Column:
-        cuts = F.transform(before.segments, lambda segment: _best_cut(segment, depth, min_level_days))
-        return let(
-            F.filter(cuts, _explains_enough),
-            lambda accepted: state(F.flatten(F.transform(accepted, _sides)), F.concat(before.shifts, accepted)),
-        )
-
-    days = F.size("sums") - 1
-    no_shifts = empty_array("struct<start: int, at: int, end: int, depth: int>")
+    Days are numbered from 0. A segment is ``lo`` up to but not including ``hi``, and is cut before ``mid``.
+    """
+    long_enough = f"filter(state.segments, segment -> segment.hi - segment.lo >= {2 * min_level_days})"
+    best_cuts = f"""transform({long_enough}, segment -> struct(
+        segment.lo AS lo, {_best_cut(min_level_days)} AS mid, segment.hi AS hi, depth AS depth))"""
+    sides = "array(struct(cut.lo AS lo, cut.mid AS hi), struct(cut.mid AS lo, cut.hi AS hi))"
+    one_level = let(
+        "accepted",
+        f"filter({best_cuts}, cut -> {_explains_enough()})",
+        f"struct(flatten(transform(accepted, cut -> {sides})) AS segments, concat(state.cuts, accepted) AS cuts)",
+    )
     # Every cut shortens a segment by at least one level, which bounds the depth.
-    depths = F.sequence(F.lit(1), F.ceil(days / min_level_days).cast("int"))
-    end = F.aggregate(depths, state(F.array(_segment(F.lit(0), days)), no_shifts), split_all)
-    start, at, stop = F.col("start"), F.col("at"), F.col("end")
+    cuts = f"""aggregate(
+        sequence(1, int(ceil(size(sums) / {min_level_days}))),
+        struct(array(struct(0 AS lo, size(sums) - 1 AS hi)) AS segments,
+               CAST(array() AS array<struct<lo: int, mid: int, hi: int, depth: int>>) AS cuts),
+        (state, depth) -> {one_level}).cuts"""
     return (
         _prefix_sums(daily.where(during.has_date()), entity, count)
-        .select("*", F.inline(end.shifts))
-        .select(
+        .selectExpr("*", f"inline({cuts})")
+        .selectExpr(
             entity,
-            F.date_add("first_date", at).alias("shift_date"),
+            "date_add(first_date, mid) AS shift_date",
             "depth",
-            (_total(start, at) / (at - start)).alias("mean_before"),
-            (_total(at, stop) / (stop - at)).alias("mean_after"),
+            f"{_between('lo', 'mid')} / (mid - lo) AS mean_before",
+            f"{_between('mid', 'hi')} / (hi - mid) AS mean_after",
         )
     )
 
 
 def _prefix_sums(daily: DataFrame, entity: str, count: str) -> DataFrame:
-    """Per entity, ``sums[n]``: the total and the sum of squares of its first ``n`` calendar days."""
-    in_order = Window.partitionBy(entity).orderBy("date")
-    wide = F.col(count).cast(WIDE_INTEGER)
-
-    def sums(total: Column, squares: Column) -> Column:
-        return F.struct(total.cast("long").alias("total"), squares.cast(WIDE_INTEGER).alias("squares"))
-
-    step = F.struct(
-        "date",
-        sums(F.sum(count).over(in_order), F.sum(wide * wide).over(in_order)).alias("sums"),
-        F.coalesce(F.datediff(F.lead("date").over(in_order), "date"), F.lit(1)).alias("days"),
-    )
-    steps = F.sort_array(F.collect_list("step"))
-    every_day = F.flatten(F.transform(steps, lambda each: F.array_repeat(each.sums, each.days)))
+    """Per entity, ``sums[n]``: the ``total`` and the sum of ``squares`` of its first ``n`` calendar days."""
+    so_far = f"OVER (PARTITION BY {entity} ORDER BY date)"
+    sums = f"struct(sum({count}) {so_far} AS total, sum({wide(count)} * {count}) {so_far} AS squares)"
+    days_unchanged = f"coalesce(datediff(lead(date) {so_far}, date), 1)"
+    every_day = "flatten(transform(sort_array(collect_list(step)), step -> array_repeat(step.sums, step.days)))"
+    nothing_yet = f"struct(0L AS total, {wide('0')} AS squares)"
     return (
-        daily.select(entity, step.alias("step"))
+        daily.selectExpr(entity, "date", f"struct(date, {sums} AS sums, {days_unchanged} AS days) AS step")
         .groupBy(entity)
-        .agg(
-            F.min("step.date").alias("first_date"),
-            F.concat(F.array(sums(F.lit(0), F.lit(0))), every_day).alias("sums"),
-        )
+        .agg(*exprs("min(date) AS first_date", f"concat(array({nothing_yet}), {every_day}) AS sums"))
     )
 
 
-def _segment(start: Column, end: Column) -> Column:
-    return F.struct(start.alias("start"), end.alias("end"))
+def _between(lo: str, hi: str, field: str = "total") -> str:
+    return f"(sums[{hi}].{field} - sums[{lo}].{field})"
 
 
-def _sides(cut: Column) -> Column:
-    return F.array(_segment(cut.start, cut.at), _segment(cut.at, cut.end))
-
-
-def _total(start: Column, end: Column, field: str = "total") -> Column:
-    return F.col("sums")[end][field] - F.col("sums")[start][field]
-
-
-def _gain(segment: Column, at: Column) -> Column:
+def _gain(lo: str, mid: str, hi: str) -> str:
     """The variation that a cut explains, times the segment's length, as ``contrast / weight``."""
-    left, right = at - segment.start, segment.end - at
-    gap = (_total(segment.start, at) * right - _total(at, segment.end) * left).cast(WIDE_INTEGER)
-    return F.struct(at.alias("at"), (gap * gap).alias("contrast"), (left * right).alias("weight"))
-
+    left, right = f"({mid} - {lo})", f"({hi} - {mid})"
+    gap = f"({_between(lo, mid)} * {right} - {_between(mid, hi)} * {left})"
+    return f"struct({mid} AS mid, {wide(gap)} * {gap} AS contrast, {left} * {right} AS weight)"
 
-def _best_cut(segment: Column, depth: Column, min_level_days: int) -> Column:
-    def better(best: Column, other: Column) -> Column:
-        return F.when(other.contrast * best.weight > best.contrast * other.weight, other).otherwise(best)
 
-    first, last = segment.start + min_level_days, segment.end - min_level_days
-    gains = F.transform(F.sequence(first, last), lambda at: _gain(segment, at))
-    at = F.aggregate(gains, _gain(segment, first), better).at
-    return F.struct(segment.start.alias("start"), at.alias("at"), segment.end.alias("end"), depth.alias("depth"))
+def _best_cut(min_level_days: int) -> str:
+    places = f"sequence(segment.lo + {min_level_days}, segment.hi - {min_level_days})"
+    gains = f"transform({places}, place -> {_gain('segment.lo', 'place', 'segment.hi')})"
+    better = "IF(other.contrast * best.weight > best.contrast * other.weight, other, best)"
+    return let("gains", gains, f"aggregate(gains, gains[0], (best, other) -> {better}).mid")
 
 
-def _explains_enough(cut: Column) -> Column:
-    gain = _gain(cut, cut.at)
-    total = _total(cut.start, cut.end).cast(WIDE_INTEGER)
-    variation = _total(cut.start, cut.end, "squares") * (cut.end - cut.start) - total * total
-    return (gain.contrast > 0) & (gain.contrast * EXPLAINED_ONE_IN >= variation * gain.weight)
+def _explains_enough() -> str:
+    total = _between("cut.lo", "cut.hi")
+    variation = f"({_between('cut.lo', 'cut.hi', 'squares')} * (cut.hi - cut.lo) - {wide(total)} * {total})"
+    enough = f"gain.contrast > 0 AND gain.contrast * {EXPLAINED_ONE_IN} >= {variation} * gain.weight"
+    return let("gain", _gain("cut.lo", "cut.mid", "cut.hi"), enough)

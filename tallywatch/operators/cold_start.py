@@ -6,12 +6,12 @@ where raw history exists, a backfill is the better choice.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tallywatch import defaults
 from tallywatch.functions.draws import Draws
-from tallywatch.functions.numbers import MONEY, rounded_ratio
+from tallywatch.functions.numbers import money, rounded_ratio
+from tallywatch.functions.sql import defined, literal, named
 from tallywatch.periods import DateRange
 from tallywatch.vocabulary import NO_ID
 
@@ -36,113 +36,99 @@ MOST_DAILY_TICKETS = 2
 class _Variation(Draws):
     """The random factors of one mart's stand-in rows."""
 
-    def day_factor(self) -> Column:
+    def day_factor(self) -> str:
         """One factor per row: usually 1, but now and then a slump or a spike."""
         kind = self.uniform("kind of day")
-        return (
-            F.when(kind < UNUSUAL_SHARE / 2, self.uniform("slump", *SLUMP_FACTOR))
-            .when(kind < UNUSUAL_SHARE, self.uniform("spike", *SPIKE_FACTOR))
-            .otherwise(1.0)
-        )
+        return f"""CASE WHEN {kind} < {literal(UNUSUAL_SHARE / 2)} THEN {self.uniform("slump", *SLUMP_FACTOR)}
+                        WHEN {kind} < {literal(UNUSUAL_SHARE)} THEN {self.uniform("spike", *SPIKE_FACTOR)}
+                        ELSE 1D END"""
 
-    def near(self, column: str, if_empty: float = 0) -> Column:
+    def near(self, column: str, if_empty: int = 0) -> str:
         """A value near the profile's, never negative. ``if_empty`` stands in for null and zero."""
-        level = F.when(F.col(column) != 0, F.col(column).cast("double")).otherwise(float(if_empty))
-        return F.greatest(level * self.uniform(column, *EVERYDAY_FACTOR), F.lit(0.0))
+        level = f"IF({column} != 0, double({column}), {if_empty})"
+        return f"greatest({level} * {self.uniform(column, *EVERYDAY_FACTOR)}, 0D)"
 
-    def swinging(self, column: str, if_empty: float = 0) -> Column:
+    def swinging(self, column: str, if_empty: int = 0) -> str:
         """Like ``near``, for measures that follow the day's slump or spike."""
-        return self.near(column, if_empty) * F.col("day_factor")
-
-
-def _count(value: Column, at_least: Column | int = 0) -> Column:
-    return F.greatest(F.floor(value), F.lit(at_least))
+        return f"{self.near(column, if_empty)} * day_factor"
 
 
 def expand_over_days(profile: DataFrame, days: DateRange) -> DataFrame:
     """Each profile row once for every date."""
-    return profile.select(F.explode(days.dates()).alias("date"), "*")
+    return profile.selectExpr(f"explode({days.dates()}) AS date", "*")
 
 
-def _varied_days(
-    profile: DataFrame, key: Sequence[str], days: DateRange, seed: int
-) -> tuple[DataFrame, _Variation]:
+def _varied_days(profile: DataFrame, key: Sequence[str], days: DateRange, seed: int) -> tuple[DataFrame, _Variation]:
     vary = _Variation(["date", *key], seed)
-    return expand_over_days(profile, days).withColumn("day_factor", vary.day_factor()), vary
+    return expand_over_days(profile, days).withColumns(defined(day_factor=vary.day_factor())), vary
 
 
 def bootstrap_turnover(profile: DataFrame, days: DateRange, seed: int = defaults.SEED) -> DataFrame:
     """Rows for the daily turnover mart, around each business's profile."""
-    profile = profile.withColumn("tx_count", F.col("inflow_count") + F.col("outflow_count"))
+    profile = profile.withColumns(defined(tx_count="inflow_count + outflow_count"))
     rows, vary = _varied_days(profile, ["business_id"], days, seed)
-    drawn = rows.withColumns(
-        {
-            "inflow_sum": vary.swinging("inflow_sum").cast(MONEY),
-            "tx_count": _count(vary.swinging("tx_count"), at_least=1),
-            "balance_avg": vary.near("balance_avg", if_empty=ASSUMED_BALANCE).cast(MONEY),
-        }
-    )
-    tx_count, balance = F.col("tx_count"), F.col("balance_avg")
-    return drawn.select(
-        "date",
-        "business_id",
-        "inflow_sum",
-        vary.swinging("outflow_sum").cast(MONEY).alias("outflow_sum"),
-        _count(tx_count * INFLOW_SHARE).alias("inflow_count"),
-        _count(tx_count * OUTFLOW_SHARE).alias("outflow_count"),
-        "tx_count",
-        (F.col("inflow_sum") / tx_count).cast(MONEY).alias("avg_tx_amount"),
-        _count(vary.near("unique_counterparties", if_empty=1), at_least=1).alias("unique_counterparties"),
-        F.lit(1).alias("active_day"),
-        vary.near("cash_withdrawal_sum").cast(MONEY).alias("cash_withdrawal_sum"),
-        "balance_avg",
-        (balance * vary.uniform("lowest balance", *LOWEST_BALANCE_SHARE)).cast(MONEY).alias("balance_min"),
-        (balance * vary.uniform("volatility", *VOLATILITY_SHARE)).cast(MONEY).alias("balance_volatility"),
+    drawn_first = defined(
+        inflow_sum=money(vary.swinging("inflow_sum")),
+        tx_count=f"greatest(floor({vary.swinging('tx_count')}), 1)",
+        balance_avg=money(vary.near("balance_avg", if_empty=ASSUMED_BALANCE)),
     )
+    measures = {
+        "inflow_sum": "inflow_sum",
+        "outflow_sum": money(vary.swinging("outflow_sum")),
+        "inflow_count": f"floor(tx_count * {literal(INFLOW_SHARE)})",
+        "outflow_count": f"floor(tx_count * {literal(OUTFLOW_SHARE)})",
+        "tx_count": "tx_count",
+        "avg_tx_amount": money("inflow_sum / tx_count"),
+        "unique_counterparties": f"greatest(floor({vary.near('unique_counterparties', if_empty=1)}), 1)",
+        "active_day": "1",
+        "cash_withdrawal_sum": money(vary.near("cash_withdrawal_sum")),
+        "balance_avg": "balance_avg",
+        "balance_min": money(f"balance_avg * {vary.uniform('lowest balance', *LOWEST_BALANCE_SHARE)}"),
+        "balance_volatility": money(f"balance_avg * {vary.uniform('volatility', *VOLATILITY_SHARE)}"),
+    }
+    return rows.withColumns(drawn_first).selectExpr(*vary.key, *named(measures))
 
 
 def bootstrap_usage(profile: DataFrame, days: DateRange, seed: int = defaults.SEED) -> DataFrame:
     """Rows for the daily usage mart, around each client's profile in each service."""
     rows, vary = _varied_days(profile, ["client_id", "service_id"], days, seed)
-    drawn = rows.withColumn("session_count", _count(vary.swinging("session_count", if_empty=1)))
-    return drawn.select(
-        "date",
-        "client_id",
-        "service_id",
-        "session_count",
-        _count(vary.swinging("event_count"), at_least=F.col("session_count")).alias("event_count"),
-        F.round(vary.uniform("spending", *DAILY_SPENDING) * F.col("day_factor"), 2).alias("tx_sum"),
-        _count(vary.swinging("tx_count")).alias("tx_count"),
-        _count(vary.near("cancel_count")).alias("cancel_count"),
-    )
+    drawn_first = defined(session_count=f"floor({vary.swinging('session_count', if_empty=1)})")
+    measures = {
+        "session_count": "session_count",
+        "event_count": f"greatest(floor({vary.swinging('event_count')}), session_count)",
+        "tx_sum": f"rint({vary.uniform('spending', *DAILY_SPENDING)} * day_factor * 100) / 100",
+        "tx_count": f"floor({vary.swinging('tx_count')})",
+        "cancel_count": f"floor({vary.near('cancel_count')})",
+    }
+    return rows.withColumns(drawn_first).selectExpr(*vary.key, *named(measures))
 
 
 def bootstrap_friction(profile: DataFrame, days: DateRange, seed: int = defaults.SEED) -> DataFrame:
     """Rows for the friction mart, around each client's profile and without a funnel."""
     rows, vary = _varied_days(profile, ["client_id"], days, seed)
-    sessions = F.col("session_count")
-    drawn = rows.withColumn(
-        "session_count", _count(vary.near("session_count", if_empty=1), at_least=1)
-    ).withColumn("completed", _count(sessions * vary.uniform("completed", *COMPLETED_SHARE)))
-    return drawn.select(
-        "date",
-        "client_id",
-        F.lit(NO_ID).alias("funnel_id"),
-        _count(vary.swinging("friction_count")).alias("friction_event_count"),
-        _count(vary.swinging("rage_click")).alias("rage_click_count"),
-        _count(vary.swinging("idle")).alias("idle_count"),
-        _count(vary.swinging("ui_error")).alias("ui_error_count"),
-        _count(vary.near("exit_without")).alias("exit_without_action_count"),
-        "session_count",
-        F.col("completed").alias("completed_session_count"),
-        rounded_ratio(F.col("completed"), sessions, places=4).alias("funnel_success_rate"),
-        F.round(vary.near("avg_duration", if_empty=ASSUMED_DURATION_SEC), 2).alias("avg_task_duration_sec"),
-        _count(vary.uniform("tickets", 0, MOST_DAILY_TICKETS + 1)).alias("ux_tickets_count"),
-        F.lit(1).alias("is_active_day"),
-    )
+    drawn_first = defined(session_count=f"greatest(floor({vary.near('session_count', if_empty=1)}), 1)")
+    completed = f"floor(session_count * {vary.uniform('completed', *COMPLETED_SHARE)})"
+    measures = {
+        "funnel_id": literal(NO_ID),
+        "friction_event_count": f"floor({vary.swinging('friction_count')})",
+        "rage_click_count": f"floor({vary.swinging('rage_click')})",
+        "idle_count": f"floor({vary.swinging('idle')})",
+        "ui_error_count": f"floor({vary.swinging('ui_error')})",
+        "exit_without_action_count": f"floor({vary.near('exit_without')})",
+        "session_count": "session_count",
+        "completed_session_count": completed,
+        "funnel_success_rate": rounded_ratio(completed, "session_count", places=4),
+        "avg_task_duration_sec": f"rint({vary.near('avg_duration', if_empty=ASSUMED_DURATION_SEC)} * 100) / 100",
+        "ux_tickets_count": f"floor({vary.uniform('tickets', 0, MOST_DAILY_TICKETS + 1)})",
+        "is_active_day": "1",
+    }
+    return rows.withColumns(drawn_first).selectExpr(*vary.key, *named(measures))
 
 
 def cap_profiles(profile: DataFrame, key: Sequence[str], limit: int) -> DataFrame:
-    """The first ``limit`` profiles by key, numbered in ``position``, so that every run picks the same."""
-    first = profile.orderBy(*key).limit(limit)
-    return first.withColumn("position", F.row_number().over(Window.orderBy(*key)))
+    """The first ``limit`` profiles by key, numbered in ``position``, so that every run picks the same.
+
+    Only the kept rows meet in one task.
+    """
+    position = f"row_number() OVER (ORDER BY {', '.join(key)}) AS position"
+    return profile.orderBy(*key).limit(limit).selectExpr("*", position)

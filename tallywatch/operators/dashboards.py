@@ -3,18 +3,17 @@
 Facts are always aggregated before they meet a registry, so no join sees the raw rows of a hot id.
 """
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tallywatch.functions.dates import DAY_MASK_DAYS, day_mask, days_in_mask, utc_date, week_start
-from tallywatch.functions.numbers import money_total, or_zero
+from tallywatch.functions.numbers import money_total
+from tallywatch.functions.sql import exprs, literal, named
 from tallywatch.functions.text import or_blank, or_no_id
+from tallywatch.operators import friction, turnover, usage
 from tallywatch.operators.frames import stack
-from tallywatch.operators.friction import add_up, event_tallies, session_tallies, ticket_tallies
 from tallywatch.operators.running import rank_descending
-from tallywatch.operators.turnover import turnover_per
-from tallywatch.operators.usage import USAGE, usage_per
 from tallywatch.periods import MONTH, DateRange
+from tallywatch.session import materialize
 
 # What a subtotal shows in place of the industry or region that it adds up.
 ALL_VALUES = "*"
@@ -23,68 +22,62 @@ ALL_VALUES = "*"
 def turnover_by_industry_region(transactions: DataFrame, businesses: DataFrame) -> DataFrame:
     """Monthly turnover per industry and region, per industry, and in total."""
     sums = ("inflow_sum", "outflow_sum", "cash_withdrawal_sum")
-    per_business = (
-        turnover_per(MONTH, transactions, "tx_count", *sums)
-        .join(businesses.select("business_id", "industry", "region"), "business_id", "left")
-        .withColumns({"industry": or_blank("industry"), "region": or_blank("region")})
-    )
+    measures = {"business_count": "count(*)", "tx_count": "sum(tx_count)"} | {name: money_total(name) for name in sums}
     grains = [["month", "industry", "region"], ["month", "industry"], ["month"]]
-    totals = per_business.groupingSets(grains, *grains[0]).agg(
-        F.count("*").alias("business_count"),
-        F.sum("tx_count").alias("tx_count"),
-        *(money_total(name).alias(name) for name in sums),
-    )
-    grain = F.when(F.isnull("industry"), "total").when(F.isnull("region"), "industry").otherwise("region")
-    return totals.select(
-        "month",
-        grain.alias("grain"),
-        *(F.coalesce(name, F.lit(ALL_VALUES)).alias(name) for name in ("industry", "region")),
-        "business_count",
-        "tx_count",
-        *sums,
+    return (
+        turnover.turnover_per(MONTH, transactions, "tx_count", *sums)
+        .join(businesses, "business_id", "left")
+        .selectExpr("month", or_blank("industry"), or_blank("region"), "tx_count", *sums)
+        .groupingSets(grains, *grains[0])
+        .agg(*exprs(*named(measures)))
+        .selectExpr(
+            "month",
+            "CASE WHEN industry IS NULL THEN 'total' WHEN region IS NULL THEN 'industry' ELSE 'region' END AS grain",
+            f"coalesce(industry, {literal(ALL_VALUES)}) AS industry",
+            f"coalesce(region, {literal(ALL_VALUES)}) AS region",
+            *measures,
+        )
     )
 
 
 def monthly_turnover_growth(transactions: DataFrame, businesses: DataFrame) -> DataFrame:
     """Each business's monthly inflow, its growth over the calendar month before, and its industry rank."""
-    month_number = F.year("month") * 12 + F.month("month")
-    month_before = Window.partitionBy("business_id").orderBy(month_number).rangeBetween(-1, -1)
-    inflow, previous = F.col("inflow_sum"), F.col("previous_inflow")
-    growth = F.when(previous > 0, (inflow - previous).cast("double") / previous.cast("double"))
-    named = (
-        turnover_per(MONTH, transactions, "inflow_sum")
-        .withColumn("previous_inflow", F.max(inflow).over(month_before))
-        .join(businesses.select("business_id", "company_name", "industry"), "business_id", "left")
-        .select(
+    in_order = "PARTITION BY business_id ORDER BY year(month) * 12 + month(month)"
+    previous_inflow = f"max(inflow_sum) OVER ({in_order} RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING)"
+    months = (
+        turnover.turnover_per(MONTH, transactions, "inflow_sum")
+        .selectExpr("*", f"{previous_inflow} AS previous_inflow")
+        .join(businesses, "business_id", "left")
+        .selectExpr(
             "month",
             "business_id",
             "company_name",
             or_blank("industry"),
             "inflow_sum",
             "previous_inflow",
-            growth.alias("growth"),
+            "IF(previous_inflow > 0, double(inflow_sum - previous_inflow) / previous_inflow, NULL) AS growth",
         )
     )
-    return rank_descending(named, ["month", "industry"], "inflow_sum", "industry_rank")
+    # Ranking reads its input several times, and the transactions should be read only once.
+    return rank_descending(materialize(months, "months").rows, ["month", "industry"], "inflow_sum", "industry_rank")
 
 
 def service_usage_by_segment(events: DataFrame, clients: DataFrame, services: DataFrame) -> DataFrame:
     """Monthly audience, purchases and cancellations of each service, by client segment."""
     counts = ("session_count", "tx_count", "cancel_count")
+    measures = {
+        "active_clients": "count(*)",
+        "client_days": "sum(active_days)",
+        **{name: f"sum({name})" for name in counts},
+        "tx_sum": money_total("purchase_total"),
+    }
     return (
-        usage_per(MONTH, events, "active_days", "purchase_total", *counts)
-        .join(clients.select("client_id", "segment"), "client_id", "left")
-        .groupBy("month", "service_id", or_blank("segment"))
-        .agg(
-            F.count("*").alias("active_clients"),
-            F.sum("active_days").alias("client_days"),
-            *(F.sum(name).alias(name) for name in counts),
-            money_total("purchase_total").alias("tx_sum"),
-        )
-        .join(services.select("service_id", "service_name"), "service_id", "left")
-        .select(
-            "month", "service_id", "segment", "service_name", "active_clients", "client_days", *counts, "tx_sum"
-        )
+        usage.usage_per(MONTH, events, "active_days", "purchase_total", *counts)
+        .join(clients, "client_id", "left")
+        .groupBy(*exprs("month", "service_id", or_blank("segment")))
+        .agg(*exprs(*named(measures)))
+        .join(services, "service_id", "left")
+        .selectExpr("month", "service_id", "segment", "service_name", *measures)
     )
 
 
@@ -92,37 +85,35 @@ def funnel_benchmark_report(
     sessions: DataFrame, ux_events: DataFrame, funnels: DataFrame, services: DataFrame
 ) -> DataFrame:
     """Each funnel's monthly completion, duration and friction beside its benchmark."""
-    funnel_month = ["month", "funnel_id"]
-    duration, benchmark, weight = F.col("duration_sec"), F.col("benchmark_duration_sec"), F.col("sessions")
-    per_duration = sessions.groupBy(MONTH.of("start_time"), or_no_id("funnel_id"), "duration_sec").agg(
-        F.count("*").alias("sessions"), F.count_if(F.col("is_completed") == 1).alias("completed")
+    measures = exprs(
+        "sum(sessions) AS session_count",
+        "sum(completed) / sum(sessions) AS success_rate",
+        "sum(duration_sec * sessions) / sum(IF(duration_sec IS NULL, NULL, sessions)) AS avg_duration_sec",
+        "sum(IF(duration_sec > benchmark_duration_sec, sessions, 0)) AS slow_sessions",
     )
-    timed_sessions = F.sum(F.when(duration.isNotNull(), weight))
     outcomes = (
-        per_duration.join(funnels.select("funnel_id", "benchmark_duration_sec"), "funnel_id", "left")
-        .groupBy(*funnel_month)
-        .agg(
-            F.sum(weight).alias("session_count"),
-            (F.sum("completed") / F.sum(weight)).alias("success_rate"),
-            (F.sum(duration * weight) / timed_sessions).alias("avg_duration_sec"),
-            F.sum(F.when(duration > benchmark, weight).otherwise(0)).alias("slow_sessions"),
-        )
+        sessions.groupBy(*exprs(MONTH.of("start_time"), or_no_id("funnel_id"), "duration_sec"))
+        .agg(*exprs("count(*) AS sessions", f"count_if({friction.IS_COMPLETED}) AS completed"))
+        .join(funnels, "funnel_id", "left")
+        .groupBy("month", "funnel_id")
+        .agg(*measures)
     )
-    friction = ux_events.groupBy(MONTH.of("event_time"), or_no_id("funnel_id")).agg(F.count("*").alias("events"))
-    names = funnels.join(services.select("service_id", "service_name"), "service_id", "left")
+    events = ux_events.groupBy(*exprs(MONTH.of("event_time"), or_no_id("funnel_id"))).agg(*exprs("count(*) AS events"))
     return (
-        outcomes.join(friction, funnel_month, "left")
-        .join(names, "funnel_id", "left")
-        .select(
-            *funnel_month,
+        outcomes.join(events, ["month", "funnel_id"], "left")
+        .join(funnels, "funnel_id", "left")
+        .join(services, "service_id", "left")
+        .selectExpr(
+            "month",
+            "funnel_id",
             "funnel_name",
             "service_name",
-            benchmark.cast("long").alias("benchmark_duration_sec"),
+            "bigint(benchmark_duration_sec) AS benchmark_duration_sec",
             "session_count",
             "success_rate",
             "avg_duration_sec",
-            F.when(benchmark > 0, F.col("slow_sessions")).alias("slow_sessions"),
-            or_zero("events").alias("friction_event_count"),
+            "IF(benchmark_duration_sec > 0, slow_sessions, NULL) AS slow_sessions",
+            "coalesce(events, 0) AS friction_event_count",
         )
     )
 
@@ -138,24 +129,27 @@ def client_overview(
     """One line per registered client, idle ones too, with usage, friction and tickets in the window."""
     if window.days > DAY_MASK_DAYS:
         raise ValueError(f"An overview covers at most {DAY_MASK_DAYS} days, not {window.days}.")
-    most_used_first = F.struct((-F.col("event_count")).alias("order"), "service_id")
-    usage = (
+    per_service = exprs(
+        f"{day_mask(utc_date('event_time'))} AS days", *named(usage.MEASURES, ["event_count", "purchase_total"])
+    )
+    across_services = exprs(
+        f"{days_in_mask('bit_or(days)')} AS active_days",
+        "count(*) AS services_used",
+        f"{money_total('purchase_total')} AS tx_sum",
+        "min(struct(-event_count, service_id)).service_id AS top_service_id",
+    )
+    use = (
         events.where(window.has_time("event_time"))
         .groupBy("client_id", "service_id")
-        .agg(day_mask(utc_date("event_time")).alias("days"), *USAGE.pick("event_count", "purchase_total"))
+        .agg(*per_service)
         .groupBy("client_id")
-        .agg(
-            days_in_mask(F.bit_or("days")).alias("active_days"),
-            F.count("*").alias("services_used"),
-            money_total("purchase_total").alias("tx_sum"),
-            F.min(most_used_first)["service_id"].alias("top_service_id"),
-        )
+        .agg(*across_services)
     )
     tallies = stack(
         [
-            event_tallies(ux_events.where(window.has_time("event_time"))),
-            session_tallies(sessions.where(window.has_time("start_time"))),
-            ticket_tallies(tickets.where(window.has_time("created_at"))),
+            friction.event_tallies(ux_events.where(window.has_time("event_time"))),
+            friction.session_tallies(sessions.where(window.has_time("start_time"))),
+            friction.ticket_tallies(tickets.where(window.has_time("created_at"))),
         ]
     )
     shown_as = {
@@ -165,30 +159,28 @@ def client_overview(
         "ux_tickets_count": "ux_tickets_count",
     }
     return (
-        clients.join(usage, "client_id", "left")
-        .join(add_up(tallies, ["client_id"], list(shown_as)), "client_id", "left")
-        .select(
+        clients.join(use, "client_id", "left")
+        .join(friction.add_up(tallies, ["client_id"], list(shown_as)), "client_id", "left")
+        .selectExpr(
             "client_id",
             "full_name",
-            *(or_zero(name).alias(name) for name in ("active_days", "services_used", "tx_sum")),
+            *(f"coalesce({name}, 0) AS {name}" for name in ("active_days", "services_used", "tx_sum")),
             "top_service_id",
-            *(or_zero(tally).alias(name) for tally, name in shown_as.items()),
+            *(f"coalesce({tally}, 0) AS {name}" for tally, name in shown_as.items()),
         )
     )
 
 
 def service_retention_cohorts(events: DataFrame) -> DataFrame:
     """For the clients who first used a service in one week: how many use it in each later week."""
-    first_week = F.min("week").over(Window.partitionBy("service_id", "client_id"))
-    weeks_since = (F.datediff("week", "cohort_week") / 7).cast("int")
     # Every member is active in the first week, so that week has the size of the cohort.
-    cohort_size = F.max("active_clients").over(Window.partitionBy("service_id", "cohort_week"))
+    cohort_size = "max(active_clients) OVER (PARTITION BY service_id, cohort_week)"
     return (
-        events.select("service_id", "client_id", week_start(utc_date("event_time")).alias("week"))
+        events.selectExpr("service_id", "client_id", f"{week_start(utc_date('event_time'))} AS week")
         .distinct()
-        .withColumn("cohort_week", first_week)
-        .groupBy("service_id", "cohort_week", weeks_since.alias("weeks_since"))
-        .agg(F.count("*").alias("active_clients"))
-        .withColumn("cohort_size", cohort_size)
-        .withColumn("retention", F.col("active_clients") / F.col("cohort_size"))
+        .selectExpr("*", "min(week) OVER (PARTITION BY service_id, client_id) AS cohort_week")
+        .groupBy(*exprs("service_id", "cohort_week", "int(datediff(`week`, cohort_week) DIV 7) AS weeks_since"))
+        .agg(*exprs("count(*) AS active_clients"))
+        .selectExpr("*", f"{cohort_size} AS cohort_size")
+        .selectExpr("*", "active_clients / cohort_size AS retention")
     )

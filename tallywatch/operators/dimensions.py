@@ -1,55 +1,43 @@
-"""Dimensions: registries made ready for dashboards, and the joins that put names on ids."""
+"""Dimensions: registries made ready for dashboards, and the joins that put names on ids.
+
+``synced_at`` is an expression: a literal time for a sync, or the column of an archived read.
+"""
 
 from collections.abc import Iterable
-from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tallywatch.functions.dates import instant
-from tallywatch.functions.numbers import or_zero
+from tallywatch.functions.sql import literal
 from tallywatch.functions.text import or_blank, or_no_id
 from tallywatch.operators.frames import latest_by_key, stack
 
 
-def _is_active() -> Column:
-    return F.when(F.col("is_active"), 1).otherwise(0).alias("is_active")
-
-
-def _sync_time(synced_at: datetime | Column) -> Column:
-    return (instant(synced_at) if isinstance(synced_at, datetime) else synced_at).alias("synced_at")
+def _dimension(registry: DataFrame, synced_at: str, *attributes: str) -> DataFrame:
+    return registry.selectExpr(*attributes, "IF(is_active, 1, 0) AS is_active", f"{synced_at} AS synced_at")
 
 
-def dim_businesses(registry: DataFrame, synced_at: datetime | Column) -> DataFrame:
+def dim_businesses(registry: DataFrame, synced_at: str) -> DataFrame:
     """Businesses with blanks for missing attributes. Inactive ones stay."""
     attributes = map(or_blank, ("inn", "industry", "segment", "region", "tax_regime", "current_tariff"))
-    return registry.select("business_id", "company_name", *attributes, _is_active(), _sync_time(synced_at))
+    return _dimension(registry, synced_at, "business_id", "company_name", *attributes)
 
 
-def dim_clients(registry: DataFrame, synced_at: datetime | Column) -> DataFrame:
+def dim_clients(registry: DataFrame, synced_at: str) -> DataFrame:
     """Retail clients with blanks for missing attributes. Inactive ones stay."""
     attributes = map(or_blank, ("segment", "region", "primary_product", "subscription_plan"))
-    return registry.select("client_id", "full_name", *attributes, _is_active(), _sync_time(synced_at))
+    return _dimension(registry, synced_at, "client_id", "full_name", *attributes)
 
 
-def dim_services(registry: DataFrame, synced_at: datetime | Column) -> DataFrame:
+def dim_services(registry: DataFrame, synced_at: str) -> DataFrame:
     """Services with a blank for a missing type. Inactive ones stay."""
-    return registry.select(
-        "service_id", "service_name", or_blank("service_type"), _is_active(), _sync_time(synced_at)
-    )
+    return _dimension(registry, synced_at, "service_id", "service_name", or_blank("service_type"))
 
 
-def dim_funnels(registry: DataFrame, synced_at: datetime | Column) -> DataFrame:
+def dim_funnels(registry: DataFrame, synced_at: str) -> DataFrame:
     """Funnels with the all-zero id for a missing service, and 0 for a missing benchmark."""
-    return registry.select(
-        "funnel_id",
-        "funnel_name",
-        or_no_id("service_id"),
-        or_blank("target_event"),
-        or_zero("benchmark_duration_sec").cast("long").alias("benchmark_duration_sec"),
-        _is_active(),
-        _sync_time(synced_at),
-    )
+    benchmark = "coalesce(benchmark_duration_sec, 0L) AS benchmark_duration_sec"
+    attributes = (or_no_id("service_id"), or_blank("target_event"), benchmark)
+    return _dimension(registry, synced_at, "funnel_id", "funnel_name", *attributes)
 
 
 def newest_versions(dimension: DataFrame) -> DataFrame:
@@ -65,8 +53,8 @@ def enrich_with_dimensions(rows: DataFrame, dimensions: Iterable[DataFrame]) ->
     for dimension in dimensions:
         id_column, name_column = dimension.columns[:2]
         if id_column in rows.columns:
-            named = rows.join(dimension.select(id_column, name_column), id_column, "left")
-            rows = named.select(*rows.columns, name_column)
+            with_name = rows.join(dimension.select(id_column, name_column), id_column, "left")
+            rows = with_name.selectExpr(*rows.columns, name_column)
     return rows
 
 
@@ -81,10 +69,10 @@ def describe_entities(rows: DataFrame, businesses: DataFrame, clients: DataFrame
 
 def _entities(entity_type: str, dimension: DataFrame) -> DataFrame:
     id_column, name_column = dimension.columns[:2]
-    return dimension.select(
-        F.lit(entity_type).alias("entity_type"),
-        F.col(id_column).alias("entity_id"),
-        F.col(name_column).alias("entity_name"),
+    return dimension.selectExpr(
+        f"{literal(entity_type)} AS entity_type",
+        f"{id_column} AS entity_id",
+        f"{name_column} AS entity_name",
         "segment",
         "region",
         "is_active",

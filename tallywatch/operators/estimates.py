@@ -3,11 +3,11 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, GroupedData
-from pyspark.sql import functions as F
 
 from tallywatch.functions.dates import month_start, utc_date, week_start
+from tallywatch.functions.sql import exprs, literal
 from tallywatch.functions.text import or_no_id
-from tallywatch.operators.turnover import is_inflow, is_outflow, successful_transactions
+from tallywatch.operators.turnover import IS_INFLOW, IS_OUTFLOW, successful_transactions
 from tallywatch.periods import DAY, DateRange
 
 # A sketch has at most 2**14 registers of one byte, and a standard error of 0.8%.
@@ -16,62 +16,57 @@ SKETCH_BITS = 14
 # An estimated quantile is off by at most one part in this many of the group's rows.
 QUANTILE_ACCURACY = 1_000
 
-
-def _sketch(id_column: str):
-    # The prefix makes an empty id count too; a sketch would skip it.
-    return F.hll_sketch_agg(F.concat(F.lit("#"), id_column), SKETCH_BITS).alias("sketch")
+_DISTINCT_IN_SKETCHES = "hll_sketch_estimate(hll_union_agg(sketch))"
 
 
-def _distinct_in_sketches():
-    return F.hll_sketch_estimate(F.hll_union_agg("sketch"))
+def _sketch(id_column: str) -> str:
+    # The prefix makes an empty id count too; a sketch would skip it.
+    return f"hll_sketch_agg(concat('#', {id_column}), {SKETCH_BITS}) AS sketch"
 
 
 def daily_counterparty_sketches(transactions: DataFrame) -> DataFrame:
     """Per day and business: the number of successful transactions and a sketch of their counterparties."""
-    days = successful_transactions(transactions).groupBy(DAY.of("operation_time"), "business_id")
-    return days.agg(F.count("*").alias("tx_count"), _sketch("counterparty_id"))
+    days = successful_transactions(transactions).groupBy(*exprs(DAY.of("operation_time"), "business_id"))
+    return days.agg(*exprs("count(*) AS tx_count", _sketch("counterparty_id")))
 
 
 def monthly_counterparties(sketches: DataFrame) -> DataFrame:
     """Estimated distinct counterparties per month and business, from the daily sketches alone."""
-    return sketches.groupBy(month_start("date").alias("month"), "business_id").agg(
-        F.sum("tx_count").alias("tx_count"), _distinct_in_sketches().alias("unique_counterparties")
-    )
+    months = sketches.groupBy(*exprs(f"{month_start('date')} AS month", "business_id"))
+    return months.agg(*exprs("sum(tx_count) AS tx_count", f"{_DISTINCT_IN_SKETCHES} AS unique_counterparties"))
 
 
 def rolling_active_clients(events: DataFrame, during: DateRange, window_days: int) -> DataFrame:
     """For each date and service: the events, and the estimated clients, of the days ending on that date."""
-    daily = (
-        events.where(during.with_history(window_days - 1).has_time("event_time"))
-        .groupBy(utc_date("event_time").alias("day"), "service_id")
-        .agg(F.count("*").alias("event_count"), _sketch("client_id"))
-    )
     return (
-        daily.withColumn("date", F.explode(F.sequence("day", F.date_add("day", window_days - 1))))
+        events.where(during.with_history(window_days - 1).has_time("event_time"))
+        .groupBy(*exprs(f"{utc_date('event_time')} AS event_date", "service_id"))
+        .agg(*exprs("count(*) AS event_count", _sketch("client_id")))
+        .selectExpr("*", f"explode(sequence(event_date, date_add(event_date, {window_days - 1}))) AS date")
         .where(during.has_date())
         .groupBy("date", "service_id")
-        .agg(F.sum("event_count").alias("event_count"), _distinct_in_sketches().alias("active_clients"))
+        .agg(*exprs("sum(event_count) AS event_count", f"{_DISTINCT_IN_SKETCHES} AS active_clients"))
     )
 
 
 def amount_quartiles(transactions: DataFrame) -> DataFrame:
     """Estimated quartiles of each business's incoming and outgoing amounts."""
-    payments = successful_transactions(transactions).where((is_inflow() | is_outflow()) & F.isnotnull("amount"))
+    payments = successful_transactions(transactions).where(f"({IS_INFLOW} OR {IS_OUTFLOW}) AND amount IS NOT NULL")
     groups = payments.groupBy("business_id", "direction")
     return _quantiles(groups, "amount", "amount_count", {"p25": 0.25, "p50": 0.5, "p75": 0.75})
 
 
 def funnel_duration_percentiles(sessions: DataFrame) -> DataFrame:
     """Estimated typical and slow task durations per week and funnel. Negative durations are left out."""
-    timed = sessions.where(F.col("duration_sec") >= 0)
-    groups = timed.groupBy(week_start(utc_date("start_time")).alias("week"), or_no_id("funnel_id"))
+    week = f"{week_start(utc_date('start_time'))} AS week"
+    groups = sessions.where("duration_sec >= 0").groupBy(*exprs(week, or_no_id("funnel_id")))
     return _quantiles(groups, "duration_sec", "session_count", {"p50": 0.5, "p90": 0.9, "p95": 0.95})
 
 
 def _quantiles(groups: GroupedData, value: str, count: str, shares: Mapping[str, float]) -> DataFrame:
-    estimates = F.percentile_approx(value, list(shares.values()), QUANTILE_ACCURACY)
+    estimates = f"percentile_approx({value}, {literal(list(shares.values()))}, {QUANTILE_ACCURACY})"
     return (
-        groups.agg(F.count("*").alias(count), estimates.alias("estimates"))
-        .withColumns({name: F.col("estimates")[index] for index, name in enumerate(shares)})
+        groups.agg(*exprs(f"count(*) AS {count}", f"{estimates} AS estimates"))
+        .selectExpr("*", *(f"estimates[{index}] AS {name}" for index, name in enumerate(shares)))
         .drop("estimates")
     )

@@ -3,8 +3,9 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
+
+from tallywatch.functions.sql import Value, literal
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -12,24 +13,22 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+def literal_rows(spark: SparkSession, rows: Iterable[Sequence[Value]], schema: str) -> DataFrame:
     """A few rows of settings or statuses as a DataFrame, without starting Python workers."""
-    values = F.array(*(F.struct(*map(F.lit, row)).cast(f"struct<{schema}>") for row in rows))
-    return spark.range(1, numPartitions=1).select(F.inline(values))
+    structs = (f"CAST(struct({', '.join(map(literal, row))}) AS struct<{schema}>)" for row in rows)
+    return spark.sql(f"SELECT inline(array({', '.join(structs)}))")
 
 
-def top_per_group(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], count: int
-) -> DataFrame:
-    """The first rows of each group, numbered from 1 in ``position``.
+def top_per_group(rows: DataFrame, group: Sequence[str], order: str, count: int) -> DataFrame:
+    """The first rows of each group in the given order, numbered from 1 in ``position``.
 
     Spark applies the limit to every input partition before the shuffle, so a huge group sends only
     ``count`` rows per partition to the task that finishes it.
     """
-    position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-    return rows.withColumn("position", position).where(F.col("position") <= count)
+    position = f"row_number() OVER (PARTITION BY {', '.join(group)} ORDER BY {order})"
+    return rows.selectExpr("*", f"{position} AS position").where(f"position <= {count:d}")
 
 
 def latest_by_key(rows: DataFrame, key: Sequence[str], *version: str) -> DataFrame:
     """One whole row per key: the one with the greatest version. Later version columns break ties."""
-    return top_per_group(rows, key, [F.desc(column) for column in version], 1).drop("position")
+    return top_per_group(rows, key, ", ".join(f"{column} DESC" for column in version), 1).drop("position")

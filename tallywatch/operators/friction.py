@@ -8,9 +8,9 @@ join with a single shuffle, and it works on streams too.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tallywatch.functions.numbers import or_zero, rounded_ratio
+from tallywatch.functions.numbers import rounded_ratio
+from tallywatch.functions.sql import defined, exprs, literal
 from tallywatch.functions.text import or_no_id
 from tallywatch.operators.frames import stack
 from tallywatch.periods import DAY
@@ -19,6 +19,8 @@ from tallywatch.vocabulary import EXIT_WITHOUT_ACTION, IDLE, RAGE_CLICK, UI_ERRO
 CLIENT_DAY = ["date", "client_id"]
 FUNNEL_DAY = ["date", "client_id", "funnel_id"]
 
+IS_COMPLETED = "is_completed = 1"
+
 COUNTED_TYPES = {f"{kind}_count": kind for kind in (RAGE_CLICK, IDLE, UI_ERROR, EXIT_WITHOUT_ACTION)}
 EVENT_TALLIES = ("friction_event_count", *COUNTED_TYPES)
 SESSION_TALLIES = ("session_count", "completed_session_count", "timed_sessions", "total_duration_sec")
@@ -27,50 +29,49 @@ TICKET_TALLIES = ("ux_tickets_count",)
 
 def ux_related_tickets(tickets: DataFrame) -> DataFrame:
     """The tickets that support marked as being about the interface."""
-    return tickets.where(F.col("is_ux_related") == 1)
+    return tickets.where("is_ux_related = 1")
 
 
 def event_tallies(ux_events: DataFrame) -> DataFrame:
     """One row of tallies per UX event. Every event is friction, whatever its type."""
-    return ux_events.select(
+    return ux_events.selectExpr(
         DAY.of("event_time"),
         "client_id",
         or_no_id("funnel_id"),
-        F.lit(1).alias("friction_event_count"),
-        *((F.col("event_type") == kind).cast("int").alias(name) for name, kind in COUNTED_TYPES.items()),
+        "1 AS friction_event_count",
+        *(f"int(event_type = {literal(kind)}) AS {name}" for name, kind in COUNTED_TYPES.items()),
     )
 
 
 def session_tallies(sessions: DataFrame) -> DataFrame:
     """One row of tallies per session. A session belongs to the day on which it started."""
-    return sessions.select(
+    return sessions.selectExpr(
         DAY.of("start_time"),
         "client_id",
         or_no_id("funnel_id"),
-        F.lit(1).alias("session_count"),
-        (F.col("is_completed") == 1).cast("int").alias("completed_session_count"),
-        F.col("duration_sec").isNotNull().cast("int").alias("timed_sessions"),
-        F.col("duration_sec").alias("total_duration_sec"),
+        "1 AS session_count",
+        f"int({IS_COMPLETED}) AS completed_session_count",
+        "int(duration_sec IS NOT NULL) AS timed_sessions",
+        "duration_sec AS total_duration_sec",
     )
 
 
 def ticket_tallies(tickets: DataFrame) -> DataFrame:
     """One row of tallies per UX ticket. Tickets name no funnel."""
-    return ux_related_tickets(tickets).select(
-        DAY.of("created_at"), "client_id", F.lit(1).alias("ux_tickets_count")
-    )
+    return ux_related_tickets(tickets).selectExpr(DAY.of("created_at"), "client_id", "1 AS ux_tickets_count")
 
 
 def add_up(rows: DataFrame, key: Sequence[str], tallies: Sequence[str]) -> DataFrame:
     """The total of each tally per key, zero where nothing was counted."""
-    return rows.groupBy(*key).agg(*(or_zero(F.sum(name)).alias(name) for name in tallies))
+    return rows.groupBy(*key).agg(*exprs(*(f"coalesce(sum({name}), 0) AS {name}" for name in tallies)))
 
 
 def with_session_rates(totals: DataFrame) -> DataFrame:
     """Turn added session tallies into the success rate and mean duration that the mart shows."""
-    success_rate = rounded_ratio(F.col("completed_session_count"), F.col("session_count"), places=4)
-    duration = rounded_ratio(F.col("total_duration_sec"), F.col("timed_sessions"), places=2)
-    rates = {"funnel_success_rate": success_rate, "avg_task_duration_sec": duration}
+    rates = defined(
+        funnel_success_rate=rounded_ratio("completed_session_count", "session_count", places=4),
+        avg_task_duration_sec=rounded_ratio("total_duration_sec", "timed_sessions", places=2),
+    )
     return totals.withColumns(rates).drop("timed_sessions", "total_duration_sec")
 
 
@@ -100,9 +101,8 @@ def attach_tickets(funnel_days: DataFrame, daily_tickets: DataFrame) -> DataFram
 
     Tickets alone make no row, so ticket totals must come from ``daily_ux_tickets``.
     """
-    return funnel_days.join(daily_tickets, CLIENT_DAY, "left").withColumns(
-        {"ux_tickets_count": or_zero("ux_tickets_count"), "is_active_day": F.lit(1)}
-    )
+    completion = defined(ux_tickets_count="coalesce(ux_tickets_count, 0)", is_active_day="1")
+    return funnel_days.join(daily_tickets, CLIENT_DAY, "left").withColumns(completion)
 
 
 def daily_friction_stats(ux_events: DataFrame, sessions: DataFrame, tickets: DataFrame) -> DataFrame:
@@ -115,56 +115,55 @@ def friction_across_funnels(funnel_days: DataFrame) -> DataFrame:
 
     Every funnel weighs the same in the means, and one without sessions enters them as zero.
     """
-    return funnel_days.groupBy(*CLIENT_DAY).agg(
-        F.sum("friction_event_count").alias("friction_event_count"),
-        F.avg("funnel_success_rate").alias("funnel_success_rate"),
-        F.avg("avg_task_duration_sec").alias("avg_task_duration_sec"),
+    measures = exprs(
+        "sum(friction_event_count) AS friction_event_count",
+        "avg(funnel_success_rate) AS funnel_success_rate",
+        "avg(avg_task_duration_sec) AS avg_task_duration_sec",
     )
+    return funnel_days.groupBy(*CLIENT_DAY).agg(*measures)
 
 
 def client_daily_friction(funnel_days: DataFrame) -> DataFrame:
     """Each client's friction, success rate and task duration per day."""
-    return friction_across_funnels(funnel_days).withColumnsRenamed(
-        {
-            "friction_event_count": "total_friction",
-            "funnel_success_rate": "avg_success_rate",
-            "avg_task_duration_sec": "avg_duration",
-        }
+    return friction_across_funnels(funnel_days).selectExpr(
+        *CLIENT_DAY,
+        "friction_event_count AS total_friction",
+        "funnel_success_rate AS avg_success_rate",
+        "avg_task_duration_sec AS avg_duration",
     )
 
 
 def funnel_daily_health(ux_events: DataFrame, sessions: DataFrame) -> DataFrame:
     """Friction per session and success rate over all clients, for each funnel and day with a session."""
     totals = join_ux_sessions(ux_events, sessions, ["date", "funnel_id"])
-    return totals.where(F.col("session_count") > 0).select(
+    return totals.where("session_count > 0").selectExpr(
         "date",
         "funnel_id",
         "session_count",
-        F.try_divide("friction_event_count", "session_count").alias("friction_per_session"),
-        F.try_divide("completed_session_count", "session_count").alias("success_rate"),
+        "try_divide(friction_event_count, session_count) AS friction_per_session",
+        "try_divide(completed_session_count, session_count) AS success_rate",
     )
 
 
 def ux_profile(ux_events: DataFrame) -> DataFrame:
     """Each client's all-time UX event counts."""
-    return add_up(event_tallies(ux_events), ["client_id"], EVENT_TALLIES).withColumnsRenamed(
-        {
-            "friction_event_count": "friction_count",
-            "rage_click_count": "rage_click",
-            "idle_count": "idle",
-            "ui_error_count": "ui_error",
-            "exit_without_action_count": "exit_without",
-        }
+    return add_up(event_tallies(ux_events), ["client_id"], EVENT_TALLIES).selectExpr(
+        "client_id",
+        "friction_event_count AS friction_count",
+        "rage_click_count AS rage_click",
+        "idle_count AS idle",
+        "ui_error_count AS ui_error",
+        "exit_without_action_count AS exit_without",
     )
 
 
 def session_profile(sessions: DataFrame) -> DataFrame:
     """Each client's all-time sessions, completions and unrounded mean duration."""
-    return add_up(session_tallies(sessions), ["client_id"], SESSION_TALLIES).select(
+    return add_up(session_tallies(sessions), ["client_id"], SESSION_TALLIES).selectExpr(
         "client_id",
         "session_count",
-        F.col("completed_session_count").alias("completed"),
-        F.try_divide("total_duration_sec", "timed_sessions").alias("avg_duration"),
+        "completed_session_count AS completed",
+        "try_divide(total_duration_sec, timed_sessions) AS avg_duration",
     )
 
 

@@ -1,23 +1,21 @@
 """Graph searches as repeated joins. No step ever gathers a node's neighbours in one place."""
 
-from itertools import count
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from tallywatch.functions.sql import defined, exprs
 from tallywatch.operators.frames import stack
 from tallywatch.session import Saved, materialize
 
 
 def undirected(pairs: DataFrame, one: str, other: str) -> DataFrame:
     """Each link between two different nodes once, as ``low`` and ``high``."""
-    different = pairs.where(F.col(one) != F.col(other))
-    return different.select(F.least(one, other).alias("low"), F.greatest(one, other).alias("high")).distinct()
+    different = pairs.where(f"{one} != {other}")
+    return different.selectExpr(f"least({one}, {other}) AS low", f"greatest({one}, {other}) AS high").distinct()
 
 
 def neighbours(links: DataFrame) -> DataFrame:
     """Undirected links seen from both ends, as ``node`` and ``neighbour``."""
-    return links.select(F.stack(F.lit(2), "low", "high", "high", "low").alias("node", "neighbour"))
+    return links.selectExpr("stack(2, low, high, high, low) AS (node, neighbour)")
 
 
 def connected_components(nodes: DataFrame, links: Saved) -> DataFrame:
@@ -34,8 +32,8 @@ def connected_components(nodes: DataFrame, links: Saved) -> DataFrame:
         links = materialize(_contracted(links.rows, leaders), "links")
         merges.append(leaders)
 
-    # Undo the merges from the last to the first, so that most joins are between small tables.
-    labels = nodes.withColumn("leader", F.col("node"))
+    # Follow the merges from the last back to the first, so that most joins are between small tables.
+    labels = nodes.selectExpr("*", "node AS leader")
     if merges:
         final = merges.pop()
         while merges:
@@ -45,24 +43,23 @@ def connected_components(nodes: DataFrame, links: Saved) -> DataFrame:
 
 
 def _leaders(links: DataFrame, salt: int) -> DataFrame:
-    def ticket(column: str):
-        return F.struct(F.xxhash64(F.lit(salt), column).alias("draw"), F.col(column).alias("holder"))
+    def lot(holder: str) -> str:
+        return f"struct(xxhash64({salt}, {holder}) AS draw, {holder} AS holder)"
 
-    winner = F.least(F.min(ticket("neighbour")), ticket("node"))
-    return neighbours(links).groupBy("node").agg(winner["holder"].alias("leader"))
+    winner = f"least(min({lot('neighbour')}), {lot('node')})"
+    return neighbours(links).groupBy("node").agg(*exprs(f"{winner}.holder AS leader"))
 
 
 def _contracted(links: DataFrame, leaders: DataFrame) -> DataFrame:
     for end in ("low", "high"):
-        links = links.join(leaders.toDF(end, f"{end}_leader"), end)
+        links = links.join(leaders.selectExpr(f"node AS {end}", f"leader AS {end}_leader"), end)
     return undirected(links, "low_leader", "high_leader")
 
 
 def _followed(rows: DataFrame, later: DataFrame) -> DataFrame:
     """Replace each row's leader by the one that it has since merged into, if any."""
-    onward = later.select(F.col("node").alias("leader"), F.col("leader").alias("later_leader"))
-    followed = rows.join(onward, "leader", "left").withColumn("leader", F.coalesce("later_leader", "leader"))
-    return followed.select(*rows.columns)
+    followed = rows.join(later.selectExpr("node AS leader", "leader AS later_leader"), "leader", "left")
+    return followed.withColumns(defined(leader="coalesce(later_leader, leader)")).selectExpr(*rows.columns)
 
 
 def nearest_origins(origins: DataFrame, edges: DataFrame) -> DataFrame:
@@ -70,16 +67,14 @@ def nearest_origins(origins: DataFrame, edges: DataFrame) -> DataFrame:
 
     ``hops`` is the length of the shortest way, and ``origin`` the least origin at that distance.
     """
-    reached = materialize(origins.select("node", F.lit(0).alias("hops"), F.col("node").alias("origin")), "reached")
-    if not reached.row_count:
-        return reached.rows
-    edges = materialize(edges, "edges").rows
-    for hops in count(1):
-        frontier = reached.rows.where(F.col("hops") == hops - 1)
-        onward = frontier.join(edges, "node").select(
-            F.col("target").alias("node"), F.lit(hops).alias("hops"), "origin"
-        )
-        best = stack([reached.rows, onward]).groupBy("node").agg(F.min(F.struct("hops", "origin")).alias("way"))
-        known, reached = reached, materialize(best.select("node", "way.*"), "reached")
-        if reached.row_count == known.row_count:
-            return reached.rows
+    reached = materialize(origins.selectExpr("node", "0 AS hops", "node AS origin").distinct(), "reached")
+    if reached.row_count:
+        edges = materialize(edges, "edges").rows
+    hops, known = 0, 0
+    while reached.row_count > known:
+        frontier = reached.rows.where(f"hops = {hops}")
+        hops, known = hops + 1, reached.row_count
+        onward = frontier.join(edges, "node").selectExpr("target AS node", f"{hops} AS hops", "origin")
+        best = stack([reached.rows, onward]).groupBy("node").agg(*exprs("min(struct(hops, origin)) AS way"))
+        reached = materialize(best.selectExpr("node", "way.*"), "reached")
+    return reached.rows

@@ -4,24 +4,22 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
 from tallywatch import defaults
-from tallywatch.functions.numbers import WIDE_INTEGER, without_noise, z_score
+from tallywatch.functions.numbers import deviation_with_zeros, without_noise, z_score
+from tallywatch.functions.sql import defined, exprs, literal
 from tallywatch.operators.baselines import period_label
 from tallywatch.operators.series import Series
-from tallywatch.periods import baseline_window, with_baseline
+from tallywatch.periods import with_baseline
 
+# In ranges between the quartiles: how far beyond a quartile the fence stands.
 FENCE_WIDTH = 1.5
+
 OUTLIER_DISTANCE = 3.0
 
 # Added to each variance, so that a constant history still has an invertible covariance matrix.
 COVARIANCE_RIDGE = 0.01
 
-# Quartiles of money and counts have at most four decimal places.
-_EXACT = DecimalType(24, 4)
-
 
 def quartile_fence_anomalies(
     daily: DataFrame,
@@ -33,21 +31,23 @@ def quartile_fence_anomalies(
 ) -> DataFrame:
     """A day's values that lie beyond the fences around the stored quartiles.
 
-    Unlike a deviation, quartiles are not moved by one huge past value. The fences are compared as
-    decimals, so a value exactly on one never fires by a rounding error.
+    Unlike a deviation, quartiles are not moved by one huge past value.
     """
     values = (
-        daily.where(F.col("date") == day)
-        .select(entity, *(F.col(metric).cast("double").alias(metric) for metric in metrics))
+        daily.where(f"date = {literal(day)}")
+        .selectExpr(entity, *(f"double({metric}) AS {metric}" for metric in metrics))
         .unpivot(entity, list(metrics), "metric", "metric_value")
     )
-    value, low, high = (F.col(name).cast(_EXACT) for name in ("metric_value", "p25", "p75"))
-    reach = (high - low) * F.lit(FENCE_WIDTH).cast(DecimalType(4, 2))
-    side = F.when(value > high + reach, "high").when(value < low - reach, "low")
+    norms = baselines.where(f"baseline_period = {literal(period_label(period_days))}")
+    # Quartiles of money and counts have at most four decimal places. Compared as decimals, a value
+    # that is exactly on a fence cannot fire by a rounding error.
+    value, low, high = (f"CAST({name} AS decimal(24, 4))" for name in ("metric_value", "p25", "p75"))
+    reach = f"({high} - {low}) * {FENCE_WIDTH}"
+    side = f"CASE WHEN {value} > {high} + {reach} THEN 'high' WHEN {value} < {low} - {reach} THEN 'low' END"
     return (
-        values.join(baselines.where(F.col("baseline_period") == period_label(period_days)), [entity, "metric"])
-        .where((high > low) & side.isNotNull())
-        .select(entity, F.col("metric").alias("metric_name"), "metric_value", "p25", "p75", side.alias("side"))
+        values.join(norms, [entity, "metric"])
+        .selectExpr(entity, "metric AS metric_name", "metric_value", "p25", "p75", f"{side} AS side")
+        .where(f"{high} > {low} AND side IS NOT NULL")
     )
 
 
@@ -64,36 +64,31 @@ def joint_outliers(
     It is large when the combination is unusual, even if each metric alone is not.
     """
     size = len(metrics)
-    logs = [F.log1p(F.greatest(F.col(metric).cast("double"), F.lit(0.0))) for metric in metrics]
-    in_window = baseline_window(day, window_days).has_date()
-    past = [F.when(in_window, value) for value in logs]
-    scored = [F.max(F.when(F.col("date") == day, value)) for value in logs]
+    logs = [f"log1p(greatest(double({metric}), 0D))" for metric in metrics]
+    past = [f"IF(date < {literal(day)}, {value}, NULL)" for value in logs]
+    gaps = (f"max(IF(date = {literal(day)}, {logs[i]}, NULL)) - avg({past[i]}) AS gap_{i}" for i in range(size))
+    covariances = (
+        f"covar_pop({past[i]}, {past[j]}) + {literal(COVARIANCE_RIDGE if i == j else 0.0)} AS cov_{i}_{j}"
+        for i in range(size)
+        for j in range(i, size)
+    )
     fit = (
         daily.where(with_baseline(day, window_days).has_date())
         .groupBy(entity)
-        .agg(
-            F.count_if(in_window).alias("days_count"),
-            *((scored[i] - F.avg(past[i])).alias(f"gap_{i}") for i in range(size)),
-            *(
-                (F.covar_pop(past[i], past[j]) + (COVARIANCE_RIDGE if i == j else 0.0)).alias(f"cov_{i}_{j}")
-                for i in range(size)
-                for j in range(i, size)
-            ),
-        )
-        .where(F.isnotnull("gap_0") & (F.col("days_count") >= min_days))
+        .agg(*exprs(f"count({past[0]}) AS days_count", *gaps, *covariances))
+        .where(f"gap_0 IS NOT NULL AND days_count >= {min_days:d}")
     )
     # Take out of each later metric what this one explains. The rests are uncorrelated, and add in squares.
     for pivot in range(size - 1):
         rests = {}
         for i in range(pivot + 1, size):
-            slope = F.col(f"cov_{pivot}_{i}") / F.col(f"cov_{pivot}_{pivot}")
-            rests[f"gap_{i}"] = F.col(f"gap_{i}") - slope * F.col(f"gap_{pivot}")
-            for j in range(i, size):
-                rests[f"cov_{i}_{j}"] = F.col(f"cov_{i}_{j}") - slope * F.col(f"cov_{pivot}_{j}")
-        fit = fit.withColumns(rests)
-    squared = sum(F.col(f"gap_{i}") ** 2 / F.col(f"cov_{i}_{i}") for i in range(size))
-    distances = fit.select(entity, "days_count", without_noise(F.sqrt(squared)).alias("distance"))
-    return distances.withColumn("is_outlier", F.col("distance") >= OUTLIER_DISTANCE)
+            slope = f"cov_{pivot}_{i} / cov_{pivot}_{pivot}"
+            rests[f"gap_{i}"] = f"gap_{i} - {slope} * gap_{pivot}"
+            rests |= {f"cov_{i}_{j}": f"cov_{i}_{j} - {slope} * cov_{pivot}_{j}" for j in range(i, size)}
+        fit = fit.withColumns(defined(**rests))
+    squared = " + ".join(f"gap_{i} * gap_{i} / cov_{i}_{i}" for i in range(size))
+    distances = fit.selectExpr(entity, "days_count", f"{without_noise(f'sqrt({squared})')} AS distance")
+    return distances.selectExpr("*", f"distance >= {literal(OUTLIER_DISTANCE)} AS is_outlier")
 
 
 def silent_entities(
@@ -109,20 +104,17 @@ def silent_entities(
 
     Here absent days do count as zeros, so silence is unusual only for those who are rarely silent.
     """
-    count = F.col(activity).cast(DecimalType(18, 0))
-    total = F.sum(count).cast(WIDE_INTEGER)
-    spread = F.sqrt(F.sum(count * count) * window_days - total * total) / window_days
-    sigma = z_score(F.lit(0.0), F.col("baseline_mean"), F.col("baseline_std"))
+    history = exprs(
+        "count(*) AS active_days",
+        "max(date) AS last_active_date",
+        f"sum({activity}) / {window_days:d} AS baseline_mean",
+        f"{deviation_with_zeros(activity, window_days)} AS baseline_std",
+    )
     return (
         daily.where(with_baseline(day, window_days).has_date())
-        .groupBy(F.lit(series.entity_type).alias("entity_type"), F.col(series.entity).alias("entity_id"))
-        .agg(
-            F.count("*").alias("active_days"),
-            F.max("date").alias("last_active_date"),
-            (F.sum(activity) / window_days).alias("baseline_mean"),
-            spread.alias("baseline_std"),
-        )
-        .where((F.col("last_active_date") < day) & (F.col("active_days") >= min_days))
-        .withColumn("deviation_sigma", sigma)
-        .withColumn("is_unusual", F.coalesce(F.col("deviation_sigma") <= -threshold, F.lit(True)))
+        .groupBy(*exprs(f"{literal(series.entity_type)} AS entity_type", f"{series.entity} AS entity_id"))
+        .agg(*history)
+        .where(f"last_active_date < {literal(day)} AND active_days >= {min_days:d}")
+        .selectExpr("*", f"{z_score('0D', 'baseline_mean', 'baseline_std')} AS deviation_sigma")
+        .selectExpr("*", f"coalesce(deviation_sigma <= {literal(-threshold)}, true) AS is_unusual")
     )

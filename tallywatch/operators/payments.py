@@ -1,18 +1,17 @@
 """The network of payments between the bank's own businesses."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tallywatch.functions.numbers import or_zero
+from tallywatch.functions.sql import exprs
 from tallywatch.operators.graph import connected_components, nearest_origins, neighbours, undirected
-from tallywatch.operators.turnover import is_inflow, is_outflow, successful_transactions
+from tallywatch.operators.turnover import IS_INFLOW, IS_OUTFLOW, successful_transactions
 from tallywatch.session import materialize
 
 
 def _registered(rows: DataFrame, column: str, businesses: DataFrame) -> DataFrame:
     # An inner join on the registry's unique id. Spark would move a semi join below the distinct that
     # precedes it, and then shuffle raw transactions by their hot keys.
-    return rows.join(businesses.select(F.col("business_id").alias(column)), column).select(*rows.columns)
+    return rows.join(businesses.selectExpr(f"business_id AS {column}"), column)
 
 
 def payment_groups(transactions: DataFrame, businesses: DataFrame) -> DataFrame:
@@ -22,16 +21,13 @@ def payment_groups(transactions: DataFrame, businesses: DataFrame) -> DataFrame:
     """
     pairs = undirected(successful_transactions(transactions), "business_id", "counterparty_id")
     links = materialize(_registered(_registered(pairs, "low", businesses), "high", businesses), "links")
-    partners = neighbours(links.rows).groupBy("node").agg(F.count("*").alias("partner_count"))
-    nodes = businesses.select(F.col("business_id").alias("node")).join(partners, "node", "left")
+    partners = neighbours(links.rows).groupBy("node").agg(*exprs("count(*) AS partners"))
+    nodes = businesses.selectExpr("business_id AS node").join(partners, "node", "left")
     members = materialize(connected_components(nodes, links), "members").rows
-    groups = members.groupBy("component").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
+    groups = members.groupBy("component").agg(*exprs("min(node) AS group_id", "count(*) AS group_size"))
     # With both sides read from files, Spark is free to split the partition of a giant group.
-    return members.join(materialize(groups, "groups").rows, "component").select(
-        F.col("node").alias("business_id"),
-        "group_id",
-        "group_size",
-        or_zero("partner_count").alias("partner_count"),
+    return members.join(materialize(groups, "groups").rows, "component").selectExpr(
+        "node AS business_id", "group_id", "group_size", "coalesce(partners, 0) AS partner_count"
     )
 
 
@@ -40,16 +36,14 @@ def onward_exposure(origins: DataFrame, transactions: DataFrame, businesses: Dat
 
     A payment shows either as the payer's outflow or as the payee's inflow.
     """
-    payer = F.when(is_outflow(), F.col("business_id")).when(is_inflow(), F.col("counterparty_id"))
-    payee = F.when(is_outflow(), F.col("counterparty_id")).when(is_inflow(), F.col("business_id"))
     payments = (
         successful_transactions(transactions)
-        .select(payer.alias("node"), payee.alias("target"))
-        .where(F.col("node") != F.col("target"))
+        .where(f"({IS_INFLOW} OR {IS_OUTFLOW}) AND business_id != counterparty_id")
+        .selectExpr(
+            f"IF({IS_OUTFLOW}, business_id, counterparty_id) AS node",
+            f"IF({IS_OUTFLOW}, counterparty_id, business_id) AS target",
+        )
         .distinct()
     )
-    reached = nearest_origins(
-        origins.select(F.col("business_id").alias("node")).distinct(),
-        _registered(payments, "target", businesses),
-    )
-    return reached.withColumnsRenamed({"node": "business_id", "origin": "source_business_id"})
+    reached = nearest_origins(origins.selectExpr("business_id AS node"), _registered(payments, "target", businesses))
+    return reached.selectExpr("node AS business_id", "hops", "origin AS source_business_id")

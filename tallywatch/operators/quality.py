@@ -3,17 +3,17 @@
 from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tallywatch.functions.dates import day_mask, days_in_mask, instant, utc_date
-from tallywatch.functions.numbers import money_total, or_zero
+from tallywatch.functions.dates import day_mask, days_in_mask, utc_date
+from tallywatch.functions.numbers import money_total
+from tallywatch.functions.sql import exprs, literal
 from tallywatch.operators.frames import stack
-from tallywatch.operators.turnover import daily_turnover, is_inflow, is_outflow, successful_transactions
-from tallywatch.operators.usage import is_event
+from tallywatch.operators.turnover import IS_INFLOW, IS_OUTFLOW, IS_SUCCESSFUL, daily_turnover, successful_transactions
+from tallywatch.operators.usage import IS_PURCHASE, IS_SESSION_START
 from tallywatch.periods import DAY, MONTH, Period
 from tallywatch.session import materialize
-from tallywatch.vocabulary import NO_ID, PURCHASE, SESSION_START, SUCCESS
+from tallywatch.vocabulary import NO_ID
 
 # Earlier times come from a clock that was never set.
 EARLIEST_PLAUSIBLE_TIME = datetime(2000, 1, 1, tzinfo=UTC)
@@ -27,42 +27,38 @@ def load_audit(facts: DataFrame, time_column: str, required: Sequence[str]) -> D
     Rows equal in all but ``loaded_at`` are one record, and all but its first delivery are repeats.
     They are counted as rows minus first deliveries, which needs no ordering of a record's copies.
     """
-    counts = facts.groupBy(utc_date("loaded_at").alias("load_date")).agg(
-        F.count("*").alias("row_count"),
-        F.count_if(~DAY.loaded_while_open(time_column)).alias("late_rows"),
-        F.count_if(F.col(time_column) > F.col("loaded_at")).alias("future_rows"),
-        F.count_if(F.array_contains(F.array(*map(F.isnull, required)), True)).alias("incomplete_rows"),
+    deliveries = facts.selectExpr(
+        f"{utc_date('loaded_at')} AS load_date",
+        "true AS is_row",
+        f"NOT {DAY.loaded_while_open(time_column)} AS is_late",
+        f"{time_column} > loaded_at AS is_future",
+        f"{' OR '.join(f'{name} IS NULL' for name in required)} AS is_incomplete",
     )
     first_deliveries = (
         facts.groupBy(*(name for name in facts.columns if name != "loaded_at"))
-        .agg(utc_date(F.min("loaded_at")).alias("load_date"))
-        .groupBy("load_date")
-        .agg(F.count("*").alias("first_deliveries"))
+        .agg(*exprs(f"{utc_date('min(loaded_at)')} AS load_date"))
+        .selectExpr("load_date", "true AS is_first")
     )
-    return counts.join(first_deliveries, "load_date", "left").select(
-        "load_date",
-        "row_count",
-        "late_rows",
-        "future_rows",
-        (F.col("row_count") - or_zero("first_deliveries")).alias("repeated_rows"),
-        "incomplete_rows",
+    counts = exprs(
+        "count(is_row) AS row_count",
+        "count_if(is_late) AS late_rows",
+        "count_if(is_future) AS future_rows",
+        "count(is_row) - count(is_first) AS repeated_rows",
+        "count_if(is_incomplete) AS incomplete_rows",
     )
+    return stack([deliveries, first_deliveries]).groupBy("load_date").agg(*counts)
 
 
 def with_quarantine_reason(transactions: DataFrame) -> DataFrame:
     """Add ``reason``: the first thing that would make the marts misplace or miscount a row, or null."""
-    time = F.col("operation_time")
-    has_direction = F.coalesce(is_inflow() | is_outflow(), F.lit(False))
-    return transactions.withColumn(
-        "reason",
-        F.when(time > F.col("loaded_at"), "future_time")
-        .when(time < instant(EARLIEST_PLAUSIBLE_TIME), "unset_time")
-        .when(F.isnull("status"), "missing_status")
-        .when(F.col("status") != SUCCESS, None)
-        .when(~has_direction, "unknown_direction")
-        .when(or_zero("amount") <= 0, "bad_amount")
-        .when(F.isnull("balance_after"), "missing_balance"),
-    )
+    reason = f"""CASE WHEN operation_time > loaded_at THEN 'future_time'
+                      WHEN operation_time < {literal(EARLIEST_PLAUSIBLE_TIME)} THEN 'unset_time'
+                      WHEN status IS NULL THEN 'missing_status'
+                      WHEN NOT {IS_SUCCESSFUL} THEN NULL
+                      WHEN ({IS_INFLOW} OR {IS_OUTFLOW}) IS NOT TRUE THEN 'unknown_direction'
+                      WHEN amount IS NULL OR amount <= 0 THEN 'bad_amount'
+                      WHEN balance_after IS NULL THEN 'missing_balance' END"""
+    return transactions.selectExpr("*", f"{reason} AS reason")
 
 
 def unregistered_ids(facts: Mapping[str, DataFrame], registries: Sequence[DataFrame]) -> DataFrame:
@@ -72,36 +68,29 @@ def unregistered_ids(facts: Mapping[str, DataFrame], registries: Sequence[DataFr
     """
     id_columns = [registry.columns[0] for registry in registries]
     listed = stack(
-        registry.select(F.lit(name).alias("id_column"), F.col(name).alias("id_value"))
+        registry.selectExpr(f"{literal(name)} AS id_column", f"{name} AS id_value")
         for name, registry in zip(id_columns, registries, strict=True)
     )
-    used = stack(
-        rows.withColumn("source_table", F.lit(table)).unpivot(
-            ["source_table", "loaded_at"],
-            [name for name in id_columns if name in rows.columns],
-            "id_column",
-            "id_value",
-        )
-        for table, rows in facts.items()
-    )
-    no_funnel = (F.col("id_column") == "funnel_id") & (F.col("id_value") == NO_ID)
+
+    def ids_in(table: str) -> DataFrame:
+        pairs = ", ".join(f"{literal(name)}, {name}" for name in id_columns if name in facts[table].columns)
+        ids = f"explode(map({pairs})) AS (id_column, id_value)"
+        return facts[table].selectExpr(f"{literal(table)} AS source_table", ids, "loaded_at")
+
     per_id = (
-        used.where(F.col("id_value").isNotNull() & ~no_funnel)
+        stack(map(ids_in, facts))
+        .where(f"id_value IS NOT NULL AND NOT (id_column = 'funnel_id' AND id_value = {literal(NO_ID)})")
         .groupBy("source_table", "id_column", "id_value")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.min("loaded_at").alias("first_loaded"),
-            F.max("loaded_at").alias("last_loaded"),
-        )
+        .agg(*exprs("count(*) AS row_count", "min(loaded_at) AS first_loaded", "max(loaded_at) AS last_loaded"))
     )
-    return per_id.join(listed, ["id_column", "id_value"], "left_anti").select(*per_id.columns)
+    return per_id.join(listed, ["id_column", "id_value"], "left_anti").selectExpr(*per_id.columns)
 
 
 def turnover_of_late_days(transactions: DataFrame) -> DataFrame:
     """Complete daily turnover rows for the days that got a transaction after their last refresh."""
     key = ["date", "business_id"]
-    dated = successful_transactions(transactions).withColumn("date", DAY.of("operation_time"))
-    late_days = dated.where(~DAY.loaded_while_open("operation_time")).select(*key).distinct()
+    dated = successful_transactions(transactions).selectExpr("*", DAY.of("operation_time"))
+    late_days = dated.where(f"NOT {DAY.loaded_while_open('operation_time')}").selectExpr(*key).distinct()
     return daily_turnover(dated.join(materialize(late_days, "late-days").rows, key, "left_semi"))
 
 
@@ -111,43 +100,35 @@ def turnover_corrections(stored: DataFrame, recomputed: DataFrame) -> DataFrame:
     Each has its ``action`` and, as ``old_*``, the main stored measures.
     """
     key = ["date", "business_id"]
-    old = stored.select(*key, *(F.col(name).alias(f"old_{name}") for name in REPORTED_CORRECTIONS))
+    old = stored.selectExpr(*key, *(f"{name} AS old_{name}" for name in REPORTED_CORRECTIONS))
     return (
         recomputed.join(old, key, "left")
-        .where(~F.col("old_tx_count").eqNullSafe(F.col("tx_count")))
-        .withColumn("action", F.when(F.isnull("old_tx_count"), "insert").otherwise("update"))
+        .where("NOT old_tx_count <=> tx_count")
+        .selectExpr("*", "IF(old_tx_count IS NULL, 'insert', 'update') AS action")
     )
 
 
 def correction_report(corrections: DataFrame) -> DataFrame:
     """The old and new values of ``turnover_corrections``, side by side."""
-    pairs = ((F.col(f"old_{name}"), F.col(name).alias(f"new_{name}")) for name in REPORTED_CORRECTIONS)
-    return corrections.select("date", "business_id", "action", *(value for pair in pairs for value in pair))
+    values = (value for name in REPORTED_CORRECTIONS for value in (f"old_{name}", f"{name} AS new_{name}"))
+    return corrections.selectExpr("date", "business_id", "action", *values)
 
 
 def daily_monthly_reconciliation(events: DataFrame) -> DataFrame:
     """Months in which the monthly usage mart differs from the daily one, which closes to late rows sooner."""
 
-    def as_counted_by(period: Period) -> Column:
+    def as_counted_by(period: Period) -> dict[str, str]:
         counted = period.loaded_while_open("event_time")
-        return F.struct(
-            days_in_mask(day_mask(F.when(counted, utc_date("event_time")))).alias("active_days"),
-            F.count_if(counted & is_event(SESSION_START)).alias("sessions"),
-            money_total("amount", counted & is_event(PURCHASE)).alias("tx_sum"),
-        )
-
+        return {
+            "active_days": days_in_mask(day_mask(f"IF({counted}, {utc_date('event_time')}, NULL)")),
+            "sessions": f"count_if({counted} AND {IS_SESSION_START})",
+            "tx_sum": money_total("amount", f"{counted} AND {IS_PURCHASE}"),
+        }
+
+    daily, monthly = as_counted_by(DAY), as_counted_by(MONTH)
+    pairs = ((f"{daily[name]} AS daily_{name}", f"{monthly[name]} AS monthly_{name}") for name in daily)
     return (
-        events.groupBy(MONTH.of("event_time"), "client_id", "service_id")
-        .agg(as_counted_by(DAY).alias("daily"), as_counted_by(MONTH).alias("monthly"))
-        .where(F.col("daily") != F.col("monthly"))
-        .select(
-            "month",
-            "client_id",
-            "service_id",
-            *(
-                F.col(f"{mart}.{measure}").alias(f"{mart}_{measure}")
-                for measure in ("active_days", "sessions", "tx_sum")
-                for mart in ("daily", "monthly")
-            ),
-        )
+        events.groupBy(*exprs(MONTH.of("event_time"), "client_id", "service_id"))
+        .agg(*exprs(*(measure for pair in pairs for measure in pair)))
+        .where(" OR ".join(f"daily_{name} != monthly_{name}" for name in daily))
     )

@@ -4,43 +4,39 @@ An archive holds full reads of a registry, each stamped with one ``snapshot_at``
 id and stamp are copies.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywatch.functions.dates import month_start, utc_date, utc_midnight
+from tallywatch.functions.dates import utc_midnight
 from tallywatch.functions.numbers import money_total
+from tallywatch.functions.sql import exprs, literal, named
 from tallywatch.functions.text import or_blank
+from tallywatch.operators import turnover
 from tallywatch.operators.frames import stack
-from tallywatch.operators.turnover import TURNOVER, successful_transactions
+from tallywatch.periods import DAY, MONTH
 from tallywatch.session import materialize
 
 
 def registry_changes(registry: DataFrame, archive: DataFrame, entity_type: str) -> DataFrame:
     """Entries added or deleted since the archive's last read, and one row per changed column."""
     id_column, *attributes = registry.columns
-    values = F.struct(*(F.col(name).cast("string").alias(name) for name in attributes))
-    entity = F.col(id_column).alias("entity_id")
-    last_read = archive.where(F.col("snapshot_at") == archive.agg(F.max("snapshot_at")).scalar())
-    before = last_read.distinct().select(entity, values.alias("old"))
-    both = before.join(registry.select(entity, values.alias("new")), "entity_id", "full")
+    entity = f"{id_column} AS entity_id"
+    values = f"struct({', '.join(f'string({name}) AS {name}' for name in attributes)})"
+    last_read = archive.where(F.col("snapshot_at") == archive.selectExpr("max(snapshot_at)").scalar())
+    before = last_read.distinct().selectExpr(entity, f"{values} AS old")
+    both = before.join(registry.selectExpr(entity, f"{values} AS new"), "entity_id", "full")
 
-    def change(kind: str, column: str = ""):
-        old, new = (F.col(f"{side}.{column}") if column else F.lit(None) for side in ("old", "new"))
-        return F.struct(
-            F.lit(column).alias("column_name"),
-            F.lit(kind).alias("change_kind"),
-            old.cast("string").alias("old_value"),
-            new.cast("string").alias("new_value"),
-        )
+    def change(kind: str, column: str = "") -> str:
+        old, new = (f"{side}.{column}" if column else "string(NULL)" for side in ("old", "new"))
+        what = f"{literal(column)} AS column_name, {literal(kind)} AS change_kind"
+        return f"struct({what}, {old} AS old_value, {new} AS new_value)"
 
-    per_column = F.array(*(change("changed", name) for name in attributes))
-    changes = (
-        F.when(F.col("old").isNull(), F.array(change("added")))
-        .when(F.col("new").isNull(), F.array(change("deleted")))
-        .otherwise(F.filter(per_column, lambda each: ~each.old_value.eqNullSafe(each.new_value)))
-    )
-    different = both.where(~F.col("old").eqNullSafe(F.col("new")))
-    return different.select(F.lit(entity_type).alias("entity_type"), "entity_id", F.inline(changes))
+    per_column = f"array({', '.join(change('changed', name) for name in attributes)})"
+    changes = f"""CASE WHEN old IS NULL THEN array({change("added")})
+                       WHEN new IS NULL THEN array({change("deleted")})
+                       ELSE filter({per_column}, pair -> NOT pair.old_value <=> pair.new_value) END"""
+    different = both.where("NOT old <=> new")
+    return different.selectExpr(f"{literal(entity_type)} AS entity_type", "entity_id", f"inline({changes})")
 
 
 def validity_periods(versions: DataFrame) -> DataFrame:
@@ -51,20 +47,20 @@ def validity_periods(versions: DataFrame) -> DataFrame:
     """
     entity, *attributes = (name for name in versions.columns if name != "synced_at")
     # This window is not partitioned, but it has only one row per read of the whole registry.
-    in_order = Window.orderBy("synced_at")
-    reads = versions.select("synced_at").distinct().withColumn("next_read", F.lead("synced_at").over(in_order))
+    next_read = "lead(synced_at) OVER (ORDER BY synced_at) AS next_read"
+    reads = versions.select("synced_at").distinct().selectExpr("*", next_read)
 
-    history = Window.partitionBy(entity).orderBy("synced_at")
-    state = F.struct(*attributes)
-    continues = (F.lag("next_read").over(history) == F.col("synced_at")) & (F.lag(state).over(history) == state)
+    history = f"OVER (PARTITION BY {entity} ORDER BY synced_at)"
+    state = f"struct({', '.join(attributes)})"
+    continues = f"lag(next_read) {history} = synced_at AND lag({state}) {history} = {state}"
     return (
         versions.distinct()
         .join(materialize(reads, "reads").rows, "synced_at")
-        .withColumn("begins", F.when(continues, 0).otherwise(1))
-        .withColumn("version", F.sum("begins").over(history).cast("int"))
+        .selectExpr("*", f"IF({continues}, 0, 1) AS begins")
+        .selectExpr("*", f"int(sum(begins) {history}) AS version")
         .groupBy(entity, "version", *attributes)
-        .agg(F.min("synced_at").alias("valid_from"), F.max_by("next_read", "synced_at").alias("valid_to"))
-        .select(entity, "version", "valid_from", "valid_to", *attributes)
+        .agg(*exprs("min(synced_at) AS valid_from", "max_by(next_read, synced_at) AS valid_to"))
+        .selectExpr(entity, "version", "valid_from", "valid_to", *attributes)
     )
 
 
@@ -74,31 +70,33 @@ def turnover_by_tariff(transactions: DataFrame, archive: DataFrame) -> DataFrame
     A tariff can only change at a read. So transactions are first added up over stretches that no read
     and no midnight interrupts, and the as-of join sees a few rows per day even for the largest business.
     """
-    reads = archive.select("snapshot_at").distinct()
-    reads_by_day = reads.groupBy(utc_date("snapshot_at").alias("date")).agg(
-        F.collect_list("snapshot_at").alias("reads")
+    reads_by_day = (
+        archive.select("snapshot_at")
+        .distinct()
+        .groupBy(*exprs(DAY.of("snapshot_at")))
+        .agg(*exprs("collect_list(snapshot_at) AS reads"))
     )
-    last_read_today = F.array_max(F.filter("reads", lambda read: read <= F.col("operation_time")))
+    last_read_today = "array_max(filter(reads, read_at -> read_at <= operation_time))"
     stretches = (
-        successful_transactions(transactions)
-        .withColumn("date", utc_date("operation_time"))
+        turnover.successful_transactions(transactions)
+        .selectExpr("*", DAY.of("operation_time"))
         .join(materialize(reads_by_day, "reads").rows, "date", "left")
-        .groupBy("business_id", F.coalesce(last_read_today, utc_midnight("date")).alias("since"))
-        .agg(*TURNOVER.pick("tx_count", "inflow_sum", "outflow_sum"))
+        .groupBy(*exprs("business_id", f"coalesce({last_read_today}, {utc_midnight('date')}) AS since"))
+        .agg(*exprs(*named(turnover.MEASURES, ["tx_count", "inflow_sum", "outflow_sum"])))
     )
-    tariffs = archive.select("business_id", F.col("snapshot_at").alias("since"), or_blank("current_tariff"))
+    tariffs = archive.selectExpr("business_id", "snapshot_at AS since", or_blank("current_tariff")).distinct()
 
-    reads_first = Window.partitionBy("business_id").orderBy("since", F.asc_nulls_first("tx_count"))
-    tariff = F.last("current_tariff", ignorenulls=True).over(reads_first.rowsBetween(Window.unboundedPreceding, 0))
+    reads_first = "PARTITION BY business_id ORDER BY since, tx_count NULLS FIRST ROWS UNBOUNDED PRECEDING"
+    measures = exprs(
+        "count(DISTINCT business_id) AS business_count",
+        "sum(tx_count) AS tx_count",
+        f"{money_total('inflow_sum')} AS inflow_sum",
+        f"{money_total('outflow_sum')} AS outflow_sum",
+    )
     return (
-        stack([stretches, tariffs.distinct()])
-        .withColumn("tariff", tariff)
-        .where(F.col("tx_count").isNotNull())
-        .groupBy(month_start(utc_date("since")).alias("month"), or_blank("tariff"))
-        .agg(
-            F.count_distinct("business_id").alias("business_count"),
-            F.sum("tx_count").alias("tx_count"),
-            money_total("inflow_sum").alias("inflow_sum"),
-            money_total("outflow_sum").alias("outflow_sum"),
-        )
+        stack([stretches, tariffs])
+        .selectExpr("*", f"last(current_tariff) IGNORE NULLS OVER ({reads_first}) AS tariff")
+        .where("tx_count IS NOT NULL")
+        .groupBy(*exprs(MONTH.of("since"), or_blank("tariff")))
+        .agg(*measures)
     )

@@ -12,11 +12,15 @@ from tallywatch import defaults
 from tallywatch.functions.text import check_template
 from tallywatch.operators.series import SERIES_BY_METRIC, Series
 
-MESSAGE_FIELDS = ("metric", "trend", "value", "mean", "std", "sigma")
-
-# What {trend} says in a message for a value below and above its baseline: drop, spike.
-DROP_WORD = "падение"
-SPIKE_WORD = "всплеск"
+# The fields that a message can show. The two words of the trend are "drop" and "spike".
+MESSAGE_FIELDS = {
+    "metric": "metric_name",
+    "trend": "IF(deviation_sigma < 0, 'падение', 'всплеск')",
+    "value": "metric_value",
+    "mean": "baseline_mean",
+    "std": "baseline_std",
+    "sigma": "deviation_sigma",
+}
 
 
 class Side(StrEnum):

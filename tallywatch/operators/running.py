@@ -6,64 +6,54 @@ summed independently, and only one row per chunk is carried from each chunk to t
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tallywatch.functions.dates import MICROS_PER_SECOND, SECONDS_PER_HOUR
-from tallywatch.functions.numbers import or_zero
+from tallywatch.functions.sql import exprs
 from tallywatch.operators.frames import stack
 
-# Values that share a chunk of a ranking differ by less than one part in this many.
-_RANK_RESOLUTION = 64
+# Values that share a chunk of a ranking differ by about one part in this many.
+_RANK_RESOLUTION = 256
 
 # At equal times an interval opens before the events and closes after them, so both ends count.
 _OPENS, _EVENT, _CLOSES = -1, 0, 1
 
 
 def running_totals(
-    rows: DataFrame,
-    group: Sequence[str],
-    chunk: Column,
-    order: Sequence[Column | str],
-    sums: Sequence[str],
-    maxima: Sequence[str] = (),
+    rows: DataFrame, group: Sequence[str], chunk: str, order: str, sums: Sequence[str], maxima: Sequence[str] = ()
 ) -> DataFrame:
     """Add ``running_<name>``: a column's sum or maximum over its group, up to and including each row.
 
     ``chunk`` must never decrease along ``order``. Neither it nor the group columns may be null.
     """
-    aggregates = {**dict.fromkeys(sums, F.sum), **dict.fromkeys(maxima, F.max)}
-    chunk_key = [*group, "chunk"]
-    chunked = rows.withColumn("chunk", chunk)
+    totals = {name: f"sum({name})" for name in sums} | {name: f"max({name})" for name in maxima}
+    groups, chunk_key = ", ".join(group), [*group, "chunk"]
+    chunked = rows.selectExpr("*", f"{chunk} AS chunk")
 
-    earlier_chunks = Window.partitionBy(*group).orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_chunks = f"PARTITION BY {groups} ORDER BY chunk ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     carried = (
         chunked.groupBy(*chunk_key)
-        .agg(*(aggregate(name).alias(name) for name, aggregate in aggregates.items()))
-        .select(
-            *chunk_key,
-            *(total(name).over(earlier_chunks).alias(f"carried_{name}") for name, total in aggregates.items()),
-        )
+        .agg(*exprs(*(f"{total} AS {name}" for name, total in totals.items())))
+        .selectExpr(*chunk_key, *(f"{totals[name]} OVER ({earlier_chunks}) AS carried_{name}" for name in totals))
     )
 
-    so_far = Window.partitionBy(*chunk_key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    local = chunked.withColumns({f"local_{name}": total(name).over(so_far) for name, total in aggregates.items()})
-    return local.join(carried, chunk_key, "left").select(
+    so_far = f"PARTITION BY {groups}, chunk ORDER BY {order} ROWS UNBOUNDED PRECEDING"
+    local = chunked.selectExpr("*", *(f"{totals[name]} OVER ({so_far}) AS local_{name}" for name in totals))
+    return local.join(carried, chunk_key, "left").selectExpr(
         *rows.columns,
-        *((or_zero(f"carried_{name}") + or_zero(f"local_{name}")).alias(f"running_{name}") for name in sums),
-        *(F.greatest(f"carried_{name}", f"local_{name}").alias(f"running_{name}") for name in maxima),
+        *(f"coalesce(carried_{name}, 0) + coalesce(local_{name}, 0) AS running_{name}" for name in sums),
+        *(f"greatest(carried_{name}, local_{name}) AS running_{name}" for name in maxima),
     )
 
 
 def rank_descending(rows: DataFrame, group: Sequence[str], value: str, rank: str) -> DataFrame:
     """Add ``rank``: 1 plus the number of rows in the group with a greater value, so ties share a rank."""
-    number = F.col(value).cast("double")
-    magnitude = F.signum(number) * F.floor(F.log1p(F.abs(number)) * _RANK_RESOLUTION)
-    ties = rows.groupBy(*group, value).agg(F.count("*").alias("ties"))
-    ranks = running_totals(ties, group, (-magnitude).cast("long"), [F.desc(value)], ["ties"]).select(
-        *group, value, (F.col("running_ties") - F.col("ties") + 1).alias(rank)
+    magnitude = f"bigint(signum({value}) * floor(log1p(abs(double({value}))) * {_RANK_RESOLUTION}))"
+    ties = rows.groupBy(*group, value).agg(*exprs("count(*) AS ties"))
+    ranks = running_totals(ties, group, f"-{magnitude}", f"{value} DESC", ["ties"]).selectExpr(
+        *group, value, f"running_ties - ties + 1 AS {rank}"
     )
-    return rows.join(ranks, [*group, value], "left").select(*rows.columns, rank)
+    return rows.join(ranks, [*group, value], "left").selectExpr(*rows.columns, rank)
 
 
 def totals_in_intervals(
@@ -80,30 +70,18 @@ def totals_in_intervals(
     subtracts the running total at the opening from that at the closing, so the work stays linear
     however long the intervals are and however much they overlap.
 
-    ``intervals`` must have no two equal rows. Their ``opens`` and ``closes``, and the events' ``at``,
-    are microseconds. Each column in ``latest`` is returned as its greatest value among all events up
-    to the closing, also those before the opening.
+    ``intervals`` must have no two equal rows. Their ``opens`` and ``closes``, and the events'
+    ``moment``, are microseconds. Each column in ``latest`` is returned as its greatest value among all
+    events up to the closing, also those before the opening.
     """
-    interval = F.struct(*(name for name in intervals.columns if name != key)).alias("interval")
-    ends = F.array(
-        F.struct(F.col("opens").alias("at"), F.lit(_OPENS).alias("edge")),
-        F.struct(F.col("closes").alias("at"), F.lit(_CLOSES).alias("edge")),
-    )
+    ends = f"stack(2, opens, {_OPENS}, closes, {_CLOSES}) AS (moment, edge)"
     timeline = stack(
-        [
-            intervals.select(key, interval, F.inline(ends)),
-            events.select(key, "at", F.lit(_EVENT).alias("edge"), *sums, *latest),
-        ]
+        [intervals.selectExpr("*", ends), events.selectExpr(key, "moment", f"{_EVENT} AS edge", *sums, *latest)]
     )
-    chunk = F.floor(F.col("at") / (chunk_seconds * MICROS_PER_SECOND))
-    edge = F.col("edge")
-    return (
-        running_totals(timeline, [key], chunk, ["at", "edge"], sums, latest)
-        .where(edge != _EVENT)
-        .select(key, "interval.*", "edge", *(f"running_{name}" for name in (*sums, *latest)))
-        .groupBy(*intervals.columns)
-        .agg(
-            *(F.sum(edge * F.col(f"running_{name}")).alias(name) for name in sums),
-            *(F.max(f"running_{name}").alias(name) for name in latest),
-        )
+    chunk = f"moment DIV {chunk_seconds * MICROS_PER_SECOND}"
+    totals = exprs(
+        *(f"sum(edge * running_{name}) AS {name}" for name in sums),
+        *(f"max(running_{name}) AS {name}" for name in latest),
     )
+    swept = running_totals(timeline, [key], chunk, "moment, edge", sums, latest)
+    return swept.where(f"edge != {_EVENT}").groupBy(*intervals.columns).agg(*totals)

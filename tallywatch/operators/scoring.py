@@ -7,10 +7,10 @@ day and rule that has enough history. Absent days are not zeros: they are neithe
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tallywatch.functions.numbers import deviation, z_score, zero_if_noise
+from tallywatch.functions.sql import defined, exprs, literal
 from tallywatch.operators.rules import Rule, by_series, longest_window
 from tallywatch.operators.series import Series
 from tallywatch.periods import DateRange, baseline_window, with_baseline
@@ -21,37 +21,34 @@ SEVERITIES = {"low": 0.0, "medium": 2.5, "high": 3.0, "critical": 4.0}
 # What scoring says about a day, in the order in which results show it.
 SCORE_COLUMNS = ("metric_value", "baseline_mean", "baseline_std", "deviation_sigma", "severity")
 
-_STATISTICS = ("days_count", "metric_value", "baseline_mean", "baseline_std")
+_STATISTICS = ("days", "value", "mean", "spread")
 
 
-def classify_severity(sigma: Column) -> Column:
+def classify_severity(sigma: str) -> str:
     """The severity of a deviation in either direction, or null if there is none."""
-    severity = F.lit(None).cast("string")
-    for name, least in SEVERITIES.items():
-        severity = F.when(F.abs(sigma) >= least, name).otherwise(severity)
-    return severity
+    cases = (f"WHEN abs({sigma}) >= {literal(least)} THEN {literal(name)}" for name, least in SEVERITIES.items())
+    return f"CASE {' '.join(reversed(list(cases)))} END"
 
 
 def score_day(daily: DataFrame, rules: Sequence[Rule], day: date) -> DataFrame:
     """Score one day. One aggregation yields both its values and its baselines, so nothing is joined."""
     series = _only_series(rules)
 
-    def statistics(rule: Rule) -> list[Column]:
-        value = F.col(rule.metric).cast("double")
-        past = F.when(baseline_window(day, rule.window_days).has_date(), value)
-        return [F.count(past), F.max(F.when(F.col("date") == day, value)), F.avg(past), deviation(past)]
+    def statistics(rule: Rule) -> list[str]:
+        past = f"IF({baseline_window(day, rule.window_days).has_date()}, double({rule.metric}), NULL)"
+        scored = f"IF(date = {literal(day)}, double({rule.metric}), NULL)"
+        return [f"count({past})", f"max({scored})", f"avg({past})", deviation(past)]
 
-    needed = with_baseline(day, longest_window(rules))
-    per_entity = daily.where(needed.has_date()).groupBy(series.entity).agg(*_per_rule(rules, statistics))
-    return _one_row_per_rule(per_entity.withColumn("date", F.lit(day)), series, rules)
+    per_entity = (
+        daily.where(with_baseline(day, longest_window(rules)).has_date())
+        .groupBy(series.entity)
+        .agg(*exprs(*_per_rule(rules, statistics), f"{literal(day)} AS date"))
+    )
+    return _one_row_per_rule(per_entity, series, rules)
 
 
 def score_days(
-    daily: DataFrame,
-    rules: Sequence[Rule],
-    during: DateRange,
-    same_weekday: bool = False,
-    keep: Sequence[str] = (),
+    daily: DataFrame, rules: Sequence[Rule], during: DateRange, same_weekday: bool = False, keep: Sequence[str] = ()
 ) -> DataFrame:
     """Score every day of a range in one pass, as ``score_day`` would one by one.
 
@@ -59,20 +56,19 @@ def score_days(
     of the series to pass through.
     """
     series = _only_series(rules)
-    peers = [series.entity, F.weekday("date")] if same_weekday else [series.entity]
-    in_order = Window.partitionBy(*peers).orderBy("day_number")
+    peers = f"{series.entity}, pmod(day_number, 7)" if same_weekday else series.entity
 
-    def statistics(rule: Rule) -> list[Column]:
-        value = F.col(rule.metric).cast("double")
+    def statistics(rule: Rule) -> list[str]:
         # A frame of rows would reach too far back across days without data.
-        past = in_order.rangeBetween(-rule.window_days, -1)
-        spread = zero_if_noise(F.stddev_pop(value).over(past))
-        return [F.count(value).over(past), value, F.avg(value).over(past), spread]
+        frame = f"RANGE BETWEEN {rule.window_days:d} PRECEDING AND 1 PRECEDING"
+        past = f"OVER (PARTITION BY {peers} ORDER BY day_number {frame})"
+        value = f"double({rule.metric})"
+        return [f"count(1) {past}", value, f"avg({value}) {past}", f"stddev_pop({value}) {past}"]
 
     per_day = (
         daily.where(during.with_history(longest_window(rules)).has_date())
-        .withColumn("day_number", F.unix_date("date"))
-        .select("date", series.entity, *keep, *_per_rule(rules, statistics))
+        .selectExpr("*", "unix_date(date) AS day_number")
+        .selectExpr("date", series.entity, *keep, *_per_rule(rules, statistics))
         .where(during.has_date())
     )
     return _one_row_per_rule(per_day, series, rules, keep)
@@ -80,50 +76,48 @@ def score_days(
 
 def breaches(scores: DataFrame) -> DataFrame:
     """The scores at which their rule fires. Thresholds are inclusive."""
-    sigma = F.col("deviation_sigma")
-    return scores.where((sigma <= F.col("lower_limit")) | (sigma >= F.col("upper_limit")))
+    return scores.where("deviation_sigma <= lower_limit OR deviation_sigma >= upper_limit")
 
 
 def _only_series(rules: Sequence[Rule]) -> Series:
     series = list(by_series(rules))
     if len(series) != 1:
-        raise ValueError(f"Rules scored together must watch one series, not {[s.name for s in series]}.")
+        raise ValueError(f"Rules scored together must watch one series, not {[each.name for each in series]}.")
     return series[0]
 
 
-def _per_rule(rules: Sequence[Rule], statistics: Callable[[Rule], list[Column]]) -> list[Column]:
+def _per_rule(rules: Sequence[Rule], statistics: Callable[[Rule], list[str]]) -> list[str]:
     return [
-        column.alias(f"{name}_{index}")
+        f"{expression} AS {name}_{index}"
         for index, rule in enumerate(rules)
-        for name, column in zip(_STATISTICS, statistics(rule), strict=True)
+        for name, expression in zip(_STATISTICS, statistics(rule), strict=True)
     ]
 
 
 def _one_row_per_rule(
     statistics: DataFrame, series: Series, rules: Sequence[Rule], keep: Sequence[str] = ()
 ) -> DataFrame:
-    def score(index: int, rule: Rule) -> Column:
-        days, value, mean, spread = (F.col(f"{name}_{index}") for name in _STATISTICS)
-        return F.struct(
-            F.lit(rule.metric).alias("metric_name"),
-            F.lit(rule.window_days).alias("window_days"),
-            F.lit(rule.limits[0]).alias("lower_limit"),
-            F.lit(rule.limits[1]).alias("upper_limit"),
-            (value.isNotNull() & (days >= rule.min_days)).alias("is_scored"),
-            days.alias("days_count"),
-            value.alias("metric_value"),
-            mean.alias("baseline_mean"),
-            spread.alias("baseline_std"),
-            z_score(value, mean, spread).alias("deviation_sigma"),
-        )
-
-    scores = statistics.select(
+    def score(index: int, rule: Rule) -> str:
+        days, value, mean, spread = (f"{name}_{index}" for name in _STATISTICS)
+        return f"""struct(
+            {literal(rule.metric)} AS metric_name,
+            {literal(rule.window_days)} AS window_days,
+            {literal(rule.limits[0])} AS lower_limit,
+            {literal(rule.limits[1])} AS upper_limit,
+            {value} IS NOT NULL AND {days} >= {literal(rule.min_days)} AS is_scored,
+            {days} AS days_count,
+            {value} AS metric_value,
+            {mean} AS baseline_mean,
+            {zero_if_noise(spread)} AS baseline_std,
+            {z_score(value, mean, spread)} AS deviation_sigma)"""
+
+    scores = statistics.selectExpr(
         "date",
-        F.lit(series.anomaly_type).alias("anomaly_type"),
-        F.lit(series.entity_type).alias("entity_type"),
-        F.col(series.entity).alias("entity_id"),
+        f"{literal(series.anomaly_type)} AS anomaly_type",
+        f"{literal(series.entity_type)} AS entity_type",
+        f"{series.entity} AS entity_id",
         *keep,
-        F.inline(F.array(*(score(index, rule) for index, rule in enumerate(rules)))),
+        f"inline(array({', '.join(score(index, rule) for index, rule in enumerate(rules))}))",
     )
-    severity = classify_severity(F.col("deviation_sigma"))
-    return scores.where("is_scored").drop("is_scored").withColumn("severity", severity)
+    severity = defined(severity=classify_severity("deviation_sigma"))
+    return scores.where("is_scored").drop("is_scored").withColumns(severity)

@@ -1,61 +1,53 @@
 """Turn a flood of alerts into cases that an analyst can work through."""
 
+import math
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tallywatch.functions.numbers import money_total, or_zero
+from tallywatch.functions.numbers import money_total
+from tallywatch.functions.sql import exprs, literal
 from tallywatch.functions.text import or_blank, or_no_id
 from tallywatch.operators.dimensions import describe_entities
 from tallywatch.operators.frames import literal_rows, stack, top_per_group
 from tallywatch.operators.rules import Rule
 from tallywatch.operators.scoring import SEVERITIES
 from tallywatch.operators.series import FRICTION_SERIES, USAGE_SERIES
-from tallywatch.operators.turnover import is_inflow, successful_transactions
+from tallywatch.operators.turnover import IS_INFLOW, successful_transactions
 from tallywatch.periods import DateRange, with_baseline
 
+# An alert's severity as a number, from 1 for the mildest.
+SEVERITY_POINTS = f"array_position({literal(list(SEVERITIES))}, severity)"
+
 # A business's counterparties are spread over this many groups while they meet its alert.
 _COUNTERPARTY_SALTS = 64
 
 
-def severity_points() -> Column:
-    """An alert's severity as a number, from 1 for the mildest."""
-    return F.array_position(F.lit(list(SEVERITIES)), F.col("severity"))
-
-
 def alert_episodes(alerts: DataFrame, last_scored_day: date) -> DataFrame:
     """One row per run of an entity's alerts on one metric over consecutive dates."""
-    subject = ["entity_type", "entity_id", "metric_name"]
+    subject = ("entity_type", "entity_id", "metric_name")
     # Within a run the date and the row number rise together, so their difference names the run.
-    run = F.unix_date("date") - F.row_number().over(Window.partitionBy(*subject).orderBy("date"))
-    worst = F.element_at(F.lit(list(SEVERITIES)), F.max(severity_points()).cast("int"))
-    return (
-        alerts.withColumn("run", run)
-        .groupBy(*subject, "run")
-        .agg(
-            F.min("date").alias("start_date"),
-            F.max("date").alias("end_date"),
-            F.count("*").alias("alert_days"),
-            F.max(F.abs("deviation_sigma")).alias("peak_sigma"),
-            worst.alias("severity"),
-            (F.max("date") == last_scored_day).alias("is_open"),
-        )
-        .drop("run")
+    run = f"unix_date(date) - row_number() OVER (PARTITION BY {', '.join(subject)} ORDER BY date)"
+    measures = exprs(
+        "min(date) AS start_date",
+        "max(date) AS end_date",
+        "count(*) AS alert_days",
+        "max(abs(deviation_sigma)) AS peak_sigma",
+        f"element_at({literal(list(SEVERITIES))}, int(max({SEVERITY_POINTS}))) AS severity",
+        f"max(date) = {literal(last_scored_day)} AS is_open",
     )
+    return alerts.selectExpr("*", f"{run} AS run").groupBy(*subject, "run").agg(*measures).drop("run")
 
 
 def triage_queue(alerts: DataFrame, businesses: DataFrame, clients: DataFrame, size: int) -> DataFrame:
     """For each entity type and region, the ``size`` entities whose alerts have the most severity points."""
     per_entity = alerts.groupBy("entity_type", "entity_id").agg(
-        F.sum(severity_points()).alias("score"),
-        F.count("*").alias("alert_count"),
-        F.max("date").alias("last_alert_date"),
+        *exprs(f"sum({SEVERITY_POINTS}) AS score", "count(*) AS alert_count", "max(date) AS last_alert_date")
     )
-    located = describe_entities(per_entity, businesses, clients).withColumn("region", or_blank("region"))
-    most_urgent_first = [F.desc("score"), F.desc("last_alert_date"), "entity_id"]
-    return top_per_group(located, ["entity_type", "region"], most_urgent_first, size).select(
+    located = describe_entities(per_entity, businesses, clients).selectExpr(*per_entity.columns, or_blank("region"))
+    most_urgent_first = "score DESC, last_alert_date DESC, entity_id"
+    return top_per_group(located, ["entity_type", "region"], most_urgent_first, size).selectExpr(
         "entity_type", "region", "position", "entity_id", "score", "alert_count", "last_alert_date"
     )
 
@@ -64,55 +56,53 @@ def threshold_sweep(scores: DataFrame, rules: Sequence[Rule], thresholds: Sequen
     """How many days and entities would alert for each rule at each threshold, zeros included."""
     if any(round(threshold, 1) != threshold or not 0 < threshold < 10 for threshold in thresholds):
         raise ValueError(f"Thresholds must be tenths from 0.1 to 9.9, not {thresholds}.")
-    rule_key = ["metric_name", "window_days"]
-    sigma = F.col("deviation_sigma")
-    limit = F.when(sigma < 0, F.col("lower_limit")).otherwise(F.col("upper_limit"))
-    strength = F.when(F.abs(limit) < float("inf"), F.abs(sigma))
+    rule_key = ("metric_name", "window_days")
+    on_watched_side = f"abs(IF(deviation_sigma < 0, lower_limit, upper_limit)) < {literal(math.inf)}"
+    alerts = (f"count_if({on_watched_side} AND abs(deviation_sigma) >= {literal(least)})" for least in thresholds)
     per_entity = scores.groupBy(*rule_key, "entity_id").agg(
-        F.count(sigma).alias("scored_days"),
-        F.array(*(F.count_if(strength >= threshold) for threshold in thresholds)).alias("alerts"),
+        *exprs("count(deviation_sigma) AS scored_days", f"array({', '.join(alerts)}) AS alerts")
     )
     every_rule = literal_rows(
         scores.sparkSession,
         [(rule.metric, rule.window_days, 0, [0] * len(thresholds)) for rule in rules],
         "metric_name string, window_days int, scored_days bigint, alerts array<bigint>",
     )
-    by_threshold = F.map_from_arrays(F.lit(list(thresholds)).cast("array<decimal(2,1)>"), "alerts")
+    by_threshold = f"map_from_arrays(CAST({literal(list(thresholds))} AS array<decimal(2, 1)>), alerts)"
+    totals = exprs(
+        "sum(scored_days) AS scored_days", "sum(alerts) AS alert_count", "count_if(alerts > 0) AS entity_count"
+    )
     return (
         stack([per_entity, every_rule])
-        .select(*rule_key, "scored_days", F.explode(by_threshold).alias("threshold", "alerts"))
+        .selectExpr(*rule_key, "scored_days", f"explode({by_threshold}) AS (threshold, alerts)")
         .groupBy(*rule_key, "threshold")
-        .agg(
-            F.sum("scored_days").alias("scored_days"),
-            F.sum("alerts").alias("alert_count"),
-            F.count_if(F.col("alerts") > 0).alias("entity_count"),
-        )
+        .agg(*totals)
     )
 
 
 def friction_before_usage_drops(alerts: DataFrame, daily_tickets: DataFrame, lookback_days: int) -> DataFrame:
     """For each day with a usage alert: the client's friction alerts and UX tickets then and just before."""
-    kind = F.col("anomaly_type")
-    signs = alerts.select(
+    signs = alerts.selectExpr(
         "date",
-        F.col("entity_id").alias("client_id"),
-        F.when(kind == USAGE_SERIES.anomaly_type, 1).alias("usage"),
-        F.when(kind == FRICTION_SERIES.anomaly_type, F.col("date")).alias("friction_date"),
+        "entity_id AS client_id",
+        f"IF(anomaly_type = {literal(USAGE_SERIES.anomaly_type)}, date, NULL) AS usage_date",
+        f"IF(anomaly_type = {literal(FRICTION_SERIES.anomaly_type)}, date, NULL) AS friction_date",
     )
-    in_order = Window.partitionBy("client_id").orderBy("day_number")
-    lookback = in_order.rangeBetween(-lookback_days, 0)
+
+    def over_last(days: int) -> str:
+        return f"OVER (PARTITION BY client_id ORDER BY day_number RANGE BETWEEN {days:d} PRECEDING AND CURRENT ROW)"
+
     return (
         stack([signs, daily_tickets])
-        .withColumn("day_number", F.unix_date("date"))
-        .select(
+        .selectExpr("*", "unix_date(date) AS day_number")
+        .selectExpr(
             "client_id",
-            F.col("date").alias("drop_date"),
-            F.count("usage").over(in_order.rangeBetween(0, 0)).alias("usage_alerts"),
-            F.count("friction_date").over(lookback).alias("friction_alerts"),
-            F.max("friction_date").over(lookback).alias("last_friction_date"),
-            or_zero(F.sum("ux_tickets_count").over(lookback)).alias("ux_tickets_count"),
+            "date AS drop_date",
+            f"count(usage_date) {over_last(0)} AS usage_alerts",
+            f"count(friction_date) {over_last(lookback_days)} AS friction_alerts",
+            f"max(friction_date) {over_last(lookback_days)} AS last_friction_date",
+            f"coalesce(sum(ux_tickets_count) {over_last(lookback_days)}, 0) AS ux_tickets_count",
         )
-        .where(F.col("usage_alerts") > 0)
+        .where("usage_alerts > 0")
         .distinct()
     )
 
@@ -125,30 +115,27 @@ def inflow_contributors(
     A counterparty's contribution is its inflow on the day, less its mean over the baseline's days.
     """
     on_day = DateRange(day, day).has_time("operation_time")
+    inflows = exprs(
+        f"{money_total('amount', on_day)} AS day_inflow",
+        f"{money_total('amount', f'NOT {on_day}')} AS baseline_inflow",
+    )
     payers = (
         successful_transactions(transactions)
-        .where(is_inflow() & with_baseline(day, window_days).has_time("operation_time"))
-        .groupBy("business_id", or_no_id("counterparty_id"))
-        .agg(
-            money_total("amount", on_day).alias("day_inflow"),
-            money_total("amount", ~on_day).alias("baseline_inflow"),
-        )
-        .withColumn("salt", F.pmod(F.hash("counterparty_id"), F.lit(_COUNTERPARTY_SALTS)))
-    )
-    alerted = alerts.select(
-        F.col("entity_id").alias("business_id"),
-        "days_count",
-        "deviation_sigma",
-        F.explode(F.sequence(F.lit(0), F.lit(_COUNTERPARTY_SALTS - 1))).alias("salt"),
+        .where(f"{IS_INFLOW} AND {with_baseline(day, window_days).has_time('operation_time')}")
+        .groupBy(*exprs("business_id", or_no_id("counterparty_id")))
+        .agg(*inflows)
+        .selectExpr("*", f"pmod(hash(counterparty_id), {_COUNTERPARTY_SALTS}) AS salt")
     )
+    every_salt = f"explode(sequence(0, {_COUNTERPARTY_SALTS - 1})) AS salt"
+    alerted = alerts.selectExpr("entity_id AS business_id", "days_count", "deviation_sigma", every_salt)
     # The contribution times the number of days is exact, so ties are real ties.
-    scaled = F.col("day_inflow") * F.col("days_count").cast("int") - F.col("baseline_inflow")
-    moved = payers.join(alerted, ["business_id", "salt"]).where(scaled * F.signum("deviation_sigma") > 0)
-    return top_per_group(moved, ["business_id"], [F.abs(scaled).desc(), "counterparty_id"], count).select(
+    scaled = "(day_inflow * int(days_count) - baseline_inflow)"
+    moved = payers.join(alerted, ["business_id", "salt"]).where(f"signum({scaled}) = signum(deviation_sigma)")
+    return top_per_group(moved, ["business_id"], f"abs({scaled}) DESC, counterparty_id", count).selectExpr(
         "business_id",
         "position",
         "counterparty_id",
         "day_inflow",
         "baseline_inflow",
-        (scaled.cast("double") / F.col("days_count")).alias("contribution"),
+        f"double({scaled}) / days_count AS contribution",
     )

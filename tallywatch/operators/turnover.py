@@ -1,71 +1,49 @@
 """Cash flow and balances of businesses, from their successful transactions."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tallywatch.functions.measures import Measures
-from tallywatch.functions.numbers import MONEY, money_mean, money_total, or_zero
+from tallywatch.functions.numbers import cents, from_cents, money_mean, money_total, total_cents
+from tallywatch.functions.sql import exprs, literal, named
 from tallywatch.periods import DAY, MONTH, Period
 from tallywatch.vocabulary import INFLOW, OUTFLOW, SUCCESS
 
-
-def is_inflow() -> Column:
-    """Whether a transaction brings money in."""
-    return F.col("direction") == INFLOW
-
-
-def is_outflow() -> Column:
-    """Whether a transaction takes money out."""
-    return F.col("direction") == OUTFLOW
-
-
-def is_cash_withdrawal() -> Column:
-    """Whether a transaction is marked as a cash withdrawal, whatever its direction."""
-    return F.col("is_cash_withdrawal") == 1
-
-
-TURNOVER = Measures(
-    inflow_sum=lambda: money_total("amount", is_inflow()),
-    outflow_sum=lambda: money_total("amount", is_outflow()),
-    inflow_count=lambda: F.count_if(is_inflow()),
-    outflow_count=lambda: F.count_if(is_outflow()),
-    tx_count=lambda: F.count("*"),
-    avg_tx_amount=lambda: money_mean("amount"),
-    unique_counterparties=lambda: F.count_distinct("counterparty_id"),
-    active_day=lambda: F.lit(1),
-    cash_withdrawal_sum=lambda: money_total("amount", is_cash_withdrawal()),
-    balance_avg=lambda: money_mean("balance_after"),
-    avg_balance=lambda: money_mean("balance_after"),
-    balance_min=lambda: or_zero(F.min("balance_after")),
-    balance_volatility=lambda: or_zero(F.stddev_pop("balance_after")).cast(MONEY),
-)
-
-DAILY_MEASURES = (
-    "inflow_sum",
-    "outflow_sum",
-    "inflow_count",
-    "outflow_count",
-    "tx_count",
-    "avg_tx_amount",
-    "unique_counterparties",
-    "active_day",
-    "cash_withdrawal_sum",
-    "balance_avg",
-    "balance_min",
-    "balance_volatility",
-)
+IS_SUCCESSFUL = f"status = {literal(SUCCESS)}"
+IS_INFLOW = f"direction = {literal(INFLOW)}"
+IS_OUTFLOW = f"direction = {literal(OUTFLOW)}"
+IS_CASH_WITHDRAWAL = "is_cash_withdrawal = 1"
+
+# Defined once for the daily, monthly, all-time and streaming tables.
+MEASURES = {
+    "inflow_sum": money_total("amount", IS_INFLOW),
+    "outflow_sum": money_total("amount", IS_OUTFLOW),
+    "inflow_count": f"count_if({IS_INFLOW})",
+    "outflow_count": f"count_if({IS_OUTFLOW})",
+    "tx_count": "count(*)",
+    "avg_tx_amount": money_mean("amount"),
+    "unique_counterparties": "count(DISTINCT counterparty_id)",
+    "active_day": "1",
+    "cash_withdrawal_sum": money_total("amount", IS_CASH_WITHDRAWAL),
+    "balance_avg": money_mean("balance_after"),
+    "balance_min": from_cents(f"coalesce(min({cents('balance_after')}), 0)"),
+    "balance_volatility": from_cents(f"coalesce(stddev_pop({cents('balance_after')}), 0)"),
+    "avg_balance": money_mean("balance_after"),
+}
+DAILY_MEASURES = tuple(name for name in MEASURES if name != "avg_balance")
 MONTHLY_MEASURES = ("inflow_sum", "outflow_sum", "tx_count", "avg_balance", "unique_counterparties")
 
 
 def successful_transactions(transactions: DataFrame) -> DataFrame:
     """The transactions that moved money."""
-    return transactions.where(F.col("status") == SUCCESS)
+    return transactions.where(IS_SUCCESSFUL)
 
 
 def turnover_per(period: Period, transactions: DataFrame, *measures: str) -> DataFrame:
     """The named measures for each business and period with a successful transaction."""
-    groups = successful_transactions(transactions).groupBy(period.of("operation_time"), "business_id")
-    return groups.agg(*TURNOVER.pick(*measures))
+    return (
+        successful_transactions(transactions)
+        .groupBy(*exprs(period.of("operation_time"), "business_id"))
+        .agg(*exprs(*named(MEASURES, measures)))
+    )
 
 
 def daily_turnover(transactions: DataFrame) -> DataFrame:
@@ -80,17 +58,14 @@ def monthly_turnover(transactions: DataFrame) -> DataFrame:
 
 def business_profile(transactions: DataFrame) -> DataFrame:
     """Each business's all-time cash flow. The two means are unrounded, and null without values."""
-    return (
-        successful_transactions(transactions)
-        .groupBy("business_id")
-        .agg(
-            _unrounded_mean("amount").alias("avg_amount"),
-            *TURNOVER.pick("inflow_count", "outflow_count", "inflow_sum", "outflow_sum"),
-            *TURNOVER.pick("unique_counterparties", "cash_withdrawal_sum"),
-            _unrounded_mean("balance_after").alias("balance_avg"),
-        )
+    measures = exprs(
+        f"{_unrounded_mean('amount')} AS avg_amount",
+        *named(MEASURES, ["inflow_count", "outflow_count", "inflow_sum", "outflow_sum"]),
+        *named(MEASURES, ["unique_counterparties", "cash_withdrawal_sum"]),
+        f"{_unrounded_mean('balance_after')} AS balance_avg",
     )
+    return successful_transactions(transactions).groupBy("business_id").agg(*measures)
 
 
-def _unrounded_mean(amount: str) -> Column:
-    return F.try_divide(F.sum(amount).cast("double"), F.count(amount))
+def _unrounded_mean(amount: str) -> str:
+    return f"try_divide(double({total_cents(amount)}), count({amount}) * 100)"

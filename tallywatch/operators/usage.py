@@ -1,39 +1,37 @@
 """How retail clients use the bank's ecosystem services."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tallywatch.functions.dates import day_mask, days_in_mask, utc_date
-from tallywatch.functions.measures import Measures
 from tallywatch.functions.numbers import money_total
+from tallywatch.functions.sql import exprs, literal, named
 from tallywatch.periods import DAY, MONTH, Period
 from tallywatch.vocabulary import CANCEL, PURCHASE, SESSION_START
 
-
-def is_event(event_type: str) -> Column:
-    """Whether an event has exactly this type."""
-    return F.col("event_type") == event_type
-
-
-USAGE = Measures(
-    session_count=lambda: F.count_if(is_event(SESSION_START)),
-    event_count=lambda: F.count("*"),
-    purchase_total=lambda: money_total("amount", is_event(PURCHASE)),
-    tx_sum=lambda: money_total("amount", is_event(PURCHASE)).cast("double"),
-    tx_count=lambda: F.count_if(is_event(PURCHASE)),
-    cancel_count=lambda: F.count_if(is_event(CANCEL)),
-    active_days=lambda: days_in_mask(day_mask(utc_date("event_time"))),
+IS_SESSION_START = f"event_type = {literal(SESSION_START)}"
+IS_PURCHASE = f"event_type = {literal(PURCHASE)}"
+IS_CANCEL = f"event_type = {literal(CANCEL)}"
+
+# Defined once for the daily, monthly, all-time and streaming tables.
+MEASURES = {
+    "session_count": f"count_if({IS_SESSION_START})",
+    "event_count": "count(*)",
+    "purchase_total": money_total("amount", IS_PURCHASE),
+    "tx_sum": f"double({money_total('amount', IS_PURCHASE)})",
+    "tx_count": f"count_if({IS_PURCHASE})",
+    "cancel_count": f"count_if({IS_CANCEL})",
+    "active_days": days_in_mask(day_mask(utc_date("event_time"))),
     # A mart row is about one service. client_daily_usage has the breadth across services.
-    unique_services_used=lambda: F.lit(1).cast("long"),
-)
-
+    "unique_services_used": "1L",
+}
 DAILY_MEASURES = ("session_count", "event_count", "tx_sum", "tx_count", "cancel_count")
 MONTHLY_MEASURES = ("active_days", "session_count", "tx_sum", "unique_services_used")
 
 
 def usage_per(period: Period, events: DataFrame, *measures: str) -> DataFrame:
     """The named measures for each client, service and period with an event."""
-    return events.groupBy(period.of("event_time"), "client_id", "service_id").agg(*USAGE.pick(*measures))
+    groups = events.groupBy(*exprs(period.of("event_time"), "client_id", "service_id"))
+    return groups.agg(*exprs(*named(MEASURES, measures)))
 
 
 def daily_service_usage(events: DataFrame) -> DataFrame:
@@ -48,26 +46,25 @@ def monthly_service_usage(events: DataFrame) -> DataFrame:
 
 def usage_across_services(daily_usage: DataFrame) -> DataFrame:
     """The daily usage mart rolled up to one row per day and client."""
-    return daily_usage.groupBy("date", "client_id").agg(
-        F.sum("session_count").alias("session_count"),
-        F.count("*").alias("unique_services_used"),
-        F.sum("event_count").alias("event_count"),
-        F.round(F.sum("tx_sum"), 2).alias("tx_sum"),
-        F.sum("cancel_count").alias("cancel_count"),
+    measures = exprs(
+        "sum(session_count) AS session_count",
+        "count(*) AS unique_services_used",
+        "sum(event_count) AS event_count",
+        # Whole cents add up exactly, in any order.
+        "sum(rint(tx_sum * 100)) / 100 AS tx_sum",
+        "sum(cancel_count) AS cancel_count",
     )
+    return daily_usage.groupBy("date", "client_id").agg(*measures)
 
 
 def client_daily_usage(daily_usage: DataFrame) -> DataFrame:
     """Each client's sessions per day, and the services touched with or without a session."""
-    return usage_across_services(daily_usage).select(
-        "date",
-        "client_id",
-        F.col("session_count").alias("total_sessions"),
-        F.col("unique_services_used").alias("unique_services"),
+    return usage_across_services(daily_usage).selectExpr(
+        "date", "client_id", "session_count AS total_sessions", "unique_services_used AS unique_services"
     )
 
 
 def usage_profile(events: DataFrame) -> DataFrame:
     """Each client's all-time activity in each service."""
-    measures = USAGE.pick("session_count", "event_count", "tx_count", "cancel_count")
-    return events.groupBy("client_id", "service_id").agg(*measures)
+    measures = named(MEASURES, ["session_count", "event_count", "tx_count", "cancel_count"])
+    return events.groupBy("client_id", "service_id").agg(*exprs(*measures))

@@ -6,11 +6,9 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, time, timedelta
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from tallywatch import defaults
-from tallywatch.functions.dates import as_utc, month_start, utc_date
+from tallywatch.functions.dates import month_start, utc_date
+from tallywatch.functions.sql import as_utc, literal
 
 ONE_DAY = timedelta(days=1)
 
@@ -46,25 +44,31 @@ class DateRange:
         """This range and so many days before it."""
         return DateRange(self.first and self.first - timedelta(days=days), self.last)
 
-    def has_date(self, column: str = "date") -> Column:
-        """Whether a date column falls in the range."""
-        return self._bounds(F.col(column), lambda day: day)
+    def split(self, days: int) -> tuple[DateRange, DateRange]:
+        """The first so many days of a range with both ends, and the rest. Neither may be empty."""
+        if not 0 < days < self.days:
+            raise ValueError(f"A range of {self.days} days cannot be split after {days}.")
+        return DateRange.starting(self.first, days), DateRange.ending(self.last, self.days - days)
+
+    def has_date(self, column: str = "date") -> str:
+        """The condition that a date falls in the range."""
+        return self._condition(column, lambda day: day)
 
-    def has_time(self, column: str) -> Column:
-        """Whether a timestamp column falls in the range, in a form that scans can push down."""
-        return self._bounds(F.col(column), midnight)
+    def has_time(self, column: str) -> str:
+        """The condition that a timestamp falls in the range, in a form that scans can push down."""
+        return self._condition(column, midnight)
 
-    def dates(self) -> Column:
+    def dates(self) -> str:
         """An array of every date in a range with both ends."""
-        return F.sequence(F.lit(self.first), F.lit(self.last))
+        return f"sequence({literal(self.first)}, {literal(self.last)})"
 
-    def _bounds(self, column: Column, start_of: Callable[[date], date | datetime]) -> Column:
-        inside = F.lit(True)
+    def _condition(self, column: str, start_of: Callable[[date], date | datetime]) -> str:
+        bounds = []
         if self.first is not None:
-            inside &= column >= F.lit(start_of(self.first))
+            bounds.append(f"{column} >= {literal(start_of(self.first))}")
         if self.last is not None:
-            inside &= column < F.lit(start_of(self.last + ONE_DAY))
-        return inside
+            bounds.append(f"{column} < {literal(start_of(self.last + ONE_DAY))}")
+        return f"({' AND '.join(bounds) or 'true'})"
 
 
 ALL_TIME = DateRange()
@@ -112,19 +116,19 @@ class Period:
     """The time grain of a mart, and how long a period stays open to late rows."""
 
     column: str
-    first_day: Callable[[Column], Column]
+    first_day: Callable[[str], str]
     longest_days: int
     lookback_days: int
     open_at: Callable[[datetime | date], DateRange]
 
-    def of(self, time_column: str) -> Column:
+    def of(self, time_column: str) -> str:
         """The first day of the period that holds a timestamp, named as the mart names it."""
-        return self.first_day(utc_date(time_column)).alias(self.column)
+        return f"{self.first_day(utc_date(time_column))} AS {self.column}"
 
-    def loaded_while_open(self, time_column: str) -> Column:
-        """Whether a row was loaded early enough for a regular refresh to count it."""
-        oldest_open = self.first_day(F.date_sub(utc_date("loaded_at"), self.lookback_days))
-        return utc_date(time_column) >= oldest_open
+    def loaded_while_open(self, time_column: str) -> str:
+        """The condition that a row was loaded early enough for a regular refresh to count it."""
+        oldest_open = self.first_day(f"date_sub({utc_date('loaded_at')}, {self.lookback_days})")
+        return f"({utc_date(time_column)} >= {oldest_open})"
 
 
 DAY = Period("date", lambda day: day, 1, defaults.DAILY_LOOKBACK_DAYS, recent_days)

@@ -6,7 +6,6 @@ from datetime import date, datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallywatch.defaults import BASELINE_DAYS, LONG_BASELINE_DAYS, RUN_TIME
 from tallywatch.operators import triage
@@ -68,7 +67,7 @@ def custom_rule_alerts(
 ) -> DataFrame:
     """Run one's own rules over all past days, each with its own metric, side, window and threshold."""
     scores = _past_scores(open_sources(spark, source), load_rules(rules), complete_days(run_time))
-    return breaches(scores).select("date", "entity_id", "metric_name", *SCORE_COLUMNS)
+    return breaches(scores).selectExpr("date", "entity_id", "metric_name", *SCORE_COLUMNS)
 
 
 def alert_threshold_sweep(
@@ -115,8 +114,8 @@ def weekday_baseline_anomalies(
     rules = [replace(rule, window_days=window_days) for rule in TURNOVER_RULES]
     during = complete_days(run_time)
     daily = raw_series(open_sources(spark, source), TURNOVER_SERIES, during)
-    return breaches(score_days(daily, rules, during, same_weekday=True)).select(
-        "date", F.col("entity_id").alias("business_id"), "metric_name", "days_count", *SCORE_COLUMNS
+    return breaches(score_days(daily, rules, during, same_weekday=True)).selectExpr(
+        "date", "entity_id AS business_id", "metric_name", "days_count", *SCORE_COLUMNS
     )
 
 
@@ -124,6 +123,6 @@ def funnel_wide_incidents(spark: SparkSession, source: Source, run_time: datetim
     """Days on which a funnel broke for everyone: one incident instead of an alert per client."""
     during = complete_days(run_time)
     daily = raw_series(open_sources(spark, source), FUNNEL_SERIES, during)
-    return breaches(score_days(daily, FUNNEL_RULES, during, keep=["session_count"])).select(
-        "date", F.col("entity_id").alias("funnel_id"), "metric_name", "session_count", *SCORE_COLUMNS
+    return breaches(score_days(daily, FUNNEL_RULES, during, keep=["session_count"])).selectExpr(
+        "date", "entity_id AS funnel_id", "metric_name", "session_count", *SCORE_COLUMNS
     )

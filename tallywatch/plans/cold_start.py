@@ -9,9 +9,9 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallywatch.defaults import COLD_START_DAYS, RUN_TIME, SEED
+from tallywatch.functions.sql import literal
 from tallywatch.functions.text import or_blank
 from tallywatch.operators import cold_start
 from tallywatch.operators.frames import stack
@@ -108,12 +108,12 @@ def cap_profiles(spark: SparkSession, source: Source) -> DataFrame:
         "session": (summaries.session_profile, ["client_id"]),
     }
     kept = stack(
-        cold_start.cap_profiles(profile(spark, sources).select(*key), key, PROFILE_LIMITS[kind])
-        .withColumnRenamed(key[0], "entity_id")
-        .withColumn("profile", F.lit(kind))
+        cold_start.cap_profiles(profile(spark, sources).select(*key), key, PROFILE_LIMITS[kind]).selectExpr(
+            f"{literal(kind)} AS profile", f"{key[0]} AS entity_id", "*"
+        )
         for kind, (profile, key) in kinds.items()
     )
-    return kept.select("profile", "position", "entity_id", or_blank("service_id"))
+    return kept.selectExpr("profile", "position", "entity_id", or_blank("service_id"))
 
 
 def stored_history(spark: SparkSession, store: Target, run_time: datetime = RUN_TIME) -> DataFrame:
@@ -122,10 +122,10 @@ def stored_history(spark: SparkSession, store: Target, run_time: datetime = RUN_
     counts = stack(
         store[filler.table]
         .read(complete_days(run_time))
-        .agg(F.lit(filler.table.name).alias("mart"), F.count("*").alias("history_rows"))
+        .selectExpr(f"{literal(filler.table.name)} AS mart", "count(*) AS history_rows")
         for filler in FILLERS
     )
-    return counts.withColumn("needs_fill", F.col("history_rows") == 0)
+    return counts.selectExpr("*", "history_rows = 0 AS needs_fill")
 
 
 def history_coverage(

@@ -8,11 +8,10 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tallywatch.defaults import RUN_TIME
-from tallywatch.functions.dates import instant
+from tallywatch.functions.sql import literal
 from tallywatch.operators import dimensions, registry_history
 from tallywatch.operators.frames import stack
 from tallywatch.session import side_by_side
@@ -29,16 +28,16 @@ class Dimension:
 
     table: tables.Table
     registry: schemas.SourceTable
-    prepare: Callable[[DataFrame, datetime | Column], DataFrame]
+    prepare: Callable[[DataFrame, str], DataFrame]
     archive: schemas.SourceTable | None = None
 
     def current(self, sources: Sources, synced_at: datetime) -> DataFrame:
         """The registry's entries as dimension rows."""
-        return self.prepare(sources.read(self.registry), synced_at)
+        return self.prepare(sources.read(self.registry), literal(synced_at))
 
     def archived(self, reads: DataFrame) -> DataFrame:
         """Rows of the archive as dimension rows, each synced at the time of its read."""
-        return self.prepare(reads, F.col("snapshot_at"))
+        return self.prepare(reads, "snapshot_at")
 
     def sync(self, sources: Sources, store: Store, synced_at: datetime) -> int:
         """Upsert the registry. Returns the number of its entries."""
@@ -50,7 +49,7 @@ class Dimension:
 
     def is_due(self, store: Store, run_time: datetime) -> bool:
         """Whether the last sync is a full interval ago. The table knows, so a restart forgets nothing."""
-        return store[self.table].read().where(F.col("synced_at") > instant(run_time - SYNC_INTERVAL)).isEmpty()
+        return store[self.table].read().where(f"synced_at > {literal(run_time - SYNC_INTERVAL)}").isEmpty()
 
 
 BUSINESSES = Dimension(
@@ -78,11 +77,11 @@ def dimension_sync(
 
     def labelled(table: tables.Table) -> DataFrame:
         rows = store[table].read().toDF("entity_id", "name", *table.schema.names[2:])
-        return rows.select(F.lit(table.name).alias("dimension"), "*")
+        return rows.selectExpr(f"{literal(table.name)} AS dimension", "*")
 
     together = stack(labelled(dimension.table) for dimension in DIMENSIONS)
     shared = ["is_active", "synced_at"]
-    return together.select(*(name for name in together.columns if name not in shared), *shared)
+    return together.selectExpr(*(name for name in together.columns if name not in shared), *shared)
 
 
 def dim_businesses_sync(

@@ -3,10 +3,9 @@
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallywatch.defaults import BASELINE_DAYS, HISTORY_START, LONG_BASELINE_DAYS, RUN_TIME
-from tallywatch.functions.dates import instant
+from tallywatch.functions.sql import literal
 from tallywatch.operators import changes, outliers, payments, triage
 from tallywatch.operators.frames import stack
 from tallywatch.operators.rules import standard_rule
@@ -39,7 +38,7 @@ def quartile_fence_anomalies(
     """Store the business baselines, and judge yesterday's turnover by their 90-day quartiles."""
     sources, day = open_sources(spark, source), scored_day(run_time)
     # A business that no longer has enough days keeps its old stored norms, which must not judge it.
-    norms = business_baseline(spark, sources, store, run_time).where(F.col("calculated_at") >= instant(run_time))
+    norms = business_baseline(spark, sources, store, run_time).where(f"calculated_at >= {literal(run_time)}")
     daily = raw_series(sources, TURNOVER_SERIES, DateRange(day, day))
     return outliers.quartile_fence_anomalies(daily, norms, "business_id", BUSINESS_METRICS, day)
 
@@ -83,9 +82,9 @@ def inflow_alert_drivers(
 def inflow_drop_exposure(spark: SparkSession, source: Source, run_time: datetime = RUN_TIME) -> DataFrame:
     """The suppliers that may be hit next: follow payments onward from businesses whose inflow fell."""
     sources, day = open_sources(spark, source), scored_day(run_time)
-    drops = breaches(raw_scores(sources, [_INFLOW_RULE], day)).where(F.col("deviation_sigma") < 0)
+    drops = breaches(raw_scores(sources, [_INFLOW_RULE], day)).where("deviation_sigma < 0")
     return payments.onward_exposure(
-        drops.select(F.col("entity_id").alias("business_id")),
+        drops.selectExpr("entity_id AS business_id"),
         sources.read(TRANSACTIONS, baseline_window(day, _INFLOW_RULE.window_days)),
         sources.read(BUSINESSES),
     )

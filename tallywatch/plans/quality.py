@@ -3,8 +3,8 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from tallywatch.functions.sql import literal
 from tallywatch.operators import quality
 from tallywatch.operators.frames import stack
 from tallywatch.periods import DateRange
@@ -29,7 +29,7 @@ def raw_source_audit(spark: SparkSession, source: Source) -> DataFrame:
 
     def audit(table: schemas.SourceTable) -> DataFrame:
         days = quality.load_audit(sources.read(table), table.time_column, REQUIRED_VALUES[table.name])
-        return days.select(F.lit(table.name).alias("source_table"), "*")
+        return days.selectExpr(f"{literal(table.name)} AS source_table", "*")
 
     return stack(map(audit, schemas.FACTS))
 
@@ -39,8 +39,8 @@ def transaction_quarantine(spark: SparkSession, source: Source, store: Target =
     store = open_store(spark, store)
     judged = quality.with_quarantine_reason(open_sources(spark, source).read(schemas.TRANSACTIONS))
     parts = [
-        (tables.ACCEPTED_TRANSACTIONS, judged.where(F.isnull("reason"))),
-        (tables.QUARANTINED_TRANSACTIONS, judged.where(F.isnotnull("reason"))),
+        (tables.ACCEPTED_TRANSACTIONS, judged.where("reason IS NULL")),
+        (tables.QUARANTINED_TRANSACTIONS, judged.where("reason IS NOT NULL")),
     ]
     side_by_side(spark, lambda part: store[part[0]].replace(part[1]), parts)
     quarantined = store[tables.QUARANTINED_TRANSACTIONS].read()

@@ -130,7 +130,8 @@ class StoredTable:
             covered = self._partitions_in(current, during)
             if not self._covers_all(during):
                 inside = self._table.dated_in(during)
-                rows = stack([rows.where(inside), self._load(_folders_of(current, covered)).where(~inside)])
+                kept = self._load(_folders_of(current, covered)).where(f"NOT {inside}")
+                rows = stack([rows.where(inside), kept])
             with self._draft(rows, earlier) as (result, row_count):
                 for emptied in set(covered) - set(result.partitions):
                     self._folders.make(self._partition_folder(result.folder, emptied))
@@ -153,7 +154,7 @@ class StoredTable:
         return unused
 
     def _merge(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
-        both = stack([stored.withColumn("incoming", F.lit(False)), batch.withColumn("incoming", F.lit(True))])
+        both = stack([stored.selectExpr("*", "false AS incoming"), batch.selectExpr("*", "true AS incoming")])
         version = [self._table.version] if self._table.version else []
         return latest_by_key(both, self._table.key, *version, "incoming")
 
@@ -194,7 +195,7 @@ class StoredTable:
         partition_by = []
         if table.dated_by:
             partition_by = [table.partitioning.value]
-            rows = rows.withColumn(table.partitioning.value, table.partition())
+            rows = rows.selectExpr("*", table.partition())
         # Adaptive execution splits large partitions of a rebalance and merges small ones, which evens out
         # file sizes. Without it, as in a stateful stream, one task would get a whole month. Tables
         # without a key are as large as raw data, and are not worth a shuffle.
@@ -245,8 +246,8 @@ class StoredTable:
 
     def _load(self, folders: Collection[str]) -> DataFrame:
         if not folders:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self._table.schema)
-            return self._spark.range(0).select(*nulls).limit(0)
+            nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in self._table.schema)
+            return self._spark.range(0).selectExpr(*nulls).limit(0)
         return self._spark.read.schema(self._table.schema).parquet(*folders)
 
 

@@ -1,19 +1,14 @@
 """The tables that the jobs keep: their columns, keys and partitioning."""
 
-from __future__ import annotations
-
 from dataclasses import dataclass
 from datetime import date
 from enum import Enum
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DataType, StructField, StructType
 
 from tallywatch.functions.dates import utc_date
-from tallywatch.functions.numbers import MONEY
 from tallywatch.periods import DateRange
-from tallywatch.sources.schemas import BIGINT, DATE, DOUBLE, INT, TEXT, TIMESTAMP, TRANSACTIONS, columns
+from tallywatch.sources.schemas import BIGINT, DATE, DOUBLE, INT, MONEY, TEXT, TIMESTAMP, TRANSACTIONS, columns
 
 
 class Partitioning(Enum):
@@ -22,14 +17,17 @@ class Partitioning(Enum):
     MONTH = "year_month"
     YEAR = "year"
 
-    def number[Number: (int, Column)](self, year: Number, month: Number) -> Number:
-        """The number of the partition that holds a month."""
-        return year * 100 + month if self is Partitioning.MONTH else year
+    def expression(self, day: str) -> str:
+        """The number of the partition that holds a date, as SQL."""
+        return f"year({day}) * 100 + month({day})" if self is Partitioning.MONTH else f"year({day})"
+
+    def number(self, day: date) -> int:
+        """The number of the partition that holds a date."""
+        return day.year * 100 + day.month if self is Partitioning.MONTH else day.year
 
     def overlaps(self, partition: int, during: DateRange) -> bool:
         """Whether a partition can hold any of the given days."""
-        first, last = during.first or date.min, during.last or date.max
-        return self.number(first.year, first.month) <= partition <= self.number(last.year, last.month)
+        return self.number(during.first or date.min) <= partition <= self.number(during.last or date.max)
 
 
 @dataclass(frozen=True)
@@ -48,13 +46,13 @@ class Table:
     partitioning: Partitioning = Partitioning.MONTH
     version: str | None = None
 
-    def partition(self) -> Column:
-        """Each row's partition number."""
-        day = utc_date(self.dated_by) if self._dated_by_time else F.col(self.dated_by)
-        return self.partitioning.number(F.year(day), F.month(day))
+    def partition(self) -> str:
+        """Each row's partition number, named as the folders are."""
+        day = utc_date(self.dated_by) if self._dated_by_time else self.dated_by
+        return f"{self.partitioning.expression(day)} AS {self.partitioning.value}"
 
-    def dated_in(self, during: DateRange) -> Column:
-        """Whether a row belongs to the given days."""
+    def dated_in(self, during: DateRange) -> str:
+        """The condition that a row belongs to the given days."""
         return during.has_time(self.dated_by) if self._dated_by_time else during.has_date(self.dated_by)
 
     @property

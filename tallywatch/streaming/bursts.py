@@ -4,13 +4,11 @@ Spark's session windows report a run only once it has closed, two days later. So
 row can still change are kept in a small table instead, and each batch is merged into them.
 """
 
-from datetime import timedelta
-
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tallywatch.functions.dates import utc_date
+from tallywatch.functions.dates import SECONDS_PER_HOUR, seconds_before, utc_date
+from tallywatch.functions.sql import literal
 from tallywatch.operators.bursts import LONGEST_PAUSE_SECONDS, bursts, merge_runs, run_pieces
 from tallywatch.operators.frames import stack
 from tallywatch.periods import DateRange
@@ -19,27 +17,22 @@ from tallywatch.sources.tables import FRICTION_BURSTS, OPEN_FRICTION_RUNS
 from tallywatch.streaming.control import CATCH_UP, DISORDER_DAYS, Pace, start
 
 # An event is refused if it is loaded this long after it happened, or longer.
-TOO_LATE = timedelta(hours=48)
-
-_PAUSE = timedelta(seconds=LONGEST_PAUSE_SECONDS)
-
-
-def _before(time: Column | str, span: timedelta) -> Column:
-    # Subtracting an interval would follow the daylight saving time of the session's zone.
-    return F.timestamp_micros(F.unix_micros(time) - span // timedelta(microseconds=1))
+TOO_LATE_SECONDS = 48 * SECONDS_PER_HOUR
 
 
 def stream_friction_bursts(ux_events: DataFrame, store: Store, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep a table of bursts of friction events, open ones included. A late event can join two runs."""
-    time = F.col("event_time")
-    timely = ux_events.where((time <= F.col("loaded_at")) & (time > _before("loaded_at", TOO_LATE)))
+    too_late = seconds_before("loaded_at", TOO_LATE_SECONDS)
+    timely = ux_events.where(f"event_time <= loaded_at AND event_time > {too_late}")
     return start(timely, FRICTION_BURSTS.name, store, lambda batch, number: _absorb(batch, number, store), pace)
 
 
 def _absorb(events: DataFrame, batch_id: int, store: Store) -> None:
-    reached, open_since = events.agg(
-        utc_date(_before(F.min("event_time"), _PAUSE)),
-        F.date_sub(utc_date(_before(F.min("loaded_at"), TOO_LATE + _PAUSE)), DISORDER_DAYS),
+    # The first day on which a run can end that this batch extends, and the same for all later batches.
+    later_reach = seconds_before("min(loaded_at)", TOO_LATE_SECONDS + LONGEST_PAUSE_SECONDS)
+    reached, open_since = events.selectExpr(
+        utc_date(seconds_before("min(event_time)", LONGEST_PAUSE_SECONDS)),
+        f"date_sub({utc_date(later_reach)}, {DISORDER_DAYS})",
     ).first()
     if reached is None:
         return
@@ -47,7 +40,7 @@ def _absorb(events: DataFrame, batch_id: int, store: Store) -> None:
     last = open_runs.read().select("batch_id", "open_since").first()
     if last is not None:
         if reached < last.open_since:
-            raise RuntimeError(f"Events of {reached} came out of load order; runs before {last.open_since} are closed.")
+            raise RuntimeError(f"Events of {reached} came out of load order, after their runs were closed.")
         open_since = max(open_since, last.open_since)
     still_open = DateRange(open_since)
 
@@ -55,6 +48,6 @@ def _absorb(events: DataFrame, batch_id: int, store: Store) -> None:
     if last is None or last.batch_id != batch_id:
         earlier = open_runs.read().where(still_open.has_time("burst_end"))
         runs = merge_runs(stack([earlier, run_pieces(events)]))
-        open_runs.replace(runs.withColumns({"batch_id": F.lit(batch_id), "open_since": F.lit(open_since)}))
+        open_runs.replace(runs.selectExpr("*", f"{batch_id} AS batch_id", f"{literal(open_since)} AS open_since"))
     # Merging only ever moves the end of a run forward, so all stale rows end in these days.
     store[FRICTION_BURSTS].replace(bursts(open_runs.read()), still_open)
