@@ -27,17 +27,18 @@ def running_totals(
     ``chunk`` must never decrease along ``order``. Neither it nor the group columns may be null.
     """
     totals = {name: f"sum({name})" for name in sums} | {name: f"max({name})" for name in maxima}
-    groups, chunk_key = ", ".join(group), [*group, "chunk"]
+    chunk_key = [*group, "chunk"]
     chunked = rows.selectExpr("*", f"{chunk} AS chunk")
 
-    earlier_chunks = f"PARTITION BY {groups} ORDER BY chunk ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    per_group = f"PARTITION BY {', '.join(group)}" if group else ""
+    earlier_chunks = f"{per_group} ORDER BY chunk ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     carried = (
         chunked.groupBy(*chunk_key)
         .agg(*exprs(*(f"{total} AS {name}" for name, total in totals.items())))
         .selectExpr(*chunk_key, *(f"{totals[name]} OVER ({earlier_chunks}) AS carried_{name}" for name in totals))
     )
 
-    so_far = f"PARTITION BY {groups}, chunk ORDER BY {order} ROWS UNBOUNDED PRECEDING"
+    so_far = f"PARTITION BY {', '.join(chunk_key)} ORDER BY {order} ROWS UNBOUNDED PRECEDING"
     local = chunked.selectExpr("*", *(f"{totals[name]} OVER ({so_far}) AS local_{name}" for name in totals))
     return local.join(carried, chunk_key, "left").selectExpr(
         *rows.columns,

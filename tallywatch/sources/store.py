@@ -23,7 +23,7 @@ import threading
 import uuid
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -287,6 +287,23 @@ class Store:
         """Where a stream saves its progress. It lies with the tables, as the two must stay in step."""
         return f"{self.root}/_progress/{stream}"
 
+    def new_model_folder(self, model: str) -> str:
+        """A path for the next fit of a model. Fits are numbered, and earlier ones are kept."""
+        fits = f"{self.root}/_models/{model}"
+        numbers = [int(name) for name in self._folders.names_in(fits) if name.isdigit()]
+        return f"{fits}/{max(numbers, default=0) + 1:06d}"
+
+    def save_parameters(self, model: str, parameters: object) -> None:
+        """Keep a fitted model that is a dataclass of a few numbers, as JSON."""
+        self._folders.write_text(f"{self.new_model_folder(model)}/parameters.json", json.dumps(asdict(parameters)))
+
+    def load_parameters[Model](self, model: str, kind: type[Model]) -> Model:
+        """The latest fit that ``save_parameters`` has kept."""
+        fits = f"{self.root}/_models/{model}"
+        for name in reversed(self._folders.names_in(fits)):
+            return kind(**json.loads(self._folders.read_text(f"{fits}/{name}/parameters.json")))
+        raise FileNotFoundError(f"The model {model} has not been fitted in {self.root}.")
+
 
 type Target = Store | str | os.PathLike | None
 

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 from datetime import date
 from enum import Enum
 
-from pyspark.sql.types import BinaryType, DataType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StructField, StructType
 
 from tallywatch.functions.dates import utc_date
 from tallywatch.periods import DateRange
@@ -275,6 +275,11 @@ COUNTERPARTY_SKETCHES = Table(
     key=("business_id", "date"),
     dated_by="date",
 )
+TX_COUNT_MODEL = Table(
+    "tx_count_model",
+    columns(business_id=TEXT, level=DOUBLE, weekday_factors=ArrayType(DOUBLE), flat_mean=DOUBLE),
+    key=("business_id",),
+)
 DAILY_UX_TICKETS = Table(
     "daily_ux_tickets",
     columns(date=DATE, client_id=TEXT, ux_tickets_count=BIGINT),
