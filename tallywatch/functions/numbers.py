@@ -29,7 +29,7 @@ def cents(amount: str) -> str:
 
 
 def from_cents(value: str) -> str:
-    """A number of cents as money."""
+    """A whole number of cents as money."""
     return money(f"CAST({value} AS decimal(19, 0)) * 0.01")
 
 
@@ -38,33 +38,43 @@ def money_total(amount: str, where: str = "true") -> str:
     return from_cents(f"coalesce(sum(IF({where}, {cents(amount)}, NULL)), 0)")
 
 
-def total_cents(amount: str) -> str:
-    """Aggregate: the exact total in cents, also where it is far more than any amount of money.
+def money_mean(amount: str) -> str:
+    """Aggregate: the exact mean, with half a cent rounded away from zero, or zero if there are no amounts.
 
-    The balances after all transactions of a large business do not add up within 64 bits, so their
-    high and low bits are added separately.
+    ``avg`` would round to six places first, which can push a large group's mean over a half cent. This
+    is a long division of the two-part total instead.
     """
-    high = f"sum(shiftright({cents(amount)}, {_LOW_BITS}))"
-    low = f"sum({cents(amount)} & {2**_LOW_BITS - 1})"
-    return f"({wide(high)} * {2**_LOW_BITS} + {low})"
+    high, low, count = *_two_part_total(amount), f"count({amount})"
+    high_rest = f"pmod({high}, {count})"
+    negative = f"{high} + shiftright({low}, {_LOW_BITS}) < 0"
+    low_quotient = _nearest_quotient(f"shiftleft({high_rest}, {_LOW_BITS}) + {low}", count, half_down=negative)
+    mean = f"shiftleft(({high} - {high_rest}) DIV {count}, {_LOW_BITS}) + {low_quotient}"
+    return from_cents(f"IF({count} > 0, {mean}, 0)")
 
 
-def money_mean(amount: str) -> str:
-    """Aggregate: the exact mean rounded to cents, or zero if there are no amounts.
+def unrounded_money_mean(amount: str) -> str:
+    """Aggregate: the mean as a double, or null if there are no amounts."""
+    high, low = _two_part_total(amount)
+    return f"try_divide({high} * {2**_LOW_BITS}D + {low}, count({amount}) * 100)"
+
+
+def _two_part_total(amount: str) -> tuple[str, str]:
+    """The totals of the high and of the low bits of the cents.
 
-    ``avg`` would round to six places first, which can push a large group's mean over a half cent.
+    The balances after all transactions of a large business do not add up within 64 bits.
     """
-    return from_cents(_nearest_quotient(total_cents(amount), f"count({amount})"))
+    return f"sum(shiftright({cents(amount)}, {_LOW_BITS}))", f"sum({cents(amount)} & {2**_LOW_BITS - 1})"
 
 
 def rounded_ratio(total: str, count: str, places: int) -> str:
     """A ratio of whole numbers, with halves rounded away from zero. It is zero if the count is."""
-    return f"({_nearest_quotient(f'({total} * {10**places}L)', count)} / {10**places})"
+    size = _nearest_quotient(f"abs({total}) * {10**places}L", count)
+    return f"(IF({count} > 0, IF({total} < 0, -1, 1) * {size}, 0) / {10**places})"
 
 
-def _nearest_quotient(total: str, count: str) -> str:
-    half_step = f"IF({total} < 0, -{count}, {count})"
-    return f"IF({count} > 0, ({total} * 2 + {half_step}) DIV ({count} * 2), 0)"
+def _nearest_quotient(total: str, count: str, half_down: str = "false") -> str:
+    """The whole number nearest to a ratio that is not negative."""
+    return f"((({total}) * 2 + {count} - int({half_down})) DIV ({count} * 2))"
 
 
 def without_noise(value: str) -> str:

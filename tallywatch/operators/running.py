@@ -1,4 +1,4 @@
-"""Running totals, ranks and interval counts for groups that are too large for one task.
+"""Ranks and interval counts for groups that are too large for one task.
 
 An ordinary window sends a whole group to one task. Here a group is cut into ordered chunks that are
 summed independently, and only one row per chunk is carried from each chunk to the next.
@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tallywatch.functions.dates import MICROS_PER_SECOND, SECONDS_PER_HOUR
-from tallywatch.functions.sql import exprs
+from tallywatch.functions.sql import exprs, named
 from tallywatch.operators.frames import stack
 
 # Values that share a chunk of a ranking differ by about one part in this many.
@@ -19,42 +19,28 @@ _RANK_RESOLUTION = 256
 _OPENS, _EVENT, _CLOSES = -1, 0, 1
 
 
-def running_totals(
-    rows: DataFrame, group: Sequence[str], chunk: str, order: str, sums: Sequence[str], maxima: Sequence[str] = ()
-) -> DataFrame:
-    """Add ``running_<name>``: a column's sum or maximum over its group, up to and including each row.
+def rank_descending(rows: DataFrame, group: Sequence[str], value: str, rank: str) -> DataFrame:
+    """Add ``rank``: 1 plus the number of rows in the group with a greater value, so ties share a rank.
 
-    ``chunk`` must never decrease along ``order``. Neither it nor the group columns may be null.
+    Neither the value nor the group columns may be null. ``rows`` is read more than once.
     """
-    totals = {name: f"sum({name})" for name in sums} | {name: f"max({name})" for name in maxima}
-    chunk_key = [*group, "chunk"]
-    chunked = rows.selectExpr("*", f"{chunk} AS chunk")
-
-    per_group = f"PARTITION BY {', '.join(group)}" if group else ""
-    earlier_chunks = f"{per_group} ORDER BY chunk ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    carried = (
-        chunked.groupBy(*chunk_key)
-        .agg(*exprs(*(f"{total} AS {name}" for name, total in totals.items())))
-        .selectExpr(*chunk_key, *(f"{totals[name]} OVER ({earlier_chunks}) AS carried_{name}" for name in totals))
-    )
-
-    so_far = f"PARTITION BY {', '.join(chunk_key)} ORDER BY {order} ROWS UNBOUNDED PRECEDING"
-    local = chunked.selectExpr("*", *(f"{totals[name]} OVER ({so_far}) AS local_{name}" for name in totals))
-    return local.join(carried, chunk_key, "left").selectExpr(
-        *rows.columns,
-        *(f"coalesce(carried_{name}, 0) + coalesce(local_{name}, 0) AS running_{name}" for name in sums),
-        *(f"greatest(carried_{name}, local_{name}) AS running_{name}" for name in maxima),
-    )
 
+    def before_in(partition: Sequence[str], order: str) -> str:
+        within = f"PARTITION BY {', '.join(partition)}" if partition else ""
+        return f"sum(ties) OVER ({within} ORDER BY {order} DESC ROWS UNBOUNDED PRECEDING) - ties"
 
-def rank_descending(rows: DataFrame, group: Sequence[str], value: str, rank: str) -> DataFrame:
-    """Add ``rank``: 1 plus the number of rows in the group with a greater value, so ties share a rank."""
-    magnitude = f"bigint(signum({value}) * floor(log1p(abs(double({value}))) * {_RANK_RESOLUTION}))"
-    ties = rows.groupBy(*group, value).agg(*exprs("count(*) AS ties"))
-    ranks = running_totals(ties, group, f"-{magnitude}", f"{value} DESC", ["ties"]).selectExpr(
-        *group, value, f"running_ties - ties + 1 AS {rank}"
+    chunk = f"bigint(signum({value}) * floor(log1p(abs(double({value}))) * {_RANK_RESOLUTION}))"
+    chunk_key = [*group, "chunk"]
+    values = rows.groupBy(*group, value).agg(*exprs("count(*) AS ties", f"{chunk} AS chunk"))
+    chunks = (
+        values.groupBy(*chunk_key)
+        .agg(*exprs("sum(ties) AS ties"))
+        .selectExpr(*chunk_key, f"{before_in(group, 'chunk')} AS in_higher_chunks")
     )
-    return rows.join(ranks, [*group, value], "left").selectExpr(*rows.columns, rank)
+    ranks = values.join(chunks, chunk_key).selectExpr(
+        *group, value, f"1 + in_higher_chunks + {before_in(chunk_key, value)} AS {rank}"
+    )
+    return rows.join(ranks, [*group, value]).selectExpr(*rows.columns, rank)
 
 
 def totals_in_intervals(
@@ -72,17 +58,28 @@ def totals_in_intervals(
     however long the intervals are and however much they overlap.
 
     ``intervals`` must have no two equal rows. Their ``opens`` and ``closes``, and the events'
-    ``moment``, are microseconds. Each column in ``latest`` is returned as its greatest value among all
-    events up to the closing, also those before the opening.
+    ``moment``, are microseconds. The columns in ``latest`` must grow with time. Each is returned as it
+    is in the interval's last event, and means nothing if the interval has none.
     """
-    ends = f"stack(2, opens, {_OPENS}, closes, {_CLOSES}) AS (moment, edge)"
-    timeline = stack(
-        [intervals.selectExpr("*", ends), events.selectExpr(key, "moment", f"{_EVENT} AS edge", *sums, *latest)]
-    )
-    chunk = f"moment DIV {chunk_seconds * MICROS_PER_SECOND}"
-    totals = exprs(
-        *(f"sum(edge * running_{name}) AS {name}" for name in sums),
-        *(f"max(running_{name}) AS {name}" for name in latest),
+    totals = {name: f"sum({name})" for name in sums} | {name: f"max({name})" for name in latest}
+    chunk_micros = chunk_seconds * MICROS_PER_SECOND
+    chunk = f"moment DIV {chunk_micros} AS chunk"
+
+    def ends_of(rows: DataFrame) -> DataFrame:
+        ends = f"stack(2, opens, {_OPENS}, closes, {_CLOSES}) AS (moment, edge)"
+        return rows.selectExpr("*", ends).selectExpr("*", chunk)
+
+    def totals_at_ends(ends: DataFrame, counted: DataFrame, window: str) -> DataFrame:
+        so_far = (f"{total} OVER ({window} ROWS UNBOUNDED PRECEDING) AS {name}" for name, total in totals.items())
+        return stack([ends, counted]).selectExpr(*intervals.columns, "edge", *so_far).where(f"edge != {_EVENT}")
+
+    events = events.selectExpr(key, "moment", chunk, f"{_EVENT} AS edge", *totals)
+    in_own_chunk = totals_at_ends(ends_of(intervals), events, f"PARTITION BY {key}, chunk ORDER BY moment, edge")
+    # For an interval within one chunk the earlier chunks cancel out, so most need no second look.
+    in_earlier_chunks = totals_at_ends(
+        ends_of(intervals.where(f"opens DIV {chunk_micros} != closes DIV {chunk_micros}")),
+        events.groupBy(key, "chunk", "edge").agg(*exprs(*named(totals))),
+        f"PARTITION BY {key} ORDER BY chunk, edge = {_EVENT}",
     )
-    swept = running_totals(timeline, [key], chunk, "moment, edge", sums, latest)
-    return swept.where(f"edge != {_EVENT}").groupBy(*intervals.columns).agg(*totals)
+    differences = totals | {name: f"coalesce(sum(edge * {name}), 0)" for name in sums}
+    return stack([in_own_chunk, in_earlier_chunks]).groupBy(*intervals.columns).agg(*exprs(*named(differences)))

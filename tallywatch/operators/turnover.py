@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from tallywatch.functions.numbers import cents, from_cents, money_mean, money_total, total_cents
+from tallywatch.functions.numbers import cents, from_cents, money_mean, money_total, unrounded_money_mean
 from tallywatch.functions.sql import exprs, literal, named
 from tallywatch.periods import DAY, MONTH, Period
 from tallywatch.vocabulary import INFLOW, OUTFLOW, SUCCESS
@@ -25,7 +25,7 @@ MEASURES = {
     "cash_withdrawal_sum": money_total("amount", IS_CASH_WITHDRAWAL),
     "balance_avg": money_mean("balance_after"),
     "balance_min": from_cents(f"coalesce(min({cents('balance_after')}), 0)"),
-    "balance_volatility": from_cents(f"coalesce(stddev_pop({cents('balance_after')}), 0)"),
+    "balance_volatility": from_cents(f"coalesce(floor(stddev_pop({cents('balance_after')}) + 0.5), 0)"),
     "avg_balance": money_mean("balance_after"),
 }
 DAILY_MEASURES = tuple(name for name in MEASURES if name != "avg_balance")
@@ -59,13 +59,9 @@ def monthly_turnover(transactions: DataFrame) -> DataFrame:
 def business_profile(transactions: DataFrame) -> DataFrame:
     """Each business's all-time cash flow. The two means are unrounded, and null without values."""
     measures = exprs(
-        f"{_unrounded_mean('amount')} AS avg_amount",
+        f"{unrounded_money_mean('amount')} AS avg_amount",
         *named(MEASURES, ["inflow_count", "outflow_count", "inflow_sum", "outflow_sum"]),
         *named(MEASURES, ["unique_counterparties", "cash_withdrawal_sum"]),
-        f"{_unrounded_mean('balance_after')} AS balance_avg",
+        f"{unrounded_money_mean('balance_after')} AS balance_avg",
     )
     return successful_transactions(transactions).groupBy("business_id").agg(*measures)
-
-
-def _unrounded_mean(amount: str) -> str:
-    return f"try_divide(double({total_cents(amount)}), count({amount}) * 100)"

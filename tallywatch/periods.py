@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import calendar
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, time, timedelta
@@ -44,6 +45,12 @@ class DateRange:
         """This range and so many days before it."""
         return DateRange(self.first and self.first - timedelta(days=days), self.last)
 
+    def whole_months(self) -> DateRange:
+        """This range widened to the first and the last day of its months."""
+        first = self.first and self.first.replace(day=1)
+        last = self.last and self.last.replace(day=calendar.monthrange(self.last.year, self.last.month)[1])
+        return DateRange(first, last)
+
     def split(self, days: int) -> tuple[DateRange, DateRange]:
         """The first so many days of a range with both ends, and the rest. Neither may be empty."""
         if not 0 < days < self.days:
@@ -108,7 +115,7 @@ def recent_months(
     run_time: datetime | date, lookback_days: int = defaults.MONTHLY_LOOKBACK_DAYS
 ) -> DateRange:
     """The whole months that a monthly refresh recomputes, future ones included."""
-    return DateRange(recent_days(run_time, lookback_days).first.replace(day=1))
+    return recent_days(run_time, lookback_days).whole_months()
 
 
 @dataclass(frozen=True)

@@ -4,16 +4,29 @@ A backfill counts every raw row, whenever it was loaded. A refresh recomputes on
 still open, which absorbs late rows at a small fraction of the cost. Both can be repeated at will.
 """
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallywatch.defaults import RUN_TIME
-from tallywatch.plans.subjects import FRICTION, TURNOVER, USAGE, Mart, Subject
+from tallywatch.operators.frames import literal_rows
+from tallywatch.periods import DateRange
+from tallywatch.plans.subjects import FRICTION, MARTS, TURNOVER, USAGE, Mart, Subject
+from tallywatch.session import side_by_side
 from tallywatch.sources.readers import Source, open_sources
 from tallywatch.sources.store import Target, open_store
 
 
+def backfill(
+    spark: SparkSession, source: Source, store: Target, first_date: date | None = None, last_date: date | None = None
+) -> DataFrame:
+    """Recompute all five marts for the months of a range of dates, and count the rows written to each."""
+    sources, store = open_sources(spark, source), open_store(spark, store)
+    months = DateRange(first_date, last_date).whole_months()
+    counts = side_by_side(spark, lambda mart: (mart.table.name, mart.backfill(sources, store, months)), MARTS)
+    return literal_rows(spark, counts, "mart string, row_count bigint")
+
+
 def daily_turnover(spark: SparkSession, source: Source, store: Target = None) -> DataFrame:
     """Backfill the daily turnover mart, and return it."""
     return _backfill(TURNOVER.daily, spark, source, store)

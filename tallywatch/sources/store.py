@@ -196,14 +196,10 @@ class StoredTable:
         if table.dated_by:
             partition_by = [table.partitioning.value]
             rows = rows.selectExpr("*", table.partition())
-        # Adaptive execution splits large partitions of a rebalance and merges small ones, which evens out
-        # file sizes. Without it, as in a stateful stream, one task would get a whole month. Tables
-        # without a key are as large as raw data, and are not worth a shuffle.
-        if table.key and rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true":
-            rows = rows.hint("rebalance", *partition_by)
         written = Observation()
         rows = rows.observe(written, F.count("*").alias("rows"))
         if table.key:
+            # Sorted files let a reader who asks for one entity skip most of their pages.
             rows = rows.sortWithinPartitions(*partition_by, *table.key)
         rows.write.partitionBy(*partition_by).parquet(folder)
         return written.get["rows"]

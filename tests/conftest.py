@@ -7,6 +7,8 @@ import pytest
 
 from tallywatch.session import CHECKPOINT_SETTING, build_session
 from tallywatch.sources.store import Store
+from tests.builders import deliver
+from tests.odd_data import odd_tables
 
 pytest.register_assert_rewrite("tests.comparing")
 
@@ -34,3 +36,19 @@ def sample(data_dir):
 @pytest.fixture
 def store(spark, tmp_path):
     return Store(spark, tmp_path / "store")
+
+
+@pytest.fixture
+def inbox(tmp_path):
+    """A source folder that the test fills with ``deliver``."""
+    return tmp_path / "raw"
+
+
+@pytest.fixture(scope="session")
+def odd(tmp_path_factory):
+    return deliver(tmp_path_factory.mktemp("odd"), **odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory):
+    return deliver(tmp_path_factory.mktemp("empty"))
