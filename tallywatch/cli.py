@@ -5,6 +5,7 @@ import inspect
 import json
 import logging
 import os
+import sys
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 from pathlib import Path
@@ -21,6 +22,7 @@ from tallywatch.plans import (
     detection,
     dimensions,
     estimates,
+    housekeeping,
     investigations,
     learning,
     marts,
@@ -28,7 +30,7 @@ from tallywatch.plans import (
     quality,
     summaries,
 )
-from tallywatch.session import build_session
+from tallywatch.session import build_session, scratch_removed_after
 from tallywatch.sources.database import Database, DatabaseSources
 from tallywatch.streaming import jobs as streaming_jobs
 
@@ -47,6 +49,7 @@ _JOB_MODULES = (
     learning,
     quality,
     publishing,
+    housekeeping,
     streaming_jobs,
 )
 
@@ -96,12 +99,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = build_session()
     if options.get("source", "").endswith(".json"):
         options["source"] = _live_sources(spark, options["source"])
-    result = job(spark, **options)
-    if isinstance(result, cycle.CycleReport):
-        _deliver(result.to_frame(spark), output)
-        result.raise_if_failed()
-    elif result is not None:
-        _deliver(result, output)
+    with scratch_removed_after(spark):
+        match job(spark, **options):
+            case DataFrame() as rows:
+                _deliver(rows, output)
+            case cycle.CycleReport() as report:
+                _deliver(report.to_frame(spark), output)
+                report.raise_if_failed()
+            case list() as lines:
+                sys.stdout.writelines(f"{line}\n" for line in lines)
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:

@@ -1,4 +1,4 @@
-"""The few folder operations that the store needs, on any file system that Spark can write to."""
+"""The few folder operations that stores and scratch space need, on any file system that Spark can write to."""
 
 from pyspark.sql import SparkSession
 

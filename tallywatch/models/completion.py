@@ -5,8 +5,6 @@ weighs those records against the friction of the first minute. The classifier le
 four weeks with the records as they stood before them, so that no session is part of its own record.
 """
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 
 from tallywatch.functions.dates import MICROS_PER_SECOND

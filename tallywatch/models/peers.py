@@ -79,6 +79,8 @@ def fit_peer_groups(habits: DataFrame, groups: int, seed: int = SEED) -> PeerGro
     ).first()
     if not businesses:
         return PeerGroups([], [], [])
+    if not any(deviations):
+        return PeerGroups(means, deviations, [[0.0] * len(FEATURES)])
     # K-means draws its first centres by position, so the positions must depend on the ids alone.
     points = (
         habits.repartition(math.ceil(businesses / _BUSINESSES_PER_TASK) + 1, "business_id")

@@ -7,13 +7,13 @@ id and stamp are copies.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywatch.functions.dates import utc_midnight
+from tallywatch.functions.dates import utc_date, utc_midnight
 from tallywatch.functions.numbers import money_total
 from tallywatch.functions.sql import exprs, literal, named
 from tallywatch.functions.text import or_blank
 from tallywatch.operators import turnover
 from tallywatch.operators.frames import stack
-from tallywatch.periods import DAY, MONTH
+from tallywatch.periods import MONTH
 from tallywatch.session import materialize
 
 
@@ -70,18 +70,19 @@ def turnover_by_tariff(transactions: DataFrame, archive: DataFrame) -> DataFrame
     A tariff can only change at a read. So transactions are first added up over stretches that no read
     and no midnight interrupts, and the as-of join sees a few rows per day even for the largest business.
     """
-    reads_by_day = (
-        archive.select("snapshot_at")
+    reads = (
+        archive.selectExpr("snapshot_at", f"{utc_date('snapshot_at')} AS read_date")
         .distinct()
-        .groupBy(*exprs(DAY.of("snapshot_at")))
-        .agg(*exprs("collect_list(snapshot_at) AS reads"))
+        .selectExpr("*", "lead(snapshot_at) OVER (PARTITION BY read_date ORDER BY snapshot_at) AS next_read")
+    )
+    day = utc_date("operation_time")
+    last_read_today = (
+        f"read_date = {day} AND snapshot_at <= operation_time AND (next_read IS NULL OR operation_time < next_read)"
     )
-    last_read_today = "array_max(filter(reads, read_at -> read_at <= operation_time))"
     stretches = (
         turnover.successful_transactions(transactions)
-        .selectExpr("*", DAY.of("operation_time"))
-        .join(materialize(reads_by_day, "reads").rows, "date", "left")
-        .groupBy(*exprs("business_id", f"coalesce({last_read_today}, {utc_midnight('date')}) AS since"))
+        .join(materialize(reads, "reads").rows, F.expr(last_read_today), "left")
+        .groupBy(*exprs("business_id", f"coalesce(snapshot_at, {utc_midnight(day)}) AS since"))
         .agg(*exprs(*named(turnover.MEASURES, ["tx_count", "inflow_sum", "outflow_sum"])))
     )
     tariffs = archive.selectExpr("business_id", "snapshot_at AS since", or_blank("current_tariff")).distinct()

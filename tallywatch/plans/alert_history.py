@@ -28,6 +28,7 @@ from tallywatch.operators.series import FUNNEL_SERIES, TURNOVER_SERIES
 from tallywatch.periods import DateRange, complete_days, scored_day
 from tallywatch.plans.dimensions import BUSINESSES, CLIENTS
 from tallywatch.plans.subjects import raw_series
+from tallywatch.session import side_by_side
 from tallywatch.sources.readers import Source, Sources, open_sources
 from tallywatch.sources.schemas import TICKETS
 from tallywatch.sources.store import Target, open_store
@@ -41,10 +42,10 @@ SWEPT_THRESHOLDS = (2.0, 2.5, 3.0, 4.0)
 
 
 def _past_scores(sources: Sources, rules: Sequence[Rule], during: DateRange) -> DataFrame:
-    return stack(
-        score_days(raw_series(sources, series, during.with_history(longest_window(own))), own, during)
-        for series, own in by_series(rules).items()
-    )
+    def scores(own: Sequence[Rule]) -> DataFrame:
+        return score_days(raw_series(sources, own[0].series, during.with_history(longest_window(own))), own, during)
+
+    return stack(side_by_side(sources.spark, scores, by_series(rules).values()))
 
 
 def rolling_anomalies(

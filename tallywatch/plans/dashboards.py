@@ -41,25 +41,25 @@ def mart_with_names(
 def turnover_by_industry_region(spark: SparkSession, source: Source) -> DataFrame:
     """Monthly turnover by industry and region, with subtotals."""
     sources = open_sources(spark, source)
-    return dashboards.turnover_by_industry_region(sources.read(TRANSACTIONS), sources.read(BUSINESSES))
+    return dashboards.turnover_by_industry_region(*sources.read_all([TRANSACTIONS, BUSINESSES]))
 
 
 def monthly_turnover_growth(spark: SparkSession, source: Source) -> DataFrame:
     """Each business's monthly inflow, its growth and its rank in its industry."""
     sources = open_sources(spark, source)
-    return dashboards.monthly_turnover_growth(sources.read(TRANSACTIONS), sources.read(BUSINESSES))
+    return dashboards.monthly_turnover_growth(*sources.read_all([TRANSACTIONS, BUSINESSES]))
 
 
 def turnover_by_tariff_at_the_time(spark: SparkSession, source: Source) -> DataFrame:
     """Monthly turnover by the tariff that each business had when it transacted."""
     sources = open_sources(spark, source)
-    return registry_history.turnover_by_tariff(sources.read(TRANSACTIONS), sources.read(BUSINESS_ARCHIVE))
+    return registry_history.turnover_by_tariff(*sources.read_all([TRANSACTIONS, BUSINESS_ARCHIVE]))
 
 
 def service_usage_by_segment(spark: SparkSession, source: Source) -> DataFrame:
     """Monthly audience, purchases and cancellations of each service, by client segment."""
     sources = open_sources(spark, source)
-    return dashboards.service_usage_by_segment(*map(sources.read, (SERVICE_EVENTS, CLIENTS, SERVICES)))
+    return dashboards.service_usage_by_segment(*sources.read_all([SERVICE_EVENTS, CLIENTS, SERVICES]))
 
 
 def service_retention_cohorts(
@@ -75,23 +75,23 @@ def client_overview(
 ) -> DataFrame:
     """One line per registered client with recent usage, friction and tickets."""
     sources, window = open_sources(spark, source), DateRange.ending(scored_day(run_time), days)
-    facts = (sources.read(table, window) for table in (SERVICE_EVENTS, UX_EVENTS, SESSIONS, TICKETS))
-    return dashboards.client_overview(sources.read(CLIENTS), *facts, window)
+    inputs = sources.read_all([CLIENTS, SERVICE_EVENTS, UX_EVENTS, SESSIONS, TICKETS], window)
+    return dashboards.client_overview(*inputs, window)
 
 
 def funnel_benchmark_report(spark: SparkSession, source: Source) -> DataFrame:
     """Each funnel's monthly completion, friction and duration beside its benchmark."""
     sources = open_sources(spark, source)
-    return dashboards.funnel_benchmark_report(*map(sources.read, (SESSIONS, UX_EVENTS, FUNNELS, SERVICES)))
+    return dashboards.funnel_benchmark_report(*sources.read_all([SESSIONS, UX_EVENTS, FUNNELS, SERVICES]))
 
 
 def session_friction_attribution(spark: SparkSession, source: Source) -> DataFrame:
     """How completion falls in each funnel as the friction during a session grows."""
     sources = open_sources(spark, source)
-    return attribution.session_friction_attribution(sources.read(SESSIONS), sources.read(UX_EVENTS))
+    return attribution.session_friction_attribution(*sources.read_all([SESSIONS, UX_EVENTS]))
 
 
 def ticket_preceding_friction(spark: SparkSession, source: Source) -> DataFrame:
     """Each UX ticket with the friction event and funnel that came just before it."""
     sources = open_sources(spark, source)
-    return attribution.ticket_preceding_friction(sources.read(TICKETS), sources.read(UX_EVENTS))
+    return attribution.ticket_preceding_friction(*sources.read_all([TICKETS, UX_EVENTS]))

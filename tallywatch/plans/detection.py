@@ -1,8 +1,7 @@
 """Judge the last complete day: the three detectors, their single rules, and views of their alerts."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date, datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,33 +22,30 @@ from tallywatch.operators.rules import (
     standard_rule,
 )
 from tallywatch.operators.scoring import SCORE_COLUMNS, score_day
-from tallywatch.operators.series import Series
-from tallywatch.periods import DateRange, scored_day, with_baseline
+from tallywatch.periods import scored_day, with_baseline
 from tallywatch.plans.dimensions import BUSINESSES, CLIENTS
 from tallywatch.plans.subjects import raw_series, subject_of
 from tallywatch.sources.readers import Source, Sources, open_sources
 from tallywatch.sources.store import Store, Target, open_store
 
 
-def _scores(read: Callable[[Series, DateRange], DataFrame], rules: Sequence[Rule], day: date) -> DataFrame:
-    return stack(
-        score_day(read(series, with_baseline(day, longest_window(own))), own, day)
-        for series, own in by_series(rules).items()
-    )
-
-
 def raw_scores(sources: Sources, rules: Sequence[Rule], day: date) -> DataFrame:
     """One day's scores straight from the raw tables."""
-    return _scores(partial(raw_series, sources), rules, day)
 
+    def scores(own: Sequence[Rule]) -> DataFrame:
+        return score_day(raw_series(sources, own[0].series, with_baseline(day, longest_window(own))), own, day)
 
-def stored_alerts(store: Store, rules: Sequence[Rule], run_time: datetime) -> DataFrame:
-    """A run's alerts from the marts as they stand. Only the scored day and its baseline are read."""
+    return stack(side_by_side(sources.spark, scores, by_series(rules).values()))
 
-    def read(series: Series, during: DateRange) -> DataFrame:
-        return subject_of(series).stored_series(store, during)
 
-    return alerts.build_alerts(_scores(read, rules, scored_day(run_time)), rules, run_time)
+def stored_alerts(store: Store, rules: Sequence[Rule], run_time: datetime) -> DataFrame:
+    """A run's alerts from the marts as they stand. Only the scored day and its baseline are read."""
+    day = scored_day(run_time)
+    scores = stack(
+        score_day(subject_of(series).stored_series(store, with_baseline(day, longest_window(own))), own, day)
+        for series, own in by_series(rules).items()
+    )
+    return alerts.build_alerts(scores, rules, run_time)
 
 
 def detect(

@@ -93,4 +93,4 @@ def inflow_drop_exposure(spark: SparkSession, source: Source, run_time: datetime
 def business_payment_groups(spark: SparkSession, source: Source) -> DataFrame:
     """Groups of businesses that pay one another, whose turnover alerts should be reviewed together."""
     sources = open_sources(spark, source)
-    return payments.payment_groups(sources.read(TRANSACTIONS), sources.read(BUSINESSES))
+    return payments.payment_groups(*sources.read_all([TRANSACTIONS, BUSINESSES]))

@@ -29,7 +29,7 @@ def _default_cutoff(run_time: datetime) -> date:
 
 
 def _client_days(sources: Sources, during: DateRange) -> DataFrame:
-    return client_days(*(sources.read(table, during) for table in (SERVICE_EVENTS, UX_EVENTS, SESSIONS, TICKETS)))
+    return client_days(*sources.read_all([SERVICE_EVENTS, UX_EVENTS, SESSIONS, TICKETS], during))
 
 
 def tx_count_forecast(

@@ -31,7 +31,7 @@ def raw_source_audit(spark: SparkSession, source: Source) -> DataFrame:
         days = quality.load_audit(sources.read(table), table.time_column, REQUIRED_VALUES[table.name])
         return days.selectExpr(f"{literal(table.name)} AS source_table", "*")
 
-    return stack(map(audit, schemas.FACTS))
+    return stack(side_by_side(spark, audit, schemas.FACTS))
 
 
 def transaction_quarantine(spark: SparkSession, source: Source, store: Target = None) -> DataFrame:
@@ -50,8 +50,8 @@ def transaction_quarantine(spark: SparkSession, source: Source, store: Target =
 def unregistered_ids(spark: SparkSession, source: Source) -> DataFrame:
     """Ids in the facts that no registry lists, and that dashboards would show without a name."""
     sources = open_sources(spark, source)
-    facts = {table.name: sources.read(table) for table in schemas.FACTS}
-    return quality.unregistered_ids(facts, [sources.read(table) for table in schemas.REGISTRIES])
+    facts = {table.name: rows for table, rows in zip(schemas.FACTS, sources.read_all(schemas.FACTS), strict=True)}
+    return quality.unregistered_ids(facts, sources.read_all(schemas.REGISTRIES))
 
 
 def repair_late_turnover(

@@ -27,7 +27,7 @@ class Mart:
 
     def compute(self, sources: Sources, during: DateRange = ALL_TIME) -> DataFrame:
         """The mart's rows for whole periods, straight from the raw tables."""
-        return self.summarise(*(sources.read(table, during) for table in self.inputs))
+        return self.summarise(*sources.read_all(self.inputs, during))
 
     def backfill(self, sources: Sources, store: Store, during: DateRange = ALL_TIME) -> int:
         """Recompute whole periods and upsert them. Returns the number of rows recomputed."""
@@ -103,7 +103,7 @@ def raw_series(sources: Sources, series: Series, during: DateRange = ALL_TIME) -
     """A daily series straight from the raw tables, as if the marts were complete."""
     if series in (FRICTION_SERIES, FUNNEL_SERIES):
         # No metric depends on tickets, so they are not read.
-        ux_events, sessions = sources.read(UX_EVENTS, during), sources.read(SESSIONS, during)
+        ux_events, sessions = sources.read_all([UX_EVENTS, SESSIONS], during)
         if series == FUNNEL_SERIES:
             return friction.funnel_daily_health(ux_events, sessions)
         return FRICTION.roll_up(friction.join_ux_sessions(ux_events, sessions))

@@ -31,7 +31,7 @@ def client_daily_usage(spark: SparkSession, source: Source) -> DataFrame:
 def client_daily_friction(spark: SparkSession, source: Source) -> DataFrame:
     """Each client's daily friction, success rate and task duration across funnels."""
     sources = open_sources(spark, source)
-    funnel_days = friction.join_ux_sessions(sources.read(UX_EVENTS), sources.read(SESSIONS))
+    funnel_days = friction.join_ux_sessions(*sources.read_all([UX_EVENTS, SESSIONS]))
     return friction.client_daily_friction(funnel_days)
 
 
@@ -58,4 +58,4 @@ def session_profile(spark: SparkSession, source: Source) -> DataFrame:
 def friction_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Each client's all-time friction together with their session record."""
     sources = open_sources(spark, source)
-    return friction.friction_profile(sources.read(UX_EVENTS), sources.read(SESSIONS))
+    return friction.friction_profile(*sources.read_all([UX_EVENTS, SESSIONS]))

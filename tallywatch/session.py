@@ -2,14 +2,18 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tallywatch.folders import Folders
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # Results do not depend on these settings. They help with hot keys and planning time, and print times in UTC.
@@ -22,6 +26,8 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_scratch_made: ContextVar[list[str] | None] = ContextVar("scratch folders", default=None)
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Without ``master``, spark-submit chooses it."""
@@ -49,7 +55,33 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    if (made := _scratch_made.get()) is not None:
+        made.append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_removed_after(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that jobs make inside the block. Their results must be used inside too."""
+    made: list[str] = []
+    token = _scratch_made.set(made)
+    try:
+        yield
+    finally:
+        _scratch_made.reset(token)
+        for folder in made:
+            Folders(spark, folder).remove(folder)
+
+
+def write_counted(rows: DataFrame, folder: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()) -> int:
+    """Write rows as Parquet to a new folder, and count them on the way."""
+    written = Observation()
+    rows = rows.observe(written, F.expr("count(*) AS row_count"))
+    if sort_by:
+        rows = rows.sortWithinPartitions(*partition_by, *sort_by)
+    rows.write.partitionBy(*partition_by).parquet(folder)
+    return written.get["row_count"]
 
 
 class Saved(NamedTuple):
@@ -67,9 +99,8 @@ def materialize(rows: DataFrame, label: str) -> Saved:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, label)
-    written = Observation()
-    rows.observe(written, F.count("*").alias("rows")).write.parquet(folder)
-    return Saved(spark.read.schema(rows.schema).parquet(folder), written.get["rows"])
+    row_count = write_counted(rows, folder)
+    return Saved(spark.read.schema(rows.schema).parquet(folder), row_count)
 
 
 def side_by_side[Item, Result](
@@ -81,5 +112,5 @@ def side_by_side[Item, Result](
     """
     items = list(items)
     with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item) for item in items]
     return [future.result() for future in futures]

@@ -2,16 +2,21 @@
 
 import os
 from abc import ABC, abstractmethod
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallywatch.periods import ALL_TIME, DateRange
+from tallywatch.session import side_by_side
 from tallywatch.sources.schemas import SourceTable, check_schema
 
 
 class Sources(ABC):
     """The raw tables, each with exactly its declared columns."""
 
+    def __init__(self, spark: SparkSession) -> None:
+        self.spark = spark
+
     @abstractmethod
     def check(self, table: SourceTable) -> None:
         """Fail unless the table can be read and has its declared columns."""
@@ -20,12 +25,16 @@ class Sources(ABC):
     def read(self, table: SourceTable, during: DateRange = ALL_TIME) -> DataFrame:
         """The table's rows with an event time on the given days. Registries are always read whole."""
 
+    def read_all(self, tables: Iterable[SourceTable], during: DateRange = ALL_TIME) -> list[DataFrame]:
+        """Several tables, which are listed and checked at the same time."""
+        return side_by_side(self.spark, lambda table: self.read(table, during), tables)
+
 
 class ParquetSources(Sources):
     """A folder that holds each table as a file or folder named ``<table>.parquet``."""
 
     def __init__(self, spark: SparkSession, folder: str | os.PathLike) -> None:
-        self._spark = spark
+        super().__init__(spark)
         self._folder = os.fspath(folder).rstrip("/")
         self._checked: set[str] = set()
 
@@ -35,13 +44,13 @@ class ParquetSources(Sources):
 
     def read(self, table: SourceTable, during: DateRange = ALL_TIME) -> DataFrame:
         self.check(table)
-        rows = self._spark.read.schema(table.schema).parquet(self.path(table)).selectExpr(*table.schema.names)
+        rows = self.spark.read.schema(table.schema).parquet(self.path(table)).selectExpr(*table.schema.names)
         return restrict(rows, table, during)
 
     def stream(self, table: SourceTable, files_per_batch: int | None = None) -> DataFrame:
         """The table's folder as a stream that takes up new files, oldest first."""
         self.check(table)
-        reader = self._spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
+        reader = self.spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return reader.parquet(self.path(table))
@@ -49,7 +58,7 @@ class ParquetSources(Sources):
     def check(self, table: SourceTable) -> None:
         # Given a schema, Spark reads a missing column as nulls, so the files are asked for their own.
         if table.name not in self._checked:
-            check_schema(table.name, self._spark.read.parquet(self.path(table)).schema, table.schema)
+            check_schema(table.name, self.spark.read.parquet(self.path(table)).schema, table.schema)
             self._checked.add(table.name)
 
 

@@ -1,157 +1,143 @@
 """Parquet tables that can be upserted and survive a stop in mid-write.
 
 Overwriting a Parquet partition in place loses the rest of its month if the job stops at the wrong
-moment, and pulls files away from whoever is reading. So every write goes to a new folder, and an
-empty marker file, created last, makes it count::
-
-    daily_turnover/v000001-3fa2c1d9/year_month=202602/part-0.parquet
-    daily_turnover/v000001-3fa2c1d9/year_month=202603/part-0.parquet    (superseded)
-    daily_turnover/v000001-3fa2c1d9/_REPLACES
-    daily_turnover/v000002-77b0e4aa/year_month=202603/part-0.parquet
-    daily_turnover/v000002-77b0e4aa/_REPLACES
-
-A partition's rows are those of the last write that replaced it, and of later writes that appended
-to it. A run cleans up only after itself; ``superseded`` lists what earlier runs have left behind.
-Only one process may write to a table at a time.
-"""
+moment, and pulls files away from whoever is reading. So every write goes to a new folder. A small
+file, created last, lists the folders that the table consists of from then on::
+
+    daily_turnover/v000000001-3fa2c1d9/year_month=202602/part-0.parquet
+    daily_turnover/v000000001-3fa2c1d9/year_month=202603/part-0.parquet    (superseded)
+    daily_turnover/v000000002-77b0e4aa/year_month=202603/part-0.parquet
+    daily_turnover/v000000002-77b0e4aa/_folders.json
 
-from __future__ import annotations
+A run cleans up only after itself; ``superseded`` lists what earlier runs have left behind. Only one
+process may write to a table at a time.
+"""
 
 import json
 import os
 import threading
 import uuid
-from collections.abc import Collection, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager, suppress
 from dataclasses import asdict, dataclass
+from itertools import islice
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallywatch.folders import Folders
 from tallywatch.operators.frames import latest_by_key, stack
 from tallywatch.periods import ALL_TIME, DateRange
-from tallywatch.session import scratch_folder
-from tallywatch.sources.folders import Folders
+from tallywatch.session import scratch_folder, write_counted
 from tallywatch.sources.schemas import check_schema, conform
 from tallywatch.sources.tables import Table
 
-_REPLACES = "_REPLACES"
-_APPENDS = "_APPENDS"
+_FOLDER_LIST = "_folders.json"
 _SCHEMA_FILE = "_schema.json"
 
 # Replaced files stay for this many further writes, so that running queries can finish with them.
 GRACE_WRITES = 5
 
-# A partition's number. The one partition of an unpartitioned table is None.
-type Partition = int | None
+
+@dataclass(frozen=True)
+class _State:
+    """A table after a write: the name of that write, and the table's folders relative to its own."""
+
+    write: str | None = None
+    folders: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
-class _Write:
-    """A folder that one write has filled, with the folder of each partition in it."""
+class _Draft:
+    """Rows that are written, but that readers do not see yet."""
 
-    folder: str
-    partitions: dict[Partition, str]
-    marker: str | None
+    write: str
+    folders: Sequence[str]
+    row_count: int
 
 
 class StoredTable:
     """One table of a store."""
 
-    def __init__(self, spark: SparkSession, folders: Folders, path: str, table: Table) -> None:
+    def __init__(self, spark: SparkSession, files: Folders, path: str, table: Table) -> None:
         self._spark = spark
-        self._folders = folders
+        self._files = files
         self._path = path
         self._table = table
         self._writing = threading.Lock()
         self._created = False
-        self._own_writes: list[str] = []
+        self._own_writes: set[str] = set()
 
     def create(self) -> None:
         """Create the empty table if it is absent. An existing one must have the declared columns."""
         if self._created:
             return
         schema_file = f"{self._path}/{_SCHEMA_FILE}"
-        if not self._folders.exists(schema_file):
-            self._folders.write_text(schema_file, self._table.schema.json())
-        elif recorded := self._folders.read_text(schema_file):
-            check_schema(self._table.name, StructType.fromJson(json.loads(recorded)), self._table.schema)
+        if not self._files.exists(schema_file):
+            self._files.write_text(schema_file, self._table.schema.json())
+        elif recorded := _read_json(self._files, schema_file):
+            check_schema(self._table.name, StructType.fromJson(recorded), self._table.schema)
         self._created = True
 
     def read(self, during: DateRange = ALL_TIME) -> DataFrame:
         """The rows of the given days, as they are now. Only their partitions are opened."""
-        rows = self._load(self.folders(during))
+        rows = self._load(self._holding(self._state().folders, during))
         return rows if self._covers_all(during) else rows.where(self._table.dated_in(during))
 
     def folders(self, during: DateRange = ALL_TIME) -> list[str]:
         """The folders whose Parquet files hold the current rows of the given days."""
-        current = _current(self._finished_writes())
-        return _folders_of(current, self._partitions_in(current, during))
+        return [f"{self._path}/{folder}" for folder in self._holding(self._state().folders, during)]
 
     def upsert(self, rows: DataFrame) -> int:
         """Replace stored rows by key, add new keys and keep all others. Returns the size of the batch.
 
         The batch must have one row per key. Only the partitions that it touches are rewritten.
         """
-        with self._exclusive() as earlier, self._draft(rows, earlier) as (batch, row_count):
-            touched = _folders_of(_current(earlier), batch.partitions)
-            if touched:
-                merged = self._merge(self._load(touched), self._load(batch.partitions.values()))
-                with self._draft(merged, earlier) as (result, _):
-                    self._finish(result, _REPLACES, earlier)
-            elif row_count:
-                self._finish(batch, _REPLACES, earlier)
-        return row_count
+        with self._exclusive() as before, self._draft(rows, before) as batch:
+            if touched := _in_same_partitions(before.folders, batch.folders):
+                with self._draft(self._merge(self._load(touched), self._load(batch.folders)), before) as merged:
+                    self._finish(merged, before, instead_of=touched)
+            else:
+                self._finish(batch, before)
+            return batch.row_count
 
     def append(self, rows: DataFrame) -> int:
         """Add rows without looking at the stored ones. Returns their number."""
-        with self._exclusive() as earlier:
-            return self._append(rows, earlier)
+        with self._exclusive() as before, self._draft(rows, before) as batch:
+            return self._finish(batch, before)
 
     def append_unseen(self, rows: DataFrame) -> int:
         """Add the rows whose key is not stored yet, and return their number. Nulls equal nulls.
 
         The batch must have one row per key. Stored rows never change, so repeating a batch is harmless.
         """
-        with self._exclusive() as earlier, self._draft(rows, earlier) as (batch, row_count):
-            touched = _folders_of(_current(earlier), batch.partitions)
-            if touched:
-                unseen = self._unseen(self._load(touched), self._load(batch.partitions.values()))
-                return self._append(unseen, earlier)
-            if row_count:
-                self._finish(batch, _APPENDS, earlier)
-        return row_count
+        with self._exclusive() as before, self._draft(rows, before) as batch:
+            if touched := _in_same_partitions(before.folders, batch.folders):
+                with self._draft(self._unseen(self._load(touched), self._load(batch.folders)), before) as unseen:
+                    return self._finish(unseen, before)
+            return self._finish(batch, before)
 
     def replace(self, rows: DataFrame, during: DateRange = ALL_TIME) -> None:
         """Make ``rows`` the whole content of the given days, so that stored rows it lacks disappear."""
-        with self._exclusive() as earlier:
-            current = _current(earlier)
-            covered = self._partitions_in(current, during)
+        with self._exclusive() as before:
+            covered = self._holding(before.folders, during)
             if not self._covers_all(during):
                 inside = self._table.dated_in(during)
-                kept = self._load(_folders_of(current, covered)).where(f"NOT {inside}")
-                rows = stack([rows.where(inside), kept])
-            with self._draft(rows, earlier) as (result, row_count):
-                for emptied in set(covered) - set(result.partitions):
-                    self._folders.make(self._partition_folder(result.folder, emptied))
-                if row_count or covered:
-                    self._finish(result, _REPLACES, earlier)
-
-    def superseded(self, grace_writes: int = GRACE_WRITES) -> list[str]:
-        """Folders that no reader has been sent to since before the last ``grace_writes`` writes."""
-        writes = self._writes()
-        finished = [write for write in writes if write.marker]
-        settled = finished[: max(len(finished) - grace_writes, 0)]
-        if not settled:
-            return []
-        current = _current(settled)
-        needed = set(_folders_of(current, current))
-        unused = []
-        for write in writes[: writes.index(settled[-1])]:
-            replaced = [folder for folder in write.partitions.values() if folder not in needed]
-            unused += [write.folder] if len(replaced) == len(write.partitions) else replaced
-        return unused
+                rows = stack([rows.where(inside), self._load(covered).where(f"NOT {inside}")])
+            with self._draft(rows, before) as replacement:
+                self._finish(replacement, before, instead_of=covered)
+
+    def compact(self, during: DateRange = ALL_TIME) -> None:
+        """Rewrite the partitions of the given days into as few files as their size allows."""
+        with self._exclusive() as before:
+            covered = self._holding(before.folders, during)
+            with self._draft(self._load(covered).hint("rebalance"), before) as compacted:
+                self._finish(compacted, before, instead_of=covered)
+
+    def superseded(self) -> list[str]:
+        """The folders that no reader has been sent to since before the last ``GRACE_WRITES`` writes."""
+        return [f"{self._path}/{folder}" for folder in self._superseded(self._writes())]
 
     def _merge(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
         both = stack([stored.selectExpr("*", "false AS incoming"), batch.selectExpr("*", "true AS incoming")])
@@ -159,145 +145,145 @@ class StoredTable:
         return latest_by_key(both, self._table.key, *version, "incoming")
 
     def _unseen(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
-        # Asking which stored rows the batch repeats lets Spark scan the large side without shuffling it.
+        # Asking which stored rows a small batch repeats lets Spark scan the large side without shuffling it.
         same_key = F.expr(" AND ".join(f"stored.`{name}` <=> batch.`{name}`" for name in self._table.key))
         repeated = stored.alias("stored").join(batch.alias("batch"), same_key, "left_semi")
         return batch.alias("batch").join(repeated, same_key, "left_anti")
 
-    def _append(self, rows: DataFrame, earlier: Sequence[_Write]) -> int:
-        with self._draft(rows, earlier) as (result, row_count):
-            if row_count:
-                self._finish(result, _APPENDS, earlier)
-        return row_count
-
     @contextmanager
-    def _exclusive(self) -> Iterator[list[_Write]]:
-        """Keep this process's other threads from writing, and give the writes to build on."""
+    def _exclusive(self) -> Iterator[_State]:
+        """Keep this process's other threads from writing, and give the state to build on."""
         with self._writing:
             self.create()
-            yield self._finished_writes()
+            yield self._state()
 
     @contextmanager
-    def _draft(self, rows: DataFrame, earlier: Sequence[_Write]) -> Iterator[tuple[_Write, int]]:
-        """Write rows to a new folder that readers ignore, and remove it again unless it gets finished."""
-        number = _number(earlier[-1]) + 1 if earlier else 1
-        folder = f"{self._path}/v{number:09d}-{uuid.uuid4().hex[:12]}"
+    def _draft(self, rows: DataFrame, before: _State) -> Iterator[_Draft]:
+        """Write rows to a new folder, and remove it again unless the write gets finished."""
+        number = int(before.write[1:].partition("-")[0]) + 1 if before.write else 1
+        write = f"v{number:09d}-{uuid.uuid4().hex[:12]}"
         try:
-            row_count = self._save(rows, folder)
-            yield (self._inspect(folder) if row_count else _Write(folder, {}, None)), row_count
+            row_count = self._save(rows, f"{self._path}/{write}")
+            yield _Draft(write, self._folders_in(write) if row_count else [], row_count)
         finally:
-            if folder not in self._own_writes:
-                self._folders.remove(folder)
+            if write not in self._own_writes:
+                self._files.remove(f"{self._path}/{write}")
 
     def _save(self, rows: DataFrame, folder: str) -> int:
         table = self._table
         rows = conform(rows, table.name, table.schema)
         partition_by = []
         if table.dated_by:
-            partition_by = [table.partitioning.value]
-            rows = rows.selectExpr("*", table.partition())
-        written = Observation()
-        rows = rows.observe(written, F.count("*").alias("rows"))
-        if table.key:
-            # Sorted files let a reader who asks for one entity skip most of their pages.
-            rows = rows.sortWithinPartitions(*partition_by, *table.key)
-        rows.write.partitionBy(*partition_by).parquet(folder)
-        return written.get["rows"]
-
-    def _finish(self, write: _Write, marker: str, earlier: Sequence[_Write]) -> None:
-        if {other.folder for other in self._finished_writes()} - {known.folder for known in earlier}:
+            rows, partition_by = rows.selectExpr("*", table.partition()), [table.partitioning.value]
+        # Sorted files let a reader who asks for one entity skip most of their pages.
+        return write_counted(rows, folder, partition_by, sort_by=table.key)
+
+    def _finish(self, draft: _Draft, before: _State, instead_of: Sequence[str] = ()) -> int:
+        """Make a draft part of the table, unless that changes nothing. Returns the number of its rows."""
+        if not draft.folders and not instead_of:
+            return 0
+        if self._state().write != before.write:
             raise RuntimeError(f"Another process has written to {self._path} meanwhile. Run the job again.")
-        self._own_writes.append(write.folder)
-        self._folders.write_text(f"{write.folder}/{marker}", "")
+        self._own_writes.add(draft.write)
+        folders = sorted({*before.folders, *draft.folders}.difference(instead_of))
+        self._files.write_text(f"{self._path}/{draft.write}/{_FOLDER_LIST}", json.dumps(folders))
         if len(self._own_writes) > GRACE_WRITES + 1:
-            for folder in self.superseded():
-                if folder.startswith(tuple(self._own_writes)):
-                    self._folders.remove(folder)
-
-    def _writes(self) -> list[_Write]:
-        names = self._folders.names_in(self._path)
-        return [self._inspect(f"{self._path}/{name}") for name in names if name.startswith("v")]
-
-    def _finished_writes(self) -> list[_Write]:
-        return [write for write in self._writes() if write.marker]
-
-    def _inspect(self, folder: str) -> _Write:
-        names = self._folders.names_in(folder)
-        prefix = f"{self._table.partitioning.value}="
-        numbers = [int(name.removeprefix(prefix)) for name in names if name.startswith(prefix)]
-        partitions = numbers if self._table.dated_by else [None]
-        marker = next((name for name in names if name in (_REPLACES, _APPENDS)), None)
-        return _Write(folder, {number: self._partition_folder(folder, number) for number in partitions}, marker)
-
-    def _partition_folder(self, folder: str, partition: Partition) -> str:
-        return folder if partition is None else f"{folder}/{self._table.partitioning.value}={partition}"
+            for folder in self._superseded(sorted(self._own_writes)):
+                self._files.remove(f"{self._path}/{folder}")
+                self._own_writes.discard(folder)
+        return draft.row_count
+
+    def _superseded(self, writes: Sequence[str]) -> Iterator[str]:
+        recent = list(islice(self._states(), GRACE_WRITES + 1))
+        needed = {folder for state in recent for folder in state.folders}
+        for write in writes:
+            if recent and write < recent[-1].write:
+                folders = self._folders_in(write)
+                yield from [write] if needed.isdisjoint(folders) else sorted(set(folders) - needed)
+
+    def _writes(self) -> list[str]:
+        return [name for name in self._files.names_in(self._path) if name.startswith("v")]
+
+    def _states(self) -> Iterator[_State]:
+        """The states after each finished write, the latest first."""
+        for write in reversed(self._writes()):
+            if (folders := _read_json(self._files, f"{self._path}/{write}/{_FOLDER_LIST}")) is not None:
+                yield _State(write, folders)
+
+    def _state(self) -> _State:
+        return next(self._states(), _State())
+
+    def _folders_in(self, write: str) -> list[str]:
+        if not self._table.dated_by:
+            return [write]
+        return [f"{write}/{name}" for name in self._files.names_in(f"{self._path}/{write}") if "=" in name]
 
     def _covers_all(self, during: DateRange) -> bool:
         return during == ALL_TIME or self._table.dated_by is None
 
-    def _partitions_in(self, partitions: Collection[Partition], during: DateRange) -> list[Partition]:
+    def _holding(self, folders: Sequence[str], during: DateRange) -> Sequence[str]:
         if self._covers_all(during):
-            return list(partitions)
-        return [number for number in partitions if self._table.partitioning.overlaps(number, during)]
+            return folders
+        return [folder for folder in folders if self._table.partitioning.overlaps(int(_partition(folder)), during)]
 
-    def _load(self, folders: Collection[str]) -> DataFrame:
+    def _load(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
             nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in self._table.schema)
             return self._spark.range(0).selectExpr(*nulls).limit(0)
-        return self._spark.read.schema(self._table.schema).parquet(*folders)
+        return self._spark.read.schema(self._table.schema).parquet(*(f"{self._path}/{folder}" for folder in folders))
 
 
-def _number(write: _Write) -> int:
-    return int(write.folder.rpartition("/v")[2].partition("-")[0])
+def _partition(folder: str) -> str:
+    """The number in a partition folder's name. It is empty in a table without partitions."""
+    return folder.partition("=")[2]
 
 
-def _current(writes: Sequence[_Write]) -> dict[Partition, list[str]]:
-    """The folders that hold each partition's rows after the given finished writes."""
-    current: dict[Partition, list[str]] = {}
-    for write in writes:
-        for partition, folder in write.partitions.items():
-            if write.marker == _REPLACES:
-                current[partition] = []
-            current.setdefault(partition, []).append(folder)
-    return current
+def _in_same_partitions(folders: Sequence[str], others: Sequence[str]) -> list[str]:
+    partitions = set(map(_partition, others))
+    return [folder for folder in folders if _partition(folder) in partitions]
 
 
-def _folders_of(current: dict[Partition, list[str]], partitions: Collection[Partition]) -> list[str]:
-    return [folder for partition in partitions for folder in current.get(partition, [])]
+def _read_json(files: Folders, path: str) -> list | dict | None:
+    """A small file's content, or ``None`` if it is absent or its writer was stopped halfway."""
+    if files.exists(path):
+        with suppress(json.JSONDecodeError):
+            return json.loads(files.read_text(path))
+    return None
 
 
 class Store:
-    """A folder with one subfolder per kept table."""
+    """A folder with one subfolder per kept table, the progress of streams and the fitted models."""
 
     def __init__(self, spark: SparkSession, root: str | os.PathLike) -> None:
         self.spark = spark
         self.root = os.fspath(root).rstrip("/")
-        self._folders = Folders(spark, self.root)
+        self._files = Folders(spark, self.root)
         self._tables: dict[str, StoredTable] = {}
 
     def __getitem__(self, table: Table) -> StoredTable:
-        opened = StoredTable(self.spark, self._folders, f"{self.root}/{table.name}", table)
+        opened = StoredTable(self.spark, self._files, f"{self.root}/{table.name}", table)
         return self._tables.setdefault(table.name, opened)
 
     def progress_folder(self, stream: str) -> str:
         """Where a stream saves its progress. It lies with the tables, as the two must stay in step."""
-        return f"{self.root}/_progress/{stream}"
+        return f"{self.root}/progress/{stream}"
 
     def new_model_folder(self, model: str) -> str:
         """A path for the next fit of a model. Fits are numbered, and earlier ones are kept."""
-        fits = f"{self.root}/_models/{model}"
-        numbers = [int(name) for name in self._folders.names_in(fits) if name.isdigit()]
+        fits = f"{self.root}/models/{model}"
+        numbers = [int(name) for name in self._files.names_in(fits) if name.isdigit()]
         return f"{fits}/{max(numbers, default=0) + 1:06d}"
 
     def save_parameters(self, model: str, parameters: object) -> None:
         """Keep a fitted model that is a dataclass of a few numbers, as JSON."""
-        self._folders.write_text(f"{self.new_model_folder(model)}/parameters.json", json.dumps(asdict(parameters)))
+        self._files.write_text(f"{self.new_model_folder(model)}/parameters.json", json.dumps(asdict(parameters)))
 
     def load_parameters[Model](self, model: str, kind: type[Model]) -> Model:
         """The latest fit that ``save_parameters`` has kept."""
-        fits = f"{self.root}/_models/{model}"
-        for name in reversed(self._folders.names_in(fits)):
-            return kind(**json.loads(self._folders.read_text(f"{fits}/{name}/parameters.json")))
+        fits = f"{self.root}/models/{model}"
+        for name in reversed(self._files.names_in(fits)):
+            if (parameters := _read_json(self._files, f"{fits}/{name}/parameters.json")) is not None:
+                return kind(**parameters)
         raise FileNotFoundError(f"The model {model} has not been fitted in {self.root}.")
 
 

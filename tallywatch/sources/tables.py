@@ -315,3 +315,25 @@ DISTINCT_TRANSACTIONS = Table(
     key=tuple(_TRANSACTION_RECORD.names),
     dated_by="operation_time",
 )
+
+ALL_TABLES = (
+    *CORE_TABLES,
+    ALERT_HISTORY,
+    BUSINESS_HISTORY,
+    COUNTERPARTY_SKETCHES,
+    TX_COUNT_MODEL,
+    DAILY_UX_TICKETS,
+    FRICTION_BURSTS,
+    OPEN_FRICTION_RUNS,
+    ACCEPTED_TRANSACTIONS,
+    QUARANTINED_TRANSACTIONS,
+    DISTINCT_TRANSACTIONS,
+)
+
+
+def table_named(name: str) -> Table:
+    """The kept table with this name."""
+    by_name = {table.name: table for table in ALL_TABLES}
+    if name not in by_name:
+        raise ValueError(f"Unknown table {name!r}; use one of {sorted(by_name)}.")
+    return by_name[name]

@@ -46,7 +46,11 @@ def stream_marts(
 
 
 def stream_dimensions(
-    spark: SparkSession, source: Inbox, store: Target, every_seconds: int | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    source: Inbox,
+    store: Target,
+    every_seconds: int | None = None,
+    files_per_batch: int | None = None,
 ) -> None:
     """Keep the business and client dimensions current from arriving reads of their registries."""
     inbox, store, pace = ParquetSources(spark, source), open_store(spark, store), Pace(every_seconds)
@@ -55,7 +59,11 @@ def stream_dimensions(
 
 
 def stream_distinct_transactions(
-    spark: SparkSession, source: Inbox, store: Target, every_seconds: int | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    source: Inbox,
+    store: Target,
+    every_seconds: int | None = None,
+    files_per_batch: int | None = None,
 ) -> None:
     """Keep a table in which each transaction record stands once, however often it is delivered."""
     transactions = ParquetSources(spark, source).stream(TRANSACTIONS, files_per_batch)
@@ -63,7 +71,11 @@ def stream_distinct_transactions(
 
 
 def stream_bursts(
-    spark: SparkSession, source: Inbox, store: Target, every_seconds: int | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    source: Inbox,
+    store: Target,
+    every_seconds: int | None = None,
+    files_per_batch: int | None = None,
 ) -> None:
     """Keep a table of the bursts of friction events that show a client struggling right now."""
     ux_events = ParquetSources(spark, source).stream(UX_EVENTS, files_per_batch)

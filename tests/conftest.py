@@ -52,3 +52,8 @@ def odd(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory):
     return deliver(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["sample", "odd"])
+def any_data(request):
+    return request.getfixturevalue(request.param)

@@ -78,7 +78,8 @@ def odd_tables(seed=1):
         )
 
     def ticket(time):
-        return builders.ticket(time, client_id=often_first([*clients, "silent"]), is_ux_related=one_of(1, 1, 0, 2, None))
+        client = often_first([*clients, "silent"])
+        return builders.ticket(time, client_id=client, is_ux_related=one_of(1, 1, 0, 2, None))
 
     def registry_and_archive(entry, ids, attributes):
         def draw_entry(entity):

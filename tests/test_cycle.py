@@ -64,7 +64,8 @@ def test_a_cycle_logs_each_anomaly_once(spark, bank, store):
         "alerts": ("ok", 3),
     }
     types, severities = ("turnover_anomaly", "service_usage_drop", "ux_friction_spike"), ("critical", "low", "high")
-    assert report.alert_counts == {("anomaly_type", name): 1 for name in types} | {("severity", name): 1 for name in severities}
+    labels = [("anomaly_type", name) for name in types] + [("severity", name) for name in severities]
+    assert report.alert_counts == dict.fromkeys(labels, 1)
 
     before = [values_of(store[table].read()) for table in tables.CORE_TABLES]
     assert outcomes(run_cycle(spark, bank, store.root, LATER))["alerts"] == ("ok", 0)
@@ -116,7 +117,8 @@ def test_a_sync_fills_in_defaults_replaces_whole_rows_and_deletes_nothing(spark,
         dimensions.dimension_sync(spark, deliver(tmp_path / str(len(funnels)), funnel_definitions=funnels), store, time)
         return values_of(store[tables.DIM_FUNNELS].read())
 
-    bare, full = {"funnel_id": "f1", "funnel_name": "Join"}, {"funnel_id": "f2", "funnel_name": "Pay", "target_event": "paid"}
+    bare = {"funnel_id": "f1", "funnel_name": "Join"}
+    full = {"funnel_id": "f2", "funnel_name": "Pay", "target_event": "paid"}
     sync(RUN_TIME, bare, full)
     expected = [("f1", "Join", NO_ID, "", 0, 0, RUN_TIME), ("f2", "Send", NO_ID, "", 0, 1, LATER)]
     assert sync(LATER, {"funnel_id": "f2", "funnel_name": "Send", "is_active": True}) == expected

@@ -126,7 +126,8 @@ def test_rules_come_from_a_file(spark, inbox, tmp_path):
     file = tmp_path / "rules.json"
     file.write_text(json.dumps([{"metric": "inflow_sum", "side": "spike", "window_days": 2, "min_days": 2}]))
     source = deliver(inbox, bank_transactions=inflows(ending_yesterday(500, 8, 12, 14)))
-    assert values_of(alert_history.custom_rule_alerts(spark, source, file, RUN), "date", "baseline_mean") == [(SCORED, 10)]
+    alerts = alert_history.custom_rule_alerts(spark, source, file, RUN)
+    assert values_of(alerts, "date", "baseline_mean") == [(SCORED, 10)]
 
 
 @pytest.mark.parametrize(

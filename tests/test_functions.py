@@ -76,13 +76,15 @@ def test_a_large_constant_has_no_deviation_however_it_is_partitioned(spark):
 
 
 def test_noise_does_not_keep_a_score_from_its_threshold(spark):
-    scores = [numbers.z_score("0.7D", "0.5D", "0.1D"), numbers.z_score("1D", "0D", "1e-10"), numbers.z_score("double('NaN')", "0D", "1D")]
+    cases = [("0.7D", "0.5D", "0.1D"), ("1D", "0D", "1e-10"), ("double('NaN')", "0D", "1D")]
+    scores = [numbers.z_score(*case) for case in cases]
     assert evaluate(spark, *scores) == [2.0, None, None]
 
 
 def test_utc_dates_on_both_sides_of_midnight_and_of_1970(spark):
     times = ["2026-03-31 23:59:59.999999", "2026-04-01", "1969-12-31 23:59:59.5"]
-    assert evaluate(spark, *(dates.utc_date(literal(at(time))) for time in times)) == [at(time).date() for time in times]
+    found = evaluate(spark, *(dates.utc_date(literal(at(time))) for time in times))
+    assert found == [at(time).date() for time in times]
 
 
 def test_a_day_mask_counts_the_longest_span_exactly(spark):
@@ -98,7 +100,8 @@ def test_numbers_in_messages(spark):
 
 
 def test_stable_ids_are_uuids_that_tell_their_parts_apart(spark):
-    first, again, other = evaluate(spark, *(text.stable_uuid(*parts) for parts in [("'a'", "'bc'")] * 2 + [("'ab'", "'c'")]))
+    cases = [("'a'", "'bc'"), ("'a'", "'bc'"), ("'ab'", "'c'")]
+    first, again, other = evaluate(spark, *(text.stable_uuid(*parts) for parts in cases))
     assert first == again != other
     assert (str(uuid.UUID(first)), uuid.UUID(first).version) == (first, 3)
 

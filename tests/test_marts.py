@@ -23,7 +23,7 @@ def test_turnover(spark, inbox, store):
         transaction("2024-02-14 09:00", amount=100, balance_after=1100),
         transaction("2024-02-14 10:00", amount=50, counterparty_id="p2", balance_after=1150),
         transaction(
-            "2024-02-14 11:00", amount=30, direction=OUTFLOW, counterparty_id=None, is_cash_withdrawal=1, balance_after=1120
+            THE_14TH, amount=30, direction=OUTFLOW, counterparty_id=None, is_cash_withdrawal=1, balance_after=1120
         ),
         transaction("2024-02-14 12:00", amount=20, direction="other", balance_after=1100),
         transaction("2024-02-14 13:00", amount=999, status="failed", counterparty_id="p9"),
@@ -89,7 +89,8 @@ def test_a_refresh_takes_late_rows_only_into_open_periods(spark, inbox, store):
     for _ in range(2):
         daily = marts.refresh_turnover(spark, source, store, RUN)
         assert [count for _, count in values_of(daily, "date", "tx_count")] == [1, 1, 2, 1]
-        assert [count for _, count in values_of(store[tables.MONTHLY_TURNOVER].read(), "month", "tx_count")] == [1, 4, 1]
+        monthly = store[tables.MONTHLY_TURNOVER].read()
+        assert [count for _, count in values_of(monthly, "month", "tx_count")] == [1, 4, 1]
 
 
 def test_a_backfill_of_some_days_recomputes_their_whole_months(spark, inbox, store):

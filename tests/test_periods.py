@@ -31,7 +31,8 @@ def test_the_scored_day_follows_utc():
 
 def test_widening_keeps_open_ends_open():
     assert ALL_TIME.with_history(30).whole_months() == ALL_TIME
-    assert DateRange(date(2024, 1, 9), date(2024, 2, 3)).whole_months() == DateRange(date(2024, 1, 1), date(2024, 2, 29))
+    widened = DateRange(date(2024, 1, 9), date(2024, 2, 3)).whole_months()
+    assert widened == DateRange(date(2024, 1, 1), date(2024, 2, 29))
 
 
 def test_a_split_leaves_no_gap_and_no_empty_part():

@@ -1,6 +1,7 @@
 """Reading raw tables with their declared schemas, and the shared scratch folder."""
 
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow as pa
@@ -8,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallywatch.periods import DateRange
-from tallywatch.session import materialize, shared_folder
+from tallywatch.session import materialize, scratch_removed_after, shared_folder, side_by_side
 from tallywatch.sources.readers import ParquetSources
 from tallywatch.sources.schemas import TICKETS, TRANSACTIONS, SchemaError
 from tests.builders import arrow_table, deliver, ticket, transaction
@@ -48,6 +49,17 @@ def test_intermediate_rows_go_to_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in file for file in saved.rows.inputFiles())
 
 
+def test_only_scratch_made_inside_the_block_is_removed(spark):
+    def saved_file(label):
+        return Path(materialize(spark.range(1), label).rows.inputFiles()[0].removeprefix("file:"))
+
+    earlier = saved_file("earlier")
+    with scratch_removed_after(spark):
+        inside = side_by_side(spark, saved_file, ["one", "other"])
+        assert all(file.exists() for file in inside)
+    assert earlier.exists() and not any(file.exists() for file in inside)
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

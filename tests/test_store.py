@@ -6,9 +6,9 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
+from tallywatch.folders import Folders
 from tallywatch.periods import DateRange
 from tallywatch.session import side_by_side
-from tallywatch.sources.folders import Folders
 from tallywatch.sources.schemas import BIGINT, DATE, TEXT, SchemaError, columns
 from tallywatch.sources.store import GRACE_WRITES, Store
 from tallywatch.sources.tables import Partitioning, Table
@@ -90,6 +90,15 @@ def test_an_upsert_sees_appended_rows(counts, batch):
     assert values_of(counts.read()) == [*STORED, (FEB_14, "b", 3), (FEB_14, "c", 2)]
 
 
+def test_compacting_keeps_the_rows_in_fewer_files(counts, batch):
+    for name in "bcd":
+        counts.append(batch((FEB_14, name, 2)))
+    before = values_of(counts.read())
+    counts.compact(DateRange(FEB_14))
+    assert values_of(counts.read()) == before
+    assert len(counts.read(DateRange(FEB_1)).inputFiles()) == 1
+
+
 def test_replacing_days_can_empty_a_whole_month(counts, batch):
     counts.replace(batch((FEB_1, "b", 2), (MAR_1, "outside", 2)), DateRange(last=FEB_1))
     assert values_of(counts.read()) == [(FEB_1, "b", 2), STORED[2]]
@@ -114,13 +123,18 @@ def test_a_failed_task_leaves_no_trace(spark, store, counts):
     assert [file for file in files_in(store) if file.is_file()] == [file for file in before if file.is_file()]
 
 
-def test_a_process_that_dies_before_the_marker_loses_and_doubles_nothing(spark, store, counts, batch, monkeypatch):
-    def die(*_):
+@pytest.mark.parametrize("characters_written", [None, 0, 20])
+def test_a_process_that_dies_in_mid_write_loses_and_doubles_nothing(
+    spark, store, counts, batch, monkeypatch, characters_written
+):
+    def die(_, path, text):
+        if characters_written is not None:
+            Path(path).write_text(text[:characters_written])
         raise KeyboardInterrupt
 
     with monkeypatch.context() as crash, pytest.raises(KeyboardInterrupt):
         crash.setattr(Folders, "write_text", die)
-        crash.setattr(Folders, "remove", die)
+        crash.setattr(Folders, "remove", lambda *_: None)
         counts.upsert(batch((FEB_14, "a", 2)))
 
     restarted = Store(spark, store.root)[COUNTS]
