@@ -54,7 +54,7 @@ _JOB_MODULES = (
 )
 
 _HELP = {
-    "source": "a folder of <table>.parquet, or a JSON file that describes the live databases",
+    "source": "a folder of <table>.parquet, catalog:<database>, or a JSON file that describes the live databases",
     "store": "the folder of the kept tables",
     "run_time": "the time to report for, in ISO format and UTC unless it names a zone (default: now)",
     "rules": "a JSON file of alert rules",

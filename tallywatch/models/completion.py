@@ -11,6 +11,7 @@ from tallywatch.functions.dates import MICROS_PER_SECOND
 from tallywatch.functions.sql import exprs, literal
 from tallywatch.functions.text import or_no_id
 from tallywatch.models.classifier import fit_classifier, with_probability
+from tallywatch.operators.attribution import per_client_moment
 from tallywatch.operators.running import totals_in_intervals
 from tallywatch.periods import ONE_DAY, DateRange, baseline_window
 from tallywatch.session import materialize
@@ -62,11 +63,8 @@ def _with_early_friction(sessions: DataFrame, ux_events: DataFrame, during: Date
         f"unix_micros(start_time) + {OBSERVED_SECONDS * MICROS_PER_SECOND - 1} AS closes",
     )
     is_severe = f"event_type IN ({literal(UI_ERROR)}, {literal(RAGE_CLICK)})"
-    events = (
-        ux_events.where(DateRange(during.first, during.last + ONE_DAY).has_time("event_time"))
-        .groupBy(*exprs("client_id", "unix_micros(event_time) AS moment"))
-        .agg(*exprs("count(*) AS friction", f"count_if({is_severe}) AS severe_friction"))
-    )
+    nearby = ux_events.where(DateRange(during.first, during.last + ONE_DAY).has_time("event_time"))
+    events = per_client_moment(nearby, "count(*) AS friction", f"count_if({is_severe}) AS severe_friction")
     return totals_in_intervals(first_minutes, events, "client_id", ["friction", "severe_friction"])
 
 

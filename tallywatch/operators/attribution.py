@@ -14,6 +14,11 @@ HIGHEST_FRICTION_LEVEL = 5
 _FOREVER_SECONDS = 10**12
 
 
+def per_client_moment(ux_events: DataFrame, *measures: str) -> DataFrame:
+    """Measures of the events that a client had at one instant, so that copies cannot crowd a task."""
+    return ux_events.groupBy(*exprs("client_id", "unix_micros(event_time) AS moment")).agg(*exprs(*measures))
+
+
 def session_friction_attribution(sessions: DataFrame, ux_events: DataFrame) -> DataFrame:
     """Completion per funnel and amount of friction, which is the client's UX events during a session.
 
@@ -25,9 +30,7 @@ def session_friction_attribution(sessions: DataFrame, ux_events: DataFrame) -> D
     spans = sessions.groupBy(*exprs("client_id", or_no_id("funnel_id"), *ends)).agg(
         *exprs("count(*) AS sessions", f"count_if({IS_COMPLETED}) AS completed")
     )
-    events = ux_events.groupBy(*exprs("client_id", "unix_micros(event_time) AS moment")).agg(
-        *exprs("count(*) AS friction")
-    )
+    events = per_client_moment(ux_events, "count(*) AS friction")
     measures = exprs(
         "sum(sessions) AS session_count",
         "sum(completed) AS completed_sessions",
@@ -54,11 +57,8 @@ def ticket_preceding_friction(tickets: DataFrame, ux_events: DataFrame) -> DataF
         .distinct()
         .selectExpr("*", f"{closes} - {SECONDS_PER_DAY * MICROS_PER_SECOND} AS opens", f"{closes} AS closes")
     )
-    events = (
-        ux_events.groupBy(*exprs("client_id", "event_time", "ux_event_id", or_no_id("funnel_id")))
-        .agg(*exprs("count(*) AS events_24h"))
-        .selectExpr("*", "unix_micros(event_time) AS moment", "struct(event_time, ux_event_id, funnel_id) AS event")
-    )
+    last_event = f"max(struct(event_time, ux_event_id, {or_no_id('funnel_id')}))"
+    events = per_client_moment(ux_events, "count(*) AS events_24h", f"{last_event} AS event")
     return totals_in_intervals(days_before, events, "client_id", ["events_24h"], latest=["event"]).selectExpr(
         *ticket,
         "events_24h",

@@ -53,8 +53,8 @@ class Rule:
             raise ValueError(f"Unknown side {self.side!r}; use one of {[side.value for side in Side]}.")
         if not self.threshold > 0:
             raise ValueError(f"The threshold for {self.metric} must be positive, not {self.threshold}.")
-        if not 1 <= self.min_days <= self.window_days:
-            raise ValueError(f"min_days for {self.metric} must be from 1 to window_days.")
+        if not isinstance(self.window_days, int) or not 1 <= self.min_days <= self.window_days:
+            raise ValueError(f"window_days for {self.metric} must be a whole number, and min_days from 1 to it.")
         check_template(self.message, MESSAGE_FIELDS)
 
     @property
@@ -116,14 +116,11 @@ def standard_rule(metric: str) -> Rule:
 def load_rules(rules: Rules, threshold: float | None = None) -> tuple[Rule, ...]:
     """Checked rules, given as such or as a JSON file that lists the fields of each.
 
-    ``threshold`` overrides that of every rule. A metric may have only one rule, because the metric
-    is part of an alert's identity.
+    In a file, the entry ``"standard"`` stands for all standard rules. ``threshold`` overrides that of
+    every rule. A metric may have only one rule, because the metric is part of an alert's identity.
     """
     if isinstance(rules, str | os.PathLike):
-        try:
-            rules = [Rule(**fields) for fields in json.loads(Path(rules).read_text(encoding="utf-8"))]
-        except TypeError as error:
-            raise ValueError(f"{rules} is not a list of rules: {error}") from error
+        rules = _read_rules(Path(rules))
     rules = tuple(rule if threshold is None else replace(rule, threshold=threshold) for rule in rules)
     metrics = [rule.metric for rule in rules]
     if not metrics or len(set(metrics)) < len(metrics):
@@ -131,6 +128,16 @@ def load_rules(rules: Rules, threshold: float | None = None) -> tuple[Rule, ...]
     return rules
 
 
+def _read_rules(file: Path) -> list[Rule]:
+    rules: list[Rule] = []
+    try:
+        for entry in json.loads(file.read_text(encoding="utf-8")):
+            rules += STANDARD_RULES if entry == "standard" else [Rule(**entry)]
+    except TypeError as error:
+        raise ValueError(f"{file} is not a list of rules: {error}") from error
+    return rules
+
+
 def by_series(rules: Iterable[Rule]) -> dict[Series, list[Rule]]:
     """The rules that can be scored together, in one pass over each series."""
     groups: dict[Series, list[Rule]] = {}

@@ -1,7 +1,7 @@
 """Give daily marts without history some stand-in history, so that detection can begin at once.
 
-Nothing is filled unless one of these jobs is asked for. A mart with any past day is left alone, and a
-stored row is never replaced.
+Only these jobs and a first start fill anything; a regular cycle never does. A mart with any past day is
+left alone, and a stored row is never replaced.
 """
 
 from collections.abc import Callable

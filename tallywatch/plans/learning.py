@@ -22,6 +22,12 @@ from tallywatch.sources.tables import TX_COUNT_MODEL
 
 HELD_OUT_DAYS = 14
 
+# The names under which the store keeps the fits.
+LAPSE_MODEL = "client_lapse"
+COMPLETION_MODEL = "session_completion"
+PEER_MODEL = "business_peers"
+UNUSUAL_DAY_MODEL = "unusual_client_days"
+
 
 def _default_cutoff(run_time: datetime) -> date:
     """The first held-out day. Yesterday is not among them, as many of its rows are still to arrive."""
@@ -53,7 +59,7 @@ def client_lapse_scores(
     """The chance that each active client uses no service in the two weeks from the cut-off."""
     cutoff = cutoff or _default_cutoff(run_time)
     days = _client_days(open_sources(spark, source), lapse.days_needed(cutoff))
-    return lapse.lapse_scores(days, cutoff, open_store(spark, store).new_model_folder("client_lapse"))
+    return lapse.lapse_scores(days, cutoff, open_store(spark, store).new_model_folder(LAPSE_MODEL))
 
 
 def session_completion_model(
@@ -61,7 +67,7 @@ def session_completion_model(
 ) -> DataFrame:
     """The chance, one minute in, that each session from the cut-off through yesterday is completed."""
     sources, scored = open_sources(spark, source), complete_days(run_time, cutoff or _default_cutoff(run_time))
-    folder = open_store(spark, store).new_model_folder("session_completion")
+    folder = open_store(spark, store).new_model_folder(COMPLETION_MODEL)
     return completion.completion_scores(sources.read(SESSIONS), sources.read(UX_EVENTS), scored, folder)
 
 
@@ -70,9 +76,9 @@ def business_peer_clusters(
 ) -> DataFrame:
     """Peer groups of businesses with like habits, as a norm for those with little history of their own."""
     habits = materialize(peers.cash_flow_habits(open_sources(spark, source).read(TRANSACTIONS)), "habits").rows
-    model = peers.fit_peer_groups(habits, groups, seed)
-    open_store(spark, store).save_parameters("business_peers", model)
-    return model.assign(habits)
+    store = open_store(spark, store)
+    store.save_parameters(PEER_MODEL, peers.fit_peer_groups(habits, groups, seed))
+    return store.load_parameters(PEER_MODEL, peers.PeerGroups).assign(habits)
 
 
 def learned_client_anomaly_ranking(
@@ -82,5 +88,5 @@ def learned_client_anomaly_ranking(
     days = _client_days(open_sources(spark, source), complete_days(run_time))
     departures = materialize(unusual_days.departures_from_habit(days), "departures").rows
     model = unusual_days.fit_day_model(departures)
-    open_store(spark, store).save_parameters("unusual_client_days", model)
+    open_store(spark, store).save_parameters(UNUSUAL_DAY_MODEL, model)
     return rank_descending(materialize(model.score(departures), "scores").rows, [], "anomaly_score", "anomaly_rank")

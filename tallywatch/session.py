@@ -91,13 +91,14 @@ class Saved(NamedTuple):
     row_count: int
 
 
-def materialize(rows: DataFrame, label: str) -> Saved:
+def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None) -> Saved:
     """Compute rows once, write them to the shared folder and continue from the files.
 
     This cuts lineage in a way that survives a lost executor. It also tells Spark the true size of
-    the rows, so that it broadcasts them in a join exactly when they are small enough.
+    the rows, so that it broadcasts them in a join exactly when they are small enough. ``spark`` is the
+    session to continue in, if that is not the rows' own.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     folder = scratch_folder(spark, label)
     row_count = write_counted(rows, folder)
     return Saved(spark.read.schema(rows.schema).parquet(folder), row_count)
@@ -111,6 +112,8 @@ def side_by_side[Item, Result](
     Results keep the order of the items. If a job fails, its error is raised once all have ended.
     """
     items = list(items)
-    with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
+    if len(items) <= 1:
+        return list(map(job, items))
+    with ThreadPoolExecutor(max_workers=len(items)) as pool:
         futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item) for item in items]
     return [future.result() for future in futures]

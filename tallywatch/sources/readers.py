@@ -4,11 +4,19 @@ import os
 from abc import ABC, abstractmethod
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallywatch.periods import ALL_TIME, DateRange
 from tallywatch.session import side_by_side
-from tallywatch.sources.schemas import SourceTable, check_schema
+from tallywatch.sources.schemas import SourceTable, check_schema, conform
+
+# A large raw table should be partitioned by a column of this name, with the UTC date of the event time.
+# A refresh then opens only the files of its few days.
+DAY_PARTITION = "event_date"
+
+_CATALOG_PREFIX = "catalog:"
+_NO_FILES_YET = "UNABLE_TO_INFER_SCHEMA"
 
 
 class Sources(ABC):
@@ -44,8 +52,7 @@ class ParquetSources(Sources):
 
     def read(self, table: SourceTable, during: DateRange = ALL_TIME) -> DataFrame:
         self.check(table)
-        rows = self.spark.read.schema(table.schema).parquet(self.path(table)).selectExpr(*table.schema.names)
-        return restrict(rows, table, during)
+        return restrict(self.spark.read.schema(table.schema).parquet(self.path(table)), table, during)
 
     def stream(self, table: SourceTable, files_per_batch: int | None = None) -> DataFrame:
         """The table's folder as a stream that takes up new files, oldest first."""
@@ -57,21 +64,48 @@ class ParquetSources(Sources):
 
     def check(self, table: SourceTable) -> None:
         # Given a schema, Spark reads a missing column as nulls, so the files are asked for their own.
-        if table.name not in self._checked:
-            check_schema(table.name, self.spark.read.parquet(self.path(table)).schema, table.schema)
-            self._checked.add(table.name)
+        if table.name in self._checked:
+            return
+        try:
+            found = self.spark.read.parquet(self.path(table)).schema
+        except AnalysisException as error:
+            if error.getCondition() == _NO_FILES_YET:
+                return
+            raise
+        check_schema(table.name, found, table.schema)
+        self._checked.add(table.name)
+
+
+class CatalogSources(Sources):
+    """Tables in a database of the session's catalog, in any format. The catalog spares listing all files."""
+
+    def __init__(self, spark: SparkSession, database: str) -> None:
+        super().__init__(spark)
+        self._database = database
+
+    def check(self, table: SourceTable) -> None:
+        self.read(table)
+
+    def read(self, table: SourceTable, during: DateRange = ALL_TIME) -> DataFrame:
+        return restrict(self.spark.table(f"{self._database}.{table.name}"), table, during)
 
 
 type Source = Sources | str | os.PathLike
 
 
 def open_sources(spark: SparkSession, source: Source) -> Sources:
-    """The sources themselves, or those in a folder of Parquet tables."""
-    return source if isinstance(source, Sources) else ParquetSources(spark, source)
+    """The sources themselves, those of ``catalog:<database>``, or those in a folder of Parquet tables."""
+    if isinstance(source, Sources):
+        return source
+    if os.fspath(source).startswith(_CATALOG_PREFIX):
+        return CatalogSources(spark, os.fspath(source).removeprefix(_CATALOG_PREFIX))
+    return ParquetSources(spark, source)
 
 
 def restrict(rows: DataFrame, table: SourceTable, during: DateRange) -> DataFrame:
-    """The rows of a raw table with an event time on the given days."""
-    if table.time_column is None or during == ALL_TIME:
-        return rows
-    return rows.where(during.has_time(table.time_column))
+    """The declared columns of a raw table's rows with an event time on the given days."""
+    if table.time_column is not None and during != ALL_TIME:
+        if DAY_PARTITION in rows.columns:
+            rows = rows.where(during.has_date(DAY_PARTITION))
+        rows = rows.where(during.has_time(table.time_column))
+    return conform(rows, table.name, table.schema)

@@ -68,6 +68,8 @@ def _fits(found: DataType, declared: DataType) -> bool:
 
 def conform(rows: DataFrame, table: str, declared: StructType) -> DataFrame:
     """The rows with exactly the declared columns, order and types. Fails as ``check_schema`` does."""
+    if rows.schema.simpleString() == declared.simpleString():
+        return rows
     check_schema(table, rows.schema, declared)
     return rows.selectExpr(
         *(f"CAST(`{field.name}` AS {field.dataType.simpleString()}) AS `{field.name}`" for field in declared)

@@ -8,7 +8,7 @@ import pytest
 
 from tallywatch.operators.alerts import build_alerts
 from tallywatch.operators.frames import literal_rows, stack
-from tallywatch.operators.rules import FRICTION_RULES, Rule, Side, load_rules, standard_rule
+from tallywatch.operators.rules import FRICTION_RULES, STANDARD_RULES, Rule, Side, load_rules, standard_rule
 from tallywatch.operators.scoring import breaches, score_day, score_days
 from tallywatch.operators.series import FRICTION_SERIES
 from tallywatch.periods import DateRange
@@ -149,6 +149,12 @@ def test_a_wrong_rule_is_rejected(tmp_path, fields, complaint):
         load_rules(file)
 
 
+def test_a_file_can_add_to_the_standard_rules(tmp_path):
+    file = tmp_path / "rules.json"
+    file.write_text(json.dumps(["standard", {"metric": "tx_sum", "side": "drop"}]))
+    assert load_rules(file) == (*STANDARD_RULES, Rule("tx_sum", Side.DROP))
+
+
 def test_two_rules_on_one_metric_are_rejected():
     with pytest.raises(ValueError, match="at most one per metric"):
         load_rules([Rule("tx_sum", Side.DROP), Rule("tx_sum", Side.SPIKE)])

@@ -144,7 +144,7 @@ def test_peer_groups_are_tight_and_their_saved_centres_give_them_again(spark, sa
     assert (distances.argmin(axis=1) == rows.cluster_id).mean() >= 0.99
     assert distances.min(axis=1).sum() <= 0.45 * np.square(scaled.to_numpy()).sum()
 
-    saved = store.load_parameters("business_peers", peers.PeerGroups)
+    saved = store.load_parameters(learning.PEER_MODEL, peers.PeerGroups)
     assert values_of(saved.assign(clustered.drop("cluster_id"))) == values_of(clustered)
     refitted = peers.fit_peer_groups(clustered.drop("cluster_id").repartition(7), groups=5)
     assert np.allclose(refitted.centres, saved.centres)

@@ -7,12 +7,13 @@ from types import SimpleNamespace
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from tallywatch.periods import DateRange
 from tallywatch.session import materialize, scratch_removed_after, shared_folder, side_by_side
-from tallywatch.sources.readers import ParquetSources
+from tallywatch.sources.readers import DAY_PARTITION, ParquetSources, open_sources
 from tallywatch.sources.schemas import TICKETS, TRANSACTIONS, SchemaError
-from tests.builders import arrow_table, deliver, ticket, transaction
+from tests.builders import arrow_table, days_until, deliver, frame, ticket, transaction
 from tests.comparing import values_of
 
 
@@ -36,6 +37,13 @@ def test_narrower_types_extra_columns_and_partition_folders_are_fine(spark, tmp_
     assert read.toArrow().to_pylist() == declared.to_pylist()
 
 
+def test_a_folder_without_files_is_an_empty_table_but_a_missing_one_is_an_error(spark, tmp_path):
+    (tmp_path / "support_tickets.parquet").mkdir()
+    assert ParquetSources(spark, tmp_path).read(TICKETS).isEmpty()
+    with pytest.raises(AnalysisException, match="bank_transactions"):
+        ParquetSources(spark, tmp_path).read(TRANSACTIONS)
+
+
 def test_a_range_of_days_ends_just_before_midnight(spark, inbox):
     times = ["2026-03-31 23:59:59.999999", "2026-04-01", "2026-04-01 23:59:59.999999", "2026-04-02"]
     source = deliver(inbox, support_tickets=[ticket(time, ticket_id=number) for number, time in enumerate(times)])
@@ -43,6 +51,20 @@ def test_a_range_of_days_ends_just_before_midnight(spark, inbox):
     assert values_of(ParquetSources(spark, source).read(TICKETS, DateRange(day, day)), "ticket_id") == [(1,), (2,)]
 
 
+@pytest.mark.parametrize("through", ["folder", "catalog"])
+def test_a_table_partitioned_by_day_opens_only_the_days_asked_for(spark, tmp_path, through):
+    days, folder = days_until("2026-04-01", 3), tmp_path / "support_tickets.parquet"
+    rows = frame(spark, TICKETS, map(ticket, days)).selectExpr("*", f"date(created_at) AS {DAY_PARTITION}")
+    spark.sql(f"CREATE DATABASE raw_{through} LOCATION '{tmp_path}/database'")
+    rows.write.partitionBy(DAY_PARTITION).option("path", str(folder)).saveAsTable(f"raw_{through}.support_tickets")
+    # A deliberately corrupt file, made up for this test, which fails any read of its day.
+    (folder / f"{DAY_PARTITION}={days[1]}" / "corrupt.parquet").write_text("not Parquet")
+
+    sources = open_sources(spark, "catalog:raw_catalog" if through == "catalog" else tmp_path)
+    read = sources.read(TICKETS, DateRange(days[2]))
+    assert read.schema == TICKETS.schema and len(read.collect()) == 1
+
+
 def test_intermediate_rows_go_to_the_shared_folder(spark):
     saved = materialize(spark.range(5), "numbers")
     assert saved.row_count == saved.rows.count() == 5

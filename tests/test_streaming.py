@@ -100,7 +100,8 @@ def test_a_day_accepts_rows_for_48_hours_and_its_state_is_dropped_later(inbox, s
         (date(2026, 3, 3), 1, 1),
         (date(2026, 3, 20), 2, 1),
     ]
-    assert sorted(state.numRowsTotal for state in query.lastProgress.stateOperators) == [1, 2]
+    # Only the last day and its one counterparty are left.
+    assert [state.numRowsTotal for state in query.lastProgress.stateOperators] == [1, 1]
 
 
 def test_a_batch_that_is_repeated_after_a_crash_counts_once(inbox, store, take_up, crash_after):
