@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 from tallywatch.operators.frames import literal_rows, stack
 
-REGULARISATION = 1e-3
+# Coefficients are pulled towards zero about as strongly as so many examples could pull them, which
+# matters only while examples are few. The least pull keeps the fit stable where features are alike.
+PRIOR_EXAMPLES = 10
+LEAST_REGULARISATION = 1e-3
 
 # Sums differ in their last bits with the order of the tasks. So many places of a score do not.
 PROBABILITY_PLACES = 6
@@ -28,9 +31,10 @@ def fit_classifier(examples: DataFrame, features: Mapping[str, str], label: str,
         "label double, weight double, values array<double>",
     )
     training = stack([labelled, prior]).select("label", "weight", array_to_vector("values").alias("features"))
-    regression = GeneralizedLinearRegression(family="binomial", weightCol="weight", regParam=REGULARISATION, tol=1e-4)
     try:
-        regression.fit(training.persist()).save(folder)
+        pull = max(PRIOR_EXAMPLES / training.persist().count(), LEAST_REGULARISATION)
+        regression = GeneralizedLinearRegression(family="binomial", weightCol="weight", regParam=pull, tol=1e-4)
+        regression.fit(training).save(folder)
     finally:
         training.unpersist()
 
