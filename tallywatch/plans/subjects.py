@@ -31,7 +31,7 @@ class Mart:
 
     def backfill(self, sources: Sources, store: Store, during: DateRange = ALL_TIME) -> int:
         """Recompute whole periods and upsert them. Returns the number of rows recomputed."""
-        return store[self.table].upsert(self.compute(sources, during))
+        return store[self.table].upsert(self.compute(sources, during), during)
 
     def refresh(self, sources: Sources, store: Store, run_time: datetime | date) -> int:
         """Recompute the periods that are still open to late rows, and leave older ones alone."""
@@ -54,9 +54,10 @@ class Subject:
         """The subject's marts, the daily one first."""
         return (self.daily, self.monthly) if self.monthly else (self.daily,)
 
-    def refresh(self, sources: Sources, store: Store, run_time: datetime | date) -> int:
-        """Refresh all of the subject's marts. Returns the number of rows recomputed."""
-        return sum(side_by_side(store.spark, lambda mart: mart.refresh(sources, store, run_time), self.marts))
+    def refresh(self, sources: Sources, store: Store, run_time: datetime | date, monthly: bool = True) -> int:
+        """Refresh the subject's marts, or only the daily one. Returns the number of rows recomputed."""
+        marts = self.marts if monthly else [self.daily]
+        return sum(side_by_side(store.spark, lambda mart: mart.refresh(sources, store, run_time), marts))
 
     def stored_series(self, store: Store, during: DateRange) -> DataFrame:
         """The daily series, from only the given days of the stored mart."""

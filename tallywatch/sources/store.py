@@ -82,22 +82,24 @@ class StoredTable:
 
     def read(self, during: DateRange = ALL_TIME) -> DataFrame:
         """The rows of the given days, as they are now. Only their partitions are opened."""
-        rows = self._load(self._holding(self._state().folders, during))
-        return rows if self._covers_all(during) else rows.where(self._table.dated_in(during))
+        return self._inside(self._load(self._holding(self._state().folders, during)), during)
 
     def folders(self, during: DateRange = ALL_TIME) -> list[str]:
         """The folders whose Parquet files hold the current rows of the given days."""
         return [f"{self._path}/{folder}" for folder in self._holding(self._state().folders, during)]
 
-    def upsert(self, rows: DataFrame) -> int:
+    def upsert(self, rows: DataFrame, during: DateRange = ALL_TIME) -> int:
         """Replace stored rows by key, add new keys and keep all others. Returns the size of the batch.
 
-        The batch must have one row per key. Only the partitions that it touches are rewritten.
+        The batch must have one row per key. Only the partitions that it touches are rewritten. Only its
+        rows of the given days count, so stored rows of other days are copied without being compared.
         """
-        with self._exclusive() as before, self._draft(rows, before) as batch:
+        with self._exclusive() as before, self._draft(self._inside(rows, during), before) as batch:
             if touched := _in_same_partitions(before.folders, batch.folders):
-                with self._draft(self._merge(self._load(touched), self._load(batch.folders)), before) as merged:
-                    self._finish(merged, before, instead_of=touched)
+                stored = self._load(touched)
+                merged = self._merge(self._inside(stored, during), self._load(batch.folders))
+                with self._draft(self._with_other_days(merged, stored, during), before) as partitions:
+                    self._finish(partitions, before, instead_of=touched)
             else:
                 self._finish(batch, before)
             return batch.row_count
@@ -122,9 +124,7 @@ class StoredTable:
         """Make ``rows`` the whole content of the given days, so that stored rows it lacks disappear."""
         with self._exclusive() as before:
             covered = self._holding(before.folders, during)
-            if not self._covers_all(during):
-                inside = self._table.dated_in(during)
-                rows = stack([rows.where(inside), self._load(covered).where(f"NOT {inside}")])
+            rows = self._with_other_days(self._inside(rows, during), self._load(covered), during)
             with self._draft(rows, before) as replacement:
                 self._finish(replacement, before, instead_of=covered)
 
@@ -140,15 +140,24 @@ class StoredTable:
         return [f"{self._path}/{folder}" for folder in self._superseded(self._writes())]
 
     def _merge(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
+        if self._table.version is None:
+            return stack([self._matching(stored, batch, "left_anti"), batch])
         both = stack([stored.selectExpr("*", "false AS incoming"), batch.selectExpr("*", "true AS incoming")])
-        version = [self._table.version] if self._table.version else []
-        return latest_by_key(both, self._table.key, *version, "incoming")
+        return latest_by_key(both, self._table.key, self._table.version, "incoming")
 
     def _unseen(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
         # Asking which stored rows a small batch repeats lets Spark scan the large side without shuffling it.
-        same_key = F.expr(" AND ".join(f"stored.`{name}` <=> batch.`{name}`" for name in self._table.key))
-        repeated = stored.alias("stored").join(batch.alias("batch"), same_key, "left_semi")
-        return batch.alias("batch").join(repeated, same_key, "left_anti")
+        return self._matching(batch, self._matching(stored, batch, "left_semi"), "left_anti")
+
+    def _matching(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
+        same_key = " AND ".join(f"this.`{name}` <=> other.`{name}`" for name in self._table.key)
+        return rows.alias("this").join(others.alias("other"), F.expr(same_key), how)
+
+    def _inside(self, rows: DataFrame, during: DateRange) -> DataFrame:
+        return rows if self._covers_all(during) else rows.where(self._table.dated_in(during))
+
+    def _with_other_days(self, rows: DataFrame, stored: DataFrame, during: DateRange) -> DataFrame:
+        return rows if self._covers_all(during) else stack([rows, stored.where(f"NOT {self._table.dated_in(during)}")])
 
     @contextmanager
     def _exclusive(self) -> Iterator[_State]:

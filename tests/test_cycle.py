@@ -96,7 +96,8 @@ def test_a_restart_completes_a_stopped_cycle_and_later_data_never_changes_an_ale
     run_cycle(spark, bank, store.root)
 
     deliver(bank, bank_transactions=[transaction(DAYS[-1], amount=-8)])
-    assert outcomes(run_cycle(spark, bank, store.root, LATER))["turnover_detector"] == ("ok", 0)
+    daily_only = outcomes(run_cycle(spark, bank, store.root, LATER, monthly_marts=False))
+    assert (daily_only["turnover"], daily_only["turnover_detector"]) == (("ok", 2), ("ok", 0))
     assert logged(store, "metric_value") == [("avg_task_duration_sec", 16), ("inflow_sum", 18), ("session_count", 6)]
     assert store[tables.DAILY_TURNOVER].read().count() == len(DAYS)
 

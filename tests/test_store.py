@@ -52,6 +52,11 @@ def test_an_upsert_replaces_by_key_and_keeps_the_rest_of_the_month(counts, batch
     assert counts.folders(DateRange(last=JAN_31)) == january
 
 
+def test_an_upsert_of_some_days_ignores_the_rows_of_others(counts, batch):
+    assert counts.upsert(batch((FEB_1, "a", 2), (FEB_14, "a", 2)), DateRange(FEB_14)) == 1
+    assert values_of(counts.read()) == [*STORED[:2], (FEB_14, "a", 2)]
+
+
 def test_a_read_opens_only_the_months_that_it_needs(counts):
     rows = counts.read(DateRange(FEB_14, MAR_1))
     assert values_of(rows) == STORED[2:]
