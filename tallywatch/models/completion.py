@@ -1,4 +1,4 @@
-"""Whether a client will complete a task, judged one minute into the session.
+"""Whether a client will complete a task, predicted one minute into the session.
 
 The model has two parts: each client's and funnel's record of completions, and a classifier that
 weighs those records against the friction of the first minute. The classifier learns from the last

@@ -1 +1,4 @@
-"""Transformations from DataFrames to a DataFrame. They read no source and write no table."""
+"""Transformations from DataFrames to a DataFrame. They read no source and write no table.
+
+The few that iterate, or that need the size of an intermediate result, save it in the shared scratch folder.
+"""

@@ -1,4 +1,4 @@
-"""Ways to judge a day that the mean-and-deviation rules cannot."""
+"""Unusual days that the mean-and-deviation rules cannot see."""
 
 from collections.abc import Sequence
 from datetime import date

@@ -87,7 +87,7 @@ def run_date(run_time: datetime | date) -> date:
 
 
 def scored_day(run_time: datetime | date) -> date:
-    """The last complete day before a run, which is the one that detectors judge."""
+    """The last complete day before a run, which is the one that detectors score."""
     return run_date(run_time) - ONE_DAY
 
 

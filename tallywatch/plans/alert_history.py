@@ -26,7 +26,7 @@ from tallywatch.operators.rules import (
 from tallywatch.operators.scoring import SCORE_COLUMNS, breaches, score_days
 from tallywatch.operators.series import FUNNEL_SERIES, TURNOVER_SERIES
 from tallywatch.periods import DateRange, complete_days, scored_day
-from tallywatch.plans.dimensions import BUSINESSES, CLIENTS
+from tallywatch.plans.dimensions import BUSINESS_DIMENSION, CLIENT_DIMENSION
 from tallywatch.plans.subjects import raw_series
 from tallywatch.session import side_by_side
 from tallywatch.sources.readers import Source, Sources, open_sources
@@ -94,7 +94,7 @@ def alert_triage_queue(
     """The businesses and clients in each region whose recent alerts most need attention."""
     sources = open_sources(spark, source)
     recent = breaches(_past_scores(sources, STANDARD_RULES, DateRange.ending(scored_day(run_time), days)))
-    businesses, clients = BUSINESSES.current(sources, run_time), CLIENTS.current(sources, run_time)
+    businesses, clients = BUSINESS_DIMENSION.current(sources, run_time), CLIENT_DIMENSION.current(sources, run_time)
     return triage.triage_queue(recent, businesses, clients, size)
 
 

@@ -50,10 +50,10 @@ class Filler:
         return mart.append_unseen(self.expand(profile, days, seed))
 
 
-TURNOVER = Filler(tables.DAILY_TURNOVER, summaries.business_profile, cold_start.bootstrap_turnover)
-USAGE = Filler(tables.DAILY_SERVICE_USAGE, summaries.usage_profile, cold_start.bootstrap_usage)
-FRICTION = Filler(tables.DAILY_FRICTION_STATS, summaries.friction_profile, cold_start.bootstrap_friction)
-FILLERS = (TURNOVER, USAGE, FRICTION)
+TURNOVER_FILLER = Filler(tables.DAILY_TURNOVER, summaries.business_profile, cold_start.bootstrap_turnover)
+USAGE_FILLER = Filler(tables.DAILY_SERVICE_USAGE, summaries.usage_profile, cold_start.bootstrap_usage)
+FRICTION_FILLER = Filler(tables.DAILY_FRICTION_STATS, summaries.friction_profile, cold_start.bootstrap_friction)
+FILLERS = (TURNOVER_FILLER, USAGE_FILLER, FRICTION_FILLER)
 
 
 def bootstrap_turnover(
@@ -66,8 +66,8 @@ def bootstrap_turnover(
 ) -> DataFrame:
     """Fill an empty daily turnover mart with stand-in history, and return it."""
     store = open_store(spark, store)
-    TURNOVER.fill(source, store, run_time, seed, limit)
-    return store[TURNOVER.table].read()
+    TURNOVER_FILLER.fill(source, store, run_time, seed, limit)
+    return store[TURNOVER_FILLER.table].read()
 
 
 def bootstrap_usage(
@@ -80,8 +80,8 @@ def bootstrap_usage(
 ) -> DataFrame:
     """Fill an empty daily service usage mart with stand-in history, and return it."""
     store = open_store(spark, store)
-    USAGE.fill(source, store, run_time, seed, limit)
-    return store[USAGE.table].read()
+    USAGE_FILLER.fill(source, store, run_time, seed, limit)
+    return store[USAGE_FILLER.table].read()
 
 
 def bootstrap_friction(
@@ -94,8 +94,8 @@ def bootstrap_friction(
 ) -> DataFrame:
     """Fill an empty friction mart with stand-in history, and return it."""
     store = open_store(spark, store)
-    FRICTION.fill(source, store, run_time, seed, limit)
-    return store[FRICTION.table].read()
+    FRICTION_FILLER.fill(source, store, run_time, seed, limit)
+    return store[FRICTION_FILLER.table].read()
 
 
 def cap_profiles(spark: SparkSession, source: Source) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Judge the last complete day: the three detectors, their single rules, and views of their alerts."""
+"""Score the last complete day: the three detectors, their single rules, and views of their alerts."""
 
 from collections.abc import Sequence
 from datetime import date, datetime
@@ -23,7 +23,7 @@ from tallywatch.operators.rules import (
 )
 from tallywatch.operators.scoring import SCORE_COLUMNS, score_day
 from tallywatch.periods import scored_day, with_baseline
-from tallywatch.plans.dimensions import BUSINESSES, CLIENTS
+from tallywatch.plans.dimensions import BUSINESS_DIMENSION, CLIENT_DIMENSION
 from tallywatch.plans.subjects import raw_series, subject_of
 from tallywatch.session import side_by_side
 from tallywatch.sources.readers import Source, Sources, open_sources
@@ -173,4 +173,5 @@ def alerts_with_names(spark: SparkSession, source: Source, run_time: datetime =
     found = anomaly_alerts(spark, sources, run_time).select(
         "entity_type", "entity_id", "metric_name", "anomaly_type", "severity"
     )
-    return describe_entities(found, BUSINESSES.current(sources, run_time), CLIENTS.current(sources, run_time))
+    businesses, clients = BUSINESS_DIMENSION.current(sources, run_time), CLIENT_DIMENSION.current(sources, run_time)
+    return describe_entities(found, businesses, clients)

@@ -52,13 +52,13 @@ class Dimension:
         return store[self.table].read().where(f"synced_at > {literal(run_time - SYNC_INTERVAL)}").isEmpty()
 
 
-BUSINESSES = Dimension(
+BUSINESS_DIMENSION = Dimension(
     tables.DIM_BUSINESSES, schemas.BUSINESSES, dimensions.dim_businesses, schemas.BUSINESS_ARCHIVE
 )
-CLIENTS = Dimension(tables.DIM_CLIENTS, schemas.CLIENTS, dimensions.dim_clients, schemas.CLIENT_ARCHIVE)
-SERVICES = Dimension(tables.DIM_SERVICES, schemas.SERVICES, dimensions.dim_services)
-FUNNELS = Dimension(tables.DIM_FUNNELS, schemas.FUNNELS, dimensions.dim_funnels)
-DIMENSIONS = (BUSINESSES, CLIENTS, SERVICES, FUNNELS)
+CLIENT_DIMENSION = Dimension(tables.DIM_CLIENTS, schemas.CLIENTS, dimensions.dim_clients, schemas.CLIENT_ARCHIVE)
+SERVICE_DIMENSION = Dimension(tables.DIM_SERVICES, schemas.SERVICES, dimensions.dim_services)
+FUNNEL_DIMENSION = Dimension(tables.DIM_FUNNELS, schemas.FUNNELS, dimensions.dim_funnels)
+DIMENSIONS = (BUSINESS_DIMENSION, CLIENT_DIMENSION, SERVICE_DIMENSION, FUNNEL_DIMENSION)
 
 
 def sync_all(
@@ -88,14 +88,14 @@ def dim_businesses_sync(
     spark: SparkSession, source: Source, store: Target = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Bring the business dimension up to date with the archive and then the registry, and return it."""
-    return _catch_up(BUSINESSES, open_sources(spark, source), open_store(spark, store), run_time)
+    return _catch_up(BUSINESS_DIMENSION, open_sources(spark, source), open_store(spark, store), run_time)
 
 
 def dim_clients_sync(
     spark: SparkSession, source: Source, store: Target = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Bring the client dimension up to date with the archive and then the registry, and return it."""
-    return _catch_up(CLIENTS, open_sources(spark, source), open_store(spark, store), run_time)
+    return _catch_up(CLIENT_DIMENSION, open_sources(spark, source), open_store(spark, store), run_time)
 
 
 def _catch_up(dimension: Dimension, sources: Sources, store: Store, synced_at: datetime) -> DataFrame:
@@ -106,22 +106,22 @@ def _catch_up(dimension: Dimension, sources: Sources, store: Store, synced_at: d
 
 def dim_businesses(spark: SparkSession, source: Source, run_time: datetime = RUN_TIME) -> DataFrame:
     """The business dimension as a sync would write it now."""
-    return BUSINESSES.current(open_sources(spark, source), run_time)
+    return BUSINESS_DIMENSION.current(open_sources(spark, source), run_time)
 
 
 def dim_clients(spark: SparkSession, source: Source, run_time: datetime = RUN_TIME) -> DataFrame:
     """The client dimension as a sync would write it now."""
-    return CLIENTS.current(open_sources(spark, source), run_time)
+    return CLIENT_DIMENSION.current(open_sources(spark, source), run_time)
 
 
 def dim_services(spark: SparkSession, source: Source, run_time: datetime = RUN_TIME) -> DataFrame:
     """The service dimension as a sync would write it now."""
-    return SERVICES.current(open_sources(spark, source), run_time)
+    return SERVICE_DIMENSION.current(open_sources(spark, source), run_time)
 
 
 def dim_funnels(spark: SparkSession, source: Source, run_time: datetime = RUN_TIME) -> DataFrame:
     """The funnel dimension as a sync would write it now."""
-    return FUNNELS.current(open_sources(spark, source), run_time)
+    return FUNNEL_DIMENSION.current(open_sources(spark, source), run_time)
 
 
 def registry_changes(spark: SparkSession, source: Source) -> DataFrame:
@@ -129,13 +129,13 @@ def registry_changes(spark: SparkSession, source: Source) -> DataFrame:
     sources = open_sources(spark, source)
     return stack(
         registry_history.registry_changes(sources.read(dimension.registry), sources.read(dimension.archive), kind)
-        for kind, dimension in (("business", BUSINESSES), ("client", CLIENTS))
+        for kind, dimension in (("business", BUSINESS_DIMENSION), ("client", CLIENT_DIMENSION))
     )
 
 
 def business_dimension_history(spark: SparkSession, source: Source, store: Target = None) -> DataFrame:
     """Store the periods in which each business had the same attributes, and return them."""
-    reads = open_sources(spark, source).read(BUSINESSES.archive)
+    reads = open_sources(spark, source).read(BUSINESS_DIMENSION.archive)
     history = open_store(spark, store)[tables.BUSINESS_HISTORY]
-    history.replace(registry_history.validity_periods(BUSINESSES.archived(reads)))
+    history.replace(registry_history.validity_periods(BUSINESS_DIMENSION.archived(reads)))
     return history.read()

@@ -35,9 +35,9 @@ def silent_entities(spark: SparkSession, source: Source, run_time: datetime = RU
 def quartile_fence_anomalies(
     spark: SparkSession, source: Source, store: Target = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
-    """Store the business baselines, and judge yesterday's turnover by their 90-day quartiles."""
+    """Store the business baselines, and score yesterday's turnover against their 90-day quartiles."""
     sources, day = open_sources(spark, source), scored_day(run_time)
-    # A business that no longer has enough days keeps its old stored norms, which must not judge it.
+    # A business that no longer has enough days keeps its old stored norms, which must not be used.
     norms = business_baseline(spark, sources, store, run_time).where(f"calculated_at >= {literal(run_time)}")
     daily = raw_series(sources, TURNOVER_SERIES, DateRange(day, day))
     return outliers.quartile_fence_anomalies(daily, norms, "business_id", BUSINESS_METRICS, day)

@@ -37,10 +37,10 @@ def raw_source_audit(spark: SparkSession, source: Source) -> DataFrame:
 def transaction_quarantine(spark: SparkSession, source: Source, store: Target = None) -> DataFrame:
     """Store sound and doubtful transactions in separate tables, and return the doubtful with a reason."""
     store = open_store(spark, store)
-    judged = quality.with_quarantine_reason(open_sources(spark, source).read(schemas.TRANSACTIONS))
+    checked = quality.with_quarantine_reason(open_sources(spark, source).read(schemas.TRANSACTIONS))
     parts = [
-        (tables.ACCEPTED_TRANSACTIONS, judged.where("reason IS NULL")),
-        (tables.QUARANTINED_TRANSACTIONS, judged.where("reason IS NOT NULL")),
+        (tables.ACCEPTED_TRANSACTIONS, checked.where("reason IS NULL")),
+        (tables.QUARANTINED_TRANSACTIONS, checked.where("reason IS NOT NULL")),
     ]
     side_by_side(spark, lambda part: store[part[0]].replace(part[1]), parts)
     quarantined = store[tables.QUARANTINED_TRANSACTIONS].read()

@@ -1,7 +1,7 @@
 WITH variants AS (
     SELECT *, unnest([2.0, 2.5, 3.0, 4.0]) AS threshold
     FROM (SELECT metric_name, side, unnest([30, 90]) AS window_days FROM ${standard_rules})
-), judged AS (
+), scored AS (
     SELECT *, abs(deviation_sigma) >= threshold AND deviation_sigma * side >= 0 AS fires
     FROM variants LEFT JOIN ${daily_scores} USING (metric_name, window_days)
 )
@@ -11,5 +11,5 @@ SELECT metric_name,
        count(deviation_sigma) AS scored_days,
        count(*) FILTER (fires) AS alert_count,
        count(DISTINCT entity_id) FILTER (fires) AS entity_count
-FROM judged
+FROM scored
 GROUP BY ALL

@@ -45,9 +45,9 @@ class Subject:
     name: str
     detector: str
     series: Series
-    roll_up: Callable[[DataFrame], DataFrame]
     daily: Mart
     monthly: Mart | None = None
+    roll_up: Callable[[DataFrame], DataFrame] | None = None
 
     @property
     def marts(self) -> tuple[Mart, ...]:
@@ -59,16 +59,23 @@ class Subject:
         marts = self.marts if monthly else [self.daily]
         return sum(side_by_side(store.spark, lambda mart: mart.refresh(sources, store, run_time), marts))
 
+    def series_from(self, mart_rows: DataFrame) -> DataFrame:
+        """The daily series from rows of the daily mart.
+
+        A client has at most one mart row per day and service or funnel, however many events lie behind
+        them. So one shuffle by client can serve both the roll-up and the scoring that follows.
+        """
+        return self.roll_up(mart_rows.repartition(self.series.entity)) if self.roll_up else mart_rows
+
     def stored_series(self, store: Store, during: DateRange) -> DataFrame:
         """The daily series, from only the given days of the stored mart."""
-        return self.roll_up(store[self.daily.table].read(during))
+        return self.series_from(store[self.daily.table].read(during))
 
 
 TURNOVER = Subject(
     "turnover",
     detector="turnover_detector",
     series=TURNOVER_SERIES,
-    roll_up=lambda business_days: business_days,
     daily=Mart(tables.DAILY_TURNOVER, DAY, (TRANSACTIONS,), turnover.daily_turnover),
     monthly=Mart(tables.MONTHLY_TURNOVER, MONTH, (TRANSACTIONS,), turnover.monthly_turnover),
 )
@@ -107,6 +114,6 @@ def raw_series(sources: Sources, series: Series, during: DateRange = ALL_TIME) -
         ux_events, sessions = sources.read_all([UX_EVENTS, SESSIONS], during)
         if series == FUNNEL_SERIES:
             return friction.funnel_daily_health(ux_events, sessions)
-        return FRICTION.roll_up(friction.join_ux_sessions(ux_events, sessions))
+        return FRICTION.series_from(friction.join_ux_sessions(ux_events, sessions))
     subject = subject_of(series)
-    return subject.roll_up(subject.daily.compute(sources, during))
+    return subject.series_from(subject.daily.compute(sources, during))

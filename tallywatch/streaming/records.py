@@ -6,14 +6,14 @@ Their rows may arrive in any order and any number of times.
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tallywatch.plans.dimensions import CLIENTS, Dimension
+from tallywatch.plans.dimensions import CLIENT_DIMENSION, Dimension
 from tallywatch.sources.store import Store
 from tallywatch.sources.tables import DISTINCT_TRANSACTIONS
 from tallywatch.streaming.control import CATCH_UP, Pace, start
 
 
 def stream_dimension_sync(
-    reads: DataFrame, store: Store, pace: Pace = CATCH_UP, dimension: Dimension = CLIENTS
+    reads: DataFrame, store: Store, pace: Pace = CATCH_UP, dimension: Dimension = CLIENT_DIMENSION
 ) -> StreamingQuery:
     """Keep a dimension current from reads of its registry. An older read never replaces a newer one."""
     return start(reads, dimension.table.name, store, lambda batch, _: dimension.absorb(batch, store), pace)
