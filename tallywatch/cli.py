@@ -30,7 +30,8 @@ from tallywatch.plans import (
     quality,
     summaries,
 )
-from tallywatch.session import build_session, scratch_removed_after
+from tallywatch.scratch import scratch_removed_after
+from tallywatch.session import build_session
 from tallywatch.sources.database import Database, DatabaseSources
 from tallywatch.streaming import jobs as streaming_jobs
 

@@ -14,7 +14,7 @@ from tallywatch.models.classifier import fit_classifier, with_probability
 from tallywatch.operators.attribution import per_client_moment
 from tallywatch.operators.running import totals_in_intervals
 from tallywatch.periods import ONE_DAY, DateRange, baseline_window
-from tallywatch.session import materialize
+from tallywatch.scratch import materialize
 from tallywatch.vocabulary import RAGE_CLICK, UI_ERROR
 
 OBSERVED_SECONDS = 60

@@ -14,7 +14,7 @@ from tallywatch.defaults import MIN_HISTORY_DAYS
 from tallywatch.functions.sql import exprs, literal
 from tallywatch.models.classifier import fit_classifier, with_probability
 from tallywatch.periods import DateRange
-from tallywatch.session import materialize
+from tallywatch.scratch import materialize
 
 LOOKBACK_DAYS = 28
 HORIZON_DAYS = 14

@@ -13,7 +13,7 @@ from tallywatch.operators import friction, turnover, usage
 from tallywatch.operators.frames import stack
 from tallywatch.operators.running import rank_descending
 from tallywatch.periods import MONTH, DateRange
-from tallywatch.session import materialize
+from tallywatch.scratch import materialize
 
 # What a subtotal shows in place of the industry or region that it adds up.
 ALL_VALUES = "*"

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from tallywatch.functions.sql import defined, exprs
 from tallywatch.operators.frames import stack
-from tallywatch.session import Saved, materialize
+from tallywatch.scratch import Saved, materialize
 
 
 def undirected(pairs: DataFrame, one: str, other: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from tallywatch.functions.sql import exprs
 from tallywatch.operators.graph import connected_components, nearest_origins, neighbours, undirected
 from tallywatch.operators.turnover import IS_INFLOW, IS_OUTFLOW, successful_transactions
-from tallywatch.session import materialize
+from tallywatch.scratch import materialize
 
 
 def _registered(rows: DataFrame, column: str, businesses: DataFrame) -> DataFrame:

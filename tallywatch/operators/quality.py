@@ -12,7 +12,7 @@ from tallywatch.operators.frames import stack
 from tallywatch.operators.turnover import IS_INFLOW, IS_OUTFLOW, IS_SUCCESSFUL, daily_turnover, successful_transactions
 from tallywatch.operators.usage import IS_PURCHASE, IS_SESSION_START
 from tallywatch.periods import DAY, MONTH, Period
-from tallywatch.session import materialize
+from tallywatch.scratch import materialize
 from tallywatch.vocabulary import NO_ID
 
 # Earlier times come from a clock that was never set.

@@ -14,7 +14,7 @@ from tallywatch.functions.text import or_blank
 from tallywatch.operators import turnover
 from tallywatch.operators.frames import stack
 from tallywatch.periods import MONTH
-from tallywatch.session import materialize
+from tallywatch.scratch import materialize
 
 
 def registry_changes(registry: DataFrame, archive: DataFrame, entity_type: str) -> DataFrame:

@@ -14,7 +14,7 @@ from tallywatch.models.activity import client_days
 from tallywatch.operators.running import rank_descending
 from tallywatch.operators.turnover import turnover_per
 from tallywatch.periods import DAY, DateRange, baseline_window, complete_days, scored_day
-from tallywatch.session import materialize
+from tallywatch.scratch import materialize
 from tallywatch.sources.readers import Source, Sources, open_sources
 from tallywatch.sources.schemas import SERVICE_EVENTS, SESSIONS, TICKETS, TRANSACTIONS, UX_EVENTS
 from tallywatch.sources.store import Target, open_store

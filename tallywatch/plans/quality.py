@@ -8,7 +8,8 @@ from tallywatch.functions.sql import literal
 from tallywatch.operators import quality
 from tallywatch.operators.frames import stack
 from tallywatch.periods import DateRange
-from tallywatch.session import materialize, side_by_side
+from tallywatch.scratch import materialize
+from tallywatch.session import side_by_side
 from tallywatch.sources import schemas, tables
 from tallywatch.sources.readers import Source, open_sources
 from tallywatch.sources.store import Target, open_store

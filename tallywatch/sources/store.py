@@ -29,7 +29,7 @@ from pyspark.sql.types import StructType
 from tallywatch.folders import Folders
 from tallywatch.operators.frames import latest_by_key, stack
 from tallywatch.periods import ALL_TIME, DateRange
-from tallywatch.session import scratch_folder, write_counted
+from tallywatch.scratch import scratch_folder, write_counted
 from tallywatch.sources.schemas import check_schema, conform
 from tallywatch.sources.tables import Table
 

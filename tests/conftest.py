@@ -5,7 +5,8 @@ from pathlib import Path
 
 import pytest
 
-from tallywatch.session import CHECKPOINT_SETTING, build_session
+from tallywatch.scratch import CHECKPOINT_SETTING
+from tallywatch.session import build_session
 from tallywatch.sources.store import Store
 from tests.builders import deliver
 from tests.odd_data import odd_tables
@@ -20,7 +21,8 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "4g",
     }
-    session = build_session("local[*]", settings)
+    # As on a cluster, a failed task gets another attempt.
+    session = build_session("local[*,2]", settings)
     if not session.conf.get(CHECKPOINT_SETTING, None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     session.sparkContext.setLogLevel("OFF")

@@ -3,6 +3,7 @@
 from datetime import timedelta
 
 import pytest
+from pyspark import TaskContext
 
 from tallywatch.defaults import RUN_TIME
 from tallywatch.plans import dimensions, marts
@@ -24,6 +25,19 @@ class SessionsDown(ParquetSources):
         return super().path(table) + ("-unreachable" if table == SESSIONS else "")
 
 
+class LosingExecutors(ParquetSources):
+    """Every task that reads a source passes on all its rows, and then dies on its first attempt."""
+
+    def read(self, *arguments):
+        def die_once(batches):
+            yield from batches
+            if TaskContext.get().attemptNumber() == 0:
+                raise OSError("executor lost")
+
+        rows = super().read(*arguments)
+        return rows.mapInArrow(die_once, rows.schema)
+
+
 @pytest.fixture
 def bank(spark, inbox, store):
     """Stored marts with six ordinary days, and raw rows for a seventh on which each detector fires once."""
@@ -51,8 +65,9 @@ def logged(store, *columns):
     return values_of(store[tables.ANOMALY_ALERTS].read(), "metric_name", *columns)
 
 
-def test_a_cycle_logs_each_anomaly_once(spark, bank, store):
-    report = run_cycle(spark, bank, store)
+@pytest.mark.parametrize("sources", [ParquetSources, LosingExecutors])
+def test_a_cycle_logs_each_anomaly_once(spark, bank, store, sources):
+    report = run_cycle(spark, sources(spark, bank), store)
     assert outcomes(report) == {
         "dims": ("ok", 1),
         "turnover": ("ok", 4),

@@ -10,7 +10,8 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from tallywatch.periods import DateRange
-from tallywatch.session import materialize, scratch_removed_after, shared_folder, side_by_side
+from tallywatch.scratch import materialize, scratch_removed_after, shared_folder
+from tallywatch.session import side_by_side
 from tallywatch.sources.readers import DAY_PARTITION, ParquetSources, open_sources
 from tallywatch.sources.schemas import TICKETS, TRANSACTIONS, SchemaError
 from tests.builders import arrow_table, days_until, deliver, frame, ticket, transaction
