@@ -12,6 +12,8 @@ from tallywatch.sources.store import Store
 # How far the arrival of rows may depart from the order in which they were loaded.
 DISORDER_DAYS = 1
 
+_WATCH_SECONDS = 5
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -54,20 +56,19 @@ def wait_for(queries: Sequence[StreamingQuery]) -> None:
     try:
         running = list(queries)
         while running:
-            running = [query for query in running if not _has_ended(query)]
+            running = [query for query in running if not query.awaitTermination(_WATCH_SECONDS)]
+            for query in queries:
+                check_nothing_dropped(query)
     finally:
         for query in queries:
             query.stop()
 
 
-def _has_ended(query: StreamingQuery) -> bool:
-    ended = query.awaitTermination(timeout=1)
+def check_nothing_dropped(query: StreamingQuery) -> None:
+    """Raise if a recent batch had acceptable rows whose period's state was already gone."""
     states = (state for progress in query.recentProgress for state in progress.stateOperators)
     if any(state.numRowsDroppedByWatermark for state in states):
-        raise RuntimeError(
-            f"Rows arrived over {DISORDER_DAYS} day out of load order and were not counted. Backfill the marts."
-        )
-    return ended
+        raise RuntimeError("Rows arrived too far out of load order and were not counted. Backfill their days.")
 
 
 @contextmanager

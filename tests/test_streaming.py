@@ -138,6 +138,33 @@ def test_a_ticket_reaches_every_funnel_of_its_day_whichever_came_first(inbox, st
     assert arrive(support_tickets=[ticket(day)], ux_sessions=[session(day)]) == [(NO_ID, 0, 2), ("f1", 2, 2)]
 
 
+def test_a_stream_that_runs_ahead_does_not_close_the_days_of_the_others(inbox, store, take_up):
+    waves = [
+        {"ux_events": [ux_event("2026-03-01"), ux_event("2026-03-20")]},
+        {"ux_events": [ux_event("2026-03-21")], "support_tickets": [ticket("2026-03-21")]},
+        {"ux_sessions": [session("2026-03-01")]},
+    ]
+    for wave in waves:
+        deliver(inbox, **wave)
+        take_up(marts.stream_friction_stats, schemas.UX_EVENTS, schemas.SESSIONS, schemas.TICKETS)
+    first_day = store[tables.DAILY_FRICTION_STATS].read().where("date = '2026-03-01'")
+    assert values_of(first_day, "friction_event_count", "session_count") == [(1, 1)]
+
+
+def test_a_month_stays_open_into_the_second_month_after_it(inbox, store, take_up):
+    last_chance, too_late = "2026-09-01 23:59:59", "2026-09-02"
+    waves = [
+        [transaction("2026-07-01"), transaction("2026-09-01")],
+        [transaction("2026-09-01 12:00")],
+        [transaction("2026-07-01", loaded_at=time) for time in (last_chance, too_late)],
+    ]
+    for wave in waves:
+        deliver(inbox, bank_transactions=wave)
+        take_up(marts.stream_monthly_turnover, schemas.TRANSACTIONS)
+    months = values_of(store[tables.MONTHLY_TURNOVER].read(), "month", "tx_count", "unique_counterparties")
+    assert months == [(date(2026, 7, 1), 2, 1), (date(2026, 9, 1), 2, 1)]
+
+
 def test_a_late_event_joins_two_bursts_across_a_month_even_after_a_crash(spark, inbox, store, crash_after):
     bursts = store[tables.FRICTION_BURSTS]
     first, bridge, second = at("2026-02-28 23:59"), at("2026-03-01 00:01"), at("2026-03-01 00:03")
