@@ -56,7 +56,7 @@ _JOB_MODULES = (
 
 _HELP = {
     "source": "a folder of <table>.parquet, catalog:<database>, or a JSON file that describes the live databases",
-    "store": "the folder of the kept tables",
+    "store": "the folder of the kept tables; where it may be left out, nothing is kept without it",
     "run_time": "the time to report for, in ISO format and UTC unless it names a zone (default: now)",
     "rules": "a JSON file of alert rules",
     "database": "a JSON file that describes the mart database",
@@ -121,7 +121,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         Database: lambda file: Database(**_read_settings(file)),
     }
     reading = {"action": argparse.BooleanOptionalAction} if kind is bool else {"type": readers.get(kind, str)}
-    required = parameter.default is parameter.empty
+    required = parameter.default is parameter.empty and parameter.name != "run_time"
     command.add_argument(
         f"--{parameter.name.replace('_', '-')}",
         required=required,

@@ -2,8 +2,8 @@
 
 from datetime import UTC, date, datetime
 
-# Jobs never read the clock, so the same call always gives the same result. This is the time they
-# report for when the caller names none. The command line passes the current time instead.
+# Batch jobs never read the clock, so the same call always gives the same result. Reports use this time
+# when the caller names none. The command line passes the current time instead.
 RUN_TIME = datetime(2026, 4, 2, 12, tzinfo=UTC)
 
 # The first day of recorded activity. Earlier event times come from unset clocks.

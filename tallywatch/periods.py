@@ -111,9 +111,7 @@ def recent_days(run_time: datetime | date, lookback_days: int = defaults.DAILY_L
     return DateRange(run_date(run_time) - timedelta(days=lookback_days))
 
 
-def recent_months(
-    run_time: datetime | date, lookback_days: int = defaults.MONTHLY_LOOKBACK_DAYS
-) -> DateRange:
+def recent_months(run_time: datetime | date, lookback_days: int = defaults.MONTHLY_LOOKBACK_DAYS) -> DateRange:
     """The whole months that a monthly refresh recomputes, future ones included."""
     return recent_days(run_time, lookback_days).whole_months()
 

@@ -72,9 +72,7 @@ def friction_baseline(spark: SparkSession, source: Source, run_time: datetime =
     return _detector_norms(open_sources(spark, source), FRICTION_SERIES, metrics, run_time)
 
 
-def _detector_norms(
-    sources: Sources, series: Series, metrics: Mapping[str, str], run_time: datetime
-) -> DataFrame:
+def _detector_norms(sources: Sources, series: Series, metrics: Mapping[str, str], run_time: datetime) -> DataFrame:
     window = baseline_window(scored_day(run_time), BASELINE_DAYS)
     return baselines.baseline_statistics(raw_series(sources, series, window), series.entity, metrics, window)
 

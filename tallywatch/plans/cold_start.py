@@ -35,9 +35,7 @@ class Filler:
     profile: Callable[[SparkSession, Source], DataFrame]
     expand: Callable[[DataFrame, DateRange, int], DataFrame]
 
-    def fill(
-        self, source: Source, store: Store, run_time: datetime, seed: int = SEED, limit: int | None = None
-    ) -> int:
+    def fill(self, source: Source, store: Store, run_time: datetime, seed: int = SEED, limit: int | None = None) -> int:
         """Fill the mart if it has no day before the run date. Returns the number of rows written."""
         mart = store[self.table]
         if not mart.read(complete_days(run_time)).isEmpty():
@@ -116,7 +114,7 @@ def cap_profiles(spark: SparkSession, source: Source) -> DataFrame:
     return kept.selectExpr("profile", "position", "entity_id", or_blank("service_id"))
 
 
-def stored_history(spark: SparkSession, store: Target, run_time: datetime = RUN_TIME) -> DataFrame:
+def stored_history(spark: SparkSession, store: Target, run_time: datetime) -> DataFrame:
     """How many rows each stored daily mart has before the run date, and whether it needs a fill."""
     store = open_store(spark, store)
     counts = stack(

@@ -70,9 +70,7 @@ def service_retention_cohorts(
     return dashboards.service_retention_cohorts(events)
 
 
-def client_overview(
-    spark: SparkSession, source: Source, run_time: datetime = RUN_TIME, days: int = 30
-) -> DataFrame:
+def client_overview(spark: SparkSession, source: Source, run_time: datetime = RUN_TIME, days: int = 30) -> DataFrame:
     """One line per registered client with recent usage, friction and tickets."""
     sources, window = open_sources(spark, source), DateRange.ending(scored_day(run_time), days)
     inputs = sources.read_all([CLIENTS, SERVICE_EVENTS, UX_EVENTS, SESSIONS, TICKETS], window)

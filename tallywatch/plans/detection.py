@@ -52,7 +52,7 @@ def stored_alerts(store: Store, rules: Sequence[Rule], run_time: datetime) -> Da
 def detect(
     spark: SparkSession,
     store: Target,
-    run_time: datetime = RUN_TIME,
+    run_time: datetime,
     rules: Rules = STANDARD_RULES,
     threshold: float | None = None,
 ) -> DataFrame:

@@ -61,9 +61,7 @@ FUNNEL_DIMENSION = Dimension(tables.DIM_FUNNELS, schemas.FUNNELS, dimensions.dim
 DIMENSIONS = (BUSINESS_DIMENSION, CLIENT_DIMENSION, SERVICE_DIMENSION, FUNNEL_DIMENSION)
 
 
-def sync_all(
-    sources: Sources, store: Store, synced_at: datetime, which: Sequence[Dimension] = DIMENSIONS
-) -> int:
+def sync_all(sources: Sources, store: Store, synced_at: datetime, which: Sequence[Dimension] = DIMENSIONS) -> int:
     """Sync dimensions under one time. Returns the number of registry entries."""
     return sum(side_by_side(store.spark, lambda dimension: dimension.sync(sources, store, synced_at), which))
 

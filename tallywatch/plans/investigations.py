@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallywatch.defaults import BASELINE_DAYS, HISTORY_START, LONG_BASELINE_DAYS, RUN_TIME
 from tallywatch.functions.sql import literal
-from tallywatch.operators import changes, outliers, payments, triage
+from tallywatch.operators import bursts, changes, outliers, payments, triage
 from tallywatch.operators.frames import stack
 from tallywatch.operators.rules import standard_rule
 from tallywatch.operators.scoring import breaches
@@ -16,7 +16,7 @@ from tallywatch.plans.baselines import BUSINESS_METRICS, business_baseline
 from tallywatch.plans.detection import raw_scores
 from tallywatch.plans.subjects import raw_series
 from tallywatch.sources.readers import Source, open_sources
-from tallywatch.sources.schemas import BUSINESSES, TRANSACTIONS
+from tallywatch.sources.schemas import BUSINESSES, TRANSACTIONS, UX_EVENTS
 from tallywatch.sources.store import Target
 
 _INFLOW_RULE = standard_rule("inflow_sum")
@@ -69,6 +69,11 @@ def turnover_level_shifts(
     return changes.level_shifts(daily, "business_id", "tx_count", during)
 
 
+def friction_bursts(spark: SparkSession, source: Source) -> DataFrame:
+    """All bursts of friction events in quick succession, with the late events that the stream refuses."""
+    return bursts.bursts(bursts.merge_runs(bursts.run_pieces(open_sources(spark, source).read(UX_EVENTS))))
+
+
 def inflow_alert_drivers(
     spark: SparkSession, source: Source, run_time: datetime = RUN_TIME, count: int = 3
 ) -> DataFrame:

@@ -8,7 +8,6 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallywatch.defaults import RUN_TIME
 from tallywatch.operators.frames import literal_rows
 from tallywatch.periods import DateRange
 from tallywatch.plans.subjects import FRICTION, MARTS, TURNOVER, USAGE, Mart, Subject
@@ -52,37 +51,27 @@ def daily_friction_stats(spark: SparkSession, source: Source, store: Target = No
     return _backfill(FRICTION.daily, spark, source, store)
 
 
-def refresh_turnover(
-    spark: SparkSession, source: Source, store: Target, run_time: datetime = RUN_TIME
-) -> DataFrame:
+def refresh_turnover(spark: SparkSession, source: Source, store: Target, run_time: datetime) -> DataFrame:
     """Refresh both turnover marts, and return the daily one."""
     return _refresh(TURNOVER, spark, source, store, run_time)
 
 
-def refresh_service_usage(
-    spark: SparkSession, source: Source, store: Target, run_time: datetime = RUN_TIME
-) -> DataFrame:
+def refresh_service_usage(spark: SparkSession, source: Source, store: Target, run_time: datetime) -> DataFrame:
     """Refresh both service usage marts, and return the daily one."""
     return _refresh(USAGE, spark, source, store, run_time)
 
 
-def refresh_friction(
-    spark: SparkSession, source: Source, store: Target, run_time: datetime = RUN_TIME
-) -> DataFrame:
+def refresh_friction(spark: SparkSession, source: Source, store: Target, run_time: datetime) -> DataFrame:
     """Refresh the friction mart, and return it."""
     return _refresh(FRICTION, spark, source, store, run_time)
 
 
-def refresh_monthly_turnover(
-    spark: SparkSession, source: Source, store: Target, run_time: datetime = RUN_TIME
-) -> DataFrame:
+def refresh_monthly_turnover(spark: SparkSession, source: Source, store: Target, run_time: datetime) -> DataFrame:
     """Refresh only the monthly turnover mart, and return it."""
     return _refresh_one(TURNOVER.monthly, spark, source, store, run_time)
 
 
-def refresh_monthly_service_usage(
-    spark: SparkSession, source: Source, store: Target, run_time: datetime = RUN_TIME
-) -> DataFrame:
+def refresh_monthly_service_usage(spark: SparkSession, source: Source, store: Target, run_time: datetime) -> DataFrame:
     """Refresh only the monthly service usage mart, and return it."""
     return _refresh_one(USAGE.monthly, spark, source, store, run_time)
 
@@ -93,17 +82,13 @@ def _backfill(mart: Mart, spark: SparkSession, source: Source, store: Target) ->
     return store[mart.table].read()
 
 
-def _refresh_one(
-    mart: Mart, spark: SparkSession, source: Source, store: Target, run_time: datetime
-) -> DataFrame:
+def _refresh_one(mart: Mart, spark: SparkSession, source: Source, store: Target, run_time: datetime) -> DataFrame:
     store = open_store(spark, store)
     mart.refresh(open_sources(spark, source), store, run_time)
     return store[mart.table].read()
 
 
-def _refresh(
-    subject: Subject, spark: SparkSession, source: Source, store: Target, run_time: datetime
-) -> DataFrame:
+def _refresh(subject: Subject, spark: SparkSession, source: Source, store: Target, run_time: datetime) -> DataFrame:
     store = open_store(spark, store)
     subject.refresh(open_sources(spark, source), store, run_time)
     return store[subject.daily.table].read()

@@ -49,9 +49,7 @@ def check_schema(table: str, found: StructType, declared: StructType) -> None:
         if found_type is None:
             problems.append(f"column {field.name} is missing")
         elif not _fits(found_type, field.dataType):
-            problems.append(
-                f"column {field.name} is {found_type.simpleString()}, not {field.dataType.simpleString()}"
-            )
+            problems.append(f"column {field.name} is {found_type.simpleString()}, not {field.dataType.simpleString()}")
     if problems:
         raise SchemaError(f"Table {table}: {'; '.join(problems)}.")
 

@@ -67,7 +67,7 @@ def logged(store, *columns):
 
 @pytest.mark.parametrize("sources", [ParquetSources, LosingExecutors])
 def test_a_cycle_logs_each_anomaly_once(spark, bank, store, sources):
-    report = run_cycle(spark, sources(spark, bank), store)
+    report = run_cycle(spark, sources(spark, bank), store, RUN_TIME)
     assert outcomes(report) == {
         "dims": ("ok", 1),
         "turnover": ("ok", 4),
@@ -89,7 +89,7 @@ def test_a_cycle_logs_each_anomaly_once(spark, bank, store, sources):
 
 def test_a_failed_step_stops_no_other_and_is_retried(spark, bank, store):
     stale = store[tables.DAILY_FRICTION_STATS].folders()
-    report = run_cycle(spark, SessionsDown(spark, bank), store)
+    report = run_cycle(spark, SessionsDown(spark, bank), store, RUN_TIME)
 
     (failure,) = values_of(report.to_frame(spark).where("status != 'ok'"), "step", "status", "row_count", "error")
     assert failure[:3] == ("friction", "failed", 0) and "ux_sessions" in failure[3]
@@ -108,7 +108,7 @@ def test_a_failed_step_stops_no_other_and_is_retried(spark, bank, store):
 def test_a_restart_completes_a_stopped_cycle_and_later_data_never_changes_an_alert(spark, bank, store):
     Cycle(ParquetSources(spark, bank), store, RUN_TIME).refresh_tables()
     assert not logged(store)
-    run_cycle(spark, bank, store.root)
+    run_cycle(spark, bank, store.root, RUN_TIME)
 
     deliver(bank, bank_transactions=[transaction(DAYS[-1], amount=-8)])
     daily_only = outcomes(run_cycle(spark, bank, store.root, LATER, monthly_marts=False))
