@@ -105,12 +105,13 @@ def cap_profiles(spark: SparkSession, source: Source) -> DataFrame:
         "ux": (summaries.ux_profile, ["client_id"]),
         "session": (summaries.session_profile, ["client_id"]),
     }
-    kept = stack(
-        cold_start.cap_profiles(profile(spark, sources).select(*key), key, PROFILE_LIMITS[kind]).selectExpr(
-            f"{literal(kind)} AS profile", f"{key[0]} AS entity_id", "*"
-        )
-        for kind, (profile, key) in kinds.items()
-    )
+
+    def first_keys(kind: str) -> DataFrame:
+        profile, key = kinds[kind]
+        first = cold_start.cap_profiles(profile(spark, sources).select(*key), key, PROFILE_LIMITS[kind])
+        return first.selectExpr(f"{literal(kind)} AS profile", f"{key[0]} AS entity_id", "*")
+
+    kept = stack(side_by_side(spark, first_keys, kinds))
     return kept.selectExpr("profile", "position", "entity_id", or_blank("service_id"))
 
 

@@ -31,7 +31,7 @@ from tallywatch.operators.frames import latest_by_key, stack
 from tallywatch.periods import ALL_TIME, DateRange
 from tallywatch.scratch import scratch_folder, write_counted
 from tallywatch.sources.schemas import check_schema, conform
-from tallywatch.sources.tables import Table
+from tallywatch.sources.tables import ALL_TABLES, Table
 
 _FOLDER_LIST = "_folders.json"
 _SCHEMA_FILE = "_schema.json"
@@ -273,6 +273,11 @@ class Store:
         opened = StoredTable(self.spark, self._files, f"{self.root}/{table.name}", table)
         return self._tables.setdefault(table.name, opened)
 
+    def create_views(self) -> None:
+        """Let ``spark.sql`` query every kept table by its name, as it is now."""
+        for table in ALL_TABLES:
+            self[table].read().createOrReplaceTempView(table.name)
+
     def progress_folder(self, stream: str) -> str:
         """Where a stream saves its progress. It lies with the tables, as the two must stay in step."""
         return f"{self.root}/progress/{stream}"

@@ -6,7 +6,6 @@ from datetime import UTC, date, datetime, timedelta
 import pytest
 
 from tallywatch import cli
-from tallywatch.plans.publishing import create_views
 from tests.builders import days_until, deliver, transaction
 from tests.comparing import values_of
 
@@ -51,7 +50,7 @@ def test_from_raw_rows_to_an_alert(spark, inbox, store, tmp_path, capsys):
     cli.main(["read-table", "--store", store.root, "--table", "daily_turnover", "--first-date", "2024-02-14"])
     assert capsys.readouterr().out.count("2024-02-") == 1
 
-    create_views(spark, store)
+    store.create_views()
     assert spark.sql("SELECT sum(inflow_sum) FROM monthly_turnover").first()[0] == sum(amounts.values())
 
 
