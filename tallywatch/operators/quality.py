@@ -9,9 +9,9 @@ from tallywatch.functions.dates import day_mask, days_in_mask, utc_date
 from tallywatch.functions.numbers import money_total
 from tallywatch.functions.sql import exprs, literal
 from tallywatch.operators.frames import stack
-from tallywatch.operators.turnover import IS_INFLOW, IS_OUTFLOW, IS_SUCCESSFUL, daily_turnover, successful_transactions
+from tallywatch.operators.turnover import IS_INFLOW, IS_OUTFLOW, IS_SUCCESSFUL
 from tallywatch.operators.usage import IS_PURCHASE, IS_SESSION_START
-from tallywatch.periods import DAY, MONTH, Period
+from tallywatch.periods import ALL_TIME, DAY, MONTH, DateRange, Period
 from tallywatch.scratch import materialize
 from tallywatch.vocabulary import NO_ID
 
@@ -86,12 +86,23 @@ def unregistered_ids(facts: Mapping[str, DataFrame], registries: Sequence[DataFr
     return per_id.join(listed, ["id_column", "id_value"], "left_anti").selectExpr(*per_id.columns)
 
 
-def turnover_of_late_days(transactions: DataFrame) -> DataFrame:
-    """Complete daily turnover rows for the days that got a transaction after their last refresh."""
-    key = ["date", "business_id"]
-    dated = successful_transactions(transactions).selectExpr("*", DAY.of("operation_time"))
-    late_days = dated.where(f"NOT {DAY.loaded_while_open('operation_time')}").selectExpr(*key).distinct()
-    return daily_turnover(dated.join(materialize(late_days, "late-days").rows, key, "left_semi"))
+def rows_of_late_periods(
+    facts: Sequence[tuple[DataFrame, str]], period: Period, entity: str, loaded: DateRange = ALL_TIME
+) -> list[DataFrame]:
+    """Each fact table cut down to the periods of entities that got a row after their last refresh.
+
+    Tables come with their time column. A late row in one of them counts for all, since a mart row needs
+    them all. Only late rows of the ``loaded`` days are looked for.
+    """
+    key = [period.column, entity]
+    late = stack(
+        rows.where(f"{loaded.has_time('loaded_at')} AND NOT {period.loaded_while_open(time)}").selectExpr(
+            period.of(time), entity
+        )
+        for rows, time in facts
+    )
+    late_keys = materialize(late.distinct(), "late-periods").rows
+    return [rows.selectExpr("*", period.of(time)).join(late_keys, key, "left_semi") for rows, time in facts]
 
 
 def turnover_corrections(stored: DataFrame, recomputed: DataFrame) -> DataFrame:

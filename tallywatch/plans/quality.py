@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallywatch.functions.sql import literal
 from tallywatch.operators import quality
-from tallywatch.operators.frames import stack
-from tallywatch.periods import DateRange
+from tallywatch.operators.frames import literal_rows, stack
+from tallywatch.operators.turnover import daily_turnover, successful_transactions
+from tallywatch.periods import DAY, DateRange
+from tallywatch.plans.subjects import MARTS, Mart
 from tallywatch.scratch import materialize
 from tallywatch.session import side_by_side
 from tallywatch.sources import schemas, tables
@@ -55,14 +57,30 @@ def unregistered_ids(spark: SparkSession, source: Source) -> DataFrame:
     return quality.unregistered_ids(facts, sources.read_all(schemas.REGISTRIES))
 
 
+def repair_late_rows(spark: SparkSession, source: Source, store: Target, loaded_since: date | None = None) -> DataFrame:
+    """Recompute, in all five marts, the periods of the entities that missed late rows, and count the rows.
+
+    A nightly repair need only look for late rows that were loaded since the night before.
+    """
+    sources, store = open_sources(spark, source), open_store(spark, store)
+
+    def repair(mart: Mart) -> tuple[str, int]:
+        facts = [(sources.read(table), table.time_column) for table in mart.inputs]
+        affected = quality.rows_of_late_periods(facts, mart.period, mart.table.key[0], DateRange(loaded_since))
+        return mart.table.name, store[mart.table].upsert(mart.summarise(*affected))
+
+    return literal_rows(spark, side_by_side(spark, repair, MARTS), "mart string, row_count bigint")
+
+
 def repair_late_turnover(
-    spark: SparkSession, source: Source, store: Target, first_date: date | None = None
+    spark: SparkSession, source: Source, store: Target, loaded_since: date | None = None
 ) -> DataFrame:
-    """Recompute the days of the turnover mart that missed late transactions, and report what changed."""
-    during = DateRange(first_date)
+    """Repair only the daily turnover mart, and report the old and new values of each changed day."""
     mart = open_store(spark, store)[tables.DAILY_TURNOVER]
-    recomputed = quality.turnover_of_late_days(open_sources(spark, source).read(schemas.TRANSACTIONS, during))
-    corrections = materialize(quality.turnover_corrections(mart.read(during), recomputed), "corrections").rows
+    counted = successful_transactions(open_sources(spark, source).read(schemas.TRANSACTIONS))
+    affected = quality.rows_of_late_periods([(counted, "operation_time")], DAY, "business_id", DateRange(loaded_since))
+    recomputed = daily_turnover(*affected)
+    corrections = materialize(quality.turnover_corrections(mart.read(), recomputed), "corrections").rows
     mart.upsert(corrections)
     return quality.correction_report(corrections)
 

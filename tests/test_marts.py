@@ -8,11 +8,13 @@ import pytest
 from tallywatch.operators.friction import client_daily_friction
 from tallywatch.operators.usage import client_daily_usage
 from tallywatch.plans import marts
-from tallywatch.plans.quality import repair_late_turnover, transaction_quarantine
+from tallywatch.plans.definitions import definition
+from tallywatch.plans.quality import repair_late_rows, repair_late_turnover, transaction_quarantine
+from tallywatch.plans.subjects import MARTS
 from tallywatch.sources import tables
 from tallywatch.vocabulary import NO_ID, OUTFLOW
 from tests.builders import at, deliver, service_event, session, ticket, transaction, ux_event
-from tests.comparing import assert_same_rows, rows_of, run_sql, values_of
+from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, run_sql, values_of
 
 RUN = at("2024-02-15 12:00")
 FEBRUARY, THE_13TH, THE_14TH = date(2024, 2, 1), date(2024, 2, 13), date(2024, 2, 14)
@@ -121,6 +123,27 @@ def test_a_repair_gives_the_full_mart_and_then_has_nothing_to_do(spark, inbox, s
     assert repaired.folders() == folders
 
 
+def test_a_repair_of_all_marts_recomputes_only_what_newly_loaded_late_rows_touch(spark, inbox, store):
+    old, earlier_load = date(2023, 11, 5), "2024-02-01"
+    known = {
+        "bank_transactions": [transaction(old), transaction(old, business_id="b2", loaded_at=earlier_load)],
+        "service_events": [service_event(FEBRUARY), service_event(FEBRUARY, client_id="c2")],
+        "ux_events": [ux_event(old)],
+        "ux_sessions": [session(old, funnel_id="f2")],
+    }
+    marts.backfill(spark, deliver(inbox, **known), store)
+    source = deliver(
+        inbox,
+        bank_transactions=[transaction(old, counterparty_id="p2", loaded_at=RUN)],
+        service_events=[service_event(old, loaded_at=RUN)],
+        support_tickets=[ticket(old, loaded_at=RUN)],
+    )
+    recomputed = dict(values_of(repair_late_rows(spark, source, store, loaded_since=THE_14TH)))
+    assert recomputed == {mart.table.name: 1 for mart in MARTS} | {"daily_friction_stats": 2}
+    for mart in MARTS:
+        assert_matches_sql(store[mart.table].read(), definition(mart.table.name), source)
+
+
 def test_accepted_and_quarantined_rows_are_exactly_the_input_also_after_a_rerun(spark, odd, store):
     for _ in range(2):
         transaction_quarantine(spark, odd, store)
