@@ -1,7 +1,8 @@
 """A small made-up bank whose data is as untidy as the raw tables allow.
 
 It has nulls everywhere, copies, late loads, wrong clocks, times on the edges of days, unlisted ids,
-deliberately misspelt values, and one business and one client with over a third of the rows.
+deliberately misspelt values, and one business and one client with over a third of the rows. A few
+regular entities break their habits on the scored day, so that every rule has something to find.
 """
 
 import random
@@ -15,6 +16,28 @@ _LAST_DAY = at("2026-04-02")
 _READS = [at("2026-02-02 03:00") + timedelta(days=7 * week) for week in range(9)] + [at("2026-03-30 12:00")]
 
 
+def _broken_habits():
+    """A regular client who has a bad last day, and a business with a constant history that falls silent."""
+    *ordinary, last = builders.days_until("2026-04-01", 31)
+    regular = {"client_id": "regular"}
+    return {
+        "bank_transactions": [builders.transaction(day, business_id="constant") for day in ordinary],
+        "service_events": [
+            builders.service_event(last, event_type="view", **regular),
+            *(
+                builders.service_event(day, service_id=f"s{number}", **regular)
+                for day in ordinary
+                for number in range(3 + day.day % 2)
+            ),
+        ],
+        "ux_sessions": [
+            builders.session(last, is_completed=0, duration_sec=900, **regular),
+            *(builders.session(day, duration_sec=day.day, **regular) for day in ordinary),
+            builders.session(ordinary[0], is_completed=0, **regular),
+        ],
+    }
+
+
 def odd_tables(seed=1):
     """The rows of all raw tables, by table name."""
     draw = random.Random(seed)
@@ -96,11 +119,12 @@ def odd_tables(seed=1):
 
     business_rows = registry_and_archive(builders.business, businesses, ["industry", "region", "current_tariff"])
     client_rows = registry_and_archive(builders.client, clients, ["segment", "region"])
+    planted = _broken_habits()
     return {
-        "bank_transactions": facts(2_000, transaction),
-        "service_events": facts(2_000, service_event),
+        "bank_transactions": facts(2_000, transaction) + planted["bank_transactions"],
+        "service_events": facts(2_000, service_event) + planted["service_events"],
         "ux_events": facts(1_500, ux_event),
-        "ux_sessions": facts(1_500, session),
+        "ux_sessions": facts(1_500, session) + planted["ux_sessions"],
         "support_tickets": facts(200, ticket),
         "business_clients": business_rows[0],
         "business_snapshots": business_rows[1],
