@@ -115,6 +115,14 @@ def test_a_batch_that_is_repeated_after_a_crash_counts_once(inbox, store, take_u
     assert values_of(mart.read(), "active_days", "session_count") == [(2, 3)]
 
 
+def test_starting_a_stream_leaves_the_settings_of_the_session_alone(spark, inbox, take_up):
+    before = spark.conf.getAll
+    deliver(inbox, service_events=[service_event("2026-03-01")])
+    query = take_up(marts.stream_daily_service_usage, schemas.SERVICE_EVENTS)
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == SMALL.state_partitions
+    assert spark.conf.getAll == before
+
+
 def test_rows_far_out_of_load_order_are_not_dropped_silently(inbox, take_up):
     for day in ("2026-03-20", "2026-03-21"):
         deliver(inbox, service_events=[service_event(day)])
