@@ -3,10 +3,16 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallywatch.functions.sql import Value, literal
 
+# A salted join gives a task about this many rows of one key. It splits the most frequent keys only, which
+# bounds what it broadcasts; any other key then holds less than a ten-thousandth of the rows.
+ROWS_PER_SALT = 1_000_000
+MOST_HOT_KEYS = 10_000
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name. A column that a frame lacks is null there."""
@@ -32,3 +38,24 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order: str, count: int)
 def latest_by_key(rows: DataFrame, key: Sequence[str], *version: str) -> DataFrame:
     """One whole row per key: the one with the greatest version. Later version columns break ties."""
     return top_per_group(rows, key, ", ".join(f"{column} DESC" for column in version), 1).drop("position")
+
+
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", rows_per_salt: int = ROWS_PER_SALT
+) -> DataFrame:
+    """An inner or left join in which no key of ``rows`` is left to one task, however frequent it is.
+
+    A first pass counts the keys. The rows of a hot key are then dealt out by the hash of their values,
+    and its rows of ``lookup`` are repeated for each share. ``rows`` is read twice, so it should be a
+    scan or a saved result.
+    """
+    shares = rows.groupBy(*on).agg(F.ceil(F.count("*") / rows_per_salt).alias("_shares"))
+    hot = F.broadcast(shares.where("_shares > 1").orderBy(F.desc("_shares"), *on).limit(MOST_HOT_KEYS))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(hot, list(on), "left").withColumn("_salt", salt).drop("_shares")
+
+    ways = F.coalesce("_shares", F.lit(1))
+    dealt = salted(rows, F.pmod(F.xxhash64(*rows.columns), ways))
+    repeated = salted(lookup, F.explode(F.sequence(F.lit(0), ways - 1)))
+    return dealt.join(repeated, [*on, "_salt"], how).drop("_salt")

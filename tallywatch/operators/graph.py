@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame
 
 from tallywatch.functions.sql import defined, exprs
-from tallywatch.operators.frames import stack
+from tallywatch.operators.frames import join_salted, stack
 from tallywatch.scratch import Saved, materialize
 
+# A search merges the files of its hops once there are this many, so that its plans stay small.
+_MOST_LAYERS = 16
+
 
 def undirected(pairs: DataFrame, one: str, other: str) -> DataFrame:
     """Each link between two different nodes once, as ``low`` and ``high``."""
@@ -19,25 +22,35 @@ def neighbours(links: DataFrame) -> DataFrame:
 
 
 def connected_components(nodes: DataFrame, links: Saved) -> DataFrame:
-    """Add ``component`` to each ``node``: the id of some member, the same for all connected nodes.
+    """Add ``component`` to each ``node``: the id of some member, the same for all connected nodes."""
+    merges, _ = contract(links)
+    return follow_merges(nodes, merges)
+
 
-    In every step each node merges into the one of itself and its neighbours with the least hash. With
-    a fresh hash each time the graph shrinks by a constant share per step, so even a long chain takes
-    a logarithmic number of steps (randomised contraction: Bögeholz, Brand and Todor, "In-database
-    connected component analysis", ICDE 2020).
+def contract(links: Saved, until: int = 0) -> tuple[list[DataFrame], Saved]:
+    """Merge linked nodes until no more than ``until`` links are left. Returns each step's merges and those links.
+
+    In every step each ``node`` merges into a ``leader``: the one of itself and its neighbours with the
+    least hash. With a fresh hash each time the graph shrinks by a constant share per step, so even a long
+    chain takes a logarithmic number of steps (randomised contraction: Bögeholz, Brand and Todor,
+    "In-database connected component analysis", ICDE 2020).
     """
     merges = []
-    while links.row_count:
+    while links.row_count > until:
         leaders = materialize(_leaders(links.rows, salt=len(merges)), "leaders").rows
         links = materialize(_contracted(links.rows, leaders), "links")
         merges.append(leaders)
+    return merges, links
+
 
-    # Follow the merges from the last back to the first, so that most joins are between small tables.
+def follow_merges(nodes: DataFrame, merges: list[DataFrame]) -> DataFrame:
+    """Add ``component`` to each ``node``: the leader that it ends up with after all steps of merging."""
     labels = nodes.selectExpr("*", "node AS leader")
     if merges:
-        final = merges.pop()
-        while merges:
-            final = _followed(merges.pop(), final)
+        # From the last step back to the first, so that most joins are between small tables.
+        final = merges[-1]
+        for earlier in reversed(merges[:-1]):
+            final = materialize(_followed(earlier, final), "leaders").rows
         labels = _followed(labels, final)
     return labels.withColumnRenamed("leader", "component")
 
@@ -51,30 +64,33 @@ def _leaders(links: DataFrame, salt: int) -> DataFrame:
 
 
 def _contracted(links: DataFrame, leaders: DataFrame) -> DataFrame:
-    for end in ("low", "high"):
-        links = links.join(leaders.selectExpr(f"node AS {end}", f"leader AS {end}_leader"), end)
-    return undirected(links, "low_leader", "high_leader")
+    """The links between the leaders of their ends. One join serves both ends, and spreads the links of a hub."""
+    ends = join_salted(links.selectExpr("low", "high", "explode(array(low, high)) AS node"), leaders, ["node"])
+    led = ends.groupBy("low", "high").agg(*exprs("min(leader) AS one", "max(leader) AS other"))
+    return undirected(led, "one", "other")
 
 
 def _followed(rows: DataFrame, later: DataFrame) -> DataFrame:
     """Replace each row's leader by the one that it has since merged into, if any."""
-    followed = rows.join(later.selectExpr("node AS leader", "leader AS later_leader"), "leader", "left")
+    followed = join_salted(rows, later.selectExpr("node AS leader", "leader AS later_leader"), ["leader"], "left")
     return followed.withColumns(defined(leader="coalesce(later_leader, leader)")).selectExpr(*rows.columns)
 
 
 def nearest_origins(origins: DataFrame, edges: DataFrame) -> DataFrame:
     """Every ``node`` that directed edges (``node`` to ``target``) lead to from the origins, at any distance.
 
-    ``hops`` is the length of the shortest way, and ``origin`` the least origin at that distance.
+    ``hops`` is the length of the shortest way, and ``origin`` the least origin at that distance. Each hop
+    writes only the nodes that it reaches first.
     """
-    reached = materialize(origins.selectExpr("node", "0 AS hops", "node AS origin").distinct(), "reached")
-    if reached.row_count:
+    frontier = materialize(origins.selectExpr("node", "0 AS hops", "node AS origin").distinct(), "reached")
+    if frontier.row_count:
         edges = materialize(edges, "edges").rows
-    hops, known = 0, 0
-    while reached.row_count > known:
-        frontier = reached.rows.where(f"hops = {hops}")
-        hops, known = hops + 1, reached.row_count
-        onward = frontier.join(edges, "node").selectExpr("target AS node", f"{hops} AS hops", "origin")
-        best = stack([reached.rows, onward]).groupBy("node").agg(*exprs("min(struct(hops, origin)) AS way"))
-        reached = materialize(best.selectExpr("node", "way.*"), "reached")
-    return reached.rows
+    layers = [frontier.rows]
+    while frontier.row_count:
+        onward = join_salted(edges, frontier.rows, ["node"]).groupBy(*exprs("target AS node"))
+        nearest = onward.agg(*exprs("min(hops) + 1 AS hops", "min(origin) AS origin"))
+        frontier = materialize(nearest.join(stack(layers), "node", "left_anti"), "reached")
+        layers.append(frontier.rows)
+        if len(layers) > _MOST_LAYERS:
+            layers = [materialize(stack(layers), "reached").rows]
+    return stack(layers)
