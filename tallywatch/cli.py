@@ -7,12 +7,13 @@ import logging
 import os
 import sys
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime
+from datetime import date, datetime
 from pathlib import Path
 from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallywatch.defaults import RUN_TIME_VARIABLE, default_run_time
 from tallywatch.plans import (
     alert_history,
     baselines,
@@ -57,7 +58,7 @@ _JOB_MODULES = (
 _HELP = {
     "source": "a folder of <table>.parquet, catalog:<database>, or a JSON file that describes the live databases",
     "store": "the folder of the kept tables; where it may be left out, nothing is kept without it",
-    "run_time": "the time to report for, in ISO format and UTC unless it names a zone (default: now)",
+    "run_time": f"the time to report for, in ISO format, UTC unless it has a zone (default: {RUN_TIME_VARIABLE} or now)",
     "rules": "a JSON file of alert rules",
     "database": "a JSON file that describes the mart database",
 }
@@ -87,13 +88,14 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_option(command, parameter)
         command.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
+        command.add_argument("--shown-rows", type=int, default=20, help="how many rows to show (default: 20)")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job. A cycle with a failed step shows its report and then fails too."""
     options = vars(build_parser().parse_args(arguments))
-    job, output = options.pop("job"), options.pop("output")
+    job, output, shown_rows = options.pop("job"), options.pop("output"), options.pop("shown_rows")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tallywatch").setLevel(logging.INFO)
 
@@ -103,9 +105,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     with scratch_removed_after(spark):
         match job(spark, **options):
             case DataFrame() as rows:
-                _deliver(rows, output)
+                _deliver(rows, output, shown_rows)
             case cycle.CycleReport() as report:
-                _deliver(report.to_frame(spark), output)
+                _deliver(report.to_frame(spark), output, max(shown_rows, len(report.steps)))
                 report.raise_if_failed()
             case list() as lines:
                 sys.stdout.writelines(f"{line}\n" for line in lines)
@@ -125,7 +127,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     command.add_argument(
         f"--{parameter.name.replace('_', '-')}",
         required=required,
-        default=datetime.now(UTC) if parameter.name == "run_time" else argparse.SUPPRESS,
+        default=default_run_time() if parameter.name == "run_time" else argparse.SUPPRESS,
         help=_HELP.get(parameter.name, None if required else f"(default: {parameter.default})"),
         **reading,
     )
@@ -146,8 +148,8 @@ def _live_sources(spark: SparkSession, file: str) -> DatabaseSources:
     return DatabaseSources(spark, facts, registries, settings.get("table_names"))
 
 
-def _deliver(result: DataFrame, output: str | None) -> None:
+def _deliver(result: DataFrame, output: str | None, shown_rows: int) -> None:
     if output is None:
-        result.show(truncate=80)
+        result.show(shown_rows, truncate=80)
     else:
         result.write.parquet(output)

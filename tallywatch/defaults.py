@@ -1,13 +1,14 @@
 """Default values of the parameters that several jobs share."""
 
+import os
 from datetime import UTC, date, datetime
 
-# Batch jobs never read the clock, so the same call always gives the same result. Reports use this time
-# when the caller names none. The command line passes the current time instead.
-RUN_TIME = datetime(2026, 4, 2, 12, tzinfo=UTC)
+# An orchestrator can set these for all jobs of a run, in ISO format.
+RUN_TIME_VARIABLE = "TALLYWATCH_RUN_TIME"
+HISTORY_START_VARIABLE = "TALLYWATCH_HISTORY_START"
 
-# The first day of recorded activity. Earlier event times come from unset clocks.
-HISTORY_START = date(2025, 12, 1)
+# Earlier event times come from a clock that was never set.
+EARLIEST_PLAUSIBLE_DAY = date(2000, 1, 1)
 
 # How far before the run date a refresh reaches, to absorb rows that were loaded late.
 DAILY_LOOKBACK_DAYS = 2
@@ -24,3 +25,15 @@ THRESHOLD = 2.0
 # Days of stand-in history that a cold start writes, and the seed of their variation.
 COLD_START_DAYS = 30
 SEED = 42
+
+
+def default_run_time() -> datetime:
+    """The time that a job reports for when its caller names none: that of the environment, or else now."""
+    named = os.environ.get(RUN_TIME_VARIABLE)
+    return datetime.fromisoformat(named) if named else datetime.now(UTC)
+
+
+def default_history_start() -> date:
+    """The first day that reports over all history count: that of the environment, or else any plausible one."""
+    named = os.environ.get(HISTORY_START_VARIABLE)
+    return date.fromisoformat(named) if named else EARLIEST_PLAUSIBLE_DAY

@@ -1,8 +1,23 @@
 """The few folder operations that stores and scratch space need, on any file system that Spark can write to."""
 
+import re
+
+import pyarrow.fs
 from pyspark.sql import SparkSession
 
 
+def is_mounted(path: str) -> bool:
+    """Whether a path is in the machines' own file tree, as opposed to a remote store."""
+    return path.startswith(("/", "file:"))
+
+
+def arrow_location(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """How Python code on an executor reaches a path of Spark's: Arrow's file system, and the path in it."""
+    if is_mounted(path):
+        return pyarrow.fs.LocalFileSystem(), re.sub("^file:/+", "/", path)
+    return pyarrow.fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path))
+
+
 class Folders:
     """The file system that holds ``root``, reached with the session's own settings."""
 
@@ -15,6 +30,14 @@ class Folders:
         """Whether there is a file or folder at the path."""
         return self._files.exists(self._path(path))
 
+    def is_file(self, path: str) -> bool:
+        """Whether the path is a file, and neither a folder nor absent."""
+        return self._files.isFile(self._path(path))
+
+    def has_entries(self, folder: str) -> bool:
+        """Whether a folder exists and is not empty."""
+        return self.exists(folder) and self._files.listStatusIterator(self._path(folder)).hasNext()
+
     def names_in(self, folder: str) -> list[str]:
         """The sorted names of a folder's entries. A missing folder has none."""
         if not self.exists(folder):

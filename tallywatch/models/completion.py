@@ -2,7 +2,7 @@
 
 The model has two parts: each client's and funnel's record of completions, and a classifier that
 weighs those records against the friction of the first minute. The classifier learns from the last
-four weeks with the records as they stood before them, so that no session is part of its own record.
+``training_days`` with the records as they stood before them, so that no session is part of its own record.
 """
 
 from pyspark.sql import DataFrame
@@ -12,6 +12,7 @@ from tallywatch.functions.sql import exprs, literal
 from tallywatch.functions.text import or_no_id
 from tallywatch.models.classifier import fit_classifier, with_probability
 from tallywatch.operators.attribution import per_client_moment
+from tallywatch.operators.frames import join_salted
 from tallywatch.operators.running import totals_in_intervals
 from tallywatch.periods import ONE_DAY, DateRange, baseline_window
 from tallywatch.scratch import materialize
@@ -33,9 +34,11 @@ FEATURES = {
 }
 
 
-def completion_scores(sessions: DataFrame, ux_events: DataFrame, scored: DateRange, model_folder: str) -> DataFrame:
+def completion_scores(
+    sessions: DataFrame, ux_events: DataFrame, scored: DateRange, model_folder: str, training_days: int = TRAINING_DAYS
+) -> DataFrame:
     """Fit and save the model on sessions before the scored days, then score the sessions of those days."""
-    training = baseline_window(scored.first, TRAINING_DAYS)
+    training = baseline_window(scored.first, training_days)
     decided = (
         sessions.where("is_completed IN (0, 1)")
         .selectExpr("session_id", "start_time", "client_id", or_no_id("funnel_id"), "is_completed")
@@ -45,8 +48,9 @@ def completion_scores(sessions: DataFrame, ux_events: DataFrame, scored: DateRan
     recent = materialize(recent, "sessions").rows
 
     records_folder, classifier_folder = f"{model_folder}/records", f"{model_folder}/classifier"
-    _records(decided, training).write.parquet(records_folder)
-    records = sessions.sparkSession.read.parquet(records_folder)
+    records = _records(decided, training)
+    records.write.partitionBy("holder").parquet(records_folder)
+    records = sessions.sparkSession.read.schema(records.schema).parquet(records_folder)
     examples = _with_records(recent.where(training.has_time("start_time")), records, "earlier")
     fit_classifier(examples, FEATURES, "is_completed", classifier_folder)
 
@@ -86,9 +90,8 @@ def _records(sessions: DataFrame, training: DateRange) -> DataFrame:
 
 
 def _with_records(sessions: DataFrame, records: DataFrame, state: str) -> DataFrame:
-    # Both sides come straight from files or a shuffle, so Spark can split the partition of a hot id.
     for holder in _RECORD_HOLDERS:
         own = records.where(f"holder = {literal(holder)}").selectExpr(f"id AS {holder}", f"{state} AS record")
         counts = (f"coalesce(record.{outcome}, 0) AS {holder}_{outcome}" for outcome in ("completed", "failed"))
-        sessions = sessions.join(own, holder, "left").selectExpr(*sessions.columns, *counts)
+        sessions = join_salted(sessions, own, [holder], "left").selectExpr(*sessions.columns, *counts)
     return sessions

@@ -10,27 +10,32 @@ from pyspark.sql import DataFrame
 from tallywatch.defaults import MIN_HISTORY_DAYS
 from tallywatch.functions.numbers import without_noise
 from tallywatch.functions.sql import exprs, literal
-from tallywatch.periods import DateRange, baseline_window
+from tallywatch.periods import DateRange
 
 HORIZON_DAYS = 14
-HISTORY_DAYS = 84
 FLAT_MEAN_DAYS = 28
 
-# A day's weight in the level halves with every so many days of age.
+# A day's weight halves with every so many days of age: quickly in the level, slowly in the weekly pattern.
 HALF_LIFE_DAYS = 7
+PATTERN_HALF_LIFE_DAYS = 56
 
 # A day counts with at most this many times the business's median active day, so spikes do not linger.
-SPIKE_CAP = 3
+SPIKE_CAP = 3.0
 
 # Transactions added to each weekday, which pull the pattern of a quiet business towards a flat one.
 WEEKDAY_PRIOR = 3
 
 
-def fit_forecast(daily: DataFrame, cutoff: date) -> DataFrame:
-    """Level and weekday factors, from the days before the cut-off, of each recently active business."""
-    capped = f"least(tx_count, {SPIKE_CAP} * median(tx_count) OVER (PARTITION BY business_id) + 1)"
+def fit_forecast(daily: DataFrame, cutoff: date, spike_cap: float = SPIKE_CAP) -> DataFrame:
+    """Level and weekday factors, from all days before the cut-off, of each recently active business.
+
+    An infinite ``spike_cap`` lets every day count in full.
+    """
+    fading = f"pow(0.5D, age / {PATTERN_HALF_LIFE_DAYS})"
+    usual = f"percentile(tx_count, 0.5, ceil(1000 * {fading})) OVER (PARTITION BY business_id)"
+    capped, faded = f"least(tx_count, {literal(float(spike_cap))} * {usual} + 1)", f"capped * {fading}"
     factors = (
-        f"(sum(IF(weekday(date) = {day}, capped, 0)) + {WEEKDAY_PRIOR}) / (sum(capped) / 7 + {WEEKDAY_PRIOR})"
+        f"(sum(IF(weekday(date) = {day}, {faded}, 0)) + {WEEKDAY_PRIOR}) / (sum({faded}) / 7 + {WEEKDAY_PRIOR})"
         for day in range(7)
     )
     weight = f"pow(0.5D, age / {HALF_LIFE_DAYS})"
@@ -45,8 +50,9 @@ def fit_forecast(daily: DataFrame, cutoff: date) -> DataFrame:
     factor = f"weekday_factors[weekday(date_sub({literal(cutoff)}, age))]"
     weighted_days = f"aggregate(sequence(1, oldest_age), 0D, (total, age) -> total + {factor} * {weight})"
     return (
-        daily.where(baseline_window(cutoff, HISTORY_DAYS).has_date())
-        .selectExpr("*", f"datediff({literal(cutoff)}, date) AS age", f"{capped} AS capped")
+        daily.selectExpr("*", f"datediff({literal(cutoff)}, date) AS age")
+        .where("age > 0")
+        .selectExpr("*", f"{capped} AS capped")
         .groupBy("business_id")
         .agg(*summary)
         .where(f"active_days >= {MIN_HISTORY_DAYS}")

@@ -37,14 +37,17 @@ FEATURES = {
 _TOTALS = ("service_events", "friction_event_count", "session_count", "completed_session_count", "ux_tickets_count")
 
 
-def days_needed(cutoff: date) -> DateRange:
+def days_needed(cutoff: date, training_cutoffs: int = TRAINING_CUTOFFS) -> DateRange:
     """The days that training, scoring and the outcome at a cut-off depend on."""
-    return DateRange(min(_cutoffs(cutoff)), DateRange.starting(cutoff, HORIZON_DAYS).last).with_history(LOOKBACK_DAYS)
+    first = min(_cutoffs(cutoff, training_cutoffs))
+    return DateRange(first, DateRange.starting(cutoff, HORIZON_DAYS).last).with_history(LOOKBACK_DAYS)
 
 
-def lapse_scores(client_days: DataFrame, cutoff: date, model_folder: str) -> DataFrame:
+def lapse_scores(
+    client_days: DataFrame, cutoff: date, model_folder: str, training_cutoffs: int = TRAINING_CUTOFFS
+) -> DataFrame:
     """Fit and save the model, then score the clients active before the cut-off, beside their outcome."""
-    examples = materialize(_examples(client_days, _cutoffs(cutoff)), "lapse-examples").rows
+    examples = materialize(_examples(client_days, _cutoffs(cutoff, training_cutoffs)), "lapse-examples").rows
     fit_classifier(examples.where(f"cutoff < {literal(cutoff)}"), FEATURES, "lapsed", model_folder)
     current = examples.where(f"cutoff = {literal(cutoff)}")
     return with_probability(current, FEATURES, model_folder, "lapse_probability").selectExpr(
@@ -52,8 +55,8 @@ def lapse_scores(client_days: DataFrame, cutoff: date, model_folder: str) -> Dat
     )
 
 
-def _cutoffs(scored: date) -> list[date]:
-    return [scored - timedelta(days=HORIZON_DAYS * steps) for steps in range(TRAINING_CUTOFFS + 1)]
+def _cutoffs(scored: date, earlier: int) -> list[date]:
+    return [scored - timedelta(days=HORIZON_DAYS * steps) for steps in range(earlier + 1)]
 
 
 def _examples(client_days: DataFrame, cutoffs: Sequence[date]) -> DataFrame:

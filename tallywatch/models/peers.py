@@ -1,5 +1,6 @@
 """Peer groups of businesses with like cash-flow habits, by k-means."""
 
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -15,6 +16,8 @@ from tallywatch.functions.sql import exprs, literal, named
 from tallywatch.operators.turnover import IS_CASH_WITHDRAWAL, IS_INFLOW, successful_transactions
 from tallywatch.periods import DAY
 
+log = logging.getLogger(__name__)
+
 FEATURES = {
     "log_count": "log1p(sum(tx_count))",
     "log_amount": "coalesce(log1p(try_divide(sum(cents_moved), sum(amounts) * 100)), 0D)",
@@ -27,16 +30,17 @@ _BUSINESSES_PER_TASK = 100_000
 
 # In deviations: the fit ends when no centre moves further than this.
 _SETTLED = 1e-3
-_MOST_ITERATIONS = 200
+MOST_ITERATIONS = 200
 
 
 @dataclass(frozen=True)
 class PeerGroups:
-    """The scaling of each feature, and the centres of the groups in scaled units."""
+    """The scaling of each feature, the centres of the groups in scaled units, and whether these had settled."""
 
     means: Sequence[float]
     deviations: Sequence[float]
     centres: Sequence[Sequence[float]]
+    settled: bool = True
 
     def assign(self, habits: DataFrame) -> DataFrame:
         """Add ``cluster_id``, the number of the nearest centre. New businesses can be placed too."""
@@ -70,7 +74,9 @@ def cash_flow_habits(transactions: DataFrame) -> DataFrame:
     )
 
 
-def fit_peer_groups(habits: DataFrame, groups: int, seed: int = SEED) -> PeerGroups:
+def fit_peer_groups(
+    habits: DataFrame, groups: int, seed: int = SEED, most_iterations: int = MOST_ITERATIONS
+) -> PeerGroups:
     """Learn the scaling and the centres. Groups are numbered from the least to the most active."""
     businesses, means, deviations = habits.selectExpr(
         "count(*)",
@@ -87,8 +93,10 @@ def fit_peer_groups(habits: DataFrame, groups: int, seed: int = SEED) -> PeerGro
         .sortWithinPartitions("business_id")
         .select(array_to_vector(F.array(*exprs(*_scaled(means, deviations)))).alias("features"))
     )
-    model = KMeans(k=groups, seed=seed, tol=_SETTLED, maxIter=_MOST_ITERATIONS).fit(points)
-    return PeerGroups(means, deviations, sorted(centre.tolist() for centre in model.clusterCenters()))
+    model = KMeans(k=groups, seed=seed, tol=_SETTLED, maxIter=most_iterations).fit(points)
+    if not (settled := model.summary.numIter < most_iterations):
+        log.warning("The peer groups had not settled after %d iterations", most_iterations)
+    return PeerGroups(means, deviations, sorted(centre.tolist() for centre in model.clusterCenters()), settled)
 
 
 def _scaled(means: Sequence[float], deviations: Sequence[float]) -> list[str]:

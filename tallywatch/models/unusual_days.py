@@ -28,6 +28,9 @@ SIGNALS = {
 # Added to each variance, so that a signal that is rare does not outweigh all others whenever it occurs.
 VARIANCE_FLOOR = 0.05
 
+# A client's habit starts from that of all clients, which weighs as much as so many of the client's own days.
+PRIOR_DAYS = 0.5
+
 SCORE_PLACES = 6
 
 
@@ -58,9 +61,21 @@ class DayModel:
 
 
 def departures_from_habit(client_days: DataFrame) -> DataFrame:
-    """Each day's signals less the client's mean over all their days."""
-    departures = (f"{signal} - avg({signal}) OVER (PARTITION BY client_id) AS {signal}" for signal in SIGNALS)
-    return client_days.selectExpr("date", "client_id", *named(SIGNALS)).selectExpr("date", "client_id", *departures)
+    """Each day's signals less the client's habit: the mean of their other days, drawn towards that of all clients.
+
+    So a client's first day is compared with everyone's ordinary day. A departure is scaled down by as much
+    as a short history leaves the habit uncertain. The days are read twice.
+    """
+    signals = client_days.selectExpr("date", "client_id", *named(SIGNALS))
+    usual = signals.selectExpr(*(f"coalesce(avg({signal}), 0D)" for signal in SIGNALS)).first()
+    own = "OVER (PARTITION BY client_id)"
+    days = f"(count(*) {own} - 1 + {literal(PRIOR_DAYS)})"
+
+    def departure(signal: str, mean: float) -> str:
+        habit = f"(sum({signal}) {own} - {signal} + {literal(PRIOR_DAYS * mean)}) / {days}"
+        return f"({signal} - {habit}) / sqrt(1 + 1 / {days}) AS {signal}"
+
+    return signals.selectExpr("date", "client_id", *map(departure, SIGNALS, usual))
 
 
 def fit_day_model(departures: DataFrame) -> DayModel:

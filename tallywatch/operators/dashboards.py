@@ -5,7 +5,7 @@ Facts are always aggregated before they meet a registry, so no join sees the raw
 
 from pyspark.sql import DataFrame
 
-from tallywatch.functions.dates import DAY_MASK_DAYS, day_mask, days_in_mask, utc_date, week_start
+from tallywatch.functions.dates import utc_date, week_start
 from tallywatch.functions.numbers import money_total
 from tallywatch.functions.sql import exprs, literal, named
 from tallywatch.functions.text import or_blank, or_no_id
@@ -127,13 +127,12 @@ def client_overview(
     window: DateRange,
 ) -> DataFrame:
     """One line per registered client, idle ones too, with usage, friction and tickets in the window."""
-    if window.days > DAY_MASK_DAYS:
-        raise ValueError(f"An overview covers at most {DAY_MASK_DAYS} days, not {window.days}.")
+    # The calendar bounds a client's set of days, however many events there are.
     per_service = exprs(
-        f"{day_mask(utc_date('event_time'))} AS days", *named(usage.MEASURES, ["event_count", "purchase_total"])
+        f"collect_set({utc_date('event_time')}) AS days", *named(usage.MEASURES, ["event_count", "purchase_total"])
     )
     across_services = exprs(
-        f"{days_in_mask('bit_or(days)')} AS active_days",
+        "bigint(size(array_distinct(flatten(collect_list(days))))) AS active_days",
         "count(*) AS services_used",
         f"{money_total('purchase_total')} AS tx_sum",
         "min(struct(-event_count, service_id)).service_id AS top_service_id",

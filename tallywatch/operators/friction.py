@@ -90,10 +90,10 @@ def daily_ux_tickets(tickets: DataFrame) -> DataFrame:
     return add_up(ticket_tallies(tickets), CLIENT_DAY, TICKET_TALLIES)
 
 
-def join_ux_sessions(ux_events: DataFrame, sessions: DataFrame, key: Sequence[str] = FUNNEL_DAY) -> DataFrame:
-    """UX event and session measures side by side, for every key that has either."""
+def join_ux_sessions(ux_events: DataFrame, sessions: DataFrame) -> DataFrame:
+    """UX event and session measures side by side, for every day, client and funnel that has either."""
     tallies = stack([event_tallies(ux_events), session_tallies(sessions)])
-    return with_session_rates(add_up(tallies, key, EVENT_TALLIES + SESSION_TALLIES))
+    return with_session_rates(add_up(tallies, FUNNEL_DAY, EVENT_TALLIES + SESSION_TALLIES))
 
 
 def attach_tickets(funnel_days: DataFrame, daily_tickets: DataFrame) -> DataFrame:
@@ -135,7 +135,12 @@ def client_daily_friction(funnel_days: DataFrame) -> DataFrame:
 
 def funnel_daily_health(ux_events: DataFrame, sessions: DataFrame) -> DataFrame:
     """Friction per session and success rate over all clients, for each funnel and day with a session."""
-    totals = join_ux_sessions(ux_events, sessions, ["date", "funnel_id"])
+    return friction_across_clients(stack([event_tallies(ux_events), session_tallies(sessions)]))
+
+
+def friction_across_clients(tallies: DataFrame) -> DataFrame:
+    """The health of each funnel and day, from rows of the friction mart or from single tallies."""
+    totals = add_up(tallies, ["date", "funnel_id"], ["friction_event_count", *SESSION_TALLIES[:2]])
     return totals.where("session_count > 0").selectExpr(
         "date",
         "funnel_id",

@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame
 
 from tallywatch.functions.sql import exprs
+from tallywatch.operators.frames import join_salted
 from tallywatch.operators.graph import connected_components, nearest_origins, neighbours, undirected
 from tallywatch.operators.turnover import IS_INFLOW, IS_OUTFLOW, successful_transactions
 from tallywatch.scratch import materialize
 
 
 def _registered(rows: DataFrame, column: str, businesses: DataFrame) -> DataFrame:
-    # An inner join on the registry's unique id. Spark would move a semi join below the distinct that
-    # precedes it, and then shuffle raw transactions by their hot keys.
-    return rows.join(businesses.selectExpr(f"business_id AS {column}"), column)
+    """The rows in which a column names a registered business. The rows of a hub are spread over many tasks."""
+    return join_salted(materialize(rows, "pairs").rows, businesses.selectExpr(f"business_id AS {column}"), [column])
 
 
 def payment_groups(transactions: DataFrame, businesses: DataFrame) -> DataFrame:
@@ -25,8 +25,7 @@ def payment_groups(transactions: DataFrame, businesses: DataFrame) -> DataFrame:
     nodes = businesses.selectExpr("business_id AS node").join(partners, "node", "left")
     members = materialize(connected_components(nodes, links), "members").rows
     groups = members.groupBy("component").agg(*exprs("min(node) AS group_id", "count(*) AS group_size"))
-    # With both sides read from files, Spark is free to split the partition of a giant group.
-    return members.join(materialize(groups, "groups").rows, "component").selectExpr(
+    return join_salted(members, groups, ["component"]).selectExpr(
         "node AS business_id", "group_id", "group_size", "coalesce(partners, 0) AS partner_count"
     )
 

@@ -1,23 +1,19 @@
 """Checks of the raw data, and of what late rows do to the marts."""
 
 from collections.abc import Mapping, Sequence
-from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
+from tallywatch.defaults import EARLIEST_PLAUSIBLE_DAY
 from tallywatch.functions.dates import day_mask, days_in_mask, utc_date
 from tallywatch.functions.numbers import money_total
 from tallywatch.functions.sql import exprs, literal
 from tallywatch.operators.frames import stack
 from tallywatch.operators.turnover import IS_INFLOW, IS_OUTFLOW, IS_SUCCESSFUL
 from tallywatch.operators.usage import IS_PURCHASE, IS_SESSION_START
-from tallywatch.periods import ALL_TIME, DAY, MONTH, DateRange, Period
-from tallywatch.scratch import materialize
+from tallywatch.periods import DAY, MONTH, DateRange, Period, midnight
 from tallywatch.vocabulary import NO_ID
 
-# Earlier times come from a clock that was never set.
-EARLIEST_PLAUSIBLE_TIME = datetime(2000, 1, 1, tzinfo=UTC)
-
 REPORTED_CORRECTIONS = ("tx_count", "inflow_sum", "outflow_sum")
 
 
@@ -52,7 +48,7 @@ def load_audit(facts: DataFrame, time_column: str, required: Sequence[str]) -> D
 def with_quarantine_reason(transactions: DataFrame) -> DataFrame:
     """Add ``reason``: the first thing that would make the marts misplace or miscount a row, or null."""
     reason = f"""CASE WHEN operation_time > loaded_at THEN 'future_time'
-                      WHEN operation_time < {literal(EARLIEST_PLAUSIBLE_TIME)} THEN 'unset_time'
+                      WHEN operation_time < {literal(midnight(EARLIEST_PLAUSIBLE_DAY))} THEN 'unset_time'
                       WHEN status IS NULL THEN 'missing_status'
                       WHEN NOT {IS_SUCCESSFUL} THEN NULL
                       WHEN ({IS_INFLOW} OR {IS_OUTFLOW}) IS NOT TRUE THEN 'unknown_direction'
@@ -86,23 +82,10 @@ def unregistered_ids(facts: Mapping[str, DataFrame], registries: Sequence[DataFr
     return per_id.join(listed, ["id_column", "id_value"], "left_anti").selectExpr(*per_id.columns)
 
 
-def rows_of_late_periods(
-    facts: Sequence[tuple[DataFrame, str]], period: Period, entity: str, loaded: DateRange = ALL_TIME
-) -> list[DataFrame]:
-    """Each fact table cut down to the periods of entities that got a row after their last refresh.
-
-    Tables come with their time column. A late row in one of them counts for all, since a mart row needs
-    them all. Only late rows of the ``loaded`` days are looked for.
-    """
-    key = [period.column, entity]
-    late = stack(
-        rows.where(f"{loaded.has_time('loaded_at')} AND NOT {period.loaded_while_open(time)}").selectExpr(
-            period.of(time), entity
-        )
-        for rows, time in facts
-    )
-    late_keys = materialize(late.distinct(), "late-periods").rows
-    return [rows.selectExpr("*", period.of(time)).join(late_keys, key, "left_semi") for rows, time in facts]
+def late_periods(facts: DataFrame, time_column: str, period: Period, entity: str, loaded: DateRange) -> DataFrame:
+    """The period and entity of each row that was loaded on the given days, after its period's last refresh."""
+    late = facts.where(f"{loaded.has_time('loaded_at')} AND NOT {period.loaded_while_open(time_column)}")
+    return late.selectExpr(period.of(time_column), entity)
 
 
 def turnover_corrections(stored: DataFrame, recomputed: DataFrame) -> DataFrame:

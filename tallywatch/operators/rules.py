@@ -36,7 +36,8 @@ class Rule:
     """Fire when a day's metric lies ``threshold`` deviations or more from its baseline, on ``side``.
 
     The baseline is the days with data among the ``window_days`` calendar days before. An entity
-    with fewer than ``min_days`` of them is not scored.
+    with fewer than ``min_days`` of them is not scored. ``anomaly_type`` names the rule's alerts in
+    place of the name that its series has for that side.
     """
 
     metric: str
@@ -45,6 +46,7 @@ class Rule:
     threshold: float = defaults.THRESHOLD
     window_days: int = defaults.BASELINE_DAYS
     min_days: int = defaults.MIN_HISTORY_DAYS
+    anomaly_type: str | None = None
 
     def __post_init__(self) -> None:
         if self.metric not in SERIES_BY_METRIC:
@@ -62,6 +64,14 @@ class Rule:
         """The series that has this rule's metric."""
         return SERIES_BY_METRIC[self.metric]
 
+    @property
+    def alert_type(self) -> str:
+        """The anomaly type of this rule's alerts. One that watches for rises is never named after a drop."""
+        usual = self.series.anomaly_type
+        if usual.endswith("_drop") and self.side != Side.DROP:
+            usual = usual.removesuffix("drop") + ("spike" if self.side == Side.SPIKE else "anomaly")
+        return self.anomaly_type or usual
+
     @property
     def limits(self) -> tuple[float, float]:
         """The deviations at or beyond which the rule fires, downwards and upwards."""

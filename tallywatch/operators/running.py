@@ -15,6 +15,9 @@ from tallywatch.operators.frames import stack
 # Values that share a chunk of a ranking differ by about one part in this many.
 _RANK_RESOLUTION = 256
 
+# Tied rows get their rank in up to so many tasks.
+_TIE_SHARES = 1024
+
 # At equal times an interval opens before the events and closes after them, so both ends count.
 _OPENS, _EVENT, _CLOSES = -1, 0, 1
 
@@ -31,16 +34,20 @@ def rank_descending(rows: DataFrame, group: Sequence[str], value: str, rank: str
 
     chunk = f"bigint(signum({value}) * floor(log1p(abs(double({value}))) * {_RANK_RESOLUTION}))"
     chunk_key = [*group, "chunk"]
-    values = rows.groupBy(*group, value).agg(*exprs("count(*) AS ties", f"{chunk} AS chunk"))
+    salted = rows.selectExpr("*", f"pmod(xxhash64({', '.join(rows.columns)}), {_TIE_SHARES}) AS salt")
+    values = salted.groupBy(*group, value).agg(
+        *exprs("count(*) AS ties", f"{chunk} AS chunk", "collect_set(salt) AS salts")
+    )
     chunks = (
         values.groupBy(*chunk_key)
         .agg(*exprs("sum(ties) AS ties"))
         .selectExpr(*chunk_key, f"{before_in(group, 'chunk')} AS in_higher_chunks")
     )
     ranks = values.join(chunks, chunk_key).selectExpr(
-        *group, value, f"1 + in_higher_chunks + {before_in(chunk_key, value)} AS {rank}"
+        *group, value, "salts", f"1 + in_higher_chunks + {before_in(chunk_key, value)} AS {rank}"
     )
-    return rows.join(ranks, [*group, value]).selectExpr(*rows.columns, rank)
+    shares = ranks.selectExpr(*group, value, rank, "explode(salts) AS salt")
+    return salted.join(shares, [*group, value, "salt"]).selectExpr(*rows.columns, rank)
 
 
 def totals_in_intervals(

@@ -100,6 +100,7 @@ def _one_row_per_rule(
     def score(index: int, rule: Rule) -> str:
         days, value, mean, spread = (f"{name}_{index}" for name in _STATISTICS)
         return f"""struct(
+            {literal(rule.alert_type)} AS anomaly_type,
             {literal(rule.metric)} AS metric_name,
             {literal(rule.window_days)} AS window_days,
             {literal(rule.limits[0])} AS lower_limit,
@@ -113,7 +114,6 @@ def _one_row_per_rule(
 
     scores = statistics.selectExpr(
         "date",
-        f"{literal(series.anomaly_type)} AS anomaly_type",
         f"{literal(series.entity_type)} AS entity_type",
         f"{series.entity} AS entity_id",
         *keep,

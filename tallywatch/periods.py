@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import calendar
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, time, timedelta
+from itertools import groupby
 
 from tallywatch import defaults
 from tallywatch.functions.dates import month_start, utc_date
@@ -41,6 +42,9 @@ class DateRange:
         """The number of days in a range with both ends."""
         return (self.last - self.first).days + 1
 
+    def __contains__(self, day: date) -> bool:
+        return (self.first or date.min) <= day <= (self.last or date.max)
+
     def with_history(self, days: int) -> DateRange:
         """This range and so many days before it."""
         return DateRange(self.first and self.first - timedelta(days=days), self.last)
@@ -73,7 +77,7 @@ class DateRange:
         bounds = []
         if self.first is not None:
             bounds.append(f"{column} >= {literal(start_of(self.first))}")
-        if self.last is not None:
+        if self.last not in (None, date.max):
             bounds.append(f"{column} < {literal(start_of(self.last + ONE_DAY))}")
         return f"({' AND '.join(bounds) or 'true'})"
 
@@ -81,6 +85,44 @@ class DateRange:
 ALL_TIME = DateRange()
 
 
+class DaySet(frozenset[date]):
+    """Single UTC days, such as those that late rows belong to. It selects rows as a range does."""
+
+    @property
+    def first(self) -> date | None:
+        """The earliest day, if there is any."""
+        return min(self, default=None)
+
+    @property
+    def last(self) -> date | None:
+        """The latest day, if there is any."""
+        return max(self, default=None)
+
+    def has_date(self, column: str = "date") -> str:
+        """The condition that a date is one of the days."""
+        return _any_of(run.has_date(column) for run in self._runs())
+
+    def has_time(self, column: str) -> str:
+        """The condition that a timestamp falls on one of the days, in a form that scans can push down."""
+        return _any_of(run.has_time(column) for run in self._runs())
+
+    def whole_months(self) -> DaySet:
+        """All days of the months of these."""
+        lengths = {day.replace(day=1): calendar.monthrange(day.year, day.month)[1] for day in self}
+        return DaySet(first + ONE_DAY * later for first, length in lengths.items() for later in range(length))
+
+    def _runs(self) -> list[DateRange]:
+        runs = (list(run) for _, run in groupby(enumerate(sorted(self)), lambda pair: pair[1].toordinal() - pair[0]))
+        return [DateRange(run[0][1], run[-1][1]) for run in runs]
+
+
+type Days = DateRange | DaySet
+
+
+def _any_of(conditions: Iterable[str]) -> str:
+    return f"({' OR '.join(conditions) or 'false'})"
+
+
 def run_date(run_time: datetime | date) -> date:
     """The UTC date of a run."""
     return as_utc(run_time).date() if isinstance(run_time, datetime) else run_time
@@ -130,6 +172,10 @@ class Period:
         """The first day of the period that holds a timestamp, named as the mart names it."""
         return f"{self.first_day(utc_date(time_column))} AS {self.column}"
 
+    def all_days(self, first_days: Iterable[date]) -> DaySet:
+        """Every day of the periods that begin on the given ones."""
+        return DaySet(first_days) if self.longest_days == 1 else DaySet(first_days).whole_months()
+
     def loaded_while_open(self, time_column: str) -> str:
         """The condition that a row was loaded early enough for a regular refresh to count it."""
         oldest_open = self.first_day(f"date_sub({utc_date('loaded_at')}, {self.lookback_days})")

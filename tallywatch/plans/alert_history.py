@@ -7,7 +7,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallywatch.defaults import BASELINE_DAYS, LONG_BASELINE_DAYS, RUN_TIME
+from tallywatch.defaults import BASELINE_DAYS, LONG_BASELINE_DAYS, default_run_time
 from tallywatch.operators import triage
 from tallywatch.operators.frames import stack
 from tallywatch.operators.friction import daily_ux_tickets
@@ -54,9 +54,10 @@ def rolling_anomalies(
     store: Target = None,
     first_date: date | None = None,
     last_date: date | None = None,
-    run_time: datetime = RUN_TIME,
+    run_time: datetime | None = None,
 ) -> DataFrame:
     """Rewrite the alert history for a range of dates, by default all through yesterday, and return it."""
+    run_time = run_time or default_run_time()
     during = DateRange(first_date, last_date or scored_day(run_time))
     history = open_store(spark, store)[ALERT_HISTORY]
     history.replace(breaches(_past_scores(open_sources(spark, source), STANDARD_RULES, during)), during)
@@ -64,34 +65,38 @@ def rolling_anomalies(
 
 
 def custom_rule_alerts(
-    spark: SparkSession, source: Source, rules: Rules = EXTRA_RULES, run_time: datetime = RUN_TIME
+    spark: SparkSession, source: Source, rules: Rules = EXTRA_RULES, run_time: datetime | None = None
 ) -> DataFrame:
     """Run one's own rules over all past days, each with its own metric, side, window and threshold."""
+    run_time = run_time or default_run_time()
     scores = _past_scores(open_sources(spark, source), load_rules(rules), complete_days(run_time))
     return breaches(scores).selectExpr("date", "entity_id", "metric_name", *SCORE_COLUMNS)
 
 
 def alert_threshold_sweep(
-    spark: SparkSession, source: Source, rules: Rules = STANDARD_RULES, run_time: datetime = RUN_TIME
+    spark: SparkSession, source: Source, rules: Rules = STANDARD_RULES, run_time: datetime | None = None
 ) -> DataFrame:
     """How many alerts each rule would have raised under other thresholds and baseline lengths."""
+    run_time = run_time or default_run_time()
     variants = [replace(rule, window_days=days) for rule in load_rules(rules) for days in SWEPT_WINDOWS]
     scores = _past_scores(open_sources(spark, source), variants, complete_days(run_time))
     return triage.threshold_sweep(scores, variants, SWEPT_THRESHOLDS)
 
 
 def alert_episodes(
-    spark: SparkSession, source: Source, rules: Rules = STANDARD_RULES, run_time: datetime = RUN_TIME
+    spark: SparkSession, source: Source, rules: Rules = STANDARD_RULES, run_time: datetime | None = None
 ) -> DataFrame:
     """Alerts on consecutive days merged into episodes, so that a lasting problem is one case."""
+    run_time = run_time or default_run_time()
     scores = _past_scores(open_sources(spark, source), load_rules(rules), complete_days(run_time))
     return triage.alert_episodes(breaches(scores), scored_day(run_time))
 
 
 def alert_triage_queue(
-    spark: SparkSession, source: Source, run_time: datetime = RUN_TIME, days: int = 7, size: int = 20
+    spark: SparkSession, source: Source, run_time: datetime | None = None, days: int = 7, size: int = 20
 ) -> DataFrame:
     """The businesses and clients in each region whose recent alerts most need attention."""
+    run_time = run_time or default_run_time()
     sources = open_sources(spark, source)
     recent = breaches(_past_scores(sources, STANDARD_RULES, DateRange.ending(scored_day(run_time), days)))
     businesses, clients = BUSINESS_DIMENSION.current(sources, run_time), CLIENT_DIMENSION.current(sources, run_time)
@@ -99,9 +104,10 @@ def alert_triage_queue(
 
 
 def friction_then_usage_drop(
-    spark: SparkSession, source: Source, run_time: datetime = RUN_TIME, lookback_days: int = 7
+    spark: SparkSession, source: Source, run_time: datetime | None = None, lookback_days: int = 7
 ) -> DataFrame:
     """Each fall in a client's service usage, with the friction alerts and UX tickets that came before."""
+    run_time = run_time or default_run_time()
     sources, during = open_sources(spark, source), complete_days(run_time)
     alerts = breaches(_past_scores(sources, USAGE_RULES + FRICTION_RULES, during))
     tickets = daily_ux_tickets(sources.read(TICKETS, during))
@@ -109,9 +115,10 @@ def friction_then_usage_drop(
 
 
 def weekday_baseline_anomalies(
-    spark: SparkSession, source: Source, run_time: datetime = RUN_TIME, window_days: int = LONG_BASELINE_DAYS
+    spark: SparkSession, source: Source, run_time: datetime | None = None, window_days: int = LONG_BASELINE_DAYS
 ) -> DataFrame:
     """Turnover anomalies against the same weekday's history, so that ordinary weekends stay quiet."""
+    run_time = run_time or default_run_time()
     rules = [replace(rule, window_days=window_days) for rule in TURNOVER_RULES]
     during = complete_days(run_time)
     daily = raw_series(open_sources(spark, source), TURNOVER_SERIES, during)
@@ -120,8 +127,9 @@ def weekday_baseline_anomalies(
     )
 
 
-def funnel_wide_incidents(spark: SparkSession, source: Source, run_time: datetime = RUN_TIME) -> DataFrame:
+def funnel_wide_incidents(spark: SparkSession, source: Source, run_time: datetime | None = None) -> DataFrame:
     """Days on which a funnel broke for everyone: one incident instead of an alert per client."""
+    run_time = run_time or default_run_time()
     during = complete_days(run_time)
     daily = raw_series(open_sources(spark, source), FUNNEL_SERIES, during)
     return breaches(score_days(daily, FUNNEL_RULES, during, keep=["session_count"])).selectExpr(

@@ -5,7 +5,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallywatch.defaults import BASELINE_DAYS, LONG_BASELINE_DAYS, RUN_TIME
+from tallywatch.defaults import BASELINE_DAYS, LONG_BASELINE_DAYS, default_run_time
 from tallywatch.operators import baselines
 from tallywatch.operators.series import FRICTION_SERIES, TURNOVER_SERIES, USAGE_SERIES, Series
 from tallywatch.periods import baseline_window, scored_day
@@ -19,25 +19,28 @@ SERVICE_METRICS = ("session_count", "tx_sum", "unique_services_used")
 
 
 def business_baseline(
-    spark: SparkSession, source: Source, store: Target = None, run_time: datetime = RUN_TIME
+    spark: SparkSession, source: Source, store: Target = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Store each business's 30- and 90-day norms of inflow, outflow and transaction count."""
+    run_time = run_time or default_run_time()
     table = open_store(spark, store)[tables.BUSINESS_BASELINE]
     return _store_norms(open_sources(spark, source), TURNOVER_SERIES, BUSINESS_METRICS, table, run_time)
 
 
 def client_service_baseline(
-    spark: SparkSession, source: Source, store: Target = None, run_time: datetime = RUN_TIME
+    spark: SparkSession, source: Source, store: Target = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Store each client's 30- and 90-day norms of sessions, spending and services used."""
+    run_time = run_time or default_run_time()
     table = open_store(spark, store)[tables.CLIENT_SERVICE_BASELINE]
     return _store_norms(open_sources(spark, source), USAGE_SERIES, SERVICE_METRICS, table, run_time)
 
 
 def client_friction_baseline(
-    spark: SparkSession, source: Source, store: Target = None, run_time: datetime = RUN_TIME
+    spark: SparkSession, source: Source, store: Target = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Store each client's 30- and 90-day norms of friction, funnel success and task duration."""
+    run_time = run_time or default_run_time()
     table = open_store(spark, store)[tables.CLIENT_FRICTION_BASELINE]
     return _store_norms(open_sources(spark, source), FRICTION_SERIES, FRICTION_SERIES.metrics, table, run_time)
 
@@ -50,20 +53,23 @@ def _store_norms(
     return table.read()
 
 
-def turnover_baseline(spark: SparkSession, source: Source, run_time: datetime = RUN_TIME) -> DataFrame:
+def turnover_baseline(spark: SparkSession, source: Source, run_time: datetime | None = None) -> DataFrame:
     """The means and deviations that the turnover detector compares with, one row per business."""
+    run_time = run_time or default_run_time()
     metrics = {"inflow": "inflow_sum", "tx": "tx_count"}
     return _detector_norms(open_sources(spark, source), TURNOVER_SERIES, metrics, run_time)
 
 
-def usage_baseline(spark: SparkSession, source: Source, run_time: datetime = RUN_TIME) -> DataFrame:
+def usage_baseline(spark: SparkSession, source: Source, run_time: datetime | None = None) -> DataFrame:
     """The means and deviations that the usage detector compares with, one row per client."""
+    run_time = run_time or default_run_time()
     metrics = {"sessions": "session_count", "services": "unique_services_used"}
     return _detector_norms(open_sources(spark, source), USAGE_SERIES, metrics, run_time)
 
 
-def friction_baseline(spark: SparkSession, source: Source, run_time: datetime = RUN_TIME) -> DataFrame:
+def friction_baseline(spark: SparkSession, source: Source, run_time: datetime | None = None) -> DataFrame:
     """The means and deviations that the friction detector compares with, one row per client."""
+    run_time = run_time or default_run_time()
     metrics = {
         "friction": "friction_event_count",
         "success_rate": "funnel_success_rate",
@@ -78,9 +84,10 @@ def _detector_norms(sources: Sources, series: Series, metrics: Mapping[str, str]
 
 
 def clipped_baselines(
-    spark: SparkSession, source: Source, run_time: datetime = RUN_TIME, window_days: int = LONG_BASELINE_DAYS
+    spark: SparkSession, source: Source, run_time: datetime | None = None, window_days: int = LONG_BASELINE_DAYS
 ) -> DataFrame:
     """Norms of inflow and transaction count that past anomalies do not inflate."""
+    run_time = run_time or default_run_time()
     window = baseline_window(scored_day(run_time), window_days)
     daily = raw_series(open_sources(spark, source), TURNOVER_SERIES, window)
     return baselines.clipped_baselines(daily, "business_id", ("inflow_sum", "tx_count"), window)

@@ -1,7 +1,7 @@
 """Give daily marts without history some stand-in history, so that detection can begin at once.
 
-Only these jobs and a first start fill anything; a regular cycle never does. A mart with any past day is
-left alone, and a stored row is never replaced.
+Only these jobs, and a first start that is asked to, fill anything. A mart with any past day is left alone,
+and a stored row is never replaced. The invented rows are recorded first, so that a backfill can drop them.
 """
 
 from collections.abc import Callable
@@ -10,7 +10,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallywatch.defaults import COLD_START_DAYS, RUN_TIME, SEED
+from tallywatch.defaults import COLD_START_DAYS, SEED, default_run_time
 from tallywatch.functions.sql import literal
 from tallywatch.functions.text import or_blank
 from tallywatch.operators import cold_start
@@ -45,7 +45,9 @@ class Filler:
             key = [name for name in self.table.key if name in profile.columns]
             profile = cold_start.cap_profiles(profile, key, limit)
         days = DateRange.ending(scored_day(run_time), COLD_START_DAYS)
-        return mart.append_unseen(self.expand(profile, days, seed))
+        invented = store[tables.STAND_INS[self.table.name]]
+        invented.replace(self.expand(profile, days, seed), days)
+        return mart.append_unseen(invented.read(days))
 
 
 TURNOVER_FILLER = Filler(tables.DAILY_TURNOVER, summaries.business_profile, cold_start.bootstrap_turnover)
@@ -58,11 +60,12 @@ def bootstrap_turnover(
     spark: SparkSession,
     source: Source,
     store: Target = None,
-    run_time: datetime = RUN_TIME,
+    run_time: datetime | None = None,
     seed: int = SEED,
     limit: int | None = None,
 ) -> DataFrame:
     """Fill an empty daily turnover mart with stand-in history, and return it."""
+    run_time = run_time or default_run_time()
     store = open_store(spark, store)
     TURNOVER_FILLER.fill(source, store, run_time, seed, limit)
     return store[TURNOVER_FILLER.table].read()
@@ -72,11 +75,12 @@ def bootstrap_usage(
     spark: SparkSession,
     source: Source,
     store: Target = None,
-    run_time: datetime = RUN_TIME,
+    run_time: datetime | None = None,
     seed: int = SEED,
     limit: int | None = None,
 ) -> DataFrame:
     """Fill an empty daily service usage mart with stand-in history, and return it."""
+    run_time = run_time or default_run_time()
     store = open_store(spark, store)
     USAGE_FILLER.fill(source, store, run_time, seed, limit)
     return store[USAGE_FILLER.table].read()
@@ -86,11 +90,12 @@ def bootstrap_friction(
     spark: SparkSession,
     source: Source,
     store: Target = None,
-    run_time: datetime = RUN_TIME,
+    run_time: datetime | None = None,
     seed: int = SEED,
     limit: int | None = None,
 ) -> DataFrame:
     """Fill an empty friction mart with stand-in history, and return it."""
+    run_time = run_time or default_run_time()
     store = open_store(spark, store)
     FRICTION_FILLER.fill(source, store, run_time, seed, limit)
     return store[FRICTION_FILLER.table].read()
@@ -128,9 +133,10 @@ def stored_history(spark: SparkSession, store: Target, run_time: datetime) -> Da
 
 
 def history_coverage(
-    spark: SparkSession, source: Source, store: Target = None, run_time: datetime = RUN_TIME
+    spark: SparkSession, source: Source, store: Target = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Backfill the three daily marts, and tell which of them still has no history."""
+    run_time = run_time or default_run_time()
     sources, store = open_sources(spark, source), open_store(spark, store)
     side_by_side(spark, lambda subject: subject.daily.backfill(sources, store), SUBJECTS)
     return stored_history(spark, store, run_time)

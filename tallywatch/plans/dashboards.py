@@ -4,7 +4,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallywatch.defaults import HISTORY_START, RUN_TIME
+from tallywatch.defaults import default_history_start, default_run_time
 from tallywatch.operators import attribution, dashboards, registry_history
 from tallywatch.operators.dimensions import enrich_with_dimensions
 from tallywatch.periods import DateRange, complete_days, scored_day
@@ -26,9 +26,10 @@ from tallywatch.sources.schemas import (
 
 
 def mart_with_names(
-    spark: SparkSession, source: Source, mart: str = "monthly_service_usage", run_time: datetime = RUN_TIME
+    spark: SparkSession, source: Source, mart: str = "monthly_service_usage", run_time: datetime | None = None
 ) -> DataFrame:
     """Any of the five marts with the name of each business, client, service or funnel."""
+    run_time = run_time or default_run_time()
     marts = {each.table.name: each for each in MARTS}
     if mart not in marts:
         raise ValueError(f"Unknown mart {mart!r}; use one of {sorted(marts)}.")
@@ -63,15 +64,17 @@ def service_usage_by_segment(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def service_retention_cohorts(
-    spark: SparkSession, source: Source, first_date: date = HISTORY_START, run_time: datetime = RUN_TIME
+    spark: SparkSession, source: Source, first_date: date | None = None, run_time: datetime | None = None
 ) -> DataFrame:
     """How many clients keep using each service in the weeks after they first appear in it."""
-    events = open_sources(spark, source).read(SERVICE_EVENTS, complete_days(run_time, first_date))
-    return dashboards.service_retention_cohorts(events)
+    run_time = run_time or default_run_time()
+    during = complete_days(run_time, first_date or default_history_start())
+    return dashboards.service_retention_cohorts(open_sources(spark, source).read(SERVICE_EVENTS, during))
 
 
-def client_overview(spark: SparkSession, source: Source, run_time: datetime = RUN_TIME, days: int = 30) -> DataFrame:
+def client_overview(spark: SparkSession, source: Source, run_time: datetime | None = None, days: int = 30) -> DataFrame:
     """One line per registered client with recent usage, friction and tickets."""
+    run_time = run_time or default_run_time()
     sources, window = open_sources(spark, source), DateRange.ending(scored_day(run_time), days)
     inputs = sources.read_all([CLIENTS, SERVICE_EVENTS, UX_EVENTS, SESSIONS, TICKETS], window)
     return dashboards.client_overview(*inputs, window)

@@ -5,7 +5,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallywatch.defaults import RUN_TIME, THRESHOLD
+from tallywatch.defaults import THRESHOLD, default_run_time
 from tallywatch.operators import alerts
 from tallywatch.operators.dimensions import describe_entities
 from tallywatch.operators.frames import stack
@@ -24,7 +24,8 @@ from tallywatch.operators.rules import (
 from tallywatch.operators.scoring import SCORE_COLUMNS, score_day
 from tallywatch.periods import scored_day, with_baseline
 from tallywatch.plans.dimensions import BUSINESS_DIMENSION, CLIENT_DIMENSION
-from tallywatch.plans.subjects import raw_series, subject_of
+from tallywatch.plans.subjects import raw_series, stored_series, subject_of
+from tallywatch.scratch import Saved
 from tallywatch.session import side_by_side
 from tallywatch.sources.readers import Source, Sources, open_sources
 from tallywatch.sources.store import Store, Target, open_store
@@ -39,16 +40,24 @@ def raw_scores(sources: Sources, rules: Sequence[Rule], day: date) -> DataFrame:
     return stack(side_by_side(sources.spark, scores, by_series(rules).values()))
 
 
-def stored_alerts(store: Store, rules: Sequence[Rule], run_time: datetime) -> DataFrame:
-    """A run's alerts from the marts as they stand. Only the scored day and its baseline are read."""
+def stored_alerts(store: Store, rules: Sequence[Rule], run_time: datetime, entities: Saved | None = None) -> DataFrame:
+    """A run's alerts from the marts as they stand, for all entities or for some. Only the days needed are read."""
     day = scored_day(run_time)
     scores = stack(
-        score_day(subject_of(series).stored_series(store, with_baseline(day, longest_window(own))), own, day)
+        score_day(stored_series(store, series, with_baseline(day, longest_window(own)), entities), own, day)
         for series, own in by_series(rules).items()
     )
     return alerts.build_alerts(scores, rules, run_time)
 
 
+def rules_by_detector(rules: Sequence[Rule]) -> dict[str, list[Rule]]:
+    """The rules that each detector can score from its own mart."""
+    groups: dict[str, list[Rule]] = {}
+    for rule in rules:
+        groups.setdefault(subject_of(rule.series).detector, []).append(rule)
+    return groups
+
+
 def detect(
     spark: SparkSession,
     store: Target,
@@ -64,10 +73,11 @@ def turnover_detector(
     spark: SparkSession,
     source: Source,
     store: Target = None,
-    run_time: datetime = RUN_TIME,
+    run_time: datetime | None = None,
     threshold: float = THRESHOLD,
 ) -> DataFrame:
     """Backfill daily turnover, then alert on unusually high or low inflow and transaction counts."""
+    run_time = run_time or default_run_time()
     return _backfill_and_detect(spark, source, store, run_time, load_rules(TURNOVER_RULES, threshold))
 
 
@@ -75,10 +85,11 @@ def usage_drop_detector(
     spark: SparkSession,
     source: Source,
     store: Target = None,
-    run_time: datetime = RUN_TIME,
+    run_time: datetime | None = None,
     threshold: float = THRESHOLD,
 ) -> DataFrame:
     """Backfill daily service usage, then alert on unusual falls in sessions and services used."""
+    run_time = run_time or default_run_time()
     return _backfill_and_detect(spark, source, store, run_time, load_rules(USAGE_RULES, threshold))
 
 
@@ -86,10 +97,11 @@ def friction_detector(
     spark: SparkSession,
     source: Source,
     store: Target = None,
-    run_time: datetime = RUN_TIME,
+    run_time: datetime | None = None,
     threshold: float = THRESHOLD,
 ) -> DataFrame:
     """Backfill daily friction, then alert on unusually much friction, low success and long tasks."""
+    run_time = run_time or default_run_time()
     return _backfill_and_detect(spark, source, store, run_time, load_rules(FRICTION_RULES, threshold))
 
 
@@ -104,71 +116,74 @@ def _backfill_and_detect(
 def anomaly_alerts(
     spark: SparkSession,
     source: Source,
-    run_time: datetime = RUN_TIME,
+    run_time: datetime | None = None,
     rules: Rules = STANDARD_RULES,
     threshold: float | None = None,
 ) -> DataFrame:
     """Yesterday's alerts of all detectors, straight from the raw tables."""
+    run_time = run_time or default_run_time()
     rules = load_rules(rules, threshold)
     scores = raw_scores(open_sources(spark, source), rules, scored_day(run_time))
     return alerts.build_alerts(scores, rules, run_time)
 
 
-def inflow_anomalies(spark: SparkSession, source: Source, run_time: datetime = RUN_TIME) -> DataFrame:
+def inflow_anomalies(spark: SparkSession, source: Source, run_time: datetime | None = None) -> DataFrame:
     """Businesses whose inflow yesterday was unusually high or low."""
     return anomaly_alerts(spark, source, run_time, [standard_rule("inflow_sum")])
 
 
-def tx_count_anomalies(spark: SparkSession, source: Source, run_time: datetime = RUN_TIME) -> DataFrame:
+def tx_count_anomalies(spark: SparkSession, source: Source, run_time: datetime | None = None) -> DataFrame:
     """Businesses with unusually many or few transactions yesterday."""
     return anomaly_alerts(spark, source, run_time, [standard_rule("tx_count")])
 
 
-def session_drops(spark: SparkSession, source: Source, run_time: datetime = RUN_TIME) -> DataFrame:
+def session_drops(spark: SparkSession, source: Source, run_time: datetime | None = None) -> DataFrame:
     """Clients with unusually few service sessions yesterday."""
     return anomaly_alerts(spark, source, run_time, [standard_rule("session_count")])
 
 
-def service_breadth_drops(spark: SparkSession, source: Source, run_time: datetime = RUN_TIME) -> DataFrame:
+def service_breadth_drops(spark: SparkSession, source: Source, run_time: datetime | None = None) -> DataFrame:
     """Clients who used unusually few different services yesterday."""
     return anomaly_alerts(spark, source, run_time, [standard_rule("unique_services_used")])
 
 
-def friction_spikes(spark: SparkSession, source: Source, run_time: datetime = RUN_TIME) -> DataFrame:
+def friction_spikes(spark: SparkSession, source: Source, run_time: datetime | None = None) -> DataFrame:
     """Clients with unusually many friction events yesterday."""
     return anomaly_alerts(spark, source, run_time, [standard_rule("friction_event_count")])
 
 
-def success_rate_drops(spark: SparkSession, source: Source, run_time: datetime = RUN_TIME) -> DataFrame:
+def success_rate_drops(spark: SparkSession, source: Source, run_time: datetime | None = None) -> DataFrame:
     """Clients who completed an unusually small share of their tasks yesterday."""
     return anomaly_alerts(spark, source, run_time, [standard_rule("funnel_success_rate")])
 
 
-def duration_spikes(spark: SparkSession, source: Source, run_time: datetime = RUN_TIME) -> DataFrame:
+def duration_spikes(spark: SparkSession, source: Source, run_time: datetime | None = None) -> DataFrame:
     """Clients whose tasks took unusually long yesterday."""
     return anomaly_alerts(spark, source, run_time, [standard_rule("avg_task_duration_sec")])
 
 
 def score_deviations(
-    spark: SparkSession, source: Source, run_time: datetime = RUN_TIME, rules: Rules = STANDARD_RULES
+    spark: SparkSession, source: Source, run_time: datetime | None = None, rules: Rules = STANDARD_RULES
 ) -> DataFrame:
     """Yesterday's value, baseline and deviation for every entity and metric, whether or not it alerts."""
+    run_time = run_time or default_run_time()
     scores = raw_scores(open_sources(spark, source), load_rules(rules), scored_day(run_time))
     return scores.select("entity_type", "entity_id", "metric_name", "days_count", *SCORE_COLUMNS)
 
 
-def alert_messages(spark: SparkSession, source: Source, run_time: datetime = RUN_TIME) -> DataFrame:
+def alert_messages(spark: SparkSession, source: Source, run_time: datetime | None = None) -> DataFrame:
     """The message that analysts read with each of yesterday's alerts."""
     return anomaly_alerts(spark, source, run_time).select("entity_id", "metric_name", "details")
 
 
-def alert_summary(spark: SparkSession, source: Source, run_time: datetime = RUN_TIME) -> DataFrame:
+def alert_summary(spark: SparkSession, source: Source, run_time: datetime | None = None) -> DataFrame:
     """Yesterday's alerts counted by anomaly type and, separately, by severity."""
     return alerts.alert_summary(anomaly_alerts(spark, source, run_time))
 
 
-def alerts_with_names(spark: SparkSession, source: Source, run_time: datetime = RUN_TIME) -> DataFrame:
+def alerts_with_names(spark: SparkSession, source: Source, run_time: datetime | None = None) -> DataFrame:
     """Yesterday's alerts with the name, segment and region of the business or client."""
+    run_time = run_time or default_run_time()
     sources = open_sources(spark, source)
     found = anomaly_alerts(spark, sources, run_time).select(
         "entity_type", "entity_id", "metric_name", "anomaly_type", "severity"

@@ -10,7 +10,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallywatch.defaults import RUN_TIME
+from tallywatch.defaults import default_run_time
 from tallywatch.functions.sql import literal
 from tallywatch.operators import dimensions, registry_history
 from tallywatch.operators.frames import stack
@@ -67,9 +67,10 @@ def sync_all(sources: Sources, store: Store, synced_at: datetime, which: Sequenc
 
 
 def dimension_sync(
-    spark: SparkSession, source: Source, store: Target = None, run_time: datetime = RUN_TIME
+    spark: SparkSession, source: Source, store: Target = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Sync the four dimensions, and return them in one table with nulls for each other's columns."""
+    run_time = run_time or default_run_time()
     store = open_store(spark, store)
     sync_all(open_sources(spark, source), store, run_time)
 
@@ -83,16 +84,18 @@ def dimension_sync(
 
 
 def dim_businesses_sync(
-    spark: SparkSession, source: Source, store: Target = None, run_time: datetime = RUN_TIME
+    spark: SparkSession, source: Source, store: Target = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Bring the business dimension up to date with the archive and then the registry, and return it."""
+    run_time = run_time or default_run_time()
     return _catch_up(BUSINESS_DIMENSION, open_sources(spark, source), open_store(spark, store), run_time)
 
 
 def dim_clients_sync(
-    spark: SparkSession, source: Source, store: Target = None, run_time: datetime = RUN_TIME
+    spark: SparkSession, source: Source, store: Target = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Bring the client dimension up to date with the archive and then the registry, and return it."""
+    run_time = run_time or default_run_time()
     return _catch_up(CLIENT_DIMENSION, open_sources(spark, source), open_store(spark, store), run_time)
 
 
@@ -102,23 +105,27 @@ def _catch_up(dimension: Dimension, sources: Sources, store: Store, synced_at: d
     return store[dimension.table].read()
 
 
-def dim_businesses(spark: SparkSession, source: Source, run_time: datetime = RUN_TIME) -> DataFrame:
+def dim_businesses(spark: SparkSession, source: Source, run_time: datetime | None = None) -> DataFrame:
     """The business dimension as a sync would write it now."""
+    run_time = run_time or default_run_time()
     return BUSINESS_DIMENSION.current(open_sources(spark, source), run_time)
 
 
-def dim_clients(spark: SparkSession, source: Source, run_time: datetime = RUN_TIME) -> DataFrame:
+def dim_clients(spark: SparkSession, source: Source, run_time: datetime | None = None) -> DataFrame:
     """The client dimension as a sync would write it now."""
+    run_time = run_time or default_run_time()
     return CLIENT_DIMENSION.current(open_sources(spark, source), run_time)
 
 
-def dim_services(spark: SparkSession, source: Source, run_time: datetime = RUN_TIME) -> DataFrame:
+def dim_services(spark: SparkSession, source: Source, run_time: datetime | None = None) -> DataFrame:
     """The service dimension as a sync would write it now."""
+    run_time = run_time or default_run_time()
     return SERVICE_DIMENSION.current(open_sources(spark, source), run_time)
 
 
-def dim_funnels(spark: SparkSession, source: Source, run_time: datetime = RUN_TIME) -> DataFrame:
+def dim_funnels(spark: SparkSession, source: Source, run_time: datetime | None = None) -> DataFrame:
     """The funnel dimension as a sync would write it now."""
+    run_time = run_time or default_run_time()
     return FUNNEL_DIMENSION.current(open_sources(spark, source), run_time)
 
 

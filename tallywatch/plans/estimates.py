@@ -4,7 +4,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallywatch.defaults import HISTORY_START, LONG_BASELINE_DAYS, RUN_TIME
+from tallywatch.defaults import LONG_BASELINE_DAYS, default_history_start, default_run_time
 from tallywatch.operators import estimates
 from tallywatch.periods import DateRange, baseline_window, complete_days, scored_day
 from tallywatch.sources.readers import Source, open_sources
@@ -29,20 +29,22 @@ def approx_monthly_counterparties(
 def approx_rolling_active_clients(
     spark: SparkSession,
     source: Source,
-    first_date: date = HISTORY_START,
-    run_time: datetime = RUN_TIME,
+    first_date: date | None = None,
+    run_time: datetime | None = None,
     window_days: int = 30,
 ) -> DataFrame:
     """Each service's active clients over a trailing window, for every day."""
-    during = complete_days(run_time, first_date)
+    run_time = run_time or default_run_time()
+    during = complete_days(run_time, first_date or default_history_start())
     events = open_sources(spark, source).read(SERVICE_EVENTS, during.with_history(window_days - 1))
     return estimates.rolling_active_clients(events, during, window_days)
 
 
 def approx_amount_quartiles(
-    spark: SparkSession, source: Source, run_time: datetime = RUN_TIME, window_days: int = LONG_BASELINE_DAYS
+    spark: SparkSession, source: Source, run_time: datetime | None = None, window_days: int = LONG_BASELINE_DAYS
 ) -> DataFrame:
     """Each business's usual size of incoming and outgoing payments."""
+    run_time = run_time or default_run_time()
     window = baseline_window(scored_day(run_time), window_days)
     return estimates.amount_quartiles(open_sources(spark, source).read(TRANSACTIONS, window))
 

@@ -4,7 +4,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallywatch.defaults import BASELINE_DAYS, HISTORY_START, LONG_BASELINE_DAYS, RUN_TIME
+from tallywatch.defaults import BASELINE_DAYS, LONG_BASELINE_DAYS, default_history_start, default_run_time
 from tallywatch.functions.sql import literal
 from tallywatch.operators import bursts, changes, outliers, payments, triage
 from tallywatch.operators.frames import stack
@@ -22,8 +22,9 @@ from tallywatch.sources.store import Target
 _INFLOW_RULE = standard_rule("inflow_sum")
 
 
-def silent_entities(spark: SparkSession, source: Source, run_time: datetime = RUN_TIME) -> DataFrame:
+def silent_entities(spark: SparkSession, source: Source, run_time: datetime | None = None) -> DataFrame:
     """Businesses and clients that went wholly silent yesterday. The rules never score an absent day."""
+    run_time = run_time or default_run_time()
     sources, day = open_sources(spark, source), scored_day(run_time)
     during = with_baseline(day, BASELINE_DAYS)
     return stack(
@@ -33,9 +34,10 @@ def silent_entities(spark: SparkSession, source: Source, run_time: datetime = RU
 
 
 def quartile_fence_anomalies(
-    spark: SparkSession, source: Source, store: Target = None, run_time: datetime = RUN_TIME
+    spark: SparkSession, source: Source, store: Target = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Store the business baselines, and score yesterday's turnover against their 90-day quartiles."""
+    run_time = run_time or default_run_time()
     sources, day = open_sources(spark, source), scored_day(run_time)
     # A business that no longer has enough days keeps its old stored norms, which must not be used.
     norms = business_baseline(spark, sources, store, run_time).where(f"calculated_at >= {literal(run_time)}")
@@ -43,28 +45,31 @@ def quartile_fence_anomalies(
     return outliers.quartile_fence_anomalies(daily, norms, "business_id", BUSINESS_METRICS, day)
 
 
-def joint_turnover_outliers(spark: SparkSession, source: Source, run_time: datetime = RUN_TIME) -> DataFrame:
+def joint_turnover_outliers(spark: SparkSession, source: Source, run_time: datetime | None = None) -> DataFrame:
     """How far yesterday breaks the way a business's inflow, outflow and transaction count move together."""
+    run_time = run_time or default_run_time()
     day = scored_day(run_time)
     daily = raw_series(open_sources(spark, source), TURNOVER_SERIES, with_baseline(day, LONG_BASELINE_DAYS))
     return outliers.joint_outliers(daily, "business_id", BUSINESS_METRICS, day)
 
 
-def cumulative_usage_drift(spark: SparkSession, source: Source, run_time: datetime = RUN_TIME) -> DataFrame:
+def cumulative_usage_drift(spark: SparkSession, source: Source, run_time: datetime | None = None) -> DataFrame:
     """Clients whose sessions fade too slowly for any single day to alert.
 
     The first 30 days of the 90-day baseline set the norm, and every later day is followed.
     """
+    run_time = run_time or default_run_time()
     during = with_baseline(scored_day(run_time), LONG_BASELINE_DAYS)
     daily = raw_series(open_sources(spark, source), USAGE_SERIES, during)
     return changes.cumulative_drift(daily, "client_id", "session_count", during)
 
 
 def turnover_level_shifts(
-    spark: SparkSession, source: Source, first_date: date = HISTORY_START, run_time: datetime = RUN_TIME
+    spark: SparkSession, source: Source, first_date: date | None = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Dates on which a business's activity moved to a lasting new level, making older norms obsolete."""
-    during = complete_days(run_time, first_date)
+    run_time = run_time or default_run_time()
+    during = complete_days(run_time, first_date or default_history_start())
     daily = raw_series(open_sources(spark, source), TURNOVER_SERIES, during)
     return changes.level_shifts(daily, "business_id", "tx_count", during)
 
@@ -75,17 +80,19 @@ def friction_bursts(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def inflow_alert_drivers(
-    spark: SparkSession, source: Source, run_time: datetime = RUN_TIME, count: int = 3
+    spark: SparkSession, source: Source, run_time: datetime | None = None, count: int = 3
 ) -> DataFrame:
     """The counterparties that moved each of yesterday's inflow alerts most."""
+    run_time = run_time or default_run_time()
     sources, day = open_sources(spark, source), scored_day(run_time)
     alerts = breaches(raw_scores(sources, [_INFLOW_RULE], day))
     transactions = sources.read(TRANSACTIONS, with_baseline(day, _INFLOW_RULE.window_days))
     return triage.inflow_contributors(alerts, transactions, day, _INFLOW_RULE.window_days, count)
 
 
-def inflow_drop_exposure(spark: SparkSession, source: Source, run_time: datetime = RUN_TIME) -> DataFrame:
+def inflow_drop_exposure(spark: SparkSession, source: Source, run_time: datetime | None = None) -> DataFrame:
     """The suppliers that may be hit next: follow payments onward from businesses whose inflow fell."""
+    run_time = run_time or default_run_time()
     sources, day = open_sources(spark, source), scored_day(run_time)
     drops = breaches(raw_scores(sources, [_INFLOW_RULE], day)).where("deviation_sigma < 0")
     return payments.onward_exposure(

@@ -8,7 +8,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallywatch.defaults import RUN_TIME, SEED
+from tallywatch.defaults import EARLIEST_PLAUSIBLE_DAY, SEED, default_run_time
 from tallywatch.models import completion, forecast, lapse, peers, unusual_days
 from tallywatch.models.activity import client_days
 from tallywatch.operators.running import rank_descending
@@ -39,54 +39,94 @@ def _client_days(sources: Sources, during: DateRange) -> DataFrame:
 
 
 def tx_count_forecast(
-    spark: SparkSession, source: Source, store: Target = None, cutoff: date | None = None, run_time: datetime = RUN_TIME
+    spark: SparkSession,
+    source: Source,
+    store: Target = None,
+    cutoff: date | None = None,
+    run_time: datetime | None = None,
+    spike_cap: float = forecast.SPIKE_CAP,
 ) -> DataFrame:
-    """Each business's daily transactions for the two weeks from the cut-off, learned from earlier days."""
+    """Each business's daily transactions for the two weeks from the cut-off, learned from all earlier days.
+
+    A day counts with at most ``spike_cap`` times the business's usual day. Pass ``inf`` to count it in full.
+    """
+    run_time = run_time or default_run_time()
     sources, cutoff = open_sources(spark, source), cutoff or _default_cutoff(run_time)
 
     def counts(during: DateRange) -> DataFrame:
         return turnover_per(DAY, sources.read(TRANSACTIONS, during), "tx_count")
 
     model = open_store(spark, store)[TX_COUNT_MODEL]
-    model.replace(forecast.fit_forecast(counts(baseline_window(cutoff, forecast.HISTORY_DAYS)), cutoff))
+    model.replace(forecast.fit_forecast(counts(complete_days(cutoff, EARLIEST_PLAUSIBLE_DAY)), cutoff, spike_cap))
     ahead = DateRange.starting(cutoff, forecast.HORIZON_DAYS)
     return forecast.forecast(model.read(), counts(ahead), ahead)
 
 
 def client_lapse_scores(
-    spark: SparkSession, source: Source, store: Target = None, cutoff: date | None = None, run_time: datetime = RUN_TIME
+    spark: SparkSession,
+    source: Source,
+    store: Target = None,
+    cutoff: date | None = None,
+    run_time: datetime | None = None,
+    training_cutoffs: int = lapse.TRAINING_CUTOFFS,
 ) -> DataFrame:
-    """The chance that each active client uses no service in the two weeks from the cut-off."""
+    """The chance that each active client uses no service in the two weeks from the cut-off.
+
+    The classifier learns from all clients at ``training_cutoffs`` earlier cut-offs, two weeks apart.
+    """
+    run_time = run_time or default_run_time()
     cutoff = cutoff or _default_cutoff(run_time)
-    days = _client_days(open_sources(spark, source), lapse.days_needed(cutoff))
-    return lapse.lapse_scores(days, cutoff, open_store(spark, store).new_model_folder(LAPSE_MODEL))
+    days = _client_days(open_sources(spark, source), lapse.days_needed(cutoff, training_cutoffs))
+    return lapse.lapse_scores(days, cutoff, open_store(spark, store).new_model_folder(LAPSE_MODEL), training_cutoffs)
 
 
 def session_completion_model(
-    spark: SparkSession, source: Source, store: Target = None, cutoff: date | None = None, run_time: datetime = RUN_TIME
+    spark: SparkSession,
+    source: Source,
+    store: Target = None,
+    cutoff: date | None = None,
+    run_time: datetime | None = None,
+    training_days: int = completion.TRAINING_DAYS,
 ) -> DataFrame:
-    """The chance, one minute in, that each session from the cut-off through yesterday is completed."""
+    """The chance, one minute in, that each session from the cut-off through yesterday is completed.
+
+    The records of clients and funnels cover all earlier sessions. The classifier that weighs them learns
+    from the sessions of the last ``training_days``.
+    """
+    run_time = run_time or default_run_time()
     sources, scored = open_sources(spark, source), complete_days(run_time, cutoff or _default_cutoff(run_time))
     folder = open_store(spark, store).new_model_folder(COMPLETION_MODEL)
-    return completion.completion_scores(sources.read(SESSIONS), sources.read(UX_EVENTS), scored, folder)
+    return completion.completion_scores(sources.read(SESSIONS), sources.read(UX_EVENTS), scored, folder, training_days)
 
 
 def business_peer_clusters(
-    spark: SparkSession, source: Source, store: Target = None, groups: int = 5, seed: int = SEED
+    spark: SparkSession,
+    source: Source,
+    store: Target = None,
+    groups: int = 5,
+    seed: int = SEED,
+    most_iterations: int = peers.MOST_ITERATIONS,
 ) -> DataFrame:
-    """Peer groups of businesses with like habits, as a norm for those with little history of their own."""
+    """Peer groups of businesses with like habits, as a norm for those with little history of their own.
+
+    A fit that has not settled after ``most_iterations`` is logged, and saved as such.
+    """
     habits = materialize(peers.cash_flow_habits(open_sources(spark, source).read(TRANSACTIONS)), "habits").rows
     store = open_store(spark, store)
-    store.save_parameters(PEER_MODEL, peers.fit_peer_groups(habits, groups, seed))
+    store.save_parameters(PEER_MODEL, peers.fit_peer_groups(habits, groups, seed, most_iterations))
     return store.load_parameters(PEER_MODEL, peers.PeerGroups).assign(habits)
 
 
 def learned_client_anomaly_ranking(
-    spark: SparkSession, source: Source, store: Target = None, run_time: datetime = RUN_TIME
+    spark: SparkSession, source: Source, store: Target = None, run_time: datetime | None = None
 ) -> DataFrame:
-    """All complete client-days, ranked by how unusual their usage, friction and tickets are together."""
-    days = _client_days(open_sources(spark, source), complete_days(run_time))
-    departures = materialize(unusual_days.departures_from_habit(days), "departures").rows
+    """All complete client-days, ranked by how unusual their usage, friction and tickets are together.
+
+    Days from clocks that were never set are no real days, and are left out.
+    """
+    run_time = run_time or default_run_time()
+    days = _client_days(open_sources(spark, source), complete_days(run_time, EARLIEST_PLAUSIBLE_DAY))
+    departures = materialize(unusual_days.departures_from_habit(materialize(days, "days").rows), "departures").rows
     model = unusual_days.fit_day_model(departures)
     open_store(spark, store).save_parameters(UNUSUAL_DAY_MODEL, model)
     return rank_descending(materialize(model.score(departures), "scores").rows, [], "anomaly_score", "anomaly_rank")

@@ -7,13 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tallywatch.functions.sql import literal
 from tallywatch.operators import quality
 from tallywatch.operators.frames import literal_rows, stack
-from tallywatch.operators.turnover import daily_turnover, successful_transactions
-from tallywatch.periods import DAY, DateRange
-from tallywatch.plans.subjects import MARTS, Mart
+from tallywatch.periods import DateRange, DaySet
+from tallywatch.plans.subjects import MARTS, TURNOVER, Mart
 from tallywatch.scratch import materialize
 from tallywatch.session import side_by_side
 from tallywatch.sources import schemas, tables
-from tallywatch.sources.readers import Source, open_sources
+from tallywatch.sources.readers import Source, Sources, open_sources
 from tallywatch.sources.store import Target, open_store
 
 # The columns without which the marts cannot count a row properly.
@@ -37,16 +36,21 @@ def raw_source_audit(spark: SparkSession, source: Source) -> DataFrame:
     return stack(side_by_side(spark, audit, schemas.FACTS))
 
 
-def transaction_quarantine(spark: SparkSession, source: Source, store: Target = None) -> DataFrame:
-    """Store sound and doubtful transactions in separate tables, and return the doubtful with a reason."""
-    store = open_store(spark, store)
+def transaction_quarantine(
+    spark: SparkSession, source: Source, store: Target = None, loaded_since: date | None = None
+) -> DataFrame:
+    """Store sound and doubtful transactions in separate tables, and return the doubtful with a reason.
+
+    With ``loaded_since``, only the loads from that day on are sorted and returned. Earlier ones stay as stored.
+    """
+    store, loaded = open_store(spark, store), DateRange(loaded_since)
     checked = quality.with_quarantine_reason(open_sources(spark, source).read(schemas.TRANSACTIONS))
     parts = [
         (tables.ACCEPTED_TRANSACTIONS, checked.where("reason IS NULL")),
         (tables.QUARANTINED_TRANSACTIONS, checked.where("reason IS NOT NULL")),
     ]
-    side_by_side(spark, lambda part: store[part[0]].replace(part[1]), parts)
-    quarantined = store[tables.QUARANTINED_TRANSACTIONS].read()
+    side_by_side(spark, lambda part: store[part[0]].replace(part[1], loaded), parts)
+    quarantined = store[tables.QUARANTINED_TRANSACTIONS].read(loaded)
     return quarantined.drop("counterparty_id", "is_cash_withdrawal", "balance_after")
 
 
@@ -57,6 +61,20 @@ def unregistered_ids(spark: SparkSession, source: Source) -> DataFrame:
     return quality.unregistered_ids(facts, sources.read_all(schemas.REGISTRIES))
 
 
+def recompute_late(mart: Mart, sources: Sources, loaded: DateRange) -> tuple[DataFrame, DaySet]:
+    """A mart's rows for the entities and periods that got a late row on the ``loaded`` days, and those periods' days.
+
+    Only these days are read. They are summarised before the entities are picked, so no raw row is
+    shuffled by an id that may be hot.
+    """
+    period, entity = mart.period, mart.table.key[0]
+    late = (quality.late_periods(sources.read(raw), raw.time_column, period, entity, loaded) for raw in mart.inputs)
+    keys = materialize(stack(late).distinct(), "late-periods").rows
+    days = period.all_days(keys.selectExpr(f"collect_set({period.column})").first()[0])
+    # An inner join, as Spark would move a semi join below the aggregation.
+    return mart.compute(sources, days).join(keys, [period.column, entity]), days
+
+
 def repair_late_rows(spark: SparkSession, source: Source, store: Target, loaded_since: date | None = None) -> DataFrame:
     """Recompute, in all five marts, the periods of the entities that missed late rows, and count the rows.
 
@@ -65,9 +83,7 @@ def repair_late_rows(spark: SparkSession, source: Source, store: Target, loaded_
     sources, store = open_sources(spark, source), open_store(spark, store)
 
     def repair(mart: Mart) -> tuple[str, int]:
-        facts = [(sources.read(table), table.time_column) for table in mart.inputs]
-        affected = quality.rows_of_late_periods(facts, mart.period, mart.table.key[0], DateRange(loaded_since))
-        return mart.table.name, store[mart.table].upsert(mart.summarise(*affected))
+        return mart.table.name, store[mart.table].upsert(*recompute_late(mart, sources, DateRange(loaded_since)))
 
     return literal_rows(spark, side_by_side(spark, repair, MARTS), "mart string, row_count bigint")
 
@@ -77,10 +93,8 @@ def repair_late_turnover(
 ) -> DataFrame:
     """Repair only the daily turnover mart, and report the old and new values of each changed day."""
     mart = open_store(spark, store)[tables.DAILY_TURNOVER]
-    counted = successful_transactions(open_sources(spark, source).read(schemas.TRANSACTIONS))
-    affected = quality.rows_of_late_periods([(counted, "operation_time")], DAY, "business_id", DateRange(loaded_since))
-    recomputed = daily_turnover(*affected)
-    corrections = materialize(quality.turnover_corrections(mart.read(), recomputed), "corrections").rows
+    recomputed, days = recompute_late(TURNOVER.daily, open_sources(spark, source), DateRange(loaded_since))
+    corrections = materialize(quality.turnover_corrections(mart.read(days), recomputed), "corrections").rows
     mart.upsert(corrections)
     return quality.correction_report(corrections)
 

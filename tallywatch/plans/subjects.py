@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 
 from tallywatch.operators import friction, turnover, usage
 from tallywatch.operators.series import FRICTION_SERIES, FUNNEL_SERIES, TURNOVER_SERIES, USAGE_SERIES, Series
-from tallywatch.periods import ALL_TIME, DAY, MONTH, DateRange, Period
+from tallywatch.periods import ALL_TIME, DAY, MONTH, DateRange, Days, Period
+from tallywatch.scratch import Saved
 from tallywatch.session import side_by_side
 from tallywatch.sources import tables
 from tallywatch.sources.readers import Sources
@@ -25,17 +26,25 @@ class Mart:
     inputs: tuple[SourceTable, ...]
     summarise: Callable[..., DataFrame]
 
-    def compute(self, sources: Sources, during: DateRange = ALL_TIME) -> DataFrame:
+    def compute(self, sources: Sources, during: Days = ALL_TIME) -> DataFrame:
         """The mart's rows for whole periods, straight from the raw tables."""
         return self.summarise(*sources.read_all(self.inputs, during))
 
     def backfill(self, sources: Sources, store: Store, during: DateRange = ALL_TIME) -> int:
-        """Recompute whole periods and upsert them. Returns the number of rows recomputed."""
-        return store[self.table].upsert(self.compute(sources, during), during)
+        """Recompute whole periods, and drop what a cold start invented there. Returns the number of rows recomputed."""
+        mart, rows = store[self.table], self.compute(sources, during)
+        stand_ins = tables.STAND_INS.get(self.table.name)
+        if stand_ins is None or not store[stand_ins].folders(during):
+            return mart.upsert(rows, during)
+        invented = store[stand_ins].read(during)
+        row_count = mart.upsert(rows, during, removing=mart.read(during).intersect(invented))
+        store[stand_ins].replace(invented.limit(0), during)
+        return row_count
 
     def refresh(self, sources: Sources, store: Store, run_time: datetime | date) -> int:
         """Recompute the periods that are still open to late rows, and leave older ones alone."""
-        return self.backfill(sources, store, self.period.open_at(run_time))
+        during = self.period.open_at(run_time)
+        return store[self.table].upsert(self.compute(sources, during), during)
 
 
 @dataclass(frozen=True)
@@ -57,6 +66,7 @@ class Subject:
     def refresh(self, sources: Sources, store: Store, run_time: datetime | date, monthly: bool = True) -> int:
         """Refresh the subject's marts, or only the daily one. Returns the number of rows recomputed."""
         marts = self.marts if monthly else [self.daily]
+        sources = sources.for_several_reads(self.daily.inputs, marts[-1].period.open_at(run_time))
         return sum(side_by_side(store.spark, lambda mart: mart.refresh(sources, store, run_time), marts))
 
     def series_from(self, mart_rows: DataFrame) -> DataFrame:
@@ -67,10 +77,6 @@ class Subject:
         """
         return self.roll_up(mart_rows.repartition(self.series.entity)) if self.roll_up else mart_rows
 
-    def stored_series(self, store: Store, during: DateRange) -> DataFrame:
-        """The daily series, from only the given days of the stored mart."""
-        return self.series_from(store[self.daily.table].read(during))
-
 
 TURNOVER = Subject(
     "turnover",
@@ -101,10 +107,15 @@ MARTS = tuple(mart for subject in SUBJECTS for mart in subject.marts)
 
 def subject_of(series: Series) -> Subject:
     """The subject whose stored mart yields a series."""
-    for subject in SUBJECTS:
-        if subject.series == series:
-            return subject
-    raise ValueError(f"No stored mart has the metrics {series.metrics}.")
+    return FRICTION if series == FUNNEL_SERIES else next(each for each in SUBJECTS if each.series == series)
+
+
+def stored_series(store: Store, series: Series, during: DateRange, entities: Saved | None = None) -> DataFrame:
+    """A daily series from only the given days of its stored mart, for all entities or for some."""
+    subject = subject_of(series)
+    rows = store[subject.daily.table].read(during)
+    rows = rows if entities is None else entities.narrow(rows, [series.entity])
+    return friction.friction_across_clients(rows) if series == FUNNEL_SERIES else subject.series_from(rows)
 
 
 def raw_series(sources: Sources, series: Series, during: DateRange = ALL_TIME) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tallywatch.folders import Folders
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+MAX_BROADCAST_KEYS = 2_000_000
 
 _scratch_made: ContextVar[list[str] | None] = ContextVar("scratch folders", default=None)
 
@@ -54,22 +55,21 @@ def scratch_removed_after(spark: SparkSession) -> Iterator[None]:
             Folders(spark, folder).remove(folder)
 
 
-def write_counted(rows: DataFrame, folder: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()) -> int:
-    """Write rows as Parquet to a new folder, and count them on the way."""
-    written = Observation()
-    rows = rows.observe(written, F.expr("count(*) AS row_count"))
-    if sort_by:
-        rows = rows.sortWithinPartitions(*partition_by, *sort_by)
-    rows.write.partitionBy(*partition_by).parquet(folder)
-    return written.get["row_count"]
-
-
 class Saved(NamedTuple):
     """Rows that were written to the shared folder, and their number."""
 
     rows: DataFrame
     row_count: int
 
+    def narrow(self, others: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The other rows that share their key with a saved row, and those whose key only has the same 64-bit hash.
+
+        Up to ``MAX_BROADCAST_KEYS`` hashes are broadcast, so the others are scanned but not shuffled.
+        """
+        hashes = self.rows.select(F.xxhash64(*key).alias("saved_hash"))
+        hashes = F.broadcast(hashes) if self.row_count <= MAX_BROADCAST_KEYS else hashes.distinct()
+        return others.join(hashes, F.xxhash64(*key) == F.col("saved_hash"), "left_semi")
+
 
 def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None) -> Saved:
     """Compute rows once, write them to the shared folder and continue from the files.
@@ -79,6 +79,6 @@ def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None)
     session to continue in, if that is not the rows' own.
     """
     spark = spark or rows.sparkSession
-    folder = scratch_folder(spark, label)
-    row_count = write_counted(rows, folder)
-    return Saved(spark.read.schema(rows.schema).parquet(folder), row_count)
+    folder, written = scratch_folder(spark, label), Observation()
+    rows.observe(written, F.expr("count(*) AS row_count")).write.parquet(folder)
+    return Saved(spark.read.schema(rows.schema).parquet(folder), written.get["row_count"])

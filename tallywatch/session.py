@@ -1,10 +1,14 @@
-"""The Spark session, and running independent jobs in it side by side."""
+"""The Spark session, sending code to its executors, and running independent jobs in it side by side."""
 
+import uuid
+import zipfile
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from pathlib import Path
+from weakref import WeakSet
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, SparkFiles, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Results do not depend on these settings. They help with hot keys and planning time, and print times in UTC.
@@ -17,6 +21,9 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_PACKAGE = Path(__file__).resolve().parent
+_supplied: WeakSet[SparkContext] = WeakSet()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Without ``master``, spark-submit chooses it."""
@@ -26,6 +33,18 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Have Spark send this library to the executors, once, so that they need not have it installed."""
+    if spark.sparkContext in _supplied:
+        return
+    archive = Path(SparkFiles.getRootDirectory()) / f"{_PACKAGE.name}-{uuid.uuid4().hex}.zip"
+    with zipfile.ZipFile(archive, "x") as package:
+        for source in _PACKAGE.rglob("*.py"):
+            package.writestr(source.relative_to(_PACKAGE.parent).as_posix(), source.read_bytes())
+    spark.sparkContext.addPyFile(str(archive))
+    _supplied.add(spark.sparkContext)
+
+
 def side_by_side[Item, Result](
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

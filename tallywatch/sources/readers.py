@@ -3,20 +3,22 @@
 import os
 from abc import ABC, abstractmethod
 from collections.abc import Iterable
+from dataclasses import replace
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from tallywatch.periods import ALL_TIME, DateRange
+from tallywatch.folders import Folders
+from tallywatch.periods import ALL_TIME, Days
 from tallywatch.session import side_by_side
-from tallywatch.sources.schemas import SourceTable, check_schema, conform
+from tallywatch.sources.footers import check_file, check_files, with_checked_files
+from tallywatch.sources.schemas import SourceTable, conform
 
 # A large raw table should be partitioned by a column of this name, with the UTC date of the event time.
 # A refresh then opens only the files of its few days.
 DAY_PARTITION = "event_date"
 
 _CATALOG_PREFIX = "catalog:"
-_NO_FILES_YET = "UNABLE_TO_INFER_SCHEMA"
 
 
 class Sources(ABC):
@@ -30,13 +32,17 @@ class Sources(ABC):
         """Fail unless the table can be read and has its declared columns."""
 
     @abstractmethod
-    def read(self, table: SourceTable, during: DateRange = ALL_TIME) -> DataFrame:
+    def read(self, table: SourceTable, during: Days = ALL_TIME) -> DataFrame:
         """The table's rows with an event time on the given days. Registries are always read whole."""
 
-    def read_all(self, tables: Iterable[SourceTable], during: DateRange = ALL_TIME) -> list[DataFrame]:
+    def read_all(self, tables: Iterable[SourceTable], during: Days = ALL_TIME) -> list[DataFrame]:
         """Several tables, which are listed and checked at the same time."""
         return side_by_side(self.spark, lambda table: self.read(table, during), tables)
 
+    def for_several_reads(self, tables: Iterable[SourceTable], during: Days) -> "Sources":
+        """Sources that are cheap to read again within these tables and days. Files already are."""
+        return self
+
 
 class ParquetSources(Sources):
     """A folder that holds each table as a file or folder named ``<table>.parquet``."""
@@ -44,36 +50,45 @@ class ParquetSources(Sources):
     def __init__(self, spark: SparkSession, folder: str | os.PathLike) -> None:
         super().__init__(spark)
         self._folder = os.fspath(folder).rstrip("/")
-        self._checked: set[str] = set()
+        self._sound_files: set[str] = set()
 
     def path(self, table: SourceTable) -> str:
         """Where the table's files are."""
         return f"{self._folder}/{table.name}.parquet"
 
-    def read(self, table: SourceTable, during: DateRange = ALL_TIME) -> DataFrame:
-        self.check(table)
-        return restrict(self.spark.read.schema(table.schema).parquet(self.path(table)), table, during)
+    def read(self, table: SourceTable, during: Days = ALL_TIME) -> DataFrame:
+        # The files are listed before they are checked, so none can arrive in between and be read unchecked.
+        rows = self.spark.read.schema(table.schema).parquet(self.path(table))
+        self.check(table, during)
+        return restrict(rows, table, during)
+
+    def stream(self, table: SourceTable, files_per_batch: int | None = None, checked: bool = True) -> DataFrame:
+        """The table's folder as a stream that takes up new files, oldest first.
 
-    def stream(self, table: SourceTable, files_per_batch: int | None = None) -> DataFrame:
-        """The table's folder as a stream that takes up new files, oldest first."""
-        self.check(table)
+        Checking their columns needs a store that Arrow can read on the executors.
+        """
         reader = self.spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
+        # Spark would otherwise pass over a file that arrives with a time a week before the newest one's.
+        reader = reader.option("maxFileAge", "36500d")
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(self.path(table))
+        rows = reader.parquet(self.path(table))
+        return with_checked_files(rows, table) if checked else rows
 
-    def check(self, table: SourceTable) -> None:
-        # Given a schema, Spark reads a missing column as nulls, so the files are asked for their own.
-        if table.name in self._checked:
+    def check(self, table: SourceTable, during: Days = ALL_TIME) -> None:
+        path = self.path(table)
+        if path in self._sound_files:
+            return
+        if Folders(self.spark, path).is_file(path):
+            check_file(self.spark, table, path)
+            self._sound_files.add(path)
             return
-        try:
-            found = self.spark.read.parquet(self.path(table)).schema
-        except AnalysisException as error:
-            if error.getCondition() == _NO_FILES_YET:
-                return
-            raise
-        check_schema(table.name, found, table.schema)
-        self._checked.add(table.name)
+        files = self.spark.read.format("binaryFile").load(path)
+        if DAY_PARTITION in files.columns:
+            files = files.where(during.has_date(DAY_PARTITION))
+        # A column that the names of the folders supply need not be in the files.
+        in_files = StructType([field for field in table.schema if field.name not in files.columns])
+        check_files(files, replace(table, schema=in_files))
 
 
 class CatalogSources(Sources):
@@ -86,7 +101,7 @@ class CatalogSources(Sources):
     def check(self, table: SourceTable) -> None:
         self.read(table)
 
-    def read(self, table: SourceTable, during: DateRange = ALL_TIME) -> DataFrame:
+    def read(self, table: SourceTable, during: Days = ALL_TIME) -> DataFrame:
         return restrict(self.spark.table(f"{self._database}.{table.name}"), table, during)
 
 
@@ -102,7 +117,7 @@ def open_sources(spark: SparkSession, source: Source) -> Sources:
     return ParquetSources(spark, source)
 
 
-def restrict(rows: DataFrame, table: SourceTable, during: DateRange) -> DataFrame:
+def restrict(rows: DataFrame, table: SourceTable, during: Days) -> DataFrame:
     """The declared columns of a raw table's rows with an event time on the given days."""
     if table.time_column is not None and during != ALL_TIME:
         if DAY_PARTITION in rows.columns:

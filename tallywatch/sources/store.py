@@ -1,13 +1,12 @@
 """Parquet tables that can be upserted and survive a stop in mid-write.
 
 Overwriting a Parquet partition in place loses the rest of its month if the job stops at the wrong
-moment, and pulls files away from whoever is reading. So every write goes to a new folder. A small
-file, created last, lists the folders that the table consists of from then on::
+moment, and pulls files away from whoever is reading. So every write goes to a new folder, and has only
+the days that it changes. A small file, created last, says which folder holds which days from then on::
 
-    daily_turnover/v000000001-3fa2c1d9/year_month=202602/part-0.parquet
-    daily_turnover/v000000001-3fa2c1d9/year_month=202603/part-0.parquet    (superseded)
-    daily_turnover/v000000002-77b0e4aa/year_month=202603/part-0.parquet
-    daily_turnover/v000000002-77b0e4aa/_folders.json
+    daily_turnover/v000000001-3fa2c1d9/year_month=202603/part-0.parquet    (no longer for 31 March)
+    daily_turnover/v000000002-77b0e4aa/year_month=202603/day=2026-03-31/part-0.parquet
+    daily_turnover/_versions/000000/002.json
 
 A run cleans up only after itself; ``superseded`` lists what earlier runs have left behind. Only one
 process may write to a table at a time.
@@ -17,56 +16,79 @@ import json
 import os
 import threading
 import uuid
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager, suppress
-from dataclasses import asdict, dataclass
+from dataclasses import asdict
+from datetime import date
 from itertools import islice
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallywatch.folders import Folders
+from tallywatch.functions.sql import exprs, literal
 from tallywatch.operators.frames import latest_by_key, stack
-from tallywatch.periods import ALL_TIME, DateRange
-from tallywatch.scratch import scratch_folder, write_counted
+from tallywatch.periods import ALL_TIME, Days, DaySet
+from tallywatch.scratch import Saved, scratch_folder
 from tallywatch.sources.schemas import check_schema, conform
 from tallywatch.sources.tables import ALL_TABLES, Table
 
-_FOLDER_LIST = "_folders.json"
+_VERSIONS = "_versions"
+_VERSIONS_PER_FOLDER = 1000
 _SCHEMA_FILE = "_schema.json"
+_DATABASES = "_databases"
+
+# The rows of a table without dates all count as being of this day.
+_UNDATED = date(1970, 1, 1)
 
 # Replaced files stay for this many further writes, so that running queries can finish with them.
 GRACE_WRITES = 5
 
 
-@dataclass(frozen=True)
-class _State:
-    """A table after a write: the name of that write, and the table's folders relative to its own."""
+class _Part(NamedTuple):
+    """A folder relative to its table's, the days for which its rows count, and those that were replaced since."""
+
+    folder: str
+    days: DaySet
+    replaced: DaySet = DaySet()
+
+    def without(self, days: DaySet) -> "_Part":
+        return _Part(self.folder, DaySet(self.days - days), DaySet(self.replaced | self.days & days))
 
-    write: str | None = None
-    folders: Sequence[str] = ()
 
+class _Version(NamedTuple):
+    """A table after a write, or a draft of rows that readers do not see yet, with the number of rows written."""
 
-@dataclass(frozen=True)
-class _Draft:
-    """Rows that are written, but that readers do not see yet."""
+    write: str = ""
+    parts: Sequence[_Part] = ()
+    row_count: int = 0
 
-    write: str
-    folders: Sequence[str]
-    row_count: int
+    @property
+    def days(self) -> DaySet:
+        return DaySet(day for part in self.parts for day in part.days)
+
+    def sources(self) -> set[tuple[date, str]]:
+        return {(day, part.folder) for part in self.parts for day in part.days}
 
 
 class StoredTable:
     """One table of a store."""
 
-    def __init__(self, spark: SparkSession, files: Folders, path: str, table: Table) -> None:
+    def __init__(
+        self, spark: SparkSession, files: Folders, path: str, table: Table, databases: Callable[[], list[str]]
+    ) -> None:
         self._spark = spark
         self._files = files
         self._path = path
         self._table = table
+        self._databases = databases
+        self._day = table.day() if table.dated_by else literal(_UNDATED)
         self._writing = threading.Lock()
         self._created = False
+        self._next_number = 0
         self._own_writes: set[str] = set()
 
     def create(self) -> None:
@@ -80,122 +102,147 @@ class StoredTable:
             check_schema(self._table.name, StructType.fromJson(recorded), self._table.schema)
         self._created = True
 
-    def read(self, during: DateRange = ALL_TIME) -> DataFrame:
-        """The rows of the given days, as they are now. Only their partitions are opened."""
-        return self._inside(self._load(self._holding(self._state().folders, during)), during)
+    def read(self, during: Days = ALL_TIME) -> DataFrame:
+        """The rows of the given days, as they are now. Only their folders are opened."""
+        return self._rows(self._current(), during)
 
-    def folders(self, during: DateRange = ALL_TIME) -> list[str]:
+    def folders(self, during: Days = ALL_TIME) -> list[str]:
         """The folders whose Parquet files hold the current rows of the given days."""
-        return [f"{self._path}/{folder}" for folder in self._holding(self._state().folders, during)]
+        return [f"{self._path}/{part.folder}" for part in self._holding(self._current(), during)]
+
+    def changes_since(self, write: str | None) -> tuple[str, DaySet]:
+        """The name of the latest write, and the days that changed after the named one: all, if that is unknown."""
+        now, then = self._current(), self._version(int(write[1:].partition("-")[0])) if write else None
+        earlier = then.sources() if then and then.write == write else set()
+        return now.write, DaySet(day for day, _ in now.sources() ^ earlier)
 
-    def upsert(self, rows: DataFrame, during: DateRange = ALL_TIME) -> int:
+    def upsert(self, rows: DataFrame, during: Days = ALL_TIME, removing: DataFrame | None = None) -> int:
         """Replace stored rows by key, add new keys and keep all others. Returns the size of the batch.
 
-        The batch must have one row per key. Only the partitions that it touches are rewritten. Only its
-        rows of the given days count, so stored rows of other days are copied without being compared.
+        The batch must have one row per key, and only its rows of the given days count. Stored rows in
+        ``removing`` go, unless the batch has their key. Only the days on which something changes are
+        written, so repeating a batch adds no file.
         """
-        with self._exclusive() as before, self._draft(self._inside(rows, during), before) as batch:
-            if touched := _in_same_partitions(before.folders, batch.folders):
-                stored = self._load(touched)
-                merged = self._merge(self._inside(stored, during), self._load(batch.folders))
-                with self._draft(self._with_other_days(merged, stored, during), before) as partitions:
-                    self._finish(partitions, before, instead_of=touched)
-            else:
-                self._finish(batch, before)
+        with self._exclusive() as before, self._draft(self._inside(rows, during)) as batch:
+            if removing is None and batch.days.isdisjoint(before.days):
+                return self._finish(batch, before)
+            differences = self._rows(batch).subtract(self._rows(before, batch.days))
+            if removing is not None:
+                removing = self._without_keys_of(removing, self._rows(batch))
+                differences = stack([differences, removing])
+            if changed := DaySet(differences.selectExpr(f"collect_set({self._day})").first()[0]):
+                stored = self._rows(before, changed)
+                staying = stored if removing is None else self._without_keys_of(stored, removing)
+                with self._draft(self._merge(staying, self._rows(batch, changed)), by_day=True) as merged:
+                    self._finish(merged, before, instead_of=changed)
             return batch.row_count
 
     def append(self, rows: DataFrame) -> int:
         """Add rows without looking at the stored ones. Returns their number."""
-        with self._exclusive() as before, self._draft(rows, before) as batch:
+        with self._exclusive() as before, self._draft(rows) as batch:
             return self._finish(batch, before)
 
     def append_unseen(self, rows: DataFrame) -> int:
         """Add the rows whose key is not stored yet, and return their number. Nulls equal nulls.
 
         The batch must have one row per key. Stored rows never change, so repeating a batch is harmless.
+        The batch's days are scanned, but only the stored rows that it seems to repeat are shuffled.
         """
-        with self._exclusive() as before, self._draft(rows, before) as batch:
-            if touched := _in_same_partitions(before.folders, batch.folders):
-                with self._draft(self._unseen(self._load(touched), self._load(batch.folders)), before) as unseen:
-                    return self._finish(unseen, before)
-            return self._finish(batch, before)
-
-    def replace(self, rows: DataFrame, during: DateRange = ALL_TIME) -> None:
+        with self._exclusive() as before, self._draft(rows) as batch:
+            if batch.days.isdisjoint(before.days):
+                return self._finish(batch, before)
+            incoming = Saved(self._rows(batch), batch.row_count)
+            suspects = incoming.narrow(self._rows(before, batch.days), self._table.key)
+            with self._draft(self._without_keys_of(incoming.rows, suspects)) as unseen:
+                return self._finish(unseen, before)
+
+    def replace(self, rows: DataFrame, during: Days = ALL_TIME) -> None:
         """Make ``rows`` the whole content of the given days, so that stored rows it lacks disappear."""
-        with self._exclusive() as before:
-            covered = self._holding(before.folders, during)
-            rows = self._with_other_days(self._inside(rows, during), self._load(covered), during)
-            with self._draft(rows, before) as replacement:
-                self._finish(replacement, before, instead_of=covered)
+        with self._exclusive() as before, self._draft(self._inside(rows, during)) as replacement:
+            self._finish(replacement, before, instead_of=self._among(before.days, during))
 
-    def compact(self, during: DateRange = ALL_TIME) -> None:
-        """Rewrite the partitions of the given days into as few files as their size allows."""
+    def compact(self, during: Days = ALL_TIME) -> None:
+        """Rewrite the months or years of the given days into as few files as their size allows."""
         with self._exclusive() as before:
-            covered = self._holding(before.folders, during)
-            with self._draft(self._load(covered).hint("rebalance"), before) as compacted:
-                self._finish(compacted, before, instead_of=covered)
+            partitions = set(map(self._table.partitioning.number, self._among(before.days, during)))
+            days = DaySet(day for day in before.days if self._table.partitioning.number(day) in partitions)
+            rows = self._rows(before, days).withColumn("day", F.expr(self._day)).hint("rebalance", "day")
+            with self._draft(rows) as compacted:
+                self._finish(compacted, before, instead_of=days)
+
+    def show_in(self, database: str) -> None:
+        """Point the view of this table's name in a database of the catalog at the current folders."""
+
+        def select(folders: list[str], condition: str) -> str:
+            return f"SELECT {names} FROM parquet.`{self._path}/{{{','.join(folders)}}}/*.parquet` WHERE {condition}"
+
+        names = ", ".join(f"`{name}`" for name in self._table.schema.names)
+        rows = " UNION ALL ".join(select(*scan) for scan in self._scans(self._current().parts))
+        self._spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{self._table.name}` AS {rows or self._no_rows()}")
 
     def superseded(self) -> list[str]:
         """The folders that no reader has been sent to since before the last ``GRACE_WRITES`` writes."""
-        return [f"{self._path}/{folder}" for folder in self._superseded(self._writes())]
+        writes = [name for name in self._files.names_in(self._path) if name.startswith("v")]
+        old_versions = [f"{_VERSIONS}/{name}" for name in self._files.names_in(f"{self._path}/{_VERSIONS}")[:-2]]
+        return [f"{self._path}/{folder}" for folder in [*self._superseded(writes), *old_versions]]
 
     def _merge(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
         if self._table.version is None:
-            return stack([self._matching(stored, batch, "left_anti"), batch])
+            return stack([self._without_keys_of(stored, batch), batch])
         both = stack([stored.selectExpr("*", "false AS incoming"), batch.selectExpr("*", "true AS incoming")])
         return latest_by_key(both, self._table.key, self._table.version, "incoming")
 
-    def _unseen(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
-        # Asking which stored rows a small batch repeats lets Spark scan the large side without shuffling it.
-        return self._matching(batch, self._matching(stored, batch, "left_semi"), "left_anti")
-
-    def _matching(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
+    def _without_keys_of(self, rows: DataFrame, others: DataFrame) -> DataFrame:
         same_key = " AND ".join(f"this.`{name}` <=> other.`{name}`" for name in self._table.key)
-        return rows.alias("this").join(others.alias("other"), F.expr(same_key), how)
-
-    def _inside(self, rows: DataFrame, during: DateRange) -> DataFrame:
-        return rows if self._covers_all(during) else rows.where(self._table.dated_in(during))
-
-    def _with_other_days(self, rows: DataFrame, stored: DataFrame, during: DateRange) -> DataFrame:
-        return rows if self._covers_all(during) else stack([rows, stored.where(f"NOT {self._table.dated_in(during)}")])
+        return rows.alias("this").join(others.alias("other"), F.expr(same_key), "left_anti")
 
     @contextmanager
-    def _exclusive(self) -> Iterator[_State]:
-        """Keep this process's other threads from writing, and give the state to build on."""
+    def _exclusive(self) -> Iterator[_Version]:
+        """Keep this process's other threads from writing, give the version to build on, and renew the views after."""
         with self._writing:
             self.create()
-            yield self._state()
+            self._next_number = self._last_number() + 1
+            yield next(self._versions(self._next_number - 1), _Version())
+            for database in self._databases():
+                self.show_in(database)
 
     @contextmanager
-    def _draft(self, rows: DataFrame, before: _State) -> Iterator[_Draft]:
-        """Write rows to a new folder, and remove it again unless the write gets finished."""
-        number = int(before.write[1:].partition("-")[0]) + 1 if before.write else 1
-        write = f"v{number:09d}-{uuid.uuid4().hex[:12]}"
+    def _draft(self, rows: DataFrame, by_day: bool = False) -> Iterator[_Version]:
+        """Write rows to a new folder, and remove it again unless the write gets finished.
+
+        Days that have changed once tend to change again, so with ``by_day`` each gets a folder of its own.
+        """
+        table, written = self._table, Observation()
+        write = f"v{self._next_number:09d}-{uuid.uuid4().hex[:12]}"
+        rows = conform(rows, table.name, table.schema)
+        days = f"to_json(collect_set(unix_date({self._day}))) AS days"
+        rows, levels = rows.observe(written, *exprs("count(*) AS row_count", days)), []
+        if table.dated_by:
+            levels = [table.partitioning.value, "day"][: 1 + by_day]
+            rows = rows.selectExpr("*", *[table.partition(), f"{self._day} AS day"][: len(levels)])
         try:
-            row_count = self._save(rows, f"{self._path}/{write}")
-            yield _Draft(write, self._folders_in(write) if row_count else [], row_count)
+            # Sorted files let a reader who asks for one entity skip most of their pages.
+            rows = rows.sortWithinPartitions(*levels, *table.key) if table.key else rows
+            rows.write.partitionBy(*levels).parquet(f"{self._path}/{write}")
+            report, folders = written.get, defaultdict(list)
+            for day in (date.fromordinal(_UNDATED.toordinal() + number) for number in json.loads(report["days"])):
+                names = [f"{table.partitioning.value}={table.partitioning.number(day)}", f"day={day}"]
+                folders["/".join([write, *names[: len(levels)]])].append(day)
+            yield _Version(write, [_Part(folder, DaySet(own)) for folder, own in folders.items()], report["row_count"])
         finally:
             if write not in self._own_writes:
                 self._files.remove(f"{self._path}/{write}")
 
-    def _save(self, rows: DataFrame, folder: str) -> int:
-        table = self._table
-        rows = conform(rows, table.name, table.schema)
-        partition_by = []
-        if table.dated_by:
-            rows, partition_by = rows.selectExpr("*", table.partition()), [table.partitioning.value]
-        # Sorted files let a reader who asks for one entity skip most of their pages.
-        return write_counted(rows, folder, partition_by, sort_by=table.key)
-
-    def _finish(self, draft: _Draft, before: _State, instead_of: Sequence[str] = ()) -> int:
+    def _finish(self, draft: _Version, before: _Version, instead_of: DaySet = DaySet()) -> int:
         """Make a draft part of the table, unless that changes nothing. Returns the number of its rows."""
-        if not draft.folders and not instead_of:
+        if not draft.parts and not instead_of:
             return 0
-        if self._state().write != before.write:
+        if self._files.exists(file := self._version_file(self._next_number)):
             raise RuntimeError(f"Another process has written to {self._path} meanwhile. Run the job again.")
         self._own_writes.add(draft.write)
-        folders = sorted({*before.folders, *draft.folders}.difference(instead_of))
-        self._files.write_text(f"{self._path}/{draft.write}/{_FOLDER_LIST}", json.dumps(folders))
+        parts = [*(part.without(instead_of) for part in before.parts), *draft.parts]
+        listed = sorted((part.folder, sorted(part.days), sorted(part.replaced)) for part in parts if part.days)
+        self._files.write_text(file, json.dumps({"write": draft.write, "parts": listed}, default=str))
         if len(self._own_writes) > GRACE_WRITES + 1:
             for folder in self._superseded(sorted(self._own_writes)):
                 self._files.remove(f"{self._path}/{folder}")
@@ -203,53 +250,82 @@ class StoredTable:
         return draft.row_count
 
     def _superseded(self, writes: Sequence[str]) -> Iterator[str]:
-        recent = list(islice(self._states(), GRACE_WRITES + 1))
-        needed = {folder for state in recent for folder in state.folders}
+        def unneeded(folder: str) -> Iterator[str]:
+            if folder in needed:
+                return
+            if not any(other.startswith(f"{folder}/") for other in needed):
+                yield folder
+                return
+            for name in self._files.names_in(f"{self._path}/{folder}"):
+                yield from unneeded(f"{folder}/{name}") if "=" in name else ()
+
+        recent = list(islice(self._versions(self._last_number()), GRACE_WRITES + 1))
+        needed = {part.folder for version in recent for part in version.parts}
         for write in writes:
             if recent and write < recent[-1].write:
-                folders = self._folders_in(write)
-                yield from [write] if needed.isdisjoint(folders) else sorted(set(folders) - needed)
+                yield from unneeded(write)
 
-    def _writes(self) -> list[str]:
-        return [name for name in self._files.names_in(self._path) if name.startswith("v")]
+    def _version_file(self, number: int) -> str:
+        folder, place = divmod(number, _VERSIONS_PER_FOLDER)
+        return f"{self._path}/{_VERSIONS}/{folder:06d}/{place:03d}.json"
 
-    def _states(self) -> Iterator[_State]:
-        """The states after each finished write, the latest first."""
-        for write in reversed(self._writes()):
-            if (folders := _read_json(self._files, f"{self._path}/{write}/{_FOLDER_LIST}")) is not None:
-                yield _State(write, folders)
-
-    def _state(self) -> _State:
-        return next(self._states(), _State())
-
-    def _folders_in(self, write: str) -> list[str]:
-        if not self._table.dated_by:
-            return [write]
-        return [f"{write}/{name}" for name in self._files.names_in(f"{self._path}/{write}") if "=" in name]
-
-    def _covers_all(self, during: DateRange) -> bool:
+    def _last_number(self) -> int:
+        """The number of the latest version, or 0. Versions are numbered without gaps, so it is found by halving."""
+        folders = self._files.names_in(f"{self._path}/{_VERSIONS}")
+        if not folders:
+            return 0
+        first = int(folders[-1]) * _VERSIONS_PER_FOLDER
+        present, absent = max(first - 1, 0), first + _VERSIONS_PER_FOLDER
+        while (middle := (present + absent) // 2) > present:
+            present, absent = (middle, absent) if self._files.exists(self._version_file(middle)) else (present, middle)
+        return present
+
+    def _version(self, number: int) -> _Version | None:
+        if (saved := _read_json(self._files, self._version_file(number))) is None:
+            return None
+        parts = [
+            _Part(folder, DaySet(map(date.fromisoformat, days)), DaySet(map(date.fromisoformat, replaced)))
+            for folder, days, replaced in saved["parts"]
+        ]
+        return _Version(saved["write"], parts)
+
+    def _versions(self, last: int) -> Iterator[_Version]:
+        """The finished versions up to a number, the latest first."""
+        return filter(None, map(self._version, range(last, 0, -1)))
+
+    def _current(self) -> _Version:
+        return next(self._versions(self._last_number()), _Version())
+
+    def _covers_all(self, during: Days) -> bool:
         return during == ALL_TIME or self._table.dated_by is None
 
-    def _holding(self, folders: Sequence[str], during: DateRange) -> Sequence[str]:
-        if self._covers_all(during):
-            return folders
-        return [folder for folder in folders if self._table.partitioning.overlaps(int(_partition(folder)), during)]
+    def _among(self, days: DaySet, during: Days) -> DaySet:
+        return days if self._covers_all(during) else DaySet(day for day in days if day in during)
 
-    def _load(self, folders: Sequence[str]) -> DataFrame:
-        if not folders:
-            nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in self._table.schema)
-            return self._spark.range(0).selectExpr(*nulls).limit(0)
-        return self._spark.read.schema(self._table.schema).parquet(*(f"{self._path}/{folder}" for folder in folders))
+    def _holding(self, version: _Version, during: Days) -> list[_Part]:
+        return [part for part in version.parts if self._among(part.days, during)]
 
+    def _inside(self, rows: DataFrame, during: Days) -> DataFrame:
+        return rows if self._covers_all(during) else rows.where(self._table.dated_in(during))
 
-def _partition(folder: str) -> str:
-    """The number in a partition folder's name. It is empty in a table without partitions."""
-    return folder.partition("=")[2]
+    def _scans(self, parts: Sequence[_Part]) -> list[tuple[list[str], str]]:
+        """Folders that can be read together, and the condition that leaves out their replaced days."""
+        together = defaultdict(list)
+        for part in parts:
+            together[part.replaced].append(part.folder)
+        return [(own, f"NOT {self._table.dated_in(days)}" if days else "true") for days, own in together.items()]
 
+    def _rows(self, version: _Version, during: Days = ALL_TIME) -> DataFrame:
+        reader = self._spark.read.schema(self._table.schema)
+        scans = [
+            reader.parquet(*(f"{self._path}/{folder}" for folder in folders)).where(condition)
+            for folders, condition in self._scans(self._holding(version, during))
+        ]
+        return self._inside(stack(scans), during) if scans else self._spark.sql(self._no_rows())
 
-def _in_same_partitions(folders: Sequence[str], others: Sequence[str]) -> list[str]:
-    partitions = set(map(_partition, others))
-    return [folder for folder in folders if _partition(folder) in partitions]
+    def _no_rows(self) -> str:
+        nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in self._table.schema)
+        return f"SELECT {', '.join(nulls)} LIMIT 0"
 
 
 def _read_json(files: Folders, path: str) -> list | dict | None:
@@ -270,11 +346,27 @@ class Store:
         self._tables: dict[str, StoredTable] = {}
 
     def __getitem__(self, table: Table) -> StoredTable:
-        opened = StoredTable(self.spark, self._files, f"{self.root}/{table.name}", table)
+        opened = StoredTable(self.spark, self._files, f"{self.root}/{table.name}", table, self._databases)
         return self._tables.setdefault(table.name, opened)
 
+    def register(self, database: str, tables: Sequence[Table] = ALL_TABLES) -> None:
+        """Let anyone with the session's catalog open the tables as ``<database>.<table>``.
+
+        They are views of the current folders. The store remembers the database, and every later write
+        renews its table's view in one step.
+        """
+        if not database.isidentifier():
+            raise ValueError(f"{database!r} is not the name of a database.")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+        self._files.make(f"{self.root}/{_DATABASES}/{database}")
+        for table in tables:
+            self[table].show_in(database)
+
+    def _databases(self) -> list[str]:
+        return list(filter(self.spark.catalog.databaseExists, self._files.names_in(f"{self.root}/{_DATABASES}")))
+
     def create_views(self) -> None:
-        """Let ``spark.sql`` query every kept table by its name, as it is now."""
+        """Let this session's ``spark.sql`` query every kept table by its name, as it is now."""
         for table in ALL_TABLES:
             self[table].read().createOrReplaceTempView(table.name)
 
@@ -282,6 +374,10 @@ class Store:
         """Where a stream saves its progress. It lies with the tables, as the two must stay in step."""
         return f"{self.root}/progress/{stream}"
 
+    def has_progress(self, stream: str) -> bool:
+        """Whether a stream has begun a batch in this store."""
+        return self._files.has_entries(f"{self.progress_folder(stream)}/offsets")
+
     def new_model_folder(self, model: str) -> str:
         """A path for the next fit of a model. Fits are numbered, and earlier ones are kept."""
         fits = f"{self.root}/models/{model}"

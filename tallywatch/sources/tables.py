@@ -1,13 +1,13 @@
 """The tables that the jobs keep: their columns, keys and partitioning."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from enum import Enum
 
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StructField, StructType
 
 from tallywatch.functions.dates import utc_date
-from tallywatch.periods import DateRange
+from tallywatch.periods import Days
 from tallywatch.sources.schemas import BIGINT, DATE, DOUBLE, INT, MONEY, TEXT, TIMESTAMP, TRANSACTIONS, columns
 
 
@@ -25,10 +25,6 @@ class Partitioning(Enum):
         """The number of the partition that holds a date."""
         return day.year * 100 + day.month if self is Partitioning.MONTH else day.year
 
-    def overlaps(self, partition: int, during: DateRange) -> bool:
-        """Whether a partition can hold any of the given days."""
-        return self.number(during.first or date.min) <= partition <= self.number(during.last or date.max)
-
 
 @dataclass(frozen=True)
 class Table:
@@ -36,7 +32,7 @@ class Table:
 
     Rows with the same ``key`` are versions of one row. The one with the greatest ``version`` column
     wins, and otherwise the one written last. ``dated_by`` is the date or timestamp column that picks
-    a row's partition; all versions of a row must fall into the same one.
+    a row's partition; all versions of a row must fall on the same day.
     """
 
     name: str
@@ -46,12 +42,15 @@ class Table:
     partitioning: Partitioning = Partitioning.MONTH
     version: str | None = None
 
+    def day(self) -> str:
+        """Each row's UTC date."""
+        return utc_date(self.dated_by) if self._dated_by_time else self.dated_by
+
     def partition(self) -> str:
         """Each row's partition number, named as the folders are."""
-        day = utc_date(self.dated_by) if self._dated_by_time else self.dated_by
-        return f"{self.partitioning.expression(day)} AS {self.partitioning.value}"
+        return f"{self.partitioning.expression(self.day())} AS {self.partitioning.value}"
 
-    def dated_in(self, during: DateRange) -> str:
+    def dated_in(self, during: Days) -> str:
         """The condition that a row belongs to the given days."""
         return during.has_time(self.dated_by) if self._dated_by_time else during.has_date(self.dated_by)
 
@@ -172,7 +171,7 @@ CLIENT_SERVICE_BASELINE = _baseline("client_service_baseline", "client_id")
 CLIENT_FRICTION_BASELINE = _baseline("client_friction_baseline", "client_id")
 
 # An alert id names a scored day, and that day is only ever scored on the next one. So an id cannot
-# come back in another month of detection.
+# come back on another day of detection.
 ANOMALY_ALERTS = Table(
     "anomaly_alerts",
     columns(
@@ -299,8 +298,11 @@ FRICTION_BURSTS = Table(
     key=("client_id", "burst_end"),
     dated_by="burst_end",
 )
-OPEN_FRICTION_RUNS = Table(
-    "open_friction_runs", StructType([*FRICTION_BURSTS.schema, *columns(batch_id=BIGINT, open_since=DATE)])
+FRICTION_RUNS = Table(
+    "friction_runs",
+    StructType([*FRICTION_BURSTS.schema, *columns(batch_id=BIGINT)]),
+    key=("client_id", "burst_end", "batch_id"),
+    dated_by="burst_end",
 )
 ACCEPTED_TRANSACTIONS = Table("accepted_transactions", TRANSACTIONS.schema, dated_by="loaded_at")
 QUARANTINED_TRANSACTIONS = Table(
@@ -316,15 +318,22 @@ DISTINCT_TRANSACTIONS = Table(
     dated_by="operation_time",
 )
 
+# The rows that a cold start has invented for each daily mart, until a backfill takes them out again.
+STAND_INS = {
+    mart.name: replace(mart, name=f"{mart.name}_stand_ins")
+    for mart in (DAILY_TURNOVER, DAILY_SERVICE_USAGE, DAILY_FRICTION_STATS)
+}
+
 ALL_TABLES = (
     *CORE_TABLES,
+    *STAND_INS.values(),
     ALERT_HISTORY,
     BUSINESS_HISTORY,
     COUNTERPARTY_SKETCHES,
     TX_COUNT_MODEL,
     DAILY_UX_TICKETS,
     FRICTION_BURSTS,
-    OPEN_FRICTION_RUNS,
+    FRICTION_RUNS,
     ACCEPTED_TRANSACTIONS,
     QUARANTINED_TRANSACTIONS,
     DISTINCT_TRANSACTIONS,

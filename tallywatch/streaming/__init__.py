@@ -4,6 +4,6 @@ Each function takes streaming DataFrames with the declared schemas and a store,
 queries. Progress is saved in the store, and every write can be repeated, so a query that is stopped
 at any point and started again loses and doubles nothing.
 
-Facts must arrive in the order of ``loaded_at``, give or take a day. Whether a row is too late is
-decided from the row alone, so results do not depend on where batches are cut.
+Whether a row is too late is decided from the row alone, so results depend neither on where batches are
+cut nor on the order in which rows arrive. The order of ``loaded_at`` is the cheapest.
 """

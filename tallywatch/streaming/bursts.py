@@ -1,20 +1,21 @@
 """Spot clients who are struggling right now.
 
-Spark's session windows report a run only once it has closed, two days later. So the runs that a late
-row can still change are kept in a small table instead, and each batch is merged into them.
+Spark's session windows report a run only once it has closed, two days later, and forget it then. So the
+runs are kept in a table instead. Each batch appends the runs that it has begun or extended, and these stand
+for all earlier ones that lie inside them. Events may therefore arrive in any order.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tallywatch.functions.dates import SECONDS_PER_HOUR, seconds_before, utc_date
-from tallywatch.functions.sql import literal
 from tallywatch.operators.bursts import LONGEST_PAUSE_SECONDS, bursts, merge_runs, run_pieces
 from tallywatch.operators.frames import stack
 from tallywatch.periods import DateRange
+from tallywatch.scratch import materialize, scratch_removed_after
 from tallywatch.sources.store import Store
-from tallywatch.sources.tables import FRICTION_BURSTS, OPEN_FRICTION_RUNS
-from tallywatch.streaming.control import CATCH_UP, DISORDER_DAYS, Pace, start
+from tallywatch.sources.tables import FRICTION_BURSTS, FRICTION_RUNS
+from tallywatch.streaming.control import CATCH_UP, Pace, check_may_start, start
 
 # An event is refused if it is loaded this long after it happened, or longer.
 TOO_LATE_SECONDS = 48 * SECONDS_PER_HOUR
@@ -22,32 +23,36 @@ TOO_LATE_SECONDS = 48 * SECONDS_PER_HOUR
 
 def stream_friction_bursts(ux_events: DataFrame, store: Store, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep a table of bursts of friction events, open ones included. A late event can join two runs."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        with scratch_removed_after(store.spark):
+            absorb_events(batch, batch_id, store)
+
+    check_may_start(store, FRICTION_RUNS)
     too_late = seconds_before("loaded_at", TOO_LATE_SECONDS)
     timely = ux_events.where(f"event_time <= loaded_at AND event_time > {too_late}")
-    return start(timely, FRICTION_BURSTS.name, store, lambda batch, number: _absorb(batch, number, store), pace)
+    return start(timely, FRICTION_RUNS.name, store, write, pace)
 
 
-def _absorb(events: DataFrame, batch_id: int, store: Store) -> None:
-    # The first day on which a run can end that this batch extends, and the same for all later batches.
-    later_reach = seconds_before("min(loaded_at)", TOO_LATE_SECONDS + LONGEST_PAUSE_SECONDS)
-    reached, open_since = events.selectExpr(
-        utc_date(seconds_before("min(event_time)", LONGEST_PAUSE_SECONDS)),
-        f"date_sub({utc_date(later_reach)}, {DISORDER_DAYS})",
-    ).first()
-    if reached is None:
+def absorb_events(events: DataFrame, batch_id: int, store: Store) -> None:
+    """Merge a batch into the runs of its own clients. It builds on earlier batches only, so it can be repeated."""
+    pieces = materialize(run_pieces(events), "pieces", store.spark)
+    if not pieces.row_count:
         return
-    open_runs = store[OPEN_FRICTION_RUNS]
-    last = open_runs.read().select("batch_id", "open_since").first()
-    if last is not None:
-        if reached < last.open_since:
-            raise RuntimeError(f"Events of {reached} came out of load order, after their runs were closed.")
-        open_since = max(open_since, last.open_since)
-    still_open = DateRange(open_since)
-
-    # Counts add up, so a batch that is repeated after a stop must not be merged twice.
-    if last is None or last.batch_id != batch_id:
-        earlier = open_runs.read().where(still_open.has_time("burst_end"))
-        runs = merge_runs(stack([earlier, run_pieces(events)]))
-        open_runs.replace(runs.selectExpr("*", f"{batch_id} AS batch_id", f"{literal(open_since)} AS open_since"))
-    # Merging only ever moves the end of a run forward, so all stale rows end in these days.
-    store[FRICTION_BURSTS].replace(bursts(open_runs.read()), still_open)
+    earliest_end = seconds_before("min(burst_start)", LONGEST_PAUSE_SECONDS)
+    reach = DateRange(pieces.rows.selectExpr(utc_date(earliest_end)).first()[0])
+    logged = pieces.narrow(store[FRICTION_RUNS].read(reach).where(f"batch_id < {batch_id}"), ["client_id"])
+    earlier = _outermost(logged)
+    runs = materialize(merge_runs(stack([earlier, pieces.rows])), "runs").rows
+
+    new = runs.subtract(earlier)
+    store[FRICTION_RUNS].append_unseen(new.selectExpr("*", f"{batch_id} AS batch_id"))
+    store[FRICTION_BURSTS].upsert(bursts(new), removing=bursts(earlier.subtract(runs)))
+
+
+def _outermost(logged: DataFrame) -> DataFrame:
+    """The logged runs that lie inside no later one."""
+    in_order = "PARTITION BY client_id ORDER BY burst_start, batch_id DESC"
+    reached = f"max(burst_end) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reached"
+    standing = logged.selectExpr("*", reached).where("reached IS NULL OR reached < burst_end")
+    return standing.select(*FRICTION_BURSTS.schema.names)

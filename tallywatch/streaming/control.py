@@ -1,19 +1,23 @@
 """Starting streaming queries and waiting for them."""
 
+import re
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tallywatch.sources.schemas import SchemaError
 from tallywatch.sources.store import Store
-
-# How far the arrival of rows may depart from the order in which they were loaded.
-DISORDER_DAYS = 1
+from tallywatch.sources.tables import Table
 
 _WATCH_SECONDS = 5
 
+# How a failed task reports a file with the wrong columns: in this library's words, or in the Parquet reader's.
+_SCHEMA_PROBLEM = re.compile(r"(?:SchemaError:|PARQUET_COLUMN_DATA_TYPE_MISMATCH\]) (.*)")
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -21,15 +25,24 @@ class Pace:
 
     Without ``every_seconds`` it takes up what has arrived and stops. ``state_partitions`` is fixed
     by a query's first start, and defaults to the session's number of shuffle partitions.
+    A period's state is kept for ``disorder_days`` after it has closed, for rows that arrive out of load
+    order. Rows that come later still are counted too, at the cost of recomputing their period.
     """
 
     every_seconds: int | None = None
     state_partitions: int | None = None
+    disorder_days: int = 1
 
 
 CATCH_UP = Pace()
 
 
+def check_may_start(store: Store, table: Table) -> None:
+    """Refuse to start counting from nothing on a table that has rows: partial totals would replace whole ones."""
+    if store[table].folders() and not store.has_progress(table.name):
+        raise RuntimeError(f"{table.name} has rows that no stream has counted. Stream all history into a new store.")
+
+
 def start(
     changes: DataFrame, name: str, store: Store, write: Callable[[DataFrame, int], object], pace: Pace
 ) -> StreamingQuery:
@@ -52,25 +65,20 @@ def start(
 
 
 def wait_for(queries: Sequence[StreamingQuery]) -> None:
-    """Wait until all queries have ended. If one fails or has had to drop rows, stop them all and raise."""
+    """Wait until all queries have ended. If one fails, stop them all and raise."""
     try:
         running = list(queries)
         while running:
             running = [query for query in running if not query.awaitTermination(_WATCH_SECONDS)]
-            for query in queries:
-                check_nothing_dropped(query)
+    except StreamingQueryException as error:
+        if problem := _SCHEMA_PROBLEM.search(str(error)):
+            raise SchemaError(problem[1]) from error
+        raise
     finally:
         for query in queries:
             query.stop()
 
 
-def check_nothing_dropped(query: StreamingQuery) -> None:
-    """Raise if a recent batch had acceptable rows whose period's state was already gone."""
-    states = (state for progress in query.recentProgress for state in progress.stateOperators)
-    if any(state.numRowsDroppedByWatermark for state in states):
-        raise RuntimeError("Rows arrived too far out of load order and were not counted. Backfill their days.")
-
-
 @contextmanager
 def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for a moment. A query keeps those that it was started with."""

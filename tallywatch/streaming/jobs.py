@@ -2,6 +2,7 @@
 
 With ``every_seconds`` a job runs until it is stopped. Without, it takes up what has arrived and ends.
 For other sources, such as Kafka, pass the streaming DataFrames to the functions that these jobs call.
+Marts and bursts are built from what the stream itself has seen, so it must begin in a store without them.
 """
 
 import os
@@ -11,11 +12,12 @@ from pyspark.sql import SparkSession
 
 from tallywatch.operators.rules import STANDARD_RULES, Rules
 from tallywatch.plans.dimensions import DIMENSIONS
+from tallywatch.plans.subjects import MARTS
 from tallywatch.sources.readers import ParquetSources
 from tallywatch.sources.schemas import FACTS, TRANSACTIONS, UX_EVENTS
 from tallywatch.sources.store import Target, open_store
 from tallywatch.streaming import alerts, bursts, marts, records
-from tallywatch.streaming.control import Pace, wait_for
+from tallywatch.streaming.control import Pace, check_may_start, wait_for
 
 type Inbox = str | os.PathLike
 
@@ -28,9 +30,16 @@ def stream_marts(
     files_per_batch: int | None = None,
     rules: Rules = STANDARD_RULES,
     fixed_time: datetime | None = None,
+    disorder_days: int = 1,
 ) -> None:
-    """Keep all five marts and the alert log current. ``fixed_time`` replaces the clock."""
-    inbox, store, pace = ParquetSources(spark, source), open_store(spark, store), Pace(every_seconds)
+    """Keep all five marts and the alert log current. ``fixed_time`` replaces the clock.
+
+    A file that arrives more than ``disorder_days`` out of load order has its periods recomputed.
+    """
+    inbox, store = ParquetSources(spark, source), open_store(spark, store)
+    pace = Pace(every_seconds, disorder_days=disorder_days)
+    for mart in MARTS:
+        check_may_start(store, mart.table)
     transactions, events, *friction = (inbox.stream(table, files_per_batch) for table in FACTS)
 
     def clock() -> datetime:
@@ -38,9 +47,9 @@ def stream_marts(
 
     wait_for(
         [
-            *alerts.stream_alerts(transactions, events, *friction, store, clock, pace, rules),
-            marts.stream_monthly_turnover(transactions, store, pace),
-            marts.stream_monthly_service_usage(events, store, pace),
+            *alerts.stream_alerts(transactions, events, *friction, store, clock, pace, rules, inbox),
+            marts.stream_monthly_turnover(transactions, store, pace, inbox),
+            marts.stream_monthly_service_usage(events, store, pace, inbox),
         ]
     )
 

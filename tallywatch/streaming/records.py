@@ -23,7 +23,7 @@ def stream_transaction_dedup(transactions: DataFrame, store: Store, pace: Pace =
     """Pass each transaction record on once, however far apart its deliveries are.
 
     Deliveries of one record differ only in ``loaded_at``. A watermark would forget old records, so
-    each batch is compared with the stored months that it touches instead.
+    each batch is compared with the stored days that it touches instead. These are scanned but not shuffled.
     """
 
     def write(batch: DataFrame, _: int) -> None:

@@ -16,6 +16,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from tallywatch.sources import schemas
 from tallywatch.vocabulary import INFLOW, RAGE_CLICK, SESSION_START, SUCCESS
 
+# When the sample data sets were extracted, and their first day of activity.
+RUN_TIME = datetime(2026, 4, 2, 12, tzinfo=UTC)
+HISTORY_START = date(2025, 12, 1)
+
 _row_ids = itertools.count(1)
 
 

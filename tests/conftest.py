@@ -5,15 +5,24 @@ from pathlib import Path
 
 import pytest
 
+from tallywatch.defaults import HISTORY_START_VARIABLE, RUN_TIME_VARIABLE
 from tallywatch.scratch import CHECKPOINT_SETTING
 from tallywatch.session import build_session
 from tallywatch.sources.store import Store
-from tests.builders import deliver
+from tests.builders import HISTORY_START, RUN_TIME, deliver
 from tests.odd_data import odd_tables
 
 pytest.register_assert_rewrite("tests.comparing")
 
 
+@pytest.fixture(scope="session", autouse=True)
+def dates_of_the_samples():
+    with pytest.MonkeyPatch.context() as environment:
+        environment.setenv(RUN_TIME_VARIABLE, RUN_TIME.isoformat())
+        environment.setenv(HISTORY_START_VARIABLE, HISTORY_START.isoformat())
+        yield
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {

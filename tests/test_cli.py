@@ -6,6 +6,7 @@ from datetime import UTC, date, datetime, timedelta
 import pytest
 
 from tallywatch import cli
+from tallywatch.defaults import RUN_TIME_VARIABLE
 from tests.builders import days_until, deliver, transaction
 from tests.comparing import values_of
 
@@ -18,7 +19,8 @@ def test_every_job_has_help(capsys):
         assert "usage: tallywatch" in capsys.readouterr().out
 
 
-def test_options_are_typed_and_the_run_time_is_now():
+def test_options_are_typed_and_the_run_time_is_now(monkeypatch):
+    monkeypatch.delenv(RUN_TIME_VARIABLE)
     options = cli.build_parser().parse_args(["rolling-anomalies", "--source", "raw", "--first-date", "2026-03-01"])
     assert options.first_date == date(2026, 3, 1)
     assert abs(datetime.now(UTC) - options.run_time) < timedelta(minutes=1)

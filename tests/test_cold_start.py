@@ -7,11 +7,12 @@ import pytest
 
 from tallywatch.operators import cold_start as operators
 from tallywatch.periods import DateRange
-from tallywatch.plans import cold_start, marts, summaries
+from tallywatch.plans import cold_start, cycle, detection, marts, summaries
 from tallywatch.plans.definitions import definition
+from tallywatch.plans.subjects import MARTS
 from tallywatch.vocabulary import NO_ID
-from tests.builders import days_until, deliver, transaction
-from tests.comparing import rows_of, run_sql, values_of
+from tests.builders import RUN_TIME, days_until, deliver, transaction
+from tests.comparing import assert_matches_sql, rows_of, run_sql, values_of
 
 DAYS = days_until("2026-04-01", 30)
 DAY_FACTORS = {"ordinary": (1, 1), "slump": (0.05, 0.15), "spike": (3, 5)}
@@ -110,3 +111,16 @@ def test_todays_rows_are_no_history_and_a_limit_takes_the_first_profiles(spark,
     marts.daily_turnover(spark, source, store)
     filled = cold_start.bootstrap_turnover(spark, source, store, limit=2)
     assert values_of(filled.groupBy("business_id").count()) == [("a", 31), ("b", 31), ("c", 1)]
+
+
+def test_a_backfill_leaves_no_invented_row_in_its_months(spark, odd, store):
+    cycle.cold_startup(spark, odd, store)
+    march = DateRange(DAYS[0], DAYS[-2])
+    invented = values_of(store[MARTS[0].table].read(march))
+    marts.backfill(spark, odd, store, first_date=DAYS[-1])
+    assert values_of(store[MARTS[0].table].read(march)) == invented
+
+    marts.backfill(spark, odd, store)
+    for mart in MARTS:
+        assert assert_matches_sql(store[mart.table].read(), definition(mart.table.name), odd)
+    assert assert_matches_sql(detection.detect(spark, store, RUN_TIME), definition("anomaly_alerts"), odd)

@@ -1,18 +1,19 @@
 """The first start and the regular cycle: reruns, failed steps, restarts and the daily dimension sync."""
 
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark import TaskContext
 
-from tallywatch.defaults import RUN_TIME
+from tallywatch.operators.rules import Rule
 from tallywatch.plans import dimensions, marts
-from tallywatch.plans.cycle import Cycle, run_cycle, service_startup
+from tallywatch.plans.cycle import Cycle, cold_startup, run_cycle, service_startup
 from tallywatch.sources import tables
 from tallywatch.sources.readers import ParquetSources
 from tallywatch.sources.schemas import SESSIONS
 from tallywatch.vocabulary import NO_ID
-from tests.builders import business, days_until, deliver, service_event, session, transaction
+from tests.builders import RUN_TIME, business, days_until, deliver, service_event, session, transaction
 from tests.comparing import values_of
 
 DAYS = days_until("2026-04-01", 7)
@@ -83,7 +84,9 @@ def test_a_cycle_logs_each_anomaly_once(spark, bank, store, sources):
     assert report.alert_counts == dict.fromkeys(labels, 1)
 
     before = [values_of(store[table].read()) for table in tables.CORE_TABLES]
+    files = set(Path(store.root).rglob("*"))
     assert outcomes(run_cycle(spark, bank, store.root, LATER))["alerts"] == ("ok", 0)
+    assert set(Path(store.root).rglob("*")) == files
     assert [values_of(store[table].read()) for table in tables.CORE_TABLES] == before
 
 
@@ -118,9 +121,9 @@ def test_a_restart_completes_a_stopped_cycle_and_later_data_never_changes_an_ale
 
 
 def test_a_second_start_changes_nothing_and_dimensions_are_synced_once_a_day(spark, odd, store):
-    counts, alerts = values_of(service_startup(spark, odd, store)), logged(store, "alert_id")
+    counts, alerts = values_of(cold_startup(spark, odd, store)), logged(store, "alert_id")
     assert alerts
-    assert values_of(service_startup(spark, odd, store.root)) == counts
+    assert values_of(cold_startup(spark, odd, store.root)) == counts
     assert logged(store, "alert_id") == alerts
 
     tomorrow = RUN_TIME + timedelta(hours=24)
@@ -128,6 +131,40 @@ def test_a_second_start_changes_nothing_and_dimensions_are_synced_once_a_day(spa
     assert all(dimension.is_due(store, tomorrow) for dimension in dimensions.DIMENSIONS)
 
 
+def test_a_first_start_invents_no_row_unless_asked(spark, inbox, store):
+    deliver(inbox, bank_transactions=[transaction(DAYS[-1])])
+    counts = service_startup(spark, inbox, store, catalog_database="bi")
+    assert values_of(counts.where("row_count > 0")) == [("daily_turnover", 1), ("monthly_turnover", 1)]
+    assert sum(spark.table(f"bi.{table.name}").count() for table in tables.CORE_TABLES) == 2
+
+
+def test_own_rules_can_watch_funnels_and_are_named_after_their_side(spark, bank, store):
+    failures = [session(day, is_completed=0) for day, count in zip(DAYS, [0, 1, 0, 1, 0, 1, 9]) for _ in range(count)]
+    deliver(bank, ux_sessions=failures, service_events=[service_event(DAYS[-1]) for _ in range(20)])
+    marts.backfill(spark, bank, store)
+    rules = [Rule("success_rate", "drop"), Rule("avg_task_duration_sec", "spike", threshold=0.1)]
+    rules += [Rule("session_count", "spike"), Rule("event_count", "both", anomaly_type="bot")]
+    run_cycle(spark, bank, store, RUN_TIME, rules).raise_if_failed()
+    assert logged(store, "anomaly_type", "entity_id") == [
+        ("avg_task_duration_sec", "ux_friction_spike", "c1"),
+        ("event_count", "bot", "c1"),
+        ("session_count", "service_usage_spike", "c1"),
+        ("success_rate", "funnel_incident", "f1"),
+    ]
+
+
+@pytest.mark.parametrize(
+    "refresh, count",
+    [(marts.refresh_monthly_turnover, "tx_count"), (marts.refresh_monthly_service_usage, "session_count")],
+)
+def test_a_monthly_refresh_takes_up_late_rows_of_open_months_only(spark, inbox, store, refresh, count):
+    days = ["2026-02-28", "2026-03-01", "2026-04-01"]
+    rows = {"bank_transactions": list(map(transaction, days)), "service_events": list(map(service_event, days))}
+    marts.backfill(spark, deliver(inbox, **rows), store)
+    refreshed = refresh(spark, deliver(inbox, **rows), store, RUN_TIME)
+    assert [(month.month, total) for month, total in values_of(refreshed, "month", count)] == [(2, 1), (3, 2), (4, 2)]
+
+
 def test_a_sync_fills_in_defaults_replaces_whole_rows_and_deletes_nothing(spark, tmp_path, store):
     def sync(time, *funnels):
         dimensions.dimension_sync(spark, deliver(tmp_path / str(len(funnels)), funnel_definitions=funnels), store, time)

@@ -10,6 +10,7 @@ from tallywatch.models import peers
 from tallywatch.plans import learning
 from tallywatch.plans.definitions import definition
 from tallywatch.sources.schemas import FACTS
+from tallywatch.sources.tables import TX_COUNT_MODEL
 from tallywatch.vocabulary import INFLOW, NO_ID
 from tests.builders import at, days_until, deliver, service_event, session, ticket, transaction, ux_event
 from tests.comparing import assert_matches_sql, values_of
@@ -145,7 +146,7 @@ def test_peer_groups_are_tight_and_their_saved_centres_give_them_again(spark, sa
     assert distances.min(axis=1).sum() <= 0.45 * np.square(scaled.to_numpy()).sum()
 
     saved = store.load_parameters(learning.PEER_MODEL, peers.PeerGroups)
-    assert values_of(saved.assign(clustered.drop("cluster_id"))) == values_of(clustered)
+    assert saved.settled and values_of(saved.assign(clustered.drop("cluster_id"))) == values_of(clustered)
     refitted = peers.fit_peer_groups(clustered.drop("cluster_id").repartition(7), groups=5)
     assert np.allclose(refitted.centres, saved.centres)
 
@@ -156,7 +157,23 @@ def test_businesses_that_are_all_alike_form_one_peer_group(spark, inbox):
     assert values_of(clustered, "business_id", "log_amount", "cluster_id") == [(name, 0, 0) for name in "abc"]
 
 
-def test_a_planted_bad_day_ranks_first(spark, inbox):
+def test_a_fit_that_was_cut_short_says_so(spark, sample, store):
+    learning.business_peer_clusters(spark, sample, store, most_iterations=1)
+    assert not store.load_parameters(learning.PEER_MODEL, peers.PeerGroups).settled
+
+
+def test_the_forecast_learns_from_days_of_any_age(spark, inbox, store):
+    recent = [transaction(day) for day in days_until("2026-03-17", 7)]
+    old_mondays = [transaction(day) for day in days_until("2025-11-24", 29)[::7] for _ in range(50)]
+    deliver(inbox, bank_transactions=recent + old_mondays)
+    mondays = []
+    for spike_cap in (3, float("inf")):
+        learning.tx_count_forecast(spark, inbox, store, spike_cap=spike_cap)
+        mondays.append(store[TX_COUNT_MODEL].read().first().weekday_factors[0])
+    assert 1 < mondays[0] < mondays[1]
+
+
+def test_a_planted_bad_day_ranks_first_unless_a_newcomer_has_a_worse_one(spark, inbox):
     draw, days = random.Random(4), days_until("2026-04-01", 40)
 
     def ordinary(build, most):
@@ -180,3 +197,12 @@ def test_a_planted_bad_day_ranks_first(spark, inbox):
     assert rows.iloc[0][["date", "client_id", "main_signal"]].tolist() == [days[9], "c1", "friction_events"]
     expected_ranks = rows.anomaly_score.rank(method="min", ascending=False).astype("int64")
     pd.testing.assert_series_equal(rows.anomaly_rank, expected_ranks, check_names=False)
+
+    scores = values_of(learning.learned_client_anomaly_ranking(spark, source))
+    deliver(inbox, ux_events=[ux_event("1970-01-01")] * 900)
+    assert values_of(learning.learned_client_anomaly_ranking(spark, source)) == scores
+
+    first_day = {"time": days[-1], "client_id": "new"}
+    deliver(inbox, ux_events=[ux_event(**first_day)] * 500, support_tickets=[ticket(**first_day)] * 20)
+    worst = learning.learned_client_anomaly_ranking(spark, source).where("anomaly_rank <= 2")
+    assert values_of(worst, "anomaly_rank", "client_id", "date") == [(1, "new", days[-1]), (2, "c1", days[9])]

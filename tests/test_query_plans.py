@@ -4,10 +4,12 @@ import re
 
 import pytest
 
-from tallywatch.defaults import RUN_TIME
+from tallywatch.periods import DateRange
 from tallywatch.plans import alert_history, dashboards, detection, investigations
+from tallywatch.plans.quality import recompute_late
 from tallywatch.plans.subjects import MARTS
 from tallywatch.sources.readers import ParquetSources
+from tests.builders import RUN_TIME
 
 
 @pytest.fixture(scope="module")
@@ -39,6 +41,16 @@ def test_a_refresh_pushes_its_first_day_down_to_every_scan(at_scale, odd, plan_o
     assert "loaded_at" not in plan
 
 
+@pytest.mark.parametrize("mart", MARTS, ids=lambda mart: mart.table.name)
+def test_a_repair_reads_only_late_periods_and_shuffles_no_raw_row(at_scale, sample, plan_of, mart):
+    rows, days = recompute_late(mart, ParquetSources(at_scale, sample), DateRange(RUN_TIME.date().replace(month=3)))
+    plan = plan_of(rows)
+    pushed = re.findall(r"PushedFilters: .*?GreaterThanOrEqual\((\w+),", plan)
+    assert days and pushed == [table.time_column for table in mart.inputs]
+    after_scans = re.findall(r"Scan(?: (?:Scan|Filter|Project|Union))* (\w+)", " ".join(operators_in(plan)))
+    assert set(after_scans[:-1]) == {"HashAggregate"}
+
+
 def test_scoring_a_day_needs_no_join_and_reads_only_its_metrics(at_scale, odd, plan_of):
     plan = plan_of(detection.tx_count_anomalies(at_scale, odd))
     assert "ReadSchema: struct<operation_time:timestamp,business_id:string,status:string>" in plan

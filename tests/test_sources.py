@@ -10,11 +10,15 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from tallywatch.periods import DateRange
+from tallywatch.plans.marts import refresh_turnover
 from tallywatch.scratch import materialize, scratch_removed_after, shared_folder
 from tallywatch.session import side_by_side
 from tallywatch.sources.readers import DAY_PARTITION, ParquetSources, open_sources
 from tallywatch.sources.schemas import TICKETS, TRANSACTIONS, SchemaError
-from tests.builders import arrow_table, days_until, deliver, frame, ticket, transaction
+from tallywatch.sources.tables import DAILY_TURNOVER
+from tallywatch.streaming.control import Pace, wait_for
+from tallywatch.streaming.marts import stream_daily_turnover
+from tests.builders import RUN_TIME, arrow_table, days_until, deliver, frame, ticket, transaction
 from tests.comparing import values_of
 
 
@@ -29,6 +33,27 @@ def test_one_error_names_every_missing_and_mistyped_column(spark, tmp_path):
         ParquetSources(spark, tmp_path).read(TRANSACTIONS)
 
 
+def refresh(spark, inbox, store):
+    refresh_turnover(spark, inbox, store, RUN_TIME)
+
+
+def stream(spark, inbox, store):
+    wait_for([stream_daily_turnover(ParquetSources(spark, inbox).stream(TRANSACTIONS), store, Pace(None, 2))])
+
+
+@pytest.mark.parametrize("take_up", [refresh, stream])
+@pytest.mark.parametrize("amount_type", [None, pa.float64()], ids=["missing", "mistyped"])
+def test_a_column_that_goes_wrong_in_one_new_file_stops_the_job(spark, tmp_path, store, take_up, amount_type):
+    inbox = deliver(tmp_path / "raw 100%", bank_transactions=[transaction("2026-04-01")])
+    take_up(spark, inbox, store)
+    rows = arrow_table(TRANSACTIONS, [transaction("2026-04-01")])
+    changed = retyped(rows, "amount", amount_type) if amount_type else rows.drop_columns("amount")
+    pq.write_table(changed, Path(inbox, "bank_transactions.parquet", "newest.parquet"))
+    with pytest.raises(SchemaError, match="newest.parquet.*amount"):
+        take_up(spark, inbox, store)
+    assert values_of(store[DAILY_TURNOVER].read(), "tx_count", "inflow_sum") == [(1, 10)]
+
+
 def test_narrower_types_extra_columns_and_partition_folders_are_fine(spark, tmp_path):
     declared = arrow_table(TRANSACTIONS, [transaction("2026-04-01")])
     rows = retyped(retyped(declared, "amount", pa.decimal128(9, 1)), "transaction_id", pa.int32())

@@ -57,6 +57,49 @@ def test_an_upsert_of_some_days_ignores_the_rows_of_others(counts, batch):
     assert values_of(counts.read()) == [*STORED[:2], (FEB_14, "a", 2)]
 
 
+def test_an_upsert_writes_only_the_days_that_it_changes(spark, store, counts, batch):
+    before, (write, _) = files_in(store), counts.changes_since(None)
+    assert counts.upsert(batch(*STORED)) == 3 and files_in(store) == before
+
+    counts.upsert(batch(*STORED, (FEB_14, "b", 2)))
+    added = [str(file) for file in files_in(store) if file not in before and file.suffix == ".parquet"]
+    assert values_of(spark.read.parquet(*added)) == [STORED[2], (FEB_14, "b", 2)]
+    assert counts.changes_since(write)[1] == {FEB_14}
+    assert counts.changes_since("v000000001-another-store")[1] == {JAN_31, FEB_1, FEB_14}
+
+
+def test_an_upsert_can_remove_rows_that_its_batch_lacks(counts, batch):
+    counts.upsert(batch(STORED[2]), removing=batch(*STORED[1:]))
+    assert values_of(counts.read()) == [STORED[0], STORED[2]]
+
+
+def test_the_current_version_is_found_without_listing_them_all(spark, store, counts, batch, monkeypatch):
+    versions = Path(store.root, "counts", "_versions")
+    for number in range(2, 3000):
+        copy = versions / f"{number // 1000:06d}" / f"{number % 1000:03d}.json"
+        copy.parent.mkdir(exist_ok=True)
+        copy.write_bytes((versions / "000000" / "001.json").read_bytes())
+    names_in, listed = Folders.names_in, []
+    monkeypatch.setattr(Folders, "names_in", lambda *place: listed.extend(names := names_in(*place)) or names)
+
+    for count in (2, 3):
+        Store(spark, store.root)[COUNTS].upsert(batch((FEB_14, "a", count)))
+    assert values_of(counts.read()) == [*STORED[:2], (FEB_14, "a", 3)]
+    assert len(listed) < 20 and (versions / "000003" / "001.json").exists()
+
+
+def test_a_registered_table_always_shows_its_current_rows(spark, store, batch):
+    store.register("kept", [COUNTS, NAMES])
+    reader = spark.newSession()
+    assert reader.table("kept.counts").schema == COUNTS.schema and reader.table("kept.counts").isEmpty()
+
+    for rows in (STORED, [(FEB_14, "a", 2)], [(FEB_14, "b", 3), (MAR_1, "a", 4)]):
+        Store(spark, store.root)[COUNTS].upsert(batch(*rows))
+    store[NAMES].upsert(batch(("a", "stored", 1), table=NAMES))
+    assert values_of(reader.table("kept.counts")) == [*STORED[:2], (FEB_14, "a", 2), (FEB_14, "b", 3), (MAR_1, "a", 4)]
+    assert values_of(reader.table("kept.names")) == [("a", "stored", 1)]
+
+
 def test_a_read_opens_only_the_months_that_it_needs(counts):
     rows = counts.read(DateRange(FEB_14, MAR_1))
     assert values_of(rows) == STORED[2:]
@@ -171,11 +214,11 @@ def test_a_run_removes_only_its_own_superseded_files(spark, store, counts, batch
     (earlier_february,) = counts.folders(DateRange(FEB_1))
     this_run = Store(spark, store.root)[COUNTS]
     for count in range(GRACE_WRITES + 3):
-        this_run.upsert(batch((FEB_14, "a", count)))
+        this_run.upsert(batch((FEB_1, "a", 0), (FEB_14, "a", count)))
 
-    assert values_of(this_run.read()) == [*STORED[:2], (FEB_14, "a", GRACE_WRITES + 2)]
+    assert values_of(this_run.read()) == [STORED[0], (FEB_1, "a", 0), (FEB_14, "a", GRACE_WRITES + 2)]
     assert all(file.exists() for file in earlier_run)
-    assert len(list(Path(store.root).glob("counts/v*"))) == 1 + GRACE_WRITES + 1
+    assert len(list(Path(store.root).glob(f"counts/v*/*/day={FEB_14}"))) == GRACE_WRITES + 1
     assert this_run.superseded() == [earlier_february]
 
 

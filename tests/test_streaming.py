@@ -1,20 +1,34 @@
 """Streams give what the batch jobs give over the accepted rows, wherever they are cut or stopped."""
 
+import os
 from datetime import date, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tallywatch.defaults import RUN_TIME
+from tallywatch.operators.rules import TURNOVER_RULES
 from tallywatch.plans.definitions import definition
-from tallywatch.plans.subjects import MARTS
+from tallywatch.plans.subjects import MARTS, TURNOVER
 from tallywatch.sources import schemas, tables
 from tallywatch.sources.readers import ParquetSources
 from tallywatch.streaming import jobs, marts
-from tallywatch.streaming.alerts import standing_alerts
+from tallywatch.streaming.alerts import Rescoring, standing_alerts
 from tallywatch.streaming.control import Pace, wait_for
 from tallywatch.vocabulary import NO_ID
-from tests.builders import at, client, deliver, service_event, session, ticket, transaction, ux_event
+from tests.builders import (
+    RUN_TIME,
+    arrow_table,
+    at,
+    client,
+    days_until,
+    deliver,
+    service_event,
+    session,
+    ticket,
+    transaction,
+    ux_event,
+)
 from tests.comparing import assert_matches_sql, values_of
 from tests.odd_data import odd_tables
 
@@ -26,7 +40,8 @@ def take_up(spark, inbox, store):
     """Start a stream on the inbox, let it take up what has arrived, and return the stopped query."""
 
     def run(start, *inputs, **options):
-        query = start(*map(ParquetSources(spark, inbox).stream, inputs), store, SMALL, **options)
+        sources = ParquetSources(spark, inbox)
+        query = start(*map(sources.stream, inputs), store, SMALL, **{"history": sources} | options)
         wait_for([query])
         return query
 
@@ -58,11 +73,25 @@ def facts_where(rows_by_table, condition):
     }
 
 
-def test_all_marts_and_alerts_equal_their_batch_forms(spark, tmp_path, inbox, store):
-    rows, cut = odd_tables(), at("2026-04-01 12:00:30")
+def in_two_waves(spark, inbox, store, rows):
+    cut = at("2026-04-01 12:00:30")
     for wave in (facts_where(rows, lambda _, loaded: loaded < cut), facts_where(rows, lambda _, loaded: loaded >= cut)):
         jobs.stream_marts(spark, deliver(inbox, **wave), store.root, fixed_time=RUN_TIME)
 
+
+def in_four_unordered_files(spark, inbox, store, rows):
+    for table in schemas.FACTS:
+        os.makedirs(folder := inbox / f"{table.name}.parquet")
+        for share in range(4):
+            pq.write_table(arrow_table(table, rows[table.name][share::4]), folder / f"{share}.parquet")
+    jobs.stream_marts(spark, inbox, store, files_per_batch=1, fixed_time=RUN_TIME)
+
+
+@pytest.mark.parametrize("stream", [in_two_waves, in_four_unordered_files])
+def test_all_marts_and_alerts_equal_their_batch_forms(spark, tmp_path, inbox, store, stream):
+    rows = odd_tables()
+    stream(spark, inbox, store, rows)
+
     oldest_open = {
         "date": lambda loaded: loaded.date() - timedelta(days=2),
         "month": lambda loaded: (loaded.date() - timedelta(days=32)).replace(day=1),
@@ -100,8 +129,8 @@ def test_a_day_accepts_rows_for_48_hours_and_its_state_is_dropped_later(inbox, s
         (date(2026, 3, 3), 1, 1),
         (date(2026, 3, 20), 2, 1),
     ]
-    # Only the last day and its one counterparty are left.
-    assert [state.numRowsTotal for state in query.lastProgress.stateOperators] == [1, 1]
+    # Only the last day and its one counterparty are left, beside one marker for each of the three dates.
+    assert [state.numRowsTotal for state in query.lastProgress.stateOperators] == [1 + 3, 1]
 
 
 def test_a_batch_that_is_repeated_after_a_crash_counts_once(inbox, store, take_up, crash_after):
@@ -123,13 +152,39 @@ def test_starting_a_stream_leaves_the_settings_of_the_session_alone(spark, inbox
     assert spark.conf.getAll == before
 
 
-def test_rows_far_out_of_load_order_are_not_dropped_silently(inbox, take_up):
-    for day in ("2026-03-20", "2026-03-21"):
-        deliver(inbox, service_events=[service_event(day)])
-        take_up(marts.stream_daily_service_usage, schemas.SERVICE_EVENTS)
-    deliver(inbox, service_events=[service_event("2026-03-01")])
-    with pytest.raises(RuntimeError, match="out of load order"):
-        take_up(marts.stream_daily_service_usage, schemas.SERVICE_EVENTS)
+@pytest.mark.parametrize("options", [{}, {"history": None}], ids=["recomputed", "all state kept"])
+def test_rows_far_out_of_load_order_are_counted(inbox, store, take_up, options):
+    for day in (1, 20, 21, 1):
+        refused = service_event(date(2026, 3, day), loaded_at="2026-04-01")
+        deliver(inbox, service_events=[service_event(date(2026, 3, day)), refused])
+        take_up(marts.stream_daily_service_usage, schemas.SERVICE_EVENTS, **options)
+    counts = values_of(store[tables.DAILY_SERVICE_USAGE].read(), "date", "event_count")
+    assert [(day.day, count) for day, count in counts] == [(1, 2), (20, 1), (21, 1)]
+
+
+def test_a_new_stream_refuses_a_filled_mart(spark, inbox, store):
+    TURNOVER.monthly.backfill(ParquetSources(spark, deliver(inbox, bank_transactions=[transaction(RUN_TIME)])), store)
+    with pytest.raises(RuntimeError, match="monthly_turnover has rows that no stream has counted"):
+        jobs.stream_marts(spark, inbox, store)
+    assert not spark.streams.active and store[tables.DAILY_TURNOVER].read().isEmpty()
+
+
+def test_only_changed_entities_are_scored_again_until_the_date_turns(spark, inbox, store):
+    def alerted(changed):
+        rescore(store[tables.DAILY_TURNOVER].read().where(changed))
+        return [(name, time.day) for name, time in values_of(alerts.read(), "entity_id", "detected_at")]
+
+    now, alerts = [RUN_TIME], store[tables.ANOMALY_ALERTS]
+    rescore = Rescoring(store, TURNOVER_RULES, lambda: now[0])
+    assert alerted("false") == []
+    amounts = zip(days_until("2026-04-02", 8), [8, 12, 8, 12, 8, 12, 50, 900], strict=True)
+    rows = [transaction(day, amount=amount, business_id=name) for day, amount in amounts for name in "ab"]
+    TURNOVER.daily.backfill(ParquetSources(spark, deliver(inbox, bank_transactions=rows)), store)
+
+    assert alerted("date = '2026-04-02'") == []
+    assert alerted("date = '2026-03-30' AND business_id = 'a'") == [("a", 2)]
+    now[0] += timedelta(days=1)
+    assert alerted("false") == [("a", 2), ("a", 3), ("b", 3)]
 
 
 def test_a_ticket_reaches_every_funnel_of_its_day_whichever_came_first(inbox, store, take_up):
@@ -184,11 +239,14 @@ def test_a_late_event_joins_two_bursts_across_a_month_even_after_a_crash(spark,
         ux_event(bridge, event_type="ui_error", loaded_at=bridge + timedelta(hours=48, seconds=-1)),
         ux_event(bridge, loaded_at=bridge + timedelta(hours=48)),
     ]
-    with crash_after(store[tables.OPEN_FRICTION_RUNS], "replace"):
+    with crash_after(store[tables.FRICTION_RUNS], "append_unseen"):
         jobs.stream_bursts(spark, deliver(inbox, ux_events=late), store)
     jobs.stream_bursts(spark, deliver(inbox, ux_events=[ux_event("2026-03-10")]), store.root)
     assert values_of(bursts.read()) == [("c1", first, second, 11, 10, 1)]
-    assert values_of(store[tables.OPEN_FRICTION_RUNS].read(), "burst_start") == [(at("2026-03-10"),)]
+
+    # A file that was loaded long ago and turns up only now still counts.
+    jobs.stream_bursts(spark, deliver(inbox, ux_events=[ux_event(bridge), ux_event(bridge, client_id="c2")] * 4), store)
+    assert values_of(bursts.read()) == [("c1", first, second, 15, 14, 1), ("c2", bridge, bridge, 5, 5, 0)]
 
 
 def test_each_record_is_passed_on_once(spark, inbox, store, crash_after):
