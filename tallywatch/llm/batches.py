@@ -2,20 +2,18 @@
 
 import math
 import uuid
-import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
-from pathlib import Path
 from typing import NamedTuple
-from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext, SparkFiles
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
+from tallywatch.session import ship_library
+
 # Text that a task works on at a time. Its arrays take about twenty times as much memory.
 SLICE_BYTES = 1 << 20
 BLOCK_BYTES = 8 << 20
@@ -24,22 +22,13 @@ BLOCK_BYTES = 8 << 20
 ROW_BYTES = 64
 
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
-_PACKAGE = Path(__file__).resolve().parents[1]
-_supplied: WeakSet[SparkContext] = WeakSet()
 
 
 def prepare_workers(spark: SparkSession) -> None:
     """Send this library to the executors, and keep Arrow batches small unless the session chooses a size."""
+    ship_library(spark)
     if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
         spark.conf.set(_ARROW_BATCH_BYTES, BLOCK_BYTES)
-    if spark.sparkContext in _supplied:
-        return
-    archive = Path(SparkFiles.getRootDirectory()) / f"{_PACKAGE.name}-{uuid.uuid4().hex}.zip"
-    with zipfile.ZipFile(archive, "x") as package:
-        for source in _PACKAGE.rglob("*.py"):
-            package.writestr(source.relative_to(_PACKAGE.parent).as_posix(), source.read_bytes())
-    spark.sparkContext.addPyFile(str(archive))
-    _supplied.add(spark.sparkContext)
 
 
 def slices(values: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:

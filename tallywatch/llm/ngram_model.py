@@ -24,11 +24,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywatch.folders import Folders
+from tallywatch.folders import Folders, is_mounted
 from tallywatch.llm.batches import text_bytes
 from tallywatch.llm.ngram_trie import NO_WORD, build_trie, dequantised, quantised, walk_trie
 from tallywatch.llm.parcels import PARCELS, addressed, distinct_entries, opened, pack, sum_by
-from tallywatch.llm.shard_files import Lookup, is_mounted, map_with_lookups, read_arrays, write_arrays
+from tallywatch.llm.shard_files import Lookup, map_with_lookups, read_arrays, write_arrays
 from tallywatch.llm.words import Words, mix, offsets_of
 from tallywatch.scratch import scratch_folder
 

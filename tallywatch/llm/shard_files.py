@@ -1,6 +1,5 @@
 """Lookup tables that are too large to broadcast, kept as one Arrow file per shard in a shared folder."""
 
-import re
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial
@@ -8,24 +7,19 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallywatch.folders import arrow_location, is_mounted
 from tallywatch.llm.batches import BLOCK_BYTES, block_documents, in_blocks, prepare_workers, sliced
 from tallywatch.llm.parcels import PARCELS, addressed, by_shard, opened, per_sender, replies_to, unpack
 
 _LARGE_PARCEL_BYTES = 4096
 
 
-def is_mounted(folder: str) -> bool:
-    """Whether the folder's files can be mapped into memory, as opposed to fetched from a remote store."""
-    return folder.startswith(("/", "file:"))
-
-
 def write_arrays(file: str, arrays: Mapping[str, np.ndarray]) -> int:
     """Write named arrays, and return the file's size. It appears whole, even if two attempts of a task write it."""
-    files, path = _located(file)
+    files, path = arrow_location(file)
     lists = {name: pa.LargeListArray.from_arrays([0, len(array)], array) for name, array in arrays.items()}
     row, attempt = pa.record_batch(lists), f"{path}.{uuid.uuid4().hex}"
     with files.open_output_stream(attempt) as stream, pa.ipc.new_file(stream, row.schema) as writer:
@@ -36,18 +30,12 @@ def write_arrays(file: str, arrays: Mapping[str, np.ndarray]) -> int:
 
 def read_arrays(file: str) -> dict[str, np.ndarray]:
     """The arrays of a file. In a mounted folder they are mapped, so only the pages that are used get read."""
-    files, path = _located(file)
+    files, path = arrow_location(file)
     with pa.memory_map(path) if is_mounted(file) else files.open_input_file(path) as source:
         row = pa.ipc.open_file(source).get_batch(0)
     return {name: row[name].values.to_numpy() for name in row.schema.names}
 
 
-def _located(file: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    if is_mounted(file):
-        return pyarrow.fs.LocalFileSystem(), re.sub("^file:/+", "/", file)
-    return pyarrow.fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", file))
-
-
 class Lookup(NamedTuple):
     """One round of questions that a batch of documents puts to the shards.
 
