@@ -21,6 +21,9 @@ BLOCK_BYTES = 8 << 20
 # What a row weighs besides its text, so that many empty texts do not make a slice or block of any size.
 ROW_BYTES = 64
 
+# Each block or shard is a task of its own up to this many. Beyond that, tasks work off several in turn.
+MAX_TASKS = 100_000
+
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
@@ -82,6 +85,11 @@ def text_bytes(docs: DataFrame) -> int:
     return docs.agg(F.sum(weight)).first()[0] or 0
 
 
+def dealt_by(rows: DataFrame, number: str, count: int) -> DataFrame:
+    """Partition rows by a number from 0 up to ``count``. Hashing it would give some tasks several times their share."""
+    return rows.repartitionById(min(count, MAX_TASKS), number)
+
+
 class Blocks(NamedTuple):
     """Documents grouped by ``block``, and the number of blocks."""
 
@@ -102,7 +110,8 @@ def in_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> Blocks:
         F.xxhash64(F.col("document").cast("string"))
     )
     placed = ordered.withColumn("position", F.monotonically_increasing_id())
-    return Blocks(placed.withColumn("block", F.pmod(F.xxhash64("position"), F.lit(count))).groupBy("block"), count)
+    placed = placed.withColumn("block", F.pmod(F.xxhash64("position"), F.lit(count)).cast("int"))
+    return Blocks(dealt_by(placed, "block", count).groupBy("block"), count)
 
 
 def block_documents(block: pa.Table) -> pa.RecordBatch:

@@ -25,9 +25,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywatch.folders import Folders, is_mounted
-from tallywatch.llm.batches import text_bytes
+from tallywatch.llm.batches import dealt_by, text_bytes
 from tallywatch.llm.ngram_trie import NO_WORD, build_trie, dequantised, quantised, walk_trie
-from tallywatch.llm.parcels import PARCELS, addressed, distinct_entries, opened, pack, sum_by
+from tallywatch.llm.parcels import PARCELS, Post, distinct_entries, for_each_destination, pack, sum_by
 from tallywatch.llm.shard_files import Lookup, map_with_lookups, read_arrays, write_arrays
 from tallywatch.llm.words import Words, mix, offsets_of
 from tallywatch.scratch import scratch_folder
@@ -104,14 +104,16 @@ def fit_ngram_model(
         raise FileExistsError(f"{model.folder} is not empty.")
     folders.make(model.folder)
 
-    word_counts = map_with_lookups(docs, _Tokens, [], partial(_count_words, model), PARCELS, in_place=True)
-    model = _with_shards_written(model, word_counts, np.empty((2, 0), np.uint64), partial(_write_words, model))
+    to_shards, to_buckets = Post(shards), Post(shards * _BUCKETS_PER_SHARD)
+    words = map_with_lookups(docs, _Tokens, [], partial(_count_words, to_shards), PARCELS, in_place=True)
+    nothing = np.empty((2, 0), np.uint64)
+    model = _with_shards_written(model, to_shards.relayed(words), nothing, partial(_write_words, model))
 
-    count = partial(_count_ngrams, model, min_count)
-    block_counts = map_with_lookups(docs, _Tokens, [_word_lookup(model)], count, PARCELS, model.fits(max_mapped_bytes))
-    kept = block_counts.groupBy("shard").applyInArrow(lambda some: _add_up_and_prune(model, min_count, some), PARCELS)
+    count = partial(_count_ngrams, to_buckets, order, min_count)
+    ngrams = map_with_lookups(docs, _Tokens, [_word_lookup(model)], count, PARCELS, model.fits(max_mapped_bytes))
+    kept = to_buckets.process(ngrams, partial(_add_up_and_prune, to_shards, order, min_count))
     nothing = np.empty((order + 3, 0), np.int64)
-    model = _with_shards_written(model, kept, nothing, partial(_write_trie, model, discount, bits))
+    model = _with_shards_written(model, to_shards.relayed(kept), nothing, partial(_write_trie, model, discount, bits))
     folders.write_text(f"{model.folder}/{_HEADER}", json.dumps(asdict(model)))
     return model
 
@@ -169,25 +171,24 @@ def _spread(rows: np.ndarray, count: int) -> np.ndarray:
 
 def _with_shards_written(model: NgramModel, contents: DataFrame, nothing: np.ndarray, write: Callable) -> NgramModel:
     """Have each shard write its file, even if it is sent nothing, and add what they report to the model."""
-    empty = contents.sparkSession.range(model.shards).select("id", F.lit(0), F.lit(pack(nothing)))
-    reports = contents.union(empty).groupBy("shard").applyInArrow(lambda received: write(received), _SHARD_REPORT)
+    empty = contents.sparkSession.range(model.shards).select(F.col("id").cast("int"), F.lit(pack(nothing)))
+    reports = for_each_destination(dealt_by(contents.union(empty), "number", model.shards), write, _SHARD_REPORT)
     totals = reports.agg(*(F.sum(name).alias(name) for name in reports.columns)).first().asDict()
     return replace(model, **{name: getattr(model, name) + total for name, total in totals.items()})
 
 
-def _count_words(model: NgramModel, tokens: _Tokens) -> pa.Table:
+def _count_words(post: Post, tokens: _Tokens) -> pa.Table:
     counts = np.bincount(np.delete(tokens.words, tokens.offsets[:-1]))
     entries = np.stack([tokens.hashes, counts.astype(np.uint64)])
-    return addressed(entries, _spread(entries[:1], model.shards))
+    return post.send(entries, _spread(entries[:1], post.destinations))
 
 
-def _write_words(model: NgramModel, received: pa.Table) -> pa.Table:
-    all_hashes, block_counts = np.concatenate(opened(received), axis=1)
-    hashes, groups = np.unique_inverse(all_hashes)
-    counts = sum_by(groups, block_counts, len(hashes))
+def _write_words(model: NgramModel, shard: int, entries: np.ndarray) -> pa.Table:
+    hashes, groups = np.unique_inverse(entries[0])
+    counts = sum_by(groups, entries[1], len(hashes))
     ranks = np.argsort(np.argsort(-counts, kind="stable")).astype(np.uint32)
     arrays = {"hashes": hashes, "counts": counts.astype(np.min_scalar_type(counts.max(initial=0))), "ranks": ranks}
-    size = write_arrays(model.file("words", received["shard"][0].as_py()), arrays)
+    size = write_arrays(model.file("words", shard), arrays)
     return pa.table({"tokens": [int(counts.sum())], "words": [len(hashes)], "size": [size]})
 
 
@@ -216,46 +217,44 @@ def _word_lookup(model: NgramModel, with_backoffs: bool = False) -> Lookup:
     return Lookup(ask, answer, learn)
 
 
-def _count_ngrams(model: NgramModel, min_count: int, tokens: _Tokens) -> pa.Table:
+def _count_ngrams(post: Post, order: int, min_count: int, tokens: _Tokens) -> pa.Table:
     """Each distinct n-gram's ids, its count in the batch, and the corpus count of its first word.
 
     An n-gram is no more frequent than its words, so those with a word below the minimum need no counting.
     """
-    paths = tokens.paths(np.where(tokens.counts >= min_count, tokens.ids, NO_WORD), model.order)
+    paths = tokens.paths(np.where(tokens.counts >= min_count, tokens.ids, NO_WORD), order)
     tables = []
-    for length in range(2, model.order + 1):
+    for length in range(2, order + 1):
         whole = np.flatnonzero(paths[length - 1])
         examples, groups = distinct_entries(row[whole] for row in paths[:length])
-        entries = np.zeros((model.order + 2, len(examples)), np.int64)
+        entries = np.zeros((order + 2, len(examples)), np.int64)
         entries[:length] = paths[:length].take(whole[examples], axis=1)
         entries[-2], entries[-1] = np.bincount(groups), tokens.counts[tokens.words[whole[examples]]]
-        tables.append(addressed(entries, _spread(entries[:length], model.shards * _BUCKETS_PER_SHARD)))
+        tables.append(post.send(entries, _spread(entries[:length], post.destinations)))
     return pa.concat_tables(tables)
 
 
-def _add_up_and_prune(model: NgramModel, min_count: int, received: pa.Table) -> pa.Table:
+def _add_up_and_prune(post: Post, order: int, min_count: int, _: int, entries: np.ndarray) -> pa.Table:
     """The n-grams that stay, for their tries, with a last row that says how many n-grams an entry stands for.
 
     The bigrams of one word lie in many tries. So they are also summed up for the word's own shard, which
     finds its backoff weight from these entries of one word.
     """
-    entries = np.concatenate(opened(received), axis=1)
-    examples, groups = distinct_entries(entries[: model.order])
+    examples, groups = distinct_entries(entries[:order])
     counts = sum_by(groups, entries[-2], len(examples))
     staying = np.flatnonzero(counts >= min_count)
     ngrams = np.vstack([entries.take(examples[staying], axis=1), np.ones(len(staying), np.int64)])
     ngrams[-3] = counts[staying]
 
-    bigrams = ngrams[:, ~ngrams[2 : model.order].any(axis=0)]
+    bigrams = ngrams[:, ~ngrams[2:order].any(axis=0)]
     examples, groups = distinct_entries(bigrams[:1])
     sums = bigrams[:, examples]
     sums[1], sums[-3], sums[-1] = NO_WORD, sum_by(groups, bigrams[-3], len(examples)), np.bincount(groups)
-    to_tries = addressed(ngrams, _spread(ngrams[:2], model.shards))
-    return pa.concat_tables([to_tries, addressed(sums, (sums[0] - 1) % model.shards)])
+    to_tries = post.send(ngrams, _spread(ngrams[:2], post.destinations))
+    return pa.concat_tables([to_tries, post.send(sums, (sums[0] - 1) % post.destinations)])
 
 
-def _write_trie(model: NgramModel, discount: float, bits: int, received: pa.Table) -> pa.Table:
-    shard, entries = received["shard"][0].as_py(), np.concatenate(opened(received), axis=1)
+def _write_trie(model: NgramModel, discount: float, bits: int, shard: int, entries: np.ndarray) -> pa.Table:
     sums, ngrams = entries[:, entries[1] == NO_WORD], entries[:, entries[1] != NO_WORD]
     trie = build_trie(ngrams[: model.order], ngrams[-3], ngrams[-2], discount, bits)
 

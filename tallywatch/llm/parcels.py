@@ -1,22 +1,93 @@
 """Shuffling many small numbers cheaply.
 
-A Spark row costs some forty bytes, which is too much for one hash or n-gram. So a block of documents sends
-each shard a single row, a parcel, whose payload is a compressed matrix with one column per entry.
+A Spark row costs some forty bytes, which is too much for one hash or n-gram. So entries travel in parcels:
+rows whose payload is a compressed matrix with one column per entry.
 """
 
+import math
 import struct
-from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 
-PARCELS = "shard long, block long, payload binary"
+from tallywatch.llm.batches import dealt_by
 
-_ARROW_SCHEMA = pa.schema({"shard": pa.int64(), "block": pa.int64(), "payload": pa.binary()})
+PARCELS = "number int, payload binary"
+
+# The most parcels that entries are split into at once.
+FAN_OUT = 256
+
+_ARROW_SCHEMA = pa.schema({"number": pa.int32(), "payload": pa.binary()})
 _HEADER = struct.Struct("<ccHQ")
 
 
+class Post:
+    """Takes entries to one of so many numbered destinations, such as shards or blocks.
+
+    The destinations grow with the corpus, and a parcel for each would end up nearly empty. So beyond
+    ``FAN_OUT`` of them, a parcel is for a whole range and goes to a relay in it, which merges what it gets
+    and splits that again. Parcels so stay full at any size, for one more shuffle per factor of ``FAN_OUT``.
+    """
+
+    def __init__(self, destinations: int) -> None:
+        self.destinations = destinations
+        hops = next(hops for hops in count(1) if FAN_OUT**hops >= destinations)
+        self._spans = [math.ceil(destinations ** (1 / hops)) ** later for later in reversed(range(hops))]
+
+    def send(self, entries: np.ndarray, destinations: np.ndarray) -> pa.Table:
+        """Parcels that take each column of a matrix to its destination. Call it in a task."""
+        return _parcels(entries, destinations, self._spans[0])
+
+    def relayed(self, parcels: DataFrame) -> DataFrame:
+        """The parcels after all relays, each with the ``number`` of its one destination."""
+        for span in self._spans[1:]:
+            by_relay = dealt_by(parcels, "number", self.destinations).sortWithinPartitions("number")
+            parcels = by_relay.mapInArrow(partial(_relay, span), PARCELS)
+        return parcels
+
+    def delivered(self, parcels: DataFrame) -> DataFrame:
+        """The relayed parcels, in the partitions of their destinations."""
+        return dealt_by(self.relayed(parcels), "number", self.destinations)
+
+    def process(self, parcels: DataFrame, handle: Callable[[int, np.ndarray], pa.Table]) -> DataFrame:
+        """The parcels that ``handle`` sends on, when given each destination's number and all its entries."""
+        return for_each_destination(self.delivered(parcels), handle, PARCELS)
+
+
+def for_each_destination(delivered: DataFrame, handle: Callable[[int, np.ndarray], pa.Table], schema: str) -> DataFrame:
+    """Call ``handle`` with the number and the entries of each destination that has parcels."""
+    return delivered.groupBy("number").applyInArrow(lambda key, own: handle(key[0].as_py(), opened(own)), schema)
+
+
+def opened(parcels: pa.Table | pa.RecordBatch) -> np.ndarray:
+    """The entries of one or more parcels, in no particular order."""
+    return np.concatenate([unpack(payload.as_py()) for payload in parcels["payload"]], axis=1)
+
+
+def _parcels(entries: np.ndarray, destinations: np.ndarray, span: int) -> pa.Table:
+    # The relay depends on the sender's partition alone, so a task that is run again chooses the same one.
+    relay = TaskContext.get().partitionId() % span
+    if span > 1:
+        entries = np.vstack([entries, destinations.astype(entries.dtype)])
+    rows = [
+        {"number": number * span + relay, "payload": pack(entries.take(own, axis=1))}
+        for number, own in by_number(destinations // span)
+    ]
+    return pa.Table.from_pylist(rows, _ARROW_SCHEMA)
+
+
+def _relay(span: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for _, own in by_number(batch["number"].to_numpy()):
+            entries = opened(batch.take(own))
+            yield from _parcels(entries[:-1], entries[-1].astype(np.int64), span).to_batches()
+
+
 def pack(matrix: np.ndarray) -> bytes:
     """Compress a matrix of floats or of non-negative integers. It shrinks most if the first row is sorted."""
     stored = matrix
@@ -41,38 +112,11 @@ def unpack(payload: bytes) -> np.ndarray:
     return stored.astype(own_type, copy=False)
 
 
-def by_shard(shards: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each shard that occurs, in ascending order, with the ascending numbers of its entries."""
-    order = np.argsort(shards.astype(np.min_scalar_type(int(shards.max(initial=0)))), kind="stable")
-    for start, end in pairwise([*np.flatnonzero(run_starts(shards[order])).tolist(), len(order)]):
-        yield int(shards[order[start]]), order[start:end]
-
-
-def parcels(rows: Iterable[tuple[int, int, np.ndarray]]) -> pa.Table:
-    """A table of parcels from shards, blocks and matrices."""
-    packed = [{"shard": shard, "block": block, "payload": pack(matrix)} for shard, block, matrix in rows]
-    return pa.Table.from_pylist(packed, _ARROW_SCHEMA)
-
-
-def addressed(matrix: np.ndarray, shards: np.ndarray, block: int = 0) -> pa.Table:
-    """Parcels that take each column of the matrix to its shard."""
-    return parcels((shard, block, matrix.take(entries, axis=1)) for shard, entries in by_shard(shards))
-
-
-def opened(received: pa.Table | pa.RecordBatch) -> list[np.ndarray]:
-    """The matrices in some parcels."""
-    return [unpack(payload.as_py()) for payload in received["payload"]]
-
-
-def per_sender(values: np.ndarray, matrices: list[np.ndarray]) -> list[np.ndarray]:
-    """Split what was computed for the entries of all opened parcels into one part per parcel."""
-    return np.split(values, np.cumsum([matrix.shape[1] for matrix in matrices])[:-1], axis=-1)
-
-
-def replies_to(received: pa.Table | pa.RecordBatch, answers: Iterable[np.ndarray]) -> pa.Table:
-    """Parcels that take one answer back to the block of each received parcel."""
-    shards, blocks = received["shard"].to_pylist(), received["block"].to_pylist()
-    return parcels(zip(shards, blocks, map(np.atleast_2d, answers), strict=True))
+def by_number(numbers: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each number that occurs, in ascending order, with the ascending places where it does."""
+    order = np.argsort(numbers.astype(np.min_scalar_type(int(numbers.max(initial=0)))), kind="stable")
+    for start, end in pairwise([*np.flatnonzero(run_starts(numbers[order])).tolist(), len(order)]):
+        yield int(numbers[order[start]]), order[start:end]
 
 
 def run_starts(*rows: np.ndarray) -> np.ndarray:

@@ -7,14 +7,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.folders import arrow_location, is_mounted
-from tallywatch.llm.batches import BLOCK_BYTES, block_documents, in_blocks, prepare_workers, sliced
-from tallywatch.llm.parcels import PARCELS, addressed, by_shard, opened, per_sender, replies_to, unpack
-
-_LARGE_PARCEL_BYTES = 4096
+from tallywatch.llm.batches import BLOCK_BYTES, block_documents, dealt_by, in_blocks, prepare_workers, sliced
+from tallywatch.llm.parcels import PARCELS, Post, by_number, opened
+from tallywatch.llm.words import mix
 
 
 def write_arrays(file: str, arrays: Mapping[str, np.ndarray]) -> int:
@@ -36,22 +36,32 @@ def read_arrays(file: str) -> dict[str, np.ndarray]:
     return {name: row[name].values.to_numpy() for name in row.schema.names}
 
 
-class Lookup(NamedTuple):
+class Lookup[State](NamedTuple):
     """One round of questions that a batch of documents puts to the shards.
 
     ``ask`` takes the batch's state, and gives a matrix of questions with the shard of each. ``answer`` takes
-    a shard and its questions, and gives a matrix of answers. ``learn`` stores all answers in the state.
+    a shard and its questions, and gives a matrix of floats. ``learn`` stores all answers in the state.
     """
 
-    ask: Callable[[object], tuple[np.ndarray, np.ndarray]]
+    ask: Callable[[State], tuple[np.ndarray, np.ndarray]]
     answer: Callable[[int, np.ndarray], np.ndarray]
-    learn: Callable[[object, np.ndarray], None]
+    learn: Callable[[State, np.ndarray], None]
+
+    def answers(self, questions: np.ndarray, shards: np.ndarray) -> np.ndarray:
+        """The answers to one or more questions, from one shard after the other."""
+        answers = None
+        for shard, own in by_number(shards):
+            part = self.answer(shard, questions.take(own, axis=1))
+            if answers is None:
+                answers = np.empty((len(part), len(shards)), part.dtype)
+            answers[:, own] = part
+        return answers
 
 
 def map_with_lookups[State](
     docs: DataFrame,
     begin: Callable[[pa.RecordBatch], State],
-    lookups: Sequence[Lookup],
+    lookups: Sequence[Lookup[State]],
     finish: Callable[[State], pa.Table],
     schema: str,
     in_place: bool,
@@ -60,60 +70,50 @@ def map_with_lookups[State](
 
     With ``in_place`` each task opens the shards itself, and nothing is shuffled; the caller must have
     checked that all shards together are small enough for that. Otherwise the questions travel to their
-    shards and the answers back, so a task opens one shard at a time, however many there are.
+    shards and the answers back, so a task opens only a few shards, however many there are.
     """
 
-    def informed(batch: pa.RecordBatch, rounds: int, answer: Callable[[int, int, np.ndarray], np.ndarray]) -> State:
-        state = begin(batch)
-        for number, lookup in enumerate(lookups[:rounds]):
-            lookup.learn(state, _answers(*lookup.ask(state), partial(answer, number)))
-        return state
-
-    def from_files(number: int, shard: int, questions: np.ndarray) -> np.ndarray:
-        return lookups[number].answer(shard, questions)
-
     def run_in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches, BLOCK_BYTES // 2):
-            yield from finish(informed(batch, len(lookups), from_files)).to_batches()
-
-    def from_replies(rounds: int, block: pa.Table, replies: pa.Table) -> State:
-        payloads = {(reply["round"], reply["shard"]): reply["payload"] for reply in replies.to_pylist()}
-        return informed(block_documents(block), rounds, lambda number, shard, _: unpack(payloads[number, shard]))
+        for state in map(begin, sliced(batches, BLOCK_BYTES // 2)):
+            for lookup in lookups:
+                lookup.learn(state, lookup.answers(*lookup.ask(state)))
+            yield from finish(state).to_batches()
 
-    def send(number: int, block: pa.Table, replies: pa.Table) -> pa.Table:
-        return addressed(*lookups[number].ask(from_replies(number, block, replies)), block["block"][0].as_py())
+    def informed(rounds: int, block: pa.Table, replies: pa.Table) -> State:
+        state = begin(block_documents(block))
+        for number, lookup in enumerate(lookups[:rounds]):
+            lookup.ask(state)
+            answers = opened(replies.filter(pc.field("round") == number))
+            lookup.learn(state, answers[1:].take(np.argsort(answers[0]), axis=1))
+        return state
 
-    def reply(number: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for shard, rows in by_shard(batch["shard"].to_numpy()):
-                received = batch.take(rows)
-                questions = opened(received)
-                answers = from_files(number, shard, np.concatenate(questions, axis=1))
-                yield from replies_to(received, per_sender(answers, questions)).to_batches()
+    def ask(number: int, block: pa.Table, replies: pa.Table) -> pa.Table:
+        return _sent(post, block["block"][0].as_py(), *lookups[number].ask(informed(number, block, replies)))
 
     def conclude(block: pa.Table, replies: pa.Table) -> pa.Table:
-        return finish(from_replies(len(lookups), block, replies))
+        return finish(informed(len(lookups), block, replies))
 
     prepare_workers(docs.sparkSession)
     if in_place:
         return docs.mapInArrow(run_in_place, schema)
-    blocks = in_blocks(docs).grouped
-    replies = docs.sparkSession.createDataFrame([], f"{PARCELS}, round int")
-    for number in range(len(lookups)):
-        questions = blocks.cogroup(replies.groupBy("block")).applyInArrow(partial(send, number), PARCELS)
-        # Any task can open any shard, so a shard that is asked much is served by many.
-        crowd = F.when(F.octet_length("payload") > _LARGE_PARCEL_BYTES, F.col("block"))
-        dealt = questions.repartition("shard", crowd).sortWithinPartitions("shard")
-        answered = dealt.mapInArrow(partial(reply, number), PARCELS)
-        replies = replies.unionByName(answered.withColumn("round", F.lit(number)))
-    return blocks.cogroup(replies.groupBy("block")).applyInArrow(conclude, schema)
-
-
-def _answers(questions: np.ndarray, shards: np.ndarray, answer: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray:
-    answers = None
-    for shard, entries in by_shard(shards):
-        part = answer(shard, questions.take(entries, axis=1))
-        if answers is None:
-            answers = np.empty((len(part), len(shards)), part.dtype)
-        answers[:, entries] = part
-    return answers
+    blocks, count = in_blocks(docs)
+    post, replies = Post(count), docs.sparkSession.createDataFrame([], f"{PARCELS}, round int")
+    for number, lookup in enumerate(lookups):
+        so_far = blocks.cogroup(dealt_by(replies, "number", count).groupBy("number"))
+        answers = post.process(so_far.applyInArrow(partial(ask, number), PARCELS), partial(_served, post, lookup))
+        replies = replies.union(post.delivered(answers).withColumn("round", F.lit(number)))
+    return blocks.cogroup(dealt_by(replies, "number", count).groupBy("number")).applyInArrow(conclude, schema)
+
+
+def _sent(post: Post, block: int, questions: np.ndarray, shards: np.ndarray) -> pa.Table:
+    """Any task can open any shard. So a shard has as large a share of the servers as it has of the questions."""
+    _, groups, asked = np.unique(shards, return_inverse=True, return_counts=True)
+    turns = block % np.ceil(asked * post.destinations / len(shards)).astype(np.uint64)
+    entries = np.empty((len(questions) + 3, len(shards)), questions.dtype)
+    entries[:-3], entries[-3], entries[-2], entries[-1] = questions, shards, block, np.arange(len(shards))
+    return post.send(entries, (mix(shards.astype(np.uint64)) + turns[groups]) % np.uint64(post.destinations))
+
+
+def _served(post: Post, lookup: Lookup, _: int, entries: np.ndarray) -> pa.Table:
+    shards, blocks, places = entries[-3:]
+    return post.send(np.vstack([places, lookup.answers(entries[:-3], shards)], dtype=np.float64), blocks)

@@ -16,14 +16,17 @@ The sketch must grow with the corpus, so it is cut into shards by hash and never
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallywatch.llm.batches import BLOCK_BYTES, block_documents, in_blocks, record
-from tallywatch.llm.parcels import PARCELS, addressed, distinct_entries, opened, parcels, per_sender, replies_to, sum_by
+from tallywatch.llm.batches import BLOCK_BYTES, block_documents, dealt_by, in_blocks, record
+from tallywatch.llm.parcels import PARCELS, Post, distinct_entries, opened, sum_by
 from tallywatch.llm.words import WHITE_SPACE, Words, count_between, covered, mix, window_firsts, window_hashes
+from tallywatch.operators.frames import stack
 
 WINDOW_WORDS = 35
 
@@ -52,28 +55,31 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, block_
         raise ValueError("A window needs at least one word.")
     added = StructType.fromDDL(_ADDED)
     docs = docs.drop(*added.names)
-    blocks, shards = in_blocks(docs, block_bytes)
-
-    sketches = blocks.applyInArrow(lambda block: _sketch_block(window, shards, block), PARCELS)
-    estimates = sketches.groupBy("shard").applyInArrow(_merge_and_estimate, PARCELS)
-    digests = blocks.cogroup(estimates.groupBy("block")).applyInArrow(partial(_digest_block, window, shards), PARCELS)
-    verdicts = digests.groupBy("shard").applyInArrow(_find_false_alarms, PARCELS)
+    blocks, count = in_blocks(docs, block_bytes)
+    # There are as many shards as blocks, so one post serves both ways.
+    post = Post(count)
+
+    sketches = blocks.applyInArrow(lambda block: _sketch_block(window, post, block), PARCELS)
+    estimates = post.delivered(post.process(sketches, partial(_merge_and_estimate, post)))
+    digests = blocks.cogroup(estimates.groupBy("number")).applyInArrow(partial(_digest_block, window, post), PARCELS)
+    false_alarms = post.relayed(post.process(digests, partial(_find_false_alarms, post)))
+    replies = dealt_by(stack([estimates, false_alarms.withColumn("exact", F.lit(True))]), "number", count)
     schema = StructType([*docs.schema, *added])
-    return blocks.cogroup(verdicts.groupBy("block")).applyInArrow(partial(_cut_block, window), schema)
+    return blocks.cogroup(replies.groupBy("number")).applyInArrow(partial(_cut_block, window, post), schema)
 
 
-def _window_keys(words: Words, window: int, shards: int) -> tuple[np.ndarray, np.ndarray]:
+def _window_keys(words: Words, window: int, post: Post) -> tuple[np.ndarray, np.ndarray]:
     """Each window's first word, and its shard above 32 bits that choose its counters there."""
     firsts = window_firsts(words.offsets, window)
-    return firsts, window_hashes(words.hashes(), window)[firsts] % np.uint64(shards << 32)
+    return firsts, window_hashes(words.hashes(), window)[firsts] % np.uint64(post.destinations << 32)
 
 
-def _sketch_block(window: int, shards: int, block: pa.Table) -> pa.Table:
+def _sketch_block(window: int, post: Post, block: pa.Table) -> pa.Table:
     """A block's sketch in sparse form: its keys, and their counts up to two. So a hot window is one entry."""
-    _, keys = _window_keys(Words(block_documents(block)["text"]), window, shards)
-    keys, counts = np.unique_counts(keys)
-    sketch = np.stack([keys.astype(np.uint32), np.minimum(counts, 2).astype(np.uint32)])
-    return addressed(sketch, keys >> 32, block["block"][0].as_py())
+    keys, counts = np.unique_counts(_window_keys(Words(block_documents(block)["text"]), window, post)[1])
+    sketch = np.empty((3, len(keys)), np.uint32)
+    sketch[0], sketch[1], sketch[2] = keys, np.minimum(counts, 2), block["block"][0].as_py()
+    return post.send(sketch, keys >> 32)
 
 
 def count_min_estimates(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -90,53 +96,48 @@ def count_min_estimates(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return estimates
 
 
-def _merge_and_estimate(shard: pa.Table) -> pa.Table:
-    sketches = opened(shard)
-    repeated = count_min_estimates(*np.concatenate(sketches, axis=1)) > 1
-    return replies_to(shard, per_sender(repeated.view(np.uint8), sketches))
+def _merge_and_estimate(post: Post, shard: int, sketches: np.ndarray) -> pa.Table:
+    keys, _, blocks = sketches[:, count_min_estimates(*sketches[:2]) > 1]
+    return post.send(keys[np.newaxis] | np.uint64(shard << 32), blocks)
 
 
-def _digest_block(window: int, shards: int, block: pa.Table, estimates: pa.Table) -> pa.Table:
-    """Each distinct window that is estimated repeated, and the list of them all for the block's last pass."""
+def _suspects(words: Words, window: int, post: Post, estimates: pa.Table) -> np.ndarray:
+    """The first words of the windows that are estimated repeated."""
     if not estimates.num_rows:
-        return parcels([])
-    number = block["block"][0].as_py()
-    words = Words(block_documents(block)["text"])
-    firsts, keys = _window_keys(words, window, shards)
-    repeated_keys = np.concatenate(opened(estimates.sort_by("shard")), axis=1)[0].view(np.bool_)
-    suspects = firsts[repeated_keys[np.unique_inverse(keys).inverse_indices]]
+        return np.empty(0, np.int64)
+    firsts, keys = _window_keys(words, window, post)
+    return firsts[pd.Index(opened(estimates)[0]).get_indexer(keys) >= 0]
 
+
+def _digest_block(window: int, post: Post, block: pa.Table, estimates: pa.Table) -> pa.Table:
+    """Each distinct suspect: where one occurrence starts, its count up to two, the block, and its digest."""
+    words = Words(block_documents(block)["text"])
+    suspects = _suspects(words, window, post, estimates)
     digests = np.fromiter(map(xxhash.xxh3_128_digest, words.phrases(suspects, suspects + window)), "V16")
     halves = digests.view(np.uint64).reshape(-1, 2).T
     examples, groups = distinct_entries(halves)
     examples.sort()
-    counts = np.minimum(np.bincount(groups), 2)[groups[examples]]
-    entries = np.vstack([suspects[examples].astype(np.uint64), counts.astype(np.uint64), halves[:, examples]])
-    to_itself = parcels([(-1 - number, number, suspects[np.newaxis])])
-    return pa.concat_tables([addressed(entries, entries[2] % np.uint64(shards), number), to_itself])
+    entries = np.empty((5, len(examples)), np.uint64)
+    entries[0], entries[1] = suspects[examples], np.minimum(np.bincount(groups), 2)[groups[examples]]
+    entries[2], entries[3:] = block["block"][0].as_py(), halves[:, examples]
+    return post.send(entries, entries[3] % np.uint64(post.destinations))
 
 
-def _find_false_alarms(shard: pa.Table) -> pa.Table:
-    if shard["shard"][0].as_py() < 0:
-        return shard
-    received = opened(shard)
-    _, counts, *halves = np.concatenate(received, axis=1)
+def _find_false_alarms(post: Post, _: int, entries: np.ndarray) -> pa.Table:
+    firsts, counts, blocks, *halves = entries
     examples, groups = distinct_entries(halves)
-    single = per_sender(sum_by(groups, counts, len(examples))[groups] == 1, received)
-    return replies_to(shard, [entries[0][alone] for entries, alone in zip(received, single, strict=True)])
+    single = sum_by(groups, counts, len(examples))[groups] == 1
+    return post.send(firsts[np.newaxis, single], blocks[single])
 
 
-def _cut_block(window: int, block: pa.Table, verdicts: pa.Table) -> pa.Table:
+def _cut_block(window: int, post: Post, block: pa.Table, replies: pa.Table) -> pa.Table:
     documents = pa.table(block_documents(block))
     texts = documents["text"].combine_chunks()
     words = Words(texts)
-    repeated = np.zeros(len(words), np.bool_)
-    if verdicts.num_rows:
-        suspects, *false_alarms = opened(verdicts.sort_by("shard"))
-        repeated[suspects[0]] = True
-        for cleared in false_alarms:
-            repeated[cleared[0]] = False
-    removed = covered(np.flatnonzero(repeated), window, len(words))
+    repeated = _suspects(words, window, post, replies.filter(replies["exact"].is_null()))
+    if (false_alarms := replies.filter(replies["exact"])).num_rows:
+        repeated = np.delete(repeated, np.searchsorted(repeated, opened(false_alarms)[0].astype(np.int64)))
+    removed = covered(repeated, window, len(words))
 
     firsts, ends = _spans(removed, words.offsets)
     owners = np.searchsorted(words.offsets, firsts, side="right") - 1

@@ -3,10 +3,12 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallywatch.llm import parcels
 from tests.llm.corpus import DOCUMENTS
 
 # Names that the operators use for their own columns, final or not.
@@ -31,6 +33,24 @@ def cluttered(table):
     return lambda *content: table(*content).withColumns(dict.fromkeys([*CLASHING, "odd.name"], F.lit("extra")))
 
 
+@pytest.fixture
+def relays(monkeypatch):
+    """Sends parcels through relays, as on a very large corpus."""
+    monkeypatch.setattr(parcels, "FAN_OUT", 6)
+
+
+@pytest.fixture(scope="session")
+def failing_once():
+    """Makes every task that computes a DataFrame die after its last row, on its first attempt."""
+
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    return lambda rows: rows.mapInArrow(die_once, rows.schema)
+
+
 @pytest.fixture(scope="session")
 def tokenizer_dir():
     return Path(os.environ["TOKENIZER_DIR"])

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
 from tallywatch.llm.batches import at_most, in_blocks, slices
-from tallywatch.llm.parcels import distinct_entries, pack, unpack
+from tallywatch.llm.parcels import PARCELS, Post, distinct_entries, pack, unpack
 from tallywatch.llm.words import Words
 from tests.comparing import values_of
 from tests.llm.corpus import words_of
@@ -50,6 +50,18 @@ def test_entries_are_grouped_in_lexicographic_order(matrix):
     assert [entries[example] for example in examples[groups]] == entries
 
 
+def test_relays_deliver_each_entry_once_in_few_parcels(spark, relays):
+    def send(batches):
+        for batch in batches:
+            ids = batch["id"].to_numpy()
+            yield from post.send(ids[np.newaxis], ids % 30).to_batches()
+
+    post = Post(30)
+    delivered = post.delivered(spark.range(0, 9000, 1, 30).mapInArrow(send, PARCELS)).collect()
+    entries = sorted((int(value), number) for number, payload in delivered for value in unpack(payload)[0])
+    assert entries == [(value, value % 30) for value in range(9000)] and len(delivered) <= 30 * 6
+
+
 def test_equal_rows_are_spread_over_the_blocks(table):
     blocks = in_blocks(table([(1, "same")] * 3000), block_bytes=10_000)
     sizes = Counter(dict(values_of(blocks.grouped.count())))

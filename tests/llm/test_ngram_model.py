@@ -82,7 +82,7 @@ def test_the_query_matches_dictionaries_and_beats_its_base_on_unseen_texts(spark
 
 
 @pytest.mark.parametrize("order, min_count, mapped_bytes", [(2, 1, 1 << 30), (4, 3, 1 << 30), (3, 2, 0)])
-def test_odd_rows_in_many_shards_match_dictionaries(cluttered, order, min_count, mapped_bytes):
+def test_odd_rows_in_many_shards_match_dictionaries(cluttered, relays, order, min_count, mapped_bytes):
     training, scored = ROWS[:60] + ODD_ROWS, ROWS[50:] + ODD_ROWS
     options = {"order": order, "min_count": min_count, "bits": 16, "max_mapped_bytes": mapped_bytes}
     model = fit_ngram_model(cluttered(training), shard_bytes=100_000, **options)

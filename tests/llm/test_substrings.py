@@ -1,6 +1,7 @@
 """Removal of repeated passages, against counting every window."""
 
 import hashlib
+import re
 from collections import Counter
 
 import numpy as np
@@ -32,7 +33,7 @@ def test_the_query_matches_counting_every_window(spark, sample):
 
 
 @pytest.mark.parametrize("window", [1, 3, 35])
-def test_odd_rows_in_many_blocks_match_counting_every_window(cluttered, window):
+def test_odd_rows_in_many_blocks_match_counting_every_window(cluttered, relays, window):
     rows = [*ODD_ROWS, *((seed, f"{prose(seed, 30)}\n{prose(seed % 7, 40)} {prose(-seed, 5)}") for seed in range(60))]
     result = rows_of(remove_repeated_passages(cluttered(rows), window, block_bytes=20_000))
     expected = zip((doc_id for doc_id, _ in rows), map(tuple, kept_words([text for _, text in rows], window)))
@@ -43,6 +44,14 @@ def test_odd_rows_in_many_blocks_match_counting_every_window(cluttered, window):
         assert row["block"] == row["odd.name"] == "extra"
 
 
+def test_failed_tasks_change_nothing_and_the_texts_are_shuffled_once(table, failing_once, capsys):
+    result = remove_repeated_passages(failing_once(table(ODD_ROWS)))
+    assert Counter(map(str, result.collect())) == Counter(map(str, remove_repeated_passages(table(ODD_ROWS)).collect()))
+    result.explain()
+    final_plan = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+    assert len(re.findall(r"- Exchange \S*block#", final_plan)) == 1
+
+
 def test_a_cut_keeps_the_layout_of_the_rest(table):
     rows = [(1, " a\nx y\tz  b \n"), (2, "x y z c\n\nx y z "), (3, "p q"), (4, "p q"), (5, "x y z"), (6, None)]
     result = remove_repeated_passages(table(rows), window=3)
