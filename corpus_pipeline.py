@@ -1,9 +1,14 @@
 """From raw documents to packed training sequences: clean, filter, deduplicate and pack.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the corpus's
-tables. All but the last return the columns that they were given.
+tables. All but the last return the columns that they were given, whatever their names and nulls. Every
+stage reads texts whole, and turns an empty table into an empty one.
+
+    spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <corpus folder> <new output folder>
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,32 +17,48 @@ from tallywatch.llm.queries import TOXIC_FROM, pieces_of, read_table, toxicity_m
 from tallywatch.llm.simhash import drop_near_duplicates
 from tallywatch.llm.substrings import remove_repeated_passages
 from tallywatch.llm.toxicity import score_toxicity
-from tallywatch.scratch import materialize
+from tallywatch.scratch import materialize, scratch_removed_after
+from tallywatch.session import build_session
 
 
 def clean_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that fail a quality rule, and the documents that are rejected."""
+    """Remove the lines that fail a quality rule, and the documents that are rejected.
+
+    Null and empty texts are among those. Repeated rows stay or go together.
+    """
     return _with_new_text(apply_quality_rules(_set_aside(docs)).where("kept"), "clean_text")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the documents that a model of the corpus's labelled documents finds toxic."""
+    """Remove the documents that a model of the corpus's labelled documents finds toxic.
+
+    A score exactly at the threshold is toxic. Null and empty texts stay, and repeated rows stay or go together.
+    """
     scored = score_toxicity(_set_aside(docs), toxicity_model(spark, sf_dir))
     return scored.where(F.col("score") < TOXIC_FROM).select("original.*")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of exact and near copies."""
+    """Keep the document with the least id of each group of exact and near copies.
+
+    One of several repeated rows stays, and one of all null and empty texts. Null ids come last.
+    """
     return drop_near_duplicates(docs)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the passages that still occur more than once. A document that loses all its words stays, empty."""
+    """Cut out the passages that still occur more than once.
+
+    No row goes: a document that loses all its words, as repeated rows do, stays empty. A null text stays null.
+    """
     return _with_new_text(remove_repeated_passages(_set_aside(docs, with_text=False)), "text")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place in a training sequence."""
+    """One row per piece of a document, with its token ids and its place in a training sequence.
+
+    A null or empty text is one piece with the end id alone. Rows with null or repeated ids are all packed.
+    """
     return pieces_of(docs)
 
 
@@ -58,6 +79,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    """Run the pipeline from the command line, and remove its intermediate results afterwards."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="a folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    folders, spark = parser.parse_args(), build_session()
+    with scratch_removed_after(spark):
+        run(spark, folders.corpus).write.parquet(folders.output)
+
+
 def _set_aside(docs: DataFrame, with_text: bool = True) -> DataFrame:
     """The text beside the ``original`` row, so that an operator's columns cannot replace any of the row's."""
     kept = F.struct("*") if with_text else F.struct("*").withField("text", F.lit(""))
@@ -71,3 +102,7 @@ def _with_new_text(rows: DataFrame, text: str) -> DataFrame:
     if "n_chars" in fields.names:
         changed = changed.withField("n_chars", F.length(text).cast(fields["n_chars"].dataType))
     return rows.select(changed.alias("changed")).select("changed.*")
+
+
+if __name__ == "__main__":
+    main()

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywatch.llm.batches import column_function, record, with_fields
+from tallywatch.llm.batches import column_function, dealt_by, record, with_fields
 from tallywatch.operators.frames import literal_rows, top_per_group
 from tallywatch.scratch import materialize
 
@@ -93,7 +93,7 @@ def fit_language_model(
     """
     spark = docs.sparkSession
     vectors = column_function(spark, _sparse_features, "places array<int>, amounts array<float>")
-    examples = with_fields(_drawn(docs, examples_per_side), vectors("text")).drop("text")
+    examples = with_fields(_drawn(docs, examples_per_side), vectors(F.make_valid_utf8("text"))).drop("text")
     examples = materialize(examples, "examples").rows
 
     family_of = {code: family for family, codes in families.items() for code in codes.split()}
@@ -123,7 +123,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
     returns = "family string, lang_pred string, score double"
     predict = column_function(docs.sparkSession, lambda texts: _predict(shared.value, texts), returns)
-    return with_fields(docs, predict("text"))
+    return with_fields(docs, predict(F.make_valid_utf8("text")))
 
 
 def _pairs(sides: list) -> int:
@@ -155,7 +155,7 @@ def _trained(examples: DataFrame, contests: list[tuple[list[str], list[str]]], p
     ]
     entrants = literal_rows(examples.sparkSession, entrants, "contest int, sign int, lang string, quota int")
     entered = examples.join(F.broadcast(entrants), "lang").where("position <= quota")
-    machines = entered.repartition(len(contests), "contest").groupBy("contest")
+    machines = dealt_by(entered, "contest", len(contests)).groupBy("contest")
     weights = machines.applyInArrow(_train_machine, "contest int, weights array<float>").toArrow()
     return np.stack(weights.sort_by("contest")["weights"].to_numpy())
 

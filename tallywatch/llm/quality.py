@@ -124,7 +124,8 @@ def apply_quality_rules(
         "clean_text string, failed_lines map<string, long>, word_chars long, lost_chars long, "
         "n_words long, n_symbols long, n_dup_lines long, n_repeat_words long"
     )
-    measured = with_fields(docs, column_function(docs.sparkSession, partial(_clean, dict(rules)), schema)("text"))
+    clean = column_function(docs.sparkSession, partial(_clean, dict(rules)), schema)
+    measured = with_fields(docs, clean(F.make_valid_utf8("text")))
     n_words = F.col("n_words")
     base_failed = (n_words < min_words) | (100 * F.col("n_repeat_words") > max_repeated_percent * n_words)
     intact = F.col("lost_chars") <= max_lost_share * F.col("word_chars")

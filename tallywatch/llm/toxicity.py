@@ -92,7 +92,7 @@ def fit_toxicity(
     prepare_workers(spark)
     usable = labels.select("doc_id", F.col("toxic").cast("int")).where("doc_id IS NOT NULL AND toxic IN (0, 1)")
     chosen = at_most(usable.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), max_examples)
-    labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    labelled = docs.select("doc_id", F.make_valid_utf8("text").alias("text")).join(F.broadcast(chosen), "doc_id")
     examples = materialize(labelled.groupBy("text").agg(F.max("toxic").alias("toxic")), "examples").rows
     model = ToxicityModel(spark.sparkContext.broadcast(_lexicon(examples, max_features)))
 
@@ -221,7 +221,7 @@ def _logit(share: np.ndarray | float) -> np.ndarray:
 def _scanned(docs: DataFrame, model: ToxicityModel, left_out: int | None = None) -> DataFrame:
     spark, lexicon = docs.sparkSession, model.lexicon
     scan = column_function(spark, lambda texts: _scan(texts, lexicon.value, left_out), _SCAN, BLOCK_BYTES // 2)
-    return with_fields(docs, scan("text"))
+    return with_fields(docs, scan(F.make_valid_utf8("text")))
 
 
 def _scan(texts: pa.Array, lexicon: Lexicon, left_out: int | None) -> pa.StructArray:
