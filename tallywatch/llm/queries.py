@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywatch.llm.batches import column_function
+from tallywatch.llm.batches import column_function, record, with_fields
 from tallywatch.llm.bpe import BytePairCodec
 from tallywatch.llm.language import fit_language_model, identify_language
 from tallywatch.llm.main_text import extract_main_text
@@ -100,13 +100,20 @@ def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, and the SHA-256 of its ids and of the text that they decode to."""
     codec = _codec(spark, tokenizer_dir, ROUND_TRIP_VOCABULARY)
-    encoded = read_table(spark, folder, "documents").select("doc_id", codec.encode("text").alias("ids"))
-    return encoded.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        column_function(spark, partial(_digests, _sha256), "string")("ids").alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
-    )
+    vocabulary = codec.vocabulary
+
+    def summary(ids: pa.ListArray) -> pa.StructArray:
+        decoded = vocabulary.value.decode(ids).cast(pa.binary()).to_pylist()
+        return record(
+            n_tokens=ids.value_lengths().cast(pa.int64()),
+            ids_sha256=_digests(_sha256, ids),
+            decoded_sha256=pa.array(map(_sha256, decoded)),
+        )
+
+    # Spark runs nested functions in one worker, so the ids are digested where they are made.
+    summarise = column_function(spark, summary, "n_tokens long, ids_sha256 string, decoded_sha256 string")
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return with_fields(docs, summarise(codec.encode("text"))).drop("text")
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
