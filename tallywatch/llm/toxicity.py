@@ -34,13 +34,17 @@ from tallywatch.scratch import materialize
 MAX_EXAMPLES = 100_000
 MAX_FEATURES = 1_000_000
 
-# The prefixes of a token, in bytes, and how many examples the prior that each hands on is worth.
+# The prefixes of a token, in bytes, and how many uses the prior that each hands on is worth.
 PREFIX_BYTES = (3, 4, 5, 6, 7, 8)
 PRIOR_WEIGHT = 5.0
 
-# Odds are taken this many standard errors below their estimate. Among a million features, many would look
-# toxic by chance at two or three.
-CAUTION = 4.0
+# An example uses a prefix once for each different token that has it, but at most this often.
+MOST_USES_PER_EXAMPLE = 4
+
+# Odds are taken this many standard errors below their estimate, and count only from these log-odds on.
+# Weaker ones are mostly chance, or say that a topic or language has a few more toxic examples.
+CAUTION = 3.0
+LEAST_LOG_ODDS = 0.5
 
 # What each token costs a segment. It ends a passage once toxic tokens are a hundred or so apart.
 TOKEN_COST = 0.03
@@ -48,14 +52,17 @@ TOKEN_COST = 0.03
 # A passage is significant if a clean text of the same length holds fewer than this many as good.
 SIGNIFICANCE = 0.05
 
-_MIN_EXAMPLES_PER_FEATURE = 2
+# Added to a text's length, as the extreme-value law overrates any find in a few words.
+_LENGTH_MARGIN = 100
+
+_MIN_USES = 2
 _SEPARATORS = WHITE_SPACE + string.punctuation.encode()
 _WIDE_SEPARATOR = r"[^\x00-\x7f\pL\pM\pN]"
 _SCAN = "n_tokens long, passages array<struct<start: long, end: long, log_odds: double>>"
 
 
 class Lexicon(NamedTuple):
-    """How many toxic and clean examples hold each token or prefix, and the toxic share of them all.
+    """How often toxic and clean examples use each token or prefix, and the toxic share of all uses.
 
     The counts end with a zero, which stands for unknown features.
     """
@@ -157,22 +164,32 @@ class _Segment(NamedTuple):
 
 
 class _Tokens:
-    """The lower-cased tokens of some texts. ``features`` has a row per prefix length and one for whole tokens."""
+    """The distinct lower-cased tokens of some texts, or with ``per_text`` of each text.
 
-    def __init__(self, texts: pa.Array) -> None:
+    ``features`` has a row per prefix length and one for whole tokens. ``holders`` says which tokens are
+    long enough for each row, and ``numbers`` which token each word is.
+    """
+
+    def __init__(self, texts: pa.Array, per_text: bool) -> None:
         # Both steps keep each code point in its place, so that passages can be found in the original.
         self.words = Words(pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_SEPARATOR, " "), _SEPARATORS)
-        hashes = self.words.hashes()
-        examples, self.numbers = distinct_entries([hashes])
+        hashes, owners = self.words.hashes(), self.words.owners()
+        examples, self.numbers = distinct_entries([hashes + owners.view(np.uint64) if per_text else hashes])
+        self.owners = owners[examples]
         heads, lengths = self.words.chunks(examples), (self.words.ends - self.words.starts)[examples]
         self.features = [*(mix(heads & LOW_BYTES[size]) for size in PREFIX_BYTES), hashes[examples]]
         self.holders = [np.flatnonzero(lengths >= size) for size in (*PREFIX_BYTES, 0)]
 
+    def alike_in_text(self, features: np.ndarray, holders: np.ndarray) -> np.ndarray:
+        """For each holder, how many tokens of its text have the same feature."""
+        groups = pd.factorize(features[holders] + self.owners[holders].view(np.uint64))[0]
+        return np.bincount(groups)[groups]
+
 
 def _lexicon(examples: DataFrame, max_features: int) -> Lexicon:
     counts = examples.mapInArrow(_count_features, "feature long, toxic long, total long").groupBy("feature")
     counts = counts.agg(F.sum("toxic").alias("toxic"), F.sum("total").alias("total"))
-    frequent = counts.where(F.col("total") >= _MIN_EXAMPLES_PER_FEATURE).orderBy(F.desc("total"), "feature")
+    frequent = counts.where(F.col("total") >= _MIN_USES).orderBy(F.desc("total"), "feature")
     features, toxic, total = (column.to_numpy() for column in frequent.limit(max_features).toArrow().columns)
     toxic_share = (toxic.sum() + 1) / (total.sum() + 2)
     toxic, clean = (np.append(some, 0).astype(np.float32) for some in (toxic, total - toxic))
@@ -181,16 +198,13 @@ def _lexicon(examples: DataFrame, max_features: int) -> Lexicon:
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in sliced(batches, BLOCK_BYTES // 2):
-        tokens, labels = _Tokens(batch["text"]), batch["toxic"].to_numpy()
-        uses = np.sort(tokens.numbers << 32 | tokens.words.owners())
-        uses = uses[run_starts(uses)]
+        tokens = _Tokens(batch["text"], per_text=True)
+        labels = batch["toxic"].to_numpy()[tokens.owners]
         for features, holders in zip(tokens.features, tokens.holders, strict=True):
-            numbers = np.full(len(features), -1)
-            distinct, numbers[holders] = np.unique_inverse(features[holders])
-            held = np.sort(numbers[uses >> 32] << 32 | uses & 0xFFFFFFFF)
-            held = held[run_starts(held) & (held >= 0)]
-            toxic, total = np.bincount(held >> 32, labels[held & 0xFFFFFFFF]).astype(np.int64), np.bincount(held >> 32)
-            yield pa.record_batch({"feature": distinct.view(np.int64), "toxic": toxic, "total": total})
+            uses = np.minimum(MOST_USES_PER_EXAMPLE / tokens.alike_in_text(features, holders), 1)
+            groups, distinct = pd.factorize(features[holders].view(np.int64))
+            toxic, total = (np.rint(np.bincount(groups, uses * own)).astype(np.int64) for own in (labels[holders], 1))
+            yield pa.record_batch({"feature": distinct, "toxic": toxic, "total": total})
 
 
 def _log_odds(tokens: _Tokens, lexicon: Lexicon, left_out: int | None) -> np.ndarray:
@@ -199,13 +213,16 @@ def _log_odds(tokens: _Tokens, lexicon: Lexicon, left_out: int | None) -> np.nda
     sure_shares = shares.copy()
     for features, holders in zip(tokens.features, tokens.holders, strict=True):
         places = lexicon.features.get_indexer(features[holders].view(np.int64))
-        toxic, clean = lexicon.toxic[places] - (left_out == 1), lexicon.clean[places] - (left_out == 0)
-        known = np.flatnonzero(toxic + clean >= _MIN_EXAMPLES_PER_FEATURE)
+        clean, toxic = counts = np.stack([lexicon.clean[places], lexicon.toxic[places]])
+        if left_out is not None:
+            counts[left_out] -= np.minimum(tokens.alike_in_text(features, holders), MOST_USES_PER_EXAMPLE)
+        known = np.flatnonzero(toxic + clean >= _MIN_USES)
         holders, toxic, total = holders[known], toxic[known], (toxic + clean)[known] + PRIOR_WEIGHT
         shares[holders] = posterior = (toxic + PRIOR_WEIGHT * shares[holders]) / total
         # What is sure of a stem holds for its tokens too, as far as their own counts allow.
         sure_shares[holders] = np.maximum(_lower_bound(posterior, total), np.minimum(sure_shares[holders], posterior))
-    return np.maximum(_logit(sure_shares.clip(1e-9)) - _logit(lexicon.toxic_share), 0)
+    log_odds = _logit(sure_shares.clip(1e-9, 1 - 1e-9)) - _logit(lexicon.toxic_share)
+    return np.where(log_odds >= LEAST_LOG_ODDS, log_odds, 0)
 
 
 def _lower_bound(share: np.ndarray, total: np.ndarray) -> np.ndarray:
@@ -225,7 +242,7 @@ def _scanned(docs: DataFrame, model: ToxicityModel, left_out: int | None = None)
 
 
 def _scan(texts: pa.Array, lexicon: Lexicon, left_out: int | None) -> pa.StructArray:
-    tokens = _Tokens(texts)
+    tokens = _Tokens(texts, per_text=left_out is not None)
     words = tokens.words
     scores = _log_odds(tokens, lexicon, left_out)[tokens.numbers] - TOKEN_COST
     positive = np.flatnonzero(scores > 0)
@@ -247,7 +264,7 @@ def _scan(texts: pa.Array, lexicon: Lexicon, left_out: int | None) -> pa.StructA
 
 def _surprise(model: ToxicityModel, passage: Column) -> Column:
     """Minus the logarithm of how many segments as good a clean text of this length holds."""
-    return model.decay * passage["log_odds"] - F.log(model.segments_per_token * F.col("n_tokens"))
+    return model.decay * passage["log_odds"] - F.log(model.segments_per_token * (F.col("n_tokens") + _LENGTH_MARGIN))
 
 
 def _significant(model: ToxicityModel) -> Column:

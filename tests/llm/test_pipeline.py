@@ -1,8 +1,10 @@
 """The stages one after the other."""
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
+from corpus_pipeline import STAGES
 from tallywatch.llm.queries import read_table
 from tallywatch.scratch import materialize
 from tests.comparing import rows_of, values_of
@@ -19,7 +21,7 @@ def test_each_stage_takes_out_its_own_cases_and_leaves_clean_documents(spark, cl
     docs = cluttered(rows, "doc_id long, text string, n_chars long")
 
     columns, survivors = docs.dtypes, []
-    for name, stage in corpus_pipeline.STAGES[:-1]:
+    for name, stage in STAGES[:-1]:
         docs = materialize(stage(spark, docs, sample), name).rows
         assert docs.dtypes == columns
         assert all(row["n_chars"] == len(row["text"]) and row["score"] == "extra" for row in rows_of(docs))
@@ -30,6 +32,15 @@ def test_each_stage_takes_out_its_own_cases_and_leaves_clean_documents(spark, cl
     assert values_of(pieces.where("start = 0"), "doc_id") == values_of(docs, "doc_id")
 
 
+@pytest.mark.parametrize("name, staying", [(name, count) for (name, _), count in zip(STAGES, [5, 15, 11, 15, 15])])
+def test_each_stage_alone_takes_odd_rows(spark, cluttered, sample, name, staying):
+    # Bytes that are no valid UTF-8, made up for the test.
+    broken = cluttered([(1, None)]).withColumn("text", F.expr("string(X'6120FFC3206220E2')"))
+    docs = cluttered(ODD_ROWS).union(broken).withColumns({"nothing": F.lit(None), "tags": F.expr("map('a', 1)")})
+    rows = dict(STAGES)[name](spark, docs, sample).drop("text").collect()
+    assert sum(row.asDict().get("start", 0) == 0 for row in rows) == staying
+
+
 @pytest.mark.parametrize("wanted", ["true", "false"])
 def test_a_run_packs_most_of_a_corpus_even_an_empty_one(spark, sample, tmp_path, wanted):
     for name in ("documents", "labels"):
