@@ -25,7 +25,9 @@ from tallywatch.scratch import materialize
 
 MIN_RUN_TOKENS = 8
 
-# A larger host is split into groups of pages, each with a suffix array of its own.
+# A larger host is split into groups of pages, each with a suffix array of its own. So many pages are
+# plenty to show a template.
+GROUP_PAGES = 200
 GROUP_BYTES = 4 << 20
 
 # A block is covered if shared runs hold this much of it.
@@ -39,7 +41,6 @@ MIN_PAGES_IN_ARTICLE = 5
 # Up to so many large hosts are broadcast, at 16 bytes each. More are joined by a shuffle.
 MAX_BROADCAST_HOSTS = 1_000_000
 
-_PAGE_BYTES = 1024
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?(?://)?(?:[^/?#@]*@)?([^/?#:\s]+)"
 _BLOCKS = pa.list_(pa.struct({"text": pa.string(), "slot": pa.int64(), "zone": pa.int8(), "linked": pa.bool_()}))
 _BLOCKS_DDL = "array<struct<text: string, slot: long, zone: byte, linked: boolean>>"
@@ -68,9 +69,8 @@ def extract_main_text(
     pages = pages.select(F.col("page_id").cast("long"), "url", "html")
     pages = pages.withColumn("host", F.when(host.isNull(), own).otherwise(F.xxhash64(host)))
 
-    weight = F.sum(F.coalesce(F.octet_length("html"), F.lit(0)).cast("long") + _PAGE_BYTES)
-    hosts = pages.groupBy("host").agg(F.ceil(weight / group_bytes).alias("groups"))
-    large = materialize(hosts.where("groups > 1"), "hosts")
+    groups = F.ceil(F.greatest(F.count("*") / GROUP_PAGES, F.sum(F.octet_length("html")) / group_bytes))
+    large = materialize(pages.groupBy("host").agg(groups.alias("groups")).where("groups > 1"), "hosts")
     if large.row_count <= max_broadcast_hosts:
         pages = pages.join(F.broadcast(large.rows), "host", "left")
     else:
