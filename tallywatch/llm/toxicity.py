@@ -25,8 +25,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywatch.llm.batches import BLOCK_BYTES, at_most, column_function, prepare_workers, record, sliced, with_fields
-from tallywatch.llm.parcels import distinct_entries, run_starts
+from tallywatch.llm.batches import at_most, column_function, prepare_workers, record, sliced, with_fields
+from tallywatch.llm.parcels import distinct_entries
 from tallywatch.llm.words import CONTINUATION_BYTES, LOW_BYTES, WHITE_SPACE, Words, marked, mix
 from tallywatch.operators.frames import stack
 from tallywatch.scratch import materialize
@@ -197,7 +197,7 @@ def _lexicon(examples: DataFrame, max_features: int) -> Lexicon:
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in sliced(batches, BLOCK_BYTES // 2):
+    for batch in sliced(batches):
         tokens = _Tokens(batch["text"], per_text=True)
         labels = batch["toxic"].to_numpy()[tokens.owners]
         for features, holders in zip(tokens.features, tokens.holders, strict=True):
@@ -236,8 +236,8 @@ def _logit(share: np.ndarray | float) -> np.ndarray:
 
 
 def _scanned(docs: DataFrame, model: ToxicityModel, left_out: int | None = None) -> DataFrame:
-    spark, lexicon = docs.sparkSession, model.lexicon
-    scan = column_function(spark, lambda texts: _scan(texts, lexicon.value, left_out), _SCAN, BLOCK_BYTES // 2)
+    lexicon = model.lexicon
+    scan = column_function(docs.sparkSession, lambda texts: _scan(texts, lexicon.value, left_out), _SCAN)
     return with_fields(docs, scan(F.make_valid_utf8("text")))
 
 
