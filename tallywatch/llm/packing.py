@@ -26,7 +26,7 @@ CLASSES = 12
 MAX_SLACK = 24
 
 SEQUENCES = (
-    "sequence_id long, input_ids array<int>, "
+    "sequence_id long, token_ids binary, "
     "pieces array<struct<doc_id: long, start: long, length: long, doc_tokens: long, offset: long>>"
 )
 
@@ -53,8 +53,9 @@ def pack_documents(
     classes: int = CLASSES,
     max_slack: int = MAX_SLACK,
 ) -> DataFrame:
-    """One row per sequence of at most ``capacity`` ids: ``sequence_id``, ``input_ids`` and its ``pieces``.
+    """One row per sequence of at most ``capacity`` ids: ``sequence_id``, ``token_ids`` and its ``pieces``.
 
+    The ids are little-endian unsigned 32-bit integers, which a training loop can use without decoding.
     A document is the ids of its ``text`` and then ``end_id``, and each of them lies in exactly one piece.
     A piece names its ``doc_id``, the ``start`` in that document, its ``length``, the document's
     ``doc_tokens``, and its ``offset`` in the sequence. Padding is left to the reader of the sequences.
@@ -70,13 +71,13 @@ def pack_documents(
     if capacity < 1 or classes < 1 or max_slack < 0:
         raise ValueError("The capacity and the number of classes must be positive, and the slack not negative.")
     prepare_workers(docs.sparkSession)
-    vocabulary, end = codec.vocabulary, np.array([end_id], np.int32)
+    vocabulary = codec.vocabulary
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
         for batch in sliced(batches, BLOCK_BYTES):
             encoded = vocabulary.value.encode(batch["text"]).to_numpy(zero_copy_only=False)
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoded, strict=True):
-                yield Piece(doc_id, len(ids) + 1, 0, np.concatenate([ids, end]))
+                yield Piece(doc_id, len(ids) + 1, 0, np.append(ids, end_id).astype("<u4"))
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers = count(TaskContext.get().partitionId() << 32)
@@ -146,18 +147,17 @@ def _as_rows(sequences: tuple[list[Piece], ...], numbers: Iterator[int]) -> pa.R
     doc_ids, doc_tokens, starts, ids = zip(*(piece for sequence in sequences for piece in sequence), strict=True)
     sizes = [len(sequence) for sequence in sequences]
     places = offsets_of([len(some) for some in ids])
-    sequence_places = places[offsets_of(sizes)]
     pieces = record(
         doc_id=pa.array(doc_ids, pa.int64()),
         start=pa.array(starts),
         length=np.diff(places),
         doc_tokens=pa.array(doc_tokens),
-        offset=places[:-1] - np.repeat(sequence_places[:-1], sizes),
+        offset=places[:-1] - np.repeat(places[offsets_of(sizes)[:-1]], sizes),
     )
     return pa.record_batch(
         {
             "sequence_id": np.fromiter(numbers, np.int64, len(sequences)),
-            "input_ids": pa.ListArray.from_arrays(sequence_places, np.concatenate(ids)),
+            "token_ids": [b"".join(piece.ids for piece in sequence) for sequence in sequences],
             "pieces": pa.ListArray.from_arrays(offsets_of(sizes), pieces),
         }
     )

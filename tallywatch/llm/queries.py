@@ -6,9 +6,7 @@ Models never learn from the ``held_out`` documents, on which they can be judged.
 
 import hashlib
 import os
-import zlib
-from collections.abc import Callable
-from functools import partial
+from collections.abc import Iterable
 from pathlib import Path
 
 import pyarrow as pa
@@ -62,17 +60,16 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with the CRC-32 of its ids."""
-    return pieces_of(read_table(spark, folder, "documents"), tokenizer_dir).drop("input_ids")
+    return pieces_of(read_table(spark, folder, "documents"), tokenizer_dir).drop("token_ids")
 
 
 def pieces_of(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The documents packed into sequences, as one row per piece with its ``input_ids`` and their CRC-32."""
-    spark = docs.sparkSession
-    sequences = pack_documents(docs, _codec(spark, tokenizer_dir, PACKING_VOCABULARY))
-    pieces = sequences.selectExpr("inline(pieces)", "sequence_id", "input_ids")
-    pieces = pieces.withColumn("input_ids", F.expr("slice(input_ids, int(offset) + 1, int(length))"))
-    checksum = column_function(spark, partial(_digests, zlib.crc32), "long")("input_ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "input_ids")
+    """The documents packed into sequences, as one row per piece with its ``token_ids`` and their CRC-32."""
+    sequences = pack_documents(docs, _codec(docs.sparkSession, tokenizer_dir, PACKING_VOCABULARY))
+    pieces = sequences.selectExpr("inline(pieces)", "sequence_id", "token_ids")
+    pieces = pieces.withColumn("token_ids", F.expr("substring(token_ids, 4 * int(offset) + 1, 4 * int(length))"))
+    checksum = F.crc32("token_ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "token_ids")
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,11 +100,10 @@ def token_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None
     vocabulary = codec.vocabulary
 
     def summary(ids: pa.ListArray) -> pa.StructArray:
-        decoded = vocabulary.value.decode(ids).cast(pa.binary()).to_pylist()
         return record(
             n_tokens=ids.value_lengths().cast(pa.int64()),
-            ids_sha256=_digests(_sha256, ids),
-            decoded_sha256=pa.array(map(_sha256, decoded)),
+            ids_sha256=_sha256(own.astype("<u4").tobytes() for own in ids.to_numpy(zero_copy_only=False)),
+            decoded_sha256=_sha256(vocabulary.value.decode(ids).cast(pa.binary()).to_pylist()),
         )
 
     # Spark runs nested functions in one worker, so the ids are digested where they are made.
@@ -146,10 +142,5 @@ def _codec(spark: SparkSession, tokenizer_dir: str | None, name: str) -> BytePai
     return BytePairCodec(spark, Path(tokenizer_dir or os.environ["TOKENIZER_DIR"]) / name)
 
 
-def _sha256(data: bytes) -> str:
-    return hashlib.sha256(data).hexdigest()
-
-
-def _digests(digest: Callable[[bytes], int | str], arrays: pa.ListArray) -> pa.Array:
-    """A digest of each array of ids, as little-endian unsigned 32-bit integers."""
-    return pa.array([digest(ids.astype("<u4").tobytes()) for ids in arrays.to_numpy(zero_copy_only=False)])
+def _sha256(contents: Iterable[bytes]) -> pa.Array:
+    return pa.array([hashlib.sha256(content).hexdigest() for content in contents])

@@ -64,7 +64,7 @@ def test_odd_rows_are_packed_whole(spark, cluttered, tokenizer_dir):
     codec = BytePairCodec(spark, tokenizer_dir / queries.PACKING_VOCABULARY)
     sequences = rows_of(pack_documents(cluttered(ODD_ROWS).repartition(3), codec))
     placed = Counter(
-        (piece["doc_id"], piece["start"] + step, sequence["input_ids"][piece["offset"] + step])
+        (piece["doc_id"], piece["start"] + step, memoryview(sequence["token_ids"]).cast("I")[piece["offset"] + step])
         for sequence in sequences
         for piece in sequence["pieces"]
         for step in range(piece["length"])
