@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from tallywatch.session import ship_library
 
-# Text that a task works on at a time. Its arrays take about twenty times as much memory.
+# Text that a task works on at a time. Its arrays take about thirty times as much memory.
 SLICE_BYTES = 1 << 20
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 
 # What a row weighs besides its text, so that many empty texts do not make a slice or block of any size.
 ROW_BYTES = 64

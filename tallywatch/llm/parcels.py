@@ -20,7 +20,7 @@ from tallywatch.llm.batches import dealt_by
 PARCELS = "number int, payload binary"
 
 # The most parcels that entries are split into at once.
-FAN_OUT = 256
+FAN_OUT = 2048
 
 _ARROW_SCHEMA = pa.schema({"number": pa.int32(), "payload": pa.binary()})
 _HEADER = struct.Struct("<ccHQ")

@@ -74,7 +74,7 @@ def map_with_lookups[State](
     """
 
     def run_in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for state in map(begin, sliced(batches, BLOCK_BYTES // 2)):
+        for state in map(begin, sliced(batches, BLOCK_BYTES)):
             for lookup in lookups:
                 lookup.learn(state, lookup.answers(*lookup.ask(state)))
             yield from finish(state).to_batches()
