@@ -3,7 +3,9 @@
 import hashlib
 import re
 from collections import Counter
+from pathlib import Path
 
+import duckdb
 import numpy as np
 import pytest
 
@@ -32,6 +34,13 @@ def test_the_query_matches_counting_every_window(spark, sample):
     assert any(0 < removed < total for _, total, removed, _ in expected)
 
 
+def test_the_query_matches_its_sql(spark, sample):
+    with duckdb.connect() as connection:
+        connection.sql(f"CREATE VIEW documents AS FROM '{sample}/documents.parquet'")
+        expected = connection.sql(Path(queries.__file__).with_name("repeated_passages.sql").read_text()).fetchall()
+    assert values_of(queries.repeated_passages(spark, sample)) == sorted(expected)
+
+
 @pytest.mark.parametrize("window", [1, 3, 35])
 def test_odd_rows_in_many_blocks_match_counting_every_window(cluttered, relays, window):
     rows = [*ODD_ROWS, *((seed, f"{prose(seed, 30)}\n{prose(seed % 7, 40)} {prose(-seed, 5)}") for seed in range(60))]
