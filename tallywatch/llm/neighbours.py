@@ -8,7 +8,6 @@ How many leaves are enough depends on the data. So each shard measures its own r
 on some of its vectors, and stores the number of leaves that reaches the target.
 """
 
-import heapq
 import math
 from collections.abc import Iterator
 from functools import partial
@@ -32,10 +31,13 @@ TARGET_RECALL = 0.96
 
 # A shard holds about this many bytes of vectors. A task searches one shard for one block of queries.
 SHARD_BYTES = 16 << 20
-QUERIES_PER_BLOCK = 512
+QUERIES_PER_BLOCK = 2048
 
 # The vectors of a shard on which its recall is measured.
-PROBES = 64
+PROBES = 128
+
+# Queries times leaves that are walked together, which bounds the memory of the queues.
+_STEPS_AT_ONCE = 1 << 17
 
 _FOUND = "query_id long, vec_id long, score double"
 _FOREST = (
@@ -145,19 +147,37 @@ class Forest(NamedTuple):
                 thresholds[1 << level : 2 << level] = (heights[order[middles - 1]] + heights[order[middles]]) / 2
         return forest
 
-    def leaves(self, query: np.ndarray) -> Iterator[np.ndarray]:
-        """The members of all leaves of all trees, from those that the query is in to those it misses by the most."""
-        (trees, count), first_leaf = self.members.shape, self.thresholds.shape[1]
-        queue = [(0.0, tree, 1) for tree in range(trees)]
-        while queue:
-            missed, tree, node = heapq.heappop(queue)
-            directions, thresholds = self.directions[tree], self.thresholds[tree]
-            while node < first_leaf:
-                margin = float(query.dot(directions[node]) - thresholds[node])
-                node = 2 * node + (margin > 0)
-                heapq.heappush(queue, (missed + margin * margin, tree, node ^ 1))
-            leaf = node - first_leaf
-            yield self.members[tree, leaf * count // first_leaf : (leaf + 1) * count // first_leaf]
+    def leaf_members(self) -> np.ndarray:
+        """One row of points per leaf, tree after tree. A leaf that is a point short names its last one twice."""
+        count, leaves = self.members.shape[1], self.thresholds.shape[1]
+        bounds = np.arange(leaves + 1)[:, np.newaxis] * count // leaves
+        places = np.minimum(bounds[:-1] + np.arange(math.ceil(count / leaves)), bounds[1:] - 1)
+        return self.members[:, places].reshape(-1, places.shape[1]).astype(np.intp)
+
+    def walk(self, queries: np.ndarray) -> Iterator[np.ndarray]:
+        """Turn by turn, each query's next leaf: from those that it is in to those that it misses by the most.
+
+        Each query has one priority queue for all trees, kept as a row of branches with the summed squares of
+        the margins by which it ``missed`` them. So all queries take a step at once.
+        """
+        trees, first_leaf = self.thresholds.shape
+        everyone, sizes = np.arange(len(queries)), np.full(len(queries), trees)
+        missed = np.zeros((len(queries), trees), np.float32)
+        branches = np.tile(np.arange(trees, dtype=np.int32) * 2 * first_leaf + 1, (len(queries), 1))
+        for _ in range(trees * first_leaf):
+            while sizes.max() + first_leaf.bit_length() > missed.shape[1]:
+                missed, branches = np.hstack([missed, np.full_like(missed, np.inf)]), np.hstack([branches, branches])
+            nearest = missed.argmin(axis=1)
+            so_far, (tree, node) = missed[everyone, nearest], np.divmod(branches[everyone, nearest], 2 * first_leaf)
+            missed[everyone, nearest] = np.inf
+            while len(inner := np.flatnonzero(node < first_leaf)):
+                split = tree[inner], node[inner]
+                margins = np.einsum("qd,qd->q", queries[inner], self.directions[split]) - self.thresholds[split]
+                node[inner] = 2 * node[inner] + (margins > 0)
+                missed[inner, sizes[inner]] = so_far[inner] + margins**2
+                branches[inner, sizes[inner]] = tree[inner] * 2 * first_leaf + (node[inner] ^ 1)
+                sizes[inner] += 1
+            yield tree * first_leaf + node - first_leaf
 
 
 def _unit(rows: np.ndarray) -> np.ndarray:
@@ -171,8 +191,9 @@ def _as_points(vectors: np.ndarray) -> np.ndarray:
     return _unit(np.column_stack([scaled, np.sqrt(squares.max() - squares)])).astype(np.float32)
 
 
-def _as_query(vector: np.ndarray) -> np.ndarray:
-    return _unit(np.append(vector / np.abs(vector).max(), 0)).astype(np.float32)
+def _as_queries(vectors: np.ndarray) -> np.ndarray:
+    scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
+    return _unit(np.column_stack([scaled, np.zeros(len(vectors))])).astype(np.float32)
 
 
 def _matrix(rows: pa.Table) -> np.ndarray:
@@ -200,53 +221,60 @@ def _leaves_needed(
     forest: Forest, vectors: np.ndarray, neighbours: int, target_recall: float, random: np.random.Generator
 ) -> int:
     """After how many leaves the probes have met the target share of their true neighbours. At least one per tree."""
-    waits = [1]
-    for probe in random.permutation(len(vectors))[:PROBES]:
-        nearest = np.argsort(-(vectors @ vectors[probe]))[: neighbours + 1]
-        missing = np.zeros(len(vectors), np.bool_)
-        missing[nearest[nearest != probe][:neighbours]] = True
-        expected = len(waits) + missing.sum()
-        for visited, members in enumerate(forest.leaves(_as_query(vectors[probe])), start=1):
-            waits += [visited] * np.count_nonzero(missing[members])
-            missing[members] = False
-            if len(waits) == expected:
-                break
-    return max(len(forest.members), int(np.quantile(waits, target_recall, method="higher")))
+    probes, members = random.permutation(len(vectors))[:PROBES], forest.leaf_members()
+    rows, wanted = np.arange(len(probes))[:, np.newaxis], min(neighbours, len(vectors) - 1)
+    nearest, reached = np.empty((len(probes), wanted), np.intp), np.zeros((len(probes), len(vectors)), np.bool_)
+    for own, probe in zip(nearest, probes, strict=True):
+        scores = vectors @ vectors[probe]
+        scores[probe] = -np.inf
+        own[:] = np.argpartition(-scores, wanted)[:wanted]
+    walk, visited = forest.walk(_as_queries(vectors[probes])), 0
+    while np.count_nonzero(reached[rows, nearest]) < target_recall * nearest.size:
+        reached[rows, members[next(walk)]] = True
+        visited += 1
+    return max(visited, len(forest.members))
 
 
 def _search_shard(neighbours: int, queries: pa.Table, shard: pa.Table) -> pa.Table:
     found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
     if queries.num_rows and shard.num_rows:
-        ids, leaves = shard["ids"][0].values, shard["leaves"][0].as_py()
+        ids, asked = shard["ids"][0].values, _matrix(queries)
         members, directions, thresholds = (shard[name][0].values.to_numpy() for name in Forest._fields)
         vectors, trees = shard["vectors"][0].values.to_numpy().reshape(len(ids), -1), len(members) // len(ids)
         directions = directions.reshape(trees, -1, vectors.shape[1] + 1)
         forest = Forest(members.reshape(trees, -1), directions, thresholds.reshape(trees, -1))
-        for query_id, query in zip(queries["vec_id"].to_numpy(), _matrix(queries), strict=True):
-            candidates = _candidates(forest, query, leaves, neighbours + 1)
-            vec_ids, scores = _reranked(query, candidates, vectors, ids, neighbours + 1)
+        finalists = _finalists(forest, _as_points(vectors), _as_queries(asked), shard["leaves"][0].as_py(), neighbours)
+        for query_id, query, best in zip(queries["vec_id"].to_numpy(), asked, finalists, strict=True):
+            vec_ids, scores = _ranked(query, vectors[best], ids.take(best))
             others = np.flatnonzero(vec_ids != query_id)[:neighbours]
             found.append((np.full(len(others), query_id), vec_ids[others], scores[others]))
     return pa.table([np.concatenate(column) for column in zip(*found, strict=True)], ["query_id", "vec_id", "score"])
 
 
-def _candidates(forest: Forest, query: np.ndarray, leaves: int, at_least: int) -> np.ndarray:
-    reached = np.zeros(forest.members.shape[1], np.bool_)
-    walk = forest.leaves(_as_query(query))
-    while np.count_nonzero(reached) < min(at_least, len(reached)):
-        reached[np.concatenate(list(islice(walk, leaves)))] = True
-    return np.flatnonzero(reached)
-
+def _finalists(
+    forest: Forest, points: np.ndarray, queries: np.ndarray, leaves: int, neighbours: int
+) -> Iterator[np.ndarray]:
+    """For each query, the points in its first leaves that can be among the best of them.
 
-def _reranked(
-    query: np.ndarray, candidates: np.ndarray, vectors: np.ndarray, ids: pa.ListArray, wanted: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of the best candidates and of their copies, nearest first, with their scores."""
-    spare = min(2 * wanted, len(candidates))
-    best = candidates[np.argpartition(vectors.take(candidates, axis=0) @ query, -spare)[-spare:]]
+    Single precision rules out the others, with a margin for its rounding. There are twice as many as needed,
+    as some may turn out to have the query's id or each other's.
+    """
+    members, wanted = forest.leaf_members(), min(2 * neighbours + 1, len(points))
+    rounding = 4 * points.shape[1] * np.finfo(np.float32).eps
+    for some in np.array_split(queries, min(len(queries), math.ceil(len(queries) * leaves / _STEPS_AT_ONCE))):
+        for query, visited in zip(some, np.column_stack(list(islice(forest.walk(some), leaves))), strict=True):
+            reached = np.zeros(len(points), np.bool_)
+            reached[members[visited]] = True
+            candidates = np.flatnonzero(reached) if np.count_nonzero(reached) >= wanted else np.arange(len(points))
+            rough = points.take(candidates, axis=0) @ query
+            yield candidates[rough >= np.partition(rough, -wanted)[-wanted] - rounding]
+
+
+def _ranked(query: np.ndarray, vectors: np.ndarray, ids: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ids of the vectors, nearest first, with their exact scores."""
     # Adding up from left to right gives equal vectors equal scores in every shard, to the last bit.
-    copies = ids.take(best)
-    scores = np.repeat(np.cumsum(vectors[best] * query, axis=1)[:, -1], copies.value_lengths().to_numpy())
-    vec_ids = copies.flatten().to_numpy()
+    scores = np.repeat(np.cumsum(vectors * query, axis=1)[:, -1], np.diff(ids.offsets))
+    vec_ids = ids.values.to_numpy()
     order = np.lexsort((vec_ids, -scores))
+    order = order[np.sort(np.unique(vec_ids[order], return_index=True)[1])]
     return vec_ids[order], scores[order]
