@@ -58,7 +58,7 @@ _JOB_MODULES = (
 _HELP = {
     "source": "a folder of <table>.parquet, catalog:<database>, or a JSON file that describes the live databases",
     "store": "the folder of the kept tables; where it may be left out, nothing is kept without it",
-    "run_time": f"the time to report for, in ISO format, UTC unless it has a zone (default: {RUN_TIME_VARIABLE} or now)",
+    "run_time": f"the ISO time to report for, in UTC unless it names a zone (default: {RUN_TIME_VARIABLE} or now)",
     "rules": "a JSON file of alert rules",
     "database": "a JSON file that describes the mart database",
 }
