@@ -30,6 +30,10 @@ class Folders:
         """Whether there is a file or folder at the path."""
         return self._files.exists(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """The path with its scheme, so that it means the same in any other session."""
+        return self._files.makeQualified(self._path(path)).toString()
+
     def is_file(self, path: str) -> bool:
         """Whether the path is a file, and neither a folder nor absent."""
         return self._files.isFile(self._path(path))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallywatch.functions.sql import literal
 from tallywatch.operators import quality
 from tallywatch.operators.frames import literal_rows, stack
-from tallywatch.periods import DateRange, DaySet
+from tallywatch.periods import DAY, DateRange, DaySet
 from tallywatch.plans.subjects import MARTS, TURNOVER, Mart
 from tallywatch.scratch import materialize
 from tallywatch.session import side_by_side
@@ -25,13 +25,20 @@ REQUIRED_VALUES = {
 }
 
 
-def raw_source_audit(spark: SparkSession, source: Source) -> DataFrame:
-    """Late, future-dated, repeated and incomplete rows in each day's load of each fact table."""
-    sources = open_sources(spark, source)
+def raw_source_audit(spark: SparkSession, source: Source, loaded_since: date | None = None) -> DataFrame:
+    """Late, future-dated, repeated and incomplete rows in each day's load of each fact table.
+
+    With ``loaded_since``, earlier deliveries are looked for only on the days that those loads have rows of.
+    """
+    sources, loaded = open_sources(spark, source), DateRange(loaded_since)
 
     def audit(table: schemas.SourceTable) -> DataFrame:
-        days = quality.load_audit(sources.read(table), table.time_column, REQUIRED_VALUES[table.name])
-        return days.selectExpr(f"{literal(table.name)} AS source_table", "*")
+        rows = sources.read(table)
+        if loaded_since is not None:
+            recent = rows.where(loaded.has_time("loaded_at")).selectExpr(DAY.of(table.time_column))
+            rows = sources.read(table, DaySet(recent.selectExpr("collect_set(date)").first()[0]))
+        days = quality.load_audit(rows, table.time_column, REQUIRED_VALUES[table.name])
+        return days.where(loaded.has_date("load_date")).selectExpr(f"{literal(table.name)} AS source_table", "*")
 
     return stack(side_by_side(spark, audit, schemas.FACTS))
 

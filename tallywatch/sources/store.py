@@ -20,7 +20,7 @@ from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager, suppress
 from dataclasses import asdict
-from datetime import date
+from datetime import date, timedelta
 from itertools import islice
 from typing import NamedTuple
 
@@ -174,9 +174,9 @@ class StoredTable:
         """Point the view of this table's name in a database of the catalog at the current folders."""
 
         def select(folders: list[str], condition: str) -> str:
-            return f"SELECT {names} FROM parquet.`{self._path}/{{{','.join(folders)}}}/*.parquet` WHERE {condition}"
+            return f"SELECT {names} FROM parquet.`{path}/{{{','.join(folders)}}}/*.parquet` WHERE {condition}"
 
-        names = ", ".join(f"`{name}`" for name in self._table.schema.names)
+        path, names = self._files.qualified(self._path), ", ".join(f"`{name}`" for name in self._table.schema.names)
         rows = " UNION ALL ".join(select(*scan) for scan in self._scans(self._current().parts))
         self._spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{self._table.name}` AS {rows or self._no_rows()}")
 
@@ -208,31 +208,35 @@ class StoredTable:
 
     @contextmanager
     def _draft(self, rows: DataFrame, by_day: bool = False) -> Iterator[_Version]:
-        """Write rows to a new folder, and remove it again unless the write gets finished.
-
-        Days that have changed once tend to change again, so with ``by_day`` each gets a folder of its own.
-        """
-        table, written = self._table, Observation()
+        """Write rows to a new folder, and remove it again unless the write gets finished."""
         write = f"v{self._next_number:09d}-{uuid.uuid4().hex[:12]}"
-        rows = conform(rows, table.name, table.schema)
-        days = f"to_json(collect_set(unix_date({self._day}))) AS days"
-        rows, levels = rows.observe(written, *exprs("count(*) AS row_count", days)), []
-        if table.dated_by:
-            levels = [table.partitioning.value, "day"][: 1 + by_day]
-            rows = rows.selectExpr("*", *[table.partition(), f"{self._day} AS day"][: len(levels)])
         try:
-            # Sorted files let a reader who asks for one entity skip most of their pages.
-            rows = rows.sortWithinPartitions(*levels, *table.key) if table.key else rows
-            rows.write.partitionBy(*levels).parquet(f"{self._path}/{write}")
-            report, folders = written.get, defaultdict(list)
-            for day in (date.fromordinal(_UNDATED.toordinal() + number) for number in json.loads(report["days"])):
-                names = [f"{table.partitioning.value}={table.partitioning.number(day)}", f"day={day}"]
-                folders["/".join([write, *names[: len(levels)]])].append(day)
-            yield _Version(write, [_Part(folder, DaySet(own)) for folder, own in folders.items()], report["row_count"])
+            yield self._save(conform(rows, self._table.name, self._table.schema), write, by_day)
         finally:
             if write not in self._own_writes:
                 self._files.remove(f"{self._path}/{write}")
 
+    def _save(self, rows: DataFrame, write: str, by_day: bool) -> _Version:
+        """Days that have changed once tend to change again, so with ``by_day`` each gets a folder of its own."""
+        table, written, levels = self._table, Observation(), []
+        if table.dated_by:
+            rows, levels = rows.selectExpr("*", table.partition()), [table.partitioning.value]
+            if by_day:
+                rows, levels = rows.selectExpr("*", f"{self._day} AS day").hint("rebalance", "day"), [*levels, "day"]
+        days = f"to_json(collect_set(unix_date({self._day}))) AS days"
+        rows = rows.observe(written, *exprs("count(*) AS row_count", f"count({self._day}) AS dated", days))
+        # Sorted files let a reader who asks for one entity skip most of their pages.
+        rows = rows.sortWithinPartitions(*levels, *table.key) if table.key else rows
+        rows.write.partitionBy(*levels).parquet(f"{self._path}/{write}")
+
+        report, folders = written.get, defaultdict(list)
+        if report["dated"] < report["row_count"]:
+            raise ValueError(f"Some rows for {table.name} have no {table.dated_by}.")
+        for day in (_UNDATED + timedelta(days=number) for number in json.loads(report["days"])):
+            names = [f"{table.partitioning.value}={table.partitioning.number(day)}", f"day={day}"]
+            folders["/".join([write, *names[: len(levels)]])].append(day)
+        return _Version(write, [_Part(folder, DaySet(own)) for folder, own in folders.items()], report["row_count"])
+
     def _finish(self, draft: _Version, before: _Version, instead_of: DaySet = DaySet()) -> int:
         """Make a draft part of the table, unless that changes nothing. Returns the number of its rows."""
         if not draft.parts and not instead_of:

@@ -8,6 +8,7 @@ from tallywatch.periods import DateRange
 from tallywatch.plans import alert_history, dashboards, detection, investigations
 from tallywatch.plans.quality import recompute_late
 from tallywatch.plans.subjects import MARTS
+from tallywatch.scratch import MAX_BROADCAST_KEYS, Saved
 from tallywatch.sources.readers import ParquetSources
 from tests.builders import RUN_TIME
 
@@ -51,6 +52,13 @@ def test_a_repair_reads_only_late_periods_and_shuffles_no_raw_row(at_scale, samp
     assert set(after_scans[:-1]) == {"HashAggregate"}
 
 
+def test_stored_rows_are_shuffled_only_for_a_batch_too_large_to_broadcast(at_scale, plan_of):
+    stored, batch = at_scale.range(1000), at_scale.range(995, 1005)
+    small, large = (Saved(batch, size).narrow(stored, ["id"]) for size in (10, MAX_BROADCAST_KEYS + 1))
+    assert "Exchange" not in operators_in(plan_of(small)) and "Broadcast" not in plan_of(large)
+    assert small.count() == large.count() == 5
+
+
 def test_scoring_a_day_needs_no_join_and_reads_only_its_metrics(at_scale, odd, plan_of):
     plan = plan_of(detection.tx_count_anomalies(at_scale, odd))
     assert "ReadSchema: struct<operation_time:timestamp,business_id:string,status:string>" in plan

@@ -1,9 +1,10 @@
-"""Reports over more history than the samples have."""
+"""Reports over other ranges of days than the usual ones."""
 
 from datetime import date
 
 from tallywatch.defaults import HISTORY_START_VARIABLE, RUN_TIME_VARIABLE
-from tallywatch.plans import dashboards, estimates
+from tallywatch.plans import dashboards, estimates, quality
+from tallywatch.sources.tables import QUARANTINED_TRANSACTIONS
 from tests.builders import client, days_until, deliver, service_event
 from tests.comparing import values_of
 
@@ -20,3 +21,14 @@ def test_by_default_all_plausible_history_until_yesterday_counts(spark, inbox, m
     deliver(inbox, service_events=[service_event(day) for day in ("1970-01-01", "2015-06-01", "2999-01-01")])
     assert values_of(dashboards.service_retention_cohorts(spark, inbox), "cohort_week") == [(date(2015, 6, 1),)]
     assert estimates.approx_rolling_active_clients(spark, inbox).count() == 30
+
+
+def test_checking_only_recent_loads_says_the_same_about_them(spark, odd, store):
+    since = date(2026, 3, 20)
+    whole = values_of(quality.raw_source_audit(spark, odd).where(f"load_date >= '{since}'"))
+    assert whole and values_of(quality.raw_source_audit(spark, odd, since)) == whole
+
+    doubtful = quality.transaction_quarantine(spark, odd, store)
+    recent = values_of(quality.transaction_quarantine(spark, odd, store, since))
+    assert recent and recent == values_of(doubtful.where(f"loaded_at >= '{since}'"))
+    assert store[QUARANTINED_TRANSACTIONS].read().count() == doubtful.count()

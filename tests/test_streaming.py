@@ -6,9 +6,11 @@ from datetime import date, timedelta
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tallywatch.operators.rules import TURNOVER_RULES
 from tallywatch.plans.definitions import definition
+from tallywatch.plans.investigations import friction_bursts
 from tallywatch.plans.subjects import MARTS, TURNOVER
 from tallywatch.sources import schemas, tables
 from tallywatch.sources.readers import ParquetSources
@@ -249,6 +251,24 @@ def test_a_late_event_joins_two_bursts_across_a_month_even_after_a_crash(spark,
     assert values_of(bursts.read()) == [("c1", first, second, 15, 14, 1), ("c2", bridge, bridge, 5, 5, 0)]
 
 
+def test_a_batch_writes_only_the_runs_that_it_changes(spark, inbox, store):
+    start, runs = at("2026-03-01 10:00"), store[tables.FRICTION_RUNS]
+    events = [ux_event(start + timedelta(hours=later), client_id=name) for later in range(5) for name in "abc"]
+    jobs.stream_bursts(spark, deliver(inbox, ux_events=events), store)
+    folders = runs.folders()
+    jobs.stream_bursts(spark, deliver(inbox, ux_events=[ux_event(start, client_id="b")]), store)
+    assert values_of(runs.read().where("batch_id = 1"), "client_id", "event_count") == [("b", 2)]
+    assert runs.folders()[:-1] == folders
+
+
+def test_unordered_files_give_the_bursts_of_the_batch_job(spark, sample, inbox, store):
+    events = ParquetSources(spark, sample).read(schemas.UX_EVENTS).withColumn("loaded_at", F.col("event_time"))
+    events.repartition(4).write.parquet(str(inbox / "ux_events.parquet"))
+    jobs.stream_bursts(spark, inbox, store, files_per_batch=1)
+    expected = values_of(friction_bursts(spark, sample))
+    assert expected and values_of(store[tables.FRICTION_BURSTS].read()) == expected
+
+
 def test_each_record_is_passed_on_once(spark, inbox, store, crash_after):
     pending = transaction("2026-01-05", status="pending", counterparty_id=None)
     again, settled = pending | {"loaded_at": at("2026-09-01")}, pending | {"status": "settled"}
