@@ -40,6 +40,7 @@ _MARKUP = re.compile(
     re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+_ENDLESS_NUMBER = re.compile(r"&#\d{100,};?")
 _RAW_ENDS = {tag: re.compile(rf"</{tag}\b[^>]*+>?|\Z", re.IGNORECASE) for tag in _RAW_TAGS}
 
 
@@ -116,7 +117,7 @@ class _Page:
 
     def add_text(self, text: str) -> None:
         if not self._open[-1].unseen:
-            self._parts.append(unescape(text))
+            self._parts.append(unescape(_ENDLESS_NUMBER.sub("\ufffd", text)))
             self._link_characters += len(self._parts[-1].strip()) if self._open_tags["a"] else 0
 
     def start(self, tag: str, attributes: str) -> None:

@@ -37,7 +37,7 @@ def read_arrays(file: str) -> dict[str, np.ndarray]:
 
 
 class Lookup[State](NamedTuple):
-    """One round of questions that a batch of documents puts to the shards.
+    """One set of questions that a batch of documents puts to the shards.
 
     ``ask`` takes the batch's state, and gives a matrix of questions with the shard of each. ``answer`` takes
     a shard and its questions, and gives a matrix of floats. ``learn`` stores all answers in the state.
@@ -79,11 +79,11 @@ def map_with_lookups[State](
                 lookup.learn(state, lookup.answers(*lookup.ask(state)))
             yield from finish(state).to_batches()
 
-    def informed(rounds: int, block: pa.Table, replies: pa.Table) -> State:
+    def informed(steps: int, block: pa.Table, replies: pa.Table) -> State:
         state = begin(block_documents(block))
-        for number, lookup in enumerate(lookups[:rounds]):
+        for number, lookup in enumerate(lookups[:steps]):
             lookup.ask(state)
-            answers = opened(replies.filter(pc.field("round") == number))
+            answers = opened(replies.filter(pc.field("step") == number))
             lookup.learn(state, answers[1:].take(np.argsort(answers[0]), axis=1))
         return state
 
@@ -97,11 +97,11 @@ def map_with_lookups[State](
     if in_place:
         return docs.mapInArrow(run_in_place, schema)
     blocks, count = in_blocks(docs)
-    post, replies = Post(count), docs.sparkSession.createDataFrame([], f"{PARCELS}, round int")
+    post, replies = Post(count), docs.sparkSession.createDataFrame([], f"{PARCELS}, step int")
     for number, lookup in enumerate(lookups):
         so_far = blocks.cogroup(dealt_by(replies, "number", count).groupBy("number"))
         answers = post.process(so_far.applyInArrow(partial(ask, number), PARCELS), partial(_served, post, lookup))
-        replies = replies.union(post.delivered(answers).withColumn("round", F.lit(number)))
+        replies = replies.union(post.delivered(answers).withColumn("step", F.lit(number)))
     return blocks.cogroup(dealt_by(replies, "number", count).groupBy("number")).applyInArrow(conclude, schema)
 
 

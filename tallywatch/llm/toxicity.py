@@ -108,7 +108,9 @@ def fit_toxicity(
     scanned = materialize(stack(scans).drop("text"), "scans").rows
     sums = "sum(n_tokens)", "sum(size(passages))", "sum(aggregate(passages, 0D, (total, it) -> total + it.log_odds))"
     tokens, segments, log_odds = (total or 0 for total in scanned.where("toxic = 0").selectExpr(*sums).first())
-    model = replace(model, segments_per_token=(segments + 1) / (tokens + 1), decay=(segments + 1) / (log_odds + 1))
+    # The sum's last digits depend on the order of the tasks, and the scores should not.
+    decay = (segments + 1) / (round(log_odds, 2) + 1)
+    model = replace(model, segments_per_token=(segments + 1) / (tokens + 1), decay=decay)
 
     histogram = scanned.groupBy(F.round(_evidence(model), 2), "toxic").count().collect()
     slope, intercept = _logistic_curve(*np.array(sorted(histogram), np.float64).reshape(-1, 3).T)

@@ -50,6 +50,7 @@ def test_runs_are_counted_once_per_owner(tokens, length):
         ('<title>t</title><script>"</p>"</SCRIPT><style>p{}</style><!-- <p>x --><a title="a>b">1 < 2</a>', ["1 < 2"]),
         ("<ul><li hidden>a<li>b<button>c</button></ul><svg/><p style='display: none'>d<p>e", ["b", "e"]),
         ("a<script>never closed", ["a"]),
+        pytest.param(f"a&#{'1' * 5000};b", ["a\ufffdb"], id="no character"),
         pytest.param("<div>" * 20_000 + "deep" + "<a x='" * 20_000, ["deep"], id="deep and unclosed"),
     ],
 )
