@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from tallywatch.folders import Folders, is_mounted
 from tallywatch.llm.batches import dealt_by, text_bytes
 from tallywatch.llm.ngram_trie import NO_WORD, build_trie, dequantised, quantised, walk_trie
-from tallywatch.llm.parcels import PARCELS, Post, distinct_entries, for_each_destination, pack, sum_by
+from tallywatch.llm.parcels import PARCELS, Post, added_up, distinct_entries, for_each_destination, pack, sum_by
 from tallywatch.llm.shard_files import Lookup, map_with_lookups, read_arrays, write_arrays
 from tallywatch.llm.words import Words, mix, offsets_of
 from tallywatch.scratch import scratch_folder
@@ -104,16 +104,17 @@ def fit_ngram_model(
         raise FileExistsError(f"{model.folder} is not empty.")
     folders.make(model.folder)
 
-    to_shards, to_buckets = Post(shards), Post(shards * _BUCKETS_PER_SHARD)
-    words = map_with_lookups(docs, _Tokens, [], partial(_count_words, to_shards), PARCELS, in_place=True)
+    to_words, to_tries = Post(shards, count_row=1), Post(shards)
+    to_buckets = Post(shards * _BUCKETS_PER_SHARD, count_row=order)
+    words = map_with_lookups(docs, _Tokens, [], partial(_count_words, to_words), PARCELS, in_place=True)
     nothing = np.empty((2, 0), np.uint64)
-    model = _with_shards_written(model, to_shards.relayed(words), nothing, partial(_write_words, model))
+    model = _with_shards_written(model, to_words.relayed(words), nothing, partial(_write_words, model))
 
     count = partial(_count_ngrams, to_buckets, order, min_count)
     ngrams = map_with_lookups(docs, _Tokens, [_word_lookup(model)], count, PARCELS, model.fits(max_mapped_bytes))
-    kept = to_buckets.process(ngrams, partial(_add_up_and_prune, to_shards, order, min_count))
+    kept = to_buckets.process(ngrams, partial(_add_up_and_prune, to_tries, order, min_count))
     nothing = np.empty((order + 3, 0), np.int64)
-    model = _with_shards_written(model, to_shards.relayed(kept), nothing, partial(_write_trie, model, discount, bits))
+    model = _with_shards_written(model, to_tries.relayed(kept), nothing, partial(_write_trie, model, discount, bits))
     folders.write_text(f"{model.folder}/{_HEADER}", json.dumps(asdict(model)))
     return model
 
@@ -184,9 +185,8 @@ def _count_words(post: Post, tokens: _Tokens) -> pa.Table:
 
 
 def _write_words(model: NgramModel, shard: int, entries: np.ndarray) -> pa.Table:
-    hashes, groups = np.unique_inverse(entries[0])
-    counts = sum_by(groups, entries[1], len(hashes))
-    ranks = np.argsort(np.argsort(-counts, kind="stable")).astype(np.uint32)
+    hashes, counts = added_up(entries, count_row=1)
+    ranks = np.argsort(np.argsort(-counts.astype(np.int64), kind="stable")).astype(np.uint32)
     arrays = {"hashes": hashes, "counts": counts.astype(np.min_scalar_type(counts.max(initial=0))), "ranks": ranks}
     size = write_arrays(model.file("words", shard), arrays)
     return pa.table({"tokens": [int(counts.sum())], "words": [len(hashes)], "size": [size]})
@@ -240,11 +240,8 @@ def _add_up_and_prune(post: Post, order: int, min_count: int, _: int, entries: n
     The bigrams of one word lie in many tries. So they are also summed up for the word's own shard, which
     finds its backoff weight from these entries of one word.
     """
-    examples, groups = distinct_entries(entries[:order])
-    counts = sum_by(groups, entries[-2], len(examples))
-    staying = np.flatnonzero(counts >= min_count)
-    ngrams = np.vstack([entries.take(examples[staying], axis=1), np.ones(len(staying), np.int64)])
-    ngrams[-3] = counts[staying]
+    totals = added_up(entries, count_row=order)
+    ngrams = np.pad(totals[:, totals[order] >= min_count], [(0, 1), (0, 0)], constant_values=1)
 
     bigrams = ngrams[:, ~ngrams[2:order].any(axis=0)]
     examples, groups = distinct_entries(bigrams[:1])

@@ -32,10 +32,14 @@ class Post:
     The destinations grow with the corpus, and a parcel for each would end up nearly empty. So beyond
     ``FAN_OUT`` of them, a parcel is for a whole range and goes to a relay in it, which merges what it gets
     and splits that again. Parcels so stay full at any size, for one more shuffle per factor of ``FAN_OUT``.
+
+    If a ``count_row`` is named, relays add it up over entries that agree in the rows before it. An entry that
+    every sender has then arrives once per relay.
     """
 
-    def __init__(self, destinations: int) -> None:
+    def __init__(self, destinations: int, count_row: int | None = None) -> None:
         self.destinations = destinations
+        self._count_row = count_row
         hops = next(hops for hops in count(1) if FAN_OUT**hops >= destinations)
         self._spans = [math.ceil(destinations ** (1 / hops)) ** later for later in reversed(range(hops))]
 
@@ -47,7 +51,7 @@ class Post:
         """The parcels after all relays, each with the ``number`` of its one destination."""
         for span in self._spans[1:]:
             by_relay = dealt_by(parcels, "number", self.destinations).sortWithinPartitions("number")
-            parcels = by_relay.mapInArrow(partial(_relay, span), PARCELS)
+            parcels = by_relay.mapInArrow(partial(_relay, span, self._count_row), PARCELS)
         return parcels
 
     def delivered(self, parcels: DataFrame) -> DataFrame:
@@ -81,10 +85,11 @@ def _parcels(entries: np.ndarray, destinations: np.ndarray, span: int) -> pa.Tab
     return pa.Table.from_pylist(rows, _ARROW_SCHEMA)
 
 
-def _relay(span: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _relay(span: int, count_row: int | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for _, own in by_number(batch["number"].to_numpy()):
             entries = opened(batch.take(own))
+            entries = entries if count_row is None else added_up(entries, count_row)
             yield from _parcels(entries[:-1], entries[-1].astype(np.int64), span).to_batches()
 
 
@@ -152,3 +157,11 @@ def sum_by(groups: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
     sums = np.zeros(count, np.int64)
     np.add.at(sums, groups, values.astype(np.int64, copy=False))
     return sums
+
+
+def added_up(entries: np.ndarray, count_row: int) -> np.ndarray:
+    """One entry for all that agree in the rows before ``count_row``, with the sum of their counts, in order."""
+    examples, groups = distinct_entries(entries[:count_row])
+    totals = entries.take(examples, axis=1)
+    totals[count_row] = sum_by(groups, entries[count_row], len(examples))
+    return totals

@@ -48,8 +48,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, block_
     Repeated rows are repeats of each other, and ids play no part. Other columns pass through, unless they
     have the name of an added one. An empty table gives an empty one.
 
-    A task works on ``block_bytes`` of text at a time. Raise it with the executors' memory on a very large
-    corpus: fewer blocks and shards make for fuller parcels between them.
+    A task works on ``block_bytes`` of text at a time, and a window sends one entry per block however
+    frequent it is. Raise the size to 64 MB for tens of terabytes, to keep blocks and relays few.
     """
     if window < 1:
         raise ValueError("A window needs at least one word.")
