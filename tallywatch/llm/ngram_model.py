@@ -19,6 +19,7 @@ from dataclasses import asdict, dataclass, replace
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -145,11 +146,12 @@ class _Tokens:
         words = Words(pc.ascii_lower(batch["text"]))
         self.offsets = offsets_of(words.counts + 2)
         sequence = np.insert(words.hashes(), np.repeat(words.offsets, 2)[1:-1], _END_HASH)
-        self.hashes, self.words = np.unique_inverse(sequence)
+        self.words, self.hashes = pd.factorize(sequence, sort=True)
 
     def paths(self, ids: np.ndarray, order: int) -> np.ndarray:
         """The ids from each token on, as columns. A path stops at its text's end, and at a word without an id."""
-        paths = np.zeros((order, len(self.words)), np.int64)
+        narrow = max(self.ids.max(), self.counts.max()) <= np.iinfo(np.int32).max
+        paths = np.zeros((order, len(self.words)), np.int32 if narrow else np.int64)
         paths[0] = ids[self.words]
         goes_on = paths[0] != NO_WORD
         goes_on[self.offsets[1:] - 1] = False
@@ -227,7 +229,7 @@ def _count_ngrams(post: Post, order: int, min_count: int, tokens: _Tokens) -> pa
     for length in range(2, order + 1):
         whole = np.flatnonzero(paths[length - 1])
         examples, groups = distinct_entries(row[whole] for row in paths[:length])
-        entries = np.zeros((order + 2, len(examples)), np.int64)
+        entries = np.zeros((order + 2, len(examples)), paths.dtype)
         entries[:length] = paths[:length].take(whole[examples], axis=1)
         entries[-2], entries[-1] = np.bincount(groups), tokens.counts[tokens.words[whole[examples]]]
         tables.append(post.send(entries, _spread(entries[:length], post.destinations)))
