@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywatch.llm.batches import column_function
+from tallywatch.llm.batches import MAX_TASKS, column_function
 from tallywatch.llm.html_blocks import Zone, html_blocks
 from tallywatch.llm.suffix_array import owners_of_runs
 from tallywatch.llm.words import Words, count_between, covered, offsets_of
@@ -69,12 +69,15 @@ def extract_main_text(
     pages = pages.select(F.col("page_id").cast("long"), "url", "html")
     pages = pages.withColumn("host", F.when(host.isNull(), own).otherwise(F.xxhash64(host)))
 
-    groups = F.ceil(F.greatest(F.count("*") / GROUP_PAGES, F.sum(F.octet_length("html")) / group_bytes))
-    large = materialize(pages.groupBy("host").agg(groups.alias("groups")).where("groups > 1"), "hosts")
-    if large.row_count <= max_broadcast_hosts:
-        pages = pages.join(F.broadcast(large.rows), "host", "left")
+    load = F.sum(F.octet_length("html")) / group_bytes
+    groups = F.ceil(F.greatest(F.count("*") / GROUP_PAGES, load))
+    hosts = materialize(pages.groupBy("host").agg(load.alias("load"), groups.alias("groups")), "hosts").rows
+    large = hosts.where("groups > 1").drop("load")
+    large_hosts, tasks = hosts.selectExpr("count_if(groups > 1)", "coalesce(ceil(sum(load)), 0)").first()
+    if large_hosts <= max_broadcast_hosts:
+        pages = pages.join(F.broadcast(large), "host", "left")
     else:
-        pages = join_salted(pages, large.rows, ["host"], "left")
+        pages = join_salted(pages, large, ["host"], "left")
 
     # Only a group of equal rows can outgrow one Arrow batch. It is then worked off batch by batch.
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,7 +87,8 @@ def extract_main_text(
     parse = column_function(pages.sparkSession, _parse, _BLOCKS_DDL)
     group = F.pmod(own, F.coalesce("groups", F.lit(1)))
     parsed = pages.select("host", group.alias("group"), "page_id", "url", parse("html").alias("blocks"))
-    return parsed.groupBy("host", "group").applyInArrow(extract, _RESULT)
+    tasks = min(max(tasks, pages.sparkSession.sparkContext.defaultParallelism), MAX_TASKS)
+    return parsed.repartition(tasks, "host", "group").groupBy("host", "group").applyInArrow(extract, _RESULT)
 
 
 def _parse(pages: pa.Array) -> pa.Array:
