@@ -63,8 +63,8 @@ def drop_near_duplicates(
     """
     rank = F.expr("min(struct(doc_id IS NULL AS unnamed, doc_id, text_hash)) AS first")
     firsts = _grouped(docs, shingle_words, max_distance).groupBy("component").agg(rank)
-    staying = firsts.selectExpr("struct(first.doc_id, first.text_hash) AS identity")
-    rows = docs.selectExpr("struct(doc_id, xxhash64(text) AS text_hash) AS identity", "struct(*) AS document")
+    staying = firsts.selectExpr("concat_ws(' ', first.doc_id, first.text_hash) AS identity")
+    rows = docs.selectExpr("concat_ws(' ', doc_id, xxhash64(text)) AS identity", "struct(*) AS document")
     # Dropping repeated rows first thins them out before the shuffle, which the join then shares.
     return rows.dropDuplicates(["identity"]).join(staying, "identity", "left_semi").select("document.*")
 

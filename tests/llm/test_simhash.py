@@ -1,6 +1,7 @@
 """SimHash groups, against fingerprints made bit by bit and a comparison of all pairs."""
 
 import random
+import re
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -85,5 +86,13 @@ def test_one_whole_row_of_each_group_stays(cluttered):
     assert Counter((row["doc_id"], row["text"]) for row in rows_of(kept)) == Counter(expected)
 
 
+def test_the_texts_are_shuffled_once(spark, sample, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    drop_near_duplicates(queries.read_table(session, sample, "documents")).explain()
+    # One exchange is of the documents, and the other of the identities that stay.
+    assert len(re.findall(r"Exchange hashpartitioning\([^\n]*identity#", capsys.readouterr().out)) == 2
+
+
 def test_an_empty_table_stays_empty(table):
     assert near_duplicate_groups(table([])).count() == drop_near_duplicates(table([])).count() == 0
