@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallywatch.defaults import RUN_TIME_VARIABLE, default_run_time
 from tallywatch.plans import (
     alert_history,
+    alert_log,
     baselines,
     cold_start,
     cycle,
@@ -44,6 +45,7 @@ _JOB_MODULES = (
     baselines,
     cold_start,
     alert_history,
+    alert_log,
     investigations,
     summaries,
     dashboards,

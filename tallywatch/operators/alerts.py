@@ -1,12 +1,13 @@
-"""The alert record that analysts read, and counts of it."""
+"""The alert record that analysts read, counts of it, and what later days and later data make of it."""
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
+from tallywatch.functions.dates import SECONDS_PER_DAY, utc_date
 from tallywatch.functions.numbers import rounded
-from tallywatch.functions.sql import exprs, literal
+from tallywatch.functions.sql import defined, exprs, literal
 from tallywatch.functions.text import render, stable_uuid
 from tallywatch.operators.rules import MESSAGE_FIELDS, Rule
 from tallywatch.operators.scoring import breaches
@@ -14,6 +15,11 @@ from tallywatch.operators.scoring import breaches
 ALERT_NUMBERS = ("metric_value", "baseline_mean", "baseline_std", "deviation_sigma")
 ALERT_PLACES = 4
 
+# An alert is always about the day before that of its detection.
+SCORED_DATE = f"date_sub({utc_date('detected_at')}, 1)"
+
+_ABOUT = ("entity_type", "entity_id", "metric_name")
+
 
 def build_alerts(scores: DataFrame, rules: Sequence[Rule], detected_at: datetime) -> DataFrame:
     """An alert for each score at which its rule fires.
@@ -21,10 +27,20 @@ def build_alerts(scores: DataFrame, rules: Sequence[Rule], detected_at: datetime
     The id depends only on what is anomalous and on which day. Every cycle of a day therefore gives an
     anomaly the same id, and the log can hold it once. Messages are made from the unrounded numbers.
     """
+    return _records(scores, rules, literal(detected_at))
+
+
+def backdated_alerts(scores: DataFrame, rules: Sequence[Rule], run_time: datetime) -> DataFrame:
+    """Like ``build_alerts``, for scores of many days. Each is detected on the next day, at the run's time of day."""
+    time_of_day = f"pmod(unix_seconds({literal(run_time)}), {SECONDS_PER_DAY})"
+    return _records(scores, rules, f"timestamp_seconds((unix_date(date) + 1L) * {SECONDS_PER_DAY} + {time_of_day})")
+
+
+def _records(scores: DataFrame, rules: Sequence[Rule], detected_at: str) -> DataFrame:
     messages = (f"WHEN {literal(rule.metric)} THEN {render(rule.message, MESSAGE_FIELDS)}" for rule in rules)
     return breaches(scores).selectExpr(
         f"{stable_uuid('anomaly_type', 'entity_id', 'metric_name', 'date')} AS alert_id",
-        f"{literal(detected_at)} AS detected_at",
+        f"{detected_at} AS detected_at",
         "anomaly_type",
         "entity_type",
         "entity_id",
@@ -40,3 +56,46 @@ def alert_summary(alerts: DataFrame) -> DataFrame:
     """The number of alerts of each anomaly type and, separately, of each severity."""
     labels = alerts.unpivot([], ["anomaly_type", "severity"], "breakdown", "label")
     return labels.groupBy("breakdown", "label").agg(*exprs("count(*) AS alert_count"))
+
+
+def alert_states(logged: DataFrame) -> DataFrame:
+    """Each logged alert in short: the day that it is about, how grave it is, and whether it is resolved."""
+    return logged.selectExpr(
+        "alert_id",
+        f"{SCORED_DATE} AS scored_date",
+        "detected_at",
+        *_ABOUT,
+        "deviation_sigma",
+        "severity",
+        "is_resolved",
+    )
+
+
+def newly_resolved(logged: DataFrame, last_scored_day: date) -> DataFrame:
+    """The open alerts whose episode ended before the last scored day, now marked as resolved.
+
+    An episode is a run of an entity's alerts on one metric over consecutive dates. Alerts that are already
+    resolved count as part of it. No alert may be about a later day than the last scored one.
+    """
+    alert_days_since = f"dense_rank() OVER (PARTITION BY {', '.join(_ABOUT)} ORDER BY {SCORED_DATE} DESC) - 1"
+    has_ended = f"{alert_days_since} < datediff({literal(last_scored_day)}, {SCORED_DATE})"
+    ended = logged.selectExpr("*", f"{has_ended} AS has_ended").where("has_ended AND is_resolved = 0")
+    return ended.drop("has_ended").withColumns(defined(is_resolved="1"))
+
+
+def alert_corrections(logged: DataFrame, due: DataFrame) -> DataFrame:
+    """Where logged alerts and the breaches that are due for the same days differ, with the ``change_kind``.
+
+    An alert was ``missed`` if it is only due, is ``unfounded`` if it is only logged, and is ``regraded`` if
+    its severity has changed. A deviation that moves within one severity is no correction.
+    """
+    old = logged.selectExpr(
+        f"{SCORED_DATE} AS scored_date", *_ABOUT, "severity AS old_severity", "deviation_sigma AS old_sigma"
+    )
+    new_sigma = f"{rounded('deviation_sigma', ALERT_PLACES)} AS new_sigma"
+    new = due.selectExpr("date AS scored_date", *_ABOUT, "severity AS new_severity", new_sigma)
+    kind = """CASE WHEN old_severity IS NULL THEN 'missed'
+                   WHEN new_severity IS NULL THEN 'unfounded'
+                   ELSE 'regraded' END AS change_kind"""
+    changed = old.join(new, ["scored_date", *_ABOUT], "full").where("NOT old_severity <=> new_severity")
+    return changed.selectExpr("scored_date", *_ABOUT, kind, "old_severity", "new_severity", "old_sigma", "new_sigma")

@@ -49,6 +49,10 @@ class DateRange:
         """This range and so many days before it."""
         return DateRange(self.first and self.first - timedelta(days=days), self.last)
 
+    def shifted(self, days: int) -> DateRange:
+        """The same range so many days later."""
+        return DateRange(*(end and end + timedelta(days=days) for end in (self.first, self.last)))
+
     def whole_months(self) -> DateRange:
         """This range widened to the first and the last day of its months."""
         first = self.first and self.first.replace(day=1)

@@ -41,7 +41,9 @@ SWEPT_WINDOWS = (BASELINE_DAYS, LONG_BASELINE_DAYS)
 SWEPT_THRESHOLDS = (2.0, 2.5, 3.0, 4.0)
 
 
-def _past_scores(sources: Sources, rules: Sequence[Rule], during: DateRange) -> DataFrame:
+def past_scores(sources: Sources, rules: Sequence[Rule], during: DateRange) -> DataFrame:
+    """The scores of a range of days, straight from the raw tables."""
+
     def scores(own: Sequence[Rule]) -> DataFrame:
         return score_days(raw_series(sources, own[0].series, during.with_history(longest_window(own))), own, during)
 
@@ -60,7 +62,7 @@ def rolling_anomalies(
     run_time = run_time or default_run_time()
     during = DateRange(first_date, last_date or scored_day(run_time))
     history = open_store(spark, store)[ALERT_HISTORY]
-    history.replace(breaches(_past_scores(open_sources(spark, source), STANDARD_RULES, during)), during)
+    history.replace(breaches(past_scores(open_sources(spark, source), STANDARD_RULES, during)), during)
     return history.read(during)
 
 
@@ -69,7 +71,7 @@ def custom_rule_alerts(
 ) -> DataFrame:
     """Run one's own rules over all past days, each with its own metric, side, window and threshold."""
     run_time = run_time or default_run_time()
-    scores = _past_scores(open_sources(spark, source), load_rules(rules), complete_days(run_time))
+    scores = past_scores(open_sources(spark, source), load_rules(rules), complete_days(run_time))
     return breaches(scores).selectExpr("date", "entity_id", "metric_name", *SCORE_COLUMNS)
 
 
@@ -79,7 +81,7 @@ def alert_threshold_sweep(
     """How many alerts each rule would have raised under other thresholds and baseline lengths."""
     run_time = run_time or default_run_time()
     variants = [replace(rule, window_days=days) for rule in load_rules(rules) for days in SWEPT_WINDOWS]
-    scores = _past_scores(open_sources(spark, source), variants, complete_days(run_time))
+    scores = past_scores(open_sources(spark, source), variants, complete_days(run_time))
     return triage.threshold_sweep(scores, variants, SWEPT_THRESHOLDS)
 
 
@@ -88,7 +90,7 @@ def alert_episodes(
 ) -> DataFrame:
     """Alerts on consecutive days merged into episodes, so that a lasting problem is one case."""
     run_time = run_time or default_run_time()
-    scores = _past_scores(open_sources(spark, source), load_rules(rules), complete_days(run_time))
+    scores = past_scores(open_sources(spark, source), load_rules(rules), complete_days(run_time))
     return triage.alert_episodes(breaches(scores), scored_day(run_time))
 
 
@@ -98,7 +100,7 @@ def alert_triage_queue(
     """The businesses and clients in each region whose recent alerts most need attention."""
     run_time = run_time or default_run_time()
     sources = open_sources(spark, source)
-    recent = breaches(_past_scores(sources, STANDARD_RULES, DateRange.ending(scored_day(run_time), days)))
+    recent = breaches(past_scores(sources, STANDARD_RULES, DateRange.ending(scored_day(run_time), days)))
     businesses, clients = BUSINESS_DIMENSION.current(sources, run_time), CLIENT_DIMENSION.current(sources, run_time)
     return triage.triage_queue(recent, businesses, clients, size)
 
@@ -109,7 +111,7 @@ def friction_then_usage_drop(
     """Each fall in a client's service usage, with the friction alerts and UX tickets that came before."""
     run_time = run_time or default_run_time()
     sources, during = open_sources(spark, source), complete_days(run_time)
-    alerts = breaches(_past_scores(sources, USAGE_RULES + FRICTION_RULES, during))
+    alerts = breaches(past_scores(sources, USAGE_RULES + FRICTION_RULES, during))
     tickets = daily_ux_tickets(sources.read(TICKETS, during))
     return triage.friction_before_usage_drops(alerts, tickets, lookback_days)
 

@@ -258,6 +258,22 @@ ALERT_HISTORY = Table(
     key=("entity_id", "metric_name", "date"),
     dated_by="date",
 )
+ALERT_CORRECTIONS = Table(
+    "alert_corrections",
+    columns(
+        scored_date=DATE,
+        entity_type=TEXT,
+        entity_id=TEXT,
+        metric_name=TEXT,
+        change_kind=TEXT,
+        old_severity=TEXT,
+        new_severity=TEXT,
+        old_sigma=DOUBLE,
+        new_sigma=DOUBLE,
+    ),
+    key=("entity_id", "metric_name", "scored_date"),
+    dated_by="scored_date",
+)
 BUSINESS_HISTORY = Table(
     "dim_businesses_history",
     StructType(
@@ -318,7 +334,7 @@ DISTINCT_TRANSACTIONS = Table(
     dated_by="operation_time",
 )
 
-# The rows that a cold start has invented for each daily mart, until a backfill takes them out again.
+# The rows that a cold start has invented for each daily mart, until real rows or a backfill take them out again.
 STAND_INS = {
     mart.name: replace(mart, name=f"{mart.name}_stand_ins")
     for mart in (DAILY_TURNOVER, DAILY_SERVICE_USAGE, DAILY_FRICTION_STATS)
@@ -328,6 +344,7 @@ ALL_TABLES = (
     *CORE_TABLES,
     *STAND_INS.values(),
     ALERT_HISTORY,
+    ALERT_CORRECTIONS,
     BUSINESS_HISTORY,
     COUNTERPARTY_SKETCHES,
     TX_COUNT_MODEL,

@@ -72,6 +72,12 @@ def client(client_id, **values):
     return {"client_id": client_id, "full_name": f"Person {client_id}", "is_active": True, **values}
 
 
+def alert(scored_day, **values):
+    about = {"alert_id": f"a{next(_row_ids)}", "entity_type": "business", "entity_id": "b1", "metric_name": "tx_count"}
+    found = {"detected_at": at(scored_day) + timedelta(days=1), "anomaly_type": "turnover_anomaly", "details": ""}
+    return about | found | {"deviation_sigma": 2.0, "severity": "low", "is_resolved": 0} | values
+
+
 def arrow_table(table, rows):
     """Rows with a table's declared types. Columns that a row lacks are null."""
     money = [field.name for field in table.schema if field.dataType == schemas.MONEY]

@@ -1,11 +1,13 @@
 """Fixtures that all tests share."""
 
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
 from tallywatch.defaults import HISTORY_START_VARIABLE, RUN_TIME_VARIABLE
+from tallywatch.folders import Folders
 from tallywatch.scratch import CHECKPOINT_SETTING
 from tallywatch.session import build_session
 from tallywatch.sources.store import Store
@@ -54,6 +56,25 @@ def store(spark, tmp_path):
     return Store(spark, tmp_path / "store")
 
 
+@pytest.fixture
+def stopped_while_writing(monkeypatch):
+    """Stops the job in a block once it has written a table's new rows, but before readers are sent to them."""
+    write_text = Folders.write_text
+
+    @contextmanager
+    def stopped(table):
+        def write_or_stop(files, path, text):
+            if f"/{table.name}/_versions/" in path:
+                raise InterruptedError
+            write_text(files, path, text)
+
+        with monkeypatch.context() as crash, pytest.raises(InterruptedError):
+            crash.setattr(Folders, "write_text", write_or_stop)
+            yield
+
+    return stopped
+
+
 @pytest.fixture
 def inbox(tmp_path):
     """A source folder that the test fills with ``deliver``."""
