@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from tallywatch import defaults
 from tallywatch.functions.draws import Draws
 from tallywatch.functions.numbers import money, rounded_ratio
-from tallywatch.functions.sql import defined, literal, named
+from tallywatch.functions.sql import defined, exprs, literal, named
+from tallywatch.operators.frames import stack
 from tallywatch.periods import DateRange
 from tallywatch.vocabulary import NO_ID
 
@@ -132,3 +133,28 @@ def cap_profiles(profile: DataFrame, key: Sequence[str], limit: int) -> DataFram
     """
     position = f"row_number() OVER (ORDER BY {', '.join(key)}) AS position"
     return profile.orderBy(*key).limit(limit).selectExpr("*", position)
+
+
+def replacement_report(
+    before: DataFrame, stand_ins: DataFrame, after: DataFrame, key: Sequence[str], control: str
+) -> DataFrame:
+    """Per date, what became of a mart's rows when real history took the place of the stand-ins among them.
+
+    ``row_count`` and ``control_total``, the sum of the measure ``control``, describe the mart afterwards.
+    """
+    sightings = [
+        before.selectExpr(*key, "true AS was_stored"),
+        stand_ins.selectExpr(*key, "true AS was_invented"),
+        after.selectExpr(*key, "true AS is_stored", f"{control} AS control"),
+    ]
+    flags = (f"count({name}) > 0 AS {name}" for name in ("was_stored", "was_invented", "is_stored"))
+    per_key = stack(sightings).groupBy(*key).agg(*exprs(*flags, "sum(control) AS control"))
+    counts = exprs(
+        "count_if(was_invented AND NOT is_stored) AS removed_rows",
+        "count_if(was_invented AND is_stored) AS replaced_rows",
+        "count_if(NOT was_stored) AS added_rows",
+        "count_if(was_stored AND NOT was_invented) AS kept_rows",
+        "count_if(is_stored) AS row_count",
+        "coalesce(sum(control), 0) AS control_total",
+    )
+    return per_key.groupBy("date").agg(*counts)

@@ -1,7 +1,8 @@
 """Give daily marts without history some stand-in history, so that detection can begin at once.
 
 Only these jobs, and a first start that is asked to, fill anything. A mart with any past day is left alone,
-and a stored row is never replaced. The invented rows are recorded first, so that a backfill can drop them.
+and a stored row is never replaced. The invented rows are recorded first, so that a backfill or
+``end_cold_start`` can drop them.
 """
 
 from collections.abc import Callable
@@ -17,7 +18,8 @@ from tallywatch.operators import cold_start
 from tallywatch.operators.frames import stack
 from tallywatch.periods import DateRange, complete_days, scored_day
 from tallywatch.plans import summaries
-from tallywatch.plans.subjects import SUBJECTS
+from tallywatch.plans.subjects import SUBJECTS, Mart
+from tallywatch.scratch import materialize
 from tallywatch.session import side_by_side
 from tallywatch.sources import tables
 from tallywatch.sources.readers import Source, open_sources
@@ -26,6 +28,13 @@ from tallywatch.sources.store import Store, Target, open_store
 # How many profiles of each kind a limited cold start takes.
 PROFILE_LIMITS = {"business": 200, "usage": 1000, "ux": 500, "session": 500}
 
+# The measure of each daily mart that adds up to the number of raw rows behind it, once no stand-in is left.
+RAW_ROW_COUNTS = {
+    tables.DAILY_TURNOVER.name: "tx_count",
+    tables.DAILY_SERVICE_USAGE.name: "event_count",
+    tables.DAILY_FRICTION_STATS.name: "friction_event_count",
+}
+
 
 @dataclass(frozen=True)
 class Filler:
@@ -101,6 +110,25 @@ def bootstrap_friction(
     return store[FRICTION_FILLER.table].read()
 
 
+def end_cold_start(spark: SparkSession, source: Source, store: Target) -> DataFrame:
+    """Replace the stand-in history of the three daily marts with real history, and account for each day's rows.
+
+    Per mart and date it counts the stand-ins that were removed or replaced, and the real rows that were added
+    or kept. ``control_total`` is the number of transactions, service events or UX events that the day now holds.
+    """
+    sources, store = open_sources(spark, source), open_store(spark, store)
+
+    def make_real(mart: Mart) -> DataFrame:
+        table = mart.table
+        before, stand_ins = store[table].read(), mart.stand_ins(store)
+        mart.backfill(sources, store)
+        after = store[table].read()
+        days = cold_start.replacement_report(before, stand_ins, after, table.key, RAW_ROW_COUNTS[table.name])
+        return materialize(days.selectExpr(f"{literal(table.name)} AS mart", "*"), "replacements").rows
+
+    return stack(side_by_side(spark, make_real, (subject.daily for subject in SUBJECTS)))
+
+
 def cap_profiles(spark: SparkSession, source: Source) -> DataFrame:
     """The profiles that a limited cold start takes: the first so many of each kind, by key."""
     sources = open_sources(spark, source)

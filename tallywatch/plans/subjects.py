@@ -14,7 +14,7 @@ from tallywatch.session import side_by_side
 from tallywatch.sources import tables
 from tallywatch.sources.readers import Sources
 from tallywatch.sources.schemas import SERVICE_EVENTS, SESSIONS, TICKETS, TRANSACTIONS, UX_EVENTS, SourceTable
-from tallywatch.sources.store import Store
+from tallywatch.sources.store import Store, StoredTable
 
 
 @dataclass(frozen=True)
@@ -33,18 +33,38 @@ class Mart:
     def backfill(self, sources: Sources, store: Store, during: DateRange = ALL_TIME) -> int:
         """Recompute whole periods, and drop what a cold start invented there. Returns the number of rows recomputed."""
         mart, rows = store[self.table], self.compute(sources, during)
-        stand_ins = tables.STAND_INS.get(self.table.name)
-        if stand_ins is None or not store[stand_ins].folders(during):
+        if (invented := self._invented(store, during)) is None:
             return mart.upsert(rows, during)
-        invented = store[stand_ins].read(during)
-        row_count = mart.upsert(rows, during, removing=mart.read(during).intersect(invented))
-        store[stand_ins].replace(invented.limit(0), during)
+        row_count = mart.upsert(rows, during, removing=self.stand_ins(store, during))
+        invented.replace(rows.limit(0), during)
         return row_count
 
     def refresh(self, sources: Sources, store: Store, run_time: datetime | date) -> int:
         """Recompute the periods that are still open to late rows, and leave older ones alone."""
         during = self.period.open_at(run_time)
-        return store[self.table].upsert(self.compute(sources, during), during)
+        return self.upsert(store, self.compute(sources, during), during)
+
+    def upsert(self, store: Store, rows: DataFrame, during: Days) -> int:
+        """Store real rows of the given days, and strike their keys off the invented rows. Returns their number."""
+        row_count = store[self.table].upsert(rows, during)
+        if (invented := self._invented(store, during)) is not None:
+            overtaken = invented.read(during).join(rows, list(self.table.key), "left_semi")
+            invented.upsert(rows.limit(0), during, removing=overtaken)
+        return row_count
+
+    def stand_ins(self, store: Store, during: Days = ALL_TIME) -> DataFrame:
+        """The stored rows that a cold start has invented.
+
+        Whole rows are compared with the record of them, since a job may have stopped between replacing a
+        row and striking it off.
+        """
+        stored, invented = store[self.table].read(during), self._invented(store, during)
+        return stored.limit(0) if invented is None else stored.intersect(invented.read(during))
+
+    def _invented(self, store: Store, during: Days) -> StoredTable | None:
+        """The record of the mart's invented rows, if it has any on the given days."""
+        record = tables.STAND_INS.get(self.table.name)
+        return store[record] if record is not None and store[record].folders(during) else None
 
 
 @dataclass(frozen=True)

@@ -9,7 +9,8 @@ from tallywatch.operators import cold_start as operators
 from tallywatch.periods import DateRange
 from tallywatch.plans import cold_start, cycle, detection, marts, summaries
 from tallywatch.plans.definitions import definition
-from tallywatch.plans.subjects import MARTS
+from tallywatch.plans.subjects import MARTS, SUBJECTS, TURNOVER
+from tallywatch.sources.tables import DAILY_SERVICE_USAGE, DAILY_TURNOVER, STAND_INS
 from tallywatch.vocabulary import NO_ID
 from tests.builders import RUN_TIME, days_until, deliver, transaction
 from tests.comparing import assert_matches_sql, rows_of, run_sql, values_of
@@ -124,3 +125,35 @@ def test_a_backfill_leaves_no_invented_row_in_its_months(spark, odd, store):
     for mart in MARTS:
         assert assert_matches_sql(store[mart.table].read(), definition(mart.table.name), odd)
     assert assert_matches_sql(detection.detect(spark, store, RUN_TIME), definition("anomaly_alerts"), odd)
+
+
+def test_ending_a_cold_start_accounts_for_every_row_even_if_a_stand_in_equals_the_real_one(spark, inbox, store):
+    earlier = days_until("2026-01-05", 1)[0]
+    source = deliver(inbox, bank_transactions=[transaction(day) for day in (earlier, DAYS[0], DAYS[-1], DAYS[-1])])
+    cold_start.bootstrap_turnover(spark, source, store)
+    lucky_draws = marts.daily_turnover(spark, source)
+    for table in (DAILY_TURNOVER, STAND_INS[DAILY_TURNOVER.name]):
+        store[table].upsert(lucky_draws, DateRange(DAYS[0]))
+    marts.refresh_turnover(spark, source, store, RUN_TIME)
+    assert values_of(TURNOVER.daily.stand_ins(store), "date") == [(day,) for day in DAYS[:-1]]
+
+    assert values_of(cold_start.end_cold_start(spark, source, store.root).drop("mart")) == [
+        (earlier, 0, 0, 1, 0, 1, 1),
+        (DAYS[0], 0, 1, 0, 0, 1, 1),
+        *((day, 1, 0, 0, 0, 0, 0) for day in DAYS[1:-1]),
+        (DAYS[-1], 0, 0, 0, 1, 1, 2),
+    ]
+    folders = store[DAILY_TURNOVER].folders()
+    assert cold_start.end_cold_start(spark, source, store.root).where("kept_rows != 1").isEmpty()
+    assert store[DAILY_TURNOVER].folders() == folders
+
+
+def test_a_cold_start_can_be_ended_after_a_stop_and_leaves_the_true_alerts(spark, odd, store, stopped_while_writing):
+    cycle.cold_startup(spark, odd, store)
+    with stopped_while_writing(STAND_INS[DAILY_SERVICE_USAGE.name]):
+        cold_start.end_cold_start(spark, odd, store)
+    cold_start.end_cold_start(spark, odd, store.root)
+    for table in (subject.daily.table for subject in SUBJECTS):
+        assert assert_matches_sql(store[table].read(), definition(table.name), odd)
+        assert not store[STAND_INS[table.name]].folders()
+    assert assert_matches_sql(detection.detect(spark, store, RUN_TIME), definition("anomaly_alerts"), odd)
