@@ -16,6 +16,9 @@ from tallywatch.vocabulary import NO_ID
 
 REPORTED_CORRECTIONS = ("tx_count", "inflow_sum", "outflow_sum")
 
+# A type that holds the counts, money and rates of all marts exactly.
+ANY_MEASURE = "decimal(24, 4)"
+
 
 def load_audit(facts: DataFrame, time_column: str, required: Sequence[str]) -> DataFrame:
     """Per load date: all rows, and those that are late, future-dated, repeated or lack a required value.
@@ -108,6 +111,31 @@ def correction_report(corrections: DataFrame) -> DataFrame:
     return corrections.selectExpr("date", "business_id", "action", *values)
 
 
+def measure_changes(stored: DataFrame, recomputed: DataFrame, key: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """One row per recomputed mart row and measure whose value is not the stored one, with both values.
+
+    ``key`` names the entity, perhaps a service or funnel, and the period. If it is not stored, the ``action``
+    is an insert, and every measure changes from null.
+    """
+    entity, *detail, period = key
+    old = stored.selectExpr(*key, "true AS was_stored", *(f"{name} AS old_{name}" for name in measures))
+    values = (
+        f"""struct({literal(name)} AS measure,
+                   CAST(old_{name} AS {ANY_MEASURE}) AS old_value,
+                   CAST({name} AS {ANY_MEASURE}) AS new_value)"""
+        for name in measures
+    )
+    compared = recomputed.join(old, list(key), "left").selectExpr(
+        f"{period} AS period",
+        f"{entity} AS entity_id",
+        f"{detail[0] if detail else literal('')} AS detail_id",
+        "IF(was_stored, 'update', 'insert') AS action",
+        f"inline(array({', '.join(values)}))",
+    )
+    changed = compared.where("NOT old_value <=> new_value")
+    return changed.select("period", "entity_id", "detail_id", "measure", "action", "old_value", "new_value")
+
+
 def daily_monthly_reconciliation(events: DataFrame) -> DataFrame:
     """Months in which the monthly usage mart differs from the daily one, which closes to late rows sooner."""
 

@@ -24,6 +24,9 @@ REQUIRED_VALUES = {
     schemas.TICKETS.name: ("is_ux_related",),
 }
 
+# A deviation is computed in floating point, so it can move by a cent although no row has changed.
+UNREPORTED_MEASURES = ("balance_volatility",)
+
 
 def raw_source_audit(spark: SparkSession, source: Source, loaded_since: date | None = None) -> DataFrame:
     """Late, future-dated, repeated and incomplete rows in each day's load of each fact table.
@@ -90,11 +93,32 @@ def repair_late_rows(spark: SparkSession, source: Source, store: Target, loaded_
     sources, store = open_sources(spark, source), open_store(spark, store)
 
     def repair(mart: Mart) -> tuple[str, int]:
-        return mart.table.name, store[mart.table].upsert(*recompute_late(mart, sources, DateRange(loaded_since)))
+        return mart.table.name, mart.upsert(store, *recompute_late(mart, sources, DateRange(loaded_since)))
 
     return literal_rows(spark, side_by_side(spark, repair, MARTS), "mart string, row_count bigint")
 
 
+def repair_late_measures(
+    spark: SparkSession, source: Source, store: Target, loaded_since: date | None = None
+) -> DataFrame:
+    """Repair all five marts as ``repair_late_rows`` does, and report the old and new value of each changed measure.
+
+    Each mart is repaired in one write. After a stop, a rerun repairs and reports the marts that were left.
+    """
+    sources, store = open_sources(spark, source), open_store(spark, store)
+
+    def repair(mart: Mart) -> DataFrame:
+        table = mart.table
+        rows, days = recompute_late(mart, sources, DateRange(loaded_since))
+        rows = materialize(rows, "recomputed").rows
+        measures = [name for name in table.schema.names if name not in (*table.key, *UNREPORTED_MEASURES)]
+        changes = materialize(quality.measure_changes(store[table].read(days), rows, table.key, measures), "changes")
+        mart.upsert(store, rows, days)
+        return changes.rows.selectExpr(f"{literal(table.name)} AS mart", "*")
+
+    return stack(side_by_side(spark, repair, MARTS))
+
+
 def repair_late_turnover(
     spark: SparkSession, source: Source, store: Target, loaded_since: date | None = None
 ) -> DataFrame:

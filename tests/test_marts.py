@@ -7,7 +7,7 @@ import pytest
 
 from tallywatch.operators.friction import client_daily_friction
 from tallywatch.operators.usage import client_daily_usage
-from tallywatch.plans import marts
+from tallywatch.plans import marts, quality
 from tallywatch.plans.definitions import definition
 from tallywatch.plans.quality import repair_late_rows, repair_late_turnover, transaction_quarantine
 from tallywatch.plans.subjects import MARTS
@@ -144,6 +144,32 @@ def test_a_repair_of_all_marts_recomputes_only_what_newly_loaded_late_rows_touch
         assert_matches_sql(store[mart.table].read(), definition(mart.table.name), source)
 
 
+def test_a_repair_reports_each_changed_measure_and_a_rerun_what_a_stop_left(spark, inbox, store, stopped_while_writing):
+    known = {"ux_events": [ux_event(FEBRUARY)], "ux_sessions": [session(FEBRUARY, funnel_id="f2")]}
+    marts.daily_friction_stats(spark, deliver(inbox, **known), store)
+    source = deliver(
+        inbox,
+        bank_transactions=[transaction("2023-11-05", loaded_at=RUN)],
+        support_tickets=[ticket(FEBRUARY, loaded_at=RUN), ticket(FEBRUARY, client_id="c2", loaded_at=RUN)],
+    )
+    with stopped_while_writing(tables.DAILY_FRICTION_STATS):
+        quality.repair_late_measures(spark, source, store)
+
+    deliver(inbox, service_events=[service_event(FEBRUARY, loaded_at=RUN)])
+    inserted = {"cancel_count": 0, "event_count": 1, "session_count": 1, "tx_count": 0, "tx_sum": 0}
+    assert values_of(quality.repair_late_measures(spark, source, store.root)) == [
+        ("daily_friction_stats", FEBRUARY, "c1", "f1", "ux_tickets_count", "update", 0, 1),
+        ("daily_friction_stats", FEBRUARY, "c1", "f2", "ux_tickets_count", "update", 0, 1),
+        *(("daily_service_usage", FEBRUARY, "c1", "s1", name, "insert", None, new) for name, new in inserted.items()),
+    ]
+    assert quality.repair_late_measures(spark, source, store).isEmpty()
+    # The service event is not late for its month, which is left to the regular refresh.
+    assert store[tables.MONTHLY_SERVICE_USAGE].read().isEmpty()
+    marts.refresh_monthly_service_usage(spark, source, store, RUN)
+    for mart in MARTS:
+        assert assert_matches_sql(store[mart.table].read(), definition(mart.table.name), source)
+
+
 def test_accepted_and_quarantined_rows_are_exactly_the_input_also_after_a_rerun(spark, odd, store):
     for _ in range(2):
         transaction_quarantine(spark, odd, store)
