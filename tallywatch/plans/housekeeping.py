@@ -4,9 +4,15 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallywatch.functions.sql import literal
+from tallywatch.operators.frames import stack
 from tallywatch.periods import DateRange
+from tallywatch.session import side_by_side
 from tallywatch.sources.store import Target, open_store
-from tallywatch.sources.tables import ALL_TABLES, table_named
+from tallywatch.sources.tables import ALL_TABLES, CORE_TABLES, Table, table_named
+
+# A table's control total adds up the first of these columns that it has.
+CONTROL_COLUMNS = ("session_count", "tx_count", "is_active")
 
 
 def read_table(
@@ -16,6 +22,24 @@ def read_table(
     return open_store(spark, store)[table_named(table)].read(DateRange(first_date, last_date))
 
 
+def catalog_totals(spark: SparkSession, catalog_database: str) -> DataFrame:
+    """What dashboards see now: the rows and a control total of each core table, opened by its name alone.
+
+    The total counts the sessions or transactions of a mart, and the active entries of a dimension. It is
+    zero for other tables.
+    """
+
+    def totals(table: Table) -> DataFrame:
+        control = next((name for name in CONTROL_COLUMNS if name in table.schema.names), "0")
+        return spark.table(f"`{catalog_database}`.{table.name}").selectExpr(
+            f"{literal(table.name)} AS table_name",
+            "count(*) AS row_count",
+            f"coalesce(sum({control}), 0) AS control_total",
+        )
+
+    return stack(side_by_side(spark, totals, CORE_TABLES))
+
+
 def compact_table(
     spark: SparkSession, store: Target, table: str, first_date: date | None = None, last_date: date | None = None
 ) -> None:

@@ -8,7 +8,8 @@ from pyspark import TaskContext
 
 from tallywatch.operators.rules import Rule
 from tallywatch.plans import dimensions, marts
-from tallywatch.plans.cycle import Cycle, cold_startup, run_cycle, service_startup
+from tallywatch.plans.cycle import Cycle, cold_startup, ensure_tables, run_cycle, service_startup
+from tallywatch.plans.housekeeping import catalog_totals
 from tallywatch.sources import tables
 from tallywatch.sources.readers import ParquetSources
 from tallywatch.sources.schemas import SESSIONS
@@ -176,3 +177,16 @@ def test_a_sync_fills_in_defaults_replaces_whole_rows_and_deletes_nothing(spark,
     expected = [("f1", "Join", NO_ID, "", 0, 0, RUN_TIME), ("f2", "Send", NO_ID, "", 0, 1, LATER)]
     assert sync(LATER, {"funnel_id": "f2", "funnel_name": "Send", "is_active": True}) == expected
     assert sync(LATER + timedelta(days=1)) == expected
+
+
+def test_another_session_sees_each_cycle_under_the_names_of_the_tables(spark, inbox, store):
+    registry = [business("b1"), business("b2", is_active=False)]
+    deliver(inbox, bank_transactions=[transaction(RUN_TIME)], business_clients=registry)
+    ensure_tables(spark, store, "dashboards")
+    reader = spark.newSession()
+    assert values_of(catalog_totals(reader, "dashboards"), "row_count", "control_total") == [(0, 0)] * 13
+    for count in (2, 3):
+        source = deliver(inbox, bank_transactions=[transaction(RUN_TIME)])
+        run_cycle(spark, source, store.root, RUN_TIME).raise_if_failed()
+        filled = values_of(catalog_totals(reader, "dashboards").where("row_count > 0"))
+        assert filled == [("daily_turnover", 1, count), ("dim_businesses", 2, 1), ("monthly_turnover", 1, count)]
