@@ -6,9 +6,11 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
+from tallywatch.functions.sql import literal
 from tallywatch.operators import friction, turnover, usage
+from tallywatch.operators.frames import stack
 from tallywatch.operators.series import FRICTION_SERIES, FUNNEL_SERIES, TURNOVER_SERIES, USAGE_SERIES, Series
-from tallywatch.periods import ALL_TIME, DAY, MONTH, DateRange, Days, Period
+from tallywatch.periods import ALL_TIME, DAY, MONTH, DateRange, Days, DaySet, Period
 from tallywatch.scratch import Saved
 from tallywatch.session import side_by_side
 from tallywatch.sources import tables
@@ -39,9 +41,13 @@ class Mart:
         invented.replace(rows.limit(0), during)
         return row_count
 
-    def refresh(self, sources: Sources, store: Store, run_time: datetime | date) -> int:
-        """Recompute the periods that are still open to late rows, and leave older ones alone."""
+    def refresh(
+        self, sources: Sources, store: Store, run_time: datetime | date, loaded_since: datetime | None = None
+    ) -> int:
+        """Recompute the periods that are still open to late rows, or those of them with a row ``loaded_since``."""
         during = self.period.open_at(run_time)
+        if loaded_since is not None and not (during := self._days_with_loads(sources, during, loaded_since)):
+            return 0
         return self.upsert(store, self.compute(sources, during), during)
 
     def upsert(self, store: Store, rows: DataFrame, during: Days) -> int:
@@ -61,6 +67,14 @@ class Mart:
         stored, invented = store[self.table].read(during), self._invented(store, during)
         return stored.limit(0) if invented is None else stored.intersect(invented.read(during))
 
+    def _days_with_loads(self, sources: Sources, during: DateRange, since: datetime) -> DaySet:
+        """All days of the periods that have got a row since a time. Only the two time columns are scanned."""
+        periods = stack(
+            rows.where(f"loaded_at >= {literal(since)}").selectExpr(self.period.of(raw.time_column))
+            for raw, rows in zip(self.inputs, sources.read_all(self.inputs, during), strict=True)
+        )
+        return self.period.all_days(periods.selectExpr(f"collect_set({self.period.column})").first()[0])
+
     def _invented(self, store: Store, during: Days) -> StoredTable | None:
         """The record of the mart's invented rows, if it has any on the given days."""
         record = tables.STAND_INS.get(self.table.name)
@@ -83,11 +97,18 @@ class Subject:
         """The subject's marts, the daily one first."""
         return (self.daily, self.monthly) if self.monthly else (self.daily,)
 
-    def refresh(self, sources: Sources, store: Store, run_time: datetime | date, monthly: bool = True) -> int:
+    def refresh(
+        self,
+        sources: Sources,
+        store: Store,
+        run_time: datetime | date,
+        monthly: bool = True,
+        loaded_since: datetime | None = None,
+    ) -> int:
         """Refresh the subject's marts, or only the daily one. Returns the number of rows recomputed."""
         marts = self.marts if monthly else [self.daily]
         sources = sources.for_several_reads(self.daily.inputs, marts[-1].period.open_at(run_time))
-        return sum(side_by_side(store.spark, lambda mart: mart.refresh(sources, store, run_time), marts))
+        return sum(side_by_side(store.spark, lambda mart: mart.refresh(sources, store, run_time, loaded_since), marts))
 
     def series_from(self, mart_rows: DataFrame) -> DataFrame:
         """The daily series from rows of the daily mart.

@@ -190,3 +190,19 @@ def test_another_session_sees_each_cycle_under_the_names_of_the_tables(spark, in
         run_cycle(spark, source, store.root, RUN_TIME).raise_if_failed()
         filled = values_of(catalog_totals(reader, "dashboards").where("row_count > 0"))
         assert filled == [("daily_turnover", 1, count), ("dim_businesses", 2, 1), ("monthly_turnover", 1, count)]
+
+
+def test_a_cycle_can_skip_the_periods_that_got_no_new_loads(spark, inbox, store):
+    def recomputed(since):
+        report = run_cycle(spark, inbox, store, LATER, sync_dimensions=False, loaded_since=since)
+        report.raise_if_failed()
+        return {step.step: step.row_count for step in report.steps if step.row_count}
+
+    deliver(inbox, bank_transactions=map(transaction, DAYS), service_events=[service_event(DAYS[-1])])
+    marts.backfill(spark, inbox, store)
+    assert recomputed(RUN_TIME) == {}
+
+    deliver(inbox, bank_transactions=[transaction("2026-03-31", loaded_at=RUN_TIME)])
+    assert recomputed(RUN_TIME) == {"turnover": 2}
+    assert values_of(store[tables.DAILY_TURNOVER].read()) == values_of(marts.daily_turnover(spark, inbox))
+    assert values_of(store[tables.MONTHLY_TURNOVER].read()) == values_of(marts.monthly_turnover(spark, inbox))
