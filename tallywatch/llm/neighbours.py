@@ -6,6 +6,9 @@ in the leaves that it reaches are then ranked exactly, and Spark merges the best
 
 How many leaves are enough depends on the data. So each shard measures its own recall against brute force
 on some of its vectors, and stores the number of leaves that reaches the target.
+
+Every block of queries must meet every forest, so forests never pass through a shuffle. They are files in the
+shared folder. A task opens several of them in turn, and sends on only each query's best of them all.
 """
 
 import math
@@ -16,22 +19,26 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tallywatch.llm.batches import prepare_workers
+from tallywatch.folders import Folders
+from tallywatch.llm.batches import dealt_by, prepare_workers
+from tallywatch.llm.shard_files import read_arrays, write_arrays
 from tallywatch.llm.words import offsets_of
 from tallywatch.operators.frames import top_per_group
-from tallywatch.scratch import materialize
+from tallywatch.scratch import materialize, scratch_folder
 
 NEIGHBOURS = 20
 TREES = 32
 LEAF_SIZE = 64
 TARGET_RECALL = 0.96
 
-# A shard holds about this many bytes of vectors. A task searches one shard for one block of queries.
+# A shard holds about this many bytes of vectors. A task searches some shards for one block of queries.
 SHARD_BYTES = 16 << 20
 QUERIES_PER_BLOCK = 2048
+SHARDS_PER_TASK = 64
 
 # The vectors of a shard on which its recall is measured.
 PROBES = 128
@@ -40,14 +47,11 @@ PROBES = 128
 _STEPS_AT_ONCE = 1 << 17
 
 _FOUND = "query_id long, vec_id long, score double"
-_FOREST = (
-    "width int, shard long, leaves long, ids array<array<long>>, vectors array<double>, "
-    "members array<int>, directions array<float>, thresholds array<float>"
-)
+_FOREST = "width int, shard int, leaves long, file string"
 
 
 class VectorIndex(NamedTuple):
-    """A saved table with one forest per ``width`` of vector and ``shard``, and the number of shards."""
+    """A saved table that names the ``file`` of each ``shard`` and ``width`` of vector, and the number of shards."""
 
     forests: DataFrame
     shards: int
@@ -72,33 +76,46 @@ def build_index(
     prepare_workers(vectors.sparkSession)
     usable = _usable(vectors)
     shards = math.ceil((usable.agg(F.sum(8 * F.col("width") + 8 * trees)).first()[0] or 1) / shard_bytes)
-    dealt = usable.withColumn("shard", F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(shards)))
-    forests = dealt.groupBy("width", "shard").applyInArrow(
-        lambda rows: _index_shard(neighbours, target_recall, trees, leaf_size, rows), _FOREST
+    folder = scratch_folder(vectors.sparkSession, "forest-files")
+    Folders(vectors.sparkSession, folder).make(folder)
+    dealt = dealt_by(usable.distinct().withColumn("shard", _drawn(shards)), "shard", shards)
+    forests = dealt.groupBy("shard", "width").applyInArrow(
+        lambda rows: _index_shard(folder, neighbours, target_recall, trees, leaf_size, rows), _FOREST
     )
     return VectorIndex(materialize(forests, "forests").rows, shards)
 
 
-def search_index(index: VectorIndex, queries: DataFrame, neighbours: int = NEIGHBOURS) -> DataFrame:
+def search_index(
+    index: VectorIndex,
+    queries: DataFrame,
+    neighbours: int = NEIGHBOURS,
+    queries_per_block: int = QUERIES_PER_BLOCK,
+    shards_per_task: int = SHARDS_PER_TASK,
+) -> DataFrame:
     """Each query's nearest vectors found: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
     Queries have the columns of indexed vectors, and the same ones take no part. The score is the exact
     inner product in double precision, and ties go to the smaller ``vec_id``. A query never finds its own
     id, nor a vector of another length; if there are too few others it gets them all. Different vectors
     under one id count as one, with the best of their scores.
+
+    The two sizes bound the work that is lost with an executor, and have no effect on the result.
     """
     prepare_workers(queries.sparkSession)
     usable = _usable(queries)
-    blocks = math.ceil(max(usable.count(), 1) / QUERIES_PER_BLOCK)
-
-    def each(count: int) -> Column:
-        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1)))
-
-    asked = usable.withColumn("block", F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(blocks)))
-    cell = ["width", "shard", "block"]
-    asked = asked.withColumn("shard", each(index.shards)).groupBy(*cell)
-    offered = index.forests.withColumn("block", each(blocks)).groupBy(*cell)
-    found = asked.cogroup(offered).applyInArrow(partial(_search_shard, neighbours), _FOUND)
+    blocks = math.ceil(max(usable.count(), 1) / queries_per_block)
+    # Each block is searched by so many tasks, which share out the shards. Few blocks get more, to use all cores.
+    to_fill_cores = math.ceil(queries.sparkSession.sparkContext.defaultParallelism / blocks)
+    ways = min(index.shards, max(math.ceil(index.shards / shards_per_task), to_fill_cores))
+
+    def by_task(rows: DataFrame, block: Column, way: Column) -> GroupedData:
+        numbered = rows.withColumn("block", block).withColumn("way", way)
+        numbered = numbered.withColumn("task", F.col("block") * ways + F.col("way"))
+        return dealt_by(numbered, "task", blocks * ways).groupBy("task")
+
+    asked = by_task(usable.distinct(), _drawn(blocks), _each(ways))
+    offered = by_task(index.forests, _each(blocks), F.col("shard") % ways)
+    found = asked.cogroup(offered).applyInArrow(partial(_search_shards, neighbours), _FOUND)
     best = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     ranked = top_per_group(best, ["query_id"], "score DESC, vec_id", neighbours)
     return ranked.selectExpr("query_id", "position AS rank", "vec_id", "score")
@@ -108,7 +125,15 @@ def _usable(vectors: DataFrame) -> DataFrame:
     rows = vectors.selectExpr("CAST(vec_id AS long) AS vec_id", "CAST(embedding AS array<double>) AS embedding")
     finite = "forall(embedding, x -> coalesce(abs(x) < double('inf'), false))"
     usable = rows.where(f"vec_id IS NOT NULL AND {finite} AND exists(embedding, x -> x != 0)")
-    return usable.distinct().withColumn("width", F.size("embedding"))
+    return usable.withColumn("width", F.size("embedding"))
+
+
+def _drawn(count: int) -> Column:
+    return F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(count)).cast("int")
+
+
+def _each(count: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
 
 class Forest(NamedTuple):
@@ -200,21 +225,18 @@ def _matrix(rows: pa.Table) -> np.ndarray:
     return rows["embedding"].combine_chunks().flatten().to_numpy().reshape(rows.num_rows, -1)
 
 
-def _index_shard(neighbours: int, target_recall: float, trees: int, leaf_size: int, rows: pa.Table) -> pa.Table:
-    rows = rows.sort_by("vec_id")
+def _index_shard(
+    folder: str, neighbours: int, target_recall: float, trees: int, leaf_size: int, rows: pa.Table
+) -> pa.Table:
+    """Write one forest's file. The shard seeds its draws, so a task that is run again writes the same one."""
+    rows, width, shard = rows.sort_by("vec_id"), rows["width"][0].as_py(), rows["shard"][0].as_py()
     vectors, groups, copies = np.unique(_matrix(rows), axis=0, return_inverse=True, return_counts=True)
-    ids = pa.ListArray.from_arrays(offsets_of(copies), rows["vec_id"].to_numpy()[np.argsort(groups, kind="stable")])
-    random = np.random.default_rng(rows["shard"][0].as_py())
+    ids = {"ids": rows["vec_id"].to_numpy()[np.argsort(groups, kind="stable")], "id_offsets": offsets_of(copies)}
+    random, file = np.random.default_rng(shard), f"{folder}/{width}-{shard:06d}.arrow"
     forest = Forest.grow(_as_points(vectors), trees, leaf_size, random)
-    arrays = {name: array.ravel() for name, array in {"vectors": vectors, **forest._asdict()}.items()} | {"ids": ids}
-    return pa.table(
-        {
-            "width": rows["width"][:1],
-            "shard": rows["shard"][:1],
-            "leaves": [_leaves_needed(forest, vectors, neighbours, target_recall, random)],
-            **{name: pa.ListArray.from_arrays([0, len(array)], array) for name, array in arrays.items()},
-        }
-    )
+    write_arrays(file, {name: array.ravel() for name, array in {"vectors": vectors, **forest._asdict(), **ids}.items()})
+    leaves = _leaves_needed(forest, vectors, neighbours, target_recall, random)
+    return pa.table({"width": rows["width"][:1], "shard": rows["shard"][:1], "leaves": [leaves], "file": [file]})
 
 
 def _leaves_needed(
@@ -235,20 +257,46 @@ def _leaves_needed(
     return max(visited, len(forest.members))
 
 
-def _search_shard(neighbours: int, queries: pa.Table, shard: pa.Table) -> pa.Table:
-    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-    if queries.num_rows and shard.num_rows:
-        ids, asked = shard["ids"][0].values, _matrix(queries)
-        members, directions, thresholds = (shard[name][0].values.to_numpy() for name in Forest._fields)
-        vectors, trees = shard["vectors"][0].values.to_numpy().reshape(len(ids), -1), len(members) // len(ids)
-        directions = directions.reshape(trees, -1, vectors.shape[1] + 1)
-        forest = Forest(members.reshape(trees, -1), directions, thresholds.reshape(trees, -1))
-        finalists = _finalists(forest, _as_points(vectors), _as_queries(asked), shard["leaves"][0].as_py(), neighbours)
-        for query_id, query, best in zip(queries["vec_id"].to_numpy(), asked, finalists, strict=True):
-            vec_ids, scores = _ranked(query, vectors[best], ids.take(best))
-            others = np.flatnonzero(vec_ids != query_id)[:neighbours]
-            found.append((np.full(len(others), query_id), vec_ids[others], scores[others]))
-    return pa.table([np.concatenate(column) for column in zip(*found, strict=True)], ["query_id", "vec_id", "score"])
+class _Scored(NamedTuple):
+    """Ids, and their exact scores for one query."""
+
+    ids: np.ndarray = np.empty(0, np.int64)
+    scores: np.ndarray = np.empty(0)
+
+    def nearest_with(self, more: "_Scored", query_id: int, neighbours: int) -> "_Scored":
+        """The nearest distinct ids of both, in order and without the query's own."""
+        ids, scores = map(np.concatenate, zip(self, more, strict=True))
+        order = np.lexsort((ids, -scores))
+        order = order[np.sort(np.unique(ids[order], return_index=True)[1])]
+        order = order[ids[order] != query_id][:neighbours]
+        return _Scored(ids[order], scores[order])
+
+
+def _search_shards(neighbours: int, queries: pa.Table, forests: pa.Table) -> pa.Table:
+    best: dict[int, _Scored] = {}
+    for forest in forests.to_pylist():
+        if (asked := queries.filter(pc.field("width") == forest["width"])).num_rows:
+            found = _search_shard(read_arrays(forest["file"]), forest["leaves"], _matrix(asked), neighbours)
+            for query_id, more in zip(asked["vec_id"].to_pylist(), found, strict=True):
+                best[query_id] = best.get(query_id, _Scored()).nearest_with(more, query_id, neighbours)
+    vec_ids, scores = map(np.concatenate, zip(_Scored(), *best.values(), strict=True))
+    query_ids = np.repeat(np.fromiter(best, np.int64), [len(own.ids) for own in best.values()])
+    return pa.table({"query_id": query_ids, "vec_id": vec_ids, "score": scores})
+
+
+def _search_shard(shard: dict[str, np.ndarray], leaves: int, asked: np.ndarray, neighbours: int) -> Iterator[_Scored]:
+    """For each query, the ids in one shard that can be among its nearest."""
+    vectors, offsets = shard["vectors"].reshape(-1, asked.shape[1]), shard["id_offsets"]
+    trees = len(shard["members"]) // len(vectors)
+    directions = shard["directions"].reshape(trees, -1, vectors.shape[1] + 1)
+    forest = Forest(shard["members"].reshape(trees, -1), directions, shard["thresholds"].reshape(trees, -1))
+    finalists = _finalists(forest, _as_points(vectors), _as_queries(asked), leaves, neighbours)
+    for query, best in zip(asked, finalists, strict=True):
+        # Ties go to the smaller id, so of a vector's many copies only the first can win. One may be the query.
+        copies = np.minimum(offsets[best + 1] - offsets[best], neighbours + 1)
+        places = np.repeat(offsets[best] - offsets_of(copies)[:-1], copies) + np.arange(copies.sum())
+        # Adding up from left to right gives equal vectors equal scores in every shard, to the last bit.
+        yield _Scored(shard["ids"][places], np.repeat(np.cumsum(vectors[best] * query, axis=1)[:, -1], copies))
 
 
 def _finalists(
@@ -268,13 +316,3 @@ def _finalists(
             candidates = np.flatnonzero(reached) if np.count_nonzero(reached) >= wanted else np.arange(len(points))
             rough = points.take(candidates, axis=0) @ query
             yield candidates[rough >= np.partition(rough, -wanted)[-wanted] - rounding]
-
-
-def _ranked(query: np.ndarray, vectors: np.ndarray, ids: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ids of the vectors, nearest first, with their exact scores."""
-    # Adding up from left to right gives equal vectors equal scores in every shard, to the last bit.
-    scores = np.repeat(np.cumsum(vectors * query, axis=1)[:, -1], np.diff(ids.offsets))
-    vec_ids = ids.values.to_numpy()
-    order = np.lexsort((vec_ids, -scores))
-    order = order[np.sort(np.unique(vec_ids[order], return_index=True)[1])]
-    return vec_ids[order], scores[order]

@@ -45,6 +45,19 @@ def test_clustered_vectors_of_any_length_need_few_leaves_in_several_shards(table
     assert recall(search_index(index, rows.where("vec_id % 10 = 0")), vectors, range(0, 6000, 10)) >= 0.9
 
 
+def test_neither_the_size_of_tasks_nor_their_failure_changes_the_result(table, failing_once):
+    vectors = np.random.default_rng(1).integers(-2, 3, size=(900, 4)).astype(float)
+    vectors[::3] = 2
+    rows = table([*enumerate(vectors.tolist()), (900, [1.0]), (901, [3.0])], VECTORS)
+    asked = rows.where("vec_id % 10 = 0")
+    index, rebuilt = (build_index(some, trees=4, leaf_size=8, shard_bytes=9000) for some in (rows, failing_once(rows)))
+    apart = values_of(search_index(index, asked, shards_per_task=1))
+    assert index.shards == 7 and values_of(search_index(rebuilt, failing_once(asked), queries_per_block=2)) == apart
+    first_copies = np.flatnonzero((vectors == vectors[0]).all(axis=1))[1:21].tolist()
+    assert [vec_id for query_id, _, vec_id, _ in apart if query_id == 0] == first_copies
+    assert apart[-1] == (900, 1, 901, 3.0)
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(cluttered):
     usable = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (3, [2.0, 0.0]), (2, [2.0, 0.0]), (4, [-1.0, 0.0]), (4, [-3.0, 0.0])]
     unusable = [(5, None), (6, []), (7, [0.0, -0.0]), (8, [1.0, None]), (9, [math.nan, 1.0]), (10, [-math.inf, 1.0])]
