@@ -4,46 +4,55 @@ The pages of a host are written one after the other as a stream of tokens: the w
 tokens for the tags around it. A suffix array over that stream finds the long runs that distinct pages share.
 The blocks that these runs cover are the host's template, and the runs that are a page's own remain.
 
+A large host is split into groups of pages, each with a suffix array of its own. The groups' counts are added up
+by a 64-bit hash of each run before any threshold applies, so a page's text does not depend on the split.
+
 Repetition alone cannot show the menu of a host with one page, or an advert or comment that differs on every
 page. So a check of the markup follows, and drops what the page itself declares to be outside its article.
 """
 
-from collections.abc import Iterator
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+import xxhash
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallywatch.llm.batches import MAX_TASKS, column_function
+from tallywatch.llm.batches import MAX_TASKS, column_function, record, with_fields
 from tallywatch.llm.html_blocks import Zone, html_blocks
+from tallywatch.llm.parcels import run_starts
 from tallywatch.llm.suffix_array import owners_of_runs
-from tallywatch.llm.words import Words, count_between, covered, offsets_of
+from tallywatch.llm.words import Words, count_between, covered, mix, offsets_of, window_firsts, window_hashes
 from tallywatch.operators.frames import join_salted
 from tallywatch.scratch import materialize
 
 MIN_RUN_TOKENS = 8
 
-# A larger host is split into groups of pages, each with a suffix array of its own. So many pages are
-# plenty to show a template.
+# The size of a group of pages. It bounds the memory of a task, and has no effect on the result.
 GROUP_PAGES = 200
 GROUP_BYTES = 4 << 20
 
 # A block is covered if shared runs hold this much of it.
 COVERED_SHARE = 0.8
 
-# Text on this share of a group's distinct pages is template wherever it stands. Articles do quote each
+# Text on this share of a host's distinct pages is template wherever it stands. Articles do quote each
 # other, so inside a declared article it takes a number of pages too.
 SITE_WIDE_SHARE = 0.6
 MIN_PAGES_IN_ARTICLE = 5
 
-# Up to so many large hosts are broadcast, at 16 bytes each. More are joined by a shuffle.
+# Up to so many large hosts, or much copied pages, are broadcast, at about 32 bytes each. More are joined by a shuffle.
 MAX_BROADCAST_HOSTS = 1_000_000
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?(?://)?(?:[^/?#@]*@)?([^/?#:\s]+)"
 _BLOCKS = pa.list_(pa.struct({"text": pa.string(), "slot": pa.int64(), "zone": pa.int8(), "linked": pa.bool_()}))
 _BLOCKS_DDL = "array<struct<text: string, slot: long, zone: byte, linked: boolean>>"
+_GROUP = ("host", "cohort", "part")
+_GROUP_DDL = "host long, cohort long, part long"
+_RUNS = f"{_GROUP_DDL}, runs array<long>, holders array<long>"
+_SLOTS = f"{_GROUP_DDL}, slot long, words long, shared_words long"
 _RESULT = "page_id long, url string, text string, n_blocks long, n_template_blocks long, n_furniture_blocks long"
 
 
@@ -64,46 +73,78 @@ def extract_main_text(
     """
     if min_run_tokens < 1:
         raise ValueError("A run needs at least one token.")
+    pages, tasks = _in_groups(pages, group_bytes, max_broadcast_hosts)
+    groups = pages.repartition(tasks, *_GROUP).groupBy(*_GROUP)
+
+    runs = groups.applyInArrow(lambda group: _count_runs(min_run_tokens, group), f"{_RUNS}, bucket long")
+    buckets = runs.repartition(tasks, "host", "bucket").groupBy("host", "bucket")
+    shared = buckets.applyInArrow(_shared_runs, _RUNS).repartition(tasks, *_GROUP)
+
+    slots = groups.cogroup(shared.groupBy(*_GROUP)).applyInArrow(partial(_count_slots, min_run_tokens), _SLOTS)
+    surplus = F.sum(2 * F.col("shared_words") - F.col("words")).over(Window.partitionBy("host", "slot"))
+    template_slots = slots.withColumn("surplus", surplus).where("surplus > 0").select(*_GROUP, "slot")
+
+    of_host = shared.unionByName(template_slots, allowMissingColumns=True).repartition(tasks, *_GROUP)
+    return groups.cogroup(of_host.groupBy(*_GROUP)).applyInArrow(partial(_extract_group, min_run_tokens), _RESULT)
+
+
+def _in_groups(pages: DataFrame, group_bytes: int, max_broadcast_hosts: int) -> tuple[DataFrame, int]:
+    """The parsed pages with the ``host``, ``cohort`` and ``part`` that name their group, and a number of tasks.
+
+    Pages with the same ``content`` are in one cohort, so the cohorts' counts of distinct pages add up. A content
+    with more copies than a group holds is a cohort of its own, in several parts. The pages of a host that is
+    split also get its number of ``distinct_pages``, and of the ``buckets`` in which its runs are added up.
+    """
+    spark = pages.sparkSession
     host = F.nullif(F.regexp_extract(F.lower("url"), _HOST, 1), F.lit(""))
     own = F.xxhash64("page_id", "url", "html")
     pages = pages.select(F.col("page_id").cast("long"), "url", "html")
     pages = pages.withColumn("host", F.when(host.isNull(), own).otherwise(F.xxhash64(host)))
-
-    load = F.sum(F.octet_length("html")) / group_bytes
-    groups = F.ceil(F.greatest(F.count("*") / GROUP_PAGES, load))
-    hosts = materialize(pages.groupBy("host").agg(load.alias("load"), groups.alias("groups")), "hosts").rows
-    large = hosts.where("groups > 1").drop("load")
-    large_hosts, tasks = hosts.selectExpr("count_if(groups > 1)", "coalesce(ceil(sum(load)), 0)").first()
-    if large_hosts <= max_broadcast_hosts:
-        pages = pages.join(F.broadcast(large), "host", "left")
-    else:
-        pages = join_salted(pages, large, ["host"], "left")
-
-    # Only a group of equal rows can outgrow one Arrow batch. It is then worked off batch by batch.
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield _extract_group(batch, min_run_tokens)
-
-    parse = column_function(pages.sparkSession, _parse, _BLOCKS_DDL)
-    group = F.pmod(own, F.coalesce("groups", F.lit(1)))
-    parsed = pages.select("host", group.alias("group"), "page_id", "url", parse("html").alias("blocks"))
-    tasks = min(max(tasks, pages.sparkSession.sparkContext.defaultParallelism), MAX_TASKS)
-    return parsed.repartition(tasks, "host", "group").groupBy("host", "group").applyInArrow(extract, _RESULT)
-
-
-def _parse(pages: pa.Array) -> pa.Array:
+    parsed = column_function(spark, _parse, f"blocks {_BLOCKS_DDL}, content long")("html")
+
+    load = F.coalesce(F.sum(F.octet_length("html")), F.lit(0)) / group_bytes
+    contents = with_fields(pages, parsed).groupBy("host", "content").agg(F.count("*").alias("rows"), load.alias("load"))
+    contents = materialize(contents, "contents").rows
+    totals = F.sum("rows").alias("rows"), F.sum("load").alias("load"), F.count("*").alias("distinct_pages")
+    needed = F.ceil(F.greatest(F.col("rows") / GROUP_PAGES, "load"))
+    large = contents.groupBy("host").agg(*totals).where(needed > 1)
+    large = large.select("host", "distinct_pages", needed.alias("cohorts"), (F.floor("load") + 1).alias("buckets"))
+    large, large_hosts = materialize(large, "hosts")
+    copied = contents.where(needed > 1).select("host", "content", needed.alias("parts"))
+    copied_pages, tasks = contents.select(F.count_if(needed > 1), F.expr("coalesce(ceil(sum(load)), 0)")).first()
+
+    def joined(rows: DataFrame, lookup: DataFrame, size: int, on: list[str]) -> DataFrame:
+        if size <= max_broadcast_hosts:
+            return rows.join(F.broadcast(lookup), on, "left")
+        return join_salted(rows, lookup, on, "left")
+
+    # Positions part even equal rows. After sorting, a task that is run again gives each row the same one.
+    pages = pages.sortWithinPartitions(own).withColumn("position", F.monotonically_increasing_id())
+    pages = with_fields(joined(pages, large, large_hosts, ["host"]), parsed).drop("html")
+    pages = joined(pages, copied, copied_pages, ["host", "content"])
+    cohort = F.expr("if(parts IS NULL, pmod(content, coalesce(cohorts, 1)), content)")
+    part = F.expr("pmod(xxhash64(position), coalesce(parts, 1))")
+    pages = pages.withColumns({"cohort": cohort, "part": part}).drop("position", "cohorts", "parts")
+    return pages, min(max(tasks, spark.sparkContext.defaultParallelism), MAX_TASKS)
+
+
+def _parse(pages: pa.Array) -> pa.StructArray:
+    """Each page's ``blocks``, and a hash of its ``content``, which is the text outside its furniture."""
     sources = pages.cast(pa.binary()).fill_null(b"").to_pylist()
-    return pa.array([html_blocks(source.decode(errors="replace")) for source in sources], _BLOCKS)
+    parsed = [html_blocks(source.decode(errors="replace")) for source in sources]
+    contents = ("\n".join(block.text for block in blocks if block.zone > Zone.FURNITURE) for blocks in parsed)
+    hashes = np.array([xxhash.xxh3_64_intdigest(content.encode()) for content in contents], np.uint64)
+    return record(blocks=pa.array(parsed, _BLOCKS), content=hashes.view(np.int64))
 
 
 class _Blocks:
     """The blocks of a group of pages, as arrays with one entry per block."""
 
-    def __init__(self, per_page: pa.ListArray) -> None:
+    def __init__(self, pages: pa.Table) -> None:
+        per_page = pages["blocks"].combine_chunks()
         texts, *others = per_page.flatten().flatten()
         self.texts = texts.to_numpy(zero_copy_only=False)
-        slots, self.zones, self.linked = (array.to_numpy(zero_copy_only=False) for array in others)
-        self.slots = np.unique_inverse(slots).inverse_indices
+        self.slots, self.zones, self.linked = (array.to_numpy(zero_copy_only=False) for array in others)
         self.words = Words(texts)
         self.offsets = offsets_of(per_page.value_lengths().to_numpy())
         self.pages = np.repeat(np.arange(len(per_page)), np.diff(self.offsets))
@@ -118,11 +159,93 @@ class _Blocks:
         return pa.array(["\n".join(self.texts[start:end][chosen[start:end]]) for start, end in ranges], pa.string())
 
 
-def _extract_group(pages: pa.RecordBatch, min_run_tokens: int) -> pa.RecordBatch:
-    blocks = _Blocks(pages["blocks"])
-    template = _template(blocks, min_run_tokens)
+class _Runs:
+    """The runs of ``length`` tokens inside the pages of a group: their ``firsts`` among the tokens, and ``hashes``."""
+
+    def __init__(self, blocks: _Blocks, length: int) -> None:
+        self.words, self.length = blocks.words, length
+        self.tokens, self.pages, self.is_word = _token_stream(blocks)
+        # One more token has to fit, so that no run holds the token that ends its page.
+        self.firsts = window_firsts(offsets_of(np.bincount(self.pages)), length + 1)
+        self.hashes = mix(window_hashes(self.tokens.view(np.uint64), length)[self.firsts]).view(np.int64)
+
+    def shared_by(self, pages: float, shared: pa.Table) -> np.ndarray:
+        """Which blocks are covered by the ``shared`` runs that so many distinct pages of the host hold."""
+        frequent = pc.list_flatten(shared["runs"]).filter(_flat(shared["holders"]) >= pages)
+        found = pc.is_in(self.hashes, frequent.combine_chunks()).to_numpy(zero_copy_only=False)
+        in_runs = covered(self.firsts[found], self.length, len(self.tokens))
+        return count_between(in_runs[self.is_word], self.words.offsets) >= COVERED_SHARE * self.words.counts
+
+
+def _flat(lists: pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(lists).to_numpy()
+
+
+def _listed(keys: np.ndarray, **columns: np.ndarray) -> tuple[np.ndarray, dict[str, pa.ListArray]]:
+    """The distinct keys, of which equal ones must stand together, and each column as one list per key."""
+    starts = np.flatnonzero(np.diff(keys, prepend=keys[:1] - 1))
+    offsets = pa.array(np.append(starts, len(keys)), pa.int32())
+    return keys[starts], {name: pa.ListArray.from_arrays(offsets, values) for name, values in columns.items()}
+
+
+def _groups_of(table: pa.Table, rows: np.ndarray) -> dict[str, pa.ChunkedArray]:
+    return {name: table[name].take(rows) for name in _GROUP}
+
+
+def _count_runs(min_run_tokens: int, pages: pa.Table) -> pa.Table:
+    """A group's distinct runs, and how many of its distinct pages hold each, as one row per bucket.
+
+    A run that only one page holds is left out only if the group is the whole host.
+    """
+    runs = _Runs(_Blocks(pages), min_run_tokens)
+    hashes, examples = np.unique(runs.hashes, return_index=True)
+    contents = np.unique_inverse(pages["content"].to_numpy()).inverse_indices
+    holders = np.zeros(0, np.int64)
+    if len(hashes):
+        holders = owners_of_runs(runs.tokens, contents[runs.pages], min_run_tokens)[runs.firsts[examples]]
+    if (count := pages["buckets"][0].as_py()) is None:
+        hashes, holders, count = hashes[holders > 1], holders[holders > 1], 1
+    buckets, lists = _listed(((hashes >> 32) + (1 << 31)) * count >> 32, runs=hashes, holders=holders)
+    return pa.table({**_groups_of(pages, np.zeros_like(buckets)), **lists, "bucket": buckets})
+
+
+def _shared_runs(bucket: pa.Table) -> pa.Table:
+    """For each group, those of its runs in a bucket that distinct pages of the host share, and how many do."""
+    hashes, counts = _flat(bucket["runs"]), _flat(bucket["holders"])
+    senders = np.repeat(np.arange(len(bucket)), pc.list_value_length(bucket["runs"]).to_numpy())
+    cohorts = bucket["cohort"].to_numpy()[senders]
+    order = np.lexsort((cohorts, hashes))
+    new = run_starts(hashes[order])
+    # The parts of a cohort hold copies of one page, which counts once.
+    counted = counts[order] * (new | run_starts(cohorts[order]))
+    holders = np.empty_like(counts)
+    holders[order] = np.add.reduceat(counted, np.flatnonzero(new))[np.cumsum(new) - 1]
+    shared = holders > 1
+    rows, lists = _listed(senders[shared], runs=hashes[shared], holders=holders[shared])
+    return pa.table({**_groups_of(bucket, rows), **lists})
+
+
+def _count_slots(min_run_tokens: int, pages: pa.Table, shared: pa.Table) -> pa.Table:
+    """A group's words in each slot, and how many of them are in blocks that pages of the host share."""
+    blocks = _Blocks(pages)
+    slots, numbers = np.unique_inverse(blocks.slots)
+    is_shared = _Runs(blocks, min_run_tokens).shared_by(2, shared)
+    return pa.table(
+        {
+            **_groups_of(pages, np.zeros_like(slots)),
+            "slot": slots,
+            "words": np.bincount(numbers, blocks.words.counts).astype(np.int64),
+            "shared_words": np.bincount(numbers, blocks.words.counts * is_shared).astype(np.int64),
+        }
+    )
+
+
+def _extract_group(min_run_tokens: int, pages: pa.Table, of_host: pa.Table) -> pa.Table:
+    blocks = _Blocks(pages)
+    distinct_pages = pages["distinct_pages"][0].as_py() or len(pages["content"].unique())
+    template = _template(blocks, min_run_tokens, distinct_pages, of_host)
     kept = _declared_content(blocks, ~template)
-    return pa.record_batch(
+    return pa.table(
         {
             "page_id": pages["page_id"],
             "url": pages["url"],
@@ -134,28 +257,19 @@ def _extract_group(pages: pa.RecordBatch, min_run_tokens: int) -> pa.RecordBatch
     )
 
 
-def _template(blocks: _Blocks, min_run_tokens: int) -> np.ndarray:
-    """Which blocks belong to the host's template.
+def _template(blocks: _Blocks, min_run_tokens: int, distinct_pages: int, of_host: pa.Table) -> np.ndarray:
+    """Which blocks belong to the host's template, given its shared runs and template slots.
 
     A block does if most pages share it. So do all blocks of a slot in which most text is shared by at least
     two pages: that is a place for adverts or teasers that take turns.
     """
-    contents = blocks.joined(blocks.zones > Zone.FURNITURE).dictionary_encode()
-    if (distinct_pages := len(contents.dictionary)) < 2:
-        return np.zeros(len(blocks.texts), np.bool_)
-    tokens, pages, is_word = _token_stream(blocks)
-    holders = owners_of_runs(tokens, contents.indices.to_numpy()[pages], min_run_tokens)
-
-    def shared_by(pages: float) -> np.ndarray:
-        in_runs = covered(np.flatnonzero(holders >= max(2, pages)), min_run_tokens, len(tokens))
-        return count_between(in_runs[is_word], blocks.words.offsets) >= COVERED_SHARE * blocks.words.counts
-
-    slot_words = np.bincount(blocks.slots, blocks.words.counts)
-    template_slots = 2 * np.bincount(blocks.slots, blocks.words.counts * shared_by(2)) > slot_words
+    runs = _Runs(blocks, min_run_tokens)
     site_wide = SITE_WIDE_SHARE * distinct_pages
     in_article = blocks.zones == Zone.ARTICLE
     template = np.where(
-        in_article, shared_by(max(site_wide, MIN_PAGES_IN_ARTICLE)), shared_by(site_wide) | template_slots[blocks.slots]
+        in_article,
+        runs.shared_by(max(site_wide, MIN_PAGES_IN_ARTICLE), of_host),
+        runs.shared_by(site_wide, of_host) | np.isin(blocks.slots, of_host["slot"].drop_null().to_numpy()),
     )
 
     # A page that would lose most of its article, or all of its text, is a near copy of another.
@@ -167,7 +281,7 @@ def _template(blocks: _Blocks, min_run_tokens: int) -> np.ndarray:
 
 def _token_stream(blocks: _Blocks) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The tokens of all pages, the page of each, and whether it is a word. A token of its own ends each page."""
-    ends_page = np.append(blocks.pages[1:] != blocks.pages[:-1], True)
+    ends_page = np.diff(blocks.pages, append=-1) != 0
     offsets = offsets_of(blocks.words.counts + 2 + ends_page)
     tokens = np.zeros(offsets[-1], np.int64)
     tokens[offsets[:-1]] = 2 * blocks.slots + 1

@@ -76,6 +76,29 @@ def test_an_article_loses_only_what_most_pages_of_its_own_host_share(table):
     assert texts(table, pages) == [*(prose(number, 60) for number in range(6)), f"{prose(6, 60)}\n{prose('plea', 10)}"]
 
 
+@pytest.mark.parametrize("footer", ["", "<footer>Visitor {}</footer>"])
+def test_many_copies_of_a_page_neither_hide_a_template_nor_make_one(table, footer):
+    articles = [[prose(number, 60), prose(f"quote {number // 2}", 20)] for number in range(6)]
+    articles += articles[:1] * 2000
+    bodies = [f"<article><p>{'<p>'.join(article)}<p>{prose('plea', 10)}</article>" for article in articles]
+    pages = site(body + footer.format(number) for number, body in enumerate(bodies))
+    assert texts(table, pages) == ["\n".join(article) for article in articles]
+
+
+def test_a_split_host_gives_the_same_text_as_a_whole_one(table):
+    def page(number):
+        # Each teaser is on two pages. The plea is on just enough pages to be template, and the quote on one fewer.
+        teaser = prose(f"teaser {number // 2}" if number < 30 else f"own teaser {number}", 12)
+        plea = prose("plea", 10) if number < 24 else ""
+        return f"<div>{teaser}</div><p>{'<p>'.join(articles[number])}<p>{plea}"
+
+    articles = [[prose(number, 60), *[prose("quote", 10)] * (number < 23)] for number in range(39)]
+    pages = table(site([*map(page, range(39)), None]), PAGES)
+    whole, split = (values_of(extract_main_text(pages, group_bytes=size)) for size in (1 << 20, 600))
+    assert [row[2] for row in whole] == [*map("\n".join, articles), ""]
+    assert split == whole
+
+
 def test_a_lone_page_is_judged_by_its_markup(table):
     page = (
         "<body class='sidebar-left'><header>Site</header><nav>Menu</nav><div id='cookieNotice'>Agree</div>"
