@@ -99,6 +99,10 @@ def fit_ngram_model(
         raise ValueError("Needed: an order from 2, a minimum count from 1, a discount below 1, and up to 16 bits.")
     spark, docs = docs.sparkSession, docs.select("text")
     shards = math.ceil(max(text_bytes(docs), 1) / shard_bytes)
+    buckets = shards * _BUCKETS_PER_SHARD
+    if min_count == 1:
+        # The tries get all that the buckets count, so it takes as many of them for each to fit in a task.
+        shards = buckets
     model = NgramModel(folder or scratch_folder(spark, "ngrams"), order, shards)
     folders = Folders(spark, model.folder)
     if folders.names_in(model.folder):
@@ -106,7 +110,7 @@ def fit_ngram_model(
     folders.make(model.folder)
 
     to_words, to_tries = Post(shards, count_row=1), Post(shards)
-    to_buckets = Post(shards * _BUCKETS_PER_SHARD, count_row=order)
+    to_buckets = Post(buckets, count_row=order)
     words = map_with_lookups(docs, _Tokens, [], partial(_count_words, to_words), PARCELS, in_place=True)
     nothing = np.empty((2, 0), np.uint64)
     model = _with_shards_written(model, to_words.relayed(words), nothing, partial(_write_words, model))

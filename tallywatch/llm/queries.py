@@ -80,9 +80,9 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's log10 probability under a trigram model of six sevenths of the documents."""
+    """Each document's log10 probability under an unpruned trigram model of six sevenths of the documents."""
     docs, unseen = read_table(spark, folder, "documents"), held_out(folds=7, fold=2)
-    model = fit_ngram_model(docs.where(~unseen))
+    model = fit_ngram_model(docs.where(~unseen), min_count=1)
     train_tokens = F.lit(model.tokens).cast("long").alias("train_tokens")
     scores = score_documents(docs, model)
     return scores.select("doc_id", unseen, "n_tokens", "n_known", train_tokens, "base_score", "score")

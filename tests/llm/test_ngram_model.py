@@ -70,7 +70,7 @@ def test_a_coded_sequence_is_compact():
 def test_the_query_matches_dictionaries_and_beats_its_base_on_unseen_texts(spark, sample):
     texts = dict(values_of(queries.read_table(spark, sample, "documents"), "doc_id", "text"))
     unseen = {doc_id for doc_id in texts if zlib.crc32(str(doc_id).encode()) % 7 == 2}
-    plain = PlainModel(text for doc_id, text in texts.items() if doc_id not in unseen)
+    plain = PlainModel((text for doc_id, text in texts.items() if doc_id not in unseen), min_count=1)
     rows = rows_of(queries.language_model_scores(spark, sample))
     assert sorted(row["doc_id"] for row in rows) == sorted(texts)
     for row in rows:
@@ -81,6 +81,14 @@ def test_the_query_matches_dictionaries_and_beats_its_base_on_unseen_texts(spark
     assert sum(row["score"] - row["base_score"] for row in rows if row["held_out"]) > 0
 
 
+def test_the_query_learns_from_ngrams_seen_once(spark, table, tmp_path):
+    text = "ba de ki lo mu"
+    table([(0, text)]).write.parquet(str(tmp_path / "documents.parquet"))
+    *_, score = PlainModel([text], min_count=1).scores(text)
+    found = values_of(queries.language_model_scores(spark, str(tmp_path)), "held_out", "score")
+    assert found == [(False, pytest.approx(score, abs=0.01))]
+
+
 @pytest.mark.parametrize("order, min_count, mapped_bytes", [(2, 1, 1 << 30), (4, 3, 1 << 30), (3, 2, 0)])
 def test_odd_rows_in_many_shards_match_dictionaries(cluttered, relays, order, min_count, mapped_bytes):
     training, scored = ROWS[:60] + ODD_ROWS, ROWS[50:] + ODD_ROWS
