@@ -9,9 +9,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallywatch.llm import queries
+from tallywatch.llm import ngram_model, queries
 from tallywatch.llm.elias_fano import EliasFano
 from tallywatch.llm.ngram_model import NgramModel, fit_ngram_model, score_documents
+from tallywatch.llm.parcels import unpack
 from tallywatch.llm.shard_files import read_arrays
 from tests.comparing import rows_of, values_of
 from tests.llm.corpus import ODD_ROWS, SYLLABLES, lower_ascii, prose, words_of
@@ -105,6 +106,19 @@ def test_odd_rows_in_many_shards_match_dictionaries(cluttered, relays, order, mi
     ]
 
 
+@pytest.mark.parametrize("order", [3, 4])
+def test_an_unpruned_model_shuffles_one_entry_per_token(table, monkeypatch, order):
+    counted, sent = ngram_model.map_with_lookups, []
+    with monkeypatch.context() as spy:
+        spy.setattr(ngram_model, "map_with_lookups", lambda *a, **k: sent.append(counted(*a, **k)) or sent[-1])
+        model = fit_ngram_model(table(ROWS), order=order, min_count=1, bits=16)
+    assert sum(unpack(row.payload)[order].sum() for row in sent[-1].collect()) == model.tokens
+
+    plain = PlainModel([text for _, text in ROWS], order, min_count=1)
+    expected = [(doc_id, pytest.approx(plain.scores(text)[-1], abs=0.01)) for doc_id, text in ROWS]
+    assert values_of(score_documents(table(ROWS), model), "doc_id", "score") == expected
+
+
 def test_the_probabilities_of_all_texts_add_up_to_one(table):
     model = fit_ngram_model(table([(0, "a " * count) for count in (0, 1, 1, 2, 3)] * 300), bits=16)
     scores = values_of(score_documents(table([(count, "a " * count) for count in range(40)]), model), "score")
