@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tallywatch import defaults
+from tallywatch.functions.dates import DAY_MASK_DAYS, day_mask
 from tallywatch.functions.draws import Draws
 from tallywatch.functions.numbers import money, rounded_ratio
 from tallywatch.functions.sql import defined, exprs, literal, named
@@ -136,25 +137,30 @@ def cap_profiles(profile: DataFrame, key: Sequence[str], limit: int) -> DataFram
 
 
 def replacement_report(
-    before: DataFrame, stand_ins: DataFrame, after: DataFrame, key: Sequence[str], control: str
+    before: DataFrame, real: DataFrame, after: DataFrame, key: Sequence[str], control: str
 ) -> DataFrame:
-    """Per date, what became of a mart's rows when real history took the place of the stand-ins among them.
+    """Per date, what became of a mart's rows when real history took the place of those that were not ``real``.
 
     ``row_count`` and ``control_total``, the sum of the measure ``control``, describe the mart afterwards.
+    An entity's dates are shuffled as day masks, so its many stand-ins travel as one row.
     """
-    sightings = [
-        before.selectExpr(*key, "true AS was_stored"),
-        stand_ins.selectExpr(*key, "true AS was_invented"),
-        after.selectExpr(*key, "true AS is_stored", f"{control} AS control"),
-    ]
-    flags = (f"count({name}) > 0 AS {name}" for name in ("was_stored", "was_invented", "is_stored"))
-    per_key = stack(sightings).groupBy(*key).agg(*exprs(*flags, "sum(control) AS control"))
+    states = {"was_stored": before, "was_real": real, "is_stored": after}
+    sightings = stack(rows.selectExpr(*key, f"date AS {state}") for state, rows in states.items())
+    span = f"date_sub(date, pmod(unix_date(date), {DAY_MASK_DAYS})) AS first_date"
+    entities = sightings.groupBy(*exprs(span, *(name for name in key if name != "date")))
+    masks = entities.agg(*exprs(*(f"{day_mask(state)} AS {state}" for state in states)))
+    flags = (f"getbit(coalesce({state}, 0L), later) = 1 AS {state}" for state in states)
+    per_key = (
+        masks.selectExpr("first_date", *states, f"explode(sequence(0, {DAY_MASK_DAYS - 1})) AS later")
+        .selectExpr("date_add(first_date, later) AS date", *flags)
+        .where("was_stored OR is_stored")
+    )
     counts = exprs(
-        "count_if(was_invented AND NOT is_stored) AS removed_rows",
-        "count_if(was_invented AND is_stored) AS replaced_rows",
+        "count_if(was_stored AND NOT was_real AND NOT is_stored) AS removed_rows",
+        "count_if(was_stored AND NOT was_real AND is_stored) AS replaced_rows",
         "count_if(NOT was_stored) AS added_rows",
-        "count_if(was_stored AND NOT was_invented) AS kept_rows",
+        "count_if(was_real) AS kept_rows",
         "count_if(is_stored) AS row_count",
         "coalesce(sum(control), 0) AS control_total",
     )
-    return per_key.groupBy("date").agg(*counts)
+    return stack([per_key, after.selectExpr("date", f"{control} AS control")]).groupBy("date").agg(*counts)

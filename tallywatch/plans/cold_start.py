@@ -120,10 +120,10 @@ def end_cold_start(spark: SparkSession, source: Source, store: Target) -> DataFr
 
     def make_real(mart: Mart) -> DataFrame:
         table = mart.table
-        before, stand_ins = store[table].read(), mart.stand_ins(store)
+        before, real = store[table].read(), mart.real_rows(store)
         mart.backfill(sources, store)
         after = store[table].read()
-        days = cold_start.replacement_report(before, stand_ins, after, table.key, RAW_ROW_COUNTS[table.name])
+        days = cold_start.replacement_report(before, real, after, table.key, RAW_ROW_COUNTS[table.name])
         return materialize(days.selectExpr(f"{literal(table.name)} AS mart", "*"), "replacements").rows
 
     return stack(side_by_side(spark, make_real, (subject.daily for subject in SUBJECTS)))

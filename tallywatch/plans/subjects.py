@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 
 from tallywatch.functions.sql import literal
 from tallywatch.operators import friction, turnover, usage
-from tallywatch.operators.frames import stack
+from tallywatch.operators.frames import differing_days, stack, without_matches
 from tallywatch.operators.series import FRICTION_SERIES, FUNNEL_SERIES, TURNOVER_SERIES, USAGE_SERIES, Series
 from tallywatch.periods import ALL_TIME, DAY, MONTH, DateRange, Days, DaySet, Period
-from tallywatch.scratch import Saved
+from tallywatch.scratch import Saved, materialize, scratch_removed_after
 from tallywatch.session import side_by_side
 from tallywatch.sources import tables
 from tallywatch.sources.readers import Sources
@@ -37,8 +37,13 @@ class Mart:
         mart, rows = store[self.table], self.compute(sources, during)
         if (invented := self._invented(store, during)) is None:
             return mart.upsert(rows, during)
-        row_count = mart.upsert(rows, during, removing=self.stand_ins(store, during))
-        invented.replace(rows.limit(0), during)
+        with scratch_removed_after(store.spark):
+            rows, row_count = materialize(rows, "recomputed")
+            real = materialize(self.real_rows(store, during), "real").rows
+            days = DaySet(real.selectExpr(f"collect_set({self.table.day()})").first()[0])
+            staying = without_matches(real, rows.where(self.table.dated_in(days)), self.table.key)
+            mart.replace(stack([rows, staying]), during)
+            invented.replace(rows.limit(0), during)
         return row_count
 
     def refresh(
@@ -67,6 +72,14 @@ class Mart:
         stored, invented = store[self.table].read(during), self._invented(store, during)
         return stored.limit(0) if invented is None else stored.intersect(invented.read(during))
 
+    def real_rows(self, store: Store, during: Days = ALL_TIME) -> DataFrame:
+        """The stored rows that are not ``stand_ins``. Rows are compared only on days that differ from the record."""
+        stored, invented = store[self.table], self._invented(store, during)
+        if invented is None:
+            return stored.read(during)
+        days = differing_days(stored.read(during), invented.read(during), self.table.day())
+        return without_matches(stored.read(days), invented.read(days), self.table.schema.names)
+
     def _days_with_loads(self, sources: Sources, during: DateRange, since: datetime) -> DaySet:
         """All days of the periods that have got a row since a time. Only the two time columns are scanned."""
         periods = stack(

@@ -30,7 +30,7 @@ from pyspark.sql.types import StructType
 
 from tallywatch.folders import Folders
 from tallywatch.functions.sql import exprs, literal
-from tallywatch.operators.frames import latest_by_key, stack
+from tallywatch.operators.frames import latest_by_key, stack, without_matches
 from tallywatch.periods import ALL_TIME, Days, DaySet
 from tallywatch.scratch import Saved, scratch_folder
 from tallywatch.sources.schemas import check_schema, conform
@@ -193,8 +193,7 @@ class StoredTable:
         return latest_by_key(both, self._table.key, self._table.version, "incoming")
 
     def _without_keys_of(self, rows: DataFrame, others: DataFrame) -> DataFrame:
-        same_key = " AND ".join(f"this.`{name}` <=> other.`{name}`" for name in self._table.key)
-        return rows.alias("this").join(others.alias("other"), F.expr(same_key), "left_anti")
+        return without_matches(rows, others, self._table.key)
 
     @contextmanager
     def _exclusive(self) -> Iterator[_Version]:

@@ -148,6 +148,18 @@ def test_ending_a_cold_start_accounts_for_every_row_even_if_a_stand_in_equals_th
     assert store[DAILY_TURNOVER].folders() == folders
 
 
+def test_real_rows_are_sought_only_on_the_days_that_differ_from_the_record(spark, inbox, store, tmp_path):
+    source = deliver(inbox, bank_transactions=[transaction(DAYS[0])])
+    cold_start.bootstrap_turnover(spark, source, store)
+    elsewhere = deliver(tmp_path / "elsewhere", bank_transactions=[transaction(DAYS[-1])])
+    store[DAILY_TURNOVER].upsert(marts.daily_turnover(spark, elsewhere))
+
+    real = TURNOVER.daily.real_rows(store)
+    assert values_of(real, "date") == [(DAYS[-1],)]
+    assert all("year_month=202604" in file for file in real.inputFiles())
+    assert values_of(marts.daily_turnover(spark, source, store), "date") == [(DAYS[0],), (DAYS[-1],)]
+
+
 def test_a_cold_start_can_be_ended_after_a_stop_and_leaves_the_true_alerts(spark, odd, store, stopped_while_writing):
     cycle.cold_startup(spark, odd, store)
     with stopped_while_writing(STAND_INS[DAILY_SERVICE_USAGE.name]):
