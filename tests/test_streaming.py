@@ -146,6 +146,12 @@ def test_a_batch_that_is_repeated_after_a_crash_counts_once(inbox, store, take_u
     assert values_of(mart.read(), "active_days", "session_count") == [(2, 3)]
 
 
+def test_state_is_kept_off_the_heap(inbox, take_up):
+    deliver(inbox, service_events=[service_event("2026-03-01")])
+    (state,) = take_up(marts.stream_daily_service_usage, schemas.SERVICE_EVENTS).lastProgress.stateOperators
+    assert state.customMetrics["rocksdbPutCount"] > 0
+
+
 def test_starting_a_stream_leaves_the_settings_of_the_session_alone(spark, inbox, take_up):
     before = spark.conf.getAll
     deliver(inbox, service_events=[service_event("2026-03-01")])
