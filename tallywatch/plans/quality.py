@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallywatch.functions.sql import literal
 from tallywatch.operators import quality
 from tallywatch.operators.frames import literal_rows, stack
+from tallywatch.operators.sieve import Sieve
 from tallywatch.periods import DAY, DateRange, DaySet
 from tallywatch.plans.subjects import MARTS, TURNOVER, Mart
 from tallywatch.scratch import materialize
@@ -74,15 +75,20 @@ def unregistered_ids(spark: SparkSession, source: Source) -> DataFrame:
 def recompute_late(mart: Mart, sources: Sources, loaded: DateRange) -> tuple[DataFrame, DaySet]:
     """A mart's rows for the entities and periods that got a late row on the ``loaded`` days, and those periods' days.
 
-    Only these days are read. They are summarised before the entities are picked, so no raw row is
-    shuffled by an id that may be hot.
+    Only these days are read, and a sieve drops nearly all other entities' rows during the scan. The rest is
+    summarised before the entities are picked exactly, so no raw row is shuffled by an id that may be hot.
     """
     period, entity = mart.period, mart.table.key[0]
     late = (quality.late_periods(sources.read(raw), raw.time_column, period, entity, loaded) for raw in mart.inputs)
     keys = materialize(stack(late).distinct(), "late-periods").rows
     days = period.all_days(keys.selectExpr(f"collect_set({period.column})").first()[0])
+    sieve = Sieve.of(keys, [period.column, entity])
+    facts = (
+        sieve.hits(rows.selectExpr("*", period.of(raw.time_column))).drop(period.column)
+        for raw, rows in zip(mart.inputs, sources.read_all(mart.inputs, days), strict=True)
+    )
     # An inner join, as Spark would move a semi join below the aggregation.
-    return mart.compute(sources, days).join(keys, [period.column, entity]), days
+    return mart.summarise(*facts).join(keys, [period.column, entity]), days
 
 
 def repair_late_rows(spark: SparkSession, source: Source, store: Target, loaded_since: date | None = None) -> DataFrame:
@@ -112,7 +118,8 @@ def repair_late_measures(
         rows, days = recompute_late(mart, sources, DateRange(loaded_since))
         rows = materialize(rows, "recomputed").rows
         measures = [name for name in table.schema.names if name not in (*table.key, *UNREPORTED_MEASURES)]
-        changes = materialize(quality.measure_changes(store[table].read(days), rows, table.key, measures), "changes")
+        stored = Sieve.of(rows, table.key).hits(store[table].read(days))
+        changes = materialize(quality.measure_changes(stored, rows, table.key, measures), "changes")
         mart.upsert(store, rows, days)
         return changes.rows.selectExpr(f"{literal(table.name)} AS mart", "*")
 

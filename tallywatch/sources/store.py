@@ -31,6 +31,7 @@ from pyspark.sql.types import StructType
 from tallywatch.folders import Folders
 from tallywatch.functions.sql import exprs, literal
 from tallywatch.operators.frames import latest_by_key, stack, without_matches
+from tallywatch.operators.sieve import Sieve
 from tallywatch.periods import ALL_TIME, Days, DaySet
 from tallywatch.scratch import Saved, scratch_folder
 from tallywatch.sources.schemas import check_schema, conform
@@ -47,6 +48,9 @@ _UNDATED = date(1970, 1, 1)
 # Replaced files stay for this many further writes, so that running queries can finish with them.
 GRACE_WRITES = 5
 
+# A change of more days than this is written by month or year, as a folder per day takes a shuffle of all their rows.
+MOST_DAY_FOLDERS = 31
+
 
 class _Part(NamedTuple):
     """A folder relative to its table's, the days for which its rows count, and those that were replaced since."""
@@ -121,19 +125,23 @@ class StoredTable:
 
         The batch must have one row per key, and only its rows of the given days count. Stored rows in
         ``removing`` go, unless the batch has their key. Only the days on which something changes are
-        written, so repeating a batch adds no file.
+        written, so repeating a batch adds no file. Rows whose key cannot be on both sides are not joined.
         """
         with self._exclusive() as before, self._draft(self._inside(rows, during)) as batch:
             if removing is None and batch.days.isdisjoint(before.days):
                 return self._finish(batch, before)
-            differences = self._rows(batch).subtract(self._rows(before, batch.days))
+            incoming, stored = self._rows(batch), self._rows(before, batch.days)
+            shared = self._shared_keys(incoming, stored)
+            differences = stack([shared.misses(incoming), shared.hits(incoming).subtract(shared.hits(stored))])
             if removing is not None:
-                removing = self._without_keys_of(removing, self._rows(batch))
+                removing = self._without_keys_of(removing, incoming)
                 differences = stack([differences, removing])
             if changed := DaySet(differences.selectExpr(f"collect_set({self._day})").first()[0]):
-                stored = self._rows(before, changed)
+                incoming, stored = self._rows(batch, changed), self._rows(before, changed)
                 staying = stored if removing is None else self._without_keys_of(stored, removing)
-                with self._draft(self._merge(staying, self._rows(batch, changed)), by_day=True) as merged:
+                contested = self._merge(shared.hits(staying), shared.hits(incoming))
+                rows = stack([shared.misses(staying), shared.misses(incoming), contested])
+                with self._draft(rows, by_day=len(changed) <= MOST_DAY_FOLDERS) as merged:
                     self._finish(merged, before, instead_of=changed)
             return batch.row_count
 
@@ -186,6 +194,9 @@ class StoredTable:
         old_versions = [f"{_VERSIONS}/{name}" for name in self._files.names_in(f"{self._path}/{_VERSIONS}")[:-2]]
         return [f"{self._path}/{folder}" for folder in [*self._superseded(writes), *old_versions]]
 
+    def _shared_keys(self, batch: DataFrame, stored: DataFrame) -> Sieve:
+        return Sieve.of_shared(batch, stored, self._table.key, self._day) if self._table.dated_by else Sieve()
+
     def _merge(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
         if self._table.version is None:
             return stack([self._without_keys_of(stored, batch), batch])

@@ -12,7 +12,7 @@ from tallywatch.session import side_by_side
 from tallywatch.sources.schemas import BIGINT, DATE, TEXT, SchemaError, columns
 from tallywatch.sources.store import GRACE_WRITES, Store
 from tallywatch.sources.tables import Partitioning, Table
-from tests.builders import frame
+from tests.builders import days_until, frame
 from tests.comparing import values_of
 
 COUNTS = Table("counts", columns(date=DATE, id=TEXT, count=BIGINT), key=("id", "date"), dated_by="date")
@@ -68,6 +68,16 @@ def test_an_upsert_writes_only_the_days_that_it_changes(spark, store, counts, ba
     assert counts.changes_since("v000000001-another-store")[1] == {JAN_31, FEB_1, FEB_14}
 
 
+def test_a_few_changes_on_many_days_are_written_by_month(store, batch):
+    days = days_until(FEB_14, 40)
+    stored = [(day, name, 1) for day in days for name in "abcdefgh"]
+    changes = [(day, name, 2) for day in days for name in "az"]
+    for rows in (stored, changes):
+        store[COUNTS].upsert(batch(*rows))
+    assert values_of(store[COUNTS].read()) == sorted([row for row in stored if row[1] != "a"] + changes)
+    assert [Path(folder).name for folder in store[COUNTS].folders()] == ["year_month=202401", "year_month=202402"]
+
+
 def test_an_upsert_can_remove_rows_that_its_batch_lacks(counts, batch):
     counts.upsert(batch(STORED[2]), removing=batch(*STORED[1:]))
     assert values_of(counts.read()) == [STORED[0], STORED[2]]
