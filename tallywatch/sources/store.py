@@ -33,7 +33,7 @@ from tallywatch.functions.sql import exprs, literal
 from tallywatch.operators.frames import latest_by_key, stack, without_matches
 from tallywatch.operators.sieve import Sieve
 from tallywatch.periods import ALL_TIME, Days, DaySet
-from tallywatch.scratch import Saved, scratch_folder
+from tallywatch.scratch import scratch_folder
 from tallywatch.sources.schemas import check_schema, conform
 from tallywatch.sources.tables import ALL_TABLES, Table
 
@@ -154,14 +154,19 @@ class StoredTable:
         """Add the rows whose key is not stored yet, and return their number. Nulls equal nulls.
 
         The batch must have one row per key. Stored rows never change, so repeating a batch is harmless.
-        The batch's days are scanned, but only the stored rows that it seems to repeat are shuffled.
+        The batch's days are scanned, but where either side has few rows of a day, only those that seem to be
+        on both are shuffled. A batch that repeats nothing is written once.
         """
         with self._exclusive() as before, self._draft(rows) as batch:
             if batch.days.isdisjoint(before.days):
                 return self._finish(batch, before)
-            incoming = Saved(self._rows(batch), batch.row_count)
-            suspects = incoming.narrow(self._rows(before, batch.days), self._table.key)
-            with self._draft(self._without_keys_of(incoming.rows, suspects)) as unseen:
+            incoming, stored = self._rows(batch), self._rows(before, batch.days)
+            shared = self._shared_keys(incoming, stored)
+            cleared = self._without_keys_of(shared.hits(incoming), shared.hits(stored))
+            rows = stack([shared.misses(incoming), cleared])
+            if shared.words is not None and rows.count() == batch.row_count:
+                return self._finish(batch, before)
+            with self._draft(rows) as unseen:
                 return self._finish(unseen, before)
 
     def replace(self, rows: DataFrame, during: Days = ALL_TIME) -> None:

@@ -142,6 +142,16 @@ def test_only_unseen_keys_are_appended_and_nulls_are_equal(counts, batch):
     assert values_of(counts.read()) == [*STORED[:2], (FEB_14, None, 2), STORED[2]]
 
 
+def test_a_batch_that_barely_overlaps_is_written_again_only_if_it_repeats_a_key(store, batch, monkeypatch):
+    table, save, writes = store[COUNTS], store[COUNTS]._save, []
+    monkeypatch.setattr(table, "_save", lambda *draft: writes.append(draft) or save(*draft))
+    first, second, third = ([(day, name, 1) for name in "abcdefgh"] for day in (FEB_1, FEB_14, MAR_1))
+    late = (FEB_1, None, 1)
+    added = [table.append_unseen(batch(*rows)) for rows in (first, [late, *second], [late, *third])]
+    assert (added, len(writes)) == ([8, 9, 8], 4)
+    assert values_of(table.read()) == [late, *first, *second, *third]
+
+
 def test_an_upsert_sees_appended_rows(counts, batch):
     counts.append(batch((FEB_14, "b", 2), (FEB_14, "c", 2)))
     counts.upsert(batch((FEB_14, "b", 3)))
