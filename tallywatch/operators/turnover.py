@@ -1,9 +1,13 @@
 """Cash flow and balances of businesses, from their successful transactions."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallywatch.functions.numbers import cents, from_cents, money_mean, money_total, unrounded_money_mean
 from tallywatch.functions.sql import exprs, literal, named
+from tallywatch.operators.frames import MOST_HOT_KEYS, stack
 from tallywatch.periods import DAY, MONTH, Period
 from tallywatch.vocabulary import INFLOW, OUTFLOW, SUCCESS
 
@@ -12,6 +16,9 @@ IS_INFLOW = f"direction = {literal(INFLOW)}"
 IS_OUTFLOW = f"direction = {literal(OUTFLOW)}"
 IS_CASH_WITHDRAWAL = "is_cash_withdrawal = 1"
 
+# The counterparties of a business with up to this many transactions are gathered in a set, which one task holds.
+MAX_SET_ROWS = 200_000
+
 # Defined once for the daily, monthly, all-time and streaming tables.
 MEASURES = {
     "inflow_sum": money_total("amount", IS_INFLOW),
@@ -39,11 +46,31 @@ def successful_transactions(transactions: DataFrame) -> DataFrame:
 
 def turnover_per(period: Period, transactions: DataFrame, *measures: str) -> DataFrame:
     """The named measures for each business and period with a successful transaction."""
-    return (
-        successful_transactions(transactions)
-        .groupBy(*exprs(period.of("operation_time"), "business_id"))
-        .agg(*exprs(*named(MEASURES, measures)))
-    )
+    definitions = {name: MEASURES[name] for name in measures}
+    return _per_business(transactions, [period.of("operation_time")], definitions)
+
+
+def _per_business(transactions: DataFrame, periods: Sequence[str], measures: Mapping[str, str]) -> DataFrame:
+    """The measures of the successful transactions, per business and perhaps period.
+
+    A distinct count shuffles the partial totals of all measures once per counterparty, and then again. A set
+    takes one shuffle of one row per group, but grows with its business. So a first pass finds the largest
+    businesses, and only theirs are distinct counts. Both ways are exact.
+    """
+    counted = successful_transactions(transactions)
+
+    def totals(rows: DataFrame, definitions: Mapping[str, str]) -> DataFrame:
+        return rows.groupBy(*exprs(*periods, "business_id")).agg(*exprs(*named(definitions)))
+
+    if "unique_counterparties" not in measures:
+        return totals(counted, measures)
+    with_sets = {**measures, "unique_counterparties": "bigint(size(collect_set(counterparty_id)))"}
+    sizes = counted.groupBy(F.xxhash64("business_id").alias("business")).count().where(f"count > {MAX_SET_ROWS}")
+    large = [f"{row.business}L" for row in sizes.orderBy(F.desc("count")).limit(MOST_HOT_KEYS).collect()]
+    if not large:
+        return totals(counted, with_sets)
+    is_large = F.expr(f"xxhash64(business_id) IN ({', '.join(large)})")
+    return stack([totals(counted.where(~is_large), with_sets), totals(counted.where(is_large), measures)])
 
 
 def daily_turnover(transactions: DataFrame) -> DataFrame:
@@ -58,10 +85,10 @@ def monthly_turnover(transactions: DataFrame) -> DataFrame:
 
 def business_profile(transactions: DataFrame) -> DataFrame:
     """Each business's all-time cash flow. The two means are unrounded, and null without values."""
-    measures = exprs(
-        f"{unrounded_money_mean('amount')} AS avg_amount",
-        *named(MEASURES, ["inflow_count", "outflow_count", "inflow_sum", "outflow_sum"]),
-        *named(MEASURES, ["unique_counterparties", "cash_withdrawal_sum"]),
-        f"{unrounded_money_mean('balance_after')} AS balance_avg",
-    )
-    return successful_transactions(transactions).groupBy("business_id").agg(*measures)
+    flows = ("inflow_count", "outflow_count", "inflow_sum", "outflow_sum")
+    measures = {
+        "avg_amount": unrounded_money_mean("amount"),
+        **{name: MEASURES[name] for name in (*flows, "unique_counterparties", "cash_withdrawal_sum")},
+        "balance_avg": unrounded_money_mean("balance_after"),
+    }
+    return _per_business(transactions, [], measures)

@@ -4,13 +4,16 @@ import re
 
 import pytest
 
+from tallywatch.operators import turnover
 from tallywatch.periods import DateRange
 from tallywatch.plans import alert_history, dashboards, detection, investigations
 from tallywatch.plans.quality import recompute_late
 from tallywatch.plans.subjects import MARTS
 from tallywatch.scratch import MAX_BROADCAST_KEYS, Saved
 from tallywatch.sources.readers import ParquetSources
-from tests.builders import RUN_TIME
+from tallywatch.sources.schemas import TRANSACTIONS
+from tests.builders import RUN_TIME, deliver, transaction
+from tests.comparing import values_of
 
 
 @pytest.fixture(scope="module")
@@ -52,6 +55,18 @@ def test_a_repair_reads_only_late_periods_and_shuffles_no_raw_row(at_scale, samp
     assert set(after_scans[:-1]) == {"HashAggregate"}
 
 
+def test_turnover_takes_one_shuffle_and_gathers_no_set_for_a_large_business(at_scale, inbox, plan_of, monkeypatch):
+    partners = {"large": ["p1", "p2", "p2", "p3", None], "small": ["p1", "p1", None], "cash": [None]}
+    rows = [transaction(RUN_TIME, business_id=own, counterparty_id=each) for own in partners for each in partners[own]]
+    facts = ParquetSources(at_scale, deliver(inbox, bank_transactions=rows)).read(TRANSACTIONS)
+    whole = turnover.daily_turnover(facts)
+    monkeypatch.setattr(turnover, "MAX_SET_ROWS", 3)
+    parted = turnover.daily_turnover(facts)
+    assert [operators_in(plan_of(mart)).count("Exchange") for mart in (whole, parted)] == [1, 3]
+    assert values_of(whole, "business_id", "unique_counterparties") == [("cash", 0), ("large", 3), ("small", 1)]
+    assert values_of(parted) == values_of(whole)
+
+
 def test_stored_rows_are_shuffled_only_for_a_batch_too_large_to_broadcast(at_scale, plan_of):
     stored, batch = at_scale.range(1000), at_scale.range(995, 1005)
     small, large = (Saved(batch, size).narrow(stored, ["id"]) for size in (10, MAX_BROADCAST_KEYS + 1))
