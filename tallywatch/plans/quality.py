@@ -132,7 +132,9 @@ def repair_late_turnover(
     """Repair only the daily turnover mart, and report the old and new values of each changed day."""
     mart = open_store(spark, store)[tables.DAILY_TURNOVER]
     recomputed, days = recompute_late(TURNOVER.daily, open_sources(spark, source), DateRange(loaded_since))
-    corrections = materialize(quality.turnover_corrections(mart.read(days), recomputed), "corrections").rows
+    recomputed = materialize(recomputed, "recomputed").rows
+    stored = Sieve.of(recomputed, tables.DAILY_TURNOVER.key).hits(mart.read(days))
+    corrections = materialize(quality.turnover_corrections(stored, recomputed), "corrections").rows
     mart.upsert(corrections)
     return quality.correction_report(corrections)
 

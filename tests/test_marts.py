@@ -176,3 +176,14 @@ def test_accepted_and_quarantined_rows_are_exactly_the_input_also_after_a_rerun(
     accepted, quarantined = store[tables.ACCEPTED_TRANSACTIONS].read(), store[tables.QUARANTINED_TRANSACTIONS].read()
     everything = run_sql("SELECT * FROM bank_transactions", odd).to_pylist()
     assert_same_rows(rows_of(accepted) + rows_of(quarantined.drop("reason")), everything)
+
+
+def test_a_repair_compares_only_the_stored_rows_of_late_keys(spark, inbox, store, monkeypatch):
+    source = deliver(inbox, bank_transactions=[transaction(THE_13TH, business_id=name) for name in "abcdefgh"])
+    marts.daily_turnover(spark, source, store)
+    deliver(inbox, bank_transactions=[transaction(THE_13TH, business_id="c", loaded_at="2024-03-01")])
+    compare, compared = quality.quality.turnover_corrections, []
+    monkeypatch.setattr(quality.quality, "turnover_corrections", lambda *both: compared.extend(both) or compare(*both))
+    report = repair_late_turnover(spark, source, store)
+    assert values_of(report, "business_id", "old_tx_count", "new_tx_count") == [("c", 1, 2)]
+    assert values_of(compared[0], "business_id") == [("c",)]
