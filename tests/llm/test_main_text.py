@@ -5,11 +5,13 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallywatch.llm import queries
+from tallywatch.llm import main_text, queries
 from tallywatch.llm.html_blocks import html_blocks
 from tallywatch.llm.main_text import extract_main_text
 from tallywatch.llm.suffix_array import owners_of_runs, suffix_array
@@ -99,6 +101,35 @@ def test_a_split_host_gives_the_same_text_as_a_whole_one(table):
     assert split == whole
 
 
+def test_a_split_host_with_a_plain_template_shuffles_less_than_its_text(table):
+    def split_by(rows, name):
+        return [rows.filter(pc.field(name) == value) for value in rows[name].unique()]
+
+    articles = [prose(number, 400) for number in range(120)]
+    pages = table(site(f"<div>{prose('top', 12)}</div><article>{article}</article>" for article in articles), PAGES)
+    parsed = main_text._in_groups(pages, 100_000, main_text.MAX_BROADCAST_HOSTS)[0].toArrow()
+    groups = split_by(parsed, "cohort")
+    counts = pa.concat_tables(main_text._count_runs(main_text.MIN_RUN_TOKENS, group) for group in groups)
+    assert len(groups) > 1 and parsed.nbytes + counts.nbytes < sum(map(len, articles))
+    assert not any(pc.any(main_text._doubts(bucket)["doubt"]).as_py() for bucket in split_by(counts, "bucket"))
+
+
+def test_runs_that_a_group_holds_once_count_wherever_they_decide(table):
+    def with_plea(host, number):
+        return f"<article><p>{prose(f'{host} {number}', 60)}<p>{prose('plea', 10) * (number < 11 + host % 2)}</article>"
+
+    def with_teaser(number):
+        # A teaser quotes the article of one other page, which is seldom in the same group.
+        article = f"<article><p>{prose(number, 60)}<p>{prose(f'lead {number}', 12)}</article>"
+        return f"<div>{prose(f'lead {(number + 1) % 20}', 12)}</div>{article}"
+
+    hosts = [[with_plea(host, number) for number in range(20)] for host in range(12)] + [map(with_teaser, range(20))]
+    pages = table([page for host, bodies in enumerate(hosts) for page in site(bodies, f"h{host}.example")], PAGES)
+    whole, split = (values_of(extract_main_text(pages, group_bytes=size)) for size in (1 << 20, 2500))
+    assert sum(row[4] for row in whole) == 6 * 12 + 20
+    assert split == whole
+
+
 def test_a_lone_page_is_judged_by_its_markup(table):
     page = (
         "<body class='sidebar-left'><header>Site</header><nav>Menu</nav><div id='cookieNotice'>Agree</div>"
