@@ -58,3 +58,9 @@ def _formatted(value: str, number_format: str) -> str:
     if spec["kind"] == "%":
         return f"concat({fixed_point(f'{value} * 100', int(spec['places']))}, '%')"
     return fixed_point(value, int(spec["places"]))
+
+
+def packed_id(column: str) -> str:
+    """An id as bytes that no other id has: 16 for a UUID in lower case, and more than that for any other text."""
+    is_uuid = f"octet_length({column}) = 36 AND {column} RLIKE '^[0-9a-f]{{8}}(?:-[0-9a-f]{{4}}){{3}}-[0-9a-f]{{12}}'"
+    return f"IF({is_uuid}, unhex(replace({column}, '-', '')), concat(binary(string({column})), X'{'00' * 17}'))"

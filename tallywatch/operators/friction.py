@@ -5,13 +5,15 @@ different sources can be stacked and added in one aggregation. That gives the re
 join with a single shuffle, and it works on streams too.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallywatch.functions.numbers import rounded_ratio
 from tallywatch.functions.sql import defined, exprs, literal
 from tallywatch.functions.text import or_no_id
+from tallywatch.operators.clustering import clustered_totals
 from tallywatch.operators.frames import stack
 from tallywatch.periods import DAY
 from tallywatch.vocabulary import EXIT_WITHOUT_ACTION, IDLE, RAGE_CLICK, UI_ERROR
@@ -90,24 +92,45 @@ def daily_ux_tickets(tickets: DataFrame) -> DataFrame:
     return add_up(ticket_tallies(tickets), CLIENT_DAY, TICKET_TALLIES)
 
 
-def join_ux_sessions(ux_events: DataFrame, sessions: DataFrame) -> DataFrame:
-    """UX event and session measures side by side, for every day, client and funnel that has either."""
+def join_ux_sessions(
+    ux_events: DataFrame,
+    sessions: DataFrame,
+    clustered: bool = False,
+    complete: Callable[[DataFrame], DataFrame] = lambda funnel_days: funnel_days,
+) -> DataFrame:
+    """UX event and session measures side by side, for every day, client and funnel that has either.
+
+    With ``clustered``, a client's days stay together, which suits a batch of many days. ``complete`` adds to the
+    rows while Spark still knows how they are dealt, so that a join by client does not shuffle them again.
+    """
+
+    def totals(rows: DataFrame) -> DataFrame:
+        return complete(with_session_rates(add_up(rows, FUNNEL_DAY, EVENT_TALLIES + SESSION_TALLIES)))
+
     tallies = stack([event_tallies(ux_events), session_tallies(sessions)])
-    return with_session_rates(add_up(tallies, FUNNEL_DAY, EVENT_TALLIES + SESSION_TALLIES))
+    return clustered_totals(tallies, "client_id", ["funnel_id", "date"], totals) if clustered else totals(tallies)
 
 
-def attach_tickets(funnel_days: DataFrame, daily_tickets: DataFrame) -> DataFrame:
+def attach_tickets(funnel_days: DataFrame, daily_tickets: DataFrame, clustered: bool = False) -> DataFrame:
     """Complete mart rows with the client's tickets of the day, repeated on each funnel.
 
-    Tickets alone make no row, so ticket totals must come from ``daily_ux_tickets``.
+    Tickets alone make no row, so ticket totals must come from ``daily_ux_tickets``. Rows that are ``clustered`` are
+    joined by client alone, which leaves them in place. Each is then compared with its client's days with tickets.
     """
     completion = defined(ux_tickets_count="coalesce(ux_tickets_count, 0)", is_active_day="1")
-    return funnel_days.join(daily_tickets, CLIENT_DAY, "left").withColumns(completion)
+    if not clustered:
+        return funnel_days.join(daily_tickets, CLIENT_DAY, "left").withColumns(completion)
+    tickets = daily_tickets.withColumnsRenamed({"date": "ticket_date", "client_id": "ticket_client"})
+    same_day = F.expr("client_id = ticket_client AND datediff(date, ticket_date) = 0")
+    return funnel_days.join(tickets, same_day, "left").drop("ticket_date", "ticket_client").withColumns(completion)
 
 
-def daily_friction_stats(ux_events: DataFrame, sessions: DataFrame, tickets: DataFrame) -> DataFrame:
+def daily_friction_stats(
+    ux_events: DataFrame, sessions: DataFrame, tickets: DataFrame, clustered: bool = False
+) -> DataFrame:
     """Friction, task success and tickets per day, client and funnel."""
-    return attach_tickets(join_ux_sessions(ux_events, sessions), daily_ux_tickets(tickets))
+    daily_tickets = daily_ux_tickets(tickets)
+    return join_ux_sessions(ux_events, sessions, clustered, lambda rows: attach_tickets(rows, daily_tickets, clustered))
 
 
 def friction_across_funnels(funnel_days: DataFrame) -> DataFrame:

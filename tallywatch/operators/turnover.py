@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.functions.numbers import cents, from_cents, money_mean, money_total, unrounded_money_mean
-from tallywatch.functions.sql import exprs, literal, named
-from tallywatch.operators.frames import MOST_HOT_KEYS, stack
+from tallywatch.functions.sql import defined, exprs, literal, named
+from tallywatch.functions.text import packed_id
+from tallywatch.operators.clustering import EntitySizes
 from tallywatch.periods import DAY, MONTH, Period
 from tallywatch.vocabulary import INFLOW, OUTFLOW, SUCCESS
 
@@ -44,38 +45,46 @@ def successful_transactions(transactions: DataFrame) -> DataFrame:
     return transactions.where(IS_SUCCESSFUL)
 
 
-def turnover_per(period: Period, transactions: DataFrame, *measures: str) -> DataFrame:
-    """The named measures for each business and period with a successful transaction."""
-    definitions = {name: MEASURES[name] for name in measures}
-    return _per_business(transactions, [period.of("operation_time")], definitions)
+def turnover_per(period: Period, transactions: DataFrame, *measures: str, clustered: bool = False) -> DataFrame:
+    """The named measures for each business and period with a successful transaction.
+
+    With ``clustered``, a business's periods stay together, which suits a batch of many days.
+    """
+    return _per_business(transactions, [period], {name: MEASURES[name] for name in measures}, clustered)
 
 
-def _per_business(transactions: DataFrame, periods: Sequence[str], measures: Mapping[str, str]) -> DataFrame:
+def _per_business(
+    transactions: DataFrame, periods: Sequence[Period], measures: Mapping[str, str], clustered: bool = False
+) -> DataFrame:
     """The measures of the successful transactions, per business and perhaps period.
 
     A distinct count shuffles the partial totals of all measures once per counterparty, and then again. A set
     takes one shuffle of one row per group, but grows with its business. So a first pass finds the largest
     businesses, and only theirs are distinct counts. Both ways are exact.
     """
-    counted = successful_transactions(transactions)
+    dates = {period.column: F.expr(period.of("operation_time")) for period in periods}
+    counted = successful_transactions(transactions).withColumns(dates)
+
+    def totals(rows: DataFrame, definitions: Mapping[str, str] = measures) -> DataFrame:
+        return rows.groupBy(*dates, "business_id").agg(*exprs(*named(definitions)))
+
+    with_sets = dict(measures)
+    if "unique_counterparties" in measures:
+        counted = counted.withColumns(defined(counterparty_id=packed_id("counterparty_id")))
+        with_sets["unique_counterparties"] = "bigint(size(collect_set(counterparty_id)))"
+    elif not clustered:
+        return totals(counted)
+    sizes = EntitySizes.of(counted, "business_id", MAX_SET_ROWS)
 
-    def totals(rows: DataFrame, definitions: Mapping[str, str]) -> DataFrame:
-        return rows.groupBy(*exprs(*periods, "business_id")).agg(*exprs(*named(definitions)))
+    def of_others(rows: DataFrame) -> DataFrame:
+        return totals(sizes.clustered(rows, list(dates)) if clustered else rows, with_sets)
 
-    if "unique_counterparties" not in measures:
-        return totals(counted, measures)
-    with_sets = {**measures, "unique_counterparties": "bigint(size(collect_set(counterparty_id)))"}
-    sizes = counted.groupBy(F.xxhash64("business_id").alias("business")).count().where(f"count > {MAX_SET_ROWS}")
-    large = [f"{row.business}L" for row in sizes.orderBy(F.desc("count")).limit(MOST_HOT_KEYS).collect()]
-    if not large:
-        return totals(counted, with_sets)
-    is_large = F.expr(f"xxhash64(business_id) IN ({', '.join(large)})")
-    return stack([totals(counted.where(~is_large), with_sets), totals(counted.where(is_large), measures)])
+    return sizes.apart(counted, of_others, totals)
 
 
-def daily_turnover(transactions: DataFrame) -> DataFrame:
+def daily_turnover(transactions: DataFrame, clustered: bool = False) -> DataFrame:
     """Cash flow, counterparties and balances per day and business."""
-    return turnover_per(DAY, transactions, *DAILY_MEASURES)
+    return turnover_per(DAY, transactions, *DAILY_MEASURES, clustered=clustered)
 
 
 def monthly_turnover(transactions: DataFrame) -> DataFrame:

@@ -1,10 +1,12 @@
 """How retail clients use the bank's ecosystem services."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallywatch.functions.dates import day_mask, days_in_mask, utc_date
 from tallywatch.functions.numbers import money_total
 from tallywatch.functions.sql import exprs, literal, named
+from tallywatch.operators.clustering import clustered_totals
 from tallywatch.periods import DAY, MONTH, Period
 from tallywatch.vocabulary import CANCEL, PURCHASE, SESSION_START
 
@@ -28,15 +30,24 @@ DAILY_MEASURES = ("session_count", "event_count", "tx_sum", "tx_count", "cancel_
 MONTHLY_MEASURES = ("active_days", "session_count", "tx_sum", "unique_services_used")
 
 
-def usage_per(period: Period, events: DataFrame, *measures: str) -> DataFrame:
-    """The named measures for each client, service and period with an event."""
-    groups = events.groupBy(*exprs(period.of("event_time"), "client_id", "service_id"))
-    return groups.agg(*exprs(*named(MEASURES, measures)))
+def usage_per(period: Period, events: DataFrame, *measures: str, clustered: bool = False) -> DataFrame:
+    """The named measures for each client, service and period with an event.
 
+    With ``clustered``, a client's periods stay together, which suits a batch of many days.
+    """
 
-def daily_service_usage(events: DataFrame) -> DataFrame:
+    def totals(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(period.column, "client_id", "service_id").agg(*exprs(*named(MEASURES, measures)))
+
+    dated = events.withColumn(period.column, F.expr(period.of("event_time")))
+    if not clustered:
+        return totals(dated)
+    return clustered_totals(dated, "client_id", ["service_id", "event_type", period.column], totals)
+
+
+def daily_service_usage(events: DataFrame, clustered: bool = False) -> DataFrame:
     """Sessions, events, purchases and cancellations per day, client and service."""
-    return usage_per(DAY, events, *DAILY_MEASURES)
+    return usage_per(DAY, events, *DAILY_MEASURES, clustered=clustered)
 
 
 def monthly_service_usage(events: DataFrame) -> DataFrame:

@@ -28,13 +28,17 @@ class Mart:
     inputs: tuple[SourceTable, ...]
     summarise: Callable[..., DataFrame]
 
-    def compute(self, sources: Sources, during: Days = ALL_TIME) -> DataFrame:
-        """The mart's rows for whole periods, straight from the raw tables."""
-        return self.summarise(*sources.read_all(self.inputs, during))
+    def compute(self, sources: Sources, during: Days = ALL_TIME, clustered: bool = False) -> DataFrame:
+        """The mart's rows for whole periods, straight from the raw tables.
+
+        With ``clustered``, a daily mart keeps each entity's days together. Months gain more from partial totals.
+        """
+        raw = sources.read_all(self.inputs, during)
+        return self.summarise(*raw, clustered=True) if clustered and self.period == DAY else self.summarise(*raw)
 
     def backfill(self, sources: Sources, store: Store, during: DateRange = ALL_TIME) -> int:
         """Recompute whole periods, and drop what a cold start invented there. Returns the number of rows recomputed."""
-        mart, rows = store[self.table], self.compute(sources, during)
+        mart, rows = store[self.table], self.compute(sources, during, clustered=True)
         if (invented := self._invented(store, during)) is None:
             return mart.upsert(rows, during)
         with scratch_removed_after(store.spark):

@@ -242,7 +242,7 @@ class StoredTable:
         rows = rows.observe(written, *exprs("count(*) AS row_count", f"count({self._day}) AS dated", days))
         # Sorted files let a reader who asks for one entity skip most of their pages.
         rows = rows.sortWithinPartitions(*levels, *table.key) if table.key else rows
-        rows.write.partitionBy(*levels).parquet(f"{self._path}/{write}")
+        rows.write.partitionBy(*levels).parquet(f"{self._path}/{write}", compression="zstd")
 
         report, folders = written.get, defaultdict(list)
         if report["dated"] < report["row_count"]:
