@@ -41,11 +41,15 @@ SWEPT_WINDOWS = (BASELINE_DAYS, LONG_BASELINE_DAYS)
 SWEPT_THRESHOLDS = (2.0, 2.5, 3.0, 4.0)
 
 
-def past_scores(sources: Sources, rules: Sequence[Rule], during: DateRange) -> DataFrame:
-    """The scores of a range of days, straight from the raw tables."""
+def past_scores(sources: Sources, rules: Sequence[Rule], during: DateRange, clustered: bool = False) -> DataFrame:
+    """The scores of a range of days, straight from the raw tables.
+
+    With ``clustered``, an entity's days stay together throughout. That takes another scan, and far smaller shuffles.
+    """
 
     def scores(own: Sequence[Rule]) -> DataFrame:
-        return score_days(raw_series(sources, own[0].series, during.with_history(longest_window(own))), own, during)
+        daily = raw_series(sources, own[0].series, during.with_history(longest_window(own)), clustered)
+        return score_days(daily, own, during)
 
     return stack(side_by_side(sources.spark, scores, by_series(rules).values()))
 

@@ -37,7 +37,8 @@ def log_past_alerts(
     gives it, so one that is already logged stays as it is.
     """
     run_time, rules = run_time or default_run_time(), load_rules(rules)
-    scores = past_scores(open_sources(spark, source), rules, _scored_days(first_date, last_date, run_time))
+    during = _scored_days(first_date, last_date, run_time)
+    scores = past_scores(open_sources(spark, source), rules, during, clustered=True)
     open_store(spark, store)[ANOMALY_ALERTS].append_unseen(alerts.backdated_alerts(scores, rules, run_time))
 
 

@@ -176,13 +176,13 @@ def stored_series(store: Store, series: Series, during: DateRange, entities: Sav
     return friction.friction_across_clients(rows) if series == FUNNEL_SERIES else subject.series_from(rows)
 
 
-def raw_series(sources: Sources, series: Series, during: DateRange = ALL_TIME) -> DataFrame:
-    """A daily series straight from the raw tables, as if the marts were complete."""
+def raw_series(sources: Sources, series: Series, during: DateRange = ALL_TIME, clustered: bool = False) -> DataFrame:
+    """A daily series straight from the raw tables, as if the marts were complete. ``clustered`` suits many days."""
     if series in (FRICTION_SERIES, FUNNEL_SERIES):
         # No metric depends on tickets, so they are not read.
         ux_events, sessions = sources.read_all([UX_EVENTS, SESSIONS], during)
         if series == FUNNEL_SERIES:
             return friction.funnel_daily_health(ux_events, sessions)
-        return FRICTION.series_from(friction.join_ux_sessions(ux_events, sessions))
+        return FRICTION.series_from(friction.join_ux_sessions(ux_events, sessions, clustered))
     subject = subject_of(series)
-    return subject.series_from(subject.daily.compute(sources, during))
+    return subject.series_from(subject.daily.compute(sources, during, clustered))

@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallywatch.operators import clustering, turnover
+from tallywatch.plans.alert_log import log_past_alerts
 from tallywatch.plans.subjects import FRICTION, SUBJECTS
 from tallywatch.sources.readers import ParquetSources
 from tallywatch.sources.schemas import TRANSACTIONS
-from tallywatch.sources.store import Store
+from tallywatch.sources.store import Store, StoredTable
 from tests.builders import RUN_TIME, days_until, deliver, frame, service_event, session, ticket, transaction, ux_event
 from tests.comparing import values_of
 
@@ -66,6 +67,13 @@ def test_attaching_tickets_does_not_shuffle_the_friction_rows_again(sources, cap
     assert of_friction.count("Exchange") == 1 and of_tickets.endswith("SortMergeJoin AdaptiveSparkPlan")
 
 
+def test_past_alerts_are_scored_from_rows_sorted_by_entity(sources, tmp_path, monkeypatch, capsys):
+    logged = []
+    monkeypatch.setattr(StoredTable, "append_unseen", lambda _, rows: logged.append(rows))
+    log_past_alerts(sources.spark, sources, tmp_path)
+    assert steps_of(*logged, capsys).count("Scan Sort Exchange") == len(SUBJECTS)
+
+
 def test_counterparties_that_only_resemble_each_other_stay_distinct(spark):
     # A made-up UUID, whose 16 bytes spell the letters a to p.
     uuid = "61626364-6566-6768-696a-6b6c6d6e6f70"
