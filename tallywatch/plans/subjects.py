@@ -15,7 +15,7 @@ from tallywatch.scratch import Saved, materialize, scratch_removed_after
 from tallywatch.session import side_by_side
 from tallywatch.sources import tables
 from tallywatch.sources.readers import Sources
-from tallywatch.sources.schemas import SERVICE_EVENTS, SESSIONS, TICKETS, TRANSACTIONS, UX_EVENTS, SourceTable
+from tallywatch.sources.schemas import SERVICE_EVENTS, SESSIONS, TICKETS, TRANSACTIONS, UX_EVENTS, SourceTable, conform
 from tallywatch.sources.store import Store, StoredTable
 
 
@@ -46,7 +46,9 @@ class Mart:
             real = materialize(self.real_rows(store, during), "real").rows
             days = DaySet(real.selectExpr(f"collect_set({self.table.day()})").first()[0])
             staying = without_matches(real, rows.where(self.table.dated_in(days)), self.table.key)
-            mart.replace(stack([rows, staying]), during)
+            wanted = conform(stack([rows, staying]), self.table.name, self.table.schema)
+            if changed := differing_days(wanted, mart.read(during), self.table.day()):
+                mart.replace(wanted, changed)
             invented.replace(rows.limit(0), during)
         return row_count
 
