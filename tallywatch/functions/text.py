@@ -64,3 +64,13 @@ def packed_id(column: str) -> str:
     """An id as bytes that no other id has: 16 for a UUID in lower case, and more than that for any other text."""
     is_uuid = f"octet_length({column}) = 36 AND {column} RLIKE '^[0-9a-f]{{8}}(?:-[0-9a-f]{{4}}){{3}}-[0-9a-f]{{12}}'"
     return f"IF({is_uuid}, unhex(replace({column}, '-', '')), concat(binary(string({column})), X'{'00' * 17}'))"
+
+
+def unpacked_id(column: str) -> str:
+    """The id that ``packed_id`` has turned into these bytes."""
+    groups = (f"hex(substring({column}, {start}, {size}))" for start, size in ((1, 4), (5, 2), (7, 2), (9, 2), (11, 6)))
+    uuid = f"concat_ws('-', {', '.join(groups)})"
+    # The first call of lower() makes an executor build Unicode tables, while all its tasks wait.
+    for digit in "abcdef":
+        uuid = f"replace({uuid}, '{digit.upper()}', '{digit}')"
+    return f"IF(length({column}) = 16, {uuid}, string(substring({column}, 1, length({column}) - 17)))"

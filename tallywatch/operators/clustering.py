@@ -3,15 +3,19 @@
 A daily group has few rows, so partial totals save little, and a shuffle by day and entity scatters an entity's days
 over all tasks and files. Its id is then the bulk of every row, and compresses worse the more tasks there are. Rows that
 are sorted and dealt by entity alone hold the id in a run, which costs next to nothing in a shuffle or in a file.
+
+The more entities a table has, the fewer rows of each lie in one input split, and the more often an id starts a run.
+So UUIDs are shuffled as their 16 bytes.
 """
 
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallywatch.functions.text import packed_id, unpacked_id
 from tallywatch.operators.frames import MOST_HOT_KEYS, stack
 
 # The rows of an entity that has more than this many are never brought into one task.
@@ -20,6 +24,9 @@ MAX_ENTITY_ROWS = 200_000
 # Sorted rows compress so well that their bytes say little about the memory they need, so tasks are sized by rows.
 ROWS_PER_TASK = 500_000
 
+# Rows are first counted in this many buckets of entities, which bounds what an input split adds to that shuffle.
+SIZE_BUCKETS = 4096
+
 type Totals = Callable[[DataFrame], DataFrame]
 
 
@@ -33,19 +40,24 @@ class EntitySizes:
 
     @classmethod
     def of(cls, rows: DataFrame, entity: str, max_rows: int) -> "EntitySizes":
-        """Count the rows. At most ``MOST_HOT_KEYS`` entities are taken for large, the largest first."""
-        sizes = rows.groupBy(F.xxhash64(entity).alias("entity")).count()
-        sizes = sizes.groupBy(F.expr(f"IF(count > {max_rows:d}, entity, NULL) AS large")).agg(F.sum("count").alias("n"))
-        found = dict(sizes.orderBy(F.isnotnull("large"), F.desc("n")).limit(MOST_HOT_KEYS + 1).collect())
-        other_rows = found.pop(None, 0)
-        return cls(entity, list(found), other_rows)
+        """Count the rows. At most ``MOST_HOT_KEYS`` entities are taken for large, the largest first.
+
+        Only a bucket with over ``max_rows`` can hold a large entity, so only its entities are counted one by one.
+        """
+        hashes, bucket = rows.select(F.xxhash64(entity).alias("entity")), f"int(pmod(entity, {SIZE_BUCKETS}))"
+        buckets, large = dict(hashes.groupBy(F.expr(bucket)).count().collect()), {}
+        if full := [str(number) for number, size in buckets.items() if size > max_rows]:
+            sizes = hashes.where(f"{bucket} IN ({', '.join(full)})").groupBy("entity").count()
+            large = dict(sizes.where(f"count > {max_rows:d}").orderBy(F.desc("count")).limit(MOST_HOT_KEYS).collect())
+        return cls(entity, list(large), sum(buckets.values()) - sum(large.values()))
 
     def clustered(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
         """The rows dealt by entity, so that any grouping or window that includes it needs no further shuffle."""
         tasks = max(math.ceil(self.other_rows / ROWS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)
+        packed, entity = _packed(rows, self.entity)
         # Spark drops a sort before an aggregation unless something reads the rows' positions. Every row passes.
-        ordered = rows.sortWithinPartitions(self.entity, *order).where(F.monotonically_increasing_id() >= 0)
-        return ordered.repartition(tasks, self.entity)
+        ordered = packed.sortWithinPartitions(self.entity, *order).where(F.monotonically_increasing_id() >= 0)
+        return ordered.repartition(tasks, entity).withColumn(self.entity, entity)
 
     def apart(self, rows: DataFrame, of_others: Totals, of_large: Totals) -> DataFrame:
         """The totals of all rows, computed in one way for the large entities and in another for the others."""
@@ -63,3 +75,16 @@ def clustered_totals(rows: DataFrame, entity: str, order: Sequence[str], totals:
     """
     sizes = EntitySizes.of(rows, entity, MAX_ENTITY_ROWS)
     return sizes.apart(rows, lambda others: totals(sizes.clustered(others, order)), totals)
+
+
+def packed_totals(rows: DataFrame, entity: str, totals: Totals) -> DataFrame:
+    """``totals(rows)``, which may only group by the entity's id, with that id packed while it is shuffled."""
+    packed, original = _packed(rows, entity)
+    return totals(packed).withColumn(entity, original)
+
+
+def _packed(rows: DataFrame, entity: str) -> tuple[DataFrame, Column]:
+    """The rows with the entity's id packed if it is text, and the expression that gives the id back."""
+    if dict(rows.dtypes)[entity] != "string":
+        return rows, F.col(entity)
+    return rows.withColumn(entity, F.expr(packed_id(entity))), F.expr(unpacked_id(entity))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallywatch.functions.numbers import cents, from_cents, money_mean, money_total, unrounded_money_mean
 from tallywatch.functions.sql import defined, exprs, literal, named
 from tallywatch.functions.text import packed_id
-from tallywatch.operators.clustering import EntitySizes
+from tallywatch.operators.clustering import EntitySizes, packed_totals
 from tallywatch.periods import DAY, MONTH, Period
 from tallywatch.vocabulary import INFLOW, OUTFLOW, SUCCESS
 
@@ -77,7 +77,9 @@ def _per_business(
     sizes = EntitySizes.of(counted, "business_id", MAX_SET_ROWS)
 
     def of_others(rows: DataFrame) -> DataFrame:
-        return totals(sizes.clustered(rows, list(dates)) if clustered else rows, with_sets)
+        if clustered:
+            return totals(sizes.clustered(rows, list(dates)), with_sets)
+        return packed_totals(rows, "business_id", lambda packed: totals(packed, with_sets))
 
     return sizes.apart(counted, of_others, totals)
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallywatch.functions.dates import day_mask, days_in_mask, utc_date
 from tallywatch.functions.numbers import money_total
 from tallywatch.functions.sql import exprs, literal, named
-from tallywatch.operators.clustering import clustered_totals
+from tallywatch.operators.clustering import clustered_totals, packed_totals
 from tallywatch.periods import DAY, MONTH, Period
 from tallywatch.vocabulary import CANCEL, PURCHASE, SESSION_START
 
@@ -52,7 +52,7 @@ def daily_service_usage(events: DataFrame, clustered: bool = False) -> DataFrame
 
 def monthly_service_usage(events: DataFrame) -> DataFrame:
     """Active days, sessions and spending per month, client and service."""
-    return usage_per(MONTH, events, *MONTHLY_MEASURES)
+    return packed_totals(events, "client_id", lambda packed: usage_per(MONTH, packed, *MONTHLY_MEASURES))
 
 
 def usage_across_services(daily_usage: DataFrame) -> DataFrame:
