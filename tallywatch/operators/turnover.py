@@ -9,6 +9,7 @@ from tallywatch.functions.numbers import cents, from_cents, money_mean, money_to
 from tallywatch.functions.sql import defined, exprs, literal, named
 from tallywatch.functions.text import packed_id
 from tallywatch.operators.clustering import EntitySizes, packed_totals
+from tallywatch.operators.days_and_months import PERIOD_KEY, measures_per_period, once_per_period
 from tallywatch.periods import DAY, MONTH, Period
 from tallywatch.vocabulary import INFLOW, OUTFLOW, SUCCESS
 
@@ -56,7 +57,7 @@ def turnover_per(period: Period, transactions: DataFrame, *measures: str, cluste
 def _per_business(
     transactions: DataFrame, periods: Sequence[Period], measures: Mapping[str, str], clustered: bool = False
 ) -> DataFrame:
-    """The measures of the successful transactions, per business and perhaps period.
+    """The measures of the successful transactions, per business and perhaps per day, per month or both.
 
     A distinct count shuffles the partial totals of all measures once per counterparty, and then again. A set
     takes one shuffle of one row per group, but grows with its business. So a first pass finds the largest
@@ -66,7 +67,8 @@ def _per_business(
     counted = successful_transactions(transactions).withColumns(dates)
 
     def totals(rows: DataFrame, definitions: Mapping[str, str] = measures) -> DataFrame:
-        return rows.groupBy(*dates, "business_id").agg(*exprs(*named(definitions)))
+        rows, key = (once_per_period(rows), PERIOD_KEY) if len(periods) > 1 else (rows, dates)
+        return rows.groupBy(*key, "business_id").agg(*exprs(*named(definitions)))
 
     with_sets = dict(measures)
     if "unique_counterparties" in measures:
@@ -94,6 +96,12 @@ def monthly_turnover(transactions: DataFrame) -> DataFrame:
     return turnover_per(MONTH, transactions, *MONTHLY_MEASURES)
 
 
+def daily_and_monthly_turnover(transactions: DataFrame) -> DataFrame:
+    """The rows of ``daily_turnover`` and of ``monthly_turnover``, from one shuffle of the transactions."""
+    measures = measures_per_period(MEASURES, DAILY_MEASURES, MONTHLY_MEASURES)
+    return _per_business(transactions, [DAY, MONTH], measures, clustered=True)
+
+
 def business_profile(transactions: DataFrame) -> DataFrame:
     """Each business's all-time cash flow. The two means are unrounded, and null without values."""
     flows = ("inflow_count", "outflow_count", "inflow_sum", "outflow_sum")

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywatch.functions.dates import day_mask, days_in_mask, utc_date
+from tallywatch.functions.dates import day_mask, days_in_mask, month_start, utc_date
 from tallywatch.functions.numbers import money_total
 from tallywatch.functions.sql import exprs, literal, named
 from tallywatch.operators.clustering import clustered_totals, packed_totals
+from tallywatch.operators.days_and_months import PERIOD_KEY, measures_per_period, once_per_period
 from tallywatch.periods import DAY, MONTH, Period
 from tallywatch.vocabulary import CANCEL, PURCHASE, SESSION_START
 
@@ -55,6 +56,20 @@ def monthly_service_usage(events: DataFrame) -> DataFrame:
     return packed_totals(events, "client_id", lambda packed: usage_per(MONTH, packed, *MONTHLY_MEASURES))
 
 
+def daily_and_monthly_service_usage(events: DataFrame) -> DataFrame:
+    """The rows of ``daily_service_usage`` and of ``monthly_service_usage``, from one shuffle of the events."""
+    # Counting active days by the date keeps the events' times out of the shuffle.
+    by_date = {**MEASURES, "active_days": days_in_mask(day_mask("active_date"))}
+    measures = exprs(*named(measures_per_period(by_date, DAILY_MEASURES, MONTHLY_MEASURES)))
+
+    def totals(rows: DataFrame) -> DataFrame:
+        rows = once_per_period(rows.selectExpr("*", "date AS active_date", f"{month_start('date')} AS month"))
+        return rows.groupBy(*PERIOD_KEY, "client_id", "service_id").agg(*measures)
+
+    dated = events.selectExpr(DAY.of("event_time"), "amount", "client_id", "service_id", "event_type")
+    return clustered_totals(dated, "client_id", ["service_id", "event_type", "date"], totals)
+
+
 def usage_across_services(daily_usage: DataFrame) -> DataFrame:
     """The daily usage mart rolled up to one row per day and client."""
     measures = exprs(

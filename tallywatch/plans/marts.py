@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallywatch.operators.frames import literal_rows
 from tallywatch.periods import DateRange
-from tallywatch.plans.subjects import FRICTION, MARTS, TURNOVER, USAGE, Mart, Subject
-from tallywatch.session import side_by_side
+from tallywatch.plans.subjects import FRICTION, MARTS, TURNOVER, USAGE, Mart, Subject, backfill_marts
 from tallywatch.sources.readers import Source, open_sources
 from tallywatch.sources.store import Target, open_store
 
@@ -22,8 +21,8 @@ def backfill(
     """Recompute all five marts for the months of a range of dates, and count the rows written to each."""
     sources, store = open_sources(spark, source), open_store(spark, store)
     months = DateRange(first_date, last_date).whole_months()
-    counts = side_by_side(spark, lambda mart: (mart.table.name, mart.backfill(sources, store, months)), MARTS)
-    return literal_rows(spark, counts, "mart string, row_count bigint")
+    counts = backfill_marts(sources, store, MARTS, months)
+    return literal_rows(spark, counts.items(), "mart string, row_count bigint")
 
 
 def daily_turnover(spark: SparkSession, source: Source, store: Target = None) -> DataFrame:

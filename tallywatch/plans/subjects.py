@@ -1,6 +1,6 @@
 """The three subjects of reporting, and how their raw tables, marts and daily series belong together."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from tallywatch.functions.sql import literal
 from tallywatch.operators import friction, turnover, usage
+from tallywatch.operators.days_and_months import totals_of
 from tallywatch.operators.frames import differing_days, stack, without_matches
 from tallywatch.operators.series import FRICTION_SERIES, FUNNEL_SERIES, TURNOVER_SERIES, USAGE_SERIES, Series
 from tallywatch.periods import ALL_TIME, DAY, MONTH, DateRange, Days, DaySet, Period
@@ -38,7 +39,11 @@ class Mart:
 
     def backfill(self, sources: Sources, store: Store, during: DateRange = ALL_TIME) -> int:
         """Recompute whole periods, and drop what a cold start invented there. Returns the number of rows recomputed."""
-        mart, rows = store[self.table], self.compute(sources, during, clustered=True)
+        return self.store_backfill(store, self.compute(sources, during, clustered=True), during)
+
+    def store_backfill(self, store: Store, rows: DataFrame, during: DateRange) -> int:
+        """Finish a ``backfill`` with its recomputed rows. Returns their number."""
+        mart = store[self.table]
         if (invented := self._invented(store, during)) is None:
             return mart.upsert(rows, during)
         with scratch_removed_after(store.spark):
@@ -102,7 +107,10 @@ class Mart:
 
 @dataclass(frozen=True)
 class Subject:
-    """A daily mart, perhaps a monthly one, and the series that a detector derives from the former."""
+    """A daily mart, perhaps a monthly one, and the series that a detector derives from the former.
+
+    ``summarise_both`` gives the rows of both marts in one table, each with either a date or a month.
+    """
 
     name: str
     detector: str
@@ -110,12 +118,29 @@ class Subject:
     daily: Mart
     monthly: Mart | None = None
     roll_up: Callable[[DataFrame], DataFrame] | None = None
+    summarise_both: Callable[..., DataFrame] | None = None
 
     @property
     def marts(self) -> tuple[Mart, ...]:
         """The subject's marts, the daily one first."""
         return (self.daily, self.monthly) if self.monthly else (self.daily,)
 
+    def backfill(self, sources: Sources, store: Store, marts: Sequence[Mart], during: DateRange) -> dict[str, int]:
+        """Backfill those of the marts that are this subject's. If both are, their raw rows are shuffled only once."""
+        own = [mart for mart in self.marts if mart in marts]
+        if len(own) < 2 or self.summarise_both is None:
+            return {mart.table.name: mart.backfill(sources, store, during) for mart in own}
+
+        def store_share(mart: Mart) -> tuple[str, int]:
+            rows = totals_of(mart.period, both).select(*mart.table.schema.names)
+            return mart.table.name, mart.store_backfill(store, rows, during)
+
+        with scratch_removed_after(store.spark):
+            totals = self.summarise_both(*sources.read_all(self.daily.inputs, during))
+            ordered = totals.sortWithinPartitions("is_daily", *self.daily.table.key, MONTH.column)
+            both = materialize(ordered, self.name, compression="zstd").rows
+            return dict(side_by_side(store.spark, store_share, own))
+
     def refresh(
         self,
         sources: Sources,
@@ -144,6 +169,7 @@ TURNOVER = Subject(
     series=TURNOVER_SERIES,
     daily=Mart(tables.DAILY_TURNOVER, DAY, (TRANSACTIONS,), turnover.daily_turnover),
     monthly=Mart(tables.MONTHLY_TURNOVER, MONTH, (TRANSACTIONS,), turnover.monthly_turnover),
+    summarise_both=turnover.daily_and_monthly_turnover,
 )
 USAGE = Subject(
     "service_usage",
@@ -152,6 +178,7 @@ USAGE = Subject(
     roll_up=usage.usage_across_services,
     daily=Mart(tables.DAILY_SERVICE_USAGE, DAY, (SERVICE_EVENTS,), usage.daily_service_usage),
     monthly=Mart(tables.MONTHLY_SERVICE_USAGE, MONTH, (SERVICE_EVENTS,), usage.monthly_service_usage),
+    summarise_both=usage.daily_and_monthly_service_usage,
 )
 FRICTION = Subject(
     "friction",
@@ -165,6 +192,14 @@ SUBJECTS = (TURNOVER, USAGE, FRICTION)
 MARTS = tuple(mart for subject in SUBJECTS for mart in subject.marts)
 
 
+def backfill_marts(
+    sources: Sources, store: Store, marts: Sequence[Mart] = MARTS, during: DateRange = ALL_TIME
+) -> dict[str, int]:
+    """Backfill whole periods of several marts at once. Returns the number of rows recomputed, by table name."""
+    counts = side_by_side(store.spark, lambda subject: subject.backfill(sources, store, marts, during), SUBJECTS)
+    return {name: count for own in counts for name, count in own.items()}
+
+
 def subject_of(series: Series) -> Subject:
     """The subject whose stored mart yields a series."""
     return FRICTION if series == FUNNEL_SERIES else next(each for each in SUBJECTS if each.series == series)

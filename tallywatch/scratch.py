@@ -71,7 +71,9 @@ class Saved(NamedTuple):
         return others.join(hashes, F.xxhash64(*key) == F.col("saved_hash"), "left_semi")
 
 
-def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None) -> Saved:
+def materialize(
+    rows: DataFrame, label: str, spark: SparkSession | None = None, compression: str | None = None
+) -> Saved:
     """Compute rows once, write them to the shared folder and continue from the files.
 
     This cuts lineage in a way that survives a lost executor. It also tells Spark the true size of
@@ -80,5 +82,5 @@ def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None)
     """
     spark = spark or rows.sparkSession
     folder, written = scratch_folder(spark, label), Observation()
-    rows.observe(written, F.expr("count(*) AS row_count")).write.parquet(folder)
+    rows.observe(written, F.expr("count(*) AS row_count")).write.parquet(folder, compression=compression)
     return Saved(spark.read.schema(rows.schema).parquet(folder), written.get["row_count"])

@@ -6,8 +6,11 @@ from pyspark.sql import functions as F
 from tallywatch.functions.text import stable_uuid
 from tallywatch.operators import clustering, turnover, usage
 from tallywatch.operators.clustering import EntitySizes
+from tallywatch.plans import marts
+from tallywatch.plans.subjects import MARTS
+from tallywatch.sources.readers import ParquetSources
 from tallywatch.sources.schemas import SERVICE_EVENTS, TRANSACTIONS
-from tests.builders import RUN_TIME, frame, service_event, transaction
+from tests.builders import RUN_TIME, deliver, frame, service_event, transaction
 from tests.comparing import values_of
 
 
@@ -62,3 +65,28 @@ def test_ids_of_any_form_come_out_of_a_shuffle_as_they_went_in(spark):
     assert values_of(turnover.monthly_turnover(transactions), "business_id") == expected
     numbered = clustering.clustered_totals(spark.range(2), "id", [], lambda rows: rows.groupBy("id").count())
     assert values_of(numbered) == [(0, 1), (1, 1)]
+
+
+def test_a_backfill_shuffles_a_raw_row_once_for_its_day_and_its_month(spark, inbox, store, shuffled, monkeypatch):
+    monkeypatch.setattr(EntitySizes, "of", lambda rows, entity, max_rows: EntitySizes(entity, [], 100))
+    transactions = [transaction(RUN_TIME, business_id=f"b{number}") for number in range(100)]
+    events = [service_event(RUN_TIME, client_id=f"c{number}") for number in range(100)]
+    folder = deliver(inbox, bank_transactions=transactions, service_events=events)
+    row_count, _ = shuffled(lambda: marts.backfill(spark, folder, store))
+    assert [store[mart.table].read().count() for mart in MARTS] == [100, 100, 100, 100, 0]
+    assert 200 <= row_count < 250
+
+
+def test_marts_backfilled_together_equal_those_computed_alone(spark, odd, store, monkeypatch):
+    sources = ParquetSources(spark, odd)
+    expected = [values_of(mart.compute(sources), *mart.table.schema.names) for mart in MARTS]
+    monkeypatch.setattr(clustering, "MAX_ENTITY_ROWS", 10)
+    monkeypatch.setattr(turnover, "MAX_SET_ROWS", 10)
+    marts.backfill(spark, sources, store)
+    assert [values_of(store[mart.table].read()) for mart in MARTS] == expected
+
+
+def test_a_backfill_of_days_and_months_refuses_a_row_without_a_time(spark, inbox, store):
+    folder = deliver(inbox, service_events=[{**service_event(RUN_TIME), "event_time": None}])
+    with pytest.raises(ValueError, match="have no date"):
+        marts.backfill(spark, folder, store)
