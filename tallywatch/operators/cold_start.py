cold_start_replacement: reuse rows instead of finding them again

Symptom: A cold start and its replacement went back to the raw tables, the marts and the record of stand-ins again and again.
Fix: The batch and the real rows are saved once and reused. Only days with real rows are compared, and the report matches keys only on days that were stored before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3662 -> 3015 s, shuffle 4.76 -> 3.70 GB, spill 0.00 -> 0.00 GB, read 18.09 -> 14.65 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 14991 -> 11819 s, shuffle 30.55 -> 24.81 GB, spill 10.25 -> 10.36 GB, read 118.50 -> 94.73 GB, longest task 35 -> 33 s, peak JVM execution memory of a task 1376 -> 1376 MB; with hot keys, at 1 GB of input CPU 3648 -> 2598 s, shuffle 4.73 -> 3.71 GB, spill 0.00 -> 0.00 GB, read 17.22 -> 13.86 GB, longest task 20 -> 13 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -14,7 +14,7 @@ from tallywatch.functions.draws import Draws
 from tallywatch.functions.numbers import money, rounded_ratio
 from tallywatch.functions.sql import defined, exprs, literal, named
 from tallywatch.operators.frames import stack
-from tallywatch.periods import DateRange
+from tallywatch.periods import ALL_TIME, DateRange, Days
 from tallywatch.vocabulary import NO_ID
 
 # How stand-in days vary: the everyday factor, and the share and factors of unusual days.
@@ -137,14 +137,15 @@ def cap_profiles(profile: DataFrame, key: Sequence[str], limit: int) -> DataFram
 
 
 def replacement_report(
-    before: DataFrame, real: DataFrame, after: DataFrame, key: Sequence[str], control: str
+    before: DataFrame, real: DataFrame, after: DataFrame, key: Sequence[str], control: str, stored_days: Days = ALL_TIME
 ) -> DataFrame:
     """Per date, what became of a mart's rows when real history took the place of those that were not ``real``.
 
     ``row_count`` and ``control_total``, the sum of the measure ``control``, describe the mart afterwards.
-    An entity's dates are shuffled as day masks, so its many stand-ins travel as one row.
+    An entity's dates are shuffled as day masks, so its many stand-ins travel as one row. Keys are matched only on
+    the ``stored_days``, which must include every date of ``before``.
     """
-    states = {"was_stored": before, "was_real": real, "is_stored": after}
+    states = {"was_stored": before, "was_real": real, "is_stored": after.where(stored_days.has_date())}
     sightings = stack(rows.selectExpr(*key, f"date AS {state}") for state, rows in states.items())
     span = f"date_sub(date, pmod(unix_date(date), {DAY_MASK_DAYS})) AS first_date"
     entities = sightings.groupBy(*exprs(span, *(name for name in key if name != "date")))
@@ -153,14 +154,15 @@ def replacement_report(
     per_key = (
         masks.selectExpr("first_date", *states, f"explode(sequence(0, {DAY_MASK_DAYS - 1})) AS later")
         .selectExpr("date_add(first_date, later) AS date", *flags)
-        .where("was_stored OR is_stored")
+        .where("was_stored")
     )
     counts = exprs(
         "count_if(was_stored AND NOT was_real AND NOT is_stored) AS removed_rows",
         "count_if(was_stored AND NOT was_real AND is_stored) AS replaced_rows",
-        "count_if(NOT was_stored) AS added_rows",
+        "count(is_row) - count_if(was_stored AND is_stored) AS added_rows",
         "count_if(was_real) AS kept_rows",
-        "count_if(is_stored) AS row_count",
+        "count(is_row) AS row_count",
         "coalesce(sum(control), 0) AS control_total",
     )
-    return stack([per_key, after.selectExpr("date", f"{control} AS control")]).groupBy("date").agg(*counts)
+    per_row = after.selectExpr("date", "true AS is_row", f"{control} AS control")
+    return stack([per_key, per_row]).groupBy("date").agg(*counts)

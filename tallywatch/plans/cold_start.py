@@ -120,10 +120,12 @@ def end_cold_start(spark: SparkSession, source: Source, store: Target) -> DataFr
 
     def make_real(mart: Mart) -> DataFrame:
         table = mart.table
-        before, real = store[table].read(), mart.real_rows(store)
-        mart.backfill(sources, store)
+        before, stored_days, real = store[table].read(), store[table].days(), mart.real_rows(store)
+        if store[tables.STAND_INS[table.name]].days():
+            real = materialize(real, "real").rows
+        mart.backfill(sources, store, real=real)
         after = store[table].read()
-        days = cold_start.replacement_report(before, real, after, table.key, RAW_ROW_COUNTS[table.name])
+        days = cold_start.replacement_report(before, real, after, table.key, RAW_ROW_COUNTS[table.name], stored_days)
         return materialize(days.selectExpr(f"{literal(table.name)} AS mart", "*"), "replacements").rows
 
     return stack(side_by_side(spark, make_real, (subject.daily for subject in SUBJECTS)))

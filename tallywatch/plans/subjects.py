@@ -37,23 +37,31 @@ class Mart:
         raw = sources.read_all(self.inputs, during)
         return self.summarise(*raw, clustered=True) if clustered and self.period == DAY else self.summarise(*raw)
 
-    def backfill(self, sources: Sources, store: Store, during: DateRange = ALL_TIME) -> int:
-        """Recompute whole periods, and drop what a cold start invented there. Returns the number of rows recomputed."""
-        return self.store_backfill(store, self.compute(sources, during, clustered=True), during)
+    def backfill(
+        self, sources: Sources, store: Store, during: DateRange = ALL_TIME, real: DataFrame | None = None
+    ) -> int:
+        """Recompute whole periods, and drop what a cold start invented there. Returns the number of rows recomputed.
+
+        A caller that has saved the ``real_rows`` of these periods passes them, so that they are not sought again.
+        """
+        return self.store_backfill(store, self.compute(sources, during, clustered=True), during, real)
 
-    def store_backfill(self, store: Store, rows: DataFrame, during: DateRange) -> int:
+    def store_backfill(self, store: Store, rows: DataFrame, during: DateRange, real: DataFrame | None = None) -> int:
         """Finish a ``backfill`` with its recomputed rows. Returns their number."""
         mart = store[self.table]
         if (invented := self._invented(store, during)) is None:
             return mart.upsert(rows, during)
         with scratch_removed_after(store.spark):
             rows, row_count = materialize(rows, "recomputed")
-            real = materialize(self.real_rows(store, during), "real").rows
-            days = DaySet(real.selectExpr(f"collect_set({self.table.day()})").first()[0])
-            staying = without_matches(real, rows.where(self.table.dated_in(days)), self.table.key)
+            if real is None:
+                real = materialize(self.real_rows(store, during), "real").rows
+            days = self._days_of(real)
+            on_real_days = self.table.dated_in(days)
+            staying = materialize(without_matches(real, rows.where(on_real_days), self.table.key), "staying").rows
             wanted = conform(stack([rows, staying]), self.table.name, self.table.schema)
-            if changed := differing_days(wanted, mart.read(during), self.table.day()):
-                mart.replace(wanted, changed)
+            # Any other day is new or wholly invented, so it is written without being compared.
+            changed = differing_days(wanted.where(on_real_days), mart.read(days), self.table.day())
+            mart.replace(wanted, during, keeping=DaySet(days - changed))
             invented.replace(rows.limit(0), during)
         return row_count
 
@@ -68,10 +76,16 @@ class Mart:
 
     def upsert(self, store: Store, rows: DataFrame, during: Days) -> int:
         """Store real rows of the given days, and strike their keys off the invented rows. Returns their number."""
-        row_count = store[self.table].upsert(rows, during)
-        if (invented := self._invented(store, during)) is not None:
-            overtaken = invented.read(during).join(rows, list(self.table.key), "left_semi")
-            invented.upsert(rows.limit(0), during, removing=overtaken)
+        mart, key = store[self.table], list(self.table.key)
+        if (invented := self._invented(store, during)) is None:
+            return mart.upsert(rows, during)
+        with scratch_removed_after(store.spark):
+            rows = materialize(rows, "recomputed").rows
+            row_count = mart.upsert(rows, during)
+            marked = invented.read(during).join(rows.selectExpr(*key, "true AS is_overtaken"), key, "left")
+            marked = materialize(marked, "stand-ins", compression="zstd").rows
+            if days := self._days_of(marked.where("is_overtaken")):
+                invented.replace(marked.where("is_overtaken IS NULL"), days)
         return row_count
 
     def stand_ins(self, store: Store, during: Days = ALL_TIME) -> DataFrame:
@@ -91,6 +105,9 @@ class Mart:
         days = differing_days(stored.read(during), invented.read(during), self.table.day())
         return without_matches(stored.read(days), invented.read(days), self.table.schema.names)
 
+    def _days_of(self, rows: DataFrame) -> DaySet:
+        return DaySet(rows.selectExpr(f"collect_set({self.table.day()})").first()[0])
+
     def _days_with_loads(self, sources: Sources, during: DateRange, since: datetime) -> DaySet:
         """All days of the periods that have got a row since a time. Only the two time columns are scanned."""
         periods = stack(

@@ -114,6 +114,10 @@ class StoredTable:
         """The folders whose Parquet files hold the current rows of the given days."""
         return [f"{self._path}/{part.folder}" for part in self._holding(self._current(), during)]
 
+    def days(self) -> DaySet:
+        """The days that have rows now. No Parquet file is opened."""
+        return self._current().days
+
     def changes_since(self, write: str | None) -> tuple[str, DaySet]:
         """The name of the latest write, and the days that changed after the named one: all, if that is unknown."""
         now, then = self._current(), self._version(int(write[1:].partition("-")[0])) if write else None
@@ -169,10 +173,15 @@ class StoredTable:
             with self._draft(rows) as unseen:
                 return self._finish(unseen, before)
 
-    def replace(self, rows: DataFrame, during: Days = ALL_TIME) -> None:
-        """Make ``rows`` the whole content of the given days, so that stored rows it lacks disappear."""
+    def replace(self, rows: DataFrame, during: Days = ALL_TIME, keeping: DaySet = DaySet()) -> None:
+        """Make ``rows`` the whole content of the given days, so that stored rows it lacks disappear.
+
+        The days in ``keeping`` are not written, and stay as they are stored.
+        """
+        if keeping:
+            rows = rows.where(f"{self._table.dated_in(keeping)} IS NOT TRUE")
         with self._exclusive() as before, self._draft(self._inside(rows, during)) as replacement:
-            self._finish(replacement, before, instead_of=self._among(before.days, during))
+            self._finish(replacement, before, instead_of=DaySet(self._among(before.days, during) - keeping))
 
     def compact(self, during: Days = ALL_TIME) -> None:
         """Rewrite the months or years of the given days into as few files as their size allows."""

@@ -148,6 +148,24 @@ def test_ending_a_cold_start_accounts_for_every_row_even_if_a_stand_in_equals_th
     assert store[DAILY_TURNOVER].folders() == folders
 
 
+def test_ending_a_cold_start_counts_repeated_rows_and_those_without_an_id(spark, inbox, store):
+    rows = [transaction(day, business_id=name) for day in (DAYS[0], DAYS[-1]) for name in ("b1", None)]
+    source = deliver(inbox, bank_transactions=rows * 2)
+    cold_start.bootstrap_turnover(spark, source, store)
+    marts.refresh_turnover(spark, source, store, RUN_TIME)
+    record = store[STAND_INS[DAILY_TURNOVER.name]]
+    assert values_of(record.read(DateRange(DAYS[-1])), "business_id") == [(None,)]
+    folders = record.folders()
+    marts.refresh_turnover(spark, source, store, RUN_TIME)
+    assert record.folders() == folders
+
+    assert values_of(cold_start.end_cold_start(spark, source, store).drop("mart")) == [
+        (DAYS[0], 0, 2, 0, 0, 2, 4),
+        *((day, 2, 0, 0, 0, 0, 0) for day in DAYS[1:-1]),
+        (DAYS[-1], 0, 0, 0, 2, 2, 4),
+    ]
+
+
 def test_real_rows_are_sought_only_on_the_days_that_differ_from_the_record(spark, inbox, store, tmp_path):
     source = deliver(inbox, bank_transactions=[transaction(DAYS[0])])
     cold_start.bootstrap_turnover(spark, source, store)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tallywatch.folders import Folders
-from tallywatch.periods import DateRange
+from tallywatch.periods import DateRange, DaySet
 from tallywatch.session import side_by_side
 from tallywatch.sources.schemas import BIGINT, DATE, TEXT, SchemaError, columns
 from tallywatch.sources.store import GRACE_WRITES, Store
@@ -174,6 +174,15 @@ def test_replacing_days_can_empty_a_whole_month(counts, batch):
     assert counts.read().isEmpty()
 
 
+def test_replacing_can_leave_some_days_as_they_are_stored(counts, batch):
+    write, _ = counts.changes_since(None)
+    counts.replace(batch((FEB_1, "ignored", 2), (MAR_1, "b", 2)), keeping=DaySet([FEB_1]))
+    assert values_of(counts.read()) == [STORED[1], (MAR_1, "b", 2)]
+    assert counts.days() == {FEB_1, MAR_1} and counts.changes_since(write)[1] == {JAN_31, FEB_14, MAR_1}
+    with pytest.raises(ValueError, match="have no date"):
+        counts.replace(batch((None, "b", 2)), keeping=DaySet([FEB_1]))
+
+
 def test_a_reader_keeps_the_rows_that_it_started_with(counts, batch):
     earlier = counts.read()
     counts.upsert(batch((FEB_14, "a", 2)))
