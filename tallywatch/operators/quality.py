@@ -85,6 +85,14 @@ def unregistered_ids(facts: Mapping[str, DataFrame], registries: Sequence[DataFr
     return per_id.join(listed, ["id_column", "id_value"], "left_anti").selectExpr(*per_id.columns)
 
 
+def late_rows(
+    facts: DataFrame, time_column: str, periods: Sequence[Period], entity: str, loaded: DateRange
+) -> DataFrame:
+    """The few rows and columns that ``late_periods`` needs for any of the periods."""
+    on_time = " AND ".join(period.loaded_while_open(time_column) for period in periods)
+    return facts.where(f"{loaded.has_time('loaded_at')} AND NOT ({on_time})").select(time_column, entity, "loaded_at")
+
+
 def late_periods(facts: DataFrame, time_column: str, period: Period, entity: str, loaded: DateRange) -> DataFrame:
     """The period and entity of each row that was loaded on the given days, after its period's last refresh."""
     late = facts.where(f"{loaded.has_time('loaded_at')} AND NOT {period.loaded_while_open(time_column)}")

@@ -1,15 +1,17 @@
 """Check the raw loads, and repair what late rows have left wrong in the marts."""
 
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallywatch.functions.sql import literal
 from tallywatch.operators import quality
 from tallywatch.operators.frames import literal_rows, stack
 from tallywatch.operators.sieve import Sieve
 from tallywatch.periods import DAY, DateRange, DaySet
-from tallywatch.plans.subjects import MARTS, TURNOVER, Mart
+from tallywatch.plans.subjects import SUBJECTS, TURNOVER, Mart, Subject
 from tallywatch.scratch import materialize
 from tallywatch.session import side_by_side
 from tallywatch.sources import schemas, tables
@@ -72,23 +74,57 @@ def unregistered_ids(spark: SparkSession, source: Source) -> DataFrame:
     return quality.unregistered_ids(facts, sources.read_all(schemas.REGISTRIES))
 
 
-def recompute_late(mart: Mart, sources: Sources, loaded: DateRange) -> tuple[DataFrame, DaySet]:
+def recompute_late(
+    mart: Mart, sources: Sources, loaded: DateRange, late_rows: Sequence[DataFrame] = (), save_facts: bool = False
+) -> tuple[DataFrame, DaySet]:
     """A mart's rows for the entities and periods that got a late row on the ``loaded`` days, and those periods' days.
 
     Only these days are read, and a sieve drops nearly all other entities' rows during the scan. The rest is
     summarised before the entities are picked exactly, so no raw row is shuffled by an id that may be hot.
+
+    With the ``late_rows`` of each input, the sources are not searched for them. ``save_facts`` saves what passes
+    the sieve, which pays if the summary reads its input several times.
     """
     period, entity = mart.period, mart.table.key[0]
-    late = (quality.late_periods(sources.read(raw), raw.time_column, period, entity, loaded) for raw in mart.inputs)
+    late = (
+        quality.late_periods(rows, raw.time_column, period, entity, loaded)
+        for raw, rows in zip(mart.inputs, late_rows or map(sources.read, mart.inputs), strict=True)
+    )
     keys = materialize(stack(late).distinct(), "late-periods").rows
     days = period.all_days(keys.selectExpr(f"collect_set({period.column})").first()[0])
     sieve = Sieve.of(keys, [period.column, entity])
     facts = (
-        sieve.hits(rows.selectExpr("*", period.of(raw.time_column))).drop(period.column)
+        sieve.hits(rows.selectExpr("*", period.of(raw.time_column))).drop(period.column, raw.id_column, "loaded_at")
         for raw, rows in zip(mart.inputs, sources.read_all(mart.inputs, days), strict=True)
     )
-    # An inner join, as Spark would move a semi join below the aggregation.
-    return mart.summarise(*facts).join(keys, [period.column, entity]), days
+    if save_facts:
+        facts = (materialize(rows, "late-facts", compression="zstd").rows for rows in facts)
+    # An inner join, as Spark would move a semi join below the aggregation. For a plain equality, it would move a null
+    # check of the id down there, and so pack and unpack the id of every raw row.
+    is_late = F.expr(f"{period.column} = late_period AND {entity} <=> late_entity")
+    wanted = keys.toDF("late_period", "late_entity").where("late_entity IS NOT NULL")
+    return mart.summarise(*facts).join(wanted, is_late).drop(*wanted.columns), days
+
+
+def _repair_marts[Result](
+    sources: Sources, loaded: DateRange, repair: Callable[[Mart, DataFrame, DaySet], Result]
+) -> list[Result]:
+    """Call ``repair`` with each mart and what ``recompute_late`` gives. Each raw table is searched only once."""
+
+    def of_subject(subject: Subject) -> list[Result]:
+        periods, entity = [mart.period for mart in subject.marts], subject.daily.table.key[0]
+        inputs = subject.daily.inputs
+        late = [quality.late_rows(sources.read(raw), raw.time_column, periods, entity, loaded) for raw in inputs]
+        if subject.monthly is not None:
+            late = [materialize(rows, "late-rows").rows for rows in late]
+
+        def of_mart(mart: Mart) -> Result:
+            # Turnover takes up to four passes, as it treats large businesses apart.
+            return repair(mart, *recompute_late(mart, sources, loaded, late, save_facts=subject is TURNOVER))
+
+        return side_by_side(sources.spark, of_mart, subject.marts)
+
+    return [result for own in side_by_side(sources.spark, of_subject, SUBJECTS) for result in own]
 
 
 def repair_late_rows(spark: SparkSession, source: Source, store: Target, loaded_since: date | None = None) -> DataFrame:
@@ -98,10 +134,11 @@ def repair_late_rows(spark: SparkSession, source: Source, store: Target, loaded_
     """
     sources, store = open_sources(spark, source), open_store(spark, store)
 
-    def repair(mart: Mart) -> tuple[str, int]:
-        return mart.table.name, mart.upsert(store, *recompute_late(mart, sources, DateRange(loaded_since)))
+    def repair(mart: Mart, rows: DataFrame, days: DaySet) -> tuple[str, int]:
+        return mart.table.name, mart.upsert(store, rows, days)
 
-    return literal_rows(spark, side_by_side(spark, repair, MARTS), "mart string, row_count bigint")
+    counts = _repair_marts(sources, DateRange(loaded_since), repair)
+    return literal_rows(spark, counts, "mart string, row_count bigint")
 
 
 def repair_late_measures(
@@ -113,17 +150,17 @@ def repair_late_measures(
     """
     sources, store = open_sources(spark, source), open_store(spark, store)
 
-    def repair(mart: Mart) -> DataFrame:
+    def repair(mart: Mart, rows: DataFrame, days: DaySet) -> DataFrame:
         table = mart.table
-        rows, days = recompute_late(mart, sources, DateRange(loaded_since))
         rows = materialize(rows, "recomputed").rows
-        measures = [name for name in table.schema.names if name not in (*table.key, *UNREPORTED_MEASURES)]
+        measures = [name for name in table.schema.names if name not in table.key]
         stored = Sieve.of(rows, table.key).hits(store[table].read(days))
-        changes = materialize(quality.measure_changes(stored, rows, table.key, measures), "changes")
-        mart.upsert(store, rows, days)
-        return changes.rows.selectExpr(f"{literal(table.name)} AS mart", "*")
+        changes = materialize(quality.measure_changes(stored, rows, table.key, measures), "changes").rows
+        mart.upsert(store, rows, days, changed=DaySet(changes.selectExpr("collect_set(period)").first()[0]))
+        reported = changes.where(~F.col("measure").isin(*UNREPORTED_MEASURES))
+        return reported.selectExpr(f"{literal(table.name)} AS mart", "*")
 
-    return stack(side_by_side(spark, repair, MARTS))
+    return stack(_repair_marts(sources, DateRange(loaded_since), repair))
 
 
 def repair_late_turnover(

@@ -74,14 +74,17 @@ class Mart:
             return 0
         return self.upsert(store, self.compute(sources, during), during)
 
-    def upsert(self, store: Store, rows: DataFrame, during: Days) -> int:
-        """Store real rows of the given days, and strike their keys off the invented rows. Returns their number."""
+    def upsert(self, store: Store, rows: DataFrame, during: Days, changed: DaySet | None = None) -> int:
+        """Store real rows of the given days, and strike their keys off the invented rows. Returns their number.
+
+        ``changed`` is as in ``StoredTable.upsert``.
+        """
         mart, key = store[self.table], list(self.table.key)
         if (invented := self._invented(store, during)) is None:
-            return mart.upsert(rows, during)
+            return mart.upsert(rows, during, changed=changed)
         with scratch_removed_after(store.spark):
             rows = materialize(rows, "recomputed").rows
-            row_count = mart.upsert(rows, during)
+            row_count = mart.upsert(rows, during, changed=changed)
             marked = invented.read(during).join(rows.selectExpr(*key, "true AS is_overtaken"), key, "left")
             marked = materialize(marked, "stand-ins", compression="zstd").rows
             if days := self._days_of(marked.where("is_overtaken")):

@@ -124,12 +124,16 @@ class StoredTable:
         earlier = then.sources() if then and then.write == write else set()
         return now.write, DaySet(day for day, _ in now.sources() ^ earlier)
 
-    def upsert(self, rows: DataFrame, during: Days = ALL_TIME, removing: DataFrame | None = None) -> int:
+    def upsert(
+        self, rows: DataFrame, during: Days = ALL_TIME, removing: DataFrame | None = None, changed: DaySet | None = None
+    ) -> int:
         """Replace stored rows by key, add new keys and keep all others. Returns the size of the batch.
 
         The batch must have one row per key, and only its rows of the given days count. Stored rows in
         ``removing`` go, unless the batch has their key. Only the days on which something changes are
         written, so repeating a batch adds no file. Rows whose key cannot be on both sides are not joined.
+
+        A caller that has already compared the rows names the ``changed`` days, and so spares a second comparison.
         """
         with self._exclusive() as before, self._draft(self._inside(rows, during)) as batch:
             if removing is None and batch.days.isdisjoint(before.days):
@@ -140,7 +144,9 @@ class StoredTable:
             if removing is not None:
                 removing = self._without_keys_of(removing, incoming)
                 differences = stack([differences, removing])
-            if changed := DaySet(differences.selectExpr(f"collect_set({self._day})").first()[0]):
+            if changed is None:
+                changed = DaySet(differences.selectExpr(f"collect_set({self._day})").first()[0])
+            if changed:
                 incoming, stored = self._rows(batch, changed), self._rows(before, changed)
                 staying = stored if removing is None else self._without_keys_of(stored, removing)
                 contested = self._merge(shared.hits(staying), shared.hits(incoming))

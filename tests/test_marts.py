@@ -170,6 +170,26 @@ def test_a_repair_reports_each_changed_measure_and_a_rerun_what_a_stop_left(spar
         assert assert_matches_sql(store[mart.table].read(), definition(mart.table.name), source)
 
 
+def test_a_repair_counts_repeated_rows_and_passes_over_those_without_an_entity(spark, inbox, store):
+    late = {"time": "2023-11-05", "loaded_at": RUN}
+    source = deliver(
+        inbox,
+        bank_transactions=[transaction(**late), transaction(**late, business_id=None)] * 2,
+        service_events=[service_event(**late), service_event(**late, client_id=None)] * 2,
+    )
+    report = quality.repair_late_measures(spark, source, store)
+    counts = report.where("measure IN ('tx_count', 'session_count') AND new_value > 0")
+    assert values_of(counts, "entity_id", "new_value") == [("b1", 2), ("b1", 2), ("c1", 2), ("c1", 2)]
+
+
+def test_a_repair_mends_a_volatility_that_it_does_not_report(spark, inbox, store):
+    source = deliver(inbox, bank_transactions=[transaction(FEBRUARY, loaded_at=RUN)])
+    right, mart = marts.daily_turnover(spark, source), store[tables.DAILY_TURNOVER]
+    mart.append(right.withColumn("balance_volatility", right.balance_avg))
+    assert quality.repair_late_measures(spark, source, store).isEmpty()
+    assert values_of(mart.read()) == values_of(right)
+
+
 def test_accepted_and_quarantined_rows_are_exactly_the_input_also_after_a_rerun(spark, odd, store):
     for _ in range(2):
         transaction_quarantine(spark, odd, store)

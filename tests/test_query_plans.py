@@ -8,7 +8,7 @@ from tallywatch.operators import turnover
 from tallywatch.periods import DateRange
 from tallywatch.plans import alert_history, dashboards, detection, investigations
 from tallywatch.plans.quality import recompute_late
-from tallywatch.plans.subjects import MARTS
+from tallywatch.plans.subjects import MARTS, USAGE
 from tallywatch.scratch import MAX_BROADCAST_KEYS, Saved
 from tallywatch.sources.readers import ParquetSources
 from tallywatch.sources.schemas import TRANSACTIONS
@@ -55,6 +55,12 @@ def test_a_repair_reads_only_late_periods_and_shuffles_no_raw_row(at_scale, samp
     assert set(after_scans[:-1]) == {"HashAggregate"}
 
 
+def test_a_repair_packs_no_id_just_to_check_it_for_null(at_scale, odd, plan_of):
+    rows, _ = recompute_late(USAGE.monthly, ParquetSources(at_scale, odd), DateRange())
+    plan = plan_of(rows)
+    assert "unhex" in plan and not re.search(r"^Condition : .*unhex", plan, flags=re.MULTILINE)
+
+
 def test_turnover_takes_one_shuffle_and_gathers_no_set_for_a_large_business(at_scale, inbox, plan_of, monkeypatch):
     partners = {"large": ["p1", "p2", "p2", "p3", None], "small": ["p1", "p1", None], "cash": [None]}
     rows = [transaction(RUN_TIME, business_id=own, counterparty_id=each) for own in partners for each in partners[own]]

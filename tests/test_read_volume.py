@@ -5,10 +5,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tallywatch.plans import cold_start, marts
-from tallywatch.plans.subjects import USAGE
+from tallywatch.plans import cold_start, marts, quality
+from tallywatch.plans.subjects import TURNOVER, USAGE
 from tallywatch.sources.readers import ParquetSources
-from tests.builders import RUN_TIME, deliver, service_event
+from tests.builders import RUN_TIME, deliver, service_event, transaction
 
 
 @pytest.fixture
@@ -50,3 +50,13 @@ def test_ending_a_cold_start_reads_invented_days_once_to_know_them_and_once_to_c
     over = passes(lambda: cold_start.end_cold_start(spark, source, store))
     assert over("daily_service_usage_stand_ins", "year_month=202603") == 1
     assert over("daily_service_usage", "year_month=202603") == 2
+
+
+def test_a_repair_reads_a_raw_table_once_for_late_rows_and_once_for_each_mart(spark, inbox, store, passes):
+    marts.daily_turnover(spark, deliver(inbox, bank_transactions=[transaction("2026-01-05")]), store)
+    late = {"time": "2026-01-05", "loaded_at": RUN_TIME}
+    source = deliver(inbox, bank_transactions=[transaction(**late)], service_events=[service_event(**late)])
+    (stored,) = store[TURNOVER.daily.table].folders()
+    over = passes(lambda: quality.repair_late_measures(spark, source, store))
+    assert (over("bank_transactions.parquet"), over("service_events.parquet")) == (3, 3)
+    assert over(*Path(stored).parts[-2:]) == 3
