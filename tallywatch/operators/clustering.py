@@ -9,7 +9,7 @@ So UUIDs are shuffled as their 16 bytes.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -39,18 +39,30 @@ class EntitySizes:
     other_rows: int
 
     @classmethod
-    def of(cls, rows: DataFrame, entity: str, max_rows: int) -> "EntitySizes":
+    def of(cls, rows: DataFrame, entity: str, max_rows: int, buckets: Mapping[int, int] | None = None) -> "EntitySizes":
         """Count the rows. At most ``MOST_HOT_KEYS`` entities are taken for large, the largest first.
 
         Only a bucket with over ``max_rows`` can hold a large entity, so only its entities are counted one by one.
+        ``buckets`` has the number of rows in each, if that is known.
         """
-        hashes, bucket = rows.select(F.xxhash64(entity).alias("entity")), f"int(pmod(entity, {SIZE_BUCKETS}))"
-        buckets, large = dict(hashes.groupBy(F.expr(bucket)).count().collect()), {}
+        hashes, bucket, large = rows.select(F.xxhash64(entity).alias("entity")), _bucket("entity"), {}
+        if buckets is None:
+            buckets = dict(hashes.groupBy(F.expr(bucket)).count().collect())
         if full := [str(number) for number, size in buckets.items() if size > max_rows]:
             sizes = hashes.where(f"{bucket} IN ({', '.join(full)})").groupBy("entity").count()
             large = dict(sizes.where(f"count > {max_rows:d}").orderBy(F.desc("count")).limit(MOST_HOT_KEYS).collect())
         return cls(entity, list(large), sum(buckets.values()) - sum(large.values()))
 
+    @classmethod
+    def of_parts(cls, rows: DataFrame, entity: str, max_rows: int, parts: Sequence[str]) -> list["EntitySizes"]:
+        """The sizes among the rows that meet each of several conditions. One scan counts the buckets of all."""
+        per_bucket = rows.groupBy(F.expr(_bucket(f"xxhash64({entity})")))
+        counts = per_bucket.agg(*(F.count_if(F.expr(part)) for part in parts)).collect()
+        return [
+            cls.of(rows.where(part), entity, max_rows, {bucket: sizes[index] for bucket, *sizes in counts})
+            for index, part in enumerate(parts)
+        ]
+
     def clustered(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
         """The rows dealt by entity, so that any grouping or window that includes it needs no further shuffle."""
         tasks = max(math.ceil(self.other_rows / ROWS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)
@@ -83,6 +95,10 @@ def packed_totals(rows: DataFrame, entity: str, totals: Totals) -> DataFrame:
     return totals(packed).withColumn(entity, original)
 
 
+def _bucket(hashed: str) -> str:
+    return f"int(pmod({hashed}, {SIZE_BUCKETS}))"
+
+
 def _packed(rows: DataFrame, entity: str) -> tuple[DataFrame, Column]:
     """The rows with the entity's id packed if it is text, and the expression that gives the id back."""
     if dict(rows.dtypes)[entity] != "string":

@@ -1,6 +1,7 @@
 """Small table operations that the other operators share."""
 
 from collections.abc import Iterable, Sequence
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -52,12 +53,30 @@ def differing_days(left: DataFrame, right: DataFrame, day: str) -> DaySet:
 
     A day has two checksums, each a total of 64-bit hashes of whole rows.
     """
+    return DaySet(_surplus_per_differing_day(left, right, day))
+
+
+def days_with_new_rows(batch: DataFrame, stored: DataFrame, day: str) -> DaySet:
+    """The days on which a batch of distinct rows has one that is not stored.
+
+    The checksums of ``differing_days`` settle every day but those on which the batch is the smaller side, so only
+    the rows of these are shuffled.
+    """
+    surplus = _surplus_per_differing_day(batch, stored, day)
+    days = {each for each, extra_rows in surplus.items() if extra_rows >= 0}
+    if doubtful := DaySet(surplus.keys() - days):
+        new = without_matches(*(rows.where(doubtful.has_date(day)) for rows in (batch, stored)), batch.columns)
+        days.update(new.selectExpr(f"collect_set({day})").first()[0])
+    return DaySet(days)
+
+
+def _surplus_per_differing_day(left: DataFrame, right: DataFrame, day: str) -> dict[date, int]:
     values = ", ".join(f"`{name}`, `{name}` IS NULL" for name in left.columns)
     terms = ["1", *(f"CAST(xxhash64({seed}, {values}) AS decimal(20, 0))" for seed in (1, 2))]
     both = stack([left.selectExpr("*", "1 AS side"), right.selectExpr("*", "-1 AS side")])
     differs = " OR ".join(f"sum(IF(side > 0, {term}, -{term})) != 0" for term in terms)
-    days = both.groupBy(*exprs(f"{day} AS day")).agg(*exprs(f"{differs} AS differs"))
-    return DaySet(row.day for row in days.where("differs").collect())
+    days = both.groupBy(*exprs(f"{day} AS day")).agg(*exprs(f"{differs} AS differs", "sum(side) AS surplus"))
+    return {row.day: row.surplus for row in days.where("differs").collect()}
 
 
 def join_salted(

@@ -10,7 +10,7 @@ from tallywatch.functions.sql import defined, exprs, literal, named
 from tallywatch.functions.text import packed_id
 from tallywatch.operators.clustering import EntitySizes, packed_totals
 from tallywatch.operators.days_and_months import PERIOD_KEY, measures_per_period, once_per_period
-from tallywatch.periods import DAY, MONTH, Period
+from tallywatch.periods import DAY, MONTH, DateRange, Period
 from tallywatch.vocabulary import INFLOW, OUTFLOW, SUCCESS
 
 IS_SUCCESSFUL = f"status = {literal(SUCCESS)}"
@@ -46,16 +46,29 @@ def successful_transactions(transactions: DataFrame) -> DataFrame:
     return transactions.where(IS_SUCCESSFUL)
 
 
-def turnover_per(period: Period, transactions: DataFrame, *measures: str, clustered: bool = False) -> DataFrame:
+def business_sizes(transactions: DataFrame, ranges: Sequence[DateRange]) -> list[EntitySizes]:
+    """Which businesses have too many successful transactions for a set, in each of several ranges of days."""
+    parts = [days.has_time("operation_time") for days in ranges]
+    return EntitySizes.of_parts(successful_transactions(transactions), "business_id", MAX_SET_ROWS, parts)
+
+
+def turnover_per(
+    period: Period, transactions: DataFrame, *measures: str, clustered: bool = False, sizes: EntitySizes | None = None
+) -> DataFrame:
     """The named measures for each business and period with a successful transaction.
 
-    With ``clustered``, a business's periods stay together, which suits a batch of many days.
+    With ``clustered``, a business's periods stay together, which suits a batch of many days. With their
+    ``business_sizes``, the transactions are not counted first.
     """
-    return _per_business(transactions, [period], {name: MEASURES[name] for name in measures}, clustered)
+    return _per_business(transactions, [period], {name: MEASURES[name] for name in measures}, clustered, sizes)
 
 
 def _per_business(
-    transactions: DataFrame, periods: Sequence[Period], measures: Mapping[str, str], clustered: bool = False
+    transactions: DataFrame,
+    periods: Sequence[Period],
+    measures: Mapping[str, str],
+    clustered: bool = False,
+    sizes: EntitySizes | None = None,
 ) -> DataFrame:
     """The measures of the successful transactions, per business and perhaps per day, per month or both.
 
@@ -76,7 +89,7 @@ def _per_business(
         with_sets["unique_counterparties"] = "bigint(size(collect_set(counterparty_id)))"
     elif not clustered:
         return totals(counted)
-    sizes = EntitySizes.of(counted, "business_id", MAX_SET_ROWS)
+    sizes = sizes or EntitySizes.of(counted, "business_id", MAX_SET_ROWS)
 
     def of_others(rows: DataFrame) -> DataFrame:
         if clustered:
@@ -86,14 +99,14 @@ def _per_business(
     return sizes.apart(counted, of_others, totals)
 
 
-def daily_turnover(transactions: DataFrame, clustered: bool = False) -> DataFrame:
+def daily_turnover(transactions: DataFrame, clustered: bool = False, sizes: EntitySizes | None = None) -> DataFrame:
     """Cash flow, counterparties and balances per day and business."""
-    return turnover_per(DAY, transactions, *DAILY_MEASURES, clustered=clustered)
+    return turnover_per(DAY, transactions, *DAILY_MEASURES, clustered=clustered, sizes=sizes)
 
 
-def monthly_turnover(transactions: DataFrame) -> DataFrame:
+def monthly_turnover(transactions: DataFrame, sizes: EntitySizes | None = None) -> DataFrame:
     """Cash flow per month and business. Distinct counts and means cannot be rolled up from days."""
-    return turnover_per(MONTH, transactions, *MONTHLY_MEASURES)
+    return turnover_per(MONTH, transactions, *MONTHLY_MEASURES, sizes=sizes)
 
 
 def daily_and_monthly_turnover(transactions: DataFrame) -> DataFrame:

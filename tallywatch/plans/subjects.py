@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from tallywatch.functions.sql import literal
 from tallywatch.operators import friction, turnover, usage
+from tallywatch.operators.clustering import EntitySizes
 from tallywatch.operators.days_and_months import totals_of
 from tallywatch.operators.frames import differing_days, stack, without_matches
 from tallywatch.operators.series import FRICTION_SERIES, FUNNEL_SERIES, TURNOVER_SERIES, USAGE_SERIES, Series
@@ -72,16 +73,18 @@ class Mart:
         during = self.period.open_at(run_time)
         if loaded_since is not None and not (during := self._days_with_loads(sources, during, loaded_since)):
             return 0
-        return self.upsert(store, self.compute(sources, during), during)
+        return self.upsert(store, self.compute(sources, during), during, whole_days=True)
 
-    def upsert(self, store: Store, rows: DataFrame, during: Days, changed: DaySet | None = None) -> int:
+    def upsert(
+        self, store: Store, rows: DataFrame, during: Days, changed: DaySet | None = None, whole_days: bool = False
+    ) -> int:
         """Store real rows of the given days, and strike their keys off the invented rows. Returns their number.
 
-        ``changed`` is as in ``StoredTable.upsert``.
+        ``changed`` and ``whole_days`` are as in ``StoredTable.upsert``. Beside stand-ins, real rows are no whole days.
         """
         mart, key = store[self.table], list(self.table.key)
         if (invented := self._invented(store, during)) is None:
-            return mart.upsert(rows, during, changed=changed)
+            return mart.upsert(rows, during, changed=changed, whole_days=whole_days)
         with scratch_removed_after(store.spark):
             rows = materialize(rows, "recomputed").rows
             row_count = mart.upsert(rows, during, changed=changed)
@@ -130,6 +133,7 @@ class Subject:
     """A daily mart, perhaps a monthly one, and the series that a detector derives from the former.
 
     ``summarise_both`` gives the rows of both marts in one table, each with either a date or a month.
+    ``entity_sizes`` gives, for several ranges of days at once, the ``sizes`` that each mart would otherwise count.
     """
 
     name: str
@@ -139,6 +143,7 @@ class Subject:
     monthly: Mart | None = None
     roll_up: Callable[[DataFrame], DataFrame] | None = None
     summarise_both: Callable[..., DataFrame] | None = None
+    entity_sizes: Callable[..., list[EntitySizes]] | None = None
 
     @property
     def marts(self) -> tuple[Mart, ...]:
@@ -172,6 +177,8 @@ class Subject:
         """Refresh the subject's marts, or only the daily one. Returns the number of rows recomputed."""
         marts = self.marts if monthly else [self.daily]
         sources = sources.for_several_reads(self.daily.inputs, marts[-1].period.open_at(run_time))
+        if monthly and loaded_since is None and self.entity_sizes is not None:
+            return self._refresh_with_shared_sizes(sources, store, run_time)
         return sum(side_by_side(store.spark, lambda mart: mart.refresh(sources, store, run_time, loaded_since), marts))
 
     def series_from(self, mart_rows: DataFrame) -> DataFrame:
@@ -182,6 +189,18 @@ class Subject:
         """
         return self.roll_up(mart_rows.repartition(self.series.entity)) if self.roll_up else mart_rows
 
+    def _refresh_with_shared_sizes(self, sources: Sources, store: Store, run_time: datetime | date) -> int:
+        """The open months include the open days, so one count of their raw rows serves both marts."""
+        ranges = [mart.period.open_at(run_time) for mart in self.marts]
+        facts = side_by_side(store.spark, lambda during: sources.read_all(self.daily.inputs, during), ranges)
+
+        def refresh(share: tuple[Mart, DateRange, list[DataFrame], EntitySizes]) -> int:
+            mart, during, raw, sizes = share
+            return mart.upsert(store, mart.summarise(*raw, sizes=sizes), during, whole_days=True)
+
+        shares = zip(self.marts, ranges, facts, self.entity_sizes(*facts[-1], ranges), strict=True)
+        return sum(side_by_side(store.spark, refresh, shares))
+
 
 TURNOVER = Subject(
     "turnover",
@@ -190,6 +209,7 @@ TURNOVER = Subject(
     daily=Mart(tables.DAILY_TURNOVER, DAY, (TRANSACTIONS,), turnover.daily_turnover),
     monthly=Mart(tables.MONTHLY_TURNOVER, MONTH, (TRANSACTIONS,), turnover.monthly_turnover),
     summarise_both=turnover.daily_and_monthly_turnover,
+    entity_sizes=turnover.business_sizes,
 )
 USAGE = Subject(
     "service_usage",

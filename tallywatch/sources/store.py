@@ -30,7 +30,7 @@ from pyspark.sql.types import StructType
 
 from tallywatch.folders import Folders
 from tallywatch.functions.sql import exprs, literal
-from tallywatch.operators.frames import latest_by_key, stack, without_matches
+from tallywatch.operators.frames import days_with_new_rows, latest_by_key, stack, without_matches
 from tallywatch.operators.sieve import Sieve
 from tallywatch.periods import ALL_TIME, Days, DaySet
 from tallywatch.scratch import scratch_folder
@@ -125,7 +125,12 @@ class StoredTable:
         return now.write, DaySet(day for day, _ in now.sources() ^ earlier)
 
     def upsert(
-        self, rows: DataFrame, during: Days = ALL_TIME, removing: DataFrame | None = None, changed: DaySet | None = None
+        self,
+        rows: DataFrame,
+        during: Days = ALL_TIME,
+        removing: DataFrame | None = None,
+        changed: DaySet | None = None,
+        whole_days: bool = False,
     ) -> int:
         """Replace stored rows by key, add new keys and keep all others. Returns the size of the batch.
 
@@ -134,11 +139,14 @@ class StoredTable:
         written, so repeating a batch adds no file. Rows whose key cannot be on both sides are not joined.
 
         A caller that has already compared the rows names the ``changed`` days, and so spares a second comparison.
+        A batch of ``whole_days`` has most of their stored keys, so it is compared by checksums rather than by a join.
         """
         with self._exclusive() as before, self._draft(self._inside(rows, during)) as batch:
             if removing is None and batch.days.isdisjoint(before.days):
                 return self._finish(batch, before)
             incoming, stored = self._rows(batch), self._rows(before, batch.days)
+            if whole_days and removing is None and not (changed := days_with_new_rows(incoming, stored, self._day)):
+                return batch.row_count
             shared = self._shared_keys(incoming, stored)
             differences = stack([shared.misses(incoming), shared.hits(incoming).subtract(shared.hits(stored))])
             if removing is not None:

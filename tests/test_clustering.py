@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallywatch.operators import clustering, turnover
 from tallywatch.plans.alert_log import log_past_alerts
-from tallywatch.plans.subjects import FRICTION, SUBJECTS
+from tallywatch.plans.subjects import FRICTION, SUBJECTS, TURNOVER
 from tallywatch.sources.readers import ParquetSources
 from tallywatch.sources.schemas import TRANSACTIONS
 from tallywatch.sources.store import Store, StoredTable
@@ -62,6 +62,17 @@ def test_only_small_entities_are_sorted_and_dealt_whole_and_no_row_changes(sourc
     assert values_of(rows) == expected
 
 
+def test_a_business_can_be_large_for_the_open_months_and_small_for_the_open_days(sources, tmp_path, monkeypatch):
+    run_time, store = RUN_TIME.replace(month=3, day=20), Store(sources.spark, tmp_path)
+    ranges = [mart.period.open_at(run_time) for mart in TURNOVER.marts]
+    expected = [values_of(mart.compute(sources, days)) for mart, days in zip(TURNOVER.marts, ranges, strict=True)]
+    monkeypatch.setattr(turnover, "MAX_SET_ROWS", 30)
+    sizes = turnover.business_sizes(sources.read(TRANSACTIONS), ranges)
+    assert [(len(each.large), each.other_rows) for each in sizes] == [(0, 24), (1, 30)]
+    TURNOVER.refresh(sources, store, run_time)
+    assert [values_of(store[mart.table].read()) for mart in TURNOVER.marts] == expected
+
+
 def test_attaching_tickets_does_not_shuffle_the_friction_rows_again(sources, capsys):
     of_friction, _, of_tickets = steps_of(FRICTION.daily.compute(sources, clustered=True), capsys).rpartition("Scan")
     assert of_friction.count("Exchange") == 1 and of_tickets.endswith("SortMergeJoin AdaptiveSparkPlan")

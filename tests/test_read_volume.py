@@ -36,6 +36,18 @@ def passes(spark, monkeypatch):
     return run
 
 
+def test_a_refresh_counts_the_transactions_once_for_both_marts(spark, inbox, store, passes):
+    source = deliver(inbox, bank_transactions=[transaction(RUN_TIME)])
+    assert passes(lambda: marts.refresh_turnover(spark, source, store, RUN_TIME))("bank_transactions.parquet") == 3
+
+
+def test_a_repeated_refresh_reads_the_stored_days_once(spark, inbox, store, passes):
+    source = deliver(inbox, service_events=[service_event(RUN_TIME), service_event(RUN_TIME, client_id=None)] * 2)
+    marts.refresh_service_usage(spark, source, store, RUN_TIME)
+    over = passes(lambda: marts.refresh_service_usage(spark, source, store, RUN_TIME))
+    assert (over("daily_service_usage"), over("monthly_service_usage")) == (1, 1)
+
+
 def test_a_refresh_over_stand_ins_reads_the_raw_rows_and_the_record_once(spark, inbox, store, passes):
     source = deliver(inbox, service_events=[service_event("2026-04-01")])
     cold_start.bootstrap_usage(spark, source, store)

@@ -68,6 +68,24 @@ def test_an_upsert_writes_only_the_days_that_it_changes(spark, store, counts, ba
     assert counts.changes_since("v000000001-another-store")[1] == {JAN_31, FEB_1, FEB_14}
 
 
+@pytest.mark.parametrize(
+    "counted, changes",
+    [
+        ({"a": 1, None: None}, False),
+        ({None: None}, False),
+        ({None: 2}, True),
+        ({"a": None, None: 1}, True),
+        ({"a": 1, None: None, "": 1}, True),
+    ],
+)
+def test_a_whole_day_is_written_only_if_it_has_a_new_row_and_loses_none(counts, batch, counted, changes):
+    counts.append(batch((FEB_14, None, None)))
+    write, _ = counts.changes_since(None)
+    counts.upsert(batch(STORED[1], *((FEB_14, *row) for row in counted.items())), whole_days=True)
+    assert dict(values_of(counts.read(DateRange(FEB_14)), "id", "count")) == {"a": 1, None: None} | counted
+    assert counts.changes_since(write)[1] == ({FEB_14} if changes else set())
+
+
 def test_a_few_changes_on_many_days_are_written_by_month(store, batch):
     days = days_until(FEB_14, 40)
     stored = [(day, name, 1) for day in days for name in "abcdefgh"]
